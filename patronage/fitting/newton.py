@@ -1,0 +1,79 @@
+"""Damped Newton steps for several small problems at once, so that they share each pass of data."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+TOLERANCE = 1e-10
+MAX_STEP = 2.0
+FLAT = 1e-13
+VALUE_NOISE = 1e-8
+
+# (problem numbers, their points) -> (values, gradients, Hessians)
+Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+class Minima(NamedTuple):
+    """Where each problem's search ended."""
+
+    points: np.ndarray
+    values: np.ndarray
+    evaluations: np.ndarray
+    converged: np.ndarray
+
+
+def minimise(
+    objective: Objective,
+    starts: np.ndarray,
+    floor: np.ndarray,
+    max_evaluations: int,
+    on_step: Callable[[np.ndarray], None] | None = None,
+) -> Minima:
+    """Find a local minimum at or above ``floor`` from each row of ``starts``.
+
+    One call of ``objective`` serves all unfinished problems. A problem is finished when a further
+    step promises less than ``TOLERANCE`` and no direction curves downwards; that last step is
+    taken on trust, which saves a call.
+    """
+    count = len(starts)
+    points, steps = np.maximum(starts, floor), np.zeros_like(starts)
+    values, gains = np.full(count, np.inf), np.full(count, np.inf)
+    evaluations, converged = np.zeros(count, dtype=int), np.zeros(count, dtype=bool)
+
+    for _ in range(max_evaluations):
+        active = np.flatnonzero(~converged)
+        if not len(active):
+            break
+        trial = np.maximum(points[active] + steps[active], floor)
+        with np.errstate(all="ignore"):
+            value, gradient, hessian = objective(active, trial)
+            usable = np.isfinite(value + gradient.sum(axis=1) + hessian.sum(axis=(1, 2)))
+        gradient[~usable], hessian[~usable] = 0.0, 0.0
+        step, gain, convex = _newton_step(gradient, hessian, (trial <= floor) & (gradient > 0))
+
+        level = value <= values[active] + VALUE_NOISE
+        better = usable & ((value <= values[active]) | (level & (gain < gains[active])))
+        moved = active[better]
+        points[moved], values[moved] = trial[better], value[better]
+        steps[moved], gains[moved] = step[better], gain[better]
+        converged[moved] = (convex & (gain < TOLERANCE))[better]
+        steps[active[~better]] /= 4
+        evaluations[active] += 1
+        if on_step:
+            on_step(points)
+
+    points[converged] = np.maximum(points + steps, floor)[converged]
+    values[converged] -= gains[converged]
+    return Minima(points, values, evaluations, converged)
+
+
+def _newton_step(gradient, hessian, pinned):
+    """A downhill step that leaves pinned coordinates alone, its promised gain, and convexity."""
+    free = ~pinned
+    identity = np.eye(gradient.shape[1])
+    curvature, axes = np.linalg.eigh(np.where(free[:, None] & free[:, :, None], hessian, identity))
+    slope = np.einsum("nij,ni->nj", axes, gradient * free)
+    along = np.clip(-slope / np.maximum(np.abs(curvature), FLAT), -MAX_STEP, MAX_STEP)
+    step = np.einsum("nij,nj->ni", axes, along) * free
+    return step, -(slope * along).sum(axis=1) / 2, curvature.min(axis=1) > -FLAT

@@ -1,0 +1,10 @@
+"""Parquet output."""
+
+from pyspark.sql import DataFrame
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the whole table at ``path``, and return what it now holds."""
+    writer = df.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
