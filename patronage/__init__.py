@@ -1,0 +1 @@
+"""Customer lifetime value on Spark: from raw invoice lines to values, segments and reports."""

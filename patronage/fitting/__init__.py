@@ -1,0 +1 @@
+"""Fitting the purchase and spend models to all customers, and studies of how far to trust a fit."""

@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,17 @@ def is_positive(value: ColumnOrName) -> Column:
     return (value > 0) & (value < math.inf)
 
 
+def all_positive(names: Iterable[str]) -> Column:
+    """Every one of the named columns is finite and above 0."""
+    return reduce(operator.and_, map(is_positive, names))
+
+
+def is_one_of(expression: str, literals: Iterable[int | str]) -> Column:
+    """``isin`` for a SQL expression and thousands of SQL literals, in one call to the JVM."""
+    listed = ", ".join(map(str, literals))
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")
+
+
 def is_missing(value: ColumnOrName) -> Column:
     """Null or NaN."""
     return F.isnull(value) | F.isnan(value)
@@ -68,6 +81,11 @@ def ordinal(label: ColumnOrName, labels: Sequence[str]) -> Column:
     return F.array_position(F.lit(list(labels)), column(label)).cast("int")
 
 
-def constant_rows(rows: Sequence[Mapping], ddl: str) -> Column:
-    """A handful of settings as one array of structs, to index or to repeat rows over."""
-    return F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{ddl}>>")
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A short list of settings as one literal array, to index or to repeat rows over."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def uniform_hash(*values: ColumnOrName) -> Column:
+    """A number in [0, 1) that looks random, but depends on nothing except ``values``."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2**53

@@ -57,3 +57,8 @@ def start_of_month_number(number: ColumnOrName) -> Column:
 def time_block(time: ColumnOrName, length_days: int) -> Column:
     """The number of the fixed-length block of the calendar that a time falls in."""
     return F.floor(F.unix_date(date_of(time)) / length_days)
+
+
+def hour_number(time: ColumnOrName) -> Column:
+    """Wall-clock hours since 1970."""
+    return F.unix_date(date_of(time)) * 24 + F.hour(time)

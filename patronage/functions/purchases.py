@@ -12,7 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from patronage.kernels.batches import per_distinct_row
-from patronage.kernels.forecast import discounted_purchases, purchases_by_horizon
+from patronage.kernels.forecast import (
+    discounted_purchases,
+    purchases_by_horizon,
+    purchases_by_period,
+)
 from patronage.kernels.likelihood import purchase_terms
 from patronage.settings import DAYS_PER_MONTH, PurchaseModel, Terms
 
@@ -45,6 +49,15 @@ def expected_purchases(model: PurchaseModel, days: float | Column) -> Column:
     return prob_alive(model) * purchases_if_alive(model, days)
 
 
+def period_purchases_if_alive(
+    model: PurchaseModel, period_days: int, skipped: Column, periods: int
+) -> Column:
+    """An array of an active customer's purchases in each period after the ``skipped`` ones."""
+    formula = partial(purchases_by_period, period_days=period_days, periods=periods)
+    inputs = [*map(F.lit, model), "frequency", "t_days", skipped]
+    return kernel_column(formula, "array<double>", *inputs)
+
+
 def discounted_purchases_if_alive(model: PurchaseModel, all_terms: Sequence[Terms]) -> Column:
     """An active customer's purchases over the horizon, each month discounted at its end.
 
@@ -55,10 +68,15 @@ def discounted_purchases_if_alive(model: PurchaseModel, all_terms: Sequence[Term
     return kernel_column(formula, "array<double>", *map(F.lit, model), "frequency", "t_days")
 
 
+def chance_if_alive(model: PurchaseModel, days: float) -> Column:
+    """An active customer's chance of at least one purchase in the next ``days``."""
+    stretch = days / (F.col("t_days") + model.alpha)
+    return -F.expm1(-(F.col("frequency") + model.r) * F.log1p(stretch))
+
+
 def chance_of_purchase(model: PurchaseModel, days: float) -> Column:
     """The chance of at least one purchase in the next ``days``."""
-    stretch = days / (F.col("t_days") + model.alpha)
-    return prob_alive(model) * -F.expm1(-(F.col("frequency") + model.r) * F.log1p(stretch))
+    return prob_alive(model) * chance_if_alive(model, days)
 
 
 def log_likelihood(model: PurchaseModel) -> Column:

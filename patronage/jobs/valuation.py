@@ -1,0 +1,69 @@
+"""Each stage of the valuation as a job of its own, starting from the raw lines."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from patronage.jobs import stages
+from patronage.operators import segments
+from patronage.plans.base import CustomerBase
+from patronage.plans.marketing import read_playbook
+from patronage.settings import DEFAULTS, Settings
+from patronage.sources.output import Output
+
+
+def prepare_customer_data(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Clean and split the lines, and write each customer's summary with their holdout purchases."""
+    folder = Output(spark, output)
+    summary = stages.prepare(CustomerBase.read(spark, source, settings), folder)
+    return folder.read_csv(stages.SUMMARY_FILE, summary.schema)
+
+
+def simple_clv_job(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Prepare the customers, and give each a discounted historical value and a quartile tier."""
+    folder = Output(spark, output)
+    summary = stages.prepare(CustomerBase.read(spark, source, settings), folder)
+    valued = stages.value_by_history(summary, folder, settings)
+    return valued.drop("actual_future_purchases").withColumnRenamed("simple_segment", "clv_segment")
+
+
+def probabilistic_clv_job(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Fit and save both models, forecast and value every customer, and validate on the holdout."""
+    figures = ["customer_id", *segments.RFM_COLUMNS]
+    summary = CustomerBase.read(spark, source, settings).stored(*figures, "actual_future_purchases")
+    return stages.value_by_models(summary, Output(spark, output), settings).select(
+        *figures,
+        "predicted_purchases",
+        "prob_alive",
+        "predicted_avg_value",
+        "bgnbd_clv",
+        "clv_segment",
+        "actual_future_purchases",
+    )
+
+
+def segment_customers_job(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Segment the base with the models in the settings, and write predictions and summary."""
+    folder, playbook = Output(spark, output), read_playbook(spark, source)
+    stored = CustomerBase.read(spark, source, settings).stored(
+        *(name for name in segments.PREDICTION_COLUMNS if not name.endswith("_segment"))
+    )
+    segmented = stages.publish_segments(segments.with_tier_and_segment(stored), folder, playbook)
+    return stages.read_predictions(folder, segmented)
+
+
+def publish_report_tables(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Write all report tables from one scoring of the base, and return the size of each."""
+    segmented = CustomerBase.read(spark, source, settings).segmented(
+        "customer_id", "prob_alive", "predicted_purchases", "actual_future_purchases"
+    )
+    reports = stages.publish_reports(segmented, Output(spark, output), read_playbook(spark, source))
+    return stages.measure_reports(reports)

@@ -42,6 +42,12 @@ def purchases_by_horizon(r, alpha, a, b, x, age, days) -> np.ndarray:
     return purchases
 
 
+def purchases_by_period(r, alpha, a, b, x, age, first, *, period_days, periods) -> np.ndarray:
+    """Expected purchases within each of ``periods`` periods, after each row's ``first`` ones."""
+    period_ends = period_days * (first[:, None] + np.arange(periods + 1))
+    return np.diff(purchases_by_horizon(r, alpha, a, b, x, age, period_ends))
+
+
 def discounted_purchases(r, alpha, a, b, x, age, *, period_days, discounts) -> np.ndarray:
     """Each period's expected purchases times its discount, summed: a column per discount vector."""
     customers = np.stack([r, alpha, a, b, x, age])

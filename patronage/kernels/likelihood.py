@@ -5,12 +5,9 @@ Hessian row by row, all with respect to the parameters themselves.
 """
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 
-Likelihood = Callable[..., list[np.ndarray]]
-
 
 def purchase_terms(r, alpha, a, b, x, recency, age) -> list[np.ndarray]:
     """BG/NBD (Fader, Hardie and Lee, 2005).
@@ -70,12 +67,6 @@ def spend_terms(p, q, v, x, monetary) -> list[np.ndarray]:
     ]
 
 
-def sums_by_fit(likelihood: Likelihood, parameters, fit, weight, features) -> np.ndarray:
-    """Weighted sums of the terms, one row per row of ``parameters``, which ``fit`` indexes."""
-    terms = likelihood(*parameters.T[:, fit], *features)
-    return np.column_stack([np.bincount(fit, weight * term, len(parameters)) for term in terms])
-
-
 def _log_gamma(values: np.ndarray) -> np.ndarray:
     """ln Gamma and its two derivatives, by recurrence up to Stirling's series."""
     distinct, inverse = np.unique(values, return_inverse=True)

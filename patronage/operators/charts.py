@@ -79,7 +79,7 @@ def prob_alive_histograms(stored: DataFrame) -> DataFrame:
         F.lit(2), F.lit("All"), F.lit(BASE_BINS), "strategic_segment", F.lit(SEGMENT_BINS)
     )
     members = stored.select("prob_alive", memberships.alias("population", "bin_count"))
-    return equal_width_histogram(members, "prob_alive", by=["population"])
+    return equal_width_histogram(members, "prob_alive", by=["population"]).drop("bin_count")
 
 
 def holdout_predictions(stored: DataFrame) -> DataFrame:

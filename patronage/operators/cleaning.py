@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.basics import holds, is_positive, nan_as_null, share_of_report
 from patronage.operators.frames import complete
+from patronage.sources.schemas import CANCELLATION_PREFIX
 
-CANCELLATION_PREFIX = "C"
 OUTCOMES = (
     "anonymous",
     "cancellation",

@@ -8,13 +8,14 @@ from patronage.operators.cleaning import invoiced
 from patronage.operators.tiers import tier_summary
 from patronage.settings import DAYS_PER_YEAR, MIN_AGE_YEARS, STANDARD_TERMS, Terms
 
+SIMPLE_VALUES = ("age_years", "orders_per_year", "simple_clv", "simple_clv_npv")
 NEGLIGIBLE_MARGIN = 1e-9
 
 
 def with_simple_clv(summary: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """Add ``age_years``, ``orders_per_year``, ``simple_clv`` and its present value.
 
-    The order rate uses a floor on age, so that last week's first order is not taken for fifty a year.
+    The order rate uses a floor on age, so that one order last week is not taken for fifty a year.
     """
     age_years = F.col("t_days") / DAYS_PER_YEAR
     orders_per_year = F.col("n_orders") / F.greatest(age_years, F.lit(MIN_AGE_YEARS))
@@ -31,7 +32,8 @@ def with_simple_clv(summary: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFr
 
 def simple_tier_summary(tiered: DataFrame) -> DataFrame:
     """Historical value by tier, with the whole ``portfolio_clv`` on every row."""
-    tiers = tier_summary(tiered, "simple_clv_npv", avg_aov="monetary", avg_frequency="orders_per_year")
+    means = {"avg_aov": "monetary", "avg_frequency": "orders_per_year"}
+    tiers = tier_summary(tiered, "simple_clv_npv", **means)
     return tiers.withColumn("portfolio_clv", report_total("total_clv")).orderBy("tier_order")
 
 

@@ -78,17 +78,13 @@ def split_profile(clean: DataFrame, periods: Periods) -> DataFrame:
 
 
 def transaction_profile(lines: DataFrame) -> DataFrame:
-    """One row that sizes up raw lines, with the first and last clean time and their dates."""
+    """One row that sizes up raw lines and the clean ones among them."""
     clean = F.col("is_clean")
     time = F.when(clean, F.col("invoice_date"))
-    return (
-        lines.withColumn("is_clean", is_clean())
-        .agg(
-            F.count("*").alias("raw_lines"),
-            F.count_if(clean).alias("clean_lines"),
-            F.count_distinct(F.when(clean, F.col("customer_id"))).alias("customers"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-        )
-        .withColumns({"first_date": date_of("first_time"), "last_date": date_of("last_time")})
+    return lines.withColumn("is_clean", is_clean()).agg(
+        F.count("*").alias("raw_lines"),
+        F.count_if(clean).alias("clean_lines"),
+        F.count_distinct(F.when(clean, F.col("customer_id"))).alias("customers"),
+        date_of(F.min(time)).alias("first_date"),
+        date_of(F.max(time)).alias("last_date"),
     )

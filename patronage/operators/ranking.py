@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import ColumnOrName, correlation
-from patronage.runtime import materialise, small_table
+from patronage.functions.basics import ColumnOrName, constant_array, correlation
+from patronage.runtime import materialise
 
 
 def with_position(stored: DataFrame, *order: ColumnOrName) -> tuple[DataFrame, int]:
@@ -26,46 +26,58 @@ def with_position(stored: DataFrame, *order: ColumnOrName) -> tuple[DataFrame, i
     )
     ranges = sorted(in_order.groupBy("sort_range").agg(F.min("row_id"), F.count("*")).collect())
     starts = [0, *itertools.accumulate(size for _, _, size in ranges)]
-    shifts = small_table(
-        stored.sparkSession,
-        [(number, start - first_id) for (number, first_id, _), start in zip(ranges, starts)],
-        "sort_range int, shift bigint",
-    )
-    positioned = in_order.join(F.broadcast(shifts), "sort_range")
-    position = F.col("row_id") + F.col("shift")
-    return positioned.select(*stored.columns, "sort_range", position.alias("position")), starts[-1]
+    shifts = {number: start - first_id for (number, first_id, _), start in zip(ranges, starts)}
+    by_range = constant_array(map(shifts.get, range(max(shifts, default=0) + 1)), "bigint")
+    position = F.col("row_id") + by_range[F.col("sort_range")]
+    return in_order.withColumn("position", position).drop("row_id"), starts[-1]
+
 
+def mean_ranks(stored: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """A row per customer and ``measure`` with its ``rank`` from 1; ties share their mean rank."""
+    kept = ["customer_id", *keep]
+    values = stored.unpivot(kept, list(measures), "measure", "value")
+    positioned, rows = with_position(values, "measure", "value", "customer_id")
 
-def with_mean_rank(stored: DataFrame, value: str, rank: str) -> DataFrame:
-    """Add each customer's rank by ``value``, from 1, tied values sharing the mean of their ranks."""
-    positioned, _ = with_position(stored, value, "customer_id")
-    ties = Window.partitionBy(value)
-    middle = (F.min("first").over(ties) + F.max("last").over(ties)) / 2
+    # Ties are joined range by range, so even a value that most customers share is no hot key.
+    piece, tie = ["sort_range", "measure", "value"], Window.partitionBy("measure", "value")
+    middle = (F.min("first").over(tie) + F.max("last").over(tie)) / 2
     ranks = (
-        positioned.groupBy("sort_range", value)
+        positioned.groupBy(*piece)
         .agg(F.min("position").alias("first"), F.max("position").alias("last"))
-        .select("sort_range", value, (middle + 1).alias(rank))
+        .select(*piece, (F.try_mod(middle, F.lit(rows // len(measures))) + 1).alias("rank"))
     )
-    return positioned.join(ranks, ["sort_range", value]).select(*stored.columns, rank)
+    return positioned.join(ranks, piece).select(*kept, "measure", "value", "rank")
 
 
 def correlations(stored: DataFrame, first: str, second: str) -> DataFrame:
     """One row: the number of ``customers``, and two measures' ``pearson`` and ``spearman``."""
-    pairs = stored.select("customer_id", first, second)
-    ranked = with_mean_rank(with_mean_rank(pairs, first, "first_rank"), second, "second_rank")
-    return ranked.agg(
+    pairs = (
+        mean_ranks(stored, [first, second])
+        .groupBy("customer_id")
+        .agg(
+            *(
+                F.max(F.when(F.col("measure") == measure, F.col(part))).alias(f"{side}_{part}")
+                for side, measure in (("first", first), ("second", second))
+                for part in ("value", "rank")
+            )
+        )
+    )
+    return pairs.agg(
         F.count("*").alias("customers"),
-        correlation(first, second).alias("pearson"),
+        correlation("first_value", "second_value").alias("pearson"),
         correlation("first_rank", "second_rank").alias("spearman"),
     )
 
 
-def area_under_roc(stored: DataFrame, score: str, label: str) -> DataFrame:
-    """One row, ``auc``: the chance that a true label outranks a false one, ties counting half."""
-    ranked = with_mean_rank(stored.select("customer_id", score, label), score, "rank")
+def areas_under_roc(stored: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
+    """Each score's ``auc``: the chance that a true label outranks a false one, ties being half."""
     positives, negatives = F.count_if(label), F.count_if(~F.col(label))
     mean_rank = F.avg(F.when(F.col(label), F.col("rank")))
-    return ranked.agg(F.try_divide(mean_rank - (positives + 1) / 2, negatives).alias("auc"))
+    return (
+        mean_ranks(stored, scores, keep=[label])
+        .groupBy(F.col("measure").alias("score"))
+        .agg(F.try_divide(mean_rank - (positives + 1) / 2, negatives).alias("auc"))
+    )
 
 
 def aggregate_with_median(

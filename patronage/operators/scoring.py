@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import total
 from patronage.functions.purchases import (
     discounted_purchases_if_alive,
+    period_purchases_if_alive,
     prob_alive,
     purchases_if_alive,
 )
@@ -25,6 +26,15 @@ from patronage.settings import (
     Terms,
 )
 
+MODEL_VALUES = (
+    "prob_alive",
+    "predicted_purchases",
+    "predicted_avg_value",
+    "clv_if_alive",
+    "bgnbd_clv",
+)
+PERIODS_PER_CALL = 48
+
 
 def with_purchase_forecast(
     summary: DataFrame,
@@ -76,16 +86,17 @@ def forecast_by_period(
     cells = forecast.groupBy(*by, "frequency", "t_days").agg(
         *(F.sum(weight).alias(name) for name, weight in weights.items())
     )
-    cumulative = (
+    per_call = min(max(periods, 1), PERIODS_PER_CALL)
+    calls = F.sequence(F.lit(0), F.lit(max(periods - 1, 0)), F.lit(per_call))
+    purchases = period_purchases_if_alive(model, period_days, F.col("skipped"), per_call)
+    return (
         spread(cells, "frequency", "t_days")
-        .withColumn("period_no", F.explode(F.sequence(F.lit(0), F.lit(periods))))
-        .withColumn("so_far", purchases_if_alive(model, F.col("period_no") * period_days))
-        .groupBy(*by, "period_no")
-        .agg(*(F.sum(F.col(name) * F.col("so_far")).alias(name) for name in weights))
+        .withColumn("skipped", F.explode(calls))
+        .select("*", F.posexplode_outer(purchases).alias("place", "purchases"))
+        .groupBy(*by, F.expr("skipped + place + 1").alias("period_no"))
+        .agg(*(F.sum(F.col(name) * F.col("purchases")).alias(name) for name in weights))
+        .where(F.col("period_no") <= periods)
     )
-    in_order = Window.partitionBy(*by).orderBy("period_no")
-    increments = {name: F.col(name) - F.lag(name).over(in_order) for name in weights}
-    return cumulative.withColumns(increments).where("period_no > 0")
 
 
 def forecast_profile(forecast: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from patronage.operators.frames import complete
 from patronage.operators.historical import with_simple_clv
 from patronage.operators.quantiles import Levels, Quantiles, exact_quantiles
 from patronage.operators.scoring import with_model_clv
+from patronage.operators.tiers import QUARTILES, tier_of
 from patronage.runtime import small_table
 from patronage.settings import STANDARD_MODELS, STANDARD_TERMS, Models, Terms
 from patronage.sources.schemas import TABLES, ddl
 
-# The segments' names in reporting order: high on both values, on past only, on model only, on neither.
+# The segments in reporting order: high on both values, on past only, on model only, on neither.
 SEGMENTS = ("Champions", "At Risk", "Rising Stars", "Dormant")
 CHAMPIONS, AT_RISK, RISING_STARS, DORMANT = SEGMENTS
 
@@ -28,7 +29,14 @@ STANDARD_PLAYBOOK = (
 SIMPLE_COLUMNS = ("simple_clv_npv", "orders_per_year", "simple_segment", "age_years")
 MODEL_COLUMNS = ("bgnbd_clv", "prob_alive", "predicted_purchases", "predicted_avg_value")
 RFM_COLUMNS = ("frequency", "recency", "t_days", "monetary")
-PREDICTION_COLUMNS = ("customer_id", *SIMPLE_COLUMNS, *MODEL_COLUMNS, *RFM_COLUMNS, "strategic_segment")
+PREDICTION_COLUMNS = (
+    "customer_id",
+    *SIMPLE_COLUMNS,
+    *MODEL_COLUMNS,
+    *RFM_COLUMNS,
+    "strategic_segment",
+)
+MEDIANS = {"simple_clv_npv": [0.5], "bgnbd_clv": [0.5]}
 
 
 def standard_playbook(spark: SparkSession) -> DataFrame:
@@ -45,8 +53,8 @@ def with_both_values(
 
 def combine_valuations(simple: DataFrame, model: DataFrame) -> DataFrame:
     """Join valuations that were made separately. The historical tier becomes ``simple_segment``."""
-    simple = simple.withColumnRenamed("clv_segment", "simple_segment")
-    return simple.select("customer_id", *SIMPLE_COLUMNS).join(model.drop("clv_segment"), "customer_id")
+    past = simple.withColumnRenamed("clv_segment", "simple_segment")
+    return past.select("customer_id", *SIMPLE_COLUMNS).join(model.drop("clv_segment"), "customer_id")
 
 
 def with_segment_at_medians(valued: DataFrame) -> DataFrame:
@@ -78,10 +86,18 @@ def with_segment(
     stored: DataFrame, quantiles: Callable[[DataFrame, Levels], Quantiles] = exact_quantiles
 ) -> DataFrame:
     """Split the base at the medians of both values, exact unless another method is given."""
-    medians = quantiles(stored, {"simple_clv_npv": [0.5], "bgnbd_clv": [0.5]})
+    medians = quantiles(stored, MEDIANS)
     return with_segment_at(stored, *medians["simple_clv_npv"], *medians["bgnbd_clv"])
 
 
+def with_tier_and_segment(stored: DataFrame) -> DataFrame:
+    """Add the historical tier, ``simple_segment``, and the strategic segment in the same passes."""
+    found = exact_quantiles(stored, MEDIANS | {"simple_clv_npv": QUARTILES})
+    edges, (model_median,) = found["simple_clv_npv"], found["bgnbd_clv"]
+    tiered = stored.withColumn("simple_segment", tier_of("simple_clv_npv", edges))
+    return with_segment_at(tiered, edges[QUARTILES.index(0.5)], model_median)
+
+
 def segment_scorecard(segmented: DataFrame) -> DataFrame:
     """Size, value and chance of being active for all four segments, empty ones included."""
     totals = segmented.groupBy("strategic_segment").agg(
@@ -118,6 +134,12 @@ def segment_distribution(segmented: DataFrame) -> DataFrame:
     )
 
 
+def segment_actions(playbook: DataFrame) -> DataFrame:
+    """The playbook's rows for the four segments, in reporting order."""
+    order = ordinal("strategic_segment", SEGMENTS)
+    return playbook.where(order > 0).orderBy(order)
+
+
 def campaign_list(segmented: DataFrame, playbook: DataFrame) -> DataFrame:
     """Every customer with their segment's action; null where the playbook is silent."""
     return segmented.join(playbook, "strategic_segment", "left").select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from patronage.functions.basics import total
 from patronage.functions.clock import date_of, elapsed_days, instant
 from patronage.operators.cleaning import invoiced
+from patronage.operators.periods import find_periods
 
 ORDER_KEY = ("customer_id", "invoice_no", "invoice_date")
 SUMMARY_COLUMNS = (
@@ -27,6 +28,7 @@ SUMMARY_COLUMNS = (
     "t_days",
     "monetary",
 )
+HOLDOUT_COLUMNS = ("actual_future_purchases", "holdout_revenue")
 
 
 def sum_to_orders(clean: DataFrame, *extras: Column) -> DataFrame:
@@ -86,18 +88,24 @@ def summarise_orders(orders: DataFrame, cutoff: Column, by: Sequence[str] = ())
         total("holdout_revenue").alias("holdout_revenue"),
     )
     summary = with_rfm(totals, cutoff).where("t_days > 0")
-    return summary.select(*by, *SUMMARY_COLUMNS, "actual_future_purchases", "holdout_revenue")
+    return summary.select(*by, *SUMMARY_COLUMNS, *HOLDOUT_COLUMNS)
 
 
 def customer_summary(clean: DataFrame, as_of: datetime | None) -> DataFrame:
     """``SUMMARY_COLUMNS`` for everyone whose first order is at least a day before ``as_of``."""
     cutoff = instant(as_of)
     orders = order_values(clean.where(F.col("invoice_date") <= cutoff))
-    return summarise_orders(orders, cutoff).drop("actual_future_purchases", "holdout_revenue")
+    return summarise_orders(orders, cutoff).drop(*HOLDOUT_COLUMNS)
+
+
+def summary_to_date(clean: DataFrame) -> tuple[DataFrame, datetime | None]:
+    """The summary with no holdout, and the time of the latest line, as of which it stands."""
+    as_of = find_periods(clean).end
+    return customer_summary(clean, as_of), as_of
 
 
 def summary_with_holdout(clean: DataFrame, split: datetime | None) -> DataFrame:
-    """The summary with each customer's later ``actual_future_purchases`` and ``holdout_revenue``."""
+    """The summary as of ``split``, with the number and value of each customer's later invoices."""
     return summarise_orders(order_values(clean), instant(split))
 
 

@@ -1,23 +1,21 @@
 """Running totals, as-of joins and look-ahead sums that hold up when one key has most of the rows.
 
 A window over a customer would give the largest account to one task. Here rows are first reduced to
-one per key and instant, and each window then covers only one block of the calendar.
+one per key and instant, and a window over a large key covers only one block of the calendar.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from patronage.functions.clock import days, time_block
+from patronage.functions.clock import days, hour_number, time_block
+from patronage.operators.skew import has_hot_key
 from patronage.runtime import materialise
 
-BLOCK_DAYS = 7
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def running(
-    stored: DataFrame,
+    df: DataFrame,
     keys: Sequence[str],
     time: str,
     aggregates: Mapping[str, Callable[[str], Column]],
@@ -25,24 +23,26 @@ def running(
 ) -> DataFrame:
     """Replace each named column by its running ``F.sum``, ``F.min`` or ``F.max`` within the key.
 
-    ``stored`` has one row per key and non-null time. Every block gets an opening row, without a
-    time so that it sorts first, that carries in the aggregate of the blocks before it.
+    Times are not null, and must be unique within a key unless the current time is included. A hot
+    key is cut into hours. Each gets an opening row, without a time so that it sorts first, that
+    carries in the aggregate of the hours before it.
     """
-    blocked = stored.withColumn("block", time_block(time, BLOCK_DAYS))
-    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    stored = materialise(df)
+    blocked = stored.withColumn("block", F.when(has_hot_key(stored, keys), hour_number(time)))
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: aggregate(name).over(window) for name, aggregate in aggregates.items()}
+
     openings = (
-        blocked.groupBy(*keys, "block")
+        blocked.where("block IS NOT NULL")
+        .groupBy(*keys, "block")
         .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-        .withColumns({name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()})
-    )
-    so_far = (
-        Window.partitionBy(*keys, "block")
-        .orderBy(time)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        .withColumns(over(_earlier_rows(Window.partitionBy(*keys).orderBy("block"))))
     )
+    so_far = Window.partitionBy(*keys, "block").orderBy(time)
     return (
-        blocked.unionByName(openings.dropna("all", subset=list(aggregates)), allowMissingColumns=True)
-        .withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
+        blocked.unionByName(openings, allowMissingColumns=True)
+        .withColumns(over(so_far if include_current else _earlier_rows(so_far)))
         .where(F.isnotnull(time))
         .drop("block")
     )
@@ -54,28 +54,23 @@ def as_of_join(
     """Give each left row the latest right row of its key at or before its ``time``.
 
     ``match`` lists the right columns to return, as a struct of that name: first the right row's
-    time, then those that break ties, greatest winning. It is null where there is no such row. The
-    left side's keys and times must not be null.
+    time, then those that break ties, greatest winning. It is null where there is no such row. Keys
+    and times must not be null.
     """
-    left = materialise(left)
-    candidates = _likely_partners(right, left, keys).where(F.isnotnull(match[0]))
-    offered = candidates.select(*keys, F.col(match[0]).alias(time), F.struct(*match).alias("match"))
-    instants = materialise(
-        offered.unionByName(left.select(*keys, time), allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(F.max("match").alias("match"), F.bool_or(F.isnull("match")).alias("is_asked"))
+    offers = right.groupBy(*keys, F.col(match[0]).alias(time)).agg(
+        F.max(F.struct(*match)).alias("match")
     )
-    latest = running(instants, keys, time, {"match": F.max}).where("is_asked").drop("is_asked")
-    return left.join(latest, [*keys, time])
+    both = left.withColumn("is_left", F.lit(True)).unionByName(offers, allowMissingColumns=True)
+    return running(both, keys, time, {"match": F.max}).where("is_left").drop("is_left")
 
 
 def sales_within(starts: DataFrame, sales: DataFrame, start: str, length_days: int) -> DataFrame:
     """Each customer's sales from a ``start`` time through ``length_days`` later, both included.
 
-    ``sales`` has ``customer_id``, ``invoice_date`` and ``revenue``. The result has a row per customer
-    and start that some sale follows, with ``first_purchase_at`` and ``revenue``. Blocks are as long
-    as the span, so a span is the tail of one block plus the head of the next, and two running sums
-    answer all spans without pairing any start with any sale.
+    ``sales`` has ``customer_id``, ``invoice_date`` and ``revenue``. The result has a row per
+    customer and start that some sale follows, with ``first_purchase_at`` and ``revenue``. Blocks
+    are as long as the span, so a span is the tail of one block plus the head of the next, and two
+    running sums answer all spans without pairing any start with any sale.
     """
     edges = F.array(
         F.struct(F.lit(True).alias("opens"), F.col(start).alias("time")),
@@ -105,12 +100,5 @@ def sales_within(starts: DataFrame, sales: DataFrame, start: str, length_days: i
     )
 
 
-def _likely_partners(df: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare the shuffle the rows whose key is not in ``stored``, if that is small enough to send.
-
-    Only 8-byte hashes are broadcast, and only up to a counted limit. Beyond it all rows go on.
-    """
-    if stored.count() > MAX_BROADCAST_KEYS:
-        return df
-    wanted = F.broadcast(stored.select(F.xxhash64(*keys).alias("key_hash")))
-    return df.join(wanted, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

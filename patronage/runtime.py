@@ -2,8 +2,7 @@
 
 import itertools
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 from patronage.errors import PatronageError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 
 def session_builder(app_name: str = "patronage") -> SparkSession.Builder:
@@ -43,11 +42,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The caller's output location, or else a new one inside the shared folder."""
-    return output or f"{shared_folder(spark).rstrip('/')}/patronage-{uuid.uuid4().hex}"
-
-
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder.
 
@@ -86,10 +80,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def in_chunks(df: DataFrame, size: int) -> Iterator[tuple[Row, ...]]:
-    """All rows of a table of settings, at most ``size`` at a time.
+def in_chunks(df: DataFrame, size: int) -> Iterable[Sequence[Row]]:
+    """All rows of a table of settings, at most ``size`` at a time; one empty chunk if it has none.
 
     A table that fits in one chunk is fetched at once, and a longer one partition by partition.
     """
     head = df.take(size + 1)
-    return itertools.batched(head if len(head) <= size else materialise(df).toLocalIterator(), size)
+    if len(head) <= size:
+        return [head]
+    return itertools.batched(materialise(df).toLocalIterator(), size)

@@ -1,7 +1,8 @@
 """Business assumptions and model parameters, with the defaults that every job starts from."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -90,14 +91,49 @@ PARAMETER_NAMES = tuple(STANDARD_MODELS.parameters())
 
 
 @dataclass(frozen=True)
-class RunSettings:
-    """Everything besides its input that decides the outcome of a valuation run."""
+class ColumnMapping:
+    """How a source with its own layout yields invoice lines.
+
+    ``columns`` gives a SQL expression, often just a name, for each column that the source calls
+    something else. Case, spaces and underscores need no mapping: ``CustomerID`` is ``customer_id``.
+    ``cancelled`` is a SQL condition, for sources that flag cancellations instead of numbering them.
+    """
+
+    columns: Mapping[str, str] = field(default_factory=dict)
+    cancelled: str | None = None
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Everything besides its input that decides what a query or job returns.
+
+    Attributes:
+        terms: Margin, discount rate and horizon of both valuations.
+        models: The models that score customers wherever none are fitted.
+        train_fraction: The part of the time span that lies before the holdout.
+        forecast_days: The length of the purchase forecast.
+        penalizer: The weight of the squared parameters in a fit's objective.
+        scaled_spend: Fit spend free of the currency unit and with q at least 1.
+        source_format: Set when the source is the invoice lines themselves and its name does not
+            tell their format: 'parquet', 'csv', 'orc' or 'table'.
+        mapping: How the source's columns yield invoice lines, where their names differ.
+    """
 
     terms: Terms = STANDARD_TERMS
+    models: Models = STANDARD_MODELS
     train_fraction: float = TRAIN_FRACTION
-    penalizer: float = PENALIZER
     forecast_days: int = FORECAST_DAYS
+    penalizer: float = PENALIZER
     scaled_spend: bool = False
+    source_format: str | None = None
+    mapping: ColumnMapping | None = None
+
+    def __post_init__(self) -> None:
+        if not (0 < self.train_fraction <= 1 and self.forecast_days >= 0 and self.penalizer >= 0):
+            raise ValueError(
+                "the training fraction must be in (0, 1], and neither the forecast days nor the "
+                "penalizer may be negative"
+            )
 
 
-STANDARD_SETTINGS = RunSettings()
+DEFAULTS = Settings()

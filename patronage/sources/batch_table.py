@@ -9,23 +9,27 @@ import hashlib
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.functions.basics import is_one_of
 from patronage.runtime import shuffle_partitions
 from patronage.sources import storage
+from patronage.sources.output import Output
 
 BATCHES_PER_SNAPSHOT = 32
 
 
-class _Commit(NamedTuple):
+class _Marker(NamedTuple):
+    """A version is 'started', then committed as 'changes' or as a 'snapshot' of all rows."""
+
     version: int
-    is_snapshot: bool
+    kind: str
     label: str
 
 
 class BatchTable:
-    """Open or create the table at ``path``. It expects one writer at a time.
+    """Open or create the table ``name`` in an output folder. It expects one writer at a time.
 
     ``key`` names the bucketing columns, which for ``upsert`` and ``current`` identify a row.
     ``split_by`` names a column whose values each get a folder.
@@ -33,42 +37,44 @@ class BatchTable:
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        output: Output,
+        name: str,
         ddl: str,
         key: Sequence[str] = (),
         split_by: str | None = None,
     ) -> None:
-        self.spark = spark
-        self._path = storage.qualified(spark, path)
+        self._spark = output.spark
+        self._path = storage.qualified(output.spark, output.path(name))
         self._key = list(key)
+        self._markers = self._read_markers()
         self._buckets = self._bucket_count()
         self._name = self._register(ddl, split_by)
 
     def labels(self) -> list[str]:
         """The batches taken so far, oldest first."""
-        return [commit.label for commit in self._commits() if commit.label]
+        return [marker.label for marker in self._markers if marker.label]
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add a batch of rows, unless the table has that label already."""
         if label not in self.labels():
-            self._write(label, rows, "changes")
+            self._write(rows, "changes", label)
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Add a batch whose rows supersede the stored rows with the same key."""
         if len(self._live_versions()) >= BATCHES_PER_SNAPSHOT:
-            self._write("", self.current(), "snapshot")
+            self._write(self.current(), "snapshot")
         self.append(label, rows)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Add a batch that supersedes all stored rows."""
         if label not in self.labels():
-            self._write(label, rows, "snapshot")
+            self._write(rows, "snapshot", label)
 
     def rows(self, labels: Collection[str] | None = None) -> DataFrame:
-        """Every row of the given batches, or of all batches, with the ``version`` that wrote it."""
+        """Every row of the given batches, or of all batches."""
         wanted = set(self.labels() if labels is None else labels)
-        return self._read([commit.version for commit in self._commits() if commit.label in wanted])
+        versions = [marker.version for marker in self._markers if marker.label in wanted]
+        return self._read(versions).drop("version")
 
     def current(self) -> DataFrame:
         """The latest row of each key."""
@@ -79,12 +85,22 @@ class BatchTable:
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.drop("version", "age")
 
+    def _read_markers(self) -> list[_Marker]:
+        names = storage.list_names(self._spark, f"{self._path}/_log")
+        parts = (name.split("_", 2) for name in names)
+        return [_Marker(int(version), kind, label) for version, kind, label in parts]
+
+    def _mark(self, version: int, kind: str, label: str = "") -> None:
+        storage.write_text(self._spark, f"{self._path}/_log/{version:09d}_{kind}_{label}")
+        self._markers.append(_Marker(version, kind, label))
+
     def _bucket_count(self) -> int:
         """The shuffle width at creation, remembered for sessions that use another."""
-        note = f"{self._path}/_buckets"
-        if not storage.read_text(self.spark, note):
-            storage.write_text(self.spark, note, str(shuffle_partitions(self.spark)))
-        return int(storage.read_text(self.spark, note))
+        path = f"{self._path}/_layout.json"
+        if not (layout := storage.read_note(self._spark, path)):
+            layout = {"buckets": shuffle_partitions(self._spark)}
+            storage.write_note(self._spark, path, layout)
+        return layout["buckets"]
 
     def _register(self, ddl: str, split_by: str | None) -> str:
         """Describe the files to the session's catalog, which is where Spark looks for buckets."""
@@ -96,39 +112,27 @@ class BatchTable:
             f"{buckets if self._key else ''} LOCATION '{location}'"
         )
         name = f"patronage_{hashlib.sha256(definition.encode()).hexdigest()[:24]}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-        if self._commits():
-            self.spark.catalog.recoverPartitions(name)
+        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        if self._markers:
+            self._spark.catalog.recoverPartitions(name)
         return name
 
-    def _markers(self) -> list[list[str]]:
-        names = storage.list_names(self.spark, f"{self._path}/_log")
-        return [name.split(".", 2) for name in names]
-
-    def _commits(self) -> list[_Commit]:
-        return [
-            _Commit(int(version), kind == "snapshot", "".join(label))
-            for version, kind, *label in self._markers()
-            if kind != "started"
-        ]
-
     def _live_versions(self) -> list[int]:
-        """The last snapshot and everything after it."""
-        commits = self._commits()
-        since = max((commit.version for commit in commits if commit.is_snapshot), default=0)
-        return [commit.version for commit in commits if commit.version >= since]
+        """The last snapshot and everything committed after it."""
+        commits = [marker for marker in self._markers if marker.kind != "started"]
+        since = max((marker.version for marker in commits if marker.kind == "snapshot"), default=0)
+        return [marker.version for marker in commits if marker.version >= since]
 
     def _read(self, versions: list[int]) -> DataFrame:
-        return self.spark.table(self._name).where(F.col("version").isin(versions))
+        return self._spark.table(self._name).where(is_one_of("version", versions))
 
-    def _write(self, label: str, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
         # A version is claimed before it is written and never reused, so files left by a failed
         # attempt stay outside every committed partition.
-        version = 1 + max((int(marker[0]) for marker in self._markers()), default=0)
-        marker = f"{self._path}/_log/{version:09d}"
-        storage.write_text(self.spark, f"{marker}.started")
+        version = 1 + max((marker.version for marker in self._markers), default=0)
+        self._mark(version, "started")
         rows = rows.withColumn("version", F.lit(version))
         if self._key:
             rows = rows.repartition(self._buckets, *self._key)
-        rows.select(*self.spark.table(self._name).columns).write.insertInto(self._name)
-        storage.write_text(self.spark, ".".join(filter(None, [marker, kind, label])))
+        rows.select(*self._spark.table(self._name).columns).write.insertInto(self._name)
+        self._mark(version, kind, label)

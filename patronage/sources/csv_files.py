@@ -5,11 +5,12 @@ empty id as null. Each of those would merge or alter customers.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-# With a null marker that no text holds (a Unicode noncharacter), only unquoted empty fields are null.
-UNUSED_NULL_MARKER = "﷐"
+# No text holds this Unicode noncharacter, so only unquoted empty fields are read as null.
+UNUSED_NULL_MARKER = "\ufdd0"
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
@@ -19,9 +20,13 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     )
 
 
-def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Replace the folder of part files at ``path``, and return what it now holds."""
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replace the folder of part files at ``path``."""
     df.write.options(
         **DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, lineSep="\n"
     ).csv(path, mode="overwrite")
-    return csv_reader(df.sparkSession).option("lineSep", "\n").schema(df.schema).load(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What ``write_csv`` left at ``path``."""
+    return csv_reader(spark).option("lineSep", "\n").schema(schema).load(path)

@@ -19,6 +19,11 @@ YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]
 MONTH_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z"
 
 
+def is_skipped() -> Column:
+    """The record is blank or a header."""
+    return F.isnull("raw_text") | F.col("raw_text").isin("", HEADER)
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Add a ``status`` and the typed invoice line columns, which are null unless it is 'ok'.
 
@@ -28,7 +33,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     is_whole = (F.size(fields) == len(INVOICE_LINES)) & (F.array_join(fields, ",") == text)
     bad_number = ~F.col("quantity").rlike(NUMBER) | ~F.col("unit_price").rlike(NUMBER)
     status = (
-        F.when(text.isNull() | text.isin("", HEADER), "skipped")
+        F.when(is_skipped(), "skipped")
         .when(~is_whole, "bad_shape")
         .when(bad_number, "bad_number")
         .when(F.isnotnull("invoice_date") & F.isnull("keyed_at"), "bad_date")

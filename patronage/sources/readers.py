@@ -1,89 +1,104 @@
-"""Readers that hold every source to its declared schema before any work starts."""
+"""Readers that hold every source to its declared schema before any work starts.
+
+A source is a data folder, which keeps each table as ``<name>.parquet``, ``<name>.csv`` or
+``<name>.orc``: one file or a folder of files. Work that needs nothing but invoice lines can also be
+pointed straight at them.
+"""
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.errors import InputError
+from patronage.settings import DEFAULTS, ColumnMapping, Settings
 from patronage.sources import storage
 from patronage.sources.csv_files import csv_reader
-from patronage.sources.schemas import INVOICE_LINES, OPTIONAL_COLUMNS, TABLES, Columns, ddl
-
-FORMATS = ("parquet", "csv", "orc", "table")
+from patronage.sources.schemas import (
+    CANCELLATION_PREFIX,
+    INVOICE_LINES,
+    OPTIONAL_COLUMNS,
+    TABLES,
+    Columns,
+    ddl,
+)
+
+FILE_FORMATS = ("parquet", "csv", "orc")
+FORMATS = (*FILE_FORMATS, "table")
 MONTH_FIRST = "M/d/yyyy H:mm[:ss]"
 
 
-@dataclass(frozen=True)
-class ColumnMapping:
-    """How a source with its own layout yields invoice lines.
-
-    ``columns`` gives a SQL expression, often just a name, for each column that the source calls
-    something else. Case, spaces and underscores need no mapping: ``CustomerID`` is ``customer_id``.
-    ``cancelled`` is a SQL condition, for sources that flag cancellations instead of numbering them.
-    """
-
-    columns: Mapping[str, str] = field(default_factory=dict)
-    cancelled: str | None = None
-
-    def apply(self, source: DataFrame) -> DataFrame:
-        """The source as invoice lines, with flagged cancellations given the usual prefix."""
-        try:
-            lines = _declared_columns(source, INVOICE_LINES, self.columns)
-            if self.cancelled:
-                prefixed = F.concat_ws("", F.lit("C"), lines["invoice_no"])
-                number = F.when(F.expr(self.cancelled), prefixed).otherwise(lines["invoice_no"])
-                lines["invoice_no"] = number.alias("invoice_no")
-            return source.select(*lines.values())
-        except AnalysisException as error:
-            raise InputError(f"the column mapping does not fit: {error.getMessage()}") from error
-
+def read_invoice_lines(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The source's invoice lines, with their declared columns and types."""
+    found = _open(spark, *locate_invoice_lines(spark, source, settings.source_format))
+    if settings.mapping:
+        return as_invoice_lines(found, settings.mapping)
+    return _conform(found, INVOICE_LINES)
 
-NO_MAPPING = ColumnMapping()
 
+def locate_invoice_lines(
+    spark: SparkSession, source: str, source_format: str | None = None
+) -> tuple[str, str]:
+    """Where a source's invoice lines are, and in what format."""
+    if source_format:
+        return source, source_format
+    suffixes = source.rstrip("/").rpartition("/")[2].lower().split(".")[1:]
+    for file_format in FILE_FORMATS:
+        if file_format in suffixes:
+            return source, file_format
+    return locate_table(spark, source, "invoice_lines")
 
-def read_invoice_lines(
-    spark: SparkSession,
-    location: str,
-    source_format: str | None = None,
-    mapping: ColumnMapping = NO_MAPPING,
-) -> DataFrame:
-    """Invoice lines from files or from a catalog table.
 
-    Without a ``source_format``, a location with ``.csv`` in its name is CSV and others are Parquet.
-    """
-    is_csv = ".csv" in location.rstrip("/").rpartition("/")[2].lower()
-    return mapping.apply(_open(spark, location, source_format or ("csv" if is_csv else "parquet")))
+def locate_table(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
+    """Where a data folder keeps the table of that name, and in what format."""
+    for file_format in FILE_FORMATS:
+        if storage.exists(spark, path := f"{source}/{name}.{file_format}"):
+            return path, file_format
+    raise InputError(f"{source} has no table {name} ({', '.join(FILE_FORMATS)})")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the table of that name, as one file or a folder of files."""
-    return f"{data_dir}/{name}.parquet"
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether the source is a data folder with that table."""
+    return any(storage.exists(spark, f"{source}/{name}.{suffix}") for suffix in FILE_FORMATS)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared columns and types."""
-    source = _open(spark, table_path(data_dir, name), "parquet")
-    if set(TABLES[name].items()) <= set(source.dtypes):
-        return source.select(*TABLES[name])
-    return source.select(*_declared_columns(source, TABLES[name], {}).values())
+    return _conform(read_as_stored(spark, source, name), TABLES[name])
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
-    """One table of a data folder as a stream of its files.
+def read_as_stored(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A table that has no declared schema, for a column mapping to make sense of."""
+    return _open(spark, *locate_table(spark, source, name))
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a micro-batch.
-    """
-    path = table_path(data_dir, name)
-    if not storage.exists(spark, path):
-        raise InputError(f"cannot read {path}: it does not exist")
+
+def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
+    """One Parquet table of a data folder as a stream of its files."""
+    path, file_format = locate_table(spark, source, name)
+    if file_format != "parquet":
+        raise InputError(f"cannot stream {path}: only Parquet tables are streamed")
     if not storage.is_folder(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(ddl(TABLES[name])).options(**options).parquet(path)
+        path = f"{source}/{{{name}}}.parquet"
+    reader = spark.readStream.schema(ddl(TABLES[name]))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def as_invoice_lines(found: DataFrame, mapping: ColumnMapping) -> DataFrame:
+    """Rows of another layout as invoice lines. Flagged cancellations get the usual prefix."""
+    try:
+        lines = _declared_columns(found, INVOICE_LINES, mapping.columns)
+        if mapping.cancelled:
+            prefixed = F.concat_ws("", F.lit(CANCELLATION_PREFIX), lines["invoice_no"])
+            number = F.when(F.expr(mapping.cancelled), prefixed).otherwise(lines["invoice_no"])
+            lines["invoice_no"] = number.alias("invoice_no")
+        return found.select(*lines.values())
+    except AnalysisException as error:
+        raise InputError(f"the column mapping does not fit: {error.getMessage()}") from error
 
 
 def _open(spark: SparkSession, location: str, source_format: str) -> DataFrame:
@@ -99,25 +114,35 @@ def _open(spark: SparkSession, location: str, source_format: str) -> DataFrame:
         raise InputError(f"cannot read {location}: {error.getMessage()}") from error
 
 
+def _conform(found: DataFrame, declared: Columns) -> DataFrame:
+    if set(declared.items()) <= set(found.dtypes):
+        return found.select(*declared)
+    return found.select(*_declared_columns(found, declared, {}).values())
+
+
 def _declared_columns(
-    source: DataFrame, declared: Columns, mapped: Mapping[str, str]
+    found: DataFrame, declared: Columns, mapped: Mapping[str, str]
 ) -> dict[str, Column]:
-    """An expression over ``source`` for each declared column."""
+    """An expression over ``found`` for each declared column."""
     if unknown := sorted(set(mapped) - set(declared)):
         raise InputError(f"the mapping names unknown columns: {', '.join(unknown)}")
-    present = {_plain(name): f"`{name}`" for name in source.columns}
+    present = {_plain(name): f"`{name}`" for name in found.columns}
     origins = {name: mapped.get(name) or present.get(_plain(name)) for name in declared}
     if missing := [name for name in declared if not origins[name] and name not in OPTIONAL_COLUMNS]:
         raise InputError(f"required columns are missing or unmapped: {', '.join(missing)}")
 
     values = [F.expr(origin or "NULL") for origin in origins.values()]
-    found = [kind for _, kind in source.select(*values).dtypes]
+    kinds = [kind for _, kind in found.select(*values).dtypes]
     return {
         name: _converted(value, name, found_kind, kind).alias(name)
-        for (name, kind), value, found_kind in zip(declared.items(), values, found, strict=True)
+        for (name, kind), value, found_kind in zip(declared.items(), values, kinds, strict=True)
     }
 
 
+def _plain(name: str) -> str:
+    return re.sub(r"[\s_]", "", name).lower()
+
+
 def _converted(value: Column, name: str, found_kind: str, kind: str) -> Column:
     """Cast to the declared type. Blank text is null, and unreadable text stops the job."""
     if found_kind != "string" or kind == "string":

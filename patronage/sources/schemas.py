@@ -15,6 +15,8 @@ INVOICE_LINES = {
     "country": "string",
 }
 
+CANCELLATION_PREFIX = "C"
+
 # Columns that a source may lack; they are then null. No valuation depends on them.
 OPTIONAL_COLUMNS = frozenset({"stock_code", "description", "country"})
 
@@ -44,10 +46,9 @@ TABLES: Mapping[str, Columns] = {
         "monetary": "double",
         "horizon_days": "int",
     },
-    "stock_catalog": {"stock_code": "string", "category": "string", "unit_cost": "double"},
+    "stock_catalog": {"stock_code": "string", "unit_cost": "double"},
     "stored_models": {
         "model_id": "bigint",
-        "model_name": "string",
         **dict.fromkeys(["r", "alpha", "a", "b", "p", "q", "v"], "double"),
     },
     "valuation_scenarios": {
@@ -62,13 +63,6 @@ TABLES: Mapping[str, Columns] = {
         "budget_priority": "string",
         "strategy": "string",
     },
-    "orders": {"o_orderkey": "bigint", "o_custkey": "bigint", "o_orderdate": "timestamp_ntz"},
-    "lineitem": {
-        "l_orderkey": "bigint",
-        "l_quantity": "double",
-        "l_extendedprice": "double",
-        "l_returnflag": "string",
-    },
 }
 
 

@@ -1,7 +1,8 @@
 """Markers and small notes on whatever file system Spark writes to. Nothing here deletes."""
 
+import json
+
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -40,25 +41,25 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or ``None`` if there is none."""
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Write a small JSON file."""
+    write_text(spark, path, json.dumps(note, indent=2, default=str))
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The content of a small JSON file; empty if it is missing or its writer stopped halfway."""
     file_system, target = _locate(spark, path)
     if not file_system.exists(target):
-        return None
+        return {}
     stream = file_system.open(target)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return {}
     finally:
         stream.close()
 
 
-def files_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and times of the files under ``path``. No file is opened."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{}:{}".format(*files.agg(F.count("*"), digest).first())
-
-
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
