@@ -11,3 +11,7 @@ class InputError(PatronageError):
 
 class FitError(PatronageError):
     """A model cannot be fitted to the customers given, or its fit does not converge."""
+
+
+class SettingsError(PatronageError, ValueError):
+    """A setting lies outside the range in which it makes sense."""

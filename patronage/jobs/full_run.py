@@ -1,23 +1,12 @@
 """The whole valuation as one run, which can be stopped after any stage and taken up again."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import stages
-from patronage.operators.segments import with_segment
-from patronage.plans.base import CustomerBase
-from patronage.plans.marketing import read_playbook
+from patronage.jobs.progress import run_stages
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources import storage
-from patronage.sources.fingerprint import input_fingerprint
 from patronage.sources.output import Output
 
-log = logging.getLogger(__name__)
-
-STAGES = ("preparation", "simple_value", "fitted_models", "segments", "reports")
-PROGRESS_FILE = "_progress.json"
-
 
 def full_valuation_run(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
@@ -43,43 +32,3 @@ def resume_valuation_run(
     run_stages(source, settings, folder, stop_after="fitted_models")
     run_stages(source, settings, folder)
     return folder.read_table("reports/segment_scorecard")
-
-
-def run_stages(
-    source: str, settings: Settings, output: Output, stop_after: str = STAGES[-1]
-) -> list[str]:
-    """Run the unfinished ``STAGES`` up to ``stop_after``, and return their names.
-
-    A stage is recorded only once all its results are written, and records of other input or
-    settings are withdrawn before anything is overwritten.
-    """
-    spark, progress_path = output.spark, output.path(PROGRESS_FILE)
-    base, playbook = CustomerBase.read(spark, source, settings), read_playbook(spark, source)
-    fingerprint = input_fingerprint(spark, source, settings, "segment_playbook")
-    progress = storage.read_note(spark, progress_path)
-    if progress.get("fingerprint") != fingerprint:
-        progress = {"fingerprint": fingerprint, "finished": []}
-        storage.write_note(spark, progress_path, progress)
-
-    def after(stage: str) -> DataFrame:
-        return output.read_table(stages.table_of(stage))
-
-    def segment() -> None:
-        segmented = with_segment(after("fitted_models"))
-        stored = output.write_table(stages.table_of("segments"), segmented)
-        stages.publish_segments(stored, output, playbook)
-
-    work = {
-        "preparation": lambda: stages.prepare(base, output),
-        "simple_value": lambda: stages.value_by_history(after("preparation"), output, settings),
-        "fitted_models": lambda: stages.value_by_models(after("simple_value"), output, settings),
-        "segments": segment,
-        "reports": lambda: stages.publish_reports(after("segments"), output, playbook),
-    }
-    pending = list(STAGES[len(progress["finished"]) : STAGES.index(stop_after) + 1])
-    for stage in pending:
-        log.info("stage %d of %d: %s", STAGES.index(stage) + 1, len(STAGES), stage)
-        work[stage]()
-        progress["finished"].append(stage)
-        storage.write_note(spark, progress_path, progress)
-    return pending

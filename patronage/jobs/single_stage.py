@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import stages
 from patronage.operators import segments
-from patronage.plans.base import CustomerBase
-from patronage.plans.marketing import read_playbook
+from patronage.plans.base import CustomerBase, read_playbook
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.output import Output
 

@@ -39,13 +39,14 @@ def learn_centres(points: DataFrame, count: int = 4) -> list[list[float]]:
     if points.isEmpty():
         return []
     vectors = points.select(array_to_vector(F.array(*MEASURES)).alias("features"))
-    attempts = [
-        partial(KMeans(k=count, seed=seed, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS).fit, vectors)
-        for seed in range(RESTARTS)
-    ]
-    best: KMeansModel = min(
-        concurrently(points.sparkSession, attempts), key=lambda model: model.summary.trainingCost
-    )
+
+    def attempt(seed: int) -> KMeansModel:
+        # Unlike the block solver, the row solver copes with fewer distinct points than centres.
+        search = KMeans(k=count, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
+        return search.setSeed(seed).fit(vectors)
+
+    models = concurrently(points.sparkSession, [partial(attempt, seed) for seed in range(RESTARTS)])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
 
 

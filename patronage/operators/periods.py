@@ -31,8 +31,6 @@ class Periods:
         cls, start: datetime | None, end: datetime | None, train_fraction: float = TRAIN_FRACTION
     ) -> "Periods":
         """Split a span after a whole number of days, keeping the start's time of day."""
-        if not 0 < train_fraction <= 1:
-            raise ValueError(f"the training fraction must be in (0, 1], not {train_fraction}")
         if start is None:
             return cls(None, None, None)
         train_days = math.floor(Fraction(str(train_fraction)) * (end - start).days)

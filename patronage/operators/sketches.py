@@ -48,13 +48,13 @@ def active_customers(clean: DataFrame) -> DataFrame:
             "customers_to_date": F.theta_sketch_estimate(merged.over(in_order)),
         }
     )
-    earlier_tail = F.coalesce(F.lag("tail", ACTIVE_DAYS - 1).over(in_order), "head")
-    recent = F.theta_union("head", earlier_tail, SKETCH_BITS)
+    earlier_tail = F.lag("tail", ACTIVE_DAYS - 1).over(in_order)
+    recent = F.theta_sketch_estimate(F.theta_union("head", earlier_tail, SKETCH_BITS))
     return sketches.select(
         "sale_date",
         "clean_lines",
         F.coalesce(F.theta_sketch_estimate("buyers"), F.lit(0)).alias("customers_day"),
-        F.theta_sketch_estimate(recent).alias(f"customers_{ACTIVE_DAYS}_days"),
+        F.coalesce(recent, "customers_to_date").alias(f"customers_{ACTIVE_DAYS}_days"),
         "customers_to_date",
     )
 

@@ -8,11 +8,11 @@ from patronage.operators.cleaning import clean_lines
 from patronage.operators.historical import SIMPLE_VALUES, with_simple_clv
 from patronage.operators.periods import Periods, find_periods
 from patronage.operators.scoring import MODEL_VALUES, with_model_clv
-from patronage.operators.segments import MEDIANS, with_segment
+from patronage.operators.segments import MEDIANS, standard_playbook, with_segment
 from patronage.operators.summary import HOLDOUT_COLUMNS, customer_summary, summary_with_holdout
 from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources.readers import read_invoice_lines
+from patronage.sources.readers import has_table, read_invoice_lines, read_table
 
 
 class CustomerBase:
@@ -58,3 +58,10 @@ class CustomerBase:
     def segmented(self, *columns: str) -> DataFrame:
         """``stored`` customers with both values, their medians and the ``strategic_segment``."""
         return with_segment(self.stored(*columns, *MEDIANS))
+
+
+def read_playbook(spark: SparkSession, source: str) -> DataFrame:
+    """The source's ``segment_playbook``, or the standard one if it has none."""
+    if has_table(spark, source, "segment_playbook"):
+        return read_table(spark, source, "segment_playbook")
+    return standard_playbook(spark)

@@ -3,16 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import campaigns, segments
-from patronage.plans.base import CustomerBase
+from patronage.plans.base import CustomerBase, read_playbook
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources.readers import has_table, read_table
-
-
-def read_playbook(spark: SparkSession, source: str) -> DataFrame:
-    """The source's ``segment_playbook``, or the standard one if it has none."""
-    if has_table(spark, source, "segment_playbook"):
-        return read_table(spark, source, "segment_playbook")
-    return segments.standard_playbook(spark)
+from patronage.sources.readers import read_table
 
 
 def campaign_list(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

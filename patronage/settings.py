@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 
+from patronage.errors import SettingsError
+
 TRAIN_FRACTION = 0.75
 FORECAST_DAYS = 90
 PENALIZER = 0.01
@@ -29,7 +31,7 @@ class Terms:
     def __post_init__(self) -> None:
         whole_years = self.horizon_years >= 1 and self.horizon_years % 1 == 0
         if not (self.margin > 0 and self.discount_rate >= 0 and whole_years):
-            raise ValueError(
+            raise SettingsError(
                 f"{self} needs a margin above 0, a rate of at least 0 and a whole number of years"
             )
 
@@ -130,7 +132,7 @@ class Settings:
 
     def __post_init__(self) -> None:
         if not (0 < self.train_fraction <= 1 and self.forecast_days >= 0 and self.penalizer >= 0):
-            raise ValueError(
+            raise SettingsError(
                 "the training fraction must be in (0, 1], and neither the forecast days nor the "
                 "penalizer may be negative"
             )
