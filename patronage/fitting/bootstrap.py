@@ -1,7 +1,7 @@
 """A confidence interval for the portfolio's value, from resampled customers.
 
-A resample gives each customer a Poisson(1) weight that follows from a hash of their id. It is
-therefore never stored or shuffled, and a task that is run again draws exactly the same one.
+A resample gives each customer a Poisson(1) weight that follows from a hash of their id. No rows are
+copied for it, and a task that is run again draws exactly the same one.
 """
 
 import itertools
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.fitting.models import (
@@ -19,24 +19,22 @@ from patronage.fitting.models import (
     Family,
     Fit,
     fit_models,
+    fit_rows,
     spend_family,
 )
-from patronage.fitting.studies import with_fit_numbers, with_fitted_parameters
+from patronage.fitting.passes import memberships
+from patronage.fitting.studies import with_fitted_parameters
 from patronage.functions.basics import uniform_hash
-from patronage.functions.purchases import (
-    discounted_purchases_if_alive,
-    prob_alive,
-    row_purchase_model,
-)
-from patronage.functions.spend import expected_order_value, row_spend_model
+from patronage.functions.purchases import discounted_purchases_if_alive, prob_alive
+from patronage.functions.spend import expected_order_value
 from patronage.operators.segments import RFM_COLUMNS
 from patronage.runtime import concurrently, materialise, small_table, spread
-from patronage.settings import DEFAULTS, Settings, Terms
+from patronage.settings import DEFAULTS, ROW_MODELS, Settings, Terms
 
 REPLICATES = 100
 
 # A Poisson(1) draw exceeds 17 less often than a double can tell from never.
-POISSON_CDF = tuple(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(17)))
+POISSON_CDF = (*itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(17)), 1.0)
 
 
 def portfolio_interval(
@@ -52,17 +50,18 @@ def portfolio_interval(
     resamples share each pass, and start from the fit to the real base.
     """
     spark = summary.sparkSession
-    stored = materialise(spread(summary.select("customer_id", *RFM_COLUMNS)))
-    whole = fit_models(stored, settings.penalizer, settings.scaled_spend)
-    samples = resample(stored, replicates, seed)
+    customers = spread(summary.select("customer_id", *RFM_COLUMNS), "customer_id")
+    samples = materialise(resample(customers, replicates, seed).drop("customer_id"))
+    whole = fit_models(samples, settings.penalizer, settings.scaled_spend)
+    numbers = range(replicates + 1)
 
     def refit(family: Family, start: Fit) -> list[Fit]:
-        penalizers = [settings.penalizer] * (replicates + 1)
-        return Estimation(family, samples.where(family.condition), penalizers).fit(start.model)
+        rows = fit_rows(samples, family, weights=[f"weights[{number}]" for number in numbers])
+        return Estimation(family, rows, [settings.penalizer] * len(numbers)).fit(start.model)
 
     families = [PURCHASE, spend_family(settings.scaled_spend)]
     refits = concurrently(spark, [partial(refit, *pair) for pair in zip(families, whole)])
-    estimate, *totals = _portfolio_totals(samples, *refits, settings.terms)
+    estimate, *totals = _portfolio_totals(memberships(samples), *refits, settings.terms)
     low, high = np.quantile(totals, [(1 - confidence) / 2, (1 + confidence) / 2])
     error = np.std(totals, ddof=1)
     return small_table(
@@ -74,23 +73,22 @@ def portfolio_interval(
 
 
 def resample(customers: DataFrame, replicates: int, seed: int = 0) -> DataFrame:
-    """The members of each resample ``fit`` from 1, with their ``weight``. Number 0 is the base."""
-    copies = " + ".join(f"int(draw >= {level}D)" for level in POISSON_CDF)
-    return (
-        with_fit_numbers(customers, replicates + 1)
-        .withColumn("draw", uniform_hash(F.lit(seed), "customer_id", "fit"))
-        .withColumn("weight", F.expr(f"if(fit = 0, 1, {copies})"))
-        .where(f"fit = 0 OR draw >= {POISSON_CDF[0]}D")
-        .drop("draw")
-    )
+    """The customers with their ``weights``: first 1 for the base itself, then one per resample."""
+
+    def copies(number: Column) -> Column:
+        draw = uniform_hash(F.lit(seed), "customer_id", number)
+        return F.coalesce(*(F.when(draw < level, count) for count, level in enumerate(POISSON_CDF)))
+
+    drawn = F.transform(F.sequence(F.lit(1), F.lit(replicates)), copies)
+    return customers.select(F.lit(0).alias("fit"), F.array_prepend(drawn, 1).alias("weights"), "*")
 
 
 def _portfolio_totals(
     samples: DataFrame, purchase_fits: Sequence[Fit], spend_fits: Sequence[Fit], terms: Terms
 ) -> list[float]:
     """Each sample's value. The monthly forecast is evaluated once per frequency and age in it."""
-    purchase, cell = row_purchase_model(), ["fit", "frequency", "t_days"]
-    per_purchase = F.col("weight") * prob_alive(purchase) * expected_order_value(row_spend_model())
+    purchase, cell = ROW_MODELS.purchase, ["fit", "frequency", "t_days"]
+    per_purchase = F.col("weight") * prob_alive(purchase) * expected_order_value(ROW_MODELS.spend)
     cells = (
         with_fitted_parameters(with_fitted_parameters(samples, purchase_fits), spend_fits)
         .groupBy(*cell)

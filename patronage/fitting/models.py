@@ -7,11 +7,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.errors import FitError
-from patronage.fitting.passes import influence, pilot_starts, sum_terms
+from patronage.fitting.passes import influence, memberships, pilot_starts, sum_terms
 from patronage.kernels.likelihood import purchase_terms, spend_terms
 from patronage.kernels.objective import Problems
 from patronage.runtime import concurrently, materialise
@@ -102,7 +102,7 @@ class Estimation:
 
     def __init__(self, family: Family, rows: DataFrame, penalizers: Sequence[float]) -> None:
         self._family = family
-        self._rows = rows.select("fit", "weight", *family.features)
+        self._rows = rows.select("fit", "weights", *family.features)
         self._customers, self._scales, self._influence = self._measure(len(penalizers))
         names = np.array(family.model._fields)
         self._units = np.where(names == family.scaled, self._scales[:, None], 1.0)
@@ -143,9 +143,9 @@ class Estimation:
     def _measure(self, count: int) -> np.ndarray:
         """Check the rows, and find each fit's number of customers, scale and total influence."""
         family = self._family
-        faulty = F.expr(f"sum(weight) FILTER (WHERE ({family.requirement}) IS NOT TRUE)")
+        faulty = F.expr(f"sum(weight) FILTER (WHERE ({family.requirement}) IS NOT TRUE) AS faulty")
         figures = [F.sum("weight"), F.expr(family.scale), F.sum(influence())]
-        measured = sorted(self._rows.groupBy("fit").agg(faulty.alias("faulty"), *figures).collect())
+        measured = sorted(memberships(self._rows).groupBy("fit").agg(faulty, *figures).collect())
         if len(measured) < count:
             raise FitError(f"there are no {family.members} to fit the {family.name} model to")
         if broken := max(row.faulty or 0 for row in measured):
@@ -156,10 +156,17 @@ class Estimation:
         return [self._family.model(*point) for point in points.tolist()]
 
 
-def fit_rows(summary: DataFrame, family: Family, fit: Column | int = 0) -> DataFrame:
-    """Store a family's members as weighted rows, customers with equal figures sharing one."""
-    members = summary.where(family.condition).withColumn("fit", F.lit(fit))
-    return materialise(members.groupBy("fit", *family.features).agg(F.count("*").alias("weight")))
+def fit_rows(
+    summary: DataFrame, family: Family, fit: str = "0", weights: Sequence[str] = ("1",)
+) -> DataFrame:
+    """Store a family's members as weighted rows, customers with equal figures sharing one.
+
+    In SQL, ``fit`` numbers a customer's first fit, and ``weights`` says how often they count in it
+    and in each following one.
+    """
+    totals = F.expr(f"array({', '.join(f'sum({weight})' for weight in weights)}) AS weights")
+    members = summary.where(family.condition)
+    return materialise(members.groupBy(F.expr(f"{fit} AS fit"), *family.features).agg(totals))
 
 
 def spend_family(scaled: bool) -> Family:

@@ -4,7 +4,9 @@ Every Newton step is one pass over all rows, in which tasks sum the log-likeliho
 derivatives; only those sums leave the executors. Any number of fits share a pass, and a fit's rows
 may lie in any partitions, so one dominant fit is spread like the rest.
 
-``rows`` always has the columns ``fit`` (a number from 0), ``weight`` and the likelihood's features.
+``rows`` always has the columns ``fit``, ``weights`` and the likelihood's features. Fits are
+numbered from 0, and the array ``weights`` says how often the row counts in its own fit and in each
+following one, so a row that serves a hundred fits is still stored and sent only once.
 """
 
 from functools import partial
@@ -20,8 +22,17 @@ from patronage.kernels.objective import Problems
 PILOT_ROWS = 10_000
 
 
+def memberships(rows: DataFrame) -> DataFrame:
+    """A row for each ``fit`` that a row counts in, with its ``weight`` there."""
+    return (
+        rows.selectExpr("*", "posexplode(weights) AS (further, weight)")
+        .where("weight > 0")
+        .selectExpr("fit + further AS fit", "weight", *rows.columns[2:])
+    )
+
+
 def influence() -> Column:
-    """Roughly how much a row matters to its fit: the number of purchases behind it."""
+    """Roughly how much a membership matters to its fit: the number of purchases behind it."""
     return F.expr("weight * (frequency + 1D)")
 
 
@@ -34,7 +45,7 @@ def sum_terms(
     totals = F.expr(f"array({', '.join(f'sum(sums[{at}])' for at in range(width))})")
     task = partial(problems.sum_partition, fits, parameters)
     sums = (
-        rows.where(is_one_of("fit", fits))
+        rows.where(is_one_of("fit", fits) | (F.size("weights") > 1))
         .mapInArrow(task, "fit long, sums array<double>")
         .groupBy("fit")
         .agg(totals)
@@ -52,13 +63,14 @@ def pilot_starts(
     """
     rates = constant_array(PILOT_ROWS / total_influence, "double")[F.col("fit")]
     chance = F.least(influence() * rates, F.lit(1.0))
-    sample = rows.where(uniform_hash(*rows.columns) < chance)
+    features = rows.columns[2:]
+    sample = memberships(rows).where(uniform_hash("fit", *features) < chance)
 
     def solve(table: pa.Table) -> pa.Table:
         return problems.solve_sample(guesses, table)
 
     pilots = (
-        sample.withColumn("weight", F.col("weight") / chance)
+        sample.select("fit", F.array(F.col("weight") / chance).alias("weights"), *features)
         .groupBy("fit")
         .applyInArrow(solve, "fit long, start array<double>")
     )

@@ -1,22 +1,20 @@
 """Many fits at once: by market, by penalizer and at several points in time."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.errors import FitError
 from patronage.fitting.models import PURCHASE, Estimation, Family, Fit, fit_rows
-from patronage.functions.basics import constant_array
-from patronage.functions.purchases import row_purchase_model
+from patronage.functions.basics import Operand, constant_array
 from patronage.operators.periods import Periods
 from patronage.operators.scoring import with_purchase_forecast
-from patronage.operators.summary import order_values, summarise_orders
+from patronage.operators.summary import summaries_with_holdouts
 from patronage.operators.validation import validation_metrics
 from patronage.runtime import concurrently, in_chunks, materialise, small_table
-from patronage.settings import FORECAST_DAYS, PENALIZER
+from patronage.settings import FORECAST_DAYS, PENALIZER, ROW_MODELS
 
 MIN_REPEAT_BUYERS = 30
 GROUPS_PER_SEARCH = 2000
@@ -45,7 +43,7 @@ def fit_by_group(stored: DataFrame, group: str, penalizer: float = PENALIZER) ->
             f"number int, member_of {dict(stored.dtypes)[group]}",
         )
         members = stored.join(F.broadcast(numbers), F.col(group).eqNullSafe(F.col("member_of")))
-        rows = fit_rows(members, PURCHASE, F.col("number"))
+        rows = fit_rows(members, PURCHASE, "number")
         fits = Estimation(PURCHASE, rows, [penalizer] * len(groups)).fit()
         found = [(*row, *fit.model, fit.objective) for row, fit in zip(groups, fits, strict=True)]
         return small_table(stored.sparkSession, found, results)
@@ -60,9 +58,10 @@ def penalizer_search(
     stored: DataFrame, holdout_days: int, penalizers: Sequence[float] = PENALIZERS
 ) -> DataFrame:
     """Fit once per penalizer and mark the smallest holdout error, ties going to the largest."""
-    rows = with_fit_numbers(fit_rows(stored, PURCHASE), len(penalizers))
+    rows = fit_rows(stored, PURCHASE, weights=["1"] * len(penalizers))
     fits = Estimation(PURCHASE, rows, penalizers).fit()
-    errors = _holdout_errors(with_fit_numbers(stored, len(fits)), fits, holdout_days)
+    under_each = stored.selectExpr("*", f"explode(sequence(0, {len(fits) - 1})) AS fit")
+    errors = _holdout_errors(under_each, fits, holdout_days)
     best = min(errors, key=lambda row: (row.mae, -penalizers[row.fit]))
     return small_table(
         stored.sparkSession,
@@ -82,33 +81,23 @@ def rolling_backtest(
     forecast_days: int = FORECAST_DAYS,
     percents: Sequence[int] = TRAIN_PERCENTS,
 ) -> DataFrame:
-    """Refit after each percentage of the time span, and validate on the days that follow.
-
-    The lines are read and summed to orders once for all cutoffs.
-    """
+    """Refit after each percentage of the time span, and validate on the days that follow."""
     if span.start is None:
         raise FitError("there are no customers to fit the purchase model to")
-    splits = [Periods.spanning(span.start, span.end, percent / 100) for percent in percents]
-    horizons = [min(forecast_days, split.holdout_days) for split in splits]
-    windows = constant_array(
-        (
-            {"fit": number, "cutoff": split.split, "until": split.split + timedelta(days=horizon)}
-            for number, (split, horizon) in enumerate(zip(splits, horizons, strict=True))
-        ),
-        "struct<fit int, cutoff timestamp_ntz, until timestamp_ntz>",
-    )
-    orders = order_values(clean).select("*", F.inline(windows)).where("invoice_date <= until")
-    summaries = summarise_orders(orders, F.col("cutoff"), by=["fit", "cutoff"])
-    stored = materialise(summaries.select("fit", *HOLDOUT_FIGURES))
-
-    rows = fit_rows(stored, PURCHASE, F.col("fit"))
-    fits = Estimation(PURCHASE, rows, [penalizer] * len(percents)).fit()
-    errors = _holdout_errors(stored, fits, constant_array(horizons, "int")[F.col("fit")])
+    windows = [
+        Periods.spanning(span.start, span.end, percent / 100).with_holdout_of(forecast_days)
+        for percent in percents
+    ]
+    summaries = summaries_with_holdouts(clean, windows)
+    stored = materialise(summaries.selectExpr("split_no AS fit", *HOLDOUT_FIGURES))
+    fits = Estimation(PURCHASE, fit_rows(stored, PURCHASE, "fit"), [penalizer] * len(windows)).fit()
+    horizons = ", ".join(str(window.holdout_days) for window in windows)
+    errors = _holdout_errors(stored, fits, f"array({horizons})[fit]")
     return small_table(
         clean.sparkSession,
         [
-            (percent, split.split, horizon, fit.customers, *fit.model, fit.objective, *row[2:])
-            for percent, split, horizon, fit, row in zip(percents, splits, horizons, fits, errors)
+            (percent, at.split, at.holdout_days, fit.customers, *fit.model, fit.objective, *row[2:])
+            for percent, at, fit, row in zip(percents, windows, fits, errors, strict=True)
         ],
         "train_percent int, cutoff timestamp_ntz, horizon_days int, customers bigint, "
         f"{PURCHASE_PARAMETERS}, objective double, "
@@ -135,11 +124,6 @@ def standard_errors(
     )
 
 
-def with_fit_numbers(df: DataFrame, count: int) -> DataFrame:
-    """Repeat every row for each ``fit`` from 0, inside its task and without a shuffle."""
-    return df.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-
-
 def with_fitted_parameters(df: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     """Add a column for each parameter of the model that the row's ``fit`` numbers."""
     fields = ", ".join(f"{name} double" for name in fits[0].model._fields)
@@ -147,7 +131,7 @@ def with_fitted_parameters(df: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     return df.withColumn("model", models[F.col("fit")]).select(*df.columns, "model.*")
 
 
-def _holdout_errors(customers: DataFrame, fits: Sequence[Fit], days: int | Column) -> list[Row]:
+def _holdout_errors(customers: DataFrame, fits: Sequence[Fit], days: Operand) -> list[Row]:
     own_models = with_fitted_parameters(customers, fits)
-    forecast = with_purchase_forecast(own_models, row_purchase_model(), days)
+    forecast = with_purchase_forecast(own_models, ROW_MODELS.purchase, days)
     return sorted(validation_metrics(forecast, by=["fit"]).collect())

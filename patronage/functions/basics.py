@@ -1,31 +1,42 @@
-"""Small expressions that settle once how nulls, NaN and empty groups are treated."""
+"""Small expressions that settle once how numbers, nulls, NaN and empty groups are treated."""
 
 import json
-import math
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# A number, or a SQL expression such as a column's name.
+Operand = float | str | None
+
 
 def column(value: ColumnOrName) -> Column:
     """A column, given itself or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_positive(value: ColumnOrName) -> Column:
-    """Finite and above 0. Spark sorts NaN above infinity, so the upper bound excludes both."""
-    value = column(value)
-    return (value > 0) & (value < math.inf)
+def formula(sql: str, **operands: Operand) -> Column:
+    """A SQL expression with its ``{placeholders}`` filled in."""
+    return F.expr(sql.format_map({name: as_sql(value) for name, value in operands.items()}))
+
+
+def as_sql(operand: Operand) -> str:
+    """The operand as SQL text. A number becomes that very double, and not a decimal near it."""
+    if isinstance(operand, str):
+        return f"({operand})"
+    return "double(NULL)" if operand is None else f"{float(operand)!r}D"
+
+
+def double(value: float | None) -> Column:
+    """A literal that is a double even when it is null."""
+    return F.expr(as_sql(value))
 
 
-def all_positive(names: Iterable[str]) -> Column:
-    """Every one of the named columns is finite and above 0."""
-    return reduce(operator.and_, map(is_positive, names))
+def is_positive(*names: str) -> Column:
+    """All named columns are finite and above 0. Spark sorts NaN above infinity, so it fails too."""
+    return F.expr(" AND ".join(f"{name} > 0 AND {name} < double('Infinity')" for name in names))
 
 
 def is_one_of(expression: str, literals: Iterable[int | str]) -> Column:
@@ -36,7 +47,7 @@ def is_one_of(expression: str, literals: Iterable[int | str]) -> Column:
 
 def is_missing(value: ColumnOrName) -> Column:
     """Null or NaN."""
-    return F.isnull(value) | F.isnan(value)
+    return F.isnull(nan_as_null(value))
 
 
 def nan_as_null(value: ColumnOrName) -> Column:
@@ -46,7 +57,7 @@ def nan_as_null(value: ColumnOrName) -> Column:
 
 def holds(condition: Column) -> Column:
     """The condition, with unknown taken as false."""
-    return condition.eqNullSafe(True)
+    return F.equal_null(condition, F.lit(True))
 
 
 def total(value: ColumnOrName) -> Column:
@@ -66,19 +77,19 @@ def correlation(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.when(both_vary, F.try_divide(F.covar_pop(first, second), spreads))
 
 
-def report_total(value: ColumnOrName) -> Column:
+def report_total(name: str) -> Column:
     """The sum of a column on every row. Only for reports already aggregated to a few rows."""
-    return F.sum(value).over(Window.partitionBy())
+    return F.expr(f"sum({name}) OVER ()")
 
 
-def share_of_report(value: ColumnOrName) -> Column:
+def share_of_report(name: str) -> Column:
     """A row's fraction of ``report_total``; null when that is 0."""
-    return F.try_divide(value, report_total(value))
+    return F.try_divide(name, report_total(name))
 
 
 def ordinal(label: ColumnOrName, labels: Sequence[str]) -> Column:
     """The label's place in ``labels``, from 1."""
-    return F.array_position(F.lit(list(labels)), column(label)).cast("int")
+    return F.array_position(constant_array(labels, "string"), column(label)).cast("int")
 
 
 def constant_array(values: Iterable, element_type: str) -> Column:

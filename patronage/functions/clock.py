@@ -10,7 +10,7 @@ from patronage.functions.basics import ColumnOrName, column
 
 def instant(value: datetime | None) -> Column:
     """A zoneless timestamp literal. ``None``, the bound of an empty table, matches no row."""
-    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value}'" if value else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
 def days(count: int) -> Column:
@@ -20,7 +20,7 @@ def days(count: int) -> Column:
 
 def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole 24-hour periods between two times: 23:00 to 01:00 the next day is 0."""
-    return F.extract(F.lit("DAY"), column(end) - column(start)).cast("bigint")
+    return F.extract(F.lit("DAY"), F.try_subtract(end, start)).cast("bigint")
 
 
 def just_before(time: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patronage.functions.basics import Operand, formula
 from patronage.kernels.batches import per_distinct_row
 from patronage.kernels.forecast import (
     discounted_purchases,
@@ -21,41 +22,48 @@ from patronage.kernels.likelihood import purchase_terms
 from patronage.settings import DAYS_PER_MONTH, PurchaseModel, Terms
 
 
-def row_purchase_model() -> PurchaseModel:
-    """The model in each row's own ``r``, ``alpha``, ``a`` and ``b`` columns."""
-    return PurchaseModel(*map(F.col, PurchaseModel._fields))
-
-
 def prob_alive(model: PurchaseModel) -> Column:
     """The chance that the customer is still active. Nobody leaves before a repeat purchase."""
-    r, alpha, a, b = model
-    x, recency = F.col("frequency"), F.col("recency")
-    silence = F.log1p((F.col("t_days") - recency) / (recency + alpha))
-    log_odds_of_leaving = F.log(a / (x - 1 + b)) + (x + r) * silence
-    return F.when(x == 0, 1.0).otherwise(1 / (1 + F.exp(log_odds_of_leaving)))
+    return formula(
+        """if(frequency = 0, 1, 1 / (1 + exp(
+            ln({a} / (frequency - 1 + {b}))
+            + (frequency + {r}) * log1p((t_days - recency) / (recency + {alpha}))
+        )))""",
+        **model._asdict(),
+    )
+
+
+def chance_if_alive(model: PurchaseModel, days: Operand) -> Column:
+    """An active customer's chance of at least one purchase in the next ``days``."""
+    sql = "-expm1(-(frequency + {r}) * log1p({days} / (t_days + {alpha})))"
+    return formula(sql, days=days, **model._asdict())
+
+
+def chance_of_purchase(model: PurchaseModel, days: Operand) -> Column:
+    """The chance of at least one purchase in the next ``days``."""
+    return prob_alive(model) * chance_if_alive(model, days)
 
 
-def purchases_if_alive(model: PurchaseModel, days: float | Column) -> Column:
+def purchases_if_alive(model: PurchaseModel, days: Operand) -> Column:
     """Expected purchases in the next ``days`` of an active customer; recency plays no part."""
 
-    def formula(r, alpha, a, b, x, age, horizon):
+    def kernel(r, alpha, a, b, x, age, horizon):
         return purchases_by_horizon(r, alpha, a, b, x, age, horizon[:, None])[:, 0]
 
-    return kernel_column(formula, "double", *map(F.lit, model), "frequency", "t_days", F.lit(days))
+    return kernel_column(kernel, "double", *model, "frequency", "t_days", days)
 
 
-def expected_purchases(model: PurchaseModel, days: float | Column) -> Column:
+def expected_purchases(model: PurchaseModel, days: Operand) -> Column:
     """Expected purchases in the next ``days``."""
     return prob_alive(model) * purchases_if_alive(model, days)
 
 
 def period_purchases_if_alive(
-    model: PurchaseModel, period_days: int, skipped: Column, periods: int
+    model: PurchaseModel, period_days: int, skipped: Operand, periods: int
 ) -> Column:
     """An array of an active customer's purchases in each period after the ``skipped`` ones."""
-    formula = partial(purchases_by_period, period_days=period_days, periods=periods)
-    inputs = [*map(F.lit, model), "frequency", "t_days", skipped]
-    return kernel_column(formula, "array<double>", *inputs)
+    kernel = partial(purchases_by_period, period_days=period_days, periods=periods)
+    return kernel_column(kernel, "array<double>", *model, "frequency", "t_days", skipped)
 
 
 def discounted_purchases_if_alive(model: PurchaseModel, all_terms: Sequence[Terms]) -> Column:
@@ -64,28 +72,17 @@ def discounted_purchases_if_alive(model: PurchaseModel, all_terms: Sequence[Term
     The result is an array with one element per ``all_terms``, which share one monthly forecast.
     """
     discounts = [monthly_discounts(terms) for terms in all_terms]
-    formula = partial(discounted_purchases, period_days=DAYS_PER_MONTH, discounts=discounts)
-    return kernel_column(formula, "array<double>", *map(F.lit, model), "frequency", "t_days")
-
-
-def chance_if_alive(model: PurchaseModel, days: float) -> Column:
-    """An active customer's chance of at least one purchase in the next ``days``."""
-    stretch = days / (F.col("t_days") + model.alpha)
-    return -F.expm1(-(F.col("frequency") + model.r) * F.log1p(stretch))
-
-
-def chance_of_purchase(model: PurchaseModel, days: float) -> Column:
-    """The chance of at least one purchase in the next ``days``."""
-    return prob_alive(model) * chance_if_alive(model, days)
+    kernel = partial(discounted_purchases, period_days=DAYS_PER_MONTH, discounts=discounts)
+    return kernel_column(kernel, "array<double>", *model, "frequency", "t_days")
 
 
 def log_likelihood(model: PurchaseModel) -> Column:
     """The log-likelihood of the customer's history."""
 
-    def formula(*arguments):
+    def kernel(*arguments):
         return purchase_terms(*arguments)[0]
 
-    return kernel_column(formula, "double", *map(F.lit, model), "frequency", "recency", "t_days")
+    return kernel_column(kernel, "double", *model, "frequency", "recency", "t_days")
 
 
 def monthly_discounts(terms: Terms) -> np.ndarray:
@@ -93,10 +90,17 @@ def monthly_discounts(terms: Terms) -> np.ndarray:
     return (1 + terms.discount_rate / 12) ** -np.arange(1.0, 12 * terms.horizon_years + 1)
 
 
-def kernel_column(formula: Callable, result_type: str, *inputs: Column | str) -> Column:
-    """Apply a numpy formula to numeric columns, in Arrow batches."""
+def kernel_column(kernel: Callable, result_type: str, *operands: Operand) -> Column:
+    """Apply a numpy function of vectors in Arrow batches. Constant operands are not sent per row."""
+
+    def with_constants(*vectors: np.ndarray) -> np.ndarray:
+        varying, size = iter(vectors), len(vectors[0])
+        return kernel(
+            *(next(varying) if isinstance(one, str) else np.full(size, one) for one in operands)
+        )
 
-    def model_formula(*columns: pa.Array) -> pa.Array:
-        return per_distinct_row(formula, columns)
+    def model_kernel(*columns: pa.Array) -> pa.Array:
+        return per_distinct_row(with_constants, columns)
 
-    return F.arrow_udf(model_formula, result_type)(*inputs)
+    columns = [F.expr(operand) for operand in operands if isinstance(operand, str)]
+    return F.arrow_udf(model_kernel, result_type)(*columns)

@@ -1,22 +1,16 @@
 """What the Gamma-Gamma model says about a customer with ``frequency`` and ``monetary``."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from patronage.functions.basics import formula
 from patronage.settings import SpendModel
 
 
-def row_spend_model() -> SpendModel:
-    """The model in each row's own ``p``, ``q`` and ``v`` columns."""
-    return SpendModel(*map(F.col, SpendModel._fields))
-
-
 def expected_order_value(model: SpendModel) -> Column:
     """The customer's own mean, pulled towards the population's the fewer orders it rests on.
 
     A model with q below 1 gives one-time buyers a negative value, which is left visible. Where the
     divisor is 0 the value is null.
     """
-    p, q, v = model
-    x = F.col("frequency")
-    return F.try_divide((x * F.col("monetary") + v) * p, x * p + q - 1)
+    sql = "try_divide({p} * ({v} + frequency * monetary), {p} * frequency + {q} - 1)"
+    return formula(sql, **model._asdict())

@@ -1,24 +1,29 @@
 """Stored running totals per customer, which take new lines without a second look at old ones."""
 
-from datetime import datetime
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.clock import instant
-from patronage.operators.summary import ORDER_KEY, sum_to_orders, with_rfm
+from patronage.functions.basics import is_one_of
+from patronage.operators.summary import ORDER_KEY, sum_to_orders, totals_to_date
+from patronage.runtime import materialise
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
 
-HISTORY = "history"
-INVOICE_KEY = ["customer_id", "invoice_no"]
-ORDERS = "customer_id string, invoice_no string, invoice_date timestamp_ntz, order_value double"
+# Batches have whole numbers. The history's lies below any that a feed or a stream gives out.
+HISTORY = -(2**32)
 
-# ``latest_line`` includes lines without an invoice number, which move the clock but are no order.
+INVOICE_KEY = ["customer_id", "invoice_no"]
+ORDERS = (
+    "customer_id string, invoice_no string, invoice_date timestamp_ntz, order_value double, "
+    "batch bigint"
+)
 TOTALS = (
     "customer_id string, first_purchase timestamp_ntz, last_purchase timestamp_ntz, "
     "n_orders bigint, order_count bigint, revenue double, latest_line timestamp_ntz, "
-    "last_batch_no int"
+    "last_batch bigint"
 )
 
 
@@ -29,76 +34,90 @@ class CustomerLedger:
     customer table is committed last, so it alone decides which batches count as merged.
     """
 
-    def __init__(self, output: Output) -> None:
+    def __init__(self, output: Output, history: DataFrame) -> None:
+        """Open the ledger in ``output``. The clean ``history`` is read only to start a new one."""
         self._orders = BatchTable(output, "orders", ORDERS, INVOICE_KEY)
         self._customers = BatchTable(output, "customers", TOTALS, ["customer_id"])
-
-    def merge(self, label: str, clean: DataFrame, batch_no: int | None = None) -> None:
-        """Add clean lines to the totals, unless a batch with that label is merged already."""
-        merged = self._customers.labels()
-        if label in merged:
+        if not self.has(HISTORY):
+            orders = self._store_orders(history.withColumn("batch", F.lit(HISTORY)))
+            totals = totals_to_date(orders, "order_value")
+            first_rows = totals.selectExpr("customer_id", "order_value.*", "NULL AS last_batch")
+            self._customers.upsert(HISTORY, first_rows)
+
+    def has(self, batch: int) -> bool:
+        """Whether the batch is merged."""
+        return self._customers.has(batch)
+
+    def merge(self, clean: DataFrame, batches: Iterable[int]) -> None:
+        """Add the lines whose ``batch`` is among ``batches`` and not merged yet, batch by batch.
+
+        The stored orders are consulted once for all these batches.
+        """
+        if not (pending := sorted(batch for batch in batches if not self.has(batch))):
             return
-        self._orders.append(label, sum_to_orders(clean.where("invoice_date IS NOT NULL")))
-        added = _added_totals(self._orders.rows([label]), self._orders.rows(merged), batch_no)
-        self._customers.upsert(label, _updated_totals(added, self.totals()))
+        earlier = self._orders.rows().where(is_one_of("batch", self._customers.labels()))
+        orders = self._store_orders(clean.where(is_one_of("batch", pending)))
+        added = _added_totals(orders, earlier)
+        if len(pending) > 1:
+            added = materialise(added)
+        for batch in pending:
+            updated = _updated_totals(added.where(f"batch = {batch}"), self.totals())
+            self._customers.upsert(batch, updated)
 
     def totals(self) -> DataFrame:
-        """Every customer's present totals."""
+        """Every customer's present totals, with the ``last_batch`` that added to their orders."""
         return self._customers.current()
 
-    def changed_by(self, label: str) -> DataFrame:
+    def changed_by(self, batch: int) -> DataFrame:
         """The totals, as that batch left them, of the customers with a line in it."""
-        return self._customers.rows([label])
-
-
-def latest_time(totals: DataFrame) -> datetime | None:
-    """The time of the latest clean line behind some totals."""
-    return totals.agg(F.max("latest_line")).first()[0]
-
-
-def latest_summary(totals: DataFrame) -> DataFrame:
-    """The customer summary that follows from totals, as of their latest clean line."""
-    return with_rfm(totals.where("n_orders > 0"), instant(latest_time(totals))).where("t_days > 0")
-
-
-def _added_totals(batch: DataFrame, earlier: DataFrame, batch_no: int | None) -> DataFrame:
-    """What a batch of orders adds to each of its customers, given the ``earlier`` orders."""
-    touched = earlier.join(batch, INVOICE_KEY, "left_semi").drop("order_value")
-    numbered = F.isnotnull("invoice_no")
+        return self._customers.rows(batch)
+
+    def _store_orders(self, clean: DataFrame) -> DataFrame:
+        """After a stop these may be stored again, which is harmless: only their keys are reread."""
+        label = uuid.uuid4().hex
+        self._orders.append(label, sum_to_orders(clean.where("invoice_date IS NOT NULL"), by=["batch"]))
+        return self._orders.rows(label)
+
+
+def _added_totals(orders: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What each batch of ``orders`` adds to each of its customers, given the ``earlier`` orders."""
+    touched = earlier.join(orders, INVOICE_KEY, "left_semi").select(*ORDER_KEY)
+
+    # Earlier rows have no batch, so they sort first. An order or invoice is new on its first row.
+    invoice = Window.partitionBy(*INVOICE_KEY)
+    previous_time = F.lag("invoice_date").over(invoice.orderBy("invoice_date", "batch"))
+    firsts = {
+        "opens_order": ~F.equal_null("invoice_date", previous_time),
+        "opens_invoice": F.row_number().over(invoice.orderBy("batch")) == 1,
+    }
+    numbered = "FILTER (WHERE invoice_no IS NOT NULL)"
     return (
-        batch.unionByName(touched, allowMissingColumns=True)
-        .groupBy(*ORDER_KEY)
-        .agg(F.expr("every(order_value IS NOT NULL) AS is_new"), F.sum("order_value").alias("value"))
-        .groupBy(*INVOICE_KEY)
-        .agg(
-            F.min("invoice_date").alias("first"),
-            F.max("invoice_date").alias("last"),
-            F.every("is_new").alias("is_new"),
-            F.count_if("is_new").alias("new_orders"),
-            F.sum("value").alias("value"),
-        )
-        .groupBy("customer_id")
+        orders.unionByName(touched, allowMissingColumns=True)
+        .withColumns(firsts)
+        .where("batch IS NOT NULL")
+        .groupBy("batch", "customer_id")
         .agg(
-            F.min(F.when(numbered, F.col("first"))).alias("first_purchase"),
-            F.max(F.when(numbered, F.col("last"))).alias("last_purchase"),
-            F.count_if(numbered & F.col("is_new")).alias("n_orders"),
-            F.sum(F.when(numbered, F.col("new_orders"))).alias("order_count"),
-            F.sum(F.when(numbered, F.col("value"))).alias("revenue"),
-            F.max("last").alias("latest_line"),
-            F.max(F.when(numbered, F.lit(batch_no).cast("int"))).alias("last_batch_no"),
+            F.expr(f"min(invoice_date) {numbered} AS first_purchase"),
+            F.expr(f"max(invoice_date) {numbered} AS last_purchase"),
+            F.expr(f"count_if(opens_invoice) {numbered} AS n_orders"),
+            F.expr(f"count_if(opens_order) {numbered} AS order_count"),
+            F.expr(f"sum(order_value) {numbered} AS revenue"),
+            F.expr(f"max(batch) {numbered} AS last_batch"),
+            F.expr("max(invoice_date) AS latest_line"),
         )
     )
 
 
 def _updated_totals(added: DataFrame, known: DataFrame) -> DataFrame:
-    sums, latest = ("n_orders", "order_count", "revenue"), ("last_purchase", "latest_line")
+    sums = ("n_orders", "order_count", "revenue")
+    latest = ("last_purchase", "latest_line", "last_batch")
     return (
         added.alias("added")
-        .join(known.alias("known"), "customer_id", "left")
+        .join(known.alias("known").hint("merge"), "customer_id", "left")
         .selectExpr(
             "customer_id",
             "least(added.first_purchase, known.first_purchase) AS first_purchase",
-            *(f"greatest(added.{name}, known.{name}) AS {name}" for name in (*latest, "last_batch_no")),
+            *(f"greatest(added.{name}, known.{name}) AS {name}" for name in latest),
             *(f"coalesce(added.{name}, 0) + coalesce(known.{name}, 0) AS {name}" for name in sums),
         )
     )

@@ -14,11 +14,10 @@ from patronage.fitting.models import (
     warn_without_mean,
 )
 from patronage.jobs.stages import MODELS_FILE
-from patronage.operators.cleaning import with_feed
-from patronage.operators.segments import RFM_COLUMNS
-from patronage.operators.summary import summary_to_date
+from patronage.operators.cleaning import without_redeliveries
+from patronage.operators.summary import latest_summary, totals_before_and_after
 from patronage.plans.base import CustomerBase
-from patronage.runtime import concurrently, materialise, small_table
+from patronage.runtime import concurrently, small_table
 from patronage.settings import DEFAULTS, Models, Settings
 from patronage.sources import storage
 from patronage.sources.fingerprint import input_fingerprint
@@ -36,21 +35,22 @@ def refit_with_feed(
     in use, and changes to the new one only after both of its fits have converged.
     """
     folder, history = Output(spark, output), CustomerBase.read(spark, source, settings).clean
-    everything = with_feed(history, read_table(spark, source, "invoice_feed"))
+    added = without_redeliveries(read_table(spark, source, "invoice_feed"))
+    before, after = totals_before_and_after(history, added)
     in_use = folder.path(MODELS_FILE)
 
     def put_in_use(version: str) -> None:
         storage.write_note(spark, in_use, storage.read_note(spark, version))
 
     def fit_old() -> str:
-        version = _fit_version(history, input_fingerprint(spark, source, settings), folder, settings)
+        version = _fit_version(before, input_fingerprint(spark, source, settings), folder, settings)
         if not storage.read_note(spark, in_use):
             put_in_use(version)
         return version
 
     def fit_new() -> str:
         name = input_fingerprint(spark, source, settings, "invoice_feed")
-        return _fit_version(everything, name, folder, settings)
+        return _fit_version(after, name, folder, settings)
 
     versions = concurrently(spark, [fit_old, fit_new])
     put_in_use(versions[-1])
@@ -62,7 +62,7 @@ def refit_with_feed(
     )
 
 
-def _fit_version(clean: DataFrame, name: str, output: Output, settings: Settings) -> str:
+def _fit_version(totals: DataFrame, name: str, output: Output, settings: Settings) -> str:
     """Fit and store the version of that name, unless it is stored already, and return its path.
 
     Each fit notes its best parameters after every pass, and a restart goes on from that note.
@@ -70,13 +70,12 @@ def _fit_version(clean: DataFrame, name: str, output: Output, settings: Settings
     spark, path = output.spark, output.path(f"versions/{name}.json")
     if storage.read_note(spark, path):
         return path
-    summary, as_of = summary_to_date(clean)
-    stored = materialise(summary.select(*RFM_COLUMNS))
+    summary, as_of = latest_summary(totals)
 
     def fit(family: Family) -> Model:
         progress_path = output.path(f"_progress/{name}-{family.name}.json")
         saved = storage.read_note(spark, progress_path)
-        (result,) = Estimation(family, fit_rows(stored, family), [settings.penalizer]).fit(
+        (result,) = Estimation(family, fit_rows(summary, family), [settings.penalizer]).fit(
             start=family.model(**saved) if saved else None,
             on_step=lambda best: storage.write_note(spark, progress_path, best[0]._asdict()),
         )

@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.jobs.ledger import HISTORY, CustomerLedger, latest_summary
-from patronage.operators.cleaning import with_feed, without_redeliveries
+from patronage.jobs.ledger import CustomerLedger
+from patronage.operators.cleaning import without_redeliveries
 from patronage.operators.historical import with_simple_clv
 from patronage.operators.history import monthly_summaries
 from patronage.operators.segments import RFM_COLUMNS, with_both_values, with_segment
-from patronage.operators.summary import SUMMARY_COLUMNS, summary_to_date
+from patronage.operators.summary import latest_summary, totals_before_and_after
 from patronage.plans.base import CustomerBase
 from patronage.runtime import concurrently, materialise
 from patronage.settings import DEFAULTS, Settings
@@ -39,13 +39,14 @@ def upsert_customer_summary(
     order, so a batch must be complete by then; ``through_batch`` leaves later ones for next time.
     """
     feed = read_table(spark, source, "invoice_feed")
-    ledger = CustomerLedger(Output(spark, output))
-    ledger.merge(HISTORY, CustomerBase.read(spark, source, settings).clean)
-    for (batch_no,) in sorted(feed.select("batch_no").distinct().collect()):
-        if through_batch is None or batch_no <= through_batch:
-            lines = without_redeliveries(feed.where(F.col("batch_no") == batch_no))
-            ledger.merge(f"batch-{batch_no}", lines, batch_no)
-    return latest_summary(ledger.totals()).select(*SUMMARY_COLUMNS, "last_batch_no")
+    if through_batch is not None:
+        feed = feed.where(F.col("batch_no") <= through_batch)
+    ledger = CustomerLedger(Output(spark, output), CustomerBase.read(spark, source, settings).clean)
+    batches = [row.batch_no for row in feed.select("batch_no").distinct().collect()]
+    ledger.merge(without_redeliveries(feed).withColumnRenamed("batch_no", "batch"), batches)
+    totals = ledger.totals().withColumn("last_batch_no", F.col("last_batch").cast("int"))
+    summary, _ = latest_summary(totals, "last_batch_no")
+    return summary
 
 
 def refresh_clv_predictions(
@@ -58,13 +59,15 @@ def refresh_clv_predictions(
     changes nothing.
     """
     history = CustomerBase.read(spark, source, settings).clean
-    everything = with_feed(history, read_table(spark, source, "invoice_feed"))
+    added = without_redeliveries(read_table(spark, source, "invoice_feed"))
     table = BatchTable(Output(spark, output), "predictions", PREDICTIONS, ["customer_id"])
-    inputs = {HISTORY: history, input_fingerprint(spark, source, settings, "invoice_feed"): everything}
-    pending = [label for label in inputs if label not in table.labels()]
-    scored = concurrently(spark, [partial(_predict, inputs[label], settings) for label in pending])
-    for label, predictions in zip(pending, scored, strict=True):
-        table.upsert(label, _with_changes(predictions, table.current()))
+    refresh = input_fingerprint(spark, source, settings, "invoice_feed")
+    if not table.has(refresh):
+        versions = dict(zip(["history", refresh], totals_before_and_after(history, added)))
+        pending = [label for label in versions if not table.has(label)]
+        scorings = [partial(_predict, versions[label], settings) for label in pending]
+        for label, predictions in zip(pending, concurrently(spark, scorings), strict=True):
+            table.upsert(label, _with_changes(predictions, table.current()))
     return table.current()
 
 
@@ -91,8 +94,8 @@ def monthly_customer_snapshots(
     return folder.read_table("snapshots").select(*snapshots.columns)
 
 
-def _predict(clean: DataFrame, settings: Settings) -> DataFrame:
-    summary, _ = summary_to_date(clean)
+def _predict(totals: DataFrame, settings: Settings) -> DataFrame:
+    summary, _ = latest_summary(totals)
     valued = with_both_values(summary, settings.models, settings.terms)
     return with_segment(
         materialise(valued.select("customer_id", "simple_clv_npv", "bgnbd_clv", "prob_alive"))

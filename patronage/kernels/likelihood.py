@@ -68,8 +68,12 @@ def spend_terms(p, q, v, x, monetary) -> list[np.ndarray]:
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:
-    """ln Gamma and its two derivatives, by recurrence up to Stirling's series."""
-    distinct, inverse = np.unique(values, return_inverse=True)
+    """ln Gamma and its two derivatives, by recurrence up to Stirling's series.
+
+    A run of equal values is evaluated once, so sorted input costs next to nothing.
+    """
+    starts = np.flatnonzero(np.diff(values, prepend=np.nan) != 0)
+    distinct = values[starts]
     steps = 1 / (distinct + np.arange(20)[:, None])
     u = 1 / (distinct + 20)
     w = u * u
@@ -77,4 +81,4 @@ def _log_gamma(values: np.ndarray) -> np.ndarray:
     trigamma = u + w / 2 + u * w * (1 / 6 - w * (1 / 30 - w * (1 / 42 - w / 30)))
     log_gamma = np.fromiter(map(math.lgamma, distinct), float, len(distinct))
     table = np.stack([log_gamma, digamma - steps.sum(axis=0), trigamma + (steps**2).sum(axis=0)])
-    return table.take(inverse, axis=1)
+    return table.repeat(np.diff(starts, append=len(values)), axis=1)

@@ -1,6 +1,6 @@
 """The penalised objective of a fit, and the two tasks that work on it.
 
-Rows arrive as Arrow batches with the columns ``fit``, ``weight`` and then the likelihood's
+Rows arrive as Arrow batches with the columns ``fit``, ``weights`` and then the likelihood's
 features. Searches run over the logarithms of the parameters, which keeps those positive.
 """
 
@@ -14,6 +14,7 @@ from patronage.kernels.batches import as_floats
 from patronage.kernels.newton import Minima, minimise
 
 PILOT_EVALUATIONS = 200
+VALUES_PER_CHUNK = 8192
 
 # (fit numbers, their parameters) -> a row for each: its total weight, then its summed terms
 Summation = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -61,29 +62,47 @@ class Problems(NamedTuple):
     def sum_partition(
         self, fits: np.ndarray, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """The task of one pass: reduce each batch to one row of sums per fit."""
-        for batch in batches:
-            sums = self._sums(batch, fits, parameters)
-            present = sums[:, 0] > 0
-            yield pa.record_batch({"fit": fits[present], "sums": list(sums[present])})
+        """The task of one pass: reduce a partition to one row of sums for each of ``fits``."""
+        chunks = (chunk for batch in batches for chunk in _members(batch, fits))
+        sums = sum(self._sums(parameters, *chunk) for chunk in chunks)
+        if np.ndim(sums):
+            yield pa.record_batch({"fit": fits, "sums": list(sums)}).filter(sums[:, 0] > 0)
 
     def solve_sample(self, starts: np.ndarray, sample: pa.Table) -> pa.Table:
         """The task of one pilot: solve a single fit on a sample of its rows."""
         fit = np.array([sample["fit"][0].as_py()])
         alone = self._replace(penalties=self.penalties[fit])
+        chunks = [chunk for batch in sample.to_batches() for chunk in _members(batch, fit)]
         minima = alone.solve(
-            lambda _, parameters: self._sums(sample, fit, parameters),
+            lambda _, parameters: sum(self._sums(parameters, *chunk) for chunk in chunks),
             starts[fit],
             PILOT_EVALUATIONS,
         )
         return pa.table({"fit": fit, "start": list(minima.points)}).filter(minima.converged)
 
-    def _sums(self, rows: pa.RecordBatch | pa.Table, fits: np.ndarray, parameters: np.ndarray):
-        fit, weight, *features = map(as_floats, rows.columns)
-        place = np.searchsorted(fits, fit)
+    def _sums(self, parameters: np.ndarray, place: np.ndarray, weight: np.ndarray, *features):
+        firsts = np.flatnonzero(np.diff(place, prepend=-1))
         with np.errstate(all="ignore"):
-            terms = [1, *self.likelihood(*parameters.T[:, place], *features)]
-            return np.column_stack([np.bincount(place, weight * term, len(fits)) for term in terms])
+            terms = [1, *self.likelihood(*parameters.T.take(place, axis=1), *features)]
+            sums = np.zeros((len(terms), len(parameters)))
+            sums[:, place[firsts]] = [np.add.reduceat(weight * term, firsts) for term in terms]
+        return sums.T
+
+
+def _members(batch: pa.RecordBatch, fits: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Unpack rows into chunks of a place in ``fits``, a weight and features, in order of place."""
+    batch = batch.sort_by("frequency")
+    row = batch["weights"].value_parent_indices().to_numpy()
+    weight = as_floats(batch["weights"].flatten())
+    offset = batch["fit"].to_numpy() - batch["weights"].offsets.to_numpy()[:-1]
+    fit = offset[row] + np.arange(len(row))
+    wanted = np.flatnonzero((weight > 0) & np.isin(fit, fits))
+    wanted = wanted[np.argsort(fit[wanted].astype(np.min_scalar_type(fits[-1])), kind="stable")]
+    features = [as_floats(column) for column in batch.columns[2:]]
+    for start in range(0, len(wanted), VALUES_PER_CHUNK):
+        chunk = wanted[start : start + VALUES_PER_CHUNK]
+        place, rows = np.searchsorted(fits, fit[chunk]), row[chunk]
+        yield [place, weight[chunk], *(feature[rows] for feature in features)]
 
 
 def _diagonal(vectors: np.ndarray) -> np.ndarray:

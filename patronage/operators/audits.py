@@ -14,7 +14,6 @@ from patronage.operators.cleaning import (
 )
 from patronage.operators.periods import Periods
 from patronage.operators.skew import likely_partners
-from patronage.operators.summary import order_values
 from patronage.operators.timeline import as_of_join
 from patronage.runtime import materialise
 from patronage.sources.export_records import FAULTS
@@ -63,23 +62,26 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
 def cleaning_sensitivity(valued: DataFrame, training: DataFrame) -> DataFrame:
     """How much of each customer's historical value rests on repeated and on cancelled lines.
 
-    ``training`` holds raw lines. Descriptions can be long notes, so copies are told apart by a hash
-    of the whole description next to the other columns themselves.
+    ``training`` holds raw lines. Descriptions can be long notes, so a customer's lines of one time
+    and amount are told apart by a hash of all their columns, which keeps the shuffle narrow.
     """
     is_sale = is_clean() & F.isnotnull("invoice_no")
     is_refund = is_cancellation() & is_positive("unit_price")
-    distinct_lines = (
+    line = {
+        "content": F.xxhash64(*map(F.xxhash64, training.columns)),
+        "amount": F.abs(nan_as_null(line_revenue())) * F.when(is_cancellation(), -1).otherwise(1),
+    }
+    amounts = (
         training.where(is_sale | is_refund)
-        .withColumn("description", F.xxhash64("description"))
-        .groupBy(*training.columns)
+        .withColumns(line)
+        .groupBy("customer_id", "invoice_date", *line)
         .agg(F.count("*").alias("copies"))
-    )
-    copies, amount = F.col("copies"), F.abs(nan_as_null(line_revenue()))
-    sold, refunded = F.when(~is_cancellation(), amount), F.when(is_cancellation(), amount)
-    amounts = distinct_lines.groupBy("customer_id").agg(
-        F.sum(sold * copies).alias("revenue"),
-        total(sold * (copies - 1)).alias("repeated_revenue"),
-        total(refunded * copies).alias("cancelled_amount"),
+        .groupBy("customer_id")
+        .agg(
+            F.expr("sum(greatest(amount, 0) * copies) AS revenue"),
+            F.expr("sum(greatest(amount, 0) * (copies - 1)) AS repeated_revenue"),
+            F.expr("sum(greatest(-amount, 0) * copies) AS cancelled_amount"),
+        )
     )
     return (
         valued.select("customer_id", "simple_clv_npv")
@@ -94,13 +96,19 @@ def cleaning_sensitivity(valued: DataFrame, training: DataFrame) -> DataFrame:
 
 def inconsistent_invoices(clean: DataFrame, periods: Periods) -> DataFrame:
     """The invoice numbers that are used for several customers or at several times."""
-    invoices = order_values(clean).groupBy("invoice_no").agg(
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("invoice_date").alias("date_count"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("order_value").alias("revenue"),
-        F.min("invoice_date").alias("first_date"),
-        F.max("invoice_date").alias("last_date"),
+    by_customer, by_time = ("invoice_no", "customer_id"), ("invoice_no", "invoice_date")
+    parts = invoiced(clean).groupingSets([by_customer, by_time], *by_customer, "invoice_date")
+    invoices = (
+        parts.agg(F.count("*").alias("lines"), F.sum("order_revenue").alias("revenue"))
+        .groupBy("invoice_no")
+        .agg(
+            F.count("customer_id").alias("customer_count"),
+            F.count("invoice_date").alias("date_count"),
+            F.expr("sum(lines) FILTER (WHERE customer_id IS NOT NULL) AS line_count"),
+            F.expr("sum(revenue) FILTER (WHERE customer_id IS NOT NULL) AS revenue"),
+            F.min("invoice_date").alias("first_date"),
+            F.max("invoice_date").alias("last_date"),
+        )
     )
     crosses_split = periods.in_training("first_date") & periods.in_holdout("last_date")
     inconsistent = invoices.where("customer_count > 1 OR date_count > 1")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import correlation, total
+from patronage.functions.basics import correlation, double, total
 from patronage.operators.quantiles import exact_quantiles
 from patronage.operators.segments import with_segment_at
 from patronage.runtime import small_table
@@ -68,7 +68,7 @@ def clv_histogram(stored: DataFrame, bin_counts: Sequence[int] = VALUE_BINS) ->
     )
     markers = {
         "mean_clv": stored.agg(F.avg("bgnbd_clv")).scalar(),
-        "median_clv": F.lit(median).cast("double"),
+        "median_clv": double(median),
     }
     return equal_width_histogram(shown, "bgnbd_clv").withColumns(markers)
 
@@ -91,9 +91,7 @@ def holdout_predictions(stored: DataFrame) -> DataFrame:
         F.avg(pair[1]).alias("pred_mean"),
         F.max(F.greatest(*pair)).alias("axis_max"),
     ).first()
-    return points.withColumns(
-        {name: F.lit(marker).cast("double") for name, marker in markers.asDict().items()}
-    )
+    return points.withColumns({name: double(marker) for name, marker in markers.asDict().items()})
 
 
 def purchase_count_histogram(stored: DataFrame) -> DataFrame:
@@ -126,7 +124,7 @@ def with_matrix_lines(stored: DataFrame) -> DataFrame:
     levels = [0.5, OUTLIER_LEVEL]
     found = exact_quantiles(stored, {"simple_clv_npv": levels, "bgnbd_clv": levels})
     (simple_median, simple_cap), (model_median, model_cap) = found.values()
-    limit = F.least(F.lit(simple_cap), F.lit(model_cap)).cast("double")
+    limit = F.least(double(simple_cap), double(model_cap))
     return with_segment_at(stored, simple_median, model_median).withColumn("agreement_limit", limit)
 
 

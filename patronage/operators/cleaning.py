@@ -24,18 +24,17 @@ OUTCOMES = (
 
 def is_cancellation() -> Column:
     """The invoice number starts with the cancellation prefix; a missing number does not."""
-    return holds(F.col("invoice_no").startswith(CANCELLATION_PREFIX))
+    return holds(F.startswith("invoice_no", F.lit(CANCELLATION_PREFIX)))
 
 
 def is_clean() -> Column:
     """A known customer bought a positive quantity at a positive price."""
-    has_amounts = is_positive("quantity") & is_positive("unit_price")
-    return F.isnotnull("customer_id") & ~is_cancellation() & has_amounts
+    return F.isnotnull("customer_id") & ~is_cancellation() & is_positive("quantity", "unit_price")
 
 
 def line_revenue() -> Column:
     """What the line is worth."""
-    return F.col("quantity") * F.col("unit_price")
+    return F.expr("quantity * unit_price")
 
 
 def line_outcome() -> Column:
@@ -67,16 +66,10 @@ def without_redeliveries(feed: DataFrame) -> DataFrame:
     A redelivery repeats its whole row, so a plain ``distinct`` over the narrow columns removes it
     with a hash aggregate that already combines copies before the shuffle.
     """
-    columns = ["line_id", "customer_id", "invoice_no", "invoice_date", "order_revenue"]
+    columns = ["line_id", "batch_no", "customer_id", "invoice_no", "invoice_date", "order_revenue"]
     return clean_lines(feed).select(*columns).distinct().drop("line_id")
 
 
-def with_feed(clean: DataFrame, feed: DataFrame) -> DataFrame:
-    """The clean history and the clean feed together. Feed lines add to it and replace nothing."""
-    added = without_redeliveries(feed)
-    return clean.select(*added.columns).unionByName(added)
-
-
 def outcome_totals(lines: DataFrame) -> DataFrame:
     """How many lines, and how much money, end in each of ``OUTCOMES``."""
     totals = lines.groupBy(line_outcome().alias("outcome")).agg(

@@ -5,14 +5,20 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.runtime import small_table
+from patronage.functions.basics import constant_array
 
 
 def complete(totals: DataFrame, key: str, labels: Iterable, zero: Sequence[str]) -> DataFrame:
     """One row per label. Absent labels get 0 in the ``zero`` columns and null in the others.
 
-    ``totals`` is grouped by ``key`` over the same short list, which bounds the broadcast.
+    ``totals`` is already grouped by ``key`` over the same short list, so one task finishes it.
     """
-    rows = [(label,) for label in labels]
-    frame = small_table(totals.sparkSession, rows, f"{key} {dict(totals.dtypes)[key]}")
-    return frame.coalesce(1).join(F.broadcast(totals), key, "left").fillna(0, list(zero))
+    every_label = F.explode(constant_array(labels, dict(totals.dtypes)[key])).alias(key)
+    blanks = totals.sparkSession.range(1, numPartitions=1).select(every_label)
+    return (
+        totals.unionByName(blanks, allowMissingColumns=True)
+        .coalesce(1)
+        .groupBy(key)
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in totals.columns if name != key))
+        .fillna(0, list(zero))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import nan_as_null, report_total
+from patronage.functions.basics import formula, nan_as_null, report_total
 from patronage.operators.cleaning import invoiced
 from patronage.operators.tiers import tier_summary
 from patronage.settings import DAYS_PER_YEAR, MIN_AGE_YEARS, STANDARD_TERMS, Terms
@@ -17,15 +17,15 @@ def with_simple_clv(summary: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFr
 
     The order rate uses a floor on age, so that one order last week is not taken for fifty a year.
     """
-    age_years = F.col("t_days") / DAYS_PER_YEAR
-    orders_per_year = F.col("n_orders") / F.greatest(age_years, F.lit(MIN_AGE_YEARS))
-    simple_clv = F.col("monetary") * orders_per_year * terms.horizon_years * terms.margin
+    age_years = formula("t_days / {year}", year=DAYS_PER_YEAR)
+    orders_per_year = F.try_divide("n_orders", F.greatest(age_years, F.lit(MIN_AGE_YEARS)))
+    yearly_margin = formula("monetary * {margin}", margin=terms.margin) * orders_per_year
     return summary.withColumns(
         {
             "age_years": age_years,
             "orders_per_year": orders_per_year,
-            "simple_clv": simple_clv,
-            "simple_clv_npv": simple_clv * terms.annuity_factor / terms.horizon_years,
+            "simple_clv": yearly_margin * terms.horizon_years,
+            "simple_clv_npv": yearly_margin * terms.annuity_factor,
         }
     )
 

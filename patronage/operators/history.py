@@ -12,10 +12,11 @@ from patronage.functions.clock import (
 )
 from patronage.functions.purchases import prob_alive
 from patronage.operators.cleaning import invoiced
+from patronage.operators.occasions import purchase_occasions
 from patronage.operators.periods import Periods
 from patronage.operators.quantiles import exact_quantiles_by
 from patronage.operators.segments import MEDIANS, with_segment_at_medians
-from patronage.operators.summary import order_values, purchase_occasions, with_rfm
+from patronage.operators.summary import TOTALS, order_values, summarise_totals
 from patronage.operators.timeline import running
 from patronage.runtime import materialise, small_table
 from patronage.settings import LIKELY_ALIVE, STANDARD_TERMS, PurchaseModel, Terms
@@ -43,13 +44,7 @@ def monthly_summaries(clean: DataFrame, periods: Periods) -> DataFrame:
         )
     )
     opened = F.min("month").over(Window.partitionBy("customer_id", "invoice_no"))
-    totals = {
-        "first_purchase": F.min("first_purchase"),
-        "last_purchase": F.max("last_purchase"),
-        "n_orders": F.sum("n_orders"),
-        "order_count": F.sum("order_count"),
-        "revenue": F.sum("revenue"),
-    }
+    totals = {name: F.expr(f"{merge}({name})") for name, merge in TOTALS.items()}
     so_far = Window.partitionBy("customer_id").orderBy("month")
     states = (
         invoice_months.withColumn("n_orders", (F.col("month") == opened).cast("bigint"))
@@ -60,21 +55,22 @@ def monthly_summaries(clean: DataFrame, periods: Periods) -> DataFrame:
         .withColumn("month", F.explode(F.sequence("month", "valid_until")))
         .withColumn("snapshot_date", start_of_month_number("month"))
     )
-    return with_rfm(states, F.col("snapshot_date").cast("timestamp_ntz")).where("t_days > 0")
+    return summarise_totals(states, F.col("snapshot_date").cast("timestamp_ntz"), "snapshot_date")
 
 
 def segment_migration(valued_snapshots: DataFrame) -> DataFrame:
     """Customers and model value by snapshot, earlier segment and present segment."""
-    stored = materialise(valued_snapshots.select("snapshot_date", "customer_id", *MEDIANS))
-    by_month = exact_quantiles_by(stored, F.col("snapshot_date"), MEDIANS)
+    month = month_number("snapshot_date").alias("month")
+    stored = materialise(valued_snapshots.select(month, "customer_id", *MEDIANS))
+    by_month = exact_quantiles_by(stored, F.col("month"), MEDIANS)
     medians = small_table(
         stored.sparkSession,
-        [(day, *found["simple_clv_npv"], *found["bgnbd_clv"]) for day, found in by_month.items()],
-        "snapshot_date date, simple_median double, model_median double",
+        [(at, *found["simple_clv_npv"], *found["bgnbd_clv"]) for at, found in by_month.items()],
+        "month int, simple_median double, model_median double",
     )
-    in_order = Window.partitionBy("customer_id").orderBy("snapshot_date")
-    moves = with_segment_at_medians(stored.join(F.broadcast(medians), "snapshot_date")).select(
-        "snapshot_date",
+    in_order = Window.partitionBy("customer_id").orderBy("month")
+    moves = with_segment_at_medians(stored.join(F.broadcast(medians), "month")).select(
+        start_of_month_number("month").alias("snapshot_date"),
         F.lag("strategic_segment", default=NEW_CUSTOMER).over(in_order).alias("from_segment"),
         F.col("strategic_segment").alias("to_segment"),
         F.lag("bgnbd_clv", default=0.0).over(in_order).alias("clv_before"),

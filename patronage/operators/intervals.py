@@ -28,10 +28,10 @@ def value_intervals(
     discounts = monthly_discounts(terms)
     days = DAYS_PER_MONTH * len(discounts)
     levels = np.linspace(0, 1, GRID_STEPS + 1)
-    formula = partial(value_quantiles, discounts=discounts, days=days, levels=levels, draws=DRAWS)
-    parameters = map(F.lit, [*models.purchase, models.spend.p, models.spend.q])
+    kernel = partial(value_quantiles, discounts=discounts, days=days, levels=levels, draws=DRAWS)
+    parameters = [*models.purchase, models.spend.p, models.spend.q]
     grids = spread(stored.select(*cell).distinct()).withColumn(
-        "grid", kernel_column(formula, "array<double>", *parameters, *cell)
+        "grid", kernel_column(kernel, "array<double>", *parameters, *cell)
     )
     scale = (F.expr("frequency * monetary") + models.spend.v) * terms.margin
 

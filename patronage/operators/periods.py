@@ -1,7 +1,7 @@
 """The training and holdout periods, which divide the time span and not the number of rows."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -36,6 +36,10 @@ class Periods:
         train_days = math.floor(Fraction(str(train_fraction)) * (end - start).days)
         return cls(start, start + timedelta(days=train_days), end)
 
+    def with_holdout_of(self, days: int) -> "Periods":
+        """The same split, with the holdout cut to at most that many whole days."""
+        return replace(self, end=self.split + timedelta(days=min(days, self.holdout_days)))
+
     @property
     def holdout_days(self) -> int:
         """Whole days in the holdout."""

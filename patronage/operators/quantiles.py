@@ -9,13 +9,13 @@ import bisect
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.runtime import small_table
+from patronage.functions.basics import as_sql, nan_as_null
 
 BUCKETS_PER_DOUBLING = 32
 BUCKETS_PER_PASS = 4096
@@ -26,10 +26,22 @@ Quantiles = dict[str, list[float | None]]
 
 
 class _Bucket(NamedTuple):
+    """Some neighbouring values of one series, which is one column in one group."""
+
+    series: int
     low: float
     high: float
     size: int
 
+    def member_sql(self) -> str:
+        return f"series = {self.series} AND value BETWEEN {as_sql(self.low)} AND {as_sql(self.high)}"
+
+    def finer_sql(self) -> str:
+        if self.size <= BUCKETS_PER_PASS:
+            return "value"
+        place = f"(value - {as_sql(self.low)}) / {as_sql(self.high - self.low)}"
+        return f"floor({place} * {BUCKETS_PER_PASS})"
+
 
 class _Search(NamedTuple):
     """The value at ``rank``, counted from 0, among those in ``bucket``."""
@@ -52,49 +64,42 @@ def exact_quantiles(stored: DataFrame, levels: Levels) -> Quantiles:
     return exact_quantiles_by(stored, F.lit(0), levels).get(0) or _no_quantiles(levels)
 
 
-def exact_quantiles_by(stored: DataFrame, group: Column, levels: Levels) -> dict[Hashable, Quantiles]:
-    """``exact_quantiles`` for each of a few non-null groups, such as months, in the same passes."""
+def exact_quantiles_by(stored: DataFrame, group: Column, levels: Levels) -> dict[int, Quantiles]:
+    """``exact_quantiles`` for each of a few numbered groups, such as months, in the same passes."""
+    names = list(levels)
     values = (
-        stored.select(group.alias("group"), *(F.col(name).cast("double") for name in levels))
-        .unpivot("group", list(levels), "measure", "value")
+        stored.select(group.alias("group_no"), F.posexplode(F.array(names)))
+        .selectExpr(f"group_no * {len(names)} + pos AS series", "double(col) AS value")
         .where("value IS NOT NULL AND NOT isnan(value)")
     )
-    # Logarithmic buckets need no prior knowledge of the range, and doubles span only 2,100 doublings.
-    magnitude = F.floor(F.log2(F.abs("value")) * BUCKETS_PER_DOUBLING)
-    histograms = _histograms(values, ["group", "measure"], F.signum("value"), magnitude)
-
-    positions = {
-        (group_value, measure): [
-            level * (sum(bucket.size for bucket in buckets) - 1) for level in levels[measure]
-        ]
-        for (group_value, measure), buckets in histograms.items()
-    }
-    searches = {
-        (series, rank): _locate(histograms[series], rank)
-        for series, wanted in positions.items()
-        for position in wanted
-        for rank in (math.floor(position), math.ceil(position))
-    }
+    # Logarithmic buckets need no prior knowledge of the range: doubles span only 2,100 doublings.
+    magnitude = f"floor(log2(abs(value)) * {BUCKETS_PER_DOUBLING})"
+    histograms = _histograms(values, "series", "signum(value)", magnitude)
+
+    positions, searches = {}, {}
+    for series, buckets in histograms.items():
+        last = sum(bucket.size for bucket in buckets) - 1
+        positions[series] = [level * last for level in levels[names[series % len(names)]]]
+        for rank in itertools.chain.from_iterable(map(_ranks_around, positions[series])):
+            searches[series, rank] = _locate(buckets, rank)
     while pending := {key: search for key, search in searches.items() if search.value is None}:
         searches |= _narrow(values, pending)
 
+    def interpolate(series: int, position: float) -> float:
+        below, above = (searches[series, rank].value for rank in _ranks_around(position))
+        return below if below == above else below + (above - below) * (position % 1)
+
     result = defaultdict(lambda: _no_quantiles(levels))
     for series, wanted in positions.items():
-        result[series[0]][series[1]] = [
-            _interpolate(
-                searches[series, math.floor(position)].value,
-                searches[series, math.ceil(position)].value,
-                position % 1,
-            )
-            for position in wanted
-        ]
+        group_no, place = divmod(series, len(names))
+        result[group_no][names[place]] = [interpolate(series, position) for position in wanted]
     return dict(result)
 
 
 def approximate_quantiles(df: DataFrame, levels: Levels) -> Quantiles:
     """One-pass estimates, each within ``n / SKETCH_ACCURACY`` ranks of the truth."""
     sketches = [
-        F.percentile_approx(F.nanvl(name, F.lit(None)), list(wanted), SKETCH_ACCURACY).alias(name)
+        F.percentile_approx(nan_as_null(name), list(wanted), SKETCH_ACCURACY).alias(name)
         for name, wanted in levels.items()
     ]
     estimates = df.agg(*sketches).first().asDict()
@@ -103,26 +108,26 @@ def approximate_quantiles(df: DataFrame, levels: Levels) -> Quantiles:
 
 def _narrow(values: DataFrame, searches: dict[tuple, _Search]) -> dict[tuple, _Search]:
     """Split the bucket of each search into finer ones, in a single pass."""
-    ranges = small_table(
-        values.sparkSession,
-        {(*series, *search.bucket[:2]) for (series, _), search in searches.items()},
-        f"group {dict(values.dtypes)['group']}, measure string, low double, high double",
+    buckets = sorted({search.bucket for search in searches.values()})
+    cases = " ".join(
+        f"WHEN {bucket.member_sql()} THEN ({number} AS parent, double({bucket.finer_sql()}) AS finer)"
+        for number, bucket in enumerate(buckets)
     )
-    inside = values.join(F.broadcast(ranges), ["group", "measure"]).where("value BETWEEN low AND high")
-    place = F.expr(f"floor((value - low) / (high - low) * {BUCKETS_PER_PASS})")
-    histograms = _histograms(inside, ranges.columns, place)
+    inside = values.selectExpr("*", f"CASE {cases} END AS split").where("split IS NOT NULL")
+    histograms = _histograms(inside, "split.parent", "split.finer")
     return {
-        (series, rank): _locate(histograms[(*series, *search.bucket[:2])], search.rank)
-        for (series, rank), search in searches.items()
+        key: _locate(histograms[buckets.index(search.bucket)], search.rank)
+        for key, search in searches.items()
     }
 
 
-def _histograms(values: DataFrame, keys: list[str], *bucket: Column) -> dict[tuple, list[_Bucket]]:
-    counts = values.groupBy(*keys, *bucket).agg(F.min("value"), F.max("value"), F.count("value"))
+def _histograms(values: DataFrame, key: str, *bucket: str) -> dict[int, list[_Bucket]]:
+    figures = ("min(series)", "min(value)", "max(value)", "count(*)")
+    counts = values.groupBy(*map(F.expr, (key, *bucket))).agg(*map(F.expr, figures))
     histograms = defaultdict(list)
-    for row in map(tuple, counts.collect()):
-        histograms[row[: len(keys)]].append(_Bucket(*row[-3:]))
-    return {key: sorted(buckets) for key, buckets in histograms.items()}
+    for row in zip(*(column.to_pylist() for column in counts.toArrow())):
+        histograms[row[0]].append(_Bucket(*row[-len(figures) :]))
+    return {number: sorted(buckets) for number, buckets in histograms.items()}
 
 
 def _locate(buckets: list[_Bucket], rank: int) -> _Search:
@@ -131,8 +136,8 @@ def _locate(buckets: list[_Bucket], rank: int) -> _Search:
     return _Search(buckets[at], rank - starts[at])
 
 
-def _interpolate(below: float, above: float, fraction: float) -> float:
-    return below if below == above else below + (above - below) * fraction
+def _ranks_around(position: float) -> tuple[int, int]:
+    return math.floor(position), math.ceil(position)
 
 
 def _no_quantiles(levels: Levels) -> Quantiles:

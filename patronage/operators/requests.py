@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import all_positive, is_missing
-from patronage.functions.purchases import row_purchase_model
-from patronage.functions.spend import row_spend_model
+from patronage.functions.basics import is_missing, is_positive
 from patronage.operators.scoring import with_model_clv
 from patronage.runtime import spread
-from patronage.settings import FORECAST_DAYS, PARAMETER_NAMES, STANDARD_TERMS, Models, Terms
+from patronage.settings import FORECAST_DAYS, PARAMETER_NAMES, ROW_MODELS, STANDARD_TERMS, Terms
 
 FIGURES = ("frequency", "recency", "t_days", "monetary")
 SCORES = ("prob_alive", "predicted_purchases", "predicted_avg_value", "bgnbd_clv")
@@ -50,7 +48,7 @@ def rule_totals(checked: DataFrame) -> DataFrame:
 
 def valid_models(models: DataFrame) -> DataFrame:
     """The stored models whose seven parameters are all positive."""
-    return models.where(all_positive(PARAMETER_NAMES)).select("model_id", *PARAMETER_NAMES)
+    return models.where(is_positive(*PARAMETER_NAMES)).select("model_id", *PARAMETER_NAMES)
 
 
 def with_status(checked: DataFrame, models: DataFrame) -> DataFrame:
@@ -68,6 +66,5 @@ def score_requests(
     accepted: DataFrame, terms: Terms = STANDARD_TERMS, default_days: int = FORECAST_DAYS
 ) -> DataFrame:
     """Add the ``SCORES`` of accepted requests, each under its own model and forecast horizon."""
-    models = Models(row_purchase_model(), row_spend_model())
-    days = F.coalesce("horizon_days", F.lit(default_days))
-    return with_model_clv(spread(accepted, "request_id"), models, terms, days)
+    days = f"coalesce(horizon_days, {default_days})"
+    return with_model_clv(spread(accepted, "request_id"), ROW_MODELS, terms, days)

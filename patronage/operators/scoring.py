@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import total
+from patronage.functions.basics import Operand, double, formula, total
 from patronage.functions.purchases import (
     discounted_purchases_if_alive,
     period_purchases_if_alive,
@@ -39,30 +39,32 @@ PERIODS_PER_CALL = 48
 def with_purchase_forecast(
     summary: DataFrame,
     model: PurchaseModel = STANDARD_MODELS.purchase,
-    days: float | Column = FORECAST_DAYS,
+    days: Operand = FORECAST_DAYS,
 ) -> DataFrame:
     """Add ``prob_alive`` and the ``predicted_purchases`` of the next ``days``."""
-    return summary.withColumn("prob_alive", prob_alive(model)).withColumn(
-        "predicted_purchases", F.col("prob_alive") * purchases_if_alive(model, days)
-    )
+    alive = prob_alive(model)
+    purchases = alive * purchases_if_alive(model, days)
+    return summary.withColumns({"prob_alive": alive, "predicted_purchases": purchases})
 
 
 def with_model_clv(
     summary: DataFrame,
     models: Models = STANDARD_MODELS,
     terms: Terms = STANDARD_TERMS,
-    days: float | Column = FORECAST_DAYS,
+    days: Operand = FORECAST_DAYS,
 ) -> DataFrame:
     """Add the purchase forecast, ``predicted_avg_value`` and the discounted value ``bgnbd_clv``.
 
     ``clv_if_alive`` is the same value for a customer who is certain to be active.
     """
-    purchases = discounted_purchases_if_alive(models.purchase, [terms])[0]
-    return (
-        with_purchase_forecast(summary, models.purchase, days)
-        .withColumn("predicted_avg_value", expected_order_value(models.spend))
-        .withColumn("clv_if_alive", F.col("predicted_avg_value") * terms.margin * purchases)
-        .withColumn("bgnbd_clv", F.col("prob_alive") * F.col("clv_if_alive"))
+    order_value = expected_order_value(models.spend)
+    revenue = order_value * F.get(discounted_purchases_if_alive(models.purchase, [terms]), 0)
+    return with_purchase_forecast(summary, models.purchase, days).withColumns(
+        {
+            "predicted_avg_value": order_value,
+            "clv_if_alive": revenue * terms.margin,
+            "bgnbd_clv": revenue * formula("prob_alive * {margin}", margin=terms.margin),
+        }
     )
 
 
@@ -88,7 +90,7 @@ def forecast_by_period(
     )
     per_call = min(max(periods, 1), PERIODS_PER_CALL)
     calls = F.sequence(F.lit(0), F.lit(max(periods - 1, 0)), F.lit(per_call))
-    purchases = period_purchases_if_alive(model, period_days, F.col("skipped"), per_call)
+    purchases = period_purchases_if_alive(model, period_days, "skipped", per_call)
     return (
         spread(cells, "frequency", "t_days")
         .withColumn("skipped", F.explode(calls))
@@ -118,7 +120,7 @@ def portfolio_stats(stored: DataFrame) -> DataFrame:
         F.count("*").alias("customers"),
         F.avg("bgnbd_clv").alias("avg_clv"),
         total("bgnbd_clv").alias("total_clv"),
-        F.lit(median).cast("double").alias("median_clv"),
+        double(median).alias("median_clv"),
     )
 
 

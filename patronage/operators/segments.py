@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import nan_as_null, ordinal, share_of_report, total
+from patronage.functions.basics import double, ordinal, share_of_report, total
 from patronage.operators.frames import complete
 from patronage.operators.historical import with_simple_clv
 from patronage.operators.quantiles import Levels, Quantiles, exact_quantiles
@@ -62,8 +62,8 @@ def with_segment_at_medians(valued: DataFrame) -> DataFrame:
 
     A value at its median is high, and a missing value is low.
     """
-    high_past = nan_as_null("simple_clv_npv") >= F.col("simple_median")
-    high_future = nan_as_null("bgnbd_clv") >= F.col("model_median")
+    high_past = F.expr("nanvl(simple_clv_npv, NULL) >= simple_median")
+    high_future = F.expr("nanvl(bgnbd_clv, NULL) >= model_median")
     segment = (
         F.when(high_past & high_future, CHAMPIONS)
         .when(high_past, AT_RISK)
@@ -77,9 +77,8 @@ def with_segment_at(
     valued: DataFrame, simple_median: float | None, model_median: float | None
 ) -> DataFrame:
     """Add the given medians and the ``strategic_segment`` that follows from them."""
-    medians = {"simple_median": simple_median, "model_median": model_median}
-    literals = {name: F.lit(median).cast("double") for name, median in medians.items()}
-    return with_segment_at_medians(valued.withColumns(literals))
+    medians = {"simple_median": double(simple_median), "model_median": double(model_median)}
+    return with_segment_at_medians(valued.withColumns(medians))
 
 
 def with_segment(

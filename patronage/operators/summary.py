@@ -8,13 +8,14 @@ tasks until it has shrunk to one row from each.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import total
-from patronage.functions.clock import date_of, elapsed_days, instant
+from patronage.functions.basics import ColumnOrName
+from patronage.functions.clock import elapsed_days, instant
 from patronage.operators.cleaning import invoiced
-from patronage.operators.periods import find_periods
+from patronage.operators.periods import Periods
+from patronage.runtime import materialise
 
 ORDER_KEY = ("customer_id", "invoice_no", "invoice_date")
 SUMMARY_COLUMNS = (
@@ -30,31 +31,75 @@ SUMMARY_COLUMNS = (
 )
 HOLDOUT_COLUMNS = ("actual_future_purchases", "holdout_revenue")
 
-
-def sum_to_orders(clean: DataFrame, *extras: Column) -> DataFrame:
-    """Group lines by ``ORDER_KEY``, nulls included, with any further aggregates."""
-    return clean.groupBy(*ORDER_KEY).agg(
-        F.sum("order_revenue").alias("order_value"), F.count("*").alias("line_count"), *extras
+# A customer's running totals, and the aggregate that merges partial ones. ``n_orders`` counts
+# distinct invoice numbers, and ``order_count`` distinct numbers and times.
+TOTALS = {
+    "first_purchase": "min",
+    "last_purchase": "max",
+    "n_orders": "sum",
+    "order_count": "sum",
+    "revenue": "sum",
+}
+
+
+def sum_to_orders(clean: DataFrame, *extras: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Group lines by ``ORDER_KEY``, nulls included, with any further aggregates and keys."""
+    return clean.groupBy(*ORDER_KEY, *by).agg(
+        F.expr("sum(order_revenue) AS order_value"), F.expr("count(*) AS line_count"), *extras
     )
 
 
-def order_values(clean: DataFrame, *extras: Column) -> DataFrame:
+def order_values(clean: DataFrame) -> DataFrame:
     """One row per order. An invoice with two timestamps, or two customers, is two orders."""
-    return sum_to_orders(invoiced(clean), *extras)
+    return sum_to_orders(invoiced(clean))
+
+
+def customer_totals(orders: DataFrame, **views: Column) -> DataFrame:
+    """For each customer, a struct of ``TOTALS`` under the name of each view of their orders.
+
+    A view gives the value of the orders that it includes, and null for the rest. Views such as
+    'before the split' and 'after it' thus share one aggregation, and no join brings them together.
+    """
+    per_invoice, per_customer = [], []
+    for view in views:
+        per_invoice += [
+            f"min(invoice_date) FILTER (WHERE {view} IS NOT NULL) AS {view}_first_purchase",
+            f"max(invoice_date) FILTER (WHERE {view} IS NOT NULL) AS {view}_last_purchase",
+            f"least(count({view}), 1) AS {view}_n_orders",
+            f"count({view}) AS {view}_order_count",
+            f"coalesce(sum({view}), 0) AS {view}_revenue",
+        ]
+        per_customer += [f"{merge}({view}_{name}) AS {view}_{name}" for name, merge in TOTALS.items()]
+    structs = (
+        f"struct({', '.join(f'{view}_{name} AS {name}' for name in TOTALS)}) AS {view}"
+        for view in views
+    )
+    return (
+        orders.withColumns(views)
+        .groupBy("customer_id", "invoice_no")
+        .agg(*map(F.expr, per_invoice))
+        .groupBy("customer_id")
+        .agg(*map(F.expr, per_customer))
+        .selectExpr("customer_id", *structs)
+    )
+
 
+def orders_where(condition: Column) -> Column:
+    """The view, for ``customer_totals``, of the orders that meet a condition."""
+    return F.when(condition, F.col("order_value"))
 
-def with_rfm(totals: DataFrame, as_of: Column) -> DataFrame:
-    """Turn a customer's running totals into the models' recency, frequency, age and spend.
 
-    ``totals`` has ``first_purchase``, ``last_purchase``, ``n_orders`` (distinct invoice numbers),
-    ``order_count`` (distinct numbers and times) and ``revenue``. Frequency counts repeat invoices,
-    and recency is the customer's age at the last purchase, not the time since.
+def with_rfm(totals: DataFrame, as_of: ColumnOrName) -> DataFrame:
+    """Turn a customer's ``TOTALS`` into the models' frequency, recency, age and spend.
+
+    Frequency counts repeat invoices, and recency is the customer's age at the last purchase, not
+    the time since.
     """
-    mean_order_value = F.col("revenue") / F.col("order_count")
+    mean_order_value = F.expr("revenue / order_count")
     return totals.withColumns(
         {
             "mean_order_value": mean_order_value,
-            "frequency": F.col("n_orders") - 1,
+            "frequency": F.expr("n_orders - 1"),
             "recency": elapsed_days("first_purchase", "last_purchase"),
             "t_days": elapsed_days("first_purchase", as_of),
             "monetary": mean_order_value,
@@ -62,51 +107,70 @@ def with_rfm(totals: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def summarise_orders(orders: DataFrame, cutoff: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Summarise each customer as of ``cutoff``, and count what they bought after it.
-
-    Both sides of the cutoff go through the same aggregation, so no join brings them together.
-    ``by`` names further grouping columns, which ``cutoff`` may refer to.
-    """
-    time, value = F.col("invoice_date"), F.col("order_value")
-    known = time <= cutoff
-    known_time = F.when(known, time)
-    invoices = orders.groupBy(*by, "customer_id", "invoice_no").agg(
-        F.min(known_time).alias("first_purchase"),
-        F.max(known_time).alias("last_purchase"),
-        F.count(known_time).alias("order_count"),
-        F.sum(F.when(known, value)).alias("revenue"),
-        F.sum(F.when(~known, value)).alias("holdout_revenue"),
-    )
-    totals = invoices.groupBy(*by, "customer_id").agg(
-        F.min("first_purchase").alias("first_purchase"),
-        F.max("last_purchase").alias("last_purchase"),
-        F.count("revenue").alias("n_orders"),
-        F.sum("order_count").alias("order_count"),
-        F.sum("revenue").alias("revenue"),
-        F.count("holdout_revenue").alias("actual_future_purchases"),
-        total("holdout_revenue").alias("holdout_revenue"),
-    )
-    summary = with_rfm(totals, cutoff).where("t_days > 0")
-    return summary.select(*by, *SUMMARY_COLUMNS, *HOLDOUT_COLUMNS)
+def summarise_totals(totals: DataFrame, as_of: ColumnOrName, *keep: str) -> DataFrame:
+    """``SUMMARY_COLUMNS`` for everyone whose first order is at least a day before ``as_of``."""
+    return with_rfm(totals, as_of).where("t_days > 0").select(*SUMMARY_COLUMNS, *keep)
 
 
 def customer_summary(clean: DataFrame, as_of: datetime | None) -> DataFrame:
-    """``SUMMARY_COLUMNS`` for everyone whose first order is at least a day before ``as_of``."""
+    """The summary of the lines at or before ``as_of``."""
     cutoff = instant(as_of)
     orders = order_values(clean.where(F.col("invoice_date") <= cutoff))
-    return summarise_orders(orders, cutoff).drop(*HOLDOUT_COLUMNS)
+    totals = customer_totals(orders, known=F.col("order_value"))
+    return summarise_totals(totals.select("customer_id", "known.*"), cutoff)
+
+
+def summary_with_holdout(clean: DataFrame, periods: Periods) -> DataFrame:
+    """The summary as of the split, with the number and value of each customer's later invoices."""
+    totals = customer_totals(
+        order_values(clean),
+        known=orders_where(periods.in_training()),
+        later=orders_where(periods.in_holdout()),
+    )
+    return _summarise_both_periods(totals, instant(periods.split))
 
 
-def summary_to_date(clean: DataFrame) -> tuple[DataFrame, datetime | None]:
-    """The summary with no holdout, and the time of the latest line, as of which it stands."""
-    as_of = find_periods(clean).end
-    return customer_summary(clean, as_of), as_of
+def summaries_with_holdouts(clean: DataFrame, all_periods: Sequence[Periods]) -> DataFrame:
+    """``summary_with_holdout`` for several splits, each under its ``split_no``, from one pass."""
+    views, pairs = {}, []
+    for number, periods in enumerate(all_periods):
+        views[f"known{number}"] = orders_where(periods.in_training())
+        views[f"later{number}"] = orders_where(periods.in_holdout())
+        pairs.append(f"({number} AS split_no, known{number} AS known, later{number} AS later)")
+    totals = customer_totals(order_values(clean), **views)
+    by_split = totals.selectExpr("customer_id", f"inline(array({', '.join(pairs)}))")
+    splits = F.array([instant(periods.split) for periods in all_periods])
+    return _summarise_both_periods(by_split, F.get(splits, "split_no"), "split_no")
 
 
-def summary_with_holdout(clean: DataFrame, split: datetime | None) -> DataFrame:
-    """The summary as of ``split``, with the number and value of each customer's later invoices."""
-    return summarise_orders(order_values(clean), instant(split))
+def totals_to_date(orders: DataFrame, *values: str) -> DataFrame:
+    """``customer_totals`` for each value column of orders that may lack an invoice number.
+
+    Lines without a number are no purchases, but they do move the clock: the time of the customer's
+    ``latest_line`` of either kind is added to the totals.
+    """
+    numbered = {f"{value}_numbered": F.expr(f"nvl2(invoice_no, {value}, NULL)") for value in values}
+    totals = customer_totals(orders, **numbered, **{value: F.col(value) for value in values})
+    completed = (
+        F.col(view).withField("latest_line", F.col(f"{value}.last_purchase")).alias(value)
+        for view, value in zip(numbered, values, strict=True)
+    )
+    return totals.select("customer_id", *completed)
+
+
+def latest_summary(stored: DataFrame, *keep: str) -> tuple[DataFrame, datetime | None]:
+    """The summary with no holdout, from totals to date, and the time as of which it stands."""
+    (as_of,) = stored.agg(F.max("latest_line")).first()
+    return summarise_totals(stored.where("n_orders > 0"), instant(as_of), *keep), as_of
+
+
+def totals_before_and_after(history: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored totals to date of a clean history, without and with ``added`` lines, from one pass."""
+    old_lines = history.withColumn("old_revenue", F.col("order_revenue"))
+    lines = old_lines.unionByName(added, allowMissingColumns=True).where("invoice_date IS NOT NULL")
+    orders = sum_to_orders(lines, F.expr("sum(old_revenue) AS old_value"))
+    stored = materialise(totals_to_date(orders, "old_value", "order_value"))
+    return stored.select("customer_id", "old_value.*"), stored.select("customer_id", "order_value.*")
 
 
 def repeat_buyers(summary: DataFrame) -> DataFrame:
@@ -129,47 +193,12 @@ def base_profile(summary: DataFrame) -> DataFrame:
     )
 
 
-def purchase_times(clean: DataFrame) -> DataFrame:
-    """One row per customer and invoice number, with the time of its earliest line."""
-    purchases = invoiced(clean).groupBy("customer_id", "invoice_no")
-    return purchases.agg(F.min("invoice_date").alias("purchased_at"))
-
-
-def purchase_occasions(clean: DataFrame, occasion: Column) -> DataFrame:
-    """A row per customer and ``occasion`` (a time or date), with ``revenue`` and ``new_invoices``.
-
-    An invoice is new on the occasion of its earliest line. Grouping sets get both figures from one
-    scan.
-    """
-    lines = invoiced(clean).withColumns({"occasion": occasion, "seen": occasion})
-    by_occasion, by_invoice = ("customer_id", "occasion"), ("customer_id", "invoice_no")
-    parts = lines.groupingSets([by_occasion, by_invoice], *by_occasion, "invoice_no").agg(
-        F.min("seen").alias("seen"), F.sum("order_revenue").alias("revenue")
-    )
-    return parts.groupBy("customer_id", F.col("seen").alias("occasion")).agg(
-        F.sum(F.when(F.isnull("invoice_no"), F.col("revenue"))).alias("revenue"),
-        F.count("invoice_no").alias("new_invoices"),
-    )
-
-
-def purchase_day_summary(clean: DataFrame, as_of: datetime | None) -> DataFrame:
-    """The model inputs by the textbook convention.
-
-    One calendar day's invoices are one purchase, and the first purchase has no part in spend.
-    """
-    cutoff = instant(as_of)
-    day, first_day = F.col("occasion"), F.col("first_day")
-    repeat_spend = F.avg(F.when(day > first_day, F.col("revenue")))
-    return (
-        purchase_occasions(clean.where(F.col("invoice_date") <= cutoff), date_of("invoice_date"))
-        .withColumn("first_day", F.min(day).over(Window.partitionBy("customer_id")))
-        .groupBy("customer_id")
-        .agg(
-            (F.count("*") - 1).alias("frequency"),
-            F.datediff(F.max(day), F.min(day)).cast("bigint").alias("recency"),
-            F.datediff(date_of(cutoff), F.min(day)).cast("bigint").alias("t_days"),
-            F.coalesce(repeat_spend, F.lit(0.0)).alias("monetary"),
-            (F.sum("new_invoices") - 1).alias("invoice_frequency"),
-        )
-        .where("t_days > 0")
+def _summarise_both_periods(totals: DataFrame, split: Column, *keep: str) -> DataFrame:
+    flat = totals.selectExpr(
+        "customer_id",
+        *keep,
+        "known.*",
+        "later.n_orders AS actual_future_purchases",
+        "later.revenue AS holdout_revenue",
     )
+    return summarise_totals(flat, split, *HOLDOUT_COLUMNS, *keep)

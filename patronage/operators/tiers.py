@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import nan_as_null, ordinal
+from patronage.functions.basics import as_sql, constant_array, double, ordinal
 from patronage.operators.quantiles import approximate_quantiles, exact_quantiles
 
 # The tiers' labels in ascending order, and the quantile levels between them.
@@ -15,9 +15,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 def tier_of(value: str, edges: Sequence[float | None]) -> Column:
     """The lowest tier whose upper edge the value does not exceed; null for a missing value."""
-    known = nan_as_null(value)
-    edges_below = sum((known > edge).cast("int") for edge in edges)
-    return F.get(F.lit(list(TIERS)), edges_below)
+    edges_below = " + ".join(f"int(nanvl({value}, NULL) > {as_sql(edge)})" for edge in edges)
+    return F.get(constant_array(TIERS, "string"), F.expr(edges_below))
 
 
 def with_tier(stored: DataFrame, value: str, name: str = "clv_segment") -> DataFrame:
@@ -29,10 +28,7 @@ def with_tier(stored: DataFrame, value: str, name: str = "clv_segment") -> DataF
 def with_approximate_tier(stored: DataFrame, value: str) -> DataFrame:
     """Add ``clv_segment`` by estimated quartiles, and the three estimates as ``edge_*``."""
     edges = approximate_quantiles(stored, {value: QUARTILES})[value]
-    shown = {
-        f"edge_{100 * level:.0f}": F.lit(edge).cast("double")
-        for level, edge in zip(QUARTILES, edges, strict=True)
-    }
+    shown = {f"edge_{100 * level:.0f}": double(edge) for level, edge in zip(QUARTILES, edges)}
     return stored.withColumns({"clv_segment": tier_of(value, edges), **shown})
 
 

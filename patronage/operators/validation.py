@@ -8,26 +8,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import (
-    all_positive,
     constant_array,
     correlation,
+    is_positive,
     total,
     weighted_mean,
 )
 from patronage.functions.clock import instant, period_number
-from patronage.functions.purchases import (
-    chance_of_purchase,
-    expected_purchases,
-    log_likelihood,
-    row_purchase_model,
-)
+from patronage.functions.purchases import chance_of_purchase, expected_purchases, log_likelihood
 from patronage.operators.frames import complete
+from patronage.operators.occasions import purchase_times
 from patronage.operators.periods import Periods
 from patronage.operators.ranking import with_position
 from patronage.operators.scoring import forecast_by_period
-from patronage.operators.summary import purchase_times
 from patronage.runtime import in_chunks, spread
-from patronage.settings import PurchaseModel
+from patronage.settings import ROW_MODELS, PurchaseModel
 
 TOP_FREQUENCY_GROUP = 7
 MODELS_PER_PASS = 256
@@ -55,8 +50,8 @@ def compare_purchase_models(summary: DataFrame, models: DataFrame, holdout_days:
     """
     figures = ["frequency", "t_days", "recency", "actual_future_purchases"]
     cells = spread(summary.groupBy(*figures).agg(F.count("*").alias("weight")), *figures[:2])
-    valid = models.where(all_positive(PurchaseModel._fields)).select("model_id", *PurchaseModel._fields)
-    model, error = row_purchase_model(), F.expr("actual_future_purchases - predicted")
+    model, error = ROW_MODELS.purchase, F.expr("actual_future_purchases - predicted")
+    valid = models.where(is_positive(*model)).select("model_id", *model)
     scores = {"fit": log_likelihood(model), "predicted": expected_purchases(model, holdout_days)}
 
     def judge(chunk: Sequence) -> DataFrame:

@@ -39,7 +39,7 @@ class CustomerBase:
 
     def summary_with_holdout(self) -> DataFrame:
         """The customer summary with what each customer went on to buy."""
-        return summary_with_holdout(self.clean, self.periods.split)
+        return summary_with_holdout(self.clean, self.periods)
 
     def customers(self, *columns: str) -> DataFrame:
         """The named summary, holdout and value columns of each customer; no others are computed."""

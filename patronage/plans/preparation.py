@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import audits, periods, summary
+from patronage.operators import audits, occasions, periods, summary
 from patronage.plans.base import CustomerBase
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.export_records import parse_records
@@ -58,7 +58,7 @@ def purchase_day_summary(
 ) -> DataFrame:
     """The model inputs by the textbook convention, in which one day's invoices are one purchase."""
     base = CustomerBase.read(spark, source, settings)
-    return summary.purchase_day_summary(base.clean, base.periods.split)
+    return occasions.purchase_day_summary(base.clean, base.periods.split)
 
 
 def match_cancellations(

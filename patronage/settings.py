@@ -5,8 +5,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column
-
 from patronage.errors import SettingsError
 
 TRAIN_FRACTION = 0.75
@@ -47,21 +45,21 @@ class Terms:
 class PurchaseModel(NamedTuple):
     """BG/NBD: purchases per day are Gamma(r, alpha), the chance of leaving after one is Beta(a, b).
 
-    A parameter is a number, or a column when each row brings its own model.
+    A parameter is a number, or the name of a column when each row brings its own model.
     """
 
-    r: float | Column
-    alpha: float | Column
-    a: float | Column
-    b: float | Column
+    r: float | str
+    alpha: float | str
+    a: float | str
+    b: float | str
 
 
 class SpendModel(NamedTuple):
     """Gamma-Gamma: order values are Gamma(p, nu), and nu is Gamma(q, v) across customers."""
 
-    p: float | Column
-    q: float | Column
-    v: float | Column
+    p: float | str
+    q: float | str
+    v: float | str
 
     @property
     def population_mean(self) -> float | None:
@@ -91,6 +89,9 @@ STANDARD_TERMS = Terms()
 STANDARD_MODELS = Models.of(r=0.8, alpha=60.0, a=0.6, b=2.5, p=6.0, q=4.0, v=500.0)
 PARAMETER_NAMES = tuple(STANDARD_MODELS.parameters())
 
+# Scores each row with the parameters in its own columns.
+ROW_MODELS = Models.of(*PARAMETER_NAMES)
+
 
 @dataclass(frozen=True)
 class ColumnMapping:

@@ -19,6 +19,8 @@ from patronage.sources.output import Output
 
 BATCHES_PER_SNAPSHOT = 32
 
+Label = str | int
+
 
 class _Marker(NamedTuple):
     """A version is 'started', then committed as 'changes' or as a 'snapshot' of all rows."""
@@ -54,25 +56,29 @@ class BatchTable:
         """The batches taken so far, oldest first."""
         return [marker.label for marker in self._markers if marker.label]
 
-    def append(self, label: str, rows: DataFrame) -> None:
+    def has(self, label: Label) -> bool:
+        """Whether the table has taken that batch."""
+        return str(label) in self.labels()
+
+    def append(self, label: Label, rows: DataFrame) -> None:
         """Add a batch of rows, unless the table has that label already."""
-        if label not in self.labels():
-            self._write(rows, "changes", label)
+        if not self.has(label):
+            self._write(rows, "changes", str(label))
 
-    def upsert(self, label: str, rows: DataFrame) -> None:
+    def upsert(self, label: Label, rows: DataFrame) -> None:
         """Add a batch whose rows supersede the stored rows with the same key."""
         if len(self._live_versions()) >= BATCHES_PER_SNAPSHOT:
             self._write(self.current(), "snapshot")
         self.append(label, rows)
 
-    def replace(self, label: str, rows: DataFrame) -> None:
+    def replace(self, label: Label, rows: DataFrame) -> None:
         """Add a batch that supersedes all stored rows."""
-        if label not in self.labels():
-            self._write(rows, "snapshot", label)
+        if not self.has(label):
+            self._write(rows, "snapshot", str(label))
 
-    def rows(self, labels: Collection[str] | None = None) -> DataFrame:
-        """Every row of the given batches, or of all batches."""
-        wanted = set(self.labels() if labels is None else labels)
+    def rows(self, label: Label | None = None) -> DataFrame:
+        """Every row of the batch with that label, or of all batches."""
+        wanted = set(self.labels()) if label is None else {str(label)}
         versions = [marker.version for marker in self._markers if marker.label in wanted]
         return self._read(versions).drop("version")
 

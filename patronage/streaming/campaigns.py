@@ -46,14 +46,14 @@ def stream_campaign_conversions(
     events = BatchTable(folder, "events", EVENTS, BLOCK_KEY)
     table = BatchTable(folder, "conversions", CONVERSIONS, ["contact_id"])
 
-    def update(batch: DataFrame, label: str) -> None:
-        new_events = batch.groupBy("customer_id", "time", "contact_id").agg(
+    def update(rows: DataFrame, batch: int) -> None:
+        new_events = rows.groupBy("customer_id", "time", "contact_id").agg(
             time_block("time", RESPONSE_DAYS).alias("block"), F.sum("order_revenue").alias("revenue")
         )
-        events.append(label, new_events)
-        table.upsert(label, _conversions_around(events.rows([label]), events.rows()))
+        events.append(batch, new_events)
+        table.upsert(batch, _conversions_around(events.rows(batch), events.rows()))
 
-    for_each_batch(arrivals, folder, pace, update)
+    for_each_batch(arrivals, folder, pace, update, events.has)
     return table.current()
 
 

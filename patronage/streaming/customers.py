@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.purchases import prob_alive
-from patronage.jobs.ledger import HISTORY, CustomerLedger, latest_summary
+from patronage.jobs.ledger import HISTORY, CustomerLedger
 from patronage.operators.cleaning import clean_lines, invoiced
 from patronage.operators.scoring import with_model_clv
-from patronage.operators.summary import ORDER_KEY, with_rfm
+from patronage.operators.summary import ORDER_KEY, latest_summary, with_rfm
 from patronage.plans.base import CustomerBase
 from patronage.settings import DEFAULTS, LIKELY_ALIVE, Settings
 from patronage.sources.batch_table import BatchTable
@@ -35,17 +35,16 @@ def stream_customer_clv(
     """Rescore each customer who buys in the feed, on top of their history and as of that purchase."""
     folder, feed = Output(spark, output), read_feed(spark, source, pace)
     lines = each_line_once(invoiced(clean_lines(feed)), *ORDER_KEY, "order_revenue")
-    ledger = CustomerLedger(folder)
-    ledger.merge(HISTORY, CustomerBase.read(spark, source, settings).clean)
+    ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings).clean)
     table = BatchTable(folder, "scores", SCORES, ["customer_id"])
 
-    def rescore(batch: DataFrame, label: str) -> None:
-        ledger.merge(label, batch)
-        changed = with_rfm(ledger.changed_by(label), F.col("last_purchase"))
+    def rescore(rows: DataFrame, batch: int) -> None:
+        ledger.merge(rows.withColumn("batch", F.lit(batch)), [batch])
+        changed = with_rfm(ledger.changed_by(batch), "last_purchase")
         scores = with_model_clv(changed, settings.models, settings.terms, settings.forecast_days)
-        table.upsert(label, scores)
+        table.upsert(batch, scores)
 
-    for_each_batch(lines, folder, pace, rescore)
+    for_each_batch(lines, folder, pace, rescore, ledger.has)
     return table.current()
 
 
@@ -63,21 +62,17 @@ def stream_churn_alerts(
     """
     folder, feed = Output(spark, output), read_feed(spark, source, pace)
     lines = each_line_once(clean_lines(feed), *ORDER_KEY, "order_revenue")
-    ledger = CustomerLedger(folder)
-    ledger.merge(HISTORY, CustomerBase.read(spark, source, settings).clean)
+    ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings).clean)
     table = BatchTable(folder, "alerts", ALERTS)
     chance = prob_alive(settings.models.purchase)
-    watched = (
-        latest_summary(ledger.changed_by(HISTORY))
-        .select("customer_id", chance.alias("prob_before"))
-        .where(F.col("prob_before") > LIKELY_ALIVE)
-    )
+    before, _ = latest_summary(ledger.changed_by(HISTORY))
+    watched = before.where(chance > LIKELY_ALIVE).select("customer_id", chance.alias("prob_before"))
 
-    def review(batch: DataFrame, label: str) -> None:
-        ledger.merge(label, batch)
-        present = latest_summary(ledger.totals()).withColumn("prob_now", chance)
-        doubtful = present.where(F.col("prob_now") <= LIKELY_ALIVE)
-        table.replace(label, doubtful.join(watched, "customer_id"))
+    def update(rows: DataFrame, batch: int) -> None:
+        ledger.merge(rows.withColumn("batch", F.lit(batch)), [batch])
+        present, _ = latest_summary(ledger.totals())
+        doubtful = present.where(chance <= LIKELY_ALIVE).withColumn("prob_now", chance)
+        table.replace(batch, doubtful.join(watched, "customer_id"))
 
-    for_each_batch(lines, folder, pace, review)
+    for_each_batch(lines, folder, pace, update, ledger.has)
     return table.current()

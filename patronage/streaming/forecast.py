@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from patronage.functions.clock import instant, period_number
 from patronage.operators.cleaning import clean_lines, invoiced
+from patronage.operators.occasions import purchase_times
 from patronage.operators.scoring import forecast_by_period
 from patronage.operators.segments import MEDIANS, with_both_values, with_segment
-from patronage.operators.summary import ORDER_KEY, purchase_times, summary_to_date
+from patronage.operators.summary import ORDER_KEY, customer_summary
 from patronage.plans.base import CustomerBase
 from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, PurchaseModel, Settings
@@ -49,22 +50,22 @@ def stream_forecast_monitor(
     purchases = BatchTable(folder, "purchases", PURCHASES, PURCHASE_KEY)
     table = BatchTable(folder, "comparison", COMPARISON)
 
-    def update(batch: DataFrame, label: str) -> None:
-        purchases.append(label, purchase_times(batch))
-        table.replace(label, _compare(purchases.rows(), baseline, as_of, settings.models.purchase))
+    def update(rows: DataFrame, batch: int) -> None:
+        purchases.append(batch, purchase_times(rows))
+        table.replace(batch, _compare(purchases.rows(), baseline, as_of, settings.models.purchase))
 
-    for_each_batch(lines.select(*ORDER_KEY), folder, pace, update)
+    for_each_batch(lines.select(*ORDER_KEY), folder, pace, update, purchases.has)
     return table.current()
 
 
 def _baseline(base: CustomerBase, output: Output) -> DataFrame:
     table = BatchTable(output, "baseline", BASELINE, ["customer_id"])
     if not table.labels():
-        summary, as_of = summary_to_date(base.clean)
+        summary = customer_summary(base.clean, base.periods.end)
         valued = with_both_values(summary, base.settings.models, base.settings.terms)
         figures = valued.select("customer_id", "frequency", "t_days", "prob_alive", *MEDIANS)
         segmented = with_segment(materialise(figures))
-        table.append("history", segmented.withColumn("as_of", instant(as_of)))
+        table.append("history", segmented.withColumn("as_of", instant(base.periods.end)))
     return table.current()
 
 

@@ -54,20 +54,23 @@ def run_stream(writer: DataStreamWriter, output: Output, pace: Pace) -> None:
 
 
 def for_each_batch(
-    stream: DataFrame, output: Output, pace: Pace, apply: Callable[[DataFrame, str], None]
+    stream: DataFrame,
+    output: Output,
+    pace: Pace,
+    apply: Callable[[DataFrame, int], None],
+    is_stored: Callable[[int], bool],
 ) -> None:
-    """Call ``apply`` with each micro-batch's new or changed rows, and a label for that batch.
+    """Call ``apply`` with each micro-batch's new or changed rows, and the batch's number.
 
-    After a stop the last batch may come again, with the same rows under the same label.
+    After a stop the last batch may come again, with the same rows under the same number.
+    ``is_stored`` tells whether ``apply`` has those rows already, and so will not read them.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Counting commits the stream's state even if ``apply`` has seen the label and reads nothing.
-        batch.persist().count()
-        try:
-            apply(batch, f"micro-batch-{batch_id}")
-        finally:
-            batch.unpersist()
+    def handle(rows: DataFrame, batch: int) -> None:
+        if is_stored(batch):
+            # The stream's own state is committed only as its rows are read.
+            rows.count()
+        apply(rows, batch)
 
     run_stream(stream.writeStream.outputMode("update").foreachBatch(handle), output, pace)
 

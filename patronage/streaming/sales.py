@@ -65,7 +65,7 @@ def stream_order_values(
     lines = each_line_once(invoiced(clean_lines(feed)), *ORDER_KEY, "order_revenue", "posted_at")
     orders = sum_to_orders(lines, F.max("posted_at").alias("last_posted_at"))
     table = BatchTable(folder, "orders", ORDERS, ORDER_KEY)
-    for_each_batch(orders, folder, pace, lambda changed, label: table.upsert(label, changed))
+    for_each_batch(orders, folder, pace, lambda rows, batch: table.upsert(batch, rows), table.has)
     return table.current()
 
 
@@ -83,13 +83,13 @@ def stream_daily_revenue(
     visits = BatchTable(folder, "visits", VISITS, VISIT_KEY)
     table = BatchTable(folder, "days", DAYS, DAY_KEY)
 
-    def update(batch: DataFrame, label: str) -> None:
-        visits.append(label, _visits(batch))
-        dates = visits.rows([label]).select("sale_date").distinct().collect()
+    def update(rows: DataFrame, batch: int) -> None:
+        visits.append(batch, _visits(rows))
+        dates = visits.rows(batch).select("sale_date").distinct().collect()
         is_touched = is_one_of("sale_date", (f"DATE '{day}'" for (day,) in dates))
-        table.upsert(label, _day_totals(visits.rows().where(is_touched)))
+        table.upsert(batch, _day_totals(visits.rows().where(is_touched)))
 
-    for_each_batch(lines, folder, pace, update)
+    for_each_batch(lines, folder, pace, update, visits.has)
     return table.current()
 
 

@@ -165,15 +165,16 @@ def test_standard_errors(spark, small, customers):
 
 
 def test_resample_weights_are_poisson_and_repeatable(summary):
-    drawn = bootstrap.resample(summary, 200).where("fit > 0")
-    shares = {weight: rows / 200 / summary.count() for weight, rows in drawn.groupBy("weight").count().collect()}
-    assert [shares[1], shares[2], shares[3]] == pytest.approx([0.368, 0.184, 0.061], abs=0.01)
+    drawn = bootstrap.resample(summary, 200)
+    weights = np.stack(drawn.toPandas().weights)[:, 1:]
+    shares = np.bincount(weights.ravel()) / weights.size
+    assert shares[:4] == pytest.approx([0.368, 0.368, 0.184, 0.061], abs=0.01)
     assert drawn.exceptAll(bootstrap.resample(summary.repartition(5), 200)).isEmpty()
 
 
 def test_bootstrap_equals_refitting_each_resample_on_its_own(summary):
     def total(number: int) -> float:
-        members = bootstrap.resample(summary, 3).where(F.col("fit") == number)
+        members = passes.memberships(bootstrap.resample(summary, 3)).where(F.col("fit") == number)
         copies = members.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight")))
         return with_model_clv(copies, fit_models(copies).models).agg(F.sum("bgnbd_clv")).first()[0]
 

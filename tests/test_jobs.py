@@ -92,7 +92,7 @@ def test_upsert_survives_stops_and_repeats_without_the_history(spark, awkward, s
     early = upsert_customer_summary(spark, str(source), output=output, through_batch=1)
     assert {row.last_batch_no for row in early.collect()} == {None, 1}
     write_table(source, "invoice_lines", [])
-    with outage_before_writing("changes_batch-2", skip=1):
+    with outage_before_writing("customers/_log/000000003_changes"):
         upsert_customer_summary(spark, str(source), output=output)
     for _ in range(2):
         summary = upsert_customer_summary(spark, str(source), output=output)

@@ -60,7 +60,7 @@ def test_exact_quantiles(spark, name):
 
 def test_exact_quantiles_by_group(tied):
     frame, table = tied
-    found = exact_quantiles_by(table, F.col("first"), {"second": [0.5]})
+    found = exact_quantiles_by(table, F.floor("first"), {"second": [0.5]})
     medians = {group: quantiles["second"][0] for group, quantiles in found.items()}
     assert medians == pytest.approx(frame.groupby("first").second.median().to_dict())
 

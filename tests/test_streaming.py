@@ -14,14 +14,14 @@ from tests.shop import START, awkward_shop, line, write_shop, write_table
 FILE_BY_FILE = Pace(files_per_batch=1)
 PARTS = 3
 
-# How many tables each job commits a micro-batch to.
-COMMITS = {
-    "stream_order_values": 1,
-    "stream_daily_revenue": 2,
-    "stream_forecast_monitor": 2,
-    "stream_campaign_conversions": 2,
-    "stream_customer_clv": 3,
-    "stream_churn_alerts": 3,
+# The table that each job commits a micro-batch to last.
+LAST_TABLES = {
+    "stream_order_values": "orders",
+    "stream_daily_revenue": "days",
+    "stream_forecast_monitor": "comparison",
+    "stream_campaign_conversions": "conversions",
+    "stream_customer_clv": "scores",
+    "stream_churn_alerts": "alerts",
 }
 
 
@@ -47,11 +47,11 @@ def post(tmp_path, line_id: int, sale: dict) -> None:
     write_table(tmp_path / "in", "invoice_feed", [posted], part=line_id)
 
 
-@pytest.mark.parametrize("name", COMMITS)
+@pytest.mark.parametrize("name", LAST_TABLES)
 def test_stream_survives_a_stop_in_the_middle_of_a_batch(spark, awkward, tmp_path, deliver, name):
     deliver(0)
     deliver(1)
-    with outage_before_writing("micro-batch-1", skip=COMMITS[name] - 1):
+    with outage_before_writing(f"{LAST_TABLES[name]}/_log/000000002", skip=1):
         start(COMMANDS[name], spark, tmp_path)
     deliver(2)
     assert_same_rows(start(COMMANDS[name], spark, tmp_path), stated(awkward, name))
