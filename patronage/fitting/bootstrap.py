@@ -96,7 +96,7 @@ def _portfolio_totals(
     )
     value = F.col("per_purchase") * discounted_purchases_if_alive(purchase, [terms])[0]
     totals = (
-        with_fitted_parameters(spread(cells), purchase_fits)
+        with_fitted_parameters(spread(cells, *cell), purchase_fits)
         .withColumn("value", value * terms.margin)
         .groupBy("fit")
         .agg(F.sum("value"))

@@ -32,6 +32,7 @@ class Family:
     Attributes:
         members, condition: The customers that take part, in words and in SQL.
         features, requirement: The likelihood's input columns, and in SQL what they must satisfy.
+        features_repeat: Whether many customers have equal features, so that counting them pays.
         scale, scaled: A SQL aggregate, and the parameter that the penalty sees divided by it.
         at_least_one: A parameter that may not fall below 1.
     """
@@ -43,6 +44,7 @@ class Family:
     condition: str
     features: tuple[str, ...]
     requirement: str
+    features_repeat: bool
     scale: str
     scaled: str | None = None
     at_least_one: str | None = None
@@ -56,6 +58,7 @@ PURCHASE = Family(
     condition="true",
     features=("frequency", "recency", "t_days"),
     requirement="frequency >= 0 AND frequency % 1 = 0 AND recency BETWEEN 0 AND t_days",
+    features_repeat=True,
     scale="max(t_days)",
     scaled="alpha",
 )
@@ -67,6 +70,7 @@ SPEND = Family(
     condition="frequency > 0",
     features=("frequency", "monetary"),
     requirement="frequency % 1 = 0 AND monetary > 0 AND NOT isnan(monetary)",
+    features_repeat=False,
     scale="sum(weight * monetary) / sum(weight)",
 )
 SCALED_SPEND = replace(SPEND, scaled="v", at_least_one="q")
@@ -159,14 +163,17 @@ class Estimation:
 def fit_rows(
     summary: DataFrame, family: Family, fit: str = "0", weights: Sequence[str] = ("1",)
 ) -> DataFrame:
-    """Store a family's members as weighted rows, customers with equal figures sharing one.
+    """Store a family's members as weighted rows.
 
     In SQL, ``fit`` numbers a customer's first fit, and ``weights`` says how often they count in it
     and in each following one.
     """
-    totals = F.expr(f"array({', '.join(f'sum({weight})' for weight in weights)}) AS weights")
-    members = summary.where(family.condition)
-    return materialise(members.groupBy(F.expr(f"{fit} AS fit"), *family.features).agg(totals))
+    members = summary.where(family.condition).withColumn("fit", F.expr(fit))
+    keys, counts = ["fit", *family.features], list(map(F.expr, weights))
+    if family.features_repeat:
+        totals = F.array(*map(F.sum, counts)).alias("weights")
+        return materialise(members.groupBy(*keys).agg(totals))
+    return materialise(members.select(*keys, F.array(counts).alias("weights")))
 
 
 def spend_family(scaled: bool) -> Family:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import constant_array, is_one_of, uniform_hash
+from patronage.functions.basics import constant_array, is_one_of
 from patronage.kernels.objective import Problems
 
 PILOT_ROWS = 10_000
@@ -64,7 +64,7 @@ def pilot_starts(
     rates = constant_array(PILOT_ROWS / total_influence, "double")[F.col("fit")]
     chance = F.least(influence() * rates, F.lit(1.0))
     features = rows.columns[2:]
-    sample = memberships(rows).where(uniform_hash("fit", *features) < chance)
+    sample = memberships(rows).where(F.rand(seed=0) < chance)
 
     def solve(table: pa.Table) -> pa.Table:
         return problems.solve_sample(guesses, table)

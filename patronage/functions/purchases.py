@@ -33,6 +33,20 @@ def prob_alive(model: PurchaseModel) -> Column:
     )
 
 
+def silence_until(model: PurchaseModel, chance: float) -> Column:
+    """The days after the last purchase at which ``prob_alive`` has fallen to ``chance``.
+
+    It is null for one-time buyers, whose chance never falls.
+    """
+    return formula(
+        """if(frequency = 0, NULL, greatest(0, (recency + {alpha}) * expm1(
+            ln((1 / {chance} - 1) * (frequency - 1 + {b}) / {a}) / (frequency + {r})
+        )))""",
+        chance=chance,
+        **model._asdict(),
+    )
+
+
 def chance_if_alive(model: PurchaseModel, days: Operand) -> Column:
     """An active customer's chance of at least one purchase in the next ``days``."""
     sql = "-expm1(-(frequency + {r}) * log1p({days} / (t_days + {alpha})))"
@@ -91,7 +105,7 @@ def monthly_discounts(terms: Terms) -> np.ndarray:
 
 
 def kernel_column(kernel: Callable, result_type: str, *operands: Operand) -> Column:
-    """Apply a numpy function of vectors in Arrow batches. Constant operands are not sent per row."""
+    """Apply a numpy function of vectors in Arrow batches. Constants are not sent with every row."""
 
     def with_constants(*vectors: np.ndarray) -> np.ndarray:
         varying, size = iter(vectors), len(vectors[0])

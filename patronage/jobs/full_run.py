@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import stages
-from patronage.jobs.progress import run_stages
+from patronage.jobs.progress import handed_on_by, run_stages
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.output import Output
 
@@ -18,7 +18,7 @@ def full_valuation_run(
     """
     folder = Output(spark, output)
     run_stages(source, settings, folder)
-    return stages.read_predictions(folder, folder.read_table(stages.table_of("segments")))
+    return stages.read_predictions(folder, handed_on_by("segments", folder))
 
 
 def resume_valuation_run(

@@ -75,7 +75,8 @@ class CustomerLedger:
     def _store_orders(self, clean: DataFrame) -> DataFrame:
         """After a stop these may be stored again, which is harmless: only their keys are reread."""
         label = uuid.uuid4().hex
-        self._orders.append(label, sum_to_orders(clean.where("invoice_date IS NOT NULL"), by=["batch"]))
+        orders = sum_to_orders(clean.where("invoice_date IS NOT NULL"), by=["batch"])
+        self._orders.append(label, orders)
         return self._orders.rows(label)
 
 
@@ -109,6 +110,7 @@ def _added_totals(orders: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _updated_totals(added: DataFrame, known: DataFrame) -> DataFrame:
+    """The stored totals are bucketed and sorted by customer already, which suits a merge join."""
     sums = ("n_orders", "order_count", "revenue")
     latest = ("last_purchase", "latest_line", "last_batch")
     return (

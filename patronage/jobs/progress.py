@@ -34,25 +34,37 @@ def run_stages(
         progress = {"fingerprint": fingerprint, "finished": []}
         storage.write_note(spark, progress_path, progress)
 
-    def after(stage: str) -> DataFrame:
-        return output.read_table(stages.table_of(stage))
+    def simple_value(customers: DataFrame) -> DataFrame:
+        tiered = stages.value_by_history(customers, output, settings)
+        return tiered.withColumnRenamed("clv_segment", "simple_segment")
 
-    def segment() -> None:
-        segmented = with_segment(after("fitted_models"))
-        stored = output.write_table(stages.table_of("segments"), segmented)
-        stages.publish_segments(stored, output, playbook)
+    def segments(customers: DataFrame) -> DataFrame:
+        segmented = with_segment(customers)
+        stages.publish_segments(segmented, output, playbook)
+        return segmented
+
+    def reports(customers: DataFrame) -> None:
+        stages.publish_reports(customers, output, playbook)
 
     work = {
-        "preparation": lambda: stages.prepare(base, output),
-        "simple_value": lambda: stages.value_by_history(after("preparation"), output, settings),
-        "fitted_models": lambda: stages.value_by_models(after("simple_value"), output, settings),
-        "segments": segment,
-        "reports": lambda: stages.publish_reports(after("segments"), output, playbook),
+        "preparation": lambda _: stages.prepare(base, output),
+        "simple_value": simple_value,
+        "fitted_models": lambda customers: stages.value_by_models(customers, output, settings),
+        "segments": segments,
+        "reports": reports,
     }
-    pending = list(STAGES[len(progress["finished"]) : STAGES.index(stop_after) + 1])
+    finished = progress["finished"]
+    pending = list(STAGES[len(finished) : STAGES.index(stop_after) + 1])
+    customers = handed_on_by(finished[-1], output) if finished and pending else None
     for stage in pending:
         log.info("stage %d of %d: %s", STAGES.index(stage) + 1, len(STAGES), stage)
-        work[stage]()
-        progress["finished"].append(stage)
+        if (result := work[stage](customers)) is not None:
+            customers = output.write_table(f"stages/{stage}", result)
+        finished.append(stage)
         storage.write_note(spark, progress_path, progress)
     return pending
+
+
+def handed_on_by(stage: str, output: Output) -> DataFrame:
+    """The customer table that a finished stage stored for the next."""
+    return output.read_table(f"stages/{stage}")

@@ -31,17 +31,15 @@ def score_requests_job(
     """Score each request with the stored model that it names, and quarantine the invalid ones."""
     folder, models = Output(spark, output), read_table(spark, source, "stored_models")
     checked = requests.check_requests(read_table(spark, source, "scoring_requests"))
-    judged = materialise(requests.with_status(checked, models))
+    vetted = materialise(requests.with_status(checked, models))
     accepted = F.col("status") == "ok"
-    scored = requests.score_requests(judged.where(accepted), settings.terms, settings.forecast_days)
-    scores, rejected, _ = concurrently(
-        spark,
-        [
-            partial(folder.write_table, "scores", scored.select(*REQUEST_COLUMNS, *requests.SCORES)),
-            partial(folder.write_table, "rejected", judged.where(~accepted).drop(*PARAMETER_NAMES)),
-            partial(_warn_of_models_without_mean, models),
-        ],
-    )
+    scored = requests.score_requests(vetted.where(accepted), settings.terms, settings.forecast_days)
+    tasks = [
+        partial(folder.write_table, "scores", scored.select(*REQUEST_COLUMNS, *requests.SCORES)),
+        partial(folder.write_table, "rejected", vetted.where(~accepted).drop(*PARAMETER_NAMES)),
+        partial(_warn_of_models_without_mean, models),
+    ]
+    scores, rejected, _ = concurrently(spark, tasks)
     return scores.unionByName(rejected.select(*REQUEST_COLUMNS), allowMissingColumns=True)
 
 

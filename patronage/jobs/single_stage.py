@@ -24,8 +24,7 @@ def simple_clv_job(
     """Prepare the customers, and give each a discounted historical value and a quartile tier."""
     folder = Output(spark, output)
     summary = stages.prepare(CustomerBase.read(spark, source, settings), folder)
-    valued = stages.value_by_history(summary, folder, settings)
-    return valued.drop("actual_future_purchases").withColumnRenamed("simple_segment", "clv_segment")
+    return stages.value_by_history(summary, folder, settings).drop("actual_future_purchases")
 
 
 def probabilistic_clv_job(
@@ -53,7 +52,8 @@ def segment_customers_job(
     stored = CustomerBase.read(spark, source, settings).stored(
         *(name for name in segments.PREDICTION_COLUMNS if not name.endswith("_segment"))
     )
-    segmented = stages.publish_segments(segments.with_tier_and_segment(stored), folder, playbook)
+    segmented = segments.with_tier_and_segment(stored)
+    stages.publish_segments(segmented, folder, playbook)
     return stages.read_predictions(folder, segmented)
 
 

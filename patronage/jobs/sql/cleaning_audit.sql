@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT
         CASE
             WHEN customer_id IS NULL THEN 'anonymous'
@@ -14,11 +14,11 @@ WITH judged AS (
 )
 SELECT
     outcome,
-    count(judged.outcome) AS line_count,
-    count(judged.outcome) / (SELECT nullif(count(*), 0) FROM invoice_lines) AS line_share,
+    count(vetted.outcome) AS line_count,
+    count(vetted.outcome) / (SELECT nullif(count(*), 0) FROM invoice_lines) AS line_share,
     coalesce(sum(value), 0) AS amount
 FROM unnest([
     'anonymous', 'cancellation', 'bad_quantity', 'bad_price', 'undated', 'unnumbered', 'usable'
 ]) AS outcomes(outcome)
-LEFT JOIN judged USING (outcome)
+LEFT JOIN vetted USING (outcome)
 GROUP BY outcome

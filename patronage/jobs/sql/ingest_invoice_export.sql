@@ -17,7 +17,7 @@ fields AS (
         ] AS field
     FROM records
 ),
-judged AS (
+vetted AS (
     SELECT
         *,
         CASE
@@ -46,4 +46,4 @@ SELECT
     accepted[6]::DOUBLE AS unit_price,
     accepted[7] AS customer_id,
     accepted[8] AS country
-FROM judged
+FROM vetted

@@ -1,5 +1,5 @@
 -- The forecasts that the accepted requests need: their own horizon, and 36 month ends.
--- with: judged_requests
+-- with: vetted_requests
 SELECT * EXCLUDE (days), unnest(list_append(range(0, 1081, 30), days)) AS days
-FROM judged_requests
+FROM vetted_requests
 WHERE status = 'ok'

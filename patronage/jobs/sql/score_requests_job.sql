@@ -10,7 +10,7 @@ WITH scores AS (
         prob_alive * purchases AS predicted_purchases,
         p * (v + frequency * monetary) / nullif(p * frequency + q - 1, 0) AS predicted_avg_value,
         0.4e0 * predicted_avg_value * prob_alive * discounted AS bgnbd_clv
-    FROM judged_requests
+    FROM vetted_requests
     JOIN purchase_curves USING (r, alpha, a, b, frequency, t_days, days)
     JOIN (
         SELECT
@@ -22,5 +22,5 @@ WITH scores AS (
     WHERE status = 'ok'
 )
 SELECT request_id, model_id, customer_ref, status, scores.* EXCLUDE (request_id)
-FROM judged_requests
+FROM vetted_requests
 LEFT JOIN scores USING (request_id)

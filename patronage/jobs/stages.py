@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.fitting.models import Fits, fit_models
-from patronage.operators import charts, historical, periods, scoring, segments
-from patronage.operators.summary import base_profile
-from patronage.operators.tiers import with_tier
+from patronage.functions.basics import total
+from patronage.functions.clock import date_of, instant
+from patronage.operators import charts, historical, scoring, segments
+from patronage.operators.periods import describe_periods
+from patronage.operators.quantiles import exact_quantiles
+from patronage.operators.summary import base_profile, period_totals, summarise_periods
+from patronage.operators.tiers import QUARTILES, tier_of, with_tier
 from patronage.operators.validation import validation_metrics
 from patronage.plans.base import CustomerBase
-from patronage.runtime import concurrently, small_table
+from patronage.runtime import concurrently, materialise, small_table
 from patronage.settings import Settings
 from patronage.sources.model_files import save_models
 from patronage.sources.output import Output
@@ -21,44 +25,40 @@ PREDICTIONS_FILE = "clv_predictions.csv"
 MODELS_FILE = "models.json"
 
 
-def table_of(stage: str) -> str:
-    """Where in the output a stage keeps the table that it hands on."""
-    return f"stages/{stage}"
-
-
 def prepare(base: CustomerBase, output: Output) -> DataFrame:
     """Summarise the customers, write the summary file, and report on lines, periods and buyers."""
-    summary = base.summary_with_holdout().drop("holdout_revenue")
-    stored = output.write_table(table_of("preparation"), summary)
+    span = base.periods
+    totals = materialise(period_totals(base.clean, span))
+    summary = summarise_periods(totals, instant(span.split)).drop("holdout_revenue")
+    lines = totals.agg(
+        base.lines.agg(F.count("*")).scalar().alias("raw_lines"),
+        total("line_count").alias("clean_lines"),
+        F.count("*").alias("customers"),
+        date_of(instant(span.start)).alias("first_date"),
+        date_of(instant(span.end)).alias("last_date"),
+    )
+    sizes = totals.agg(*(total(name).alias(name) for name in ("train_lines", "holdout_lines")))
     report = {
-        "Invoice lines": periods.transaction_profile(base.lines),
-        "Periods": periods.split_profile(base.clean, base.periods),
-        "Customers": base_profile(stored),
+        "Invoice lines": lines,
+        "Periods": describe_periods(sizes, span),
+        "Customers": base_profile(summary),
     }
     concurrently(
         output.spark,
         [
-            partial(output.write_csv, SUMMARY_FILE, stored),
+            partial(output.write_csv, SUMMARY_FILE, summary),
             partial(output.report, "preparation", report),
         ],
     )
-    return stored
+    return summary
 
 
 def value_by_history(stored: DataFrame, output: Output, settings: Settings) -> DataFrame:
-    """Add the historical value and its tier, ``simple_segment``, and report the tiers."""
-    valued = historical.with_simple_clv(stored, settings.terms)
-    tiered = with_tier(valued, "simple_clv_npv")
-    handed_on = tiered.withColumnRenamed("clv_segment", "simple_segment")
+    """Add the historical value and its tier, and report the tiers and the portfolio total."""
+    tiered = with_tier(historical.with_simple_clv(stored, settings.terms), "simple_clv_npv")
     report = {"Historical value by tier": historical.simple_tier_summary(tiered)}
-    written, _ = concurrently(
-        output.spark,
-        [
-            partial(output.write_table, table_of("simple_value"), handed_on),
-            partial(output.report, "simple_value", report),
-        ],
-    )
-    return written
+    output.report("simple_value", report)
+    return tiered
 
 
 def value_by_models(stored: DataFrame, output: Output, settings: Settings) -> DataFrame:
@@ -66,15 +66,13 @@ def value_by_models(stored: DataFrame, output: Output, settings: Settings) -> Da
     fits = fit_models(stored, settings.penalizer, settings.scaled_spend)
     save_models(output.spark, output.path(MODELS_FILE), fits.models)
     scores = scoring.with_model_clv(stored, fits.models, settings.terms, settings.forecast_days)
-    scored = output.write_table(table_of("fitted_models"), scores)
-    tiered, portfolio = concurrently(
-        output.spark,
-        [partial(with_tier, scored, "bgnbd_clv"), partial(scoring.portfolio_stats, scored)],
-    )
+    scored = materialise(scores)
+    edges = exact_quantiles(scored, {"bgnbd_clv": QUARTILES})["bgnbd_clv"]
+    tiered = scored.withColumn("clv_segment", tier_of("bgnbd_clv", edges))
     report = {
         "Fitted models": _describe(fits, output),
         f"Forecast of {settings.forecast_days} days": scoring.forecast_profile(scored),
-        "Model value": portfolio,
+        "Model value": scoring.portfolio_stats(scored, edges[QUARTILES.index(0.5)]),
         "Model value by tier": scoring.model_tier_summary(tiered),
         "Forecast against the holdout": validation_metrics(scored),
     }
@@ -82,7 +80,7 @@ def value_by_models(stored: DataFrame, output: Output, settings: Settings) -> Da
     return tiered
 
 
-def publish_segments(stored: DataFrame, output: Output, playbook: DataFrame) -> DataFrame:
+def publish_segments(stored: DataFrame, output: Output, playbook: DataFrame) -> None:
     """Write the segmented customers as the predictions file, and the executive summary."""
     summary = {
         "Segment scorecard": segments.segment_scorecard(stored),
@@ -98,7 +96,6 @@ def publish_segments(stored: DataFrame, output: Output, playbook: DataFrame) ->
             partial(output.report, "executive_summary", summary),
         ],
     )
-    return stored
 
 
 def publish_reports(stored: DataFrame, output: Output, playbook: DataFrame) -> dict[str, DataFrame]:

@@ -1,28 +1,44 @@
 """Lists and figures for marketing: whom to win back, whom to leave alone, what contacts brought."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import nan_as_null, total
 from patronage.functions.clock import days, elapsed_days, instant
+from patronage.functions.purchases import silence_until
 from patronage.operators.periods import Periods
 from patronage.operators.ranking import with_position
 from patronage.operators.segments import AT_RISK, DORMANT
 from patronage.operators.skew import likely_partners
 from patronage.operators.summary import order_values
 from patronage.operators.timeline import as_of_join
-from patronage.settings import RESPONSE_DAYS
+from patronage.settings import LIKELY_ALIVE, RESPONSE_DAYS, PurchaseModel
 
 IGNORED_ATTEMPTS = 2
 
 
+def recoverable_value() -> Column:
+    """What a customer's model value would gain if they were certain to be active."""
+    return F.expr("clv_if_alive * (1 - prob_alive)")
+
+
+def retention_budget(segmented: DataFrame) -> DataFrame:
+    """Each segment's recoverable value, which is the most that is worth spending to keep it."""
+    return segmented.groupBy("strategic_segment").agg(
+        F.count("*").alias("customers"),
+        F.sum("bgnbd_clv").alias("total_clv"),
+        F.sum(recoverable_value()).alias("value_at_stake"),
+        F.avg(recoverable_value()).alias("ceiling_per_customer"),
+    )
+
+
 def win_back_list(stored: DataFrame, clean: DataFrame, periods: Periods) -> DataFrame:
     """The At Risk customers, ranked by the value that their return would add."""
     at_risk = stored.where(F.col("strategic_segment") == AT_RISK).select(
         "customer_id",
         "prob_alive",
         elapsed_days("last_purchase", instant(periods.split)).alias("days_silent"),
-        F.expr("clv_if_alive * (1 - prob_alive)").alias("recoverable_clv"),
+        recoverable_value().alias("recoverable_clv"),
     )
     ranked, _ = with_position(at_risk, F.desc("recoverable_clv"), "customer_id")
     their_lines = likely_partners(clean.where(periods.in_training()), ranked, ["customer_id"])
@@ -46,6 +62,18 @@ def usual_articles(clean: DataFrame) -> DataFrame:
     )
 
 
+def lapse_deadlines(scored: DataFrame, model: PurchaseModel) -> DataFrame:
+    """For each repeat buyer who is likely active, the days until silence makes that unlikely."""
+    days_silent = F.expr("t_days - recency")
+    return scored.where((F.col("frequency") > 0) & (F.col("prob_alive") > LIKELY_ALIVE)).select(
+        "customer_id",
+        "prob_alive",
+        "bgnbd_clv",
+        days_silent.alias("days_silent"),
+        (silence_until(model, LIKELY_ALIVE) - days_silent).alias("days_left"),
+    )
+
+
 def dormant_suppression(
     segmented: DataFrame, clean: DataFrame, contacts: DataFrame, periods: Periods
 ) -> DataFrame:
@@ -88,14 +116,15 @@ def campaign_attribution(
         .groupBy("customer_id", "invoice_date")
         .agg(F.count("*").alias("orders"), F.sum("order_value").alias("revenue"))
     )
-    credits = (
-        as_of_join(sales, sent, ["customer_id"], "invoice_date", ["sent_at", "contact_id", "channel"])
+    contact = ["sent_at", "contact_id", "channel"]
+    credited = (
+        as_of_join(sales, sent, ["customer_id"], "invoice_date", contact)
         .where(F.col("invoice_date") <= F.col("match.sent_at") + days(response_days))
         .select("customer_id", "match.contact_id", "match.channel", "orders", "revenue")
     )
     costs = sent.select("customer_id", "contact_id", "channel", "contact_cost")
     by_contact = (
-        costs.unionByName(credits, allowMissingColumns=True)
+        costs.unionByName(credited, allowMissingColumns=True)
         .groupBy("customer_id", "contact_id", "channel")
         .agg(
             F.max(nan_as_null("contact_cost")).alias("cost"),

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from patronage.functions.basics import correlation, double, total
 from patronage.operators.quantiles import exact_quantiles
-from patronage.operators.segments import with_segment_at
+from patronage.operators.segments import with_segment_at, with_segment_details
+from patronage.operators.summary import frequency_group
 from patronage.runtime import small_table
-from patronage.settings import OUTLIER_LEVEL
+from patronage.settings import DAYS_PER_MONTH, OUTLIER_LEVEL
 
 # Bin counts: value in the report and on the dashboard, then chance of being active.
 VALUE_BINS = (50, 40)
@@ -38,7 +39,7 @@ def equal_width_histogram(stored: DataFrame, value: str, by: Sequence[str] = ())
         return F.when(bin_no == bins, high).otherwise(low + bin_no * ((high - low) / bins))
 
     # Division can land a value one bin off, so the guess is checked against the published edges.
-    guess = F.least(F.floor((observed - low) / (high - low) * bins).cast("int") + 1, bins)
+    guess = F.least(F.floor(F.try_divide(observed - low, high - low) * bins).cast("int") + 1, bins)
     bin_no = (
         F.when(observed < upper_edge(guess - 1), guess - 1)
         .when((observed >= upper_edge(guess)) & (guess < bins), guess + 1)
@@ -132,7 +133,7 @@ def segment_matrix(stored: DataFrame) -> DataFrame:
     """Every customer as a point of historical against model value, with the chart's lines."""
     points = with_matrix_lines(stored)
     sizes = points.groupBy("strategic_segment").agg(F.count("*").alias("segment_size"))
-    return points.join(F.broadcast(sizes), "strategic_segment").select(
+    return with_segment_details(points, sizes).select(
         "customer_id",
         "simple_clv_npv",
         "bgnbd_clv",
@@ -160,6 +161,18 @@ def agreement_grid(stored: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def silence_grid(scored: DataFrame) -> DataFrame:
+    """Customers and their scores by repeat purchases and whole months since the last purchase."""
+    months_silent = F.expr(f"int((t_days - recency) DIV {DAYS_PER_MONTH}) AS months_silent")
+    return scored.groupBy(frequency_group().alias("frequency_group"), months_silent).agg(
+        F.count("*").alias("customers"),
+        F.avg("prob_alive").alias("avg_prob_alive"),
+        F.avg("predicted_purchases").alias("avg_predicted_purchases"),
+        F.avg("actual_future_purchases").alias("avg_actual_purchases"),
+        F.sum("bgnbd_clv").alias("total_clv"),
+    )
+
+
 def scatter_sample(stored: DataFrame, per_segment: int = 500, seed: int = 0) -> DataFrame:
     """A repeatable uniform sample of each segment, weighted back up to the segment's size.
 

@@ -1,10 +1,13 @@
 """The historical valuation: every customer keeps ordering at their past rate, and nobody leaves."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import formula, nan_as_null, report_total
-from patronage.operators.cleaning import invoiced
+from patronage.operators.skew import look_up
+from patronage.operators.summary import ORDER_KEY, order_values, summarise_orders
 from patronage.operators.tiers import tier_summary
 from patronage.settings import DAYS_PER_YEAR, MIN_AGE_YEARS, STANDARD_TERMS, Terms
 
@@ -38,29 +41,28 @@ def simple_tier_summary(tiered: DataFrame) -> DataFrame:
 
 
 def product_margin_clv(
-    valued: DataFrame, training: DataFrame, catalog: DataFrame, terms: Terms = STANDARD_TERMS
+    clean: DataFrame, catalog: DataFrame, as_of: datetime | None, terms: Terms = STANDARD_TERMS
 ) -> DataFrame:
-    """Revalue each customer at the margin of the goods on their ``training`` lines.
+    """Each customer's historical value at the flat margin, and at that of the goods they bought.
 
     A line whose cost is unknown is assumed to earn the flat margin of ``terms``.
     """
-    revenue = F.col("order_revenue")
-    cost = F.coalesce(F.col("quantity") * F.col("unit_cost"), revenue * (1 - terms.margin))
     unit_costs = catalog.select("stock_code", nan_as_null("unit_cost").alias("unit_cost"))
-    baskets = (
-        invoiced(training)
-        .join(unit_costs, "stock_code", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.sum(revenue).alias("revenue"),
-            F.sum(cost).alias("goods_cost"),
-            F.count_if(F.isnull("unit_cost")).alias("uncosted_lines"),
-        )
+    cost = formula("coalesce(quantity * unit_cost, order_revenue * {rest})", rest=1 - terms.margin)
+    orders = order_values(
+        look_up(clean, unit_costs, ["stock_code"], *ORDER_KEY),
+        F.sum(cost).alias("goods_cost"),
+        F.count_if(F.isnull("unit_cost")).alias("uncosted_lines"),
     )
-    margin = 1 - F.col("goods_cost") / F.col("revenue")
-    return (
-        valued.select("customer_id", "simple_clv_npv")
-        .join(baskets, "customer_id")
-        .withColumn("margin", F.when(F.abs(margin) <= NEGLIGIBLE_MARGIN, 0.0).otherwise(margin))
-        .withColumn("margin_clv_npv", F.col("simple_clv_npv") * F.col("margin") / terms.margin)
+    summary = summarise_orders(orders, as_of, "order_value", "goods_cost", "uncosted_lines")
+    earned = F.expr("1 - goods_cost / order_value")
+    margin = F.when(F.abs(earned) <= NEGLIGIBLE_MARGIN, 0.0).otherwise(earned)
+    return with_simple_clv(summary, terms).select(
+        "customer_id",
+        "simple_clv_npv",
+        F.col("order_value").alias("revenue"),
+        "goods_cost",
+        "uncosted_lines",
+        margin.alias("margin"),
+        (F.col("simple_clv_npv") * margin / terms.margin).alias("margin_clv_npv"),
     )

@@ -94,7 +94,7 @@ def cohort_retention(clean: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFra
         .agg(F.count("*").alias("active"), F.sum("revenue").alias("revenue"))
     )
 
-    # From here on there is one row per cohort and month. Each also stands for the idle months after.
+    # One row per cohort and month is left. Each also stands for the idle months after it.
     in_order = Window.partitionBy("cohort").orderBy("month")
     last_month = F.max("month").over(Window.partitionBy())
     spans = activity.withColumns(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.purchases import chance_if_alive, kernel_column, monthly_discounts
 from patronage.kernels.outcomes import value_quantiles
-from patronage.runtime import spread
+from patronage.operators.skew import look_up
+from patronage.runtime import materialise, spread
 from patronage.settings import DAYS_PER_MONTH, Models, Terms
 
 DRAWS = 2000
@@ -30,7 +31,7 @@ def value_intervals(
     levels = np.linspace(0, 1, GRID_STEPS + 1)
     kernel = partial(value_quantiles, discounts=discounts, days=days, levels=levels, draws=DRAWS)
     parameters = [*models.purchase, models.spend.p, models.spend.q]
-    grids = spread(stored.select(*cell).distinct()).withColumn(
+    grids = spread(stored.select(*cell).distinct(), *cell).withColumn(
         "grid", kernel_column(kernel, "array<double>", *parameters, *cell)
     )
     scale = (F.expr("frequency * monetary") + models.spend.v) * terms.margin
@@ -42,7 +43,7 @@ def value_intervals(
         return F.when(F.col("buys") > 1 - level, value).otherwise(0.0)
 
     return (
-        stored.join(grids, cell)
+        look_up(stored, materialise(grids), cell, "customer_id")
         .withColumn("buys", F.col("prob_alive") * chance_if_alive(models.purchase, days))
         .select(
             "customer_id",

@@ -1,16 +1,15 @@
 """The training and holdout periods, which divide the time span and not the number of rows."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.clock import date_of, instant
+from patronage.functions.clock import date_of, elapsed_days, instant
 from patronage.operators.cleaning import is_clean
-from patronage.runtime import small_table
 from patronage.settings import TRAIN_FRACTION
 
 
@@ -19,7 +18,7 @@ class Periods:
     """Training runs from ``start`` through ``split``, and the holdout from there through ``end``.
 
     All three are ``None`` when no clean line has a date; every condition then matches nothing.
-    The bounds enter plans as literals, so Spark pushes them down to the files.
+    The bounds enter plans as literals, so they need no join and reach the scan as filters.
     """
 
     start: datetime | None
@@ -68,15 +67,27 @@ def with_period(clean: DataFrame, periods: Periods) -> DataFrame:
 
 def split_profile(clean: DataFrame, periods: Periods) -> DataFrame:
     """Each period's bounds, length and number of lines; no rows without dated lines."""
-    bounds = [("train", periods.start, periods.split), ("holdout", periods.split, periods.end)]
-    frame = small_table(
-        clean.sparkSession,
-        [(name, start, end, (end - start).days) for name, start, end in bounds if start],
-        "period_name string, period_start timestamp_ntz, period_end timestamp_ntz, "
-        "period_days bigint",
+    sizes = clean.agg(
+        F.count_if(periods.in_training()).alias("train_lines"),
+        F.count_if(periods.in_holdout()).alias("holdout_lines"),
+    )
+    return describe_periods(sizes, periods)
+
+
+def describe_periods(sizes: DataFrame, periods: Periods) -> DataFrame:
+    """``split_profile``, from one row with the numbers of ``train_lines`` and ``holdout_lines``."""
+    bounds = {f"{name}_at": instant(time) for name, time in asdict(periods).items()}
+    rows = """stack(2,
+        'train', start_at, split_at, train_lines,
+        'holdout', split_at, end_at, holdout_lines
+    ) AS (period_name, period_start, period_end, line_count)"""
+    days = elapsed_days("period_start", "period_end").alias("period_days")
+    return (
+        sizes.withColumns(bounds)
+        .where("start_at IS NOT NULL")
+        .selectExpr(rows)
+        .select("period_name", "period_start", "period_end", days, "line_count")
     )
-    sizes = with_period(clean, periods).groupBy("period_name").agg(F.count("*").alias("line_count"))
-    return frame.join(F.broadcast(sizes), "period_name", "left").fillna(0, "line_count")
 
 
 def transaction_profile(lines: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ SCENARIO_RESULTS = (
 def scenario_valuation(
     summary: DataFrame, scenarios: DataFrame, models: Models, terms: Terms
 ) -> DataFrame:
-    """The portfolio under each valid scenario, and how many change segment from that of ``terms``."""
+    """The portfolio under each valid scenario, and how many leave their ``terms`` segment."""
     valid = scenarios.where(
         is_positive("margin") & (nan_as_null("discount_rate") >= 0) & (F.col("horizon_years") >= 1)
     )
@@ -168,7 +168,8 @@ def value_concentration(stored: DataFrame) -> DataFrame:
     )
     so_far = Window.orderBy("top_percent")
     cumulative = F.sum("clv").over(so_far)
-    whole = F.sum("clv").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    all_in_order = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = F.sum("clv").over(all_in_order)
     percents = range(1, 101) if everyone else []
     return complete(slices, "top_percent", percents, zero=["customers"]).select(
         "top_percent",

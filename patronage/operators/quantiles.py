@@ -33,14 +33,15 @@ class _Bucket(NamedTuple):
     high: float
     size: int
 
-    def member_sql(self) -> str:
-        return f"series = {self.series} AND value BETWEEN {as_sql(self.low)} AND {as_sql(self.high)}"
-
-    def finer_sql(self) -> str:
-        if self.size <= BUCKETS_PER_PASS:
-            return "value"
-        place = f"(value - {as_sql(self.low)}) / {as_sql(self.high - self.low)}"
-        return f"floor({place} * {BUCKETS_PER_PASS})"
+    def split_sql(self, number: int) -> str:
+        """The branch of a CASE that gives this bucket's values its number and a finer bucket."""
+        low, high = as_sql(self.low), as_sql(self.high)
+        part = f"floor((value - {low}) / ({high} - {low}) * {BUCKETS_PER_PASS})"
+        finer = "value" if self.size <= BUCKETS_PER_PASS else part
+        return (
+            f"WHEN series = {self.series} AND value BETWEEN {low} AND {high} "
+            f"THEN ({number} AS parent, double({finer}) AS finer)"
+        )
 
 
 class _Search(NamedTuple):
@@ -109,10 +110,7 @@ def approximate_quantiles(df: DataFrame, levels: Levels) -> Quantiles:
 def _narrow(values: DataFrame, searches: dict[tuple, _Search]) -> dict[tuple, _Search]:
     """Split the bucket of each search into finer ones, in a single pass."""
     buckets = sorted({search.bucket for search in searches.values()})
-    cases = " ".join(
-        f"WHEN {bucket.member_sql()} THEN ({number} AS parent, double({bucket.finer_sql()}) AS finer)"
-        for number, bucket in enumerate(buckets)
-    )
+    cases = " ".join(bucket.split_sql(number) for number, bucket in enumerate(buckets))
     inside = values.selectExpr("*", f"CASE {cases} END AS split").where("split IS NOT NULL")
     histograms = _histograms(inside, "split.parent", "split.finer")
     return {

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.basics import is_missing, is_positive
 from patronage.operators.scoring import with_model_clv
+from patronage.operators.skew import look_up
 from patronage.runtime import spread
 from patronage.settings import FORECAST_DAYS, PARAMETER_NAMES, ROW_MODELS, STANDARD_TERMS, Terms
 
@@ -39,7 +40,8 @@ def rule_totals(checked: DataFrame) -> DataFrame:
     tests = {name: F.array_contains("broken_rules", name) for name in (MISSING_VALUE, *RULES)}
     tests["valid"] = F.size("broken_rules") == 0
     counts = checked.agg(
-        F.count("*").alias("everyone"), *(F.count_if(test).alias(name) for name, test in tests.items())
+        F.count("*").alias("everyone"),
+        *(F.count_if(test).alias(name) for name, test in tests.items()),
     )
     return counts.unpivot("everyone", list(tests), "rule_name", "requests").select(
         "rule_name", "requests", F.try_divide("requests", "everyone").alias("request_share")
@@ -52,14 +54,15 @@ def valid_models(models: DataFrame) -> DataFrame:
 
 
 def with_status(checked: DataFrame, models: DataFrame) -> DataFrame:
-    """Add the parameters of each request's model, and its ``status``: 'ok' or why it is rejected."""
+    """Add each request's model parameters and its ``status``: 'ok', or why it is rejected."""
+    with_model = look_up(checked, valid_models(models), ["model_id"], "request_id")
     status = (
         F.when(F.isnull("r"), "bad_model")
         .when(F.size("broken_rules") > 0, "bad_input")
         .when(F.col("horizon_days") < 0, "bad_horizon")
         .otherwise("ok")
     )
-    return checked.join(valid_models(models), "model_id", "left").withColumn("status", status)
+    return with_model.withColumn("status", status)
 
 
 def score_requests(

@@ -13,7 +13,6 @@ from patronage.functions.purchases import (
     purchases_if_alive,
 )
 from patronage.functions.spend import expected_order_value
-from patronage.operators.quantiles import exact_quantiles
 from patronage.operators.tiers import tier_summary
 from patronage.runtime import spread
 from patronage.settings import (
@@ -113,10 +112,9 @@ def forecast_profile(forecast: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_stats(stored: DataFrame) -> DataFrame:
-    """One row: the mean, total and exact median of ``bgnbd_clv``."""
-    (median,) = exact_quantiles(stored, {"bgnbd_clv": [0.5]})["bgnbd_clv"]
-    return stored.agg(
+def portfolio_stats(scored: DataFrame, median: float | None) -> DataFrame:
+    """One row: the mean and total of ``bgnbd_clv``, beside its given median."""
+    return scored.agg(
         F.count("*").alias("customers"),
         F.avg("bgnbd_clv").alias("avg_clv"),
         total("bgnbd_clv").alias("total_clv"),

@@ -54,7 +54,8 @@ def with_both_values(
 def combine_valuations(simple: DataFrame, model: DataFrame) -> DataFrame:
     """Join valuations that were made separately. The historical tier becomes ``simple_segment``."""
     past = simple.withColumnRenamed("clv_segment", "simple_segment")
-    return past.select("customer_id", *SIMPLE_COLUMNS).join(model.drop("clv_segment"), "customer_id")
+    future = model.drop("clv_segment")
+    return past.select("customer_id", *SIMPLE_COLUMNS).join(future, "customer_id")
 
 
 def with_segment_at_medians(valued: DataFrame) -> DataFrame:
@@ -133,15 +134,25 @@ def segment_distribution(segmented: DataFrame) -> DataFrame:
     )
 
 
+def with_segment_details(segmented: DataFrame, details: DataFrame) -> DataFrame:
+    """Add the columns of a table that has at most one row for each segment; null where none."""
+    found = details.where(F.col("strategic_segment").isin(*SEGMENTS)).collect()
+    by_segment = {row.strategic_segment: row.asDict() for row in found}
+    row_type = details.drop("strategic_segment").schema.simpleString()
+    rows = constant_array(map(by_segment.get, SEGMENTS), row_type)
+    own_row = F.element_at(rows, ordinal("strategic_segment", SEGMENTS))
+    return segmented.withColumn("details", own_row).select(*segmented.columns, "details.*")
+
+
 def segment_actions(playbook: DataFrame) -> DataFrame:
     """The playbook's rows for the four segments, in reporting order."""
     order = ordinal("strategic_segment", SEGMENTS)
-    return playbook.where(order > 0).orderBy(order)
+    return playbook.where(order > 0).coalesce(1).sortWithinPartitions(order)
 
 
 def campaign_list(segmented: DataFrame, playbook: DataFrame) -> DataFrame:
     """Every customer with their segment's action; null where the playbook is silent."""
-    return segmented.join(playbook, "strategic_segment", "left").select(
+    return with_segment_details(segmented, playbook).select(
         "customer_id",
         "strategic_segment",
         "bgnbd_clv",

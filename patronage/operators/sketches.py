@@ -61,7 +61,8 @@ def active_customers(clean: DataFrame) -> DataFrame:
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """Count, mean and estimated quantiles of order value by month; the null month is all orders."""
-    estimates = F.percentile_approx("order_value", list(ORDER_VALUE_LEVELS.values()), SKETCH_ACCURACY)
+    levels = list(ORDER_VALUE_LEVELS.values())
+    estimates = F.percentile_approx("order_value", levels, SKETCH_ACCURACY)
     return (
         orders.withColumn("order_month", month_start("invoice_date"))
         .rollup("order_month")

@@ -1,4 +1,4 @@
-"""Two measures that keep joins and windows cheap on lopsided data. Neither changes a result."""
+"""Measures that keep joins and windows cheap on lopsided data. None changes a result."""
 
 from collections.abc import Sequence
 
@@ -11,10 +11,12 @@ HOT_KEY_ROWS = 5_000
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_ROWS = 100_000
+SALTS = 64
 
 
 def has_hot_key(stored: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for the keys with many rows, as judged from a sample.
+    """A condition that holds for the keys with many rows, as estimated from a sample.
 
     A key that misses the list has at most one in ``MAX_HOT_KEYS`` of the rows.
     """
@@ -33,3 +35,16 @@ def likely_partners(df: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
         return df
     wanted = F.broadcast(stored.select(F.xxhash64(*keys).alias("key_hash")))
     return df.join(wanted, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+
+
+def look_up(df: DataFrame, stored: DataFrame, keys: Sequence[str], *salt_by: str) -> DataFrame:
+    """Left-join a table with one row per key, where one key may be on most rows of ``df``.
+
+    The table is broadcast up to a counted limit. Beyond it, each key's rows are divided by the
+    columns ``salt_by``, and the table is repeated for each part.
+    """
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return df.join(F.broadcast(stored), list(keys), "left")
+    parts = df.withColumn("salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
+    repeated = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return parts.join(repeated.hint("merge"), [*keys, "salt"], "left").drop("salt")

@@ -30,6 +30,7 @@ SUMMARY_COLUMNS = (
     "monetary",
 )
 HOLDOUT_COLUMNS = ("actual_future_purchases", "holdout_revenue")
+TOP_FREQUENCY_GROUP = 7
 
 # A customer's running totals, and the aggregate that merges partial ones. ``n_orders`` counts
 # distinct invoice numbers, and ``order_count`` distinct numbers and times.
@@ -49,18 +50,20 @@ def sum_to_orders(clean: DataFrame, *extras: Column, by: Sequence[str] = ()) ->
     )
 
 
-def order_values(clean: DataFrame) -> DataFrame:
+def order_values(clean: DataFrame, *extras: Column) -> DataFrame:
     """One row per order. An invoice with two timestamps, or two customers, is two orders."""
-    return sum_to_orders(invoiced(clean))
+    return sum_to_orders(invoiced(clean), *extras)
 
 
-def customer_totals(orders: DataFrame, **views: Column) -> DataFrame:
+def customer_totals(orders: DataFrame, *sums: str, **views: Column) -> DataFrame:
     """For each customer, a struct of ``TOTALS`` under the name of each view of their orders.
 
     A view gives the value of the orders that it includes, and null for the rest. Views such as
     'before the split' and 'after it' thus share one aggregation, and no join brings them together.
+    The columns named in ``sums`` are added up over all orders.
     """
-    per_invoice, per_customer = [], []
+    per_invoice = [f"sum({name}) AS {name}" for name in sums]
+    per_customer = per_invoice.copy()
     for view in views:
         per_invoice += [
             f"min(invoice_date) FILTER (WHERE {view} IS NOT NULL) AS {view}_first_purchase",
@@ -69,7 +72,7 @@ def customer_totals(orders: DataFrame, **views: Column) -> DataFrame:
             f"count({view}) AS {view}_order_count",
             f"coalesce(sum({view}), 0) AS {view}_revenue",
         ]
-        per_customer += [f"{merge}({view}_{name}) AS {view}_{name}" for name, merge in TOTALS.items()]
+        per_customer += [f"{how}({view}_{name}) AS {view}_{name}" for name, how in TOTALS.items()]
     structs = (
         f"struct({', '.join(f'{view}_{name} AS {name}' for name in TOTALS)}) AS {view}"
         for view in views
@@ -80,7 +83,7 @@ def customer_totals(orders: DataFrame, **views: Column) -> DataFrame:
         .agg(*map(F.expr, per_invoice))
         .groupBy("customer_id")
         .agg(*map(F.expr, per_customer))
-        .selectExpr("customer_id", *structs)
+        .selectExpr("customer_id", *sums, *structs)
     )
 
 
@@ -112,22 +115,50 @@ def summarise_totals(totals: DataFrame, as_of: ColumnOrName, *keep: str) -> Data
     return with_rfm(totals, as_of).where("t_days > 0").select(*SUMMARY_COLUMNS, *keep)
 
 
+def summarise_orders(orders: DataFrame, as_of: datetime | None, *sums: str) -> DataFrame:
+    """The summary of the orders at or before ``as_of``, with the totals of any further columns."""
+    cutoff = instant(as_of)
+    known = orders.where(F.col("invoice_date") <= cutoff)
+    totals = customer_totals(known, *sums, known=F.col("order_value"))
+    return summarise_totals(totals.select("*", "known.*"), cutoff, *sums)
+
+
 def customer_summary(clean: DataFrame, as_of: datetime | None) -> DataFrame:
     """The summary of the lines at or before ``as_of``."""
-    cutoff = instant(as_of)
-    orders = order_values(clean.where(F.col("invoice_date") <= cutoff))
-    totals = customer_totals(orders, known=F.col("order_value"))
-    return summarise_totals(totals.select("customer_id", "known.*"), cutoff)
+    return summarise_orders(order_values(clean), as_of)
 
 
 def summary_with_holdout(clean: DataFrame, periods: Periods) -> DataFrame:
     """The summary as of the split, with the number and value of each customer's later invoices."""
-    totals = customer_totals(
-        order_values(clean),
-        known=orders_where(periods.in_training()),
-        later=orders_where(periods.in_holdout()),
+    return summarise_periods(period_totals(invoiced(clean), periods), instant(periods.split))
+
+
+def period_totals(clean: DataFrame, periods: Periods) -> DataFrame:
+    """For everyone with a clean line, the totals ``known`` at the split and those of ``later``.
+
+    ``line_count``, ``train_lines`` and ``holdout_lines`` also count lines that are in no order.
+    """
+    numbered, lines = F.isnotnull("invoice_no"), F.col("line_count")
+    in_training, in_holdout = periods.in_training(), periods.in_holdout()
+    counts = {"train_lines": F.when(in_training, lines), "holdout_lines": F.when(in_holdout, lines)}
+    return customer_totals(
+        sum_to_orders(clean).withColumns(counts),
+        "line_count",
+        *counts,
+        known=orders_where(numbered & in_training),
+        later=orders_where(numbered & in_holdout),
+    )
+
+
+def summarise_periods(totals: DataFrame, split: Column, *keep: str) -> DataFrame:
+    """The summary and ``HOLDOUT_COLUMNS``, from ``known`` and ``later`` totals."""
+    flat = totals.selectExpr(
+        "*",
+        "known.*",
+        "later.n_orders AS actual_future_purchases",
+        "later.revenue AS holdout_revenue",
     )
-    return _summarise_both_periods(totals, instant(periods.split))
+    return summarise_totals(flat, split, *HOLDOUT_COLUMNS, *keep)
 
 
 def summaries_with_holdouts(clean: DataFrame, all_periods: Sequence[Periods]) -> DataFrame:
@@ -140,7 +171,7 @@ def summaries_with_holdouts(clean: DataFrame, all_periods: Sequence[Periods]) ->
     totals = customer_totals(order_values(clean), **views)
     by_split = totals.selectExpr("customer_id", f"inline(array({', '.join(pairs)}))")
     splits = F.array([instant(periods.split) for periods in all_periods])
-    return _summarise_both_periods(by_split, F.get(splits, "split_no"), "split_no")
+    return summarise_periods(by_split, F.get(splits, "split_no"), "split_no")
 
 
 def totals_to_date(orders: DataFrame, *values: str) -> DataFrame:
@@ -169,8 +200,13 @@ def totals_before_and_after(history: DataFrame, added: DataFrame) -> tuple[DataF
     old_lines = history.withColumn("old_revenue", F.col("order_revenue"))
     lines = old_lines.unionByName(added, allowMissingColumns=True).where("invoice_date IS NOT NULL")
     orders = sum_to_orders(lines, F.expr("sum(old_revenue) AS old_value"))
-    stored = materialise(totals_to_date(orders, "old_value", "order_value"))
-    return stored.select("customer_id", "old_value.*"), stored.select("customer_id", "order_value.*")
+    both = materialise(totals_to_date(orders, "old_value", "order_value"))
+    return both.select("customer_id", "old_value.*"), both.select("customer_id", "order_value.*")
+
+
+def frequency_group() -> Column:
+    """The number of repeat purchases, with the most frequent buyers in one top group."""
+    return F.expr(f"int(least(frequency, {TOP_FREQUENCY_GROUP}))")
 
 
 def repeat_buyers(summary: DataFrame) -> DataFrame:
@@ -191,14 +227,3 @@ def base_profile(summary: DataFrame) -> DataFrame:
         F.avg("monetary").alias("avg_monetary"),
         F.avg("t_days").alias("avg_t_days"),
     )
-
-
-def _summarise_both_periods(totals: DataFrame, split: Column, *keep: str) -> DataFrame:
-    flat = totals.selectExpr(
-        "customer_id",
-        *keep,
-        "known.*",
-        "later.n_orders AS actual_future_purchases",
-        "later.revenue AS holdout_revenue",
-    )
-    return summarise_totals(flat, split, *HOLDOUT_COLUMNS, *keep)

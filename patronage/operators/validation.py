@@ -21,10 +21,10 @@ from patronage.operators.occasions import purchase_times
 from patronage.operators.periods import Periods
 from patronage.operators.ranking import with_position
 from patronage.operators.scoring import forecast_by_period
+from patronage.operators.summary import TOP_FREQUENCY_GROUP, frequency_group
 from patronage.runtime import in_chunks, spread
 from patronage.settings import ROW_MODELS, PurchaseModel
 
-TOP_FREQUENCY_GROUP = 7
 MODELS_PER_PASS = 256
 
 
@@ -54,7 +54,7 @@ def compare_purchase_models(summary: DataFrame, models: DataFrame, holdout_days:
     valid = models.where(is_positive(*model)).select("model_id", *model)
     scores = {"fit": log_likelihood(model), "predicted": expected_purchases(model, holdout_days)}
 
-    def judge(chunk: Sequence) -> DataFrame:
+    def assess(chunk: Sequence) -> DataFrame:
         candidates = constant_array((row.asDict() for row in chunk), valid.schema.simpleString())
         return (
             cells.select("*", F.inline(candidates))
@@ -68,7 +68,7 @@ def compare_purchase_models(summary: DataFrame, models: DataFrame, holdout_days:
             )
         )
 
-    return reduce(DataFrame.unionByName, map(judge, in_chunks(valid, MODELS_PER_PASS)))
+    return reduce(DataFrame.unionByName, map(assess, in_chunks(valid, MODELS_PER_PASS)))
 
 
 def calibration_by_frequency(
@@ -76,7 +76,7 @@ def calibration_by_frequency(
 ) -> DataFrame:
     """Real against forecast holdout buying, for customers grouped by their repeat purchases."""
     scores = {
-        "frequency_group": F.least("frequency", F.lit(TOP_FREQUENCY_GROUP)).cast("int"),
+        "frequency_group": frequency_group(),
         "predicted": expected_purchases(model, holdout_days),
         "chance": chance_of_purchase(model, holdout_days),
     }
@@ -93,6 +93,25 @@ def calibration_by_frequency(
     )
 
 
+def spend_by_frequency(scored: DataFrame) -> DataFrame:
+    """Real against predicted order value of the holdout's buyers, by their past repeat purchases.
+
+    ``past_mae`` is the error of simply expecting each customer's past mean again.
+    """
+    return (
+        scored.where("actual_future_purchases > 0")
+        .withColumn("actual", F.expr("holdout_revenue / actual_future_purchases"))
+        .groupBy(frequency_group().alias("frequency_group"))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.avg("actual").alias("actual_mean"),
+            F.avg("predicted_avg_value").alias("pred_mean"),
+            F.expr("avg(abs(actual - predicted_avg_value)) AS model_mae"),
+            F.expr("avg(abs(actual - monetary)) AS past_mae"),
+        )
+    )
+
+
 def holdout_tracking(
     stored: DataFrame, clean: DataFrame, periods: Periods, model: PurchaseModel
 ) -> DataFrame:
@@ -121,8 +140,9 @@ def holdout_tracking(
 
 def decile_lift(stored: DataFrame) -> DataFrame:
     """Holdout revenue by decile of each valuation: which one better picks out future spenders?"""
-    rankings = stored.withColumnsRenamed({"simple_clv_npv": "simple", "bgnbd_clv": "model"}).unpivot(
-        ["customer_id", "holdout_revenue"], ["simple", "model"], "valuation", "value"
+    names = {"simple_clv_npv": "simple", "bgnbd_clv": "model"}
+    rankings = stored.withColumnsRenamed(names).unpivot(
+        ["customer_id", "holdout_revenue"], list(names.values()), "valuation", "value"
     )
     positioned, rows = with_position(rankings, "valuation", F.desc("value"), "customer_id")
     everyone = max(rows // 2, 1)
@@ -157,7 +177,7 @@ def frequency_fit_check(summary: DataFrame, model: PurchaseModel) -> DataFrame:
         "struct<frequency_group int, ways double, stays double, leaves double>",
     )
     totals = (
-        summary.groupBy("t_days", F.least("frequency", F.lit(TOP_FREQUENCY_GROUP)).alias("seen"))
+        summary.groupBy("t_days", frequency_group().alias("seen"))
         .count()
         .select("*", F.inline(constants))
         .groupBy("frequency_group", "stays", "leaves")

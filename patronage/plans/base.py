@@ -34,7 +34,7 @@ class CustomerBase:
         return find_periods(self.clean, self.settings.train_fraction)
 
     def summary(self) -> DataFrame:
-        """The customer summary as of the split. Later lines are not read."""
+        """The customer summary as of the split."""
         return customer_summary(self.clean, self.periods.split)
 
     def summary_with_holdout(self) -> DataFrame:

@@ -21,6 +21,20 @@ def win_back_list(spark: SparkSession, source: str, settings: Settings = DEFAULT
     return campaigns.win_back_list(segmented, base.clean, base.periods)
 
 
+def retention_budget(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The most that is worth spending to keep each segment, in all and per customer."""
+    base = CustomerBase.read(spark, source, settings)
+    return campaigns.retention_budget(base.segmented("prob_alive", "clv_if_alive"))
+
+
+def lapse_deadlines(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many days are left to reach each active repeat buyer before they have probably gone."""
+    scored = CustomerBase.read(spark, source, settings).customers(
+        "customer_id", "frequency", "recency", "t_days", "prob_alive", "bgnbd_clv"
+    )
+    return campaigns.lapse_deadlines(scored, settings.models.purchase)
+
+
 def dormant_suppression(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from patronage.sources.readers import read_table
 
 
 def export_quality_report(spark: SparkSession, source: str) -> DataFrame:
-    """For each export file, the records received, skipped, rejected and accepted, and its revenue."""
+    """Each export file's records received, skipped, rejected and accepted, and its revenue."""
     return audits.export_quality(parse_records(read_table(spark, source, "invoice_export")))
 
 

@@ -26,5 +26,5 @@ def approx_order_value_quantiles(
 def approx_heavy_customers(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The bulk accounts with at least a thousandth of all lines, which dominate means and errors."""
+    """The bulk accounts with a thousandth of all lines or more, which dominate every mean."""
     return sketches.heavy_customers(CustomerBase.read(spark, source, settings).clean)

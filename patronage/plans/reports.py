@@ -53,6 +53,15 @@ def model_agreement_grid(
     return charts.agreement_grid(base.stored(*segments.MEDIANS))
 
 
+def frequency_silence_grid(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A heat map of the base by repeat purchases and months of silence, forecast beside outcome."""
+    base = CustomerBase.read(spark, source, settings)
+    figures = ("frequency", "recency", "t_days", "prob_alive", "bgnbd_clv")
+    return charts.silence_grid(base.customers(*figures, *HOLDOUT_PAIR))
+
+
 def segment_scatter_sample(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

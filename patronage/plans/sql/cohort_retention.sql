@@ -9,8 +9,9 @@ WITH lines AS (
 grid AS (
     SELECT
         cohort_month,
-        unnest(range(date_diff('month', cohort_month, (SELECT max(sale_month) FROM lines)) + 1))::INT
-            AS month_offset,
+        unnest(range(
+            date_diff('month', cohort_month, (SELECT max(sale_month) FROM lines)) + 1
+        ))::INT AS month_offset,
         count(DISTINCT customer_id) AS cohort_size
     FROM lines
     GROUP BY cohort_month

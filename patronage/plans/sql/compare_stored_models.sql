@@ -4,11 +4,14 @@
 WITH parts AS (
     SELECT
         *,
-        lgamma(r + frequency) - lgamma(r) + r * ln(alpha)
-            + lgamma(a + b) + lgamma(b + frequency) - lgamma(b) - lgamma(a + b + frequency) AS common,
+        lgamma(r + frequency) - lgamma(r) + r * ln(alpha) + lgamma(a + b)
+            + lgamma(b + frequency) - lgamma(b) - lgamma(a + b + frequency) AS common,
         -(r + frequency) * ln(alpha + t_days) AS stayed,
-        if(frequency > 0, ln(a / (b + frequency - 1)) - (r + frequency) * ln(alpha + recency), '-inf')
-            AS gone
+        if(
+            frequency > 0,
+            ln(a / (b + frequency - 1)) - (r + frequency) * ln(alpha + recency),
+            '-inf'
+        ) AS gone
     FROM wanted_forecasts
     JOIN purchase_curves USING (r, alpha, a, b, frequency, t_days, days)
 ),

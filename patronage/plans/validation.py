@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import validation
 from patronage.operators.ranking import correlations
 from patronage.operators.segments import MEDIANS
-from patronage.operators.summary import repeat_buyers
+from patronage.operators.summary import HOLDOUT_COLUMNS, repeat_buyers
 from patronage.plans.base import CustomerBase
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.readers import read_table
 
+SPEND_FIGURES = ("frequency", "monetary")
+
 
 def validation_metrics(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
@@ -65,5 +67,13 @@ def spend_independence_check(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The correlation of frequency and order value, which the spend model assumes to be 0."""
-    buyers = repeat_buyers(CustomerBase.read(spark, source, settings).summary())
-    return correlations(buyers, "frequency", "monetary").toDF("repeat_buyers", "pearson", "spearman")
+    customers = CustomerBase.read(spark, source, settings).stored("customer_id", *SPEND_FIGURES)
+    found = correlations(repeat_buyers(customers), *SPEND_FIGURES)
+    return found.withColumnRenamed("customers", "repeat_buyers")
+
+
+def spend_validation(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether the spend model foresees holdout order values better than past means do."""
+    base = CustomerBase.read(spark, source, settings)
+    scored = base.customers(*SPEND_FIGURES, "predicted_avg_value", *HOLDOUT_COLUMNS)
+    return validation.spend_by_frequency(scored)

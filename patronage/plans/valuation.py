@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.errors import InputError
 from patronage.operators import historical, intervals, scoring
+from patronage.operators.cleaning import clean_lines, invoiced
+from patronage.operators.periods import find_periods
+from patronage.operators.quantiles import exact_quantiles
+from patronage.operators.summary import sum_to_orders, summarise_orders
 from patronage.operators.tiers import with_approximate_tier, with_tier
 from patronage.plans.base import CustomerBase
+from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, ColumnMapping, Settings
 from patronage.sources.readers import as_invoice_lines, read_as_stored, read_table
 
@@ -51,9 +56,16 @@ def mapped_source_clv(
         tables.append(table)
         keys.append(table[key])
     joined = tables[0].join(tables[1], keys[0] == keys[1])
-    base = CustomerBase(as_invoice_lines(joined, settings.mapping or WAREHOUSE_MAPPING), settings)
-    figures = ["customer_id", "n_orders", "recency", "t_days", "monetary"]
-    return with_tier(base.stored(*figures, "simple_clv_npv"), "simple_clv_npv")
+    lines = as_invoice_lines(joined, settings.mapping or WAREHOUSE_MAPPING)
+
+    # The split has to be known before the summary. Storing the orders spares a second join.
+    orders = materialise(sum_to_orders(clean_lines(lines)))
+    periods = find_periods(orders, settings.train_fraction)
+    summary = summarise_orders(invoiced(orders), periods.split)
+    valued = historical.with_simple_clv(summary, settings.terms).select(
+        "customer_id", "n_orders", "recency", "t_days", "monetary", "simple_clv_npv"
+    )
+    return with_tier(materialise(valued), "simple_clv_npv")
 
 
 def product_margin_clv(
@@ -61,12 +73,8 @@ def product_margin_clv(
 ) -> DataFrame:
     """Each customer's historical value at the margin of the goods that they really buy."""
     base = CustomerBase.read(spark, source, settings)
-    return historical.product_margin_clv(
-        base.customers("customer_id", "simple_clv_npv"),
-        base.clean.where(base.periods.in_training()),
-        read_table(spark, source, "stock_catalog"),
-        settings.terms,
-    )
+    catalog = read_table(spark, source, "stock_catalog")
+    return historical.product_margin_clv(base.clean, catalog, base.periods.split, settings.terms)
 
 
 def approx_clv_tiers(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,7 +105,9 @@ def model_portfolio_stats(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The mean, total and exact median model value of the base."""
-    return scoring.portfolio_stats(CustomerBase.read(spark, source, settings).stored("bgnbd_clv"))
+    valued = CustomerBase.read(spark, source, settings).stored("bgnbd_clv")
+    (median,) = exact_quantiles(valued, {"bgnbd_clv": [0.5]})["bgnbd_clv"]
+    return scoring.portfolio_stats(valued, median)
 
 
 def model_tier_summary(
@@ -113,6 +123,7 @@ def customer_clv_intervals(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The range in which each customer's real discounted value will lie, nine times in ten."""
-    base = CustomerBase.read(spark, source, settings)
-    valued = base.stored("customer_id", "frequency", "t_days", "monetary", "prob_alive", "bgnbd_clv")
+    valued = CustomerBase.read(spark, source, settings).stored(
+        "customer_id", "frequency", "t_days", "monetary", "prob_alive", "bgnbd_clv"
+    )
     return intervals.value_intervals(valued, settings.models, settings.terms)

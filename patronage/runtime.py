@@ -58,12 +58,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over the full shuffle width ahead of a step that multiplies them.
+def spread(df: DataFrame, key: str, *more_keys: str) -> DataFrame:
+    """Deal rows over the full shuffle width ahead of a step that multiplies their cost.
 
     Adaptive execution sizes partitions by their bytes, and would leave such work to a few tasks.
+    The keys must be exact values, so that a task that runs again sends each row the same way.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), key, *more_keys)
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], object]]) -> list:

@@ -84,8 +84,9 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     if not storage.is_folder(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{source}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(ddl(TABLES[name])).parquet(path)
 
 
 def as_invoice_lines(found: DataFrame, mapping: ColumnMapping) -> DataFrame:

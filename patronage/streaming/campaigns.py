@@ -48,7 +48,8 @@ def stream_campaign_conversions(
 
     def update(rows: DataFrame, batch: int) -> None:
         new_events = rows.groupBy("customer_id", "time", "contact_id").agg(
-            time_block("time", RESPONSE_DAYS).alias("block"), F.sum("order_revenue").alias("revenue")
+            time_block("time", RESPONSE_DAYS).alias("block"),
+            F.sum("order_revenue").alias("revenue"),
         )
         events.append(batch, new_events)
         table.upsert(batch, _conversions_around(events.rows(batch), events.rows()))

@@ -32,7 +32,7 @@ def stream_customer_clv(
     output: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Rescore each customer who buys in the feed, on top of their history and as of that purchase."""
+    """Rescore whoever buys in the feed, on top of their history and as of their last purchase."""
     folder, feed = Output(spark, output), read_feed(spark, source, pace)
     lines = each_line_once(invoiced(clean_lines(feed)), *ORDER_KEY, "order_revenue")
     ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings).clean)

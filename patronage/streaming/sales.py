@@ -38,7 +38,7 @@ DAYS = (
 def stream_clean_feed(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store each of the feed's lines once: priced if it is clean, else quarantined with a reason."""
+    """Store each feed line once: priced if it is clean, else quarantined with a reason."""
     folder = Output(spark, output)
     lines = (
         read_feed(spark, source, pace)

@@ -2,5 +2,5 @@
 -- with: period_bounds
 SELECT range AS days FROM range(0, 1081, 30)
 UNION
-SELECT unnest(range(0, date_sub('day', (SELECT end_at FROM period_bounds), max(invoice_date)) + 8, 7))
-FROM invoice_feed
+SELECT unnest(range(0, max(date_sub('day', end_at, invoice_date)) + 8, 7))
+FROM invoice_feed, period_bounds

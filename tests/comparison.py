@@ -31,6 +31,11 @@ def stated(folder: str | Path, name: str) -> pa.Table:
     return run_sql(folder, sql_for(name))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: Table, expected: Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows. Floating-point values may differ by ``tolerance``."""
     actual, expected = map(_as_arrow, (actual, expected))

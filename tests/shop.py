@@ -35,7 +35,7 @@ ALL_TABLES = {
         "l_returnflag": "string",
     },
 }
-ODD_IDS = ("", " ", "7", "07", "7 ", "7.0", 'a,"b"', "two\nlines", "cr\rlf\r\n", "back\\", "é", "ミ😀")
+ODD_IDS = ("", " ", "7", "07", "7 ", "7.0", 'a,"b"', "two\nlines", "cr\rlf\r\n", "b\\", "é", "ミ😀")
 
 EXPORT_TEXTS = (
     HEADER,
@@ -100,7 +100,8 @@ def awkward_shop(seed: int = 0) -> dict[str, list]:
     customers = [*ODD_IDS, *map(str, range(100, 160))]
     history = [line("1", "100", 0), line(None, "101", HISTORY_DAYS)]
     history += _lines(dice, customers, 400, range(1, HISTORY_DAYS))
-    later = _lines(dice, [*customers[::2], "new", "newer"], 90, range(100, HISTORY_DAYS + FEED_DAYS))
+    later_buyers = [*customers[::2], "new", "newer"]
+    later = _lines(dice, later_buyers, 90, range(100, HISTORY_DAYS + FEED_DAYS))
     return {
         "invoice_lines": history,
         "invoice_feed": _feed(dice, later + dice.sample(history, 30)),

@@ -65,9 +65,9 @@ def test_active_customers_are_exact_while_they_are_few(spark, awkward):
 
 def test_active_customers_beyond_the_sketch_ignore_repeats_and_order(spark):
     """Customer n buys once, on day 0, 1 or 300."""
+    delay = "make_dt_interval(array(0, 1, 300)[int(id % 3)])"
     lines = spark.range(150_000).selectExpr(
-        "string(id) AS customer_id",
-        "timestamp_ntz '2024-01-01' + make_dt_interval(array(0, 1, 300)[int(id % 3)]) AS invoice_date",
+        "string(id) AS customer_id", f"timestamp_ntz '2024-01-01' + {delay} AS invoice_date"
     )
     estimates = sketches.active_customers(lines)
     days = sorted(estimates.collect())
@@ -94,7 +94,8 @@ def test_scatter_sample_is_weighted_representative_and_repeatable(spark, medium)
         drawn = sample[sample.strategic_segment == segment]
         assert drawn.customer_id.nunique() == len(drawn) == min(500, len(members))
         assert drawn.sample_weight.sum() == pytest.approx(len(members))
-        assert (drawn.bgnbd_clv <= members.bgnbd_clv.median()).mean() == pytest.approx(0.5, abs=0.06)
+        lower_half = drawn.bgnbd_clv <= members.bgnbd_clv.median()
+        assert lower_half.mean() == pytest.approx(0.5, abs=0.06)
     again = charts.scatter_sample(spark.createDataFrame(everyone).repartition(7)).toPandas()
     assert set(again.customer_id) == set(sample.customer_id)
 
@@ -124,7 +125,8 @@ def test_value_intervals_cover_what_they_claim(spark):
         futures = live_out_futures(customer)
         assert found.bgnbd_clv == pytest.approx(futures.mean(), rel=0.05)
         assert found.chance_of_nothing == pytest.approx((futures == 0).mean(), abs=0.01)
-        for bound, level in ((found.clv_low, 0.05), (found.clv_median, 0.5), (found.clv_high, 0.95)):
+        bounds = {0.05: found.clv_low, 0.5: found.clv_median, 0.95: found.clv_high}
+        for level, bound in bounds.items():
             assert (futures < bound).mean() - 0.025 <= level <= (futures <= bound).mean() + 0.025
 
 

@@ -150,7 +150,8 @@ def test_backtest_sees_nothing_after_each_cutoff(spark, small):
         later = lines[lines.invoice_date.between(row.cutoff, until, inclusive="right")]
         actual = known.customer_id.map(later.groupby("customer_id").invoice_no.nunique()).fillna(0)
         predicted = by_hand.forecasts(model, known, row.horizon_days)
-        expected = (len(known), (actual - predicted).abs().mean(), np.corrcoef(actual, predicted)[0, 1])
+        correlation = np.corrcoef(actual, predicted)[0, 1]
+        expected = (len(known), (actual - predicted).abs().mean(), correlation)
         assert (row.customers, row.mae, row.correlation) == pytest.approx(expected)
 
 

@@ -62,7 +62,9 @@ def test_forecast_in_hard_cases(model, x, age, days):
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(
-    model=st.tuples(magnitudes(-2, 1.5), magnitudes(0.5, 3), magnitudes(-3, 2), magnitudes(-3, 2.5)),
+    model=st.tuples(
+        magnitudes(-2, 1.5), magnitudes(0.5, 3), magnitudes(-3, 2), magnitudes(-3, 2.5)
+    ),
     x=st.integers(0, 200),
     age=st.floats(0, 1000),
 )

@@ -8,10 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.catalog import COMMANDS
 from patronage.operators import skew
 from patronage.operators.timeline import as_of_join, running
-from patronage.plans.marketing import win_back_list
-from patronage.plans.preparation import match_cancellations
 from tests.comparison import assert_same_rows, stated
 from tests.shop import START
 
@@ -56,7 +55,10 @@ def test_as_of_join_looks_back_over_empty_blocks(spark, events):
     assert found.tolist() == expected.matched.tolist()
 
 
-@pytest.mark.parametrize("query", [match_cancellations, win_back_list])
-def test_same_result_when_the_keys_are_too_many_to_broadcast(spark, awkward, monkeypatch, query):
+@pytest.mark.parametrize(
+    "name", ["match_cancellations", "win_back_list", "product_margin_clv", "score_requests_job"]
+)
+def test_same_result_when_a_side_is_too_large_to_broadcast(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
-    assert_same_rows(query(spark, awkward), stated(awkward, query.__name__))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(COMMANDS[name](spark, awkward), stated(awkward, name))

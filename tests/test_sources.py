@@ -14,6 +14,7 @@ from patronage.sources.export_records import parse_records
 from patronage.sources.model_files import load_models, save_models
 from patronage.sources.output import Output
 from patronage.sources.readers import read_invoice_lines
+from patronage.sources.schemas import INVOICE_LINES
 from tests.comparison import assert_same_rows
 from tests.outages import outage_before_writing
 
@@ -52,7 +53,7 @@ def test_lines_from_orc_and_from_a_catalog_table(spark, lines, output):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_spreadsheet_export_needs_no_mapping(spark, tmp_path, line_end):
     path = tmp_path / "sales.csv"
-    path.write_bytes(f"{HEADER}5,6,12/1/2010 8:26,2.55,007\n6,,,1,\n".replace("\n", line_end).encode())
+    path.write_text(f"{HEADER}5,6,12/1/2010 8:26,2.55,007\n6,,,1,\n", newline=line_end)
     assert read_invoice_lines(spark, str(path)).collect() == [
         ("5", None, None, 6.0, datetime(2010, 12, 1, 8, 26), 2.55, "007", None),
         ("6", None, None, None, None, 1.0, None, None),
@@ -76,10 +77,7 @@ def test_missing_input_is_named(spark, tmp_path, name):
     [
         ({"invoice_no": "o_orderkey"}, "missing or unmapped: quantity"),
         ({"colour": "o_orderkey"}, "unknown columns: colour"),
-        (
-            dict.fromkeys(["invoice_no", "customer_id", "invoice_date", "quantity", "unit_price"], "x"),
-            "does not fit",
-        ),
+        (dict.fromkeys(INVOICE_LINES, "no_such_column"), "does not fit"),
     ],
 )
 def test_faulty_mapping_is_explained(spark, awkward, columns, message):
@@ -94,11 +92,8 @@ def test_faulty_mapping_is_explained(spark, awkward, columns, message):
         ("1,A,x,{},,1,7,", "ok", ["", '""', "-0", "007.50", '"3"']),
         ("1,A,x,{},,1,7,", "bad_number", ["+1", "1.", ".5", "1e3", " 1", "٣", '"1\n"', "Infinity"]),
         ("1,A,x,1,{},1,7,", "ok", ["2/29/2024 0:00", "03/07/2024 09:05", "2024-03-10 02:30:00"]),
-        (
-            "1,A,x,1,{},1,7,",
-            "bad_date",
-            ["2024-03-07", "2024-3-7 09:05:00", "2024-03-07 24:00:00", "2/29/2023 0:00", "3/7/24 9:05"],
-        ),
+        ("1,A,x,1,{},1,7,", "bad_date", ["2024-03-07", "2024-3-7 09:05:00", "2024-03-07 24:00:00"]),
+        ("1,A,x,1,{},1,7,", "bad_date", ["2/29/2023 0:00", "3/7/24 9:05"]),
         ("1,A,{},1,,1,7,", "ok", ['"' + 'a"",\n' * 200_000 + '"', '""""', "\\"]),
         ("1,A,{},1,,1,7,", "bad_shape", ['"a"b', ' "a"', '"a\\"b"', "a,b", "a\nb", '"' * 100_001]),
     ],
@@ -142,7 +137,8 @@ def test_batch_that_was_written_but_not_committed_is_never_seen(spark, output):
 
 
 def test_batch_table_is_found_again_by_a_session_with_another_catalog_and_width(spark, output):
-    BatchTable(output, "pairs", PAIRS, ["key"]).upsert("one", small_table(spark, [("a", 1), ("b", 1)], PAIRS))
+    first_rows = small_table(spark, [("a", 1), ("b", 1)], PAIRS)
+    BatchTable(output, "pairs", PAIRS, ["key"]).upsert("one", first_rows)
     for known in spark.sql("SHOW TABLES LIKE 'patronage_*'").collect():
         spark.sql(f"DROP TABLE {known.tableName}")
     other = spark.newSession()

@@ -6,9 +6,10 @@ import pytest
 
 from patronage.catalog import COMMANDS
 from patronage.statements import FILES
-from tests.comparison import assert_same_rows, stated
+from tests.comparison import assert_same_rows, plan_of, stated
 
 STATED = [name for name in COMMANDS if name in FILES]
+UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "collect_list")
 
 
 @pytest.fixture(scope="module", params=["small", "awkward", "uniform", "empty"])
@@ -27,7 +28,9 @@ def results(request, spark, folder):
 
 
 def _run(spark, name, folder):
-    return COMMANDS[name](spark, folder).toArrow()
+    result = COMMANDS[name](spark, folder)
+    assert not any(operator in plan_of(result) for operator in UNSCALABLE)
+    return result.toArrow()
 
 
 @pytest.mark.parametrize("name", STATED)

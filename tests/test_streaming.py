@@ -3,8 +3,8 @@
 import pytest
 
 from patronage.catalog import COMMANDS
-from patronage.streaming.forecast import stream_forecast_monitor
 from patronage.streaming.customers import stream_churn_alerts
+from patronage.streaming.forecast import stream_forecast_monitor
 from patronage.streaming.runner import Pace
 from patronage.streaming.sales import stream_clean_feed
 from tests.comparison import assert_same_rows, stated
@@ -67,9 +67,11 @@ def test_clean_feed_stores_each_line_once_across_restarts(spark, awkward, tmp_pa
 
 
 def test_alert_is_raised_as_others_buy_and_withdrawn_by_a_late_line(spark, tmp_path):
-    write_shop(tmp_path / "in", {"invoice_lines": [line(str(day), "ann", day) for day in range(20)]})
+    daily_purchases = [line(str(day), "ann", day) for day in range(20)]
+    write_shop(tmp_path / "in", {"invoice_lines": daily_purchases})
     post(tmp_path, 1, line(None, "bob", 60))
-    assert [row.customer_id for row in start(stream_churn_alerts, spark, tmp_path).collect()] == ["ann"]
+    (alert,) = start(stream_churn_alerts, spark, tmp_path).collect()
+    assert alert.customer_id == "ann"
     post(tmp_path, 2, line("late", "ann", 59))
     assert start(stream_churn_alerts, spark, tmp_path).collect() == []
 
