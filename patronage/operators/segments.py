@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import double, ordinal, share_of_report, total
+from patronage.functions.basics import constant_array, double, ordinal, share_of_report, total
 from patronage.operators.frames import complete
 from patronage.operators.historical import with_simple_clv
 from patronage.operators.quantiles import Levels, Quantiles, exact_quantiles
