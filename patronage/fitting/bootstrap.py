@@ -13,15 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.fitting.models import (
-    PURCHASE,
-    Estimation,
-    Family,
-    Fit,
-    fit_models,
-    fit_rows,
-    spend_family,
-)
+from patronage.fitting.estimation import Estimation, Fit, fit_rows
+from patronage.fitting.families import PURCHASE, Family, spend_family
+from patronage.fitting.models import fit_models
 from patronage.fitting.passes import memberships
 from patronage.fitting.studies import with_fitted_parameters
 from patronage.functions.basics import uniform_hash

@@ -1,90 +1,18 @@
 """Penalised maximum-likelihood fits of the purchase and spend models."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from patronage.errors import FitError
-from patronage.fitting.passes import influence, memberships, pilot_starts, sum_terms
-from patronage.kernels.likelihood import purchase_terms, spend_terms
-from patronage.kernels.objective import Problems
-from patronage.runtime import concurrently, materialise
-from patronage.settings import PENALIZER, Models, PurchaseModel, SpendModel
+from patronage.fitting.estimation import Estimation, Fit, fit_rows
+from patronage.fitting.families import PURCHASE, spend_family
+from patronage.runtime import concurrently
+from patronage.settings import PENALIZER, Models, SpendModel
 
 log = logging.getLogger(__name__)
 
-MAX_PASSES = 100
-SMALLEST_PARAMETER = 1e-100
-
-Model = PurchaseModel | SpendModel
-
-
-@dataclass(frozen=True)
-class Family:
-    """What is fitted, to whom, and how its parameters are penalised.
-
-    Attributes:
-        members, condition: The customers that take part, in words and in SQL.
-        features, requirement: The likelihood's input columns, and in SQL what they must satisfy.
-        features_repeat: Whether many customers have equal features, so that counting them pays.
-        scale, scaled: A SQL aggregate, and the parameter that the penalty sees divided by it.
-        at_least_one: A parameter that may not fall below 1.
-    """
-
-    name: str
-    model: type[Model]
-    likelihood: Callable[..., list[np.ndarray]]
-    members: str
-    condition: str
-    features: tuple[str, ...]
-    requirement: str
-    features_repeat: bool
-    scale: str
-    scaled: str | None = None
-    at_least_one: str | None = None
-
-
-PURCHASE = Family(
-    name="purchase",
-    model=PurchaseModel,
-    likelihood=purchase_terms,
-    members="customers",
-    condition="true",
-    features=("frequency", "recency", "t_days"),
-    requirement="frequency >= 0 AND frequency % 1 = 0 AND recency BETWEEN 0 AND t_days",
-    features_repeat=True,
-    scale="max(t_days)",
-    scaled="alpha",
-)
-SPEND = Family(
-    name="spend",
-    model=SpendModel,
-    likelihood=spend_terms,
-    members="repeat buyers",
-    condition="frequency > 0",
-    features=("frequency", "monetary"),
-    requirement="frequency % 1 = 0 AND monetary > 0 AND NOT isnan(monetary)",
-    features_repeat=False,
-    scale="sum(weight * monetary) / sum(weight)",
-)
-SCALED_SPEND = replace(SPEND, scaled="v", at_least_one="q")
-
-
-class Fit(NamedTuple):
-    """A fitted model. ``scale`` is its family's, and ``iterations`` counts passes over all rows."""
-
-    model: Model
-    objective: float
-    customers: int
-    scale: float
-    iterations: int
-
 
 class Fits(NamedTuple):
     """Both fits of one customer base."""
@@ -98,89 +26,6 @@ class Fits(NamedTuple):
         return Models(self.purchase.model, self.spend.model)
 
 
-class Estimation:
-    """One or more fits of a family, one per penalizer, that share their passes over ``rows``.
-
-    ``rows`` is the result of ``fit_rows``, or a cheap projection of stored rows with its columns.
-    """
-
-    def __init__(self, family: Family, rows: DataFrame, penalizers: Sequence[float]) -> None:
-        self._family = family
-        self._rows = rows.select("fit", "weights", *family.features)
-        self._customers, self._scales, self._influence = self._measure(len(penalizers))
-        names = np.array(family.model._fields)
-        self._units = np.where(names == family.scaled, self._scales[:, None], 1.0)
-        self._problems = Problems(
-            family.likelihood,
-            penalties=np.array(penalizers)[:, None] / self._units**2,
-            floor=np.where(names == family.at_least_one, 1.0, SMALLEST_PARAMETER),
-        )
-
-    def fit(
-        self, start: Model | None = None, on_step: Callable[[list[Model]], None] | None = None
-    ) -> list[Fit]:
-        """Run all fits to their minima. ``on_step`` is told the best models after each pass."""
-        if start:
-            starts = np.tile(start, (len(self._units), 1))
-        else:
-            starts = pilot_starts(self._rows, self._problems, self._units, self._influence)
-        summation = partial(sum_terms, self._rows, self._problems)
-        report = on_step and (lambda points: on_step(self._models(points)))
-        minima = self._problems.solve(summation, starts, MAX_PASSES, report)
-        if not minima.converged.all():
-            stuck = self._models(minima.points[~minima.converged])[0]
-            raise FitError(f"the fit did not converge in {MAX_PASSES} passes; it reached {stuck}")
-        details = (minima.values, self._customers.astype(int), self._scales, minima.evaluations)
-        return list(map(Fit, self._models(minima.points), *(part.tolist() for part in details)))
-
-    def standard_errors(self, model: Model) -> list[float | None]:
-        """Standard errors at the first fit's minimum; ``None`` unless that curves upwards."""
-        first, parameters = np.array([0]), np.array([model])
-        sums = sum_terms(self._rows, self._problems, first, parameters)
-        (hessian,) = self._problems.evaluate(first, parameters, sums)[2]
-        try:
-            root = np.linalg.inv(np.linalg.cholesky(self._customers[0] * hessian))
-        except np.linalg.LinAlgError:
-            return [None] * len(model)
-        return np.linalg.norm(root, axis=0).tolist()
-
-    def _measure(self, count: int) -> np.ndarray:
-        """Check the rows, and find each fit's number of customers, scale and total influence."""
-        family = self._family
-        faulty = F.expr(f"sum(weight) FILTER (WHERE ({family.requirement}) IS NOT TRUE) AS faulty")
-        figures = [F.sum("weight"), F.expr(family.scale), F.sum(influence())]
-        measured = sorted(memberships(self._rows).groupBy("fit").agg(faulty, *figures).collect())
-        if len(measured) < count:
-            raise FitError(f"there are no {family.members} to fit the {family.name} model to")
-        if broken := max(row.faulty or 0 for row in measured):
-            raise FitError(f"{broken} {family.members} do not satisfy {family.requirement}")
-        return np.array([row[2:] for row in measured], dtype=float).T
-
-    def _models(self, points: np.ndarray) -> list[Model]:
-        return [self._family.model(*point) for point in points.tolist()]
-
-
-def fit_rows(
-    summary: DataFrame, family: Family, fit: str = "0", weights: Sequence[str] = ("1",)
-) -> DataFrame:
-    """Store a family's members as weighted rows.
-
-    In SQL, ``fit`` numbers a customer's first fit, and ``weights`` says how often they count in it
-    and in each following one.
-    """
-    members = summary.where(family.condition).withColumn("fit", F.expr(fit))
-    keys, counts = ["fit", *family.features], list(map(F.expr, weights))
-    if family.features_repeat:
-        totals = F.array(*map(F.sum, counts)).alias("weights")
-        return materialise(members.groupBy(*keys).agg(totals))
-    return materialise(members.select(*keys, F.array(counts).alias("weights")))
-
-
-def spend_family(scaled: bool) -> Family:
-    """The plain spend fit, or the one that ignores the currency unit and keeps q at least 1."""
-    return SCALED_SPEND if scaled else SPEND
-
-
 def fit_purchase_model(summary: DataFrame, penalizer: float = PENALIZER) -> Fit:
     """Fit BG/NBD to all customers. The penalty sees alpha as a fraction of the longest history."""
     return Estimation(PURCHASE, fit_rows(summary, PURCHASE), [penalizer]).fit()[0]

@@ -9,11 +9,12 @@ numbered from 0, and the array ``weights`` says how often the row counts in its
 following one, so a row that serves a hundred fits is still stored and sent only once.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import constant_array, is_one_of
@@ -31,8 +32,8 @@ def memberships(rows: DataFrame) -> DataFrame:
     )
 
 
-def influence() -> Column:
-    """Roughly how much a membership matters to its fit: the number of purchases behind it."""
+def purchases() -> Column:
+    """The number of purchases behind a membership."""
     return F.expr("weight * (frequency + 1D)")
 
 
@@ -54,15 +55,18 @@ def sum_terms(
 
 
 def pilot_starts(
-    rows: DataFrame, problems: Problems, guesses: np.ndarray, total_influence: np.ndarray
+    rows: DataFrame, problems: Problems, guesses: np.ndarray, sizes: Sequence[Row]
 ) -> np.ndarray:
-    """Improve each fit's starting point on a weighted sample of about ``PILOT_ROWS`` of its rows.
+    """A starting point for each fit: its solution on a sample of about ``PILOT_ROWS`` of its rows.
 
     From there the search over all rows needs three or four passes instead of a dozen. The sample
-    decides only where that search begins.
+    decides only where that search begins. Half of it is drawn by each fit's ``customers`` and half
+    by its ``purchases``, as given in ``sizes``, so that it never misses a dominant account.
     """
-    rates = constant_array(PILOT_ROWS / total_influence, "double")[F.col("fit")]
-    chance = F.least(influence() * rates, F.lit(1.0))
+    totals = constant_array(map(Row.asDict, sizes), "struct<customers double, purchases double>")
+    own = F.get(totals, "fit")
+    share = (F.col("weight") / own["customers"] + purchases() / own["purchases"]) / 2
+    chance = F.least(share * PILOT_ROWS, F.lit(1.0))
     features = rows.columns[2:]
     sample = memberships(rows).where(F.rand(seed=0) < chance)
 
@@ -74,7 +78,7 @@ def pilot_starts(
         .groupBy("fit")
         .applyInArrow(solve, "fit long, start array<double>")
     )
-    starts = guesses.copy()
+    starts = guesses[:, 0].copy()
     for fit, start in pilots.collect():
         starts[fit] = start
     return starts

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronage.errors import FitError
-from patronage.fitting.models import PURCHASE, Estimation, Family, Fit, fit_rows
+from patronage.fitting.estimation import Estimation, Fit, fit_rows
+from patronage.fitting.families import PURCHASE, Family
 from patronage.functions.basics import Operand, constant_array
 from patronage.operators.periods import Periods
 from patronage.operators.scoring import with_purchase_forecast

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import stages
-from patronage.jobs.progress import handed_on_by, run_stages
+from patronage.jobs.progress import ValuationRun
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.output import Output
 
@@ -17,8 +17,9 @@ def full_valuation_run(
     not repeated. The result is the predictions file.
     """
     folder = Output(spark, output)
-    run_stages(source, settings, folder)
-    return stages.read_predictions(folder, handed_on_by("segments", folder))
+    run = ValuationRun(source, settings, folder)
+    run.advance()
+    return stages.read_predictions(folder, run.customers_after("segments"))
 
 
 def resume_valuation_run(
@@ -29,6 +30,6 @@ def resume_valuation_run(
     This rehearses recovery on real data. The result is the scorecard that the second start wrote.
     """
     folder = Output(spark, output)
-    run_stages(source, settings, folder, stop_after="fitted_models")
-    run_stages(source, settings, folder)
+    ValuationRun(source, settings, folder).advance(stop_after="fitted_models")
+    ValuationRun(source, settings, folder).advance()
     return folder.read_table("reports/segment_scorecard")

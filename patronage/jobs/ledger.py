@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import is_one_of
-from patronage.operators.summary import ORDER_KEY, sum_to_orders, totals_to_date
+from patronage.operators.totals import ORDER_KEY, sum_to_orders, totals_to_date
 from patronage.runtime import materialise
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output

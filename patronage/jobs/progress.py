@@ -15,56 +15,61 @@ from patronage.sources.output import Output
 log = logging.getLogger(__name__)
 
 STAGES = ("preparation", "simple_value", "fitted_models", "segments", "reports")
-PROGRESS_FILE = "_progress.json"
 
 
-def run_stages(
-    source: str, settings: Settings, output: Output, stop_after: str = STAGES[-1]
-) -> list[str]:
-    """Run the unfinished ``STAGES`` up to ``stop_after``, and return their names.
+class ValuationRun:
+    """One start of the valuation. Each stage reads the customer table that the last one stored.
 
-    A stage is recorded only once all its results are written, and records of other input or
-    settings are withdrawn before anything is overwritten.
+    A stage is recorded only once all its results are written, and a record of other input or
+    settings is withdrawn before anything is overwritten.
     """
-    spark, progress_path = output.spark, output.path(PROGRESS_FILE)
-    base, playbook = CustomerBase.read(spark, source, settings), read_playbook(spark, source)
-    fingerprint = input_fingerprint(spark, source, settings, "segment_playbook")
-    progress = storage.read_note(spark, progress_path)
-    if progress.get("fingerprint") != fingerprint:
-        progress = {"fingerprint": fingerprint, "finished": []}
-        storage.write_note(spark, progress_path, progress)
-
-    def simple_value(customers: DataFrame) -> DataFrame:
-        tiered = stages.value_by_history(customers, output, settings)
-        return tiered.withColumnRenamed("clv_segment", "simple_segment")
-
-    def segments(customers: DataFrame) -> DataFrame:
-        segmented = with_segment(customers)
-        stages.publish_segments(segmented, output, playbook)
-        return segmented
-
-    def reports(customers: DataFrame) -> None:
-        stages.publish_reports(customers, output, playbook)
-
-    work = {
-        "preparation": lambda _: stages.prepare(base, output),
-        "simple_value": simple_value,
-        "fitted_models": lambda customers: stages.value_by_models(customers, output, settings),
-        "segments": segments,
-        "reports": reports,
-    }
-    finished = progress["finished"]
-    pending = list(STAGES[len(finished) : STAGES.index(stop_after) + 1])
-    customers = handed_on_by(finished[-1], output) if finished and pending else None
-    for stage in pending:
-        log.info("stage %d of %d: %s", STAGES.index(stage) + 1, len(STAGES), stage)
-        if (result := work[stage](customers)) is not None:
-            customers = output.write_table(f"stages/{stage}", result)
-        finished.append(stage)
-        storage.write_note(spark, progress_path, progress)
-    return pending
-
-
-def handed_on_by(stage: str, output: Output) -> DataFrame:
-    """The customer table that a finished stage stored for the next."""
-    return output.read_table(f"stages/{stage}")
+
+    def __init__(self, source: str, settings: Settings, output: Output) -> None:
+        self._settings, self._output = settings, output
+        self._base = CustomerBase.read(output.spark, source, settings)
+        self._playbook = read_playbook(output.spark, source)
+        self._fingerprint = input_fingerprint(output.spark, source, settings, "segment_playbook")
+        self._record_path = output.path("_progress.json")
+
+    def advance(self, stop_after: str = STAGES[-1]) -> tuple[str, ...]:
+        """Run the unfinished ``STAGES`` up to ``stop_after``, and return their names."""
+        work = [self._prepare, self._value_by_history, self._fit, self._segment, self._publish]
+        record = storage.read_note(self._output.spark, self._record_path)
+        first = len(record["finished"]) if record.get("fingerprint") == self._fingerprint else 0
+        last = STAGES.index(stop_after)
+        self._record(first)
+        for number in range(first, last + 1):
+            log.info("stage %d of %d: %s", number + 1, len(STAGES), STAGES[number])
+            work[number]()
+            self._record(number + 1)
+        return STAGES[first : last + 1]
+
+    def customers_after(self, stage: str) -> DataFrame:
+        """The customer table that a finished stage stored for the next."""
+        return self._output.read_table(f"stages/{stage}")
+
+    def _record(self, finished: int) -> None:
+        record = {"fingerprint": self._fingerprint, "finished": STAGES[:finished]}
+        storage.write_note(self._output.spark, self._record_path, record)
+
+    def _store(self, stage: str, customers: DataFrame) -> DataFrame:
+        return self._output.write_table(f"stages/{stage}", customers)
+
+    def _prepare(self) -> None:
+        self._store("preparation", stages.prepare(self._base, self._output))
+
+    def _value_by_history(self) -> None:
+        summary = self.customers_after("preparation")
+        tiered = stages.value_by_history(summary, self._output, self._settings)
+        self._store("simple_value", tiered.withColumnRenamed("clv_segment", "simple_segment"))
+
+    def _fit(self) -> None:
+        valued = self.customers_after("simple_value")
+        self._store("fitted_models", stages.value_by_models(valued, self._output, self._settings))
+
+    def _segment(self) -> None:
+        segmented = self._store("segments", with_segment(self.customers_after("fitted_models")))
+        stages.publish_segments(segmented, self._output, self._playbook)
+
+    def _publish(self) -> None:
+        stages.publish_reports(self.customers_after("segments"), self._output, self._playbook)

@@ -4,18 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.fitting.models import (
-    PURCHASE,
-    Estimation,
-    Family,
-    Model,
-    fit_rows,
-    spend_family,
-    warn_without_mean,
-)
+from patronage.fitting.estimation import Estimation, fit_rows
+from patronage.fitting.families import PURCHASE, Family, Model, spend_family
+from patronage.fitting.models import warn_without_mean
 from patronage.jobs.stages import MODELS_FILE
 from patronage.operators.cleaning import without_redeliveries
-from patronage.operators.summary import latest_summary, totals_before_and_after
+from patronage.operators.summary import latest_summary
+from patronage.operators.totals import totals_before_and_after
 from patronage.plans.base import CustomerBase
 from patronage.runtime import concurrently, small_table
 from patronage.settings import DEFAULTS, Models, Settings

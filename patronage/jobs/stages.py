@@ -11,8 +11,9 @@ from patronage.functions.clock import date_of, instant
 from patronage.operators import charts, historical, scoring, segments
 from patronage.operators.periods import describe_periods
 from patronage.operators.quantiles import exact_quantiles
-from patronage.operators.summary import base_profile, period_totals, summarise_periods
+from patronage.operators.summary import base_profile, summarise_periods
 from patronage.operators.tiers import QUARTILES, tier_of, with_tier
+from patronage.operators.totals import period_totals
 from patronage.operators.validation import validation_metrics
 from patronage.plans.base import CustomerBase
 from patronage.runtime import concurrently, materialise, small_table

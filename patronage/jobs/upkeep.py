@@ -11,7 +11,8 @@ from patronage.operators.cleaning import without_redeliveries
 from patronage.operators.historical import with_simple_clv
 from patronage.operators.history import monthly_summaries
 from patronage.operators.segments import RFM_COLUMNS, with_both_values, with_segment
-from patronage.operators.summary import latest_summary, totals_before_and_after
+from patronage.operators.summary import latest_summary
+from patronage.operators.totals import totals_before_and_after
 from patronage.plans.base import CustomerBase
 from patronage.runtime import concurrently, materialise
 from patronage.settings import DEFAULTS, Settings

@@ -1,6 +1,6 @@
-"""Moves columns between Arrow batches and numpy."""
+"""Moves columns between Arrow batches and numpy, and finds the repeats within a batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,13 @@ def as_floats(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
 
 
+def distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without its repeated rows."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def per_distinct_row(formula: Callable[..., np.ndarray], columns: Sequence[pa.Array]) -> pa.Array:
     """Evaluate ``formula(*columns)`` once per distinct row; a row with a missing input gives null.
 

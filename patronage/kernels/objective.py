@@ -68,17 +68,21 @@ class Problems(NamedTuple):
         if np.ndim(sums):
             yield pa.record_batch({"fit": fits, "sums": list(sums)}).filter(sums[:, 0] > 0)
 
-    def solve_sample(self, starts: np.ndarray, sample: pa.Table) -> pa.Table:
-        """The task of one pilot: solve a single fit on a sample of its rows."""
+    def solve_sample(self, guesses: np.ndarray, sample: pa.Table) -> pa.Table:
+        """The task of one pilot: solve a fit on a sample from each guess, and keep the best."""
         fit = np.array([sample["fit"][0].as_py()])
-        alone = self._replace(penalties=self.penalties[fit])
         chunks = [chunk for batch in sample.to_batches() for chunk in _members(batch, fit)]
-        minima = alone.solve(
-            lambda _, parameters: sum(self._sums(parameters, *chunk) for chunk in chunks),
-            starts[fit],
-            PILOT_EVALUATIONS,
-        )
-        return pa.table({"fit": fit, "start": list(minima.points)}).filter(minima.converged)
+        (starts,) = guesses[fit]
+
+        def summation(_, points: np.ndarray) -> np.ndarray:
+            sums = [sum(self._sums(point[None], *chunk) for chunk in chunks) for point in points]
+            return np.vstack(sums)
+
+        attempts = self._replace(penalties=self.penalties[fit.repeat(len(starts))])
+        minima = attempts.solve(summation, starts, PILOT_EVALUATIONS)
+        best = np.where(minima.converged, minima.values, np.inf).argmin()
+        found = pa.table({"fit": fit, "start": [minima.points[best]]})
+        return found.filter(minima.converged[[best]])
 
     def _sums(self, parameters: np.ndarray, place: np.ndarray, weight: np.ndarray, *features):
         firsts = np.flatnonzero(np.diff(place, prepend=-1))

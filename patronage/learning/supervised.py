@@ -43,7 +43,8 @@ def repurchase_chances(summary: DataFrame, model: PurchaseModel, holdout_days: i
 def revenue_predictions(summary: DataFrame, model: PurchaseModel, holdout_days: int) -> DataFrame:
     """Add ``predicted_revenue``: the customer's run rate, times a multiple that is learned.
 
-    Learning the multiple rather than the amount lets small and huge accounts share one model.
+    Learning the multiple rather than the amount lets small and huge accounts share one model. It is
+    learned on a log scale, so the result is a typical revenue, whose sum falls short of the total.
     """
     purchases = (F.col("frequency") + model.r) / (F.col("t_days") + model.alpha) * holdout_days
     paced = summary.withColumn("run_rate", F.col("monetary") * purchases)

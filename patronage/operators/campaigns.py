@@ -10,8 +10,8 @@ from patronage.operators.periods import Periods
 from patronage.operators.ranking import with_position
 from patronage.operators.segments import AT_RISK, DORMANT
 from patronage.operators.skew import likely_partners
-from patronage.operators.summary import order_values
 from patronage.operators.timeline import as_of_join
+from patronage.operators.totals import order_values
 from patronage.settings import LIKELY_ALIVE, RESPONSE_DAYS, PurchaseModel
 
 IGNORED_ATTEMPTS = 2

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.basics import formula, nan_as_null, report_total
 from patronage.operators.skew import look_up
-from patronage.operators.summary import ORDER_KEY, order_values, summarise_orders
+from patronage.operators.summary import summarise_orders
 from patronage.operators.tiers import tier_summary
+from patronage.operators.totals import order_values
 from patronage.settings import DAYS_PER_YEAR, MIN_AGE_YEARS, STANDARD_TERMS, Terms
 
 SIMPLE_VALUES = ("age_years", "orders_per_year", "simple_clv", "simple_clv_npv")
@@ -50,7 +51,7 @@ def product_margin_clv(
     unit_costs = catalog.select("stock_code", nan_as_null("unit_cost").alias("unit_cost"))
     cost = formula("coalesce(quantity * unit_cost, order_revenue * {rest})", rest=1 - terms.margin)
     orders = order_values(
-        look_up(clean, unit_costs, ["stock_code"], *ORDER_KEY),
+        look_up(clean, unit_costs, ["stock_code"]),
         F.sum(cost).alias("goods_cost"),
         F.count_if(F.isnull("unit_cost")).alias("uncosted_lines"),
     )

@@ -16,8 +16,9 @@ from patronage.operators.occasions import purchase_occasions
 from patronage.operators.periods import Periods
 from patronage.operators.quantiles import exact_quantiles_by
 from patronage.operators.segments import MEDIANS, with_segment_at_medians
-from patronage.operators.summary import TOTALS, order_values, summarise_totals
+from patronage.operators.summary import summarise_totals
 from patronage.operators.timeline import running
+from patronage.operators.totals import TOTALS, order_values
 from patronage.runtime import materialise, small_table
 from patronage.settings import LIKELY_ALIVE, STANDARD_TERMS, PurchaseModel, Terms
 

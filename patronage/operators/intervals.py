@@ -43,7 +43,7 @@ def value_intervals(
         return F.when(F.col("buys") > 1 - level, value).otherwise(0.0)
 
     return (
-        look_up(stored, materialise(grids), cell, "customer_id")
+        look_up(stored, materialise(grids), cell)
         .withColumn("buys", F.col("prob_alive") * chance_if_alive(models.purchase, days))
         .select(
             "customer_id",

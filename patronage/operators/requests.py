@@ -55,7 +55,7 @@ def valid_models(models: DataFrame) -> DataFrame:
 
 def with_status(checked: DataFrame, models: DataFrame) -> DataFrame:
     """Add each request's model parameters and its ``status``: 'ok', or why it is rejected."""
-    with_model = look_up(checked, valid_models(models), ["model_id"], "request_id")
+    with_model = look_up(checked, valid_models(models), ["model_id"])
     status = (
         F.when(F.isnull("r"), "bad_model")
         .when(F.size("broken_rules") > 0, "bad_input")

@@ -106,7 +106,8 @@ def segment_scorecard(segmented: DataFrame) -> DataFrame:
         F.sum("bgnbd_clv").alias("total_clv"),
         F.avg("prob_alive").alias("avg_prob_alive"),
     )
-    return complete(totals, "strategic_segment", SEGMENTS, zero=["customers", "total_clv"]).select(
+    all_four = complete(totals, "strategic_segment", SEGMENTS, zero=["customers", "total_clv"])
+    return all_four.select(
         "strategic_segment",
         ordinal("strategic_segment", SEGMENTS).alias("segment_order"),
         "customers",
@@ -115,7 +116,7 @@ def segment_scorecard(segmented: DataFrame) -> DataFrame:
         "total_clv",
         share_of_report("total_clv").alias("share_of_portfolio"),
         "avg_prob_alive",
-    )
+    ).orderBy("segment_order")
 
 
 def segment_distribution(segmented: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import is_one_of
+from patronage.runtime import shuffle_partitions
 
 HOT_KEY_ROWS = 5_000
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_ROWS = 100_000
-SALTS = 64
 
 
 def has_hot_key(stored: DataFrame, keys: Sequence[str]) -> Column:
@@ -26,6 +26,28 @@ def has_hot_key(stored: DataFrame, keys: Sequence[str]) -> Column:
     return is_one_of(key_hash, [found for found, _ in hottest.take(MAX_HOT_KEYS)])
 
 
+def salted_join(stored: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An 'inner' or 'left' join to a table with one row per key, which divides the hot keys.
+
+    The rows of a hot key are salted with the number of the partition that they come from, which
+    divides even identical rows. Only that key's row of the table is repeated for each salt.
+    """
+    is_hot, parts = has_hot_key(stored, keys), 4 * shuffle_partitions(stored.sparkSession)
+    salt = F.spark_partition_id() % parts
+    salts = F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))
+    same_types = {key: F.col(key).try_cast(stored.schema[key].dataType) for key in keys}
+    repeated = table.withColumns(same_types).withColumn("salt", F.explode(salts))
+    divided = stored.withColumn("salt", F.when(is_hot, salt).otherwise(0))
+    return divided.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def look_up(stored: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table with one row per key: broadcast up to a counted limit, else salted."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return stored.join(F.broadcast(table), list(keys), "left")
+    return salted_join(stored, table, keys, "left")
+
+
 def likely_partners(df: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spare a shuffle the rows whose key is not in ``stored``, if that is small enough to send.
 
@@ -35,16 +57,3 @@ def likely_partners(df: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
         return df
     wanted = F.broadcast(stored.select(F.xxhash64(*keys).alias("key_hash")))
     return df.join(wanted, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
-
-
-def look_up(df: DataFrame, stored: DataFrame, keys: Sequence[str], *salt_by: str) -> DataFrame:
-    """Left-join a table with one row per key, where one key may be on most rows of ``df``.
-
-    The table is broadcast up to a counted limit. Beyond it, each key's rows are divided by the
-    columns ``salt_by``, and the table is repeated for each part.
-    """
-    if stored.count() <= MAX_BROADCAST_ROWS:
-        return df.join(F.broadcast(stored), list(keys), "left")
-    parts = df.withColumn("salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
-    repeated = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return parts.join(repeated.hint("merge"), [*keys, "salt"], "left").drop("salt")

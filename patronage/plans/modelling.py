@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.fitting import bootstrap, studies
-from patronage.fitting.models import PURCHASE, fit_purchase_model, fit_spend_model, spend_family
+from patronage.fitting.families import PURCHASE, spend_family
+from patronage.fitting.models import fit_purchase_model, fit_spend_model
 from patronage.operators.portfolio import with_home_country
 from patronage.plans.base import CustomerBase
 from patronage.runtime import materialise, small_table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import sketches
-from patronage.operators.summary import order_values
+from patronage.operators.totals import order_values
 from patronage.plans.base import CustomerBase
 from patronage.settings import DEFAULTS, Settings
 

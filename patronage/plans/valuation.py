@@ -7,8 +7,10 @@ from patronage.operators import historical, intervals, scoring
 from patronage.operators.cleaning import clean_lines, invoiced
 from patronage.operators.periods import find_periods
 from patronage.operators.quantiles import exact_quantiles
-from patronage.operators.summary import sum_to_orders, summarise_orders
+from patronage.operators.skew import salted_join
+from patronage.operators.summary import summarise_orders
 from patronage.operators.tiers import with_approximate_tier, with_tier
+from patronage.operators.totals import sum_to_orders
 from patronage.plans.base import CustomerBase
 from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, ColumnMapping, Settings
@@ -48,14 +50,8 @@ def mapped_source_clv(
     The keys name each table and the column that joins them. The joined rows become invoice lines
     through the mapping in the settings, or else through ``WAREHOUSE_MAPPING``.
     """
-    tables, keys = [], []
-    for name, _, key in (line_key.partition("."), order_key.partition(".")):
-        table = read_as_stored(spark, source, name)
-        if key not in table.columns:
-            raise InputError(f"the table {name} has no column {key}")
-        tables.append(table)
-        keys.append(table[key])
-    joined = tables[0].join(tables[1], keys[0] == keys[1])
+    order_lines, order_heads = (_keyed(spark, source, key) for key in (line_key, order_key))
+    joined = salted_join(order_lines, order_heads, ["join_key"], "inner")
     lines = as_invoice_lines(joined, settings.mapping or WAREHOUSE_MAPPING)
 
     # The split has to be known before the summary. Storing the orders spares a second join.
@@ -127,3 +123,11 @@ def customer_clv_intervals(
         "customer_id", "frequency", "t_days", "monetary", "prob_alive", "bgnbd_clv"
     )
     return intervals.value_intervals(valued, settings.models, settings.terms)
+
+
+def _keyed(spark: SparkSession, source: str, table_and_key: str) -> DataFrame:
+    name, _, key = table_and_key.partition(".")
+    table = read_as_stored(spark, source, name)
+    if key not in table.columns:
+        raise InputError(f"the table {name} has no column {key}")
+    return table.withColumn("join_key", table[key])

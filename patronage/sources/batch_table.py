@@ -2,11 +2,12 @@
 
 A batch is written to a partition of its own and becomes visible when its marker file appears, so a
 job that stops halfway leaves the table as it was. The table is bucketed: finding a key's latest
-row, or matching a batch against what is stored, shuffles none of the stored rows.
+row, or matching a batch against what is stored, shuffles none of the stored rows. Now and then the
+batches so far are rewritten as one snapshot, which bounds the number of files that a read opens.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -62,14 +63,11 @@ class BatchTable:
 
     def append(self, label: Label, rows: DataFrame) -> None:
         """Add a batch of rows, unless the table has that label already."""
-        if not self.has(label):
-            self._write(rows, "changes", str(label))
+        self._add(label, rows, compacted=self.rows)
 
     def upsert(self, label: Label, rows: DataFrame) -> None:
         """Add a batch whose rows supersede the stored rows with the same key."""
-        if len(self._live_versions()) >= BATCHES_PER_SNAPSHOT:
-            self._write(self.current(), "snapshot")
-        self.append(label, rows)
+        self._add(label, rows, compacted=self.current)
 
     def replace(self, label: Label, rows: DataFrame) -> None:
         """Add a batch that supersedes all stored rows."""
@@ -78,9 +76,8 @@ class BatchTable:
 
     def rows(self, label: Label | None = None) -> DataFrame:
         """Every row of the batch with that label, or of all batches."""
-        wanted = set(self.labels()) if label is None else {str(label)}
-        versions = [marker.version for marker in self._markers if marker.label in wanted]
-        return self._read(versions).drop("version")
+        labelled = [marker.version for marker in self._markers if marker.label == str(label)]
+        return self._read(self._live_versions() if label is None else labelled).drop("version")
 
     def current(self) -> DataFrame:
         """The latest row of each key."""
@@ -91,6 +88,13 @@ class BatchTable:
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.drop("version", "age")
 
+    def _add(self, label: Label, rows: DataFrame, compacted: Callable[[], DataFrame]) -> None:
+        if self.has(label):
+            return
+        if len(self._live_versions()) >= BATCHES_PER_SNAPSHOT:
+            self._write(compacted(), "snapshot")
+        self._write(rows, "changes", str(label))
+
     def _read_markers(self) -> list[_Marker]:
         names = storage.list_names(self._spark, f"{self._path}/_log")
         parts = (name.split("_", 2) for name in names)

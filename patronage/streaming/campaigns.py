@@ -15,7 +15,7 @@ from patronage.settings import RESPONSE_DAYS
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
 from patronage.sources.readers import read_stream
-from patronage.streaming.runner import CATCH_UP, Pace, for_each_batch, read_feed
+from patronage.streaming.runner import CATCH_UP, Pace, first_deliveries, for_each_batch, read_feed
 
 BLOCK_KEY = ["customer_id", "block"]
 
@@ -38,11 +38,8 @@ def stream_campaign_conversions(
     sales = invoiced(clean_lines(read_feed(spark, source, pace))).selectExpr(
         "customer_id", "invoice_date AS time", "line_id", "order_revenue"
     )
-    arrivals = (
-        contacts.dropna()
-        .unionByName(sales, allowMissingColumns=True)
-        .dropDuplicates(["contact_id", "line_id"])
-    )
+    both = contacts.dropna().unionByName(sales, allowMissingColumns=True)
+    arrivals = first_deliveries(both, "contact_id", "line_id")
     events = BatchTable(folder, "events", EVENTS, BLOCK_KEY)
     table = BatchTable(folder, "conversions", CONVERSIONS, ["contact_id"])
 

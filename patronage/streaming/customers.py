@@ -7,7 +7,8 @@ from patronage.functions.purchases import prob_alive
 from patronage.jobs.ledger import HISTORY, CustomerLedger
 from patronage.operators.cleaning import clean_lines, invoiced
 from patronage.operators.scoring import with_model_clv
-from patronage.operators.summary import ORDER_KEY, latest_summary, with_rfm
+from patronage.operators.summary import latest_summary, with_rfm
+from patronage.operators.totals import ORDER_KEY
 from patronage.plans.base import CustomerBase
 from patronage.settings import DEFAULTS, LIKELY_ALIVE, Settings
 from patronage.sources.batch_table import BatchTable

@@ -10,7 +10,8 @@ from patronage.operators.cleaning import clean_lines, invoiced
 from patronage.operators.occasions import purchase_times
 from patronage.operators.scoring import forecast_by_period
 from patronage.operators.segments import MEDIANS, with_both_values, with_segment
-from patronage.operators.summary import ORDER_KEY, customer_summary
+from patronage.operators.summary import customer_summary
+from patronage.operators.totals import ORDER_KEY
 from patronage.plans.base import CustomerBase
 from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, PurchaseModel, Settings

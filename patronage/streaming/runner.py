@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from patronage.kernels.batches import distinct_within_batches
 from patronage.runtime import shuffle_partitions
 from patronage.sources.output import Output
 from patronage.sources.readers import read_stream
@@ -36,9 +37,18 @@ def read_feed(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return read_stream(spark, source, "invoice_feed", pace.files_per_batch)
 
 
+def first_deliveries(stream: DataFrame, *ids: str) -> DataFrame:
+    """Drop the rows that repeat an earlier one, however late. Only the ``ids`` are kept as state.
+
+    A stream cannot combine rows before this shuffle, so tasks thin out copies first. One row that
+    is redelivered without end then does not swamp a single task.
+    """
+    return stream.mapInArrow(distinct_within_batches, stream.schema).dropDuplicates(list(ids))
+
+
 def each_line_once(lines: DataFrame, *columns: str) -> DataFrame:
-    """The named columns of each line's first delivery. Only its ``line_id`` is kept as state."""
-    return lines.select("line_id", *columns).dropDuplicates(["line_id"])
+    """The ``line_id`` and the named columns of each line's first delivery."""
+    return first_deliveries(lines.select("line_id", *columns), "line_id")
 
 
 def run_stream(writer: DataStreamWriter, output: Output, pace: Pace) -> None:

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from patronage.functions.basics import is_one_of, total
 from patronage.functions.clock import date_of, days
 from patronage.operators.cleaning import clean_lines, invoiced, is_clean, line_outcome, line_revenue
-from patronage.operators.summary import ORDER_KEY, sum_to_orders
+from patronage.operators.totals import ORDER_KEY, sum_to_orders
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
 from patronage.streaming.runner import (
     CATCH_UP,
     Pace,
     each_line_once,
+    first_deliveries,
     for_each_batch,
     read_feed,
     run_stream,
@@ -40,16 +41,12 @@ def stream_clean_feed(
 ) -> DataFrame:
     """Store each feed line once: priced if it is clean, else quarantined with a reason."""
     folder = Output(spark, output)
-    lines = (
-        read_feed(spark, source, pace)
-        .dropDuplicates(["line_id"])
-        .withColumns(
-            {
-                "order_revenue": line_revenue(),
-                "outcome": line_outcome(),
-                "shelf": F.when(is_clean(), "clean").otherwise("quarantine"),
-            }
-        )
+    lines = first_deliveries(read_feed(spark, source, pace), "line_id").withColumns(
+        {
+            "order_revenue": line_revenue(),
+            "outcome": line_outcome(),
+            "shelf": F.when(is_clean(), "clean").otherwise("quarantine"),
+        }
     )
     sink = lines.writeStream.format("parquet").partitionBy("shelf")
     run_stream(sink.option("path", folder.path("lines")), folder, pace)

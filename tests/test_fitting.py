@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.errors import FitError
-from patronage.fitting import bootstrap, models, passes, studies
+from patronage.fitting import bootstrap, estimation, passes, studies
 from patronage.fitting.models import fit_models, fit_purchase_model, fit_spend_model
 from patronage.operators.scoring import with_model_clv
 from patronage.plans import modelling
@@ -102,7 +102,7 @@ def test_unusable_customers_are_refused(summary, fit, spoil, message):
 
 def test_fit_that_does_not_converge_fails(summary, monkeypatch):
     monkeypatch.setattr(passes, "PILOT_ROWS", 15)
-    monkeypatch.setattr(models, "MAX_PASSES", 1)
+    monkeypatch.setattr(estimation, "MAX_PASSES", 1)
     with pytest.raises(FitError, match="did not converge"):
         fit_purchase_model(summary)
 

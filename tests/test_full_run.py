@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.jobs import stages
 from patronage.jobs.full_run import full_valuation_run, resume_valuation_run
-from patronage.jobs.progress import STAGES, run_stages
+from patronage.jobs.progress import ValuationRun
 from patronage.jobs.single_stage import (
     probabilistic_clv_job,
     publish_report_tables,
@@ -89,14 +89,14 @@ def test_resumed_run_fits_once_and_ends_like_an_unbroken_one(
     scorecard = resume_valuation_run(spark, awkward)
     assert len(fits) == 1
     assert_same_rows(scorecard, finished.read_table("reports/segment_scorecard"), tolerance=1e-6)
-    assert run_stages(awkward, DEFAULTS, finished) == []
+    assert ValuationRun(awkward, DEFAULTS, finished).advance() == ()
 
 
 def test_only_finished_stages_of_the_same_input_and_settings_are_kept(spark, awkward, tmp_path):
     source, output = shutil.copytree(awkward, tmp_path / "in"), Output(spark, str(tmp_path / "out"))
 
     def start(settings: Settings = DEFAULTS) -> list[str]:
-        return run_stages(str(source), settings, output, stop_after=STAGES[1])
+        return list(ValuationRun(str(source), settings, output).advance("simple_value"))
 
     with outage_before_writing("simple_value.txt"):
         start()

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from patronage.errors import FitError
-from patronage.fitting import models, passes
+from patronage.fitting import estimation, passes
 from patronage.jobs.intake import cleaning_audit, ingest_invoice_export, temporal_split
 from patronage.jobs.refit import refit_with_feed
 from patronage.jobs.requests import check_model_inputs, score_requests_job
@@ -122,11 +122,11 @@ def test_refit_keeps_the_models_in_use_until_it_converges_and_resumes(
     shutil.copy(f"{small}/invoice_feed.parquet", source / "invoice_feed.parquet")
     with monkeypatch.context() as patch, pytest.raises(FitError):
         patch.setattr(passes, "PILOT_ROWS", 15)
-        patch.setattr(models, "MAX_PASSES", 2)
+        patch.setattr(estimation, "MAX_PASSES", 2)
         refit_with_feed(spark, str(source), output=output)
     assert in_use() == old
 
-    monkeypatch.setattr(models, "pilot_starts", lambda *_: pytest.fail("started from nothing"))
+    monkeypatch.setattr(estimation, "pilot_starts", lambda *_: pytest.fail("started from nothing"))
     moves = refit_with_feed(spark, str(source), output=output).toPandas()
     assert in_use()["as_of"] > old["as_of"]
     assert list(in_use()["parameters"].values()) == moves.new_value.tolist()

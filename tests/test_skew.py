@@ -55,6 +55,13 @@ def test_as_of_join_looks_back_over_empty_blocks(spark, events):
     assert found.tolist() == expected.matched.tolist()
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_loses_and_doubles_nothing(spark, how):
+    facts = spark.range(ROWS).selectExpr("id", "if(id % 2 = 0, 7, nullif(id % 999, 5)) AS key")
+    table = spark.range(0, 999, 7).selectExpr("int(id) AS key", "-id AS detail")
+    assert_same_rows(skew.salted_join(facts, table, ["key"], how), facts.join(table, "key", how))
+
+
 @pytest.mark.parametrize(
     "name", ["match_cancellations", "win_back_list", "product_margin_clv", "score_requests_job"]
 )

@@ -127,6 +127,15 @@ def test_batch_table_takes_each_batch_once_and_compacts(spark, output, monkeypat
     assert_same_rows(reopened.current(), small_table(spark, [("a", 3), ("b", 2), (None, 2)], PAIRS))
 
 
+def test_appended_rows_all_survive_compaction(spark, output, monkeypatch):
+    monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 2)
+    table = BatchTable(output, "pairs", PAIRS, ["key"])
+    for batch in range(4):
+        table.append(batch, small_table(spark, [("a", batch)], PAIRS))
+    assert sorted(row.value for row in table.rows().collect()) == [0, 1, 2, 3]
+    assert table.rows(0).collect() == [("a", 0)]
+
+
 def test_batch_that_was_written_but_not_committed_is_never_seen(spark, output):
     with outage_before_writing("changes_one"):
         BatchTable(output, "pairs", PAIRS).append("one", small_table(spark, [("a", 1)], PAIRS))
