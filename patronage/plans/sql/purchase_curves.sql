@@ -1,12 +1,13 @@
 -- An active customer's expected purchases, from Euler's form of the hypergeometric series.
--- Where the formula is 0/0, its limit is the mean of two values of a on either side.
+-- Where the formula is 0/0, its limit is interpolated from two values of a on either side.
 -- with: forecast_points
 WITH nudged AS (
     SELECT
         *,
-        unnest(if(a = 1 OR a + b + frequency = 1, [a - 1e-5, a + 1e-5], [a])) AS near_a,
+        a + unnest(if(is_limit, [-2, -1, 1, 2], [0])) / 1000 AS near_a,
+        unnest(if(is_limit, [-1, 4, 4, -1], [6])) / 6 AS weight,
         days / (alpha + t_days + days) AS z
-    FROM forecast_points
+    FROM (SELECT *, a = 1 OR a + b + frequency = 1 AS is_limit FROM forecast_points)
 ),
 series AS (
     SELECT
@@ -21,7 +22,8 @@ series AS (
 )
 SELECT
     r, alpha, a, b, frequency, t_days, days,
-    avg((near_a + b + frequency - 1) / (near_a - 1) * (1 - pow(1 - z, near_a - 1) * total))
-        AS purchases
+    sum(
+        weight * (near_a + b + frequency - 1) / (near_a - 1) * (1 - pow(1 - z, near_a - 1) * total)
+    ) AS purchases
 FROM series
 GROUP BY ALL

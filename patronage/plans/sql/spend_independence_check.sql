@@ -4,9 +4,9 @@ WITH ranked AS (
         frequency, monetary,
         rank() OVER (ORDER BY frequency) + (count(*) OVER (PARTITION BY frequency) - 1) / 2
             AS frequency_rank,
-        rank() OVER (ORDER BY monetary) + (count(*) OVER (PARTITION BY monetary) - 1) / 2
+        rank() OVER (ORDER BY on_paper) + (count(*) OVER (PARTITION BY on_paper) - 1) / 2
             AS monetary_rank
-    FROM summaries
+    FROM (SELECT *, monetary::DECIMAL(38, 9) AS on_paper FROM summaries)
     WHERE frequency > 0
 )
 SELECT

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.functions.basics import without_noise
 from patronage.operators import validation
 from patronage.operators.ranking import correlations
 from patronage.operators.segments import MEDIANS
@@ -68,8 +69,8 @@ def spend_independence_check(
 ) -> DataFrame:
     """The correlation of frequency and order value, which the spend model assumes to be 0."""
     customers = CustomerBase.read(spark, source, settings).stored("customer_id", *SPEND_FIGURES)
-    found = correlations(repeat_buyers(customers), *SPEND_FIGURES)
-    return found.withColumnRenamed("customers", "repeat_buyers")
+    buyers = repeat_buyers(customers).withColumn("monetary", without_noise("monetary"))
+    return correlations(buyers, *SPEND_FIGURES).withColumnRenamed("customers", "repeat_buyers")
 
 
 def spend_validation(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
