@@ -28,6 +28,11 @@ def just_before(time: ColumnOrName) -> Column:
     return column(time) - F.expr("INTERVAL 1 MICROSECOND")
 
 
+def mirrored(time: str) -> Column:
+    """A time that runs backwards, so that looking back from it is looking ahead."""
+    return F.expr(f"TIMESTAMP_NTZ '5000-01-01' + (TIMESTAMP_NTZ '5000-01-01' - {time})")
+
+
 def period_number(origin: Column, time: ColumnOrName, length_days: int) -> Column:
     """Which period after ``origin`` a later time is in, from 1. A period includes its end."""
     return (F.floor(elapsed_days(origin, just_before(time)) / length_days) + 1).cast("int")

@@ -9,9 +9,10 @@ from patronage.functions.purchases import silence_until
 from patronage.operators.periods import Periods
 from patronage.operators.ranking import with_position
 from patronage.operators.segments import AT_RISK, DORMANT
-from patronage.operators.skew import likely_partners
+from patronage.operators.skew import likely_partners, salted_join
 from patronage.operators.timeline import as_of_join
 from patronage.operators.totals import order_values
+from patronage.runtime import materialise
 from patronage.settings import LIKELY_ALIVE, RESPONSE_DAYS, PurchaseModel
 
 IGNORED_ATTEMPTS = 2
@@ -79,19 +80,16 @@ def dormant_suppression(
 ) -> DataFrame:
     """The Dormant customers, with the holdout's attempts to reach them and whether to stop."""
     latest = clean.groupBy("customer_id").agg(F.max("invoice_date").alias("latest_purchase"))
-    attempts = (
-        contacts.where(periods.in_holdout("sent_at"))
-        .groupBy("customer_id", "sent_at")
-        .agg(F.count_distinct("contact_id").alias("sent"))
-    )
-    unanswered = total(F.when(F.col("sent_at") > F.col("latest_purchase"), F.col("sent")))
+    members = segmented.where(F.col("strategic_segment") == DORMANT)
+    dormant = materialise(latest.join(members, "customer_id", "left_semi"))
+    sent = contacts.where(periods.in_holdout("sent_at")).drop("channel", "contact_cost")
+    attempts = salted_join(sent, dormant, ["customer_id"], "inner").distinct()
+    unanswered = F.count_if(F.col("sent_at") > F.col("latest_purchase"))
     return (
-        segmented.where(F.col("strategic_segment") == DORMANT)
-        .join(latest, "customer_id")
-        .join(attempts, "customer_id", "left")
+        dormant.unionByName(attempts, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
-            total("sent").alias("attempts"),
+            F.count("contact_id").alias("attempts"),
             F.max("latest_purchase").alias("latest_purchase"),
             unanswered.alias("unanswered"),
             (unanswered >= IGNORED_ATTEMPTS).alias("suppress"),

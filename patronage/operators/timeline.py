@@ -1,7 +1,7 @@
 """Running totals, as-of joins and look-ahead sums that hold up when one key has most of the rows.
 
-A window over a customer would give the largest account to one task. Here rows are first reduced to
-one per key and instant, and a window over a large key covers only one block of the calendar.
+A window over a customer would give the largest account to one task. Here a window over a large key
+covers only one hour of it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from patronage.functions.clock import days, hour_number, time_block
+from patronage.functions.clock import days, hour_number, mirrored, time_block
 from patronage.operators.skew import has_hot_key
 from patronage.runtime import materialise
 
@@ -67,36 +67,27 @@ def as_of_join(
 def sales_within(starts: DataFrame, sales: DataFrame, start: str, length_days: int) -> DataFrame:
     """Each customer's sales from a ``start`` time through ``length_days`` later, both included.
 
-    ``sales`` has ``customer_id``, ``invoice_date`` and ``revenue``. The result has a row per
-    customer and start that some sale follows, with ``first_purchase_at`` and ``revenue``. Blocks
-    are as long as the span, so a span is the tail of one block plus the head of the next, and two
-    running sums answer all spans without pairing any start with any sale.
+    ``sales`` has ``customer_id``, ``invoice_date`` and ``revenue``. The rows of ``starts`` are
+    distinct; those that a sale follows come back with ``first_purchase_at`` and ``revenue``. In
+    blocks as long as the span, a span is the tail of one block plus the head of the next. Running
+    sums in both directions thus answer all spans without pairing any start with any sale.
     """
-    edges = F.array(
-        F.struct(F.lit(True).alias("opens"), F.col(start).alias("time")),
-        F.struct(F.lit(False).alias("opens"), (F.col(start) + days(length_days)).alias("time")),
+    is_tail = F.explode(F.lit([True, False])).alias("is_tail")
+    edge = F.when(F.col("is_tail"), F.col(start)).otherwise(F.col(start) + days(length_days))
+    edges = starts.select("*", is_tail).withColumn("time", edge)
+    amounts = sales.select("*", is_tail, F.col("invoice_date").alias("time"))
+    events = edges.unionByName(amounts, allowMissingColumns=True).withColumns(
+        {
+            "span_block": time_block("time", length_days),
+            "time": F.when(F.col("is_tail"), mirrored("time")).otherwise(F.col("time")),
+        }
     )
-    spans = starts.select("customer_id", start).distinct().select("*", F.inline(edges))
-    instants = (
-        sales.groupBy("customer_id", "invoice_date")
-        .agg(F.sum("revenue").alias("revenue"))
-        .withColumn("time", F.col("invoice_date"))
-    )
-    block = Window.partitionBy("customer_id", "block")
-
-    def inside_span(aggregate: Column) -> Column:
-        tail, head = block.orderBy(F.desc("time")), block.orderBy("time")
-        return F.when(F.col("opens"), aggregate.over(tail)).otherwise(aggregate.over(head))
-
+    keys = ["customer_id", "span_block", "is_tail"]
     return (
-        spans.unionByName(instants, allowMissingColumns=True)
-        .withColumn("block", time_block("time", length_days))
-        .withColumns(
-            {"earliest": inside_span(F.min("invoice_date")), "part": inside_span(F.sum("revenue"))}
-        )
-        .where(F.isnotnull(start) & F.isnotnull("earliest"))
-        .groupBy("customer_id", start)
-        .agg(F.min("earliest").alias("first_purchase_at"), F.sum("part").alias("revenue"))
+        running(events, keys, "time", {"invoice_date": F.min, "revenue": F.sum})
+        .where(F.isnotnull(start) & F.isnotnull("invoice_date"))
+        .groupBy(*starts.columns)
+        .agg(F.min("invoice_date").alias("first_purchase_at"), F.sum("revenue").alias("revenue"))
     )
 
 

@@ -1,15 +1,16 @@
 """Which marketing contacts a purchase follows, as both kinds of event arrive in any order.
 
 A stream-to-stream join would pair every contact with every line of the customer's next two weeks,
-and keep all of a large account in one task. Here both streams feed one table of events, laid out by
-customer and block of the calendar, and a micro-batch reopens only the blocks around its own events.
+and keep all of a large account in one task. Here both streams feed one table of events, and a
+micro-batch looks again at only the contacts that its own events can affect.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.clock import time_block
+from patronage.functions.clock import days, instant
 from patronage.operators.cleaning import clean_lines, invoiced
+from patronage.operators.skew import likely_partners
 from patronage.operators.timeline import sales_within
 from patronage.settings import RESPONSE_DAYS
 from patronage.sources.batch_table import BatchTable
@@ -17,10 +18,8 @@ from patronage.sources.output import Output
 from patronage.sources.readers import read_stream
 from patronage.streaming.runner import CATCH_UP, Pace, first_deliveries, for_each_batch, read_feed
 
-BLOCK_KEY = ["customer_id", "block"]
-
 # A contact has a ``contact_id``. A customer's sales at one instant have ``revenue`` instead.
-EVENTS = "customer_id string, block bigint, time timestamp_ntz, contact_id bigint, revenue double"
+EVENTS = "customer_id string, time timestamp_ntz, contact_id bigint, revenue double"
 CONVERSIONS = (
     "contact_id bigint, customer_id string, sent_at timestamp_ntz, "
     "first_purchase_at timestamp_ntz, revenue double"
@@ -40,15 +39,12 @@ def stream_campaign_conversions(
     )
     both = contacts.dropna().unionByName(sales, allowMissingColumns=True)
     arrivals = first_deliveries(both, "contact_id", "line_id")
-    events = BatchTable(folder, "events", EVENTS, BLOCK_KEY)
+    events = BatchTable(folder, "events", EVENTS)
     table = BatchTable(folder, "conversions", CONVERSIONS, ["contact_id"])
 
     def update(rows: DataFrame, batch: int) -> None:
-        new_events = rows.groupBy("customer_id", "time", "contact_id").agg(
-            time_block("time", RESPONSE_DAYS).alias("block"),
-            F.sum("order_revenue").alias("revenue"),
-        )
-        events.append(batch, new_events)
+        same_event = rows.groupBy("customer_id", "time", "contact_id")
+        events.append(batch, same_event.agg(F.sum("order_revenue").alias("revenue")))
         table.upsert(batch, _conversions_around(events.rows(batch), events.rows()))
 
     for_each_batch(arrivals, folder, pace, update, events.has)
@@ -56,15 +52,10 @@ def stream_campaign_conversions(
 
 
 def _conversions_around(new_events: DataFrame, events: DataFrame) -> DataFrame:
-    """The conversions that new events can change: of contacts in their block or the one before."""
-
-    def nearby(*offsets: int) -> DataFrame:
-        blocks = F.explode(F.array(*(F.col("block") + offset for offset in offsets)))
-        wanted = new_events.select(*BLOCK_KEY).distinct().withColumn("block", blocks)
-        return events.join(wanted, BLOCK_KEY, "left_semi")
-
-    contacts = nearby(-1, 0).where("contact_id IS NOT NULL")
-    contacts = contacts.selectExpr("contact_id", "customer_id", "time AS sent_at")
-    sales = nearby(-1, 0, 1).where("contact_id IS NULL").withColumnRenamed("time", "invoice_date")
-    followed = sales_within(contacts, sales, "sent_at", RESPONSE_DAYS)
-    return contacts.join(followed, ["customer_id", "sent_at"])
+    """The conversions of the customers with new events, from two weeks before the earliest on."""
+    (earliest,) = new_events.agg(F.min("time")).first()
+    recent = events.where(F.col("time") >= instant(earliest) - days(RESPONSE_DAYS))
+    affected = likely_partners(recent, new_events, ["customer_id"])
+    contacts = affected.selectExpr("contact_id", "customer_id", "time AS sent_at").dropna()
+    sales = affected.selectExpr("customer_id", "time AS invoice_date", "revenue").dropna()
+    return sales_within(contacts, sales, "sent_at", RESPONSE_DAYS)

@@ -63,9 +63,22 @@ def test_salted_join_loses_and_doubles_nothing(spark, how):
 
 
 @pytest.mark.parametrize(
-    "name", ["match_cancellations", "win_back_list", "product_margin_clv", "score_requests_job"]
+    "name",
+    [
+        "campaign_attribution",
+        "dormant_suppression",
+        "mapped_source_clv",
+        "match_cancellations",
+        "prob_alive_history",
+        "product_margin_clv",
+        "score_requests_job",
+        "stream_campaign_conversions",
+        "win_back_list",
+    ],
 )
-def test_same_result_when_a_side_is_too_large_to_broadcast(spark, awkward, monkeypatch, name):
+def test_same_result_when_keys_are_hot_and_nothing_is_broadcast(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     assert_same_rows(COMMANDS[name](spark, awkward), stated(awkward, name))
