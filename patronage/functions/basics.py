@@ -71,16 +71,20 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
+def weighted_mean(value: str, weight: str) -> Column:
     """The mean of rows that each stand for ``weight`` customers."""
-    return F.try_divide(F.sum(column(value) * column(weight)), F.sum(weight))
+    return formula("try_divide(sum({value} * {weight}), sum({weight}))", value=value, weight=weight)
 
 
-def correlation(first: ColumnOrName, second: ColumnOrName) -> Column:
+def correlation(first: str, second: str) -> Column:
     """Pearson's correlation; null when either measure is constant."""
-    both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
-    spreads = F.stddev_pop(first) * F.stddev_pop(second)
-    return F.when(both_vary, F.try_divide(F.covar_pop(first, second), spreads))
+    return formula(
+        """CASE WHEN min({x}) < max({x}) AND min({y}) < max({y})
+            THEN try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))
+        END""",
+        x=first,
+        y=second,
+    )
 
 
 def report_total(name: str) -> Column:

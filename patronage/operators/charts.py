@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import correlation, double, total
+from patronage.operators.histograms import equal_width_histogram
 from patronage.operators.quantiles import exact_quantiles
 from patronage.operators.segments import with_segment_at, with_segment_details
 from patronage.operators.summary import frequency_group
-from patronage.runtime import small_table
 from patronage.settings import DAYS_PER_MONTH, OUTLIER_LEVEL
 
 # Bin counts: value in the report and on the dashboard, then chance of being active.
@@ -19,48 +19,6 @@ VALUE_BINS = (50, 40)
 BASE_BINS, SEGMENT_BINS = 40, 30
 
 
-def equal_width_histogram(stored: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Bin ``value`` for each of a few populations, given by ``by`` and a ``bin_count`` column.
-
-    Bins run from a population's smallest to its largest value, or half a unit to either side if
-    those are equal. They include their lower edge, the last also its upper, and empty ones stay.
-    """
-    keys = [*by, "bin_count"]
-    smallest, largest = F.min(value), F.max(value)
-    padding = F.when(smallest == largest, 0.5).otherwise(0.0)
-    ranges = stored.groupBy(*keys).agg(
-        (smallest - padding).alias("low"), (largest + padding).alias("high")
-    )
-    ranges = small_table(stored.sparkSession, ranges.collect(), ranges.schema.toDDL())
-
-    observed, low, high, bins = F.col(value), F.col("low"), F.col("high"), F.col("bin_count")
-
-    def upper_edge(bin_no: Column) -> Column:
-        return F.when(bin_no == bins, high).otherwise(low + bin_no * ((high - low) / bins))
-
-    # Division can land a value one bin off, so the guess is checked against the published edges.
-    guess = F.least(F.floor(F.try_divide(observed - low, high - low) * bins).cast("int") + 1, bins)
-    bin_no = (
-        F.when(observed < upper_edge(guess - 1), guess - 1)
-        .when((observed >= upper_edge(guess)) & (guess < bins), guess + 1)
-        .otherwise(guess)
-    )
-    members = stored.join(F.broadcast(ranges), keys).select(
-        *ranges.columns, bin_no.alias("bin_no"), value
-    )
-    all_bins = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), bins)))
-    return (
-        members.unionByName(all_bins, allowMissingColumns=True)
-        .groupBy(*all_bins.columns)
-        .agg(
-            upper_edge(F.col("bin_no") - 1).alias("bin_low"),
-            upper_edge(F.col("bin_no")).alias("bin_high"),
-            F.count(value).alias("customers"),
-        )
-        .drop("low", "high")
-    )
-
-
 def clv_histogram(stored: DataFrame, bin_counts: Sequence[int] = VALUE_BINS) -> DataFrame:
     """Model value without its upper tail, binned; the mean and median markers count everyone."""
     median, cap = exact_quantiles(stored, {"bgnbd_clv": [0.5, OUTLIER_LEVEL]})["bgnbd_clv"]
@@ -208,12 +166,11 @@ def top_customers(segmented: DataFrame, count: int = 20, on_dashboard: int = 10)
 
 def dashboard_kpis(scored: DataFrame) -> DataFrame:
     """One row with the dashboard's key figures, from scored customers and their holdout counts."""
-    actual, predicted = F.col("actual_future_purchases"), F.col("predicted_purchases")
     return scored.agg(
         F.count("*").alias("customers"),
         F.avg("bgnbd_clv").alias("avg_clv"),
         total("bgnbd_clv").alias("portfolio_clv"),
         F.avg("prob_alive").alias("avg_prob_alive"),
-        F.avg(F.abs(actual - predicted)).alias("mae"),
-        correlation(actual, predicted).alias("correlation"),
+        F.expr("avg(abs(actual_future_purchases - predicted_purchases)) AS mae"),
+        correlation("actual_future_purchases", "predicted_purchases").alias("correlation"),
     )

@@ -50,7 +50,7 @@ def compare_purchase_models(summary: DataFrame, models: DataFrame, holdout_days:
     """
     figures = ["frequency", "t_days", "recency", "actual_future_purchases"]
     cells = spread(summary.groupBy(*figures).agg(F.count("*").alias("weight")), *figures[:2])
-    model, error = ROW_MODELS.purchase, F.expr("actual_future_purchases - predicted")
+    model, error = ROW_MODELS.purchase, "actual_future_purchases - predicted"
     valid = models.where(is_positive(*model)).select("model_id", *model)
     scores = {"fit": log_likelihood(model), "predicted": expected_purchases(model, holdout_days)}
 
@@ -63,8 +63,8 @@ def compare_purchase_models(summary: DataFrame, models: DataFrame, holdout_days:
             .agg(
                 weighted_mean("fit", "weight").alias("mean_log_likelihood"),
                 weighted_mean("predicted", "weight").alias("pred_mean"),
-                weighted_mean(F.abs(error), "weight").alias("mae"),
-                F.sqrt(weighted_mean(error * error, "weight")).alias("rmse"),
+                weighted_mean(f"abs({error})", "weight").alias("mae"),
+                F.sqrt(weighted_mean(f"pow({error}, 2)", "weight")).alias("rmse"),
             )
         )
 

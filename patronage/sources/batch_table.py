@@ -13,12 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.errors import InputError
 from patronage.functions.basics import is_one_of
 from patronage.runtime import shuffle_partitions
 from patronage.sources import storage
 from patronage.sources.output import Output
 
 BATCHES_PER_SNAPSHOT = 32
+LAYOUT_FILE = "_layout.json"
 
 Label = str | int
 
@@ -50,9 +52,16 @@ class BatchTable:
         self._path = storage.qualified(output.spark, output.path(name))
         self._key = list(key)
         self._markers = self._read_markers()
-        self._buckets = self._bucket_count()
+        self._buckets = self._bucket_count({"ddl": ddl, "key": self._key, "split_by": split_by})
         self._name = self._register(ddl, split_by)
 
+    @classmethod
+    def open(cls, output: Output, name: str) -> "BatchTable":
+        """A table that a job has created, as it stands now."""
+        if not (layout := storage.read_note(output.spark, output.path(f"{name}/{LAYOUT_FILE}"))):
+            raise InputError(f"{output.folder} has no table {name}")
+        return cls(output, name, **layout["definition"])
+
     def labels(self) -> list[str]:
         """The batches taken so far, oldest first."""
         return [marker.label for marker in self._markers if marker.label]
@@ -104,11 +113,11 @@ class BatchTable:
         storage.write_text(self._spark, f"{self._path}/_log/{version:09d}_{kind}_{label}")
         self._markers.append(_Marker(version, kind, label))
 
-    def _bucket_count(self) -> int:
+    def _bucket_count(self, definition: dict) -> int:
         """The shuffle width at creation, remembered for sessions that use another."""
-        path = f"{self._path}/_layout.json"
+        path = f"{self._path}/{LAYOUT_FILE}"
         if not (layout := storage.read_note(self._spark, path)):
-            layout = {"buckets": shuffle_partitions(self._spark)}
+            layout = {"definition": definition, "buckets": shuffle_partitions(self._spark)}
             storage.write_note(self._spark, path, layout)
         return layout["buckets"]
 

@@ -19,6 +19,8 @@ from patronage.jobs.upkeep import (
     upsert_customer_summary,
 )
 from patronage.settings import Settings, Terms
+from patronage.sources.batch_table import BatchTable
+from patronage.sources.output import Output
 from tests import by_hand
 from tests.comparison import assert_same_rows, stated
 from tests.outages import outage_before_writing
@@ -102,6 +104,9 @@ def test_upsert_survives_stops_and_repeats_without_the_history(spark, awkward, s
 def test_refresh_survives_a_stop_and_a_repeat(spark, awkward, output):
     with outage_before_writing("_changes_", skip=1):
         refresh_clv_predictions(spark, awkward, output=output)
+    old = BatchTable.open(Output(spark, output), "predictions").current()
+    previous = stated(awkward, "refresh_clv_predictions").select(["customer_id", "previous_clv"])
+    assert_same_rows(old.selectExpr("customer_id", "bgnbd_clv previous_clv"), previous.drop_null())
     for _ in range(2):
         predictions = refresh_clv_predictions(spark, awkward, output=output)
         assert_same_rows(predictions, stated(awkward, "refresh_clv_predictions"))

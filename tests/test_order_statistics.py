@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.operators.charts import equal_width_histogram
+from patronage.operators.histograms import equal_width_histogram
 from patronage.operators.quantiles import exact_quantiles, exact_quantiles_by
 from patronage.operators.ranking import (
     aggregate_with_median,

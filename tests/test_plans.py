@@ -1,7 +1,16 @@
 """Properties of the physical plans that decide whether the work scales."""
 
 import re
+import subprocess
+import sys
 
+import numpy as np
+from pyspark import cloudpickle
+
+from patronage.kernels.batches import per_distinct_row
+from patronage.kernels.forecast import discounted_purchases
+from patronage.kernels.likelihood import purchase_terms
+from patronage.kernels.objective import Problems
 from patronage.plans.base import CustomerBase
 from patronage.plans.preparation import customer_summary
 from patronage.plans.reports import dashboard_kpis, top_customers
@@ -44,3 +53,10 @@ def test_latest_rows_of_a_batch_table_need_no_shuffle(spark, tmp_path):
     for batch in range(2):
         table.upsert(batch, small_table(spark, [(1, batch)], "key int, value int"))
     assert "Exchange" not in plan_of(table.current())
+
+
+def test_tasks_carry_their_kernels_to_executors_without_the_package(tmp_path):
+    problems = Problems(purchase_terms, np.ones((1, 4)), np.ones(4))
+    tasks = cloudpickle.dumps([problems.solve_sample, discounted_purchases, per_distinct_row])
+    script = "import pickle, sys; sys.modules['patronage'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=tasks, cwd=tmp_path, check=True)
