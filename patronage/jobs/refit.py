@@ -31,24 +31,24 @@ def refit_with_feed(
     """
     folder, history = Output(spark, output), CustomerBase.read(spark, source, settings).clean
     added = without_redeliveries(read_table(spark, source, "invoice_feed"))
-    before, after = totals_before_and_after(history, added)
+    old_name = input_fingerprint(spark, source, settings)
+    new_name = input_fingerprint(spark, source, settings, "invoice_feed")
+    versions = [_version_path(folder, name) for name in (old_name, new_name)]
     in_use = folder.path(MODELS_FILE)
 
     def put_in_use(version: str) -> None:
         storage.write_note(spark, in_use, storage.read_note(spark, version))
 
-    def fit_old() -> str:
-        version = _fit_version(before, input_fingerprint(spark, source, settings), folder, settings)
+    def fit_old(totals: DataFrame) -> None:
+        _fit_version(totals, old_name, folder, settings)
         if not storage.read_note(spark, in_use):
-            put_in_use(version)
-        return version
+            put_in_use(versions[0])
 
-    def fit_new() -> str:
-        name = input_fingerprint(spark, source, settings, "invoice_feed")
-        return _fit_version(after, name, folder, settings)
-
-    versions = concurrently(spark, [fit_old, fit_new])
-    put_in_use(versions[-1])
+    if not all(storage.read_note(spark, version) for version in versions):
+        before, after = totals_before_and_after(history, added)
+        fit_new = partial(_fit_version, after, new_name, folder, settings)
+        concurrently(spark, [partial(fit_old, before), fit_new])
+    put_in_use(versions[1])
     old, new = (load_models(spark, version).parameters() for version in versions)
     return small_table(
         spark,
@@ -57,14 +57,18 @@ def refit_with_feed(
     )
 
 
-def _fit_version(totals: DataFrame, name: str, output: Output, settings: Settings) -> str:
-    """Fit and store the version of that name, unless it is stored already, and return its path.
+def _version_path(output: Output, name: str) -> str:
+    return output.path(f"versions/{name}.json")
+
+
+def _fit_version(totals: DataFrame, name: str, output: Output, settings: Settings) -> None:
+    """Fit and store the version of that name, unless it is stored already.
 
     Each fit notes its best parameters after every pass, and a restart goes on from that note.
     """
-    spark, path = output.spark, output.path(f"versions/{name}.json")
+    spark, path = output.spark, _version_path(output, name)
     if storage.read_note(spark, path):
-        return path
+        return
     summary, as_of = latest_summary(totals)
 
     def fit(family: Family) -> Model:
@@ -80,4 +84,3 @@ def _fit_version(totals: DataFrame, name: str, output: Output, settings: Setting
     models = Models(*concurrently(spark, [partial(fit, family) for family in families]))
     warn_without_mean(models.spend)
     save_models(spark, path, models, as_of=as_of)
-    return path

@@ -56,15 +56,16 @@ def refresh_clv_predictions(
     """Rescore the base with the feed's sales, and merge the scores into the stored predictions.
 
     The stored table starts from the history alone. Each row shows its previous value and segment,
-    and whether the customer is 'new', has 'moved' or is the 'same'. Input that was merged before
+    and whether the customer is 'new', has 'moved' or is the 'same'. Repeating the last refresh
     changes nothing.
     """
     history = CustomerBase.read(spark, source, settings).clean
     added = without_redeliveries(read_table(spark, source, "invoice_feed"))
     table = BatchTable(Output(spark, output), "predictions", PREDICTIONS, ["customer_id"])
-    refresh = input_fingerprint(spark, source, settings, "invoice_feed")
-    if not table.has(refresh):
-        versions = dict(zip(["history", refresh], totals_before_and_after(history, added)))
+    fingerprint, merged = input_fingerprint(spark, source, settings, "invoice_feed"), table.labels()
+    if not (merged and merged[-1].startswith(fingerprint)):
+        before, after = totals_before_and_after(history, added)
+        versions = {"history": before, f"{fingerprint}-{len(merged)}": after}
         pending = [label for label in versions if not table.has(label)]
         scorings = [partial(_predict, versions[label], settings) for label in pending]
         for label, predictions in zip(pending, concurrently(spark, scorings), strict=True):

@@ -92,9 +92,10 @@ def aggregate_with_median(
     groups = positioned.groupBy(*keys).agg(
         *aggregates, F.array(F.floor(middle), F.ceil(middle)).alias("middle")
     )
+    figures = [F.max(name).alias(name) for name in groups.columns[len(keys) : -1]]
     return (
         groups.withColumn("position", F.explode("middle"))
         .join(positioned.select("position", value), "position")
-        .groupBy(*groups.columns[:-1])
-        .agg(F.avg(value).alias(median))
+        .groupBy(*keys)
+        .agg(*figures, F.avg(value).alias(median))
     )

@@ -112,6 +112,13 @@ def test_refresh_survives_a_stop_and_a_repeat(spark, awkward, output):
         assert_same_rows(predictions, stated(awkward, "refresh_clv_predictions"))
 
 
+def test_refresh_can_return_to_earlier_settings(spark, uniform, output):
+    for margin in (0.4, 0.8, 0.4):
+        refreshed = refresh_clv_predictions(spark, uniform, Settings(terms=Terms(margin)), output)
+    frame = refreshed.toPandas()
+    assert frame.previous_clv.tolist() == pytest.approx((2 * frame.bgnbd_clv).tolist())
+
+
 def test_refit_keeps_the_models_in_use_until_it_converges_and_resumes(
     spark, small, tmp_path, output, monkeypatch
 ):

@@ -1,12 +1,15 @@
 """Arrival order, batch sizes and restarts leave the streams' results unchanged."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from patronage.catalog import COMMANDS
 from patronage.streaming.customers import stream_churn_alerts
 from patronage.streaming.forecast import stream_forecast_monitor
 from patronage.streaming.runner import Pace
-from patronage.streaming.sales import stream_clean_feed
+from patronage.streaming.sales import stream_clean_feed, stream_order_values
 from tests.comparison import assert_same_rows, stated
 from tests.outages import outage_before_writing
 from tests.shop import START, awkward_shop, line, write_shop, write_table
@@ -88,6 +91,26 @@ def test_earlier_line_moves_its_purchase_to_an_earlier_week(spark, tmp_path):
     assert weeks() == [(1, 1)]
 
 
+def test_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    post(tmp_path, 1, line("1", "ann", 0))
+    arguments = str(tmp_path / "in"), str(tmp_path / "out"), Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_order_values, spark, *arguments)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                post(tmp_path / "staging", 2, line("1", "ann", 0))
+                part = "in/invoice_feed.parquet/part-2.parquet"
+                (tmp_path / part).hardlink_to(tmp_path / "staging" / part)
+                while sum(progress.numInputRows for progress in query.recentProgress) < 2:
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+    assert running.result().select("order_value", "line_count").collect() == [(20.0, 2)]
+
+
 def test_stream_leaves_the_session_settings_alone(spark, awkward):
     before = spark.conf.getAll
     stream_clean_feed(spark, awkward)
