@@ -15,7 +15,7 @@ with ``s = a+b-1-r``. Every row stops on its own, so a result never depends on i
 import numpy as np
 
 TERMS_PER_BLOCK = 16
-MAX_TERMS = 2048
+MAX_TERMS = 32_768
 MAX_CANCELLATION = 1e4
 VALUES_PER_CHUNK = 65_536
 QUADRATURE_GRID = np.linspace(-32.0, 32.0, 3073)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from numbers import Real
 from typing import NamedTuple
 
 from patronage.errors import SettingsError
@@ -82,6 +83,11 @@ class Models(NamedTuple):
         """The seven parameters by name; ``Models.of(**parameters)`` is the inverse."""
         return self.purchase._asdict() | self.spend._asdict()
 
+    def are_valid(self) -> bool:
+        """Whether every parameter is a finite number above 0."""
+        values = self.parameters().values()
+        return all(isinstance(value, Real) and 0 < value < math.inf for value in values)
+
 
 STANDARD_TERMS = Terms()
 
@@ -118,7 +124,7 @@ class Settings:
         penalizer: The weight of the squared parameters in a fit's objective.
         scaled_spend: Fit spend free of the currency unit and with q at least 1.
         source_format: Set when the source is the invoice lines themselves and its name does not
-            tell their format: 'parquet', 'csv', 'orc' or 'table'.
+            tell their format: 'parquet', 'csv', 'flat_csv', 'orc' or 'table'.
         mapping: How the source's columns yield invoice lines, where their names differ.
     """
 
@@ -137,6 +143,8 @@ class Settings:
                 "the training fraction must be in (0, 1], and neither the forecast days nor the "
                 "penalizer may be negative"
             )
+        if not self.models.are_valid():
+            raise SettingsError(f"every parameter must be above 0 in {self.models}")
 
 
 DEFAULTS = Settings()

@@ -1,7 +1,5 @@
 """Fitted models as JSON files, so that one job can fit them and later ones score with them."""
 
-import math
-
 from pyspark.sql import SparkSession
 
 from patronage.errors import InputError
@@ -17,7 +15,7 @@ def save_models(spark: SparkSession, path: str, models: Models, **details: objec
 def load_models(spark: SparkSession, path: str) -> Models:
     """The models that ``save_models`` stored."""
     parameters = storage.read_note(spark, path).get("parameters", {})
-    values = [parameters.get(name) for name in PARAMETER_NAMES]
-    if not all(isinstance(value, int | float) and 0 < value < math.inf for value in values):
+    models = Models.of(*map(parameters.get, PARAMETER_NAMES))
+    if not models.are_valid():
         raise InputError(f"{path} does not hold positive parameters {', '.join(PARAMETER_NAMES)}")
-    return Models.of(*map(float, values))
+    return models

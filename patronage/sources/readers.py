@@ -26,7 +26,10 @@ from patronage.sources.schemas import (
 )
 
 FILE_FORMATS = ("parquet", "csv", "orc")
-FORMATS = (*FILE_FORMATS, "table")
+
+# 'flat_csv' promises that no field holds a line break, which lets Spark split a large file.
+FORMATS = (*FILE_FORMATS, "flat_csv", "table")
+
 MONTH_FIRST = "M/d/yyyy H:mm[:ss]"
 
 
@@ -108,8 +111,8 @@ def _open(spark: SparkSession, location: str, source_format: str) -> DataFrame:
     try:
         if source_format == "table":
             return spark.table(location)
-        if source_format == "csv":
-            return csv_reader(spark).load(location)
+        if source_format in ("csv", "flat_csv"):
+            return csv_reader(spark).load(location, multiLine=source_format == "csv")
         return spark.read.load(location, source_format)
     except AnalysisException as error:
         raise InputError(f"cannot read {location}: {error.getMessage()}") from error

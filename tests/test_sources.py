@@ -50,11 +50,13 @@ def test_lines_from_orc_and_from_a_catalog_table(spark, lines, output):
     assert_identical(read_invoice_lines(spark, "sales", Settings(source_format="table")), lines)
 
 
+@pytest.mark.parametrize("source_format", [None, "flat_csv"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_spreadsheet_export_needs_no_mapping(spark, tmp_path, line_end):
+def test_spreadsheet_export_needs_no_mapping(spark, tmp_path, line_end, source_format):
     path = tmp_path / "sales.csv"
     path.write_text(f"{HEADER}5,6,12/1/2010 8:26,2.55,007\n6,,,1,\n", newline=line_end)
-    assert read_invoice_lines(spark, str(path)).collect() == [
+    lines = read_invoice_lines(spark, str(path), Settings(source_format=source_format))
+    assert lines.collect() == [
         ("5", None, None, 6.0, datetime(2010, 12, 1, 8, 26), 2.55, "007", None),
         ("6", None, None, None, None, 1.0, None, None),
     ]

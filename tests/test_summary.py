@@ -4,9 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from patronage.errors import SettingsError
 from patronage.operators.periods import Periods, split_profile, transaction_profile
 from patronage.plans.base import CustomerBase
-from patronage.settings import Settings, Terms
+from patronage.settings import Models, Settings, Terms
 from tests.shop import NAN, line, lines_table
 
 LINES = [
@@ -67,3 +68,8 @@ def test_other_terms_and_no_holdout(spark):
     base = CustomerBase(lines_table(spark, LINES), settings)
     values = dict(base.customers("customer_id", "simple_clv_npv").collect())
     assert values["dee"] == pytest.approx(50 * 10 * 2 * 0.5)
+
+
+def test_models_with_a_parameter_that_is_not_positive_are_refused():
+    with pytest.raises(SettingsError, match="above 0"):
+        Settings(models=Models.of(0.8, 60.0, NAN, 2.5, 6.0, 4.0, 500.0))
