@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import is_positive, nan_as_null, report_total, total
+from patronage.functions.basics import as_sql, is_positive, nan_as_null, report_total, total
 from patronage.functions.clock import month_start
 from patronage.functions.purchases import discounted_purchases_if_alive, prob_alive
 from patronage.functions.spend import expected_order_value
@@ -67,11 +67,12 @@ def _value_scenarios(
         )
     )
     medians = exact_quantiles(stored, dict.fromkeys(names, [0.5]))
-    is_high = {name: (F.col(name) >= medians[name][0]).eqNullSafe(True) for name in names}
+    is_high = {name: f"({name} >= {as_sql(medians[name][0])}) IS TRUE" for name in names}
+    was_high = is_high[names[0]]
     totals = stored.agg(
         F.sum("yearly_revenue").alias("yearly_revenue"),
         *(total(name).alias(name) for name in names),
-        *(F.count_if(is_high[name] != is_high[names[0]]).alias(f"moved_{name}") for name in names),
+        *(F.expr(f"count_if(({is_high[name]}) <> ({was_high})) AS moved_{name}") for name in names),
     ).first()
 
     def result(scenario: Row) -> tuple:

@@ -8,7 +8,10 @@ import pandas as pd
 
 from patronage.settings import PENALIZER, STANDARD_TERMS, Models, Terms
 
-log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+def log_gamma(values):
+    distinct, inverse = np.unique(values, return_inverse=True)
+    return np.array([math.lgamma(value) for value in distinct])[inverse]
 
 
 def log_beta(first, second):

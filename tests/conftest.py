@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from patronage.runtime import CHECKPOINT_SETTING, session_builder
-from tests.shop import awkward_shop, line, write_shop
+from tests.shop import awkward_shop, lifelike_shop, line, write_shop
 
 # On tables this small, the JVM's optimising compiler costs more time than it saves.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
@@ -57,6 +57,12 @@ def awkward(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("awkward"), awkward_shop())
 
 
+@pytest.fixture(scope="session")
+def lifelike(tmp_path_factory) -> str:
+    """The awkward folder with 1,500 more customers, whose true models are known."""
+    return write_shop(tmp_path_factory.mktemp("lifelike"), lifelike_shop(1500))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """A data folder whose tables have no rows."""

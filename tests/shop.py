@@ -1,5 +1,6 @@
 """Small data folders for the tests. All customers, notes and damaged records here are made up."""
 
+import itertools
 import math
 import random
 from collections.abc import Iterable, Sequence
@@ -11,12 +12,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.runtime import small_table
+from patronage.settings import Models
 from patronage.sources.export_records import HEADER
 from patronage.sources.schemas import INVOICE_LINES, TABLES, ddl
 
 NAN = math.nan
 START = datetime(2024, 1, 1)
 HISTORY_DAYS, FEED_DAYS = 120, 30
+TRUE_MODELS = Models.of(r=0.8, alpha=30.0, a=0.6, b=2.5, p=4.0, q=3.0, v=200.0)
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -138,6 +141,24 @@ def awkward_shop(seed: int = 0) -> dict[str, list]:
     }
 
 
+def lifelike_shop(customers: int, seed: int = 0) -> dict[str, list]:
+    """The awkward shop, plus a year of customers who buy and leave as ``TRUE_MODELS`` say."""
+    dice, shop = random.Random(seed), awkward_shop(seed)
+    (r, alpha, a, b), (p, q, v) = TRUE_MODELS
+    for number in range(customers):
+        rate, dropout = dice.gammavariate(r, 1 / alpha), dice.betavariate(a, b)
+        thrift, day = dice.gammavariate(q, 1 / v), dice.uniform(0, 250)
+        country = dice.choice(["Here"] * 12 + ["here", "Ünder", None] * 2 + [f"Isle {number % 7}"])
+        for order in itertools.count():
+            value = dice.gammavariate(p, 1 / thrift)
+            sale = line(f"{number}-{order}", f"lifelike {number}", day, 1.0, value, country=country)
+            shop["invoice_lines"].append(sale)
+            day += dice.expovariate(rate)
+            if day > 365 or (order and dice.random() < dropout):
+                break
+    return shop
+
+
 def _time(dice: random.Random, days: range) -> datetime:
     nudge = dice.choice([0, 0, 0, 1, -1, 9_000_000_000])
     return START + timedelta(days=dice.choice(days), microseconds=nudge)

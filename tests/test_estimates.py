@@ -19,16 +19,16 @@ def assert_near_quantile(estimate: float, values: pd.Series, level: float):
     assert (values <= estimate * (1 + 1e-12)).sum() >= (level - 0.001) * len(values) - 1
 
 
-def test_tiers_follow_their_estimated_edges(spark, medium):
-    tiered = valuation.approx_clv_tiers(spark, medium).toPandas()
+def test_tiers_follow_their_estimated_edges(spark, lifelike):
+    tiered = valuation.approx_clv_tiers(spark, lifelike).toPandas()
     (edges,) = tiered[["edge_25", "edge_50", "edge_75"]].drop_duplicates().to_numpy()
     for edge, level in zip(edges, (0.25, 0.5, 0.75), strict=True):
         assert_near_quantile(edge, tiered.simple_clv_npv, level)
     assert tiered.clv_segment.tolist() == by_hand.tiers(tiered.simple_clv_npv, edges)
 
 
-def test_segments_follow_their_estimated_medians(spark, medium):
-    segmented = reports.approx_strategic_segments(spark, medium).toPandas()
+def test_segments_follow_their_estimated_medians(spark, lifelike):
+    segmented = reports.approx_strategic_segments(spark, lifelike).toPandas()
     (medians,) = segmented[["simple_median", "model_median"]].drop_duplicates().to_numpy()
     assert_near_quantile(medians[0], segmented.simple_clv_npv, 0.5)
     assert_near_quantile(medians[1], segmented.bgnbd_clv, 0.5)
@@ -87,9 +87,15 @@ def test_heavy_customers_are_found_among_more_than_the_sketch_holds(spark):
     ]
 
 
-def test_scatter_sample_is_weighted_representative_and_repeatable(spark, medium):
-    everyone = stated(medium, "segment_matrix").to_pandas()
-    sample = reports.segment_scatter_sample(spark, medium).toPandas()
+def test_heavy_customers_have_their_exact_numbers_of_lines(spark, lifelike):
+    counts = stated(lifelike, "clean_invoice_lines").to_pandas().customer_id.value_counts()
+    found = profiles.approx_heavy_customers(spark, lifelike).collect()
+    assert dict(row[:2] for row in found) == counts[counts >= counts.sum() / 1000].to_dict()
+
+
+def test_scatter_sample_is_weighted_representative_and_repeatable(spark, lifelike):
+    everyone = stated(lifelike, "segment_matrix").to_pandas()
+    sample = reports.segment_scatter_sample(spark, lifelike).toPandas()
     for segment, members in everyone.groupby("strategic_segment"):
         drawn = sample[sample.strategic_segment == segment]
         assert drawn.customer_id.nunique() == len(drawn) == min(500, len(members))

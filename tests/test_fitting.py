@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.errors import FitError
 from patronage.fitting import bootstrap, estimation, passes, studies
+from patronage.fitting.families import PURCHASE, SPEND
 from patronage.fitting.models import fit_models, fit_purchase_model, fit_spend_model
 from patronage.operators.scoring import with_model_clv
 from patronage.plans import modelling
@@ -17,11 +18,12 @@ from patronage.plans.preparation import customer_summary
 from patronage.settings import Settings
 from tests import by_hand
 from tests.comparison import stated
+from tests.shop import TRUE_MODELS
 
 
 @pytest.fixture(scope="module")
-def customers(small) -> pd.DataFrame:
-    return stated(small, "prepare_customer_data").to_pandas()
+def customers(lifelike) -> pd.DataFrame:
+    return stated(lifelike, "prepare_customer_data").to_pandas()
 
 
 @pytest.fixture(scope="module")
@@ -40,15 +42,15 @@ def purchase_parameters(row):
     return row.r, row.alpha, row.a, row.b
 
 
-def test_purchase_fit(spark, small, customers):
-    fit = modelling.fit_bgnbd(spark, small).first()
+def test_purchase_fit(spark, lifelike, customers):
+    fit = modelling.fit_bgnbd(spark, lifelike).first()
     assert fit.customers == len(customers)
     assert_is_minimum(by_hand.purchase_objective(customers), fit[:4], fit.objective)
 
 
-def test_spend_fit_warns_when_it_has_no_mean(spark, small, customers, caplog):
+def test_spend_fit_warns_when_it_has_no_mean(spark, lifelike, customers, caplog):
     with caplog.at_level(logging.WARNING):
-        fit = modelling.fit_gamma_gamma(spark, small).first()
+        fit = modelling.fit_gamma_gamma(spark, lifelike).first()
     assert fit.repeat_buyers == (customers.frequency > 0).sum()
     assert_is_minimum(by_hand.spend_objective(customers), fit[:3], fit.objective)
     assert fit.population_mean < 0
@@ -56,8 +58,8 @@ def test_spend_fit_warns_when_it_has_no_mean(spark, small, customers, caplog):
     assert "is at most 1" in caplog.text
 
 
-def test_scaled_spend_fit_ignores_the_currency(spark, small, customers, summary):
-    fit = modelling.fit_gamma_gamma_scaled(spark, small).first()
+def test_scaled_spend_fit_ignores_the_currency(spark, lifelike, customers, summary):
+    fit = modelling.fit_gamma_gamma_scaled(spark, lifelike).first()
     assert_is_minimum(by_hand.spend_objective(customers, scaled=True), fit[:3], fit.objective)
     in_cents = fit_spend_model(summary.withColumn("monetary", F.col("monetary") * 100), scaled=True)
     assert in_cents.model == pytest.approx((fit.p, fit.q, 100 * fit.v), rel=1e-6)
@@ -107,11 +109,11 @@ def test_fit_that_does_not_converge_fails(summary, monkeypatch):
         fit_purchase_model(summary)
 
 
-def test_each_large_market_gets_its_own_minimum(spark, medium, monkeypatch):
+def test_each_large_market_gets_its_own_minimum(spark, lifelike, monkeypatch):
     monkeypatch.setattr(studies, "GROUPS_PER_SEARCH", 3)
-    homes = stated(medium, "home_countries").to_pandas().fillna("unknown")
-    markets = stated(medium, "customer_summary").to_pandas().merge(homes).groupby("home_country")
-    fits = modelling.fit_bgnbd_by_country(spark, medium).fillna("unknown").collect()
+    homes = stated(lifelike, "home_countries").to_pandas().fillna("unknown")
+    markets = stated(lifelike, "customer_summary").to_pandas().merge(homes).groupby("home_country")
+    fits = modelling.fit_bgnbd_by_country(spark, lifelike).fillna("unknown").collect()
     assert len(fits) == markets.ngroups
     assert sum(fit.objective is not None for fit in fits) > 3
     for fit in fits:
@@ -124,9 +126,9 @@ def test_each_large_market_gets_its_own_minimum(spark, medium, monkeypatch):
             assert_is_minimum(objective, purchase_parameters(fit), fit.objective)
 
 
-def test_penalizer_search(spark, small, customers):
-    (days,) = stated(small, "period_bounds")["holdout_days"].to_pylist()
-    candidates = modelling.penalizer_search(spark, small).collect()
+def test_penalizer_search(spark, lifelike, customers):
+    (days,) = stated(lifelike, "period_bounds")["holdout_days"].to_pylist()
+    candidates = modelling.penalizer_search(spark, lifelike).collect()
     assert [row[:2] for row in candidates] == [(1, 0.0001), (2, 0.001), (3, 0.01), (4, 0.1)]
     assert [row for row in candidates if row.is_best] == [min(candidates, key=lambda row: row.mae)]
     for row in candidates:
@@ -136,13 +138,13 @@ def test_penalizer_search(spark, small, customers):
         assert (row.mae, row.rmse**2) == pytest.approx((errors.abs().mean(), (errors**2).mean()))
 
 
-def test_backtest_sees_nothing_after_each_cutoff(spark, small):
-    lines = stated(small, "invoiced_lines").to_pandas()
-    results = modelling.rolling_backtest(spark, small).collect()
+def test_backtest_sees_nothing_after_each_cutoff(spark, lifelike):
+    lines = stated(lifelike, "invoiced_lines").to_pandas()
+    results = modelling.rolling_backtest(spark, lifelike).collect()
     assert [row.train_percent for row in results] == [45, 55, 65, 75]
     for row in results:
         settings = Settings(train_fraction=row.train_percent / 100)
-        known = customer_summary(spark, small, settings).toPandas()
+        known = customer_summary(spark, lifelike, settings).toPandas()
         model = purchase_parameters(row)
         assert_is_minimum(by_hand.purchase_objective(known), model, row.objective)
 
@@ -155,8 +157,8 @@ def test_backtest_sees_nothing_after_each_cutoff(spark, small):
         assert (row.customers, row.mae, row.correlation) == pytest.approx(expected)
 
 
-def test_standard_errors(spark, small, customers):
-    found = modelling.parameter_standard_errors(spark, small).toPandas()
+def test_standard_errors(spark, lifelike, customers):
+    found = modelling.parameter_standard_errors(spark, lifelike).toPandas()
     assert found.parameter_name.tolist() == ["r", "alpha", "a", "b", "p", "q", "v"]
     objectives = by_hand.purchase_objective(customers), by_hand.spend_objective(customers)
     for model, objective in zip((found[:4], found[4:]), objectives, strict=True):
@@ -165,6 +167,14 @@ def test_standard_errors(spark, small, customers):
         np.testing.assert_allclose(model.std_error, expected, rtol=1e-4)
 
 
+def test_fit_without_a_penalty_recovers_the_true_parameters(summary):
+    simulated = summary.where(F.col("customer_id").startswith("lifelike"))
+    for found in studies.standard_errors(simulated, [PURCHASE, SPEND], penalizer=0.0).collect():
+        truth = TRUE_MODELS.parameters()[found.parameter_name]
+        assert found.std_error < truth / 2
+        assert found.estimate == pytest.approx(truth, abs=3 * found.std_error)
+
+
 def test_resample_weights_are_poisson_and_repeatable(summary):
     drawn = bootstrap.resample(summary, 200)
     weights = np.stack(drawn.toPandas().weights)[:, 1:]
@@ -183,3 +193,9 @@ def test_bootstrap_equals_refitting_each_resample_on_its_own(summary):
     found = bootstrap.portfolio_interval(summary, replicates=3).first()
     expected = (estimate, np.std(totals, ddof=1), *np.quantile(totals, [0.025, 0.975]))
     assert found[1:5] == pytest.approx(expected, rel=1e-5)
+
+
+def test_bootstrap_interval_surrounds_the_estimate(spark, awkward):
+    found = modelling.bootstrap_portfolio_interval(spark, awkward).first()
+    assert found.customers == stated(awkward, "customer_summary").num_rows
+    assert found.ci_low < found.total_clv < found.ci_high

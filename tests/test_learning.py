@@ -13,6 +13,11 @@ from tests.comparison import assert_same_rows, stated
 from tests.shop import line, write_shop
 
 
+@pytest.fixture(params=["medium", "lifelike"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def lowest_cost(points: np.ndarray) -> float:
     dice, costs = np.random.default_rng(4), []
     for _ in range(20):
@@ -49,9 +54,9 @@ def test_customers_who_are_alike_form_one_cluster(spark, uniform):
     assert {row[1:] for row in rfm_clusters(spark, uniform).collect()} == {(0, 0, 0, 1, 0)}
 
 
-def test_repurchase_chances_beat_frequency_and_are_calibrated(spark, medium, tmp_path):
-    found = repurchase_classifier(spark, medium, output=str(tmp_path)).toPandas()
-    found = found.merge(stated(medium, "prepare_customer_data").to_pandas(), how="outer")
+def test_repurchase_chances_beat_frequency_and_are_calibrated(spark, folder, tmp_path):
+    found = repurchase_classifier(spark, folder, output=str(tmp_path)).toPandas()
+    found = found.merge(stated(folder, "prepare_customer_data").to_pandas(), how="outer")
     labels, chances = found.bought_again, found.repurchase_chance
     assert labels.equals(found.actual_future_purchases > 0)
     assert found.fold_no.value_counts(normalize=True).to_dict() == pytest.approx(
@@ -64,10 +69,10 @@ def test_repurchase_chances_beat_frequency_and_are_calibrated(spark, medium, tmp
     assert f"{area:.4f}" in (tmp_path / "repurchase.txt").read_text()
 
 
-def test_revenue_predictions_beat_the_mean(spark, medium, tmp_path):
-    found = holdout_revenue_model(spark, medium, output=str(tmp_path))
+def test_revenue_predictions_beat_the_mean(spark, folder, tmp_path):
+    found = holdout_revenue_model(spark, folder, output=str(tmp_path))
     labelled = ["customer_id", "holdout_revenue"]
-    assert_same_rows(found.select(*labelled), stated(medium, "holdout_outcomes").select(labelled))
+    assert_same_rows(found.select(*labelled), stated(folder, "holdout_outcomes").select(labelled))
     frame = found.toPandas()
     labels, predicted = frame.holdout_revenue, frame.predicted_revenue
     assert predicted.between(0, 3 * labels.max()).all()
