@@ -19,7 +19,7 @@ def full_valuation_run(
     folder = Output(spark, output)
     run = ValuationRun(source, settings, folder)
     run.advance()
-    return stages.read_predictions(folder, run.customers_after("segments"))
+    return stages.read_predictions(folder, run.segmented())
 
 
 def resume_valuation_run(

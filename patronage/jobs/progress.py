@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from patronage.jobs import stages
-from patronage.operators.segments import with_segment
+from patronage.operators.quantiles import exact_quantiles
+from patronage.operators.segments import MEDIANS, PREDICTION_COLUMNS, with_segment_at
 from patronage.plans.base import CustomerBase, read_playbook
 from patronage.settings import Settings
 from patronage.sources import storage
@@ -15,10 +16,11 @@ from patronage.sources.output import Output
 log = logging.getLogger(__name__)
 
 STAGES = ("preparation", "simple_value", "fitted_models", "segments", "reports")
+HANDED_ON = {*PREDICTION_COLUMNS, "n_orders", "actual_future_purchases"}
 
 
 class ValuationRun:
-    """One start of the valuation. Each stage reads the customer table that the last one stored.
+    """One start of the valuation. Each stage works from what the ones before it stored.
 
     A stage is recorded only once all its results are written, and a record of other input or
     settings is withdrawn before anything is overwritten.
@@ -30,6 +32,7 @@ class ValuationRun:
         self._playbook = read_playbook(output.spark, source)
         self._fingerprint = input_fingerprint(output.spark, source, settings, "segment_playbook")
         self._record_path = output.path("_progress.json")
+        self._medians_path = output.path("stages/medians.json")
 
     def advance(self, stop_after: str = STAGES[-1]) -> tuple[str, ...]:
         """Run the unfinished ``STAGES`` up to ``stop_after``, and return their names."""
@@ -44,32 +47,39 @@ class ValuationRun:
             self._record(number + 1)
         return STAGES[first : last + 1]
 
-    def customers_after(self, stage: str) -> DataFrame:
-        """The customer table that a finished stage stored for the next."""
-        return self._output.read_table(f"stages/{stage}")
+    def segmented(self) -> DataFrame:
+        """The valued customers with their segment, once the stage 'segments' has placed them."""
+        medians = storage.read_note(self._output.spark, self._medians_path)
+        valued = self._load("fitted_models")
+        return with_segment_at(valued, *medians["simple_clv_npv"], *medians["bgnbd_clv"])
 
     def _record(self, finished: int) -> None:
         record = {"fingerprint": self._fingerprint, "finished": STAGES[:finished]}
         storage.write_note(self._output.spark, self._record_path, record)
 
-    def _store(self, stage: str, customers: DataFrame) -> DataFrame:
-        return self._output.write_table(f"stages/{stage}", customers)
+    def _store(self, stage: str, customers: DataFrame) -> None:
+        needed = [name for name in customers.columns if name in HANDED_ON]
+        self._output.write_table(f"stages/{stage}", customers.select(*needed))
+
+    def _load(self, stage: str) -> DataFrame:
+        return self._output.read_table(f"stages/{stage}")
 
     def _prepare(self) -> None:
         self._store("preparation", stages.prepare(self._base, self._output))
 
     def _value_by_history(self) -> None:
-        summary = self.customers_after("preparation")
+        summary = self._load("preparation")
         tiered = stages.value_by_history(summary, self._output, self._settings)
         self._store("simple_value", tiered.withColumnRenamed("clv_segment", "simple_segment"))
 
     def _fit(self) -> None:
-        valued = self.customers_after("simple_value")
+        valued = self._load("simple_value")
         self._store("fitted_models", stages.value_by_models(valued, self._output, self._settings))
 
     def _segment(self) -> None:
-        segmented = self._store("segments", with_segment(self.customers_after("fitted_models")))
-        stages.publish_segments(segmented, self._output, self._playbook)
+        medians = exact_quantiles(self._load("fitted_models"), MEDIANS)
+        storage.write_note(self._output.spark, self._medians_path, medians)
+        stages.publish_segments(self.segmented(), self._output, self._playbook)
 
     def _publish(self) -> None:
-        stages.publish_reports(self.customers_after("segments"), self._output, self._playbook)
+        stages.publish_reports(self.segmented(), self._output, self._playbook)
