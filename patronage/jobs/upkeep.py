@@ -42,7 +42,8 @@ def upsert_customer_summary(
     feed = read_table(spark, source, "invoice_feed")
     if through_batch is not None:
         feed = feed.where(F.col("batch_no") <= through_batch)
-    ledger = CustomerLedger(Output(spark, output), CustomerBase.read(spark, source, settings).clean)
+    history = CustomerBase.read(spark, source, settings).clean
+    ledger = CustomerLedger(Output(spark, output).reserved_for("upsert_customer_summary"), history)
     batches = [row.batch_no for row in feed.select("batch_no").distinct().collect()]
     ledger.merge(without_redeliveries(feed).withColumnRenamed("batch_no", "batch"), batches)
     totals = ledger.totals().withColumn("last_batch_no", F.col("last_batch").cast("int"))

@@ -132,6 +132,7 @@ class BatchTable:
         )
         name = f"patronage_{hashlib.sha256(definition.encode()).hexdigest()[:24]}"
         self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        self._spark.catalog.refreshTable(name)
         if self._markers:
             self._spark.catalog.recoverPartitions(name)
         return name

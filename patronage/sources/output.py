@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patronage.errors import SettingsError
 from patronage.runtime import concurrently, shared_folder
 from patronage.sources import storage
 from patronage.sources.csv_files import read_written_csv, write_csv
@@ -21,6 +22,15 @@ class Output:
         self.spark = spark
         self.folder = folder or f"{shared_folder(spark).rstrip('/')}/patronage-{uuid.uuid4().hex}"
 
+    def reserved_for(self, job: str) -> "Output":
+        """This folder, for a job that keeps state in it and must not pick up another job's."""
+        path = self.path("_job.json")
+        if (owner := storage.read_note(self.spark, path).get("job")) is None:
+            storage.write_note(self.spark, path, {"job": job})
+        elif owner != job:
+            raise SettingsError(f"{self.folder} holds the state of {owner}; choose another output")
+        return self
+
     def path(self, name: str) -> str:
         """Where the result of that name is kept."""
         return f"{self.folder.rstrip('/')}/{name}"

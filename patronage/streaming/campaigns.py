@@ -30,7 +30,7 @@ def stream_campaign_conversions(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the contacts that a purchase follows within two weeks, with its time and the revenue."""
-    folder = Output(spark, output)
+    folder = Output(spark, output).reserved_for("stream_campaign_conversions")
     contacts = read_stream(spark, source, "campaign_contacts", pace.files_per_batch).selectExpr(
         "customer_id", "sent_at AS time", "contact_id"
     )

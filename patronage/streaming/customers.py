@@ -34,7 +34,8 @@ def stream_customer_clv(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Rescore whoever buys in the feed, on top of their history and as of their last purchase."""
-    folder, feed = Output(spark, output), read_feed(spark, source, pace)
+    folder = Output(spark, output).reserved_for("stream_customer_clv")
+    feed = read_feed(spark, source, pace)
     lines = each_line_once(invoiced(clean_lines(feed)), *ORDER_KEY, "order_revenue")
     ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings).clean)
     table = BatchTable(folder, "scores", SCORES, ["customer_id"])
@@ -61,7 +62,8 @@ def stream_churn_alerts(
     The clock is the latest clean line of any customer. Every micro-batch can move it, which ages
     everyone, so each one writes the whole set of open alerts: that both raises and withdraws them.
     """
-    folder, feed = Output(spark, output), read_feed(spark, source, pace)
+    folder = Output(spark, output).reserved_for("stream_churn_alerts")
+    feed = read_feed(spark, source, pace)
     lines = each_line_once(clean_lines(feed), *ORDER_KEY, "order_revenue")
     ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings).clean)
     table = BatchTable(folder, "alerts", ALERTS)

@@ -44,7 +44,8 @@ def stream_forecast_monitor(
     The history is scored and segmented on the first start, and stays fixed. A purchase counts at
     the time of its earliest line, so redeliveries do no harm and need no state.
     """
-    folder, feed = Output(spark, output), read_feed(spark, source, pace)
+    folder = Output(spark, output).reserved_for("stream_forecast_monitor")
+    feed = read_feed(spark, source, pace)
     baseline = _baseline(CustomerBase.read(spark, source, settings), folder)
     (as_of,) = baseline.agg(F.max("as_of")).first()
     lines = invoiced(clean_lines(feed)).where(F.col("invoice_date") > instant(as_of))

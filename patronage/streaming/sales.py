@@ -40,7 +40,7 @@ def stream_clean_feed(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Store each feed line once: priced if it is clean, else quarantined with a reason."""
-    folder = Output(spark, output)
+    folder = Output(spark, output).reserved_for("stream_clean_feed")
     lines = first_deliveries(read_feed(spark, source, pace), "line_id").withColumns(
         {
             "order_revenue": line_revenue(),
@@ -58,7 +58,8 @@ def stream_order_values(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Assemble orders from lines as they arrive, amending an order when more of it turns up."""
-    folder, feed = Output(spark, output), read_feed(spark, source, pace)
+    folder = Output(spark, output).reserved_for("stream_order_values")
+    feed = read_feed(spark, source, pace)
     lines = each_line_once(invoiced(clean_lines(feed)), *ORDER_KEY, "order_revenue", "posted_at")
     orders = sum_to_orders(lines, F.max("posted_at").alias("last_posted_at"))
     table = BatchTable(folder, "orders", ORDERS, ORDER_KEY)
@@ -74,7 +75,8 @@ def stream_daily_revenue(
     An exact count of buyers has to remember who came on which day. Each micro-batch adds to a table
     of such visits, and only the dates that it touches are totalled again.
     """
-    folder, feed = Output(spark, output), read_feed(spark, source, pace)
+    folder = Output(spark, output).reserved_for("stream_daily_revenue")
+    feed = read_feed(spark, source, pace)
     dated = feed.where("invoice_date IS NOT NULL")
     lines = each_line_once(dated, *LINE_COLUMNS, "country", "posted_at")
     visits = BatchTable(folder, "visits", VISITS, VISIT_KEY)

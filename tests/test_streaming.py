@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from patronage.catalog import COMMANDS
+from patronage.errors import SettingsError
 from patronage.streaming.customers import stream_churn_alerts
 from patronage.streaming.forecast import stream_forecast_monitor
 from patronage.streaming.runner import Pace
@@ -111,6 +112,13 @@ def test_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_
     assert running.result().select("order_value", "line_count").collect() == [(20.0, 2)]
 
 
+def test_stream_refuses_the_output_of_another_job(spark, tmp_path):
+    post(tmp_path, 1, line("1", "ann", 0))
+    start(stream_clean_feed, spark, tmp_path)
+    with pytest.raises(SettingsError, match="holds the state of stream_clean_feed"):
+        start(stream_order_values, spark, tmp_path)
+
+
 def test_stream_leaves_the_session_settings_alone(spark, awkward):
     before = spark.conf.getAll
     stream_clean_feed(spark, awkward)
