@@ -8,9 +8,6 @@ import pytest
 from patronage.runtime import CHECKPOINT_SETTING, session_builder
 from tests.shop import awkward_shop, lifelike_shop, line, write_shop
 
-# On tables this small, the JVM's optimising compiler costs more time than it saves.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +23,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.log.level", "ERROR")
         .getOrCreate()
     )
