@@ -7,6 +7,7 @@ import pytest
 
 from patronage.catalog import COMMANDS
 from patronage.errors import SettingsError
+from patronage.sources import batch_table
 from patronage.streaming.customers import stream_churn_alerts
 from patronage.streaming.forecast import stream_forecast_monitor
 from patronage.streaming.runner import Pace
@@ -52,7 +53,10 @@ def post(tmp_path, line_id: int, sale: dict) -> None:
 
 
 @pytest.mark.parametrize("name", LAST_TABLES)
-def test_stream_survives_a_stop_in_the_middle_of_a_batch(spark, awkward, tmp_path, deliver, name):
+def test_stream_survives_a_stop_in_the_middle_of_a_batch_and_compaction(
+    spark, awkward, tmp_path, deliver, monkeypatch, name
+):
+    monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 2)
     deliver(0)
     deliver(1)
     with outage_before_writing(f"{LAST_TABLES[name]}/_log/000000002", skip=1):
