@@ -34,19 +34,17 @@ class Anchors:
         columns = map(np.concatenate, zip(nothing, *found, strict=True))
         self.starts, self.counts, least, edges, self._is_periodic = columns
         self.values = scrambled(least)
-        _, distinct = np.unique(self.values ^ edges, return_index=True)
-        distinct = distinct[np.argsort(self.values[distinct])]
-        self._varied = self.values[distinct[~is_run_start(self.values[distinct])]]
+        kinds = np.unique(self.values ^ edges, True, return_inverse=True, return_counts=True)
+        _, self._distinct, self._kind, self._copies = kinds
 
     def fingerprints(self) -> np.ndarray:
-        """What to count over the corpus: each anchor, and a mark for each further context of it."""
-        return np.concatenate([self.values, ~self._varied])
+        """What to count over the corpus: each anchor, once for every different piece that has it."""
+        return self.values[self._distinct]
 
     def classify(self, levels: np.ndarray, hot_level: int) -> tuple[np.ndarray, np.ndarray]:
         """Whether each piece's anchor occurs again, and whether it does in very many contexts."""
-        own, contexts = np.split(levels, [len(self.values)])
-        is_shared = (own > 0) | self._is_periodic
-        return is_shared, np.isin(self.values, self._varied[contexts >= hot_level])
+        is_shared = (levels > 0) | (self._copies > 1)
+        return is_shared[self._kind] | self._is_periodic, levels[self._kind] >= hot_level
 
 
 def _pieces(text: bytes, base: int, length: int) -> tuple[np.ndarray, ...]:

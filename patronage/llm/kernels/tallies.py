@@ -38,11 +38,15 @@ def tally(shard: int, fingerprints: np.ndarray, buckets: int) -> pa.Table:
     return table_of(rows, TALLY)
 
 
-def answer(tallies: pa.Table) -> pa.Table:
-    """The level of each fingerprint's total in one bucket, addressed to the shards that sent it."""
+def answer(tallies: pa.Table, most_shards: int) -> pa.Table:
+    """The level of each fingerprint's total in one bucket, addressed to the shards that sent it.
+
+    Its first occurrence in a shard is counted for no more than ``most_shards`` shards.
+    """
     _, which = np.unique(joined(tallies["marks"], np.uint32), return_inverse=True)
     counts = tallies["counts"].to_pylist()
-    levels = level_of(np.bincount(which, np.frombuffer(b"".join(counts), np.uint8)))[which]
+    further = np.bincount(which, np.frombuffer(b"".join(counts), np.uint8) - 1)
+    levels = level_of(np.minimum(np.bincount(which), most_shards) + further)[which]
     parts = np.split(levels, offsets_of(list(map(len, counts)))[1:-1])
     columns = [tallies["shard"], tallies["bucket"], [part.tobytes() for part in parts]]
     return pa.table(columns, schema=ANSWER)

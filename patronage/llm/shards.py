@@ -40,15 +40,23 @@ class Shards:
         task = (F.col(number) % self._tasks).cast("int")
         return df.withColumn("task", task).repartitionById(self._tasks, "task").groupBy("task", number)
 
-    def counts_of(self, fingerprints: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-        """For each shard, how often its fingerprints occur in the whole corpus."""
+    def counts_of(
+        self, fingerprints: Callable[[list[bytes]], np.ndarray], most_shards: int | None = None
+    ) -> DataFrame:
+        """For each shard, how often its fingerprints occur in the whole corpus.
+
+        With ``most_shards``, being in more shards than that counts only through repeats in them.
+        """
         buckets = self.count
 
         def send(docs: pa.Table) -> pa.Table:
             return tally(docs["shard"][0].as_py(), fingerprints(docs["text"].to_pylist()), buckets)
 
-        tallies = self._texts.applyInArrow(send, from_arrow_schema(TALLY))
-        return self.grouped(tallies, "bucket").applyInArrow(answer, from_arrow_schema(ANSWER))
+        def reply(tallies: pa.Table) -> pa.Table:
+            return answer(tallies, most_shards or buckets)
+
+        sent = self._texts.applyInArrow(send, from_arrow_schema(TALLY))
+        return self.grouped(sent, "bucket").applyInArrow(reply, from_arrow_schema(ANSWER))
 
     def visit(
         self, notes: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema

@@ -49,7 +49,7 @@ def remove_repeats(
     while levels[-1].span < shards.count:
         levels.append(Level(min(levels[-1].span * fan_in, shards.count)))
 
-    counts = shards.counts_of(lambda texts: Anchors(texts, length).fingerprints())
+    counts = shards.counts_of(lambda texts: Anchors(texts, length).fingerprints(), most_shards=2)
     runs = shards.visit(
         counts, lambda rows, notes: search_shard(rows, notes, length, hot_contexts, levels[0]), RUN
     )
