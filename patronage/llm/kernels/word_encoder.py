@@ -20,8 +20,8 @@ WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Characters that those steps map one by one.
-LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+# Characters that those steps map one by one. A dotted capital I becomes a letter and a mark.
+LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
 PUNCTUATION = ".,;:!?"
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 64
