@@ -81,9 +81,7 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
 def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     """Archive all pages, and report each page's record as the merged index has it."""
     index = index_archives(spark, write_archives(read_as_stored(spark, source, "pages")))
-    return index.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key"
-    )
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
