@@ -1,7 +1,7 @@
 """A globally ordered index of WARC captures, built by an external merge.
 
-Each task that reads archives sorts its own captures, and these runs are stored. The runs are then cut
-at common key bounds, and a loser tree merges the slices of each key range. The key ends in the
+Each task that reads archives sorts its own captures, and these runs are stored. The runs are then
+cut at common key bounds, and a loser tree merges the slices of each key range. The key ends in the
 record's location, so even one URL's captures can be spread over many ranges.
 """
 
@@ -37,7 +37,7 @@ def url_key(url: Column) -> Column:
 def index_archives(
     spark: SparkSession, archives: str, folder: str | None = None, range_captures: int = 500_000
 ) -> DataFrame:
-    """Index all captures in a folder of archives by URL key and timestamp, as Parquet in ``folder``.
+    """Index a folder of archives by URL key and timestamp, as a Parquet table in ``folder``.
 
     The files of the index, taken by name, hold every URL's history in order; ``position`` rises
     along them. ``range_captures`` bounds what one task merges. A record without a URL or date has

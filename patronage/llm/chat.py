@@ -1,8 +1,8 @@
 """Formats conversations as training windows within a token budget, in Spark SQL alone.
 
 A turn is written ``<|im_start|>role<|im_sep|>text<|im_end|>`` and a line break. Inside roles and
-texts, ``<`` and ``|`` with only backslashes between them get one more backslash. No content can then
-spell a marker, and taking the backslash away restores it.
+texts, ``<`` and ``|`` with only backslashes between them get one more backslash. No content can
+then spell a marker, and taking the backslash away restores it.
 
 Prefix sums of the turns' tokens choose spans of whole turns. A later window repeats the system turn
 and a little history, which are context only: each assistant text is under the loss mask once.
@@ -45,11 +45,11 @@ DEFAULT_BUDGET = Budget()
 def chat_windows(
     turns: DataFrame, budget: Budget = DEFAULT_BUDGET, tokens: Column | None = None
 ) -> DataFrame:
-    """The windows of ``turns`` (conv_id, turn, role, text), in the order of ``segment``, ``window``.
+    """The windows of ``turns`` (conv_id, turn, role, text), ordered by ``segment``, ``window``.
 
     Each has its ``formatted`` text, ``n_tokens``, the number of leading turns that are repeated as
-    ``n_context``, and ``loss_spans`` as starts (from 0) and lengths in characters. ``tokens`` is the
-    length of a turn's text; by default it is estimated from its bytes. No turn is ever cut: one
+    ``n_context``, and ``loss_spans`` as starts (from 0) and lengths in characters. ``tokens`` is
+    the length of a turn's text; by default it is estimated from its bytes. No turn is ever cut: one
     that does not fit gets a window of its own, marked ``over_budget``.
 
     Null roles and texts are empty. Repeated rows all count. Turns with the same number are ordered
@@ -138,7 +138,7 @@ def _spans(segments: DataFrame, budget: Budget) -> DataFrame:
         return last.before + last.tokens - F.element_at(turns, first).before + retained
 
     def opened_at(turn: Column) -> Column:
-        """A span whose first new turn is this one, with all the history that is allowed and fits."""
+        """A span whose first new turn is this one, with the history that is allowed and fits."""
         first = F.array_min(
             F.filter(
                 F.sequence(F.greatest(turn.at - budget.history_turns, F.lit(1)), turn.at),
@@ -173,7 +173,9 @@ def _one_if(condition: Column) -> Column:
 
 
 def _written(turn: Column) -> Column:
-    return F.concat(F.lit(START), escape(turn.role), F.lit(SEPARATOR), escape(turn.text), F.lit(END))
+    return F.concat(
+        F.lit(START), escape(turn.role), F.lit(SEPARATOR), escape(turn.text), F.lit(END)
+    )
 
 
 def _loss_spans(turns: Column, n_context: Column) -> Column:

@@ -21,7 +21,7 @@ def text_bytes(name: str = "text") -> Column:
 
 
 def row_key() -> Column:
-    """The order of documents: by id with nulls last, and rows that share an id by their text's hash."""
+    """The order of documents: by id with nulls last, then by the hash of the text."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
     return F.struct(doc.alias("doc"), F.xxhash64(text_bytes()).alias("tie"))
 

@@ -1,7 +1,7 @@
 """Exact Jaccard self-join on word shingles, as a blocked sparse matrix product.
 
-With A the document by shingle incidence matrix, A times its transpose holds every overlap. Little of
-that product has to be computed:
+With A the document by shingle incidence matrix, A times its transpose holds every overlap. Little
+of that product has to be computed:
 
 * A column with one entry adds to no overlap, and a row that has too few others links to nothing.
   Equal rows are kept once.
@@ -124,7 +124,7 @@ def _incidence(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct rows as arrays of ``members``. A heavy least column is salted into many blocks."""
+    """The distinct rows as arrays of ``members``. A heavy least column gets many blocks."""
     lightest = similarity.block_entries // similarity.block_rows
     sets = materialise(
         rows.where("set_id IS NOT NULL")
@@ -167,10 +167,10 @@ def _prefixes(blocks: DataFrame, similarity: Similarity, roots: DataFrame | None
     top, bottom = similarity.ratio.as_integer_ratio()
     rank = F.struct(F.size("members").alias("rows"), "block").alias("rank")
     length = f"size(columns) - (n_shingles * {top} + {bottom - 1}) DIV {bottom} + 1"
-    rows = blocks.select(rank, F.inline("members")).selectExpr(
-        "rank", "node", "n_shingles", "size(columns) AS n", f"slice(columns, 1, int({length})) AS head"
-    )
-    rows = rows.withColumn("root", F.col("node")) if roots is None else rows.join(roots, "node", "left")
+    head = f"slice(columns, 1, int({length})) AS head"
+    rows = blocks.select(rank, F.inline("members"))
+    rows = rows.selectExpr("rank", "node", "n_shingles", "size(columns) AS n", head)
+    rows = rows.join(roots, "node", "left") if roots else rows.withColumn("root", F.col("node"))
     reach = F.expr(f"bigint(n - pos) * {top + bottom} DIV {top} - n_shingles")
     return rows.select("*", F.posexplode("head")).select(
         F.col("col").alias("column"),

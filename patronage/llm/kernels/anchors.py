@@ -38,7 +38,7 @@ class Anchors:
         _, self._distinct, self._kind, self._copies = kinds
 
     def fingerprints(self) -> np.ndarray:
-        """What to count over the corpus: each anchor, once for every different piece that has it."""
+        """What to count over the corpus: each anchor, once for every different piece of it."""
         return self.values[self._distinct]
 
     def classify(self, levels: np.ndarray, hot_level: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ HIT = pa.struct(dict.fromkeys(["first_word", "end_word", "start", "end"], pa.int
 FINDINGS = pa.struct({"n_words": pa.int64(), "hits": pa.list_(HIT), "items": pa.list_(pa.string())})
 
 # Lower-cases A-Z, and turns every other ASCII character that is no letter or digit into a space.
-NORMAL_FORM = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+NORMAL_FORM = bytes(n if n > 127 or chr(n).isalnum() else 32 for n in range(256)).lower()
 
 
 class Matcher:

@@ -1,4 +1,4 @@
-"""Measures how much better windows of a text compress with one zstandard dictionary than another."""
+"""How much better the windows of a text compress with one zstandard dictionary than another."""
 
 import numpy as np
 from zstandard import (
@@ -23,7 +23,7 @@ PRIMER = bytes(32)
 # The match finder stops short of the end of its input.
 PADDING = bytes(range(1, 10))
 
-WITHOUT_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+WITHOUT_PUNCTUATION = bytes(n if n > 127 or chr(n).isalnum() else 32 for n in range(256))
 
 
 def plain(text: bytes) -> bytes:
@@ -39,7 +39,7 @@ class Contrast:
         self._toxic, self._ordinary = _compressor(toxic).compress, _compressor(ordinary).compress
 
     def savings(self, text: bytes) -> np.ndarray:
-        """For s from 0 to ``MAX_SAVING``, the windows that the toxic dictionary shortens by s or more.
+        """For each s, the number of windows that the toxic dictionary shortens by s bytes or more.
 
         ``text`` must be plain. Entry 0 counts all windows.
         """

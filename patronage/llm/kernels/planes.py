@@ -52,7 +52,7 @@ class Layout:
 def write_tokens(
     stream: pa.NativeFile, documents: Iterable[tuple[int | None, np.ndarray]], layout: Layout
 ) -> tuple[int, int, int]:
-    """Write documents, given as id and token ids. Returns the documents, tokens and bytes written."""
+    """Write documents as id and token ids. Returns the documents, tokens and bytes written."""
     compress = ZstdCompressor(level=1, write_checksum=True).compress
     index, table, pending, waiting = [0], array("q"), [], 0
 
@@ -72,7 +72,8 @@ def write_tokens(
         write_blocks(np.concatenate(pending))
     index.append(index[-1] + stream.write(compress(np.array(table, "<i8").tobytes())))
     tokens = sum(table[2::3])
-    footer = struct.pack(FOOTER, MAGIC, layout.id_bytes, layout.plane_bits, layout.block_ids, tokens)
+    shape = layout.id_bytes, layout.plane_bits, layout.block_ids
+    footer = struct.pack(FOOTER, MAGIC, *shape, tokens)
     size = index[-1] + stream.write(np.array(index, "<i8").tobytes() + footer)
     return len(table) // 3, tokens, size
 
@@ -83,7 +84,8 @@ class TokenFile:
     def __init__(self, stream: pa.NativeFile) -> None:
         self._stream, self._decompress = stream, ZstdDecompressor().decompress
         end = stream.size() - struct.calcsize(FOOTER)
-        magic, *shape, self.n_tokens = struct.unpack(FOOTER, stream.read_at(stream.size() - end, end))
+        footer = stream.read_at(struct.calcsize(FOOTER), end)
+        magic, *shape, self.n_tokens = struct.unpack(FOOTER, footer)
         if magic != MAGIC:
             raise ValueError("not a token file, or one that was cut short")
         self.layout = Layout(*shape)

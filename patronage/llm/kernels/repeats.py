@@ -91,7 +91,8 @@ class Windows:
         """
         ranks = np.full(len(self.piece), -1, np.int32)
         ranks[ordered] = np.arange(len(ordered))
-        heads, counts = runs(is_run_start(self.piece) | is_run_start(ranks < 0) | is_hot[self.piece])
+        is_head = is_run_start(self.piece) | is_run_start(ranks < 0) | is_hot[self.piece]
+        heads, counts = runs(is_head)
         heads, counts = heads[ranks[heads] >= 0], counts[ranks[heads] >= 0]
         pieces, alone = self.pieces[self.piece[heads]], is_hot[self.piece[heads]]
         pieces["place"], pieces["count"] = self._places(heads), counts
@@ -111,7 +112,9 @@ class Windows:
         return self.pieces["place"][piece] + windows - self.firsts[piece]
 
 
-def search_shard(docs: pa.Table, answers: pa.Table, length: int, hot: int, level: Level) -> pa.Table:
+def search_shard(
+    docs: pa.Table, answers: pa.Table, length: int, hot: int, level: Level
+) -> pa.Table:
     """Sort the suffixes of a shard's shared passages; pass on the first of each kind of window."""
     docs = _in_order(docs)
     texts = docs["text"].to_pylist()
@@ -198,7 +201,7 @@ def _in_order(docs: pa.Table) -> pa.Table:
 
 
 def _merge_all(windows: Windows, sorted_runs: list[np.ndarray], age: np.ndarray) -> np.ndarray:
-    """Merge runs in pairs. A binary search places each window of one run among those of the other."""
+    """Merge runs in pairs. A binary search places each window of one run in the other."""
 
     def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys, sought = windows.strings(left), windows.strings(right)

@@ -110,7 +110,9 @@ def _panels(is_chosen: np.ndarray) -> Iterator[np.ndarray]:
     return (chosen[start : start + PANEL_COLUMNS] for start in range(0, len(chosen), PANEL_COLUMNS))
 
 
-def _links(left: pa.StructArray, right: pa.StructArray | None, threshold: Fraction) -> pa.RecordBatch:
+def _links(
+    left: pa.StructArray, right: pa.StructArray | None, threshold: Fraction
+) -> pa.RecordBatch:
     other = left if right is None else right
     shared = overlaps(left.field("columns"), other.field("columns"))
     sizes = np.add.outer(left.field("n_shingles").to_numpy(), other.field("n_shingles").to_numpy())

@@ -16,7 +16,8 @@ def count_text(text: bytes) -> tuple[int, ...]:
     words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
     characters = len(text.translate(None, SPACES_AND_CONTINUATIONS))
     symbols = len(text) - len(text.translate(None, SYMBOLS))
-    return len(words), characters, symbols, len(lines), len(lines) - len(set(lines)), _repeated(words)
+    duplicates = len(lines) - len(set(lines))
+    return len(words), characters, symbols, len(lines), duplicates, _repeated(words)
 
 
 def _repeated(words: list[bytes]) -> int:

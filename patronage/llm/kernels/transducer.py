@@ -34,7 +34,8 @@ class Transducer:
         ]
         self._alphabet = [""] * FIRST_KNOWN + [token for token in tokens if len(token) == 1]
         symbols = np.searchsorted([0, 0x80, 0x800, 0x10000], np.arange(0x110000), "right")
-        symbols[list(map(ord, self._alphabet[FIRST_KNOWN:]))] = range(FIRST_KNOWN, len(self._alphabet))
+        for symbol in range(FIRST_KNOWN, len(self._alphabet)):
+            symbols[ord(self._alphabet[symbol])] = symbol
         symbols[[ord(" "), ord(PAD)]] = symbols[ord(SPACE)], END
         self._symbols = symbols.astype(np.uint16)
         self._forget()
@@ -47,7 +48,8 @@ class Transducer:
         any other is added when a neighbour turns out to exit in it. A scan then composes the maps.
         """
         sizes = [(len(text) + 1) // CHUNK + 1 for text in texts]
-        padded = map(lambda text, size: (text and " " + text).ljust(size * CHUNK, PAD), texts, sizes)
+        spaced = (text and " " + text for text in texts)
+        padded = (text.ljust(size * CHUNK, PAD) for text, size in zip(spaced, sizes, strict=True))
         points = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), "<u4")
         columns = np.ascontiguousarray(self._symbols[points].reshape(-1, CHUNK).T)
         if len(self._transitions) + len(self._moves) > MAX_REMEMBERED:
@@ -93,8 +95,10 @@ class Transducer:
 
     def _forget(self) -> None:
         self._table, self._transitions = np.full(1 << TABLE_BITS, -1), {}
-        self._threads, self._states, self._moves, self._successors = _Numbering(), _Numbering(), {}, {}
-        self._states[((self._threads["", 0, (1 << len(self._tokens)) - 1], 0),)]
+        self._threads, self._states = _Numbering(), _Numbering()
+        self._moves, self._successors = {}, {}
+        any_token = self._threads["", 0, (1 << len(self._tokens)) - 1]
+        self._states.add(((any_token, 0),))
 
     def _transition(self, key: int) -> int:
         if (known := self._transitions.get(key)) is None:
@@ -122,7 +126,8 @@ class Transducer:
             allowed, fresh = allowed >> low - first & (1 << high - low) - 1, None
             if allowed & 1 and self._tokens[low] == prefix:
                 allowed, fresh = allowed - 1, self._successor(low)
-            known = self._moves[key] = self._threads[prefix, low, allowed] if allowed else None, fresh
+            longer = self._threads[prefix, low, allowed] if allowed else None
+            known = self._moves[key] = longer, fresh
         return known
 
     def _successor(self, token: int) -> int:
@@ -141,7 +146,8 @@ class Transducer:
                 sizes = by_symbol[merges["right"] + 1] - by_symbol[merges["right"]]
                 others = self._left_edges[ranges(by_symbol[merges["right"]], sizes)]
                 meet = (edge["since"] <= others["until"]) & (others["since"] < edge["until"])
-                allowed[others["token"][meet & (merges["rank"].repeat(sizes) <= others["next"])]] = False
+                comes_first = merges["rank"].repeat(sizes) <= others["next"]
+                allowed[others["token"][meet & comes_first]] = False
             mask = int.from_bytes(np.packbits(allowed, bitorder="little"), "little")
             self._successors[token] = self._threads["", 0, mask]
         return self._successors[token]
@@ -154,6 +160,10 @@ class _Numbering(dict):
         self.items_in_order = []
 
     def __missing__(self, key: tuple) -> int:
+        return self.add(key)
+
+    def add(self, key: tuple) -> int:
+        """Number a key that is new."""
         self[key] = len(self)
         self.items_in_order.append(key)
         return len(self) - 1

@@ -10,7 +10,9 @@ MERGE = np.dtype([("left", "i4"), ("right", "i4"), ("rank", "f4")])
 
 # One step in the merging of a token: the symbol at one of its edges, the rank of the merge that
 # comes next, and the highest rank reached before and after that merge.
-EDGE = np.dtype([("token", "i4"), ("symbol", "i4"), ("next", "f4"), ("since", "f4"), ("until", "f4")])
+EDGE = np.dtype(
+    [("token", "i4"), ("symbol", "i4"), ("next", "f4"), ("since", "f4"), ("until", "f4")]
+)
 
 
 def compile_rules(model: SentencePieceProcessor) -> tuple[list[str], np.ndarray, list[np.ndarray]]:
@@ -22,7 +24,8 @@ def compile_rules(model: SentencePieceProcessor) -> tuple[list[str], np.ndarray,
     merges, left_edges, right_edges = [], [], []
     for token, place in number.items():
         halves = ((token[:cut], token[cut:]) for cut in range(1, len(token)))
-        merges += ((number[a], number[b], ranks[token]) for a, b in halves if a in ranks and b in ranks)
+        known = ((a, b) for a, b in halves if a in ranks and b in ranks)
+        merges += ((number[a], number[b], ranks[token]) for a, b in known)
         steps = list(_merging(token, ranks))
         if steps[-1][0] == token:
             left_edges += ((place, number[first], *times) for first, _, *times in steps)
@@ -33,7 +36,7 @@ def compile_rules(model: SentencePieceProcessor) -> tuple[list[str], np.ndarray,
 
 
 def _merging(text: str, ranks: Mapping[str, float]) -> Iterator[tuple]:
-    """The outer symbols and the ranks at each step of merging a text, best and leftmost pair first."""
+    """The outer symbols and the ranks at each step of merging, best and leftmost pair first."""
     symbols, reached = list(text), -np.inf
     while True:
         options = [ranks.get(a + b, np.inf) for a, b in itertools.pairwise(symbols)]

@@ -2,8 +2,8 @@
 
 A token budget flows down the tree. Siblings share their parent's allocation by weight, and what one
 of them cannot supply goes to the others; only when all of them run dry does the shortage reach the
-level above. Each leaf then reads its documents in a seeded order, epoch after epoch, until its quota
-is met. Texts are neither sorted nor, while the leaves can be broadcast, shuffled.
+level above. Each leaf then reads its documents in a seeded order, epoch after epoch, until its
+quota is met. Texts are neither sorted nor, while the leaves can be broadcast, shuffled.
 """
 
 import json
@@ -29,9 +29,9 @@ class Recipe:
     """What a mixture should hold.
 
     ``domains`` maps sources to their domain; the rest belong to 'other'. ``weights`` has, for each
-    level, the weights of names among their siblings. An unlisted name weighs 1, and 0 leaves it out.
-    The budget is ``tokens``, or else ``share`` of all that the corpus has. No leaf is read more than
-    ``max_epochs`` times.
+    level, the weights of names among their siblings. An unlisted name weighs 1, and 0 leaves it
+    out. The budget is ``tokens``, or else ``share`` of all that the corpus has. No leaf is read
+    more than ``max_epochs`` times.
     """
 
     domains: Mapping[str, str] = field(default_factory=dict)
@@ -67,7 +67,7 @@ class Mixture:
         self._leaves = materialise(_allocate(self._lengths, recipe))
 
     def budget(self) -> DataFrame:
-        """For each leaf: its path, its ``n_docs``, the tokens in its ``supply`` and in its ``quota``."""
+        """For each leaf: its path, its ``n_docs``, and its ``supply`` and ``quota`` of tokens."""
         return self._leaves
 
     def documents(self, epoch_column: str | None = "epoch") -> DataFrame:
@@ -110,7 +110,7 @@ class Mixture:
 
 
 def _where_it_runs_out(rows: DataFrame, step: str) -> DataFrame:
-    """For each leaf, the ``step`` that holds its last ``wanted`` token, and what is wanted of it."""
+    """For each leaf, the ``step`` with its last ``wanted`` token, and what is wanted of it."""
     steps = rows.groupBy(*LEAF, "wanted", step).agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy(*LEAF).orderBy(step)) - F.col("tokens")
     steps = steps.withColumn("wanted", F.col("wanted") - before)
@@ -118,7 +118,9 @@ def _where_it_runs_out(rows: DataFrame, step: str) -> DataFrame:
 
 
 def _allocate(lengths: DataFrame, recipe: Recipe) -> DataFrame:
-    leaves = lengths.groupBy(*LEAF).agg(F.count("*").alias("n_docs"), F.sum("tokens").alias("supply"))
+    leaves = lengths.groupBy(*LEAF).agg(
+        F.count("*").alias("n_docs"), F.sum("tokens").alias("supply")
+    )
     leaves = leaves.withColumn("domain", _setting(recipe.domains, "source", "other"))
     weights = {level: _setting(recipe.weights.get(level, {}), level, 1.0) for level in LEVELS}
     capacity = F.when(F.least(*weights.values()) > 0, F.floor(F.col("supply") * recipe.max_epochs))
@@ -153,8 +155,9 @@ def _share_out(nodes: DataFrame, path: list[str], level: str) -> DataFrame:
     shares = nodes.withColumn("rate", rate).withColumn("exact", exact)
     shares = shares.withColumn("whole", F.floor("exact"))
     spare = F.least("quota", F.sum("capacity").over(family)) - F.sum("whole").over(family)
-    turn = F.row_number().over(family.orderBy(F.expr("whole = capacity"), F.expr("whole - exact"), level))
-    return shares.select(*path, level, (F.col("whole") + (turn <= spare).cast("long")).alias("quota"))
+    neediest = F.expr("whole = capacity"), F.expr("whole - exact"), level
+    extra = (F.row_number().over(family.orderBy(*neediest)) <= spare).cast("long")
+    return shares.select(*path, level, (F.col("whole") + extra).alias("quota"))
 
 
 def _setting(values: Mapping, name: str, default: str | float) -> Column:

@@ -26,7 +26,7 @@ GROUP = ["lang", "source"]
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure, as SQL over a text's counts, and the least distance of its fences from the quartiles.
+    """A measure in SQL over a text's counts, and its fences' least distance from the quartiles.
 
     That distance matters where most texts score alike, as with no symbols at all.
     """
@@ -63,9 +63,10 @@ DEFAULT_STANDARDS = Standards()
 def judge_quality(docs: DataFrame, standards: Standards = DEFAULT_STANDARDS) -> DataFrame:
     """For each row of ``docs`` (doc_id, text, lang, source): its id, counts and verdict.
 
-    The verdict is ``base_failed``, the names of the adaptive rules that are ``broken``, and ``kept``.
-    Words are split at ASCII white space. A null text has none, and fails. A null language or source
-    is a group with the empty name. Repeated rows all count, and other columns are ignored.
+    The verdict is ``base_failed``, the names of the adaptive rules that are ``broken``, and
+    ``kept``. Words are split at ASCII white space. A null text has none, and fails. A null language
+    or source is a group with the empty name. Repeated rows all count, and other columns are
+    ignored.
     """
     judged = _judged(_counted(docs, F.col("doc_id")), standards)
     return judged.select("doc_id", *COUNTS.names, "base_failed", "broken", "kept")
@@ -111,7 +112,8 @@ def _counted(docs: DataFrame, carried: Column) -> DataFrame:
 
 def _judged(counted: DataFrame, standards: Standards) -> DataFrame:
     def is_broken(rule: Rule) -> Column:
-        value, fence = F.when(F.col("n_words") > 0, F.expr(rule.measure)), F.col("fences")[rule.name]
+        value = F.when(F.col("n_words") > 0, F.expr(rule.measure))
+        fence = F.col("fences")[rule.name]
         return (value > fence.high) | (F.lit(rule.is_two_sided) & (value < fence.low))
 
     limits = materialise(fences(materialise(sketch_measures(counted, standards)), standards))

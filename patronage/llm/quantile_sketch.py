@@ -1,8 +1,9 @@
 """Quantile sketches as tables of counts in logarithmic buckets.
 
-Masson, Rim and Lee (2019), "DDSketch". Sketches merge by adding their counts, so the result does not
-depend on how the data was divided, and those of different days or groups can be stored and combined.
-A quantile is off by at most ``ACCURACY`` of its value. Twelve orders of magnitude take 1,400 rows.
+Masson, Rim and Lee (2019), "DDSketch". Sketches merge by adding their counts, so the result does
+not depend on how the data was divided, and those of different days or groups can be stored and
+combined. A quantile is off by at most ``ACCURACY`` of its value. Twelve orders of magnitude take
+1,400 rows.
 """
 
 import math
@@ -19,7 +20,7 @@ ZERO_BUCKET = -(10**6)
 
 
 def sketch(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """A sketch for each key, as rows of ``bucket`` and ``n``. Null and negative values are left out."""
+    """Rows of ``bucket`` and ``n`` for each key. Null and negative values are left out."""
     bucket = F.coalesce(F.ceil(F.ln(value) / math.log(GROWTH)), F.lit(ZERO_BUCKET)).alias("bucket")
     return df.where(F.col(value) >= 0).groupBy(*keys, bucket).agg(F.count("*").alias("n"))
 

@@ -89,7 +89,9 @@ def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     return similar_groups(read_as_stored(spark, source, "documents"))
 
 
-def export_tokens(docs: DataFrame, tokenizers: str | None = None, output: str | None = None) -> DataFrame:
+def export_tokens(
+    docs: DataFrame, tokenizers: str | None = None, output: str | None = None
+) -> DataFrame:
     """Write token files, and read back each document's place in them and a checksum of its ids."""
     folder = write_token_files(docs, _tokenizer(tokenizers, ID_TOKENIZER), END_ID, output)
     stored = read_token_files(docs.sparkSession, folder)
@@ -137,7 +139,9 @@ def digest_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def document_token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+def document_token_counts(
+    spark: SparkSession, source: str, tokenizers: str | None = None
+) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it overflows a context of 4,096."""
     docs = read_as_stored(spark, source, "documents")
     counted = with_token_counts(docs, _tokenizer(tokenizers, COUNT_TOKENIZER))

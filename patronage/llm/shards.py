@@ -18,7 +18,7 @@ SHARDS_PER_TASK = 8
 
 
 class Shards:
-    """The texts of ``docs`` in shards of about ``shard_bytes``, or the longest text if that is more.
+    """The texts of ``docs`` in shards of about ``shard_bytes``, or of one text that is longer.
 
     Rows are dealt by a hash of id and text, so copies and hot sources spread evenly. The texts are
     shuffled once, however many steps of one query visit them.
@@ -38,7 +38,8 @@ class Shards:
     def grouped(self, df: DataFrame, number: str) -> GroupedData:
         """Rows grouped by a running number, with as many groups in each task."""
         task = (F.col(number) % self._tasks).cast("int")
-        return df.withColumn("task", task).repartitionById(self._tasks, "task").groupBy("task", number)
+        dealt = df.withColumn("task", task).repartitionById(self._tasks, "task")
+        return dealt.groupBy("task", number)
 
     def counts_of(
         self, fingerprints: Callable[[list[bytes]], np.ndarray], most_shards: int | None = None

@@ -3,7 +3,8 @@ WITH payloads AS (
         page_id,
         strlen(coalesce(html, '')) AS payload_bytes,
         sha256(coalesce(html, '')) AS payload_digest,
-        if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL) AS original
+        if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL)
+            AS original
     FROM pages
 )
 SELECT

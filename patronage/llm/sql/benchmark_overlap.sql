@@ -9,7 +9,9 @@ WITH texts AS (
     ) AS words
     FROM texts
 ), item_windows AS (
-    SELECT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS span
+    SELECT
+        item_id, size,
+        unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS span
     FROM (SELECT *, least(len(words), 10) AS size FROM split WHERE doc_id IS NULL)
     WHERE size > 0
 ), doc_windows AS (

@@ -1,8 +1,8 @@
 """Counts sentencepiece tokens without producing them, by a finite-state transducer.
 
-The vocabulary's merge rules are compiled once and broadcast. In each task, texts are cut into chunks
-whose state maps are computed side by side and composed by a scan; see ``kernels.transducer``. The
-corpus is never shuffled.
+The vocabulary's merge rules are compiled once and broadcast. In each task, texts are cut into
+chunks whose state maps are computed side by side and composed by a scan; see
+``kernels.transducer``. The corpus is never shuffled.
 """
 
 import functools
@@ -30,8 +30,8 @@ PROBES = ("", " a  b\t\n", "\ufb01 \uff21 e\u0301", "\U00013000\0", "<s>unbeliev
 def token_count(spark: SparkSession, model_path: str, text: str = "text") -> Column:
     """The tokens of a whole text as sentencepiece gives them, without begin or end tokens.
 
-    ``model_path`` is a local file of a BPE model with byte fallback that leaves text as it is, apart
-    from a leading space. Other models are refused. A null or empty text has no tokens.
+    ``model_path`` is a local file of a BPE model with byte fallback that leaves text as it is,
+    apart from a leading space. Other models are refused. A null or empty text has no tokens.
     """
     transducer = once_per_worker(spark, Transducer, *_compiled(Path(model_path).read_bytes()))
 

@@ -1,8 +1,8 @@
 """Writes a corpus as compressed token ids for a trainer, and reads them back.
 
 Texts are range-partitioned by id, and each task encodes its range into one file of the format in
-``kernels.planes``. The table ``manifest`` lists the files in order; it is committed last, so a folder
-that has it is complete.
+``kernels.planes``. The table ``manifest`` lists the files in order; it is committed last, so a
+folder that has it is complete.
 """
 
 import itertools
@@ -19,7 +19,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from patronage.errors import SettingsError
-from patronage.llm.corpus import new_folder, once_per_worker, row_key, store, text_bytes, total_bytes
+from patronage.llm.corpus import (
+    new_folder,
+    once_per_worker,
+    row_key,
+    store,
+    text_bytes,
+    total_bytes,
+)
 from patronage.llm.kernels.arrays import batches_of, each_row
 from patronage.llm.kernels.files import open_file, write_file
 from patronage.llm.kernels.planes import Layout, TokenFile, write_tokens

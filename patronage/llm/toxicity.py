@@ -42,7 +42,8 @@ class TrainingSample:
 class ToxicityModel:
     """Two raw dictionaries and their calibration.
 
-    A window counts from a saving of ``threshold`` bytes, which ordinary windows reach by ``chance``.
+    A window counts from a saving of ``threshold`` bytes, which ordinary windows reach by
+    ``chance``.
     """
 
     toxic: bytes

@@ -80,7 +80,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
 
 
 def fetch_records(captures: DataFrame) -> DataFrame:
-    """The records at the ``file``, ``offset`` and ``length`` of some index rows, by random access."""
+    """The records at the ``file``, ``offset`` and ``length`` of some rows of an index."""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for file, rows in itertools.groupby(each_row(batches), lambda row: row["file"]):
@@ -118,7 +118,7 @@ def _as_warc_date(instant: Column) -> Column:
 
 
 def _originals(facts: DataFrame) -> DataFrame:
-    """For each capture whose payload recurs, the first capture of it. No payload is shuffled here."""
+    """For each capture whose payload recurs, the first capture of it. No payload is shuffled."""
     rank = F.struct(F.isnull("page_id").alias("is_last"), "page_id", "warc_date", "url", "capture")
     firsts = facts.groupBy("digest").agg(F.min(rank).alias("original"), F.count("*").alias("n"))
     recurring = facts.select("digest", "capture").join(materialise(firsts.where("n > 1")), "digest")
