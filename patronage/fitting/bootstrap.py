@@ -51,7 +51,7 @@ def portfolio_interval(
 
     def refit(family: Family, start: Fit) -> list[Fit]:
         rows = fit_rows(samples, family, weights=[f"weights[{number}]" for number in numbers])
-        return Estimation(family, rows, [settings.penalizer] * len(numbers)).fit(start.model)
+        return Estimation(family, rows, [settings.penalizer] * len(numbers)).fit([start.model])
 
     families = [PURCHASE, spend_family(settings.scaled_spend)]
     refits = concurrently(spark, [partial(refit, *pair) for pair in zip(families, whole)])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from patronage.errors import FitError
 from patronage.fitting.families import Family, Model
-from patronage.fitting.passes import memberships, pilot_starts, purchases, sum_terms
+from patronage.fitting.passes import memberships, sum_terms
+from patronage.functions.basics import as_sql
 from patronage.kernels.objective import Problems
 from patronage.runtime import materialise
 
@@ -39,25 +40,24 @@ class Estimation:
         self._rows = rows.select("fit", "weights", *family.features)
         self._sizes = self._measure(len(penalizers))
         names = np.array(family.model._fields)
-        self._units = np.where(names == family.scaled, [[size.scale] for size in self._sizes], 1.0)
+        units = np.where(names == family.scaled, [[size.scale] for size in self._sizes], 1.0)
         self._problems = Problems(
             family.likelihood,
-            penalties=np.array(penalizers)[:, None] / self._units**2,
+            penalties=np.array(penalizers)[:, None] / units**2,
             floor=np.where(names == family.at_least_one, 1.0, SMALLEST_PARAMETER),
         )
 
     def fit(
-        self, start: Model | None = None, on_step: Callable[[list[Model]], None] | None = None
+        self, starts: Sequence[Model] = (), on_step: Callable[[list[Model]], None] | None = None
     ) -> list[Fit]:
-        """Run all fits to their minima. ``on_step`` is told the best models after each pass."""
-        if start:
-            starts = np.tile(start, (len(self._units), 1))
-        else:
-            guesses = self._units[:, None] * self._family.guesses
-            starts = pilot_starts(self._rows, self._problems, guesses, self._sizes)
+        """Run all fits to their lowest minimum from ``starts``, or else from the family's guesses.
+
+        After each pass, ``on_step`` is told the starts from which the first fit could be resumed.
+        """
+        points = np.array([starts or size.guesses for size in self._sizes], float).swapaxes(0, 1)
         summation = partial(sum_terms, self._rows, self._problems)
-        report = on_step and (lambda points: on_step(self._models(points)))
-        minima = self._problems.solve(summation, starts, MAX_PASSES, report)
+        report = on_step and (lambda reached: on_step(self._models(reached[:, 0])))
+        minima = self._problems.solve(summation, points, MAX_PASSES, report)
         if not minima.converged.all():
             stuck = self._models(minima.points[~minima.converged])[0]
             raise FitError(f"the fit did not converge in {MAX_PASSES} passes; it reached {stuck}")
@@ -79,11 +79,12 @@ class Estimation:
         return np.linalg.norm(root, axis=0).tolist()
 
     def _measure(self, count: int) -> list[Row]:
-        """Check the rows, and find each fit's ``customers``, ``purchases`` and ``scale``."""
+        """Check the rows, and find each fit's ``customers``, ``guesses`` and ``scale``."""
         family = self._family
+        guesses = (f"array({', '.join(map(as_sql, guess))})" for guess in family.guesses)
         figures = [
             F.sum("weight").alias("customers"),
-            F.sum(purchases()).alias("purchases"),
+            F.array(*map(F.expr, guesses)).alias("guesses"),
             F.expr(f"{family.scale} AS scale"),
             F.expr(f"sum(if({family.requirement}, 0, weight)) AS faulty"),
         ]

@@ -10,6 +10,10 @@ from patronage.settings import PurchaseModel, SpendModel
 
 Model = PurchaseModel | SpendModel
 
+# Moments of logarithms, which one dominant account cannot drag far.
+TYPICAL_GAP = "exp(sum(weight * (log1p(t_days) - ln(frequency + 0.5))) / sum(weight))"
+TYPICAL_ORDER = "exp(sum(weight * ln(monetary)) / sum(weight))"
+
 
 @dataclass(frozen=True)
 class Family:
@@ -20,7 +24,7 @@ class Family:
         features, requirement: The likelihood's input columns, and in SQL what they must satisfy.
         features_repeat: Whether many customers have equal features, so that counting them pays.
         scale, scaled: A SQL aggregate, and the parameter that the penalty sees divided by it.
-        guesses: Where searches begin, with the ``scaled`` parameter in units of ``scale``.
+        guesses: Where searches begin, as numbers or SQL aggregates. Each is run on all members.
         at_least_one: A parameter that may not fall below 1.
     """
 
@@ -48,7 +52,7 @@ PURCHASE = Family(
     requirement="frequency >= 0 AND frequency % 1 = 0 AND recency BETWEEN 0 AND t_days",
     features_repeat=True,
     # A small base can have a second minimum, in which hardly anyone ever leaves.
-    guesses=(PurchaseModel(1, 1, 1, 1), PurchaseModel(1, 1, 1e-6, 0.01)),
+    guesses=(PurchaseModel(1, TYPICAL_GAP, 0.3, 1), PurchaseModel(1, TYPICAL_GAP, 1e-6, 0.01)),
     scale="max(t_days)",
     scaled="alpha",
 )
@@ -64,7 +68,9 @@ SPEND = Family(
     guesses=(SpendModel(1, 1, 1),),
     scale="sum(weight * monetary) / sum(weight)",
 )
-SCALED_SPEND = replace(SPEND, scaled="v", at_least_one="q")
+SCALED_SPEND = replace(
+    SPEND, guesses=(SpendModel(2, 2, TYPICAL_ORDER),), scaled="v", at_least_one="q"
+)
 
 
 def spend_family(scaled: bool) -> Family:

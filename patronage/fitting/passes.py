@@ -9,19 +9,15 @@ numbered from 0, and the array ``weights`` says how often the row counts in its
 following one, so a row that serves a hundred fits is still stored and sent only once.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import constant_array, is_one_of
+from patronage.functions.basics import is_one_of
 from patronage.kernels.objective import Problems
 
-PILOT_ROWS = 10_000
-
 
 def memberships(rows: DataFrame) -> DataFrame:
     """A row for each ``fit`` that a row counts in, with its ``weight`` there."""
@@ -32,53 +28,21 @@ def memberships(rows: DataFrame) -> DataFrame:
     )
 
 
-def purchases() -> Column:
-    """The number of purchases behind a membership."""
-    return F.expr("weight * (frequency + 1D)")
-
-
 def sum_terms(
     rows: DataFrame, problems: Problems, fits: np.ndarray, parameters: np.ndarray
 ) -> np.ndarray:
-    """One pass: the total weight and the summed terms of each of ``fits`` at its ``parameters``."""
+    """One pass: the total weight and the summed terms of each of ``fits`` at its ``parameters``.
+
+    A fit may be listed several times, with different parameters.
+    """
     size = parameters.shape[1]
     width = 2 + size + size * (size + 1) // 2
     totals = F.expr(f"array({', '.join(f'sum(sums[{at}])' for at in range(width))})")
     task = partial(problems.sum_partition, fits, parameters)
     sums = (
         rows.where(is_one_of("fit", fits) | (F.size("weights") > 1))
-        .mapInArrow(task, "fit long, sums array<double>")
-        .groupBy("fit")
+        .mapInArrow(task, "place long, sums array<double>")
+        .groupBy("place")
         .agg(totals)
     )
     return np.array([found for _, found in sorted(sums.collect())])
-
-
-def pilot_starts(
-    rows: DataFrame, problems: Problems, guesses: np.ndarray, sizes: Sequence[Row]
-) -> np.ndarray:
-    """A starting point for each fit: its solution on a sample of about ``PILOT_ROWS`` of its rows.
-
-    From there the search over all rows needs three or four passes instead of a dozen. The sample
-    decides only where that search begins. Half of it is drawn by each fit's ``customers`` and half
-    by its ``purchases``, as given in ``sizes``, so that it never misses a dominant account.
-    """
-    totals = constant_array(map(Row.asDict, sizes), "struct<customers double, purchases double>")
-    own = F.get(totals, "fit")
-    share = (F.col("weight") / own["customers"] + purchases() / own["purchases"]) / 2
-    chance = F.least(share * PILOT_ROWS, F.lit(1.0))
-    features = rows.columns[2:]
-    sample = memberships(rows).where(F.rand(seed=0) < chance)
-
-    def solve(table: pa.Table) -> pa.Table:
-        return problems.solve_sample(guesses, table)
-
-    pilots = (
-        sample.select("fit", F.array(F.col("weight") / chance).alias("weights"), *features)
-        .groupBy("fit")
-        .applyInArrow(solve, "fit long, start array<double>")
-    )
-    starts = guesses[:, 0].copy()
-    for fit, start in pilots.collect():
-        starts[fit] = start
-    return starts

@@ -29,7 +29,7 @@ def refit_with_feed(
     Every version is kept under ``versions/`` with its as-of time. ``models.json`` holds the version
     in use, and changes to the new one only after both of its fits have converged.
     """
-    folder, history = Output(spark, output), CustomerBase.read(spark, source, settings).clean
+    folder, base = Output(spark, output), CustomerBase.read(spark, source, settings)
     added = without_redeliveries(read_table(spark, source, "invoice_feed"))
     old_name = input_fingerprint(spark, source, settings)
     new_name = input_fingerprint(spark, source, settings, "invoice_feed")
@@ -45,7 +45,7 @@ def refit_with_feed(
             put_in_use(versions[0])
 
     if not all(storage.read_note(spark, version) for version in versions):
-        before, after = totals_before_and_after(history, added)
+        before, after = totals_before_and_after(base.clean, added)
         fit_new = partial(_fit_version, after, new_name, folder, settings)
         concurrently(spark, [partial(fit_old, before), fit_new])
     put_in_use(versions[1])
@@ -64,7 +64,7 @@ def _version_path(output: Output, name: str) -> str:
 def _fit_version(totals: DataFrame, name: str, output: Output, settings: Settings) -> None:
     """Fit and store the version of that name, unless it is stored already.
 
-    Each fit notes its best parameters after every pass, and a restart goes on from that note.
+    Each fit notes where its searches stand after every pass, and a restart goes on from that note.
     """
     spark, path = output.spark, _version_path(output, name)
     if storage.read_note(spark, path):
@@ -73,10 +73,10 @@ def _fit_version(totals: DataFrame, name: str, output: Output, settings: Setting
 
     def fit(family: Family) -> Model:
         progress_path = output.path(f"_progress/{name}-{family.name}.json")
-        saved = storage.read_note(spark, progress_path)
+        saved = storage.read_note(spark, progress_path).get("points", [])
         (result,) = Estimation(family, fit_rows(summary, family), [settings.penalizer]).fit(
-            start=family.model(**saved) if saved else None,
-            on_step=lambda best: storage.write_note(spark, progress_path, best[0]._asdict()),
+            starts=[family.model(*point) for point in saved],
+            on_step=lambda points: storage.write_note(spark, progress_path, {"points": points}),
         )
         return result.model
 

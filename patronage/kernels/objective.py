@@ -1,4 +1,4 @@
-"""The penalised objective of a fit, and the two tasks that work on it.
+"""The penalised objective of a fit, and the task that sums its terms.
 
 Rows arrive as Arrow batches with the columns ``fit``, ``weights`` and then the likelihood's
 features. Searches run over the logarithms of the parameters, which keeps those positive.
@@ -11,9 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 from patronage.kernels.batches import as_floats
-from patronage.kernels.newton import Minima, minimise
+from patronage.kernels.newton import VALUE_NOISE, Minima, minimise
 
-PILOT_EVALUATIONS = 200
 VALUES_PER_CHUNK = 8192
 
 # (fit numbers, their parameters) -> a row for each: its total weight, then its summed terms
@@ -34,18 +33,28 @@ class Problems(NamedTuple):
         max_evaluations: int,
         on_step: Callable[[np.ndarray], None] | None = None,
     ) -> Minima:
-        """Search from ``starts``, calling ``summation`` once per step for all unfinished fits."""
+        """Search from every start of every fit, and return each fit's lowest minimum.
 
-        def objective(fits, logarithms):
-            parameters = np.exp(logarithms)
+        ``starts`` is indexed by start, then fit. ``summation`` is called once per step for all
+        unfinished searches, and ``on_step`` is told their points in the same shape.
+        """
+        count, size = starts.shape[1:]
+
+        def objective(searches, logarithms):
+            fits, parameters = searches % count, np.exp(logarithms)
             value, gradient, hessian = self.evaluate(fits, parameters, summation(fits, parameters))
             gradient = gradient * parameters
             hessian = hessian * parameters[:, None] * parameters[:, :, None]
             return value, gradient, hessian + _diagonal(gradient)
 
-        report = on_step and (lambda logarithms: on_step(np.exp(logarithms)))
-        minima = minimise(objective, np.log(starts), np.log(self.floor), max_evaluations, report)
-        return minima._replace(points=np.exp(minima.points))
+        report = on_step and (lambda logarithms: on_step(np.exp(logarithms).reshape(starts.shape)))
+        logarithms = np.log(starts).reshape(-1, size)
+        minima = minimise(objective, logarithms, np.log(self.floor), max_evaluations, report)
+        values = (minima.values - VALUE_NOISE * minima.converged).reshape(-1, count)
+        best = values.argmin(axis=0) * count + np.arange(count)
+        passes = minima.evaluations.reshape(-1, count).max(axis=0)
+        points = np.exp(minima.points[best])
+        return Minima(points, minima.values[best], passes, minima.converged[best])
 
     def evaluate(self, fits: np.ndarray, parameters: np.ndarray, sums: np.ndarray):
         """The objective, its gradient and its Hessian with respect to the parameters themselves."""
@@ -63,26 +72,16 @@ class Problems(NamedTuple):
         self, fits: np.ndarray, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """The task of one pass: reduce a partition to one row of sums for each of ``fits``."""
-        chunks = (chunk for batch in batches for chunk in _members(batch, fits))
-        sums = sum(self._sums(parameters, *chunk) for chunk in chunks)
+        ascending = np.split(np.arange(len(fits)), np.flatnonzero(np.diff(fits) <= 0) + 1)
+        sums = sum(
+            self._sums(parameters, places[place], *columns)
+            for batch in batches
+            for places in ascending
+            for place, *columns in _members(batch, fits[places])
+        )
         if np.ndim(sums):
-            yield pa.record_batch({"fit": fits, "sums": list(sums)}).filter(sums[:, 0] > 0)
-
-    def solve_sample(self, guesses: np.ndarray, sample: pa.Table) -> pa.Table:
-        """The task of one pilot: solve a fit on a sample from each guess, and keep the best."""
-        fit = np.array([sample["fit"][0].as_py()])
-        chunks = [chunk for batch in sample.to_batches() for chunk in _members(batch, fit)]
-        (starts,) = guesses[fit]
-
-        def summation(_, points: np.ndarray) -> np.ndarray:
-            sums = [sum(self._sums(point[None], *chunk) for chunk in chunks) for point in points]
-            return np.vstack(sums)
-
-        attempts = self._replace(penalties=self.penalties[fit.repeat(len(starts))])
-        minima = attempts.solve(summation, starts, PILOT_EVALUATIONS)
-        best = np.where(minima.converged, minima.values, np.inf).argmin()
-        found = pa.table({"fit": fit, "start": [minima.points[best]]})
-        return found.filter(minima.converged[[best]])
+            found = pa.record_batch({"place": np.arange(len(fits)), "sums": list(sums)})
+            yield found.filter(sums[:, 0] > 0)
 
     def _sums(self, parameters: np.ndarray, place: np.ndarray, weight: np.ndarray, *features):
         firsts = np.flatnonzero(np.diff(place, prepend=-1))

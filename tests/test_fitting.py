@@ -12,6 +12,7 @@ from patronage.errors import FitError
 from patronage.fitting import bootstrap, estimation, passes, studies
 from patronage.fitting.families import PURCHASE, SPEND
 from patronage.fitting.models import fit_models, fit_purchase_model, fit_spend_model
+from patronage.kernels.objective import Problems
 from patronage.operators.scoring import with_model_clv
 from patronage.plans import modelling
 from patronage.plans.preparation import customer_summary
@@ -73,12 +74,33 @@ def test_scaled_spend_fit_stops_at_its_bound(spark, customers):
     assert_is_minimum(lambda free: objective([free[0], 1.0, free[1]]), [model.p, model.v])
 
 
-def test_fit_depends_on_neither_its_pilot_sample_nor_the_partitioning(summary, monkeypatch):
-    whole = fit_models(summary)
-    monkeypatch.setattr(passes, "PILOT_ROWS", 15)
-    sampled = fit_models(summary.repartition(13))
-    assert sampled.purchase.iterations > whole.purchase.iterations
-    assert sampled.models.parameters() == pytest.approx(whole.models.parameters(), rel=1e-6)
+def test_fit_does_not_depend_on_the_partitioning(summary):
+    whole, divided = fit_models(summary), fit_models(summary.repartition(13))
+    assert divided.models.parameters() == pytest.approx(whole.models.parameters(), rel=1e-6)
+
+
+def test_large_base_with_little_churn_takes_the_same_passes_however_it_is_divided(spark):
+    dice, size = np.random.default_rng(0), 12_000
+    age = dice.uniform(30, 360, size)
+    chances = dice.poisson(dice.gamma(0.8, 1 / 30, size) * age)
+    bought = np.minimum(chances, dice.geometric(0.01, size))
+    recency = age * dice.beta(bought.clip(1), chances - bought + 1) * (bought > 0)
+    base = pd.DataFrame({"frequency": bought, "recency": recency, "t_days": age})
+    two, three = (fit_purchase_model(spark.createDataFrame(base).repartition(n)) for n in (2, 3))
+    assert two.objective == pytest.approx(three.objective, abs=1e-9)
+    assert abs(two.iterations - three.iterations) <= 1
+    assert_is_minimum(by_hand.purchase_objective(base), two.model, two.objective)
+
+
+def test_lower_of_two_minima_wins_whichever_start_finds_it():
+    def two_wells(_, points):
+        x = points[:, 0]
+        value, slope = (x - 1) ** 2 * (x - 3) ** 2 - x, 4 * (x - 1) * (x - 2) * (x - 3) - 1
+        return np.column_stack([np.ones(len(x)), -value, -slope, 4 - 12 * (x - 2) ** 2])
+
+    problems = Problems(None, penalties=np.zeros((2, 1)), floor=np.array([1e-9]))
+    minima = problems.solve(two_wells, np.array([[[1.0], [3.0]], [[3.0], [1.0]]]), 50)
+    assert minima.converged.all() and (minima.points > 3).all()
 
 
 def test_fit_converges_when_nobody_leaves(spark, customers):
@@ -103,7 +125,6 @@ def test_unusable_customers_are_refused(summary, fit, spoil, message):
 
 
 def test_fit_that_does_not_converge_fails(summary, monkeypatch):
-    monkeypatch.setattr(passes, "PILOT_ROWS", 15)
     monkeypatch.setattr(estimation, "MAX_PASSES", 1)
     with pytest.raises(FitError, match="did not converge"):
         fit_purchase_model(summary)
