@@ -1,5 +1,6 @@
 """Measures that keep joins and windows cheap on lopsided data. None changes a result."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,27 +21,35 @@ def has_hot_key(stored: DataFrame, keys: Sequence[str]) -> Column:
 
     A key that misses the list has at most one in ``MAX_HOT_KEYS`` of the rows.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts = stored.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(key_hash)).count()
-    hottest = counts.where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}").orderBy(F.desc("count"))
-    return is_one_of(key_hash, [found for found, _ in hottest.take(MAX_HOT_KEYS)])
+    return is_one_of(_hash_of(keys), _hot_key_rows(stored, keys))
 
 
 def salted_join(stored: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An 'inner' or 'left' join to a table with one row per key, which divides the hot keys.
 
     The rows of a hot key are salted with the number of the partition that they come from, which
-    divides even identical rows. Only that key's row of the table is repeated for each salt.
+    divides even identical rows. That key's row of the table is repeated for each of its salts.
     """
-    is_hot, parts = has_hot_key(stored, keys), 4 * shuffle_partitions(stored.sparkSession)
-    salt = F.spark_partition_id() % parts
-    salts = F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))
+    salts = salts_per_key(stored, keys)
     same_types = {key: F.col(key).try_cast(stored.schema[key].dataType) for key in keys}
-    repeated = table.withColumns(same_types).withColumn("salt", F.explode(salts))
-    divided = stored.withColumn("salt", F.when(is_hot, salt).otherwise(0))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = table.withColumns(same_types).withColumn("salt", every_salt)
+    divided = stored.withColumn("salt", F.spark_partition_id() % salts)
     return divided.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def salts_per_key(stored: DataFrame, keys: Sequence[str]) -> Column:
+    """A power of two that leaves each salt of a key about ``HOT_KEY_ROWS`` of its stored rows.
+
+    All salts together therefore stay far fewer than the rows, however wide the shuffle is.
+    """
+    most, by_salts = 4 * shuffle_partitions(stored.sparkSession), defaultdict(list)
+    for key_hash, rows in _hot_key_rows(stored, keys).items():
+        by_salts[min(2 ** int(rows / HOT_KEY_ROWS).bit_length(), most)].append(key_hash)
+    choices = (F.when(is_one_of(_hash_of(keys), found), salts) for salts, found in by_salts.items())
+    return F.coalesce(*choices, F.lit(1))
+
+
 def look_up(stored: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table with one row per key: broadcast up to a counted limit, else salted."""
     if table.count() <= MAX_BROADCAST_ROWS:
@@ -57,3 +66,13 @@ def likely_partners(df: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
         return df
     wanted = F.broadcast(stored.select(F.xxhash64(*keys).alias("key_hash")))
     return df.join(wanted, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+
+
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _hot_key_rows(stored: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    counts = stored.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.expr(_hash_of(keys))).count()
+    hottest = counts.where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}").orderBy(F.desc("count"))
+    return {key_hash: count / HOT_KEY_SAMPLE for key_hash, count in hottest.take(MAX_HOT_KEYS)}

@@ -62,6 +62,15 @@ def test_salted_join_loses_and_doubles_nothing(spark, how):
     assert_same_rows(skew.salted_join(facts, table, ["key"], how), facts.join(table, "key", how))
 
 
+def test_salts_follow_the_size_of_each_key_and_not_the_shuffle_width(spark, monkeypatch):
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 8000)
+    keys = "CASE WHEN id < 600000 THEN 0 WHEN id < 900000 THEN id % 20 + 1 ELSE id END AS key"
+    facts = spark.range(900_100).selectExpr(keys)
+    salts = dict(facts.distinct().select("key", skew.salts_per_key(facts, ["key"])).collect())
+    assert (salts[0], salts[900_000]) == (128, 1)
+    assert sum(salts.values()) < 2 * 900_000 / skew.HOT_KEY_ROWS + len(salts)
+
+
 @pytest.mark.parametrize(
     "name",
     [
