@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronage.functions.basics import ColumnOrName, column
 
 
-def instant(value: datetime | None) -> Column:
+def instant(value: datetime | str | None) -> Column:
     """A zoneless timestamp literal. ``None``, the bound of an empty table, matches no row."""
     return F.expr(f"TIMESTAMP_NTZ '{value}'" if value else "CAST(NULL AS TIMESTAMP_NTZ)")
 

@@ -1,13 +1,11 @@
 """Jobs that take lines in: loading exports, setting unusable lines aside, and splitting by time."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.operators.cleaning import outcome_totals, unusable_lines
 from patronage.operators.periods import with_period
 from patronage.plans.base import CustomerBase
+from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.export_records import is_skipped, parse_records
@@ -16,28 +14,31 @@ from patronage.sources.readers import read_invoice_lines, read_table
 from patronage.sources.schemas import INVOICE_LINES, ddl
 
 RECORD_KEY = ["record_id", "file_name"]
-RECORDS = (
-    f"record_id bigint, file_name string, status string, {ddl(INVOICE_LINES)}, "
-    "raw_text string, shelf string"
-)
+ACCEPTED = f"record_id bigint, file_name string, status string, {ddl(INVOICE_LINES)}"
+QUARANTINED = "record_id bigint, file_name string, status string, raw_text string"
 
 
 def ingest_invoice_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load raw export records as typed lines, and quarantine malformed ones with their reason.
 
-    Both shelves, 'accepted' and 'quarantine', are filled by one parse and one commit. Only the
-    quarantine keeps the raw text. Records that an earlier load stored are not parsed again.
+    One parse fills both tables, 'accepted' and 'quarantine'. Records that an earlier load stored
+    are not parsed again, and only the stored records of this load's files are consulted for that.
     """
-    table = BatchTable(Output(spark, output), "export_records", RECORDS, split_by="shelf")
-    records = read_table(spark, source, "invoice_export").where(~is_skipped())
-    parsed = parse_records(records.join(table.rows(), RECORD_KEY, "left_anti"))
-    rejected = F.col("status") != "ok"
-    shelved = {
-        "shelf": F.when(rejected, "quarantine").otherwise("accepted"),
-        "raw_text": F.when(rejected, F.col("raw_text")),
-    }
-    table.append(f"load-{uuid.uuid4().hex}", parsed.withColumns(shelved))
-    return table.rows().drop(*shelved)
+    folder = Output(spark, output).reserved_for("ingest_invoice_export")
+    accepted, quarantine = (
+        BatchTable(folder, name, columns, RECORD_KEY, slot="xxhash64(file_name)")
+        for name, columns in (("accepted", ACCEPTED), ("quarantine", QUARANTINED))
+    )
+
+    def stored(near: DataFrame | None = None) -> DataFrame:
+        return accepted.rows(near).unionByName(quarantine.rows(near), allowMissingColumns=True)
+
+    records = read_table(spark, source, "invoice_export")
+    unseen = records.where(~is_skipped()).join(stored(near=records), RECORD_KEY, "left_anti")
+    parsed = materialise(parse_records(unseen))
+    accepted.append(accepted.next_batch, parsed.where("status = 'ok'"))
+    quarantine.append(quarantine.next_batch, parsed.where("status != 'ok'"))
+    return stored().drop("raw_text")
 
 
 def cleaning_audit(

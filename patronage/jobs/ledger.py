@@ -1,29 +1,28 @@
 """Stored running totals per customer, which take new lines without a second look at old ones."""
 
-import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import is_one_of
-from patronage.operators.totals import ORDER_KEY, sum_to_orders, totals_to_date
+from patronage.operators.totals import ORDER_KEY, TOTALS, totals_to_date
+from patronage.plans.base import CustomerBase
 from patronage.runtime import materialise
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
 
-# Batches have whole numbers. The history's lies below any that a feed or a stream gives out.
-HISTORY = -(2**32)
+# Feeds and streams number their batches from 0.
+HISTORY = -1
 
 INVOICE_KEY = ["customer_id", "invoice_no"]
 ORDERS = (
     "customer_id string, invoice_no string, invoice_date timestamp_ntz, order_value double, "
-    "batch bigint"
+    "batch bigint, batch_no int"
 )
-TOTALS = (
+CUSTOMERS = (
     "customer_id string, first_purchase timestamp_ntz, last_purchase timestamp_ntz, "
     "n_orders bigint, order_count bigint, revenue double, latest_line timestamp_ntz, "
-    "last_batch bigint"
+    "last_batch_no int"
 )
 
 
@@ -34,56 +33,65 @@ class CustomerLedger:
     customer table is committed last, so it alone decides which batches count as merged.
     """
 
-    def __init__(self, output: Output, history: DataFrame) -> None:
-        """Open the ledger in ``output``. The clean ``history`` is read only to start a new one."""
+    def __init__(self, output: Output, history: CustomerBase) -> None:
+        """Open the ledger in ``output``. The ``history`` is read only to start a new one."""
         self._orders = BatchTable(output, "orders", ORDERS, INVOICE_KEY)
-        self._customers = BatchTable(output, "customers", TOTALS, ["customer_id"])
+        self._customers = BatchTable(output, "customers", CUSTOMERS, ["customer_id"])
         if not self.has(HISTORY):
-            orders = self._store_orders(history.withColumn("batch", F.lit(HISTORY)))
-            totals = totals_to_date(orders, "order_value")
-            first_rows = totals.selectExpr("customer_id", "order_value.*", "NULL AS last_batch")
+            self._orders.append(HISTORY, _orders(history.clean.withColumn("batch", F.lit(HISTORY))))
+            totals = totals_to_date(self._orders.last_rows(), "order_value")
+            first_rows = totals.selectExpr(
+                "customer_id", "order_value.*", "int(NULL) last_batch_no"
+            )
             self._customers.upsert(HISTORY, first_rows)
 
     def has(self, batch: int) -> bool:
         """Whether the batch is merged."""
         return self._customers.has(batch)
 
-    def merge(self, clean: DataFrame, batches: Iterable[int]) -> None:
-        """Add the lines whose ``batch`` is among ``batches`` and not merged yet, batch by batch.
+    def merge(self, clean: DataFrame, batches: Sequence[int]) -> None:
+        """Add lines, each of which has one of these rising ``batch`` numbers, batch by batch.
 
-        The stored orders are consulted once for all these batches.
+        After a stop, call again with the same lines and batches. Only the stored orders and
+        customers that the lines touch are looked up.
         """
-        if not (pending := sorted(batch for batch in batches if not self.has(batch))):
+        if self.has(batches[-1]):
             return
-        earlier = self._orders.rows().where(is_one_of("batch", self._customers.labels()))
-        orders = self._store_orders(clean.where(is_one_of("batch", pending)))
-        added = _added_totals(orders, earlier)
-        if len(pending) > 1:
-            added = materialise(added)
-        for batch in pending:
-            updated = _updated_totals(added.where(f"batch = {batch}"), self.totals())
-            self._customers.upsert(batch, updated)
+        self._orders.append(batches[-1], _orders(clean))
+        orders = self._orders.last_rows()
+        earlier = self._orders.rows(near=orders.where("invoice_no IS NOT NULL"))
+        added = materialise(_added_totals(orders, earlier.where(F.col("batch") < batches[0])))
+        for batch in batches:
+            if not self.has(batch):
+                own = added.where(F.col("batch") == batch).drop("batch")
+                self._customers.upsert(batch, _combined(own, self._customers.current(near=own)))
 
     def totals(self) -> DataFrame:
-        """Every customer's present totals, with the ``last_batch`` that added to their orders."""
+        """Every customer's present totals, with the feed's ``last_batch_no`` among their orders."""
         return self._customers.current()
 
-    def changed_by(self, batch: int) -> DataFrame:
-        """The totals, as that batch left them, of the customers with a line in it."""
-        return self._customers.rows(batch)
+    def last_changed(self) -> DataFrame:
+        """The totals of the customers with a line in the last batch."""
+        return self._customers.last_rows()
 
-    def _store_orders(self, clean: DataFrame) -> DataFrame:
-        """After a stop these may be stored again, which is harmless: only their keys are reread."""
-        label = uuid.uuid4().hex
-        orders = sum_to_orders(clean.where("invoice_date IS NOT NULL"), by=["batch"])
-        self._orders.append(label, orders)
-        return self._orders.rows(label)
+
+def _orders(clean: DataFrame) -> DataFrame:
+    """Lines without a number only move the clock, so each customer keeps just the latest."""
+    batch_no = F.col("batch_no") if "batch_no" in clean.columns else F.lit(None).cast("int")
+    time = F.expr("nvl2(invoice_no, invoice_date, NULL) AS time")
+    return (
+        clean.where("invoice_date IS NOT NULL")
+        .groupBy(*INVOICE_KEY, time, "batch")
+        .agg(
+            F.max("invoice_date").alias("invoice_date"),
+            F.sum("order_revenue").alias("order_value"),
+            F.max(batch_no).alias("batch_no"),
+        )
+    )
 
 
 def _added_totals(orders: DataFrame, earlier: DataFrame) -> DataFrame:
     """What each batch of ``orders`` adds to each of its customers, given the ``earlier`` orders."""
-    touched = earlier.join(orders, INVOICE_KEY, "left_semi").select(*ORDER_KEY)
-
     # Earlier rows have no batch, so they sort first. An order or invoice is new on its first row.
     invoice = Window.partitionBy(*INVOICE_KEY)
     previous_time = F.lag("invoice_date").over(invoice.orderBy("invoice_date", "batch"))
@@ -93,7 +101,7 @@ def _added_totals(orders: DataFrame, earlier: DataFrame) -> DataFrame:
     }
     numbered = "FILTER (WHERE invoice_no IS NOT NULL)"
     return (
-        orders.unionByName(touched, allowMissingColumns=True)
+        orders.unionByName(earlier.select(*ORDER_KEY), allowMissingColumns=True)
         .withColumns(firsts)
         .where("batch IS NOT NULL")
         .groupBy("batch", "customer_id")
@@ -103,23 +111,13 @@ def _added_totals(orders: DataFrame, earlier: DataFrame) -> DataFrame:
             F.expr(f"count_if(opens_invoice) {numbered} AS n_orders"),
             F.expr(f"count_if(opens_order) {numbered} AS order_count"),
             F.expr(f"sum(order_value) {numbered} AS revenue"),
-            F.expr(f"max(batch) {numbered} AS last_batch"),
+            F.expr(f"max(batch_no) {numbered} AS last_batch_no"),
             F.expr("max(invoice_date) AS latest_line"),
         )
     )
 
 
-def _updated_totals(added: DataFrame, known: DataFrame) -> DataFrame:
-    """The stored totals are bucketed and sorted by customer already, which suits a merge join."""
-    sums = ("n_orders", "order_count", "revenue")
-    latest = ("last_purchase", "latest_line", "last_batch")
-    return (
-        added.alias("added")
-        .join(known.alias("known").hint("merge"), "customer_id", "left")
-        .selectExpr(
-            "customer_id",
-            "least(added.first_purchase, known.first_purchase) AS first_purchase",
-            *(f"greatest(added.{name}, known.{name}) AS {name}" for name in latest),
-            *(f"coalesce(added.{name}, 0) + coalesce(known.{name}, 0) AS {name}" for name in sums),
-        )
-    )
+def _combined(added: DataFrame, known: DataFrame) -> DataFrame:
+    ways = TOTALS | {"latest_line": "max", "last_batch_no": "max"}
+    figures = (F.expr(f"{how}({name}) AS {name}") for name, how in ways.items())
+    return added.unionByName(known).groupBy("customer_id").agg(*figures)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.basics import constant_array, is_one_of
 from patronage.jobs.ledger import CustomerLedger
 from patronage.operators.cleaning import without_redeliveries
 from patronage.operators.historical import with_simple_clv
@@ -14,13 +15,17 @@ from patronage.operators.segments import RFM_COLUMNS, with_both_values, with_seg
 from patronage.operators.summary import latest_summary
 from patronage.operators.totals import totals_before_and_after
 from patronage.plans.base import CustomerBase
-from patronage.runtime import concurrently, materialise
+from patronage.runtime import concurrently, materialise, small_table
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.fingerprint import input_fingerprint
 from patronage.sources.output import Output
 from patronage.sources.readers import read_table
 
+JOURNAL = (
+    "line_id bigint, batch_no int, batch bigint, customer_id string, invoice_no string, "
+    "invoice_date timestamp_ntz, order_revenue double"
+)
 PREDICTIONS = (
     "customer_id string, simple_clv_npv double, bgnbd_clv double, prob_alive double, "
     "strategic_segment string, previous_clv double, previous_segment string, change_kind string"
@@ -36,18 +41,25 @@ def upsert_customer_summary(
 ) -> DataFrame:
     """Merge the feed's batches into a stored customer table, and return its summary to date.
 
-    The history is read on the first start only. Each ``batch_no`` is merged once, in ascending
-    order, so a batch must be complete by then; ``through_batch`` leaves later ones for next time.
+    The history is read on the first start only. Batches are merged in ascending order, and
+    ``through_batch`` leaves later ones for next time. When more lines of a merged batch turn up,
+    just those are added.
     """
+    folder = Output(spark, output).reserved_for("upsert_customer_summary")
     feed = read_table(spark, source, "invoice_feed")
     if through_batch is not None:
         feed = feed.where(F.col("batch_no") <= through_batch)
-    history = CustomerBase.read(spark, source, settings).clean
-    ledger = CustomerLedger(Output(spark, output).reserved_for("upsert_customer_summary"), history)
-    batches = [row.batch_no for row in feed.select("batch_no").distinct().collect()]
-    ledger.merge(without_redeliveries(feed).withColumnRenamed("batch_no", "batch"), batches)
-    totals = ledger.totals().withColumn("last_batch_no", F.col("last_batch").cast("int"))
-    summary, _ = latest_summary(totals, "last_batch_no")
+    ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings))
+    journal = BatchTable(folder, "lines", JOURNAL, ["line_id"], slot="batch_no")
+
+    def catch_up() -> None:
+        if journal.details:
+            ledger.merge(journal.last_rows(), journal.details["batches"])
+
+    catch_up()
+    _note_unseen_lines(feed, journal)
+    catch_up()
+    summary, _ = latest_summary(ledger.totals(), "last_batch_no")
     return summary
 
 
@@ -56,21 +68,24 @@ def refresh_clv_predictions(
 ) -> DataFrame:
     """Rescore the base with the feed's sales, and merge the scores into the stored predictions.
 
-    The stored table starts from the history alone. Each row shows its previous value and segment,
-    and whether the customer is 'new', has 'moved' or is the 'same'. Repeating the last refresh
-    changes nothing.
+    The previous values are those of the history alone. Each row shows them, and whether the
+    customer is 'new', has 'moved' or is the 'same'. Repeating the last refresh changes nothing, and
+    after any change of input or settings the table equals one built from nothing.
     """
-    history = CustomerBase.read(spark, source, settings).clean
+    folder = Output(spark, output).reserved_for("refresh_clv_predictions")
+    base = CustomerBase.read(spark, source, settings)
     added = without_redeliveries(read_table(spark, source, "invoice_feed"))
-    table = BatchTable(Output(spark, output), "predictions", PREDICTIONS, ["customer_id"])
-    fingerprint, merged = input_fingerprint(spark, source, settings, "invoice_feed"), table.labels()
-    if not (merged and merged[-1].startswith(fingerprint)):
-        before, after = totals_before_and_after(history, added)
-        versions = {"history": before, f"{fingerprint}-{len(merged)}": after}
-        pending = [label for label in versions if not table.has(label)]
-        scorings = [partial(_predict, versions[label], settings) for label in pending]
-        for label, predictions in zip(pending, concurrently(spark, scorings), strict=True):
-            table.upsert(label, _with_changes(predictions, table.current()))
+    table = BatchTable(folder, "predictions", PREDICTIONS, ["customer_id"])
+    history = input_fingerprint(spark, source, settings)
+    with_feed = input_fingerprint(spark, source, settings, "invoice_feed")
+    if table.details.get("with_feed") != with_feed:
+        versions = totals_before_and_after(base.clean, added)
+        old, new = concurrently(spark, [partial(_predict, totals, settings) for totals in versions])
+        if table.details.get("history") != history:
+            table.replace(table.next_batch, _with_changes(old, old.limit(0)), history=history)
+        # Everyone is rescored, so the merged rows are the whole table.
+        merged = _with_changes(new, old)
+        table.replace(table.next_batch, merged, history=history, with_feed=with_feed)
     return table.current()
 
 
@@ -97,6 +112,21 @@ def monthly_customer_snapshots(
     return folder.read_table("snapshots").select(*snapshots.columns)
 
 
+def _note_unseen_lines(feed: DataFrame, journal: BatchTable) -> None:
+    """Store the new lines of each ``batch_no`` whose digest has changed, as one batch apiece."""
+    digest = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64("line_id").cast("decimal(38)")))
+    digests = dict(feed.groupBy(F.col("batch_no").cast("string")).agg(digest).collect())
+    known = journal.details.get("digests", {})
+    if not (changed := sorted(int(number) for number, _ in digests.items() - known.items())):
+        return
+    batches = [journal.next_batch + place for place in range(len(changed))]
+    lines = without_redeliveries(feed.where(is_one_of("batch_no", changed)))
+    stored = journal.rows(near=small_table(feed.sparkSession, zip(changed), "batch_no int"))
+    place = F.array_position(constant_array(changed, "int"), F.col("batch_no")) - 1
+    unseen = lines.join(stored, "line_id", "left_anti").withColumn("batch", place + batches[0])
+    journal.append(batches[-1], unseen, batches=batches, digests=digests)
+
+
 def _predict(totals: DataFrame, settings: Settings) -> DataFrame:
     summary, _ = latest_summary(totals)
     valued = with_both_values(summary, settings.models, settings.terms)

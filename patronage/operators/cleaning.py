@@ -67,7 +67,7 @@ def without_redeliveries(feed: DataFrame) -> DataFrame:
     with a hash aggregate that already combines copies before the shuffle.
     """
     columns = ["line_id", "batch_no", "customer_id", "invoice_no", "invoice_date", "order_revenue"]
-    return clean_lines(feed).select(*columns).distinct().drop("line_id")
+    return clean_lines(feed).select(*columns).distinct()
 
 
 def outcome_totals(lines: DataFrame) -> DataFrame:

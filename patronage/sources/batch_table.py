@@ -1,158 +1,157 @@
-"""A Parquet table that takes each labelled batch exactly once.
+"""A Parquet table that takes each numbered batch exactly once.
 
-A batch is written to a partition of its own and becomes visible when its marker file appears, so a
-job that stops halfway leaves the table as it was. The table is bucketed: finding a key's latest
-row, or matching a batch against what is stored, shuffles none of the stored rows. Now and then the
-batches so far are rewritten as one snapshot, which bounds the number of files that a read opens.
+A batch is written to a folder of its own, and becomes visible when the table's note lists it. A job
+that stops halfway therefore leaves the table as it was. Recent folders of similar size are merged
+now and then, so a row is rewritten only when its neighbours have grown fourfold.
+
+Every folder is sorted by a *slot*, such as a hash of the key or a date. Looking up a few slots then
+reads only their Parquet pages, however long the table is.
 """
 
-import hashlib
+import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.errors import InputError
 from patronage.functions.basics import is_one_of
-from patronage.runtime import shuffle_partitions
+from patronage.operators import skew
 from patronage.sources import storage
 from patronage.sources.output import Output
 
-BATCHES_PER_SNAPSHOT = 32
-LAYOUT_FILE = "_layout.json"
-
-Label = str | int
-
+PARTS_PER_MERGE = 8
+MAX_LISTED_SLOTS = 256
 
-class _Marker(NamedTuple):
-    """A version is 'started', then committed as 'changes' or as a 'snapshot' of all rows."""
+# Commits alternate between two notes, so one that is torn leaves the one before it in force.
+NOTES = ("_commit_0.json", "_commit_1.json")
 
-    version: int
-    kind: str
-    label: str
+Parts = list[tuple[str, int]]
 
 
 class BatchTable:
     """Open or create the table ``name`` in an output folder. It expects one writer at a time.
 
-    ``key`` names the bucketing columns, which for ``upsert`` and ``current`` identify a row.
-    ``split_by`` names a column whose values each get a folder.
+    ``key`` identifies a row for ``upsert`` and ``current``. ``slot`` is a whole number in SQL, by
+    default a hash of the key. Batch numbers must rise, as only the highest is remembered.
     """
 
     def __init__(
-        self,
-        output: Output,
-        name: str,
-        ddl: str,
-        key: Sequence[str] = (),
-        split_by: str | None = None,
+        self, output: Output, name: str, ddl: str, key: Sequence[str] = (), slot: str | None = None
     ) -> None:
-        self._spark = output.spark
-        self._path = storage.qualified(output.spark, output.path(name))
-        self._key = list(key)
-        self._markers = self._read_markers()
-        self._buckets = self._bucket_count({"ddl": ddl, "key": self._key, "split_by": split_by})
-        self._name = self._register(ddl, split_by)
+        self._spark, self._path = output.spark, output.path(name)
+        self._ddl, self._key = ddl, list(key)
+        self._slot = slot or (f"xxhash64({', '.join(key)})" if key else "0")
+        self._state = _last_commit(output, name) or {"commit": 0, "batch": None, "parts": []}
 
     @classmethod
     def open(cls, output: Output, name: str) -> "BatchTable":
-        """A table that a job has created, as it stands now."""
-        if not (layout := storage.read_note(output.spark, output.path(f"{name}/{LAYOUT_FILE}"))):
+        """A table that a job has written to, as it stands now."""
+        if not (state := _last_commit(output, name)):
             raise InputError(f"{output.folder} has no table {name}")
-        return cls(output, name, **layout["definition"])
+        return cls(output, name, *state["definition"])
 
-    def labels(self) -> list[str]:
-        """The batches taken so far, oldest first."""
-        return [marker.label for marker in self._markers if marker.label]
+    @property
+    def next_batch(self) -> int:
+        """The number after that of the last batch."""
+        return 0 if self._state["batch"] is None else self._state["batch"] + 1
 
-    def has(self, label: Label) -> bool:
-        """Whether the table has taken that batch."""
-        return str(label) in self.labels()
+    @property
+    def details(self) -> dict:
+        """What the writer noted with the last batch."""
+        return self._state.get("details", {})
 
-    def append(self, label: Label, rows: DataFrame) -> None:
-        """Add a batch of rows, unless the table has that label already."""
-        self._add(label, rows, compacted=self.rows)
+    def has(self, batch: int) -> bool:
+        """Whether the table has taken that batch or a later one."""
+        return self._state["batch"] is not None and batch <= self._state["batch"]
 
-    def upsert(self, label: Label, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, **details: object) -> None:
+        """Add a batch of rows, unless the table has it already."""
+        self._add(batch, rows, self._state["parts"], self._read, details)
+
+    def upsert(self, batch: int, rows: DataFrame, **details: object) -> None:
         """Add a batch whose rows supersede the stored rows with the same key."""
-        self._add(label, rows, compacted=self.current)
+        self._add(batch, rows, self._state["parts"], self._newest, details)
 
-    def replace(self, label: Label, rows: DataFrame) -> None:
+    def replace(self, batch: int, rows: DataFrame, **details: object) -> None:
         """Add a batch that supersedes all stored rows."""
-        if not self.has(label):
-            self._write(rows, "snapshot", str(label))
-
-    def rows(self, label: Label | None = None) -> DataFrame:
-        """Every row of the batch with that label, or of all batches."""
-        labelled = [marker.version for marker in self._markers if marker.label == str(label)]
-        return self._read(self._live_versions() if label is None else labelled).drop("version")
-
-    def current(self) -> DataFrame:
-        """The latest row of each key."""
-        versions = self._live_versions()
-        rows = self._read(versions)
-        if len(versions) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.drop("version", "age")
-
-    def _add(self, label: Label, rows: DataFrame, compacted: Callable[[], DataFrame]) -> None:
-        if self.has(label):
+        self._add(batch, rows, [], self._read, details)
+
+    def last_rows(self) -> DataFrame:
+        """The rows of the last batch."""
+        return _bare(self._read(self._state["parts"][-1:]))
+
+    def rows(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches, or only those that share a slot with a row of ``near``."""
+        return _bare(self._read(self._state["parts"], near))
+
+    def current(self, near: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, or only of those that share a slot with a row of ``near``."""
+        oldest, later = self._state["parts"][:1], self._state["parts"][1:]
+        if near is not None or not 0 < sum(size for _, size in later) <= skew.MAX_BROADCAST_ROWS:
+            return _bare(self._newest(oldest + later, near))
+        changed = F.broadcast(self._read(later).select(F.struct(*self._key).alias("changed")))
+        same = self._read(oldest).join(changed, F.struct(*self._key) == F.col("changed"), "anti")
+        return _bare(same.unionByName(self._newest(later)))
+
+    def _read(self, parts: Parts, near: DataFrame | None = None) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._ddl}, _slot bigint, _batch bigint")
+        rows = reader.parquet(*(f"{self._path}/{name}" for name, _ in parts))
+        if near is None or not parts:
+            return rows
+        slots = near.selectExpr(f"bigint({self._slot}) AS _slot").distinct()
+        if (count := slots.count()) <= MAX_LISTED_SLOTS:
+            return rows.where(_is_among([slot for (slot,) in slots.collect()]))
+        is_small = count <= skew.MAX_BROADCAST_KEYS
+        return rows.join(F.broadcast(slots) if is_small else slots, "_slot", "left_semi")
+
+    def _newest(self, parts: Parts, near: DataFrame | None = None) -> DataFrame:
+        rows = self._read(parts, near)
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_batch")))
+        return rows.withColumn("age", age).where("age = 1").drop("age") if parts[1:] else rows
+
+    def _add(
+        self, batch: int, rows: DataFrame, parts: Parts, merge: Callable, details: dict
+    ) -> None:
+        if self.has(batch):
             return
-        if len(self._live_versions()) >= BATCHES_PER_SNAPSHOT:
-            self._write(compacted(), "snapshot")
-        self._write(rows, "changes", str(label))
-
-    def _read_markers(self) -> list[_Marker]:
-        names = storage.list_names(self._spark, f"{self._path}/_log")
-        parts = (name.split("_", 2) for name in names)
-        return [_Marker(int(version), kind, label) for version, kind, label in parts]
-
-    def _mark(self, version: int, kind: str, label: str = "") -> None:
-        storage.write_text(self._spark, f"{self._path}/_log/{version:09d}_{kind}_{label}")
-        self._markers.append(_Marker(version, kind, label))
-
-    def _bucket_count(self, definition: dict) -> int:
-        """The shuffle width at creation, remembered for sessions that use another."""
-        path = f"{self._path}/{LAYOUT_FILE}"
-        if not (layout := storage.read_note(self._spark, path)):
-            layout = {"definition": definition, "buckets": shuffle_partitions(self._spark)}
-            storage.write_note(self._spark, path, layout)
-        return layout["buckets"]
-
-    def _register(self, ddl: str, split_by: str | None) -> str:
-        """Describe the files to the session's catalog, which is where Spark looks for buckets."""
-        folders = f"{split_by}, version" if split_by else "version"
-        buckets = f"CLUSTERED BY ({', '.join(self._key)}) INTO {self._buckets} BUCKETS"
-        location = self._path.replace("\\", "\\\\").replace("'", "\\'")
-        definition = (
-            f"({ddl}, version int) USING parquet PARTITIONED BY ({folders}) "
-            f"{buckets if self._key else ''} LOCATION '{location}'"
-        )
-        name = f"patronage_{hashlib.sha256(definition.encode()).hexdigest()[:24]}"
-        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-        self._spark.catalog.refreshTable(name)
-        if self._markers:
-            self._spark.catalog.recoverPartitions(name)
-        return name
-
-    def _live_versions(self) -> list[int]:
-        """The last snapshot and everything committed after it."""
-        commits = [marker for marker in self._markers if marker.kind != "started"]
-        since = max((marker.version for marker in commits if marker.kind == "snapshot"), default=0)
-        return [marker.version for marker in commits if marker.version >= since]
-
-    def _read(self, versions: list[int]) -> DataFrame:
-        return self._spark.table(self._name).where(is_one_of("version", versions))
-
-    def _write(self, rows: DataFrame, kind: str, label: str = "") -> None:
-        # A version is claimed before it is written and never reused, so files left by a failed
-        # attempt stay outside every committed partition.
-        version = 1 + max((marker.version for marker in self._markers), default=0)
-        self._mark(version, "started")
-        rows = rows.withColumn("version", F.lit(version))
-        if self._key:
-            rows = rows.repartition(self._buckets, *self._key)
-        rows.select(*self._spark.table(self._name).columns).write.insertInto(self._name)
-        self._mark(version, kind, label)
+        for first in range(len(parts) - PARTS_PER_MERGE + 1):
+            sizes = [size for _, size in parts[first:]]
+            if min(4, PARTS_PER_MERGE / 2) * max(sizes) <= sum(sizes):
+                parts = [*parts[:first], self._write(merge(parts[first:]))]
+                break
+        stamped = rows.withColumns({"_slot": F.expr(self._slot), "_batch": F.lit(batch)})
+        state = {
+            "commit": self._state["commit"] + 1,
+            "batch": batch,
+            "parts": [*parts, self._write(stamped.to(self._read([]).schema))],
+            "details": details,
+            "definition": [self._ddl, self._key, self._slot],
+        }
+        storage.write_note(self._spark, f"{self._path}/{NOTES[state['commit'] % 2]}", state)
+        self._state = state
+
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        name = uuid.uuid4().hex
+        rows = rows.orderBy("_slot", *self._key) if self._key else rows
+        rows.write.parquet(f"{self._path}/{name}")
+        return name, self._read([(name, 0)]).count()
+
+
+def _last_commit(output: Output, name: str) -> dict:
+    notes = (storage.read_note(output.spark, output.path(f"{name}/{note}")) for note in NOTES)
+    return max(notes, key=lambda note: note.get("commit", 0))
+
+
+def _bare(rows: DataFrame) -> DataFrame:
+    return rows.drop("_slot", "_batch")
+
+
+def _is_among(slots: Sequence[int]) -> Column:
+    """Parquet skips pages for a tree of comparisons, but sees only the range of a long IN list."""
+
+    def tree(some: Sequence[int]) -> str:
+        half = len(some) // 2
+        return f"({tree(some[:half])} OR {tree(some[half:])})" if half else f"_slot = {some[0]}"
+
+    return is_one_of("_slot", slots) & F.expr(tree(slots) if slots else "false")

@@ -8,7 +8,7 @@ micro-batch looks again at only the contacts that its own events can affect.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.clock import days, instant
+from patronage.functions.clock import time_block
 from patronage.operators.cleaning import clean_lines, invoiced
 from patronage.operators.skew import likely_partners
 from patronage.operators.timeline import sales_within
@@ -16,10 +16,11 @@ from patronage.settings import RESPONSE_DAYS
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
 from patronage.sources.readers import read_stream
-from patronage.streaming.runner import CATCH_UP, Pace, first_deliveries, for_each_batch, read_feed
+from patronage.streaming.runner import CATCH_UP, Pace, for_each_batch, read_feed
 
 # A contact has a ``contact_id``. A customer's sales at one instant have ``revenue`` instead.
-EVENTS = "customer_id string, time timestamp_ntz, contact_id bigint, revenue double"
+EVENTS = "customer_id string, time timestamp_ntz, contact_id bigint, revenue double, block bigint"
+NEIGHBOURHOOD = ["customer_id", "block"]
 CONVERSIONS = (
     "contact_id bigint, customer_id string, sent_at timestamp_ntz, "
     "first_purchase_at timestamp_ntz, revenue double"
@@ -38,24 +39,33 @@ def stream_campaign_conversions(
         "customer_id", "invoice_date AS time", "line_id", "order_revenue"
     )
     both = contacts.dropna().unionByName(sales, allowMissingColumns=True)
-    arrivals = first_deliveries(both, "contact_id", "line_id")
-    events = BatchTable(folder, "events", EVENTS)
+    arrivals = both.dropDuplicates(["contact_id", "line_id"])
+    events = BatchTable(folder, "events", EVENTS, ["customer_id", "time"], slot="block")
     table = BatchTable(folder, "conversions", CONVERSIONS, ["contact_id"])
 
     def update(rows: DataFrame, batch: int) -> None:
-        same_event = rows.groupBy("customer_id", "time", "contact_id")
+        block = time_block("time", RESPONSE_DAYS).alias("block")
+        same_event = rows.groupBy("customer_id", "time", "contact_id", block)
         events.append(batch, same_event.agg(F.sum("order_revenue").alias("revenue")))
-        table.upsert(batch, _conversions_around(events.rows(batch), events.rows()))
+        table.upsert(batch, _conversions_around_last(events))
 
     for_each_batch(arrivals, folder, pace, update, events.has)
     return table.current()
 
 
-def _conversions_around(new_events: DataFrame, events: DataFrame) -> DataFrame:
-    """The conversions of the customers with new events, from two weeks before the earliest on."""
-    (earliest,) = new_events.agg(F.min("time")).first()
-    recent = events.where(F.col("time") >= instant(earliest) - days(RESPONSE_DAYS))
-    affected = likely_partners(recent, new_events, ["customer_id"])
-    contacts = affected.selectExpr("contact_id", "customer_id", "time AS sent_at").dropna()
-    sales = affected.selectExpr("customer_id", "time AS invoice_date", "revenue").dropna()
+def _conversions_around_last(events: BatchTable) -> DataFrame:
+    """The conversions that the last batch of events can have changed.
+
+    Time is cut into blocks of two weeks. An event affects its customer's contacts in the same block
+    and the one before, and those contacts are followed by sales up to the block after it.
+    """
+
+    def around(*shifts: int) -> DataFrame:
+        blocks = F.explode(F.array(*(F.col("block") + shift for shift in shifts)))
+        wanted = events.last_rows().select("customer_id", blocks.alias("block"))
+        nearby = likely_partners(events.rows(near=wanted), wanted, NEIGHBOURHOOD)
+        return nearby.join(wanted.distinct(), NEIGHBOURHOOD, "left_semi")
+
+    contacts = around(-1, 0).selectExpr("contact_id", "customer_id", "time AS sent_at").dropna()
+    sales = around(-1, 0, 1).selectExpr("customer_id", "time AS invoice_date", "revenue").dropna()
     return sales_within(contacts, sales, "sent_at", RESPONSE_DAYS)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.clock import instant
 from patronage.functions.purchases import prob_alive
-from patronage.jobs.ledger import HISTORY, CustomerLedger
+from patronage.jobs.ledger import CUSTOMERS, HISTORY, CustomerLedger
 from patronage.operators.cleaning import clean_lines, invoiced
 from patronage.operators.scoring import with_model_clv
-from patronage.operators.summary import latest_summary, with_rfm
+from patronage.operators.summary import with_rfm
 from patronage.operators.totals import ORDER_KEY
 from patronage.plans.base import CustomerBase
 from patronage.settings import DEFAULTS, LIKELY_ALIVE, Settings
@@ -37,12 +38,12 @@ def stream_customer_clv(
     folder = Output(spark, output).reserved_for("stream_customer_clv")
     feed = read_feed(spark, source, pace)
     lines = each_line_once(invoiced(clean_lines(feed)), *ORDER_KEY, "order_revenue")
-    ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings).clean)
+    ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings))
     table = BatchTable(folder, "scores", SCORES, ["customer_id"])
 
     def rescore(rows: DataFrame, batch: int) -> None:
         ledger.merge(rows.withColumn("batch", F.lit(batch)), [batch])
-        changed = with_rfm(ledger.changed_by(batch), "last_purchase")
+        changed = with_rfm(ledger.last_changed(), "last_purchase")
         scores = with_model_clv(changed, settings.models, settings.terms, settings.forecast_days)
         table.upsert(batch, scores)
 
@@ -60,22 +61,31 @@ def stream_churn_alerts(
     """Keep the customers who were likely active at the end of the history, and no longer are.
 
     The clock is the latest clean line of any customer. Every micro-batch can move it, which ages
-    everyone, so each one writes the whole set of open alerts: that both raises and withdraws them.
+    everyone and changes every open alert. Each one therefore scans the watched customers, without a
+    join, and writes the open alerts anew: that both raises and withdraws them.
     """
     folder = Output(spark, output).reserved_for("stream_churn_alerts")
     feed = read_feed(spark, source, pace)
     lines = each_line_once(clean_lines(feed), *ORDER_KEY, "order_revenue")
-    ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings).clean)
+    ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings))
     table = BatchTable(folder, "alerts", ALERTS)
     chance = prob_alive(settings.models.purchase)
-    before, _ = latest_summary(ledger.changed_by(HISTORY))
-    watched = before.where(chance > LIKELY_ALIVE).select("customer_id", chance.alias("prob_before"))
+    watched = BatchTable(folder, "watched", f"{CUSTOMERS}, prob_before double", ["customer_id"])
+    if not watched.has(HISTORY):
+        (clock,) = ledger.totals().agg(F.max("latest_line")).first()
+        before = with_rfm(ledger.totals(), instant(clock)).withColumn("prob_before", chance)
+        likely_active = before.where((F.col("t_days") > 0) & (chance > LIKELY_ALIVE))
+        watched.upsert(HISTORY, likely_active, clock=clock)
 
     def update(rows: DataFrame, batch: int) -> None:
         ledger.merge(rows.withColumn("batch", F.lit(batch)), [batch])
-        present, _ = latest_summary(ledger.totals())
-        doubtful = present.where(chance <= LIKELY_ALIVE).withColumn("prob_now", chance)
-        table.replace(batch, doubtful.join(watched, "customer_id"))
+        changed = ledger.last_changed()
+        latest = F.greatest(F.max("latest_line"), instant(watched.details["clock"]))
+        known = watched.current(near=changed).select("customer_id", "prob_before")
+        (clock,) = changed.agg(latest).first()
+        watched.upsert(batch, changed.join(known, "customer_id"), clock=clock)
+        present = with_rfm(watched.current(), instant(clock)).withColumn("prob_now", chance)
+        table.replace(batch, present.where(chance <= LIKELY_ALIVE))
 
     for_each_batch(lines, folder, pace, update, ledger.has)
     return table.current()

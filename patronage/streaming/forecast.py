@@ -1,10 +1,9 @@
 """Live purchases against the forecast, to tell when the purchase model needs refitting."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.basics import total
 from patronage.functions.clock import instant, period_number
 from patronage.operators.cleaning import clean_lines, invoiced
 from patronage.operators.occasions import purchase_times
@@ -22,10 +21,13 @@ from patronage.streaming.runner import CATCH_UP, Pace, for_each_batch, read_feed
 WEEK_DAYS = 7
 BASELINE = (
     "customer_id string, strategic_segment string, frequency bigint, t_days bigint, "
-    "prob_alive double, as_of timestamp_ntz"
+    "prob_alive double"
 )
-PURCHASE_KEY = ("customer_id", "invoice_no")
-PURCHASES = "customer_id string, invoice_no string, purchased_at timestamp_ntz"
+PURCHASE_KEY = ["customer_id", "invoice_no"]
+PURCHASES = "customer_id string, invoice_no string, week_no int, previous_week int"
+BUYER_KEY = ["customer_id", "week_no"]
+BUYERS = "customer_id string, week_no int, purchases bigint, previous_purchases bigint"
+CELL = ["strategic_segment", "week_no"]
 COMPARISON = (
     "strategic_segment string, week_no int, actual_purchases bigint, buyers bigint, "
     "expected_purchases double"
@@ -42,53 +44,79 @@ def stream_forecast_monitor(
     """Keep each segment's real purchases and buyers beside its forecast, week by week.
 
     The history is scored and segmented on the first start, and stays fixed. A purchase counts at
-    the time of its earliest line, so redeliveries do no harm and need no state.
+    the time of its earliest line, so redeliveries do no harm and need no state. A micro-batch works
+    out which purchases it adds or moves, then which buyers, and applies only those differences.
     """
     folder = Output(spark, output).reserved_for("stream_forecast_monitor")
     feed = read_feed(spark, source, pace)
     baseline = _baseline(CustomerBase.read(spark, source, settings), folder)
-    (as_of,) = baseline.agg(F.max("as_of")).first()
-    lines = invoiced(clean_lines(feed)).where(F.col("invoice_date") > instant(as_of))
+    as_of = instant(baseline.details["as_of"])
+    lines = invoiced(clean_lines(feed)).where(F.col("invoice_date") > as_of)
     purchases = BatchTable(folder, "purchases", PURCHASES, PURCHASE_KEY)
+    buyers = BatchTable(folder, "buyers", BUYERS, BUYER_KEY)
     table = BatchTable(folder, "comparison", COMPARISON)
 
     def update(rows: DataFrame, batch: int) -> None:
-        purchases.append(batch, purchase_times(rows))
-        table.replace(batch, _compare(purchases.rows(), baseline, as_of, settings.models.purchase))
+        if not purchases.has(batch):
+            week = period_number(as_of, "purchased_at", WEEK_DAYS)
+            seen = materialise(purchase_times(rows).withColumn("week_no", week))
+            purchases.upsert(batch, _new_or_earlier(seen, purchases))
+        buyers.upsert(batch, _changed_buyers(purchases.last_rows(), buyers))
+        changes = _changed_counts(buyers.last_rows(), baseline)
+        table.replace(batch, _compare(table.current(), changes, baseline, settings.models.purchase))
 
     for_each_batch(lines.select(*ORDER_KEY), folder, pace, update, purchases.has)
     return table.current()
 
 
-def _baseline(base: CustomerBase, output: Output) -> DataFrame:
+def _baseline(base: CustomerBase, output: Output) -> BatchTable:
     table = BatchTable(output, "baseline", BASELINE, ["customer_id"])
-    if not table.labels():
+    if not table.has(0):
         summary = customer_summary(base.clean, base.periods.end)
         valued = with_both_values(summary, base.settings.models, base.settings.terms)
         figures = valued.select("customer_id", "frequency", "t_days", "prob_alive", *MEDIANS)
-        segmented = with_segment(materialise(figures))
-        table.append("history", segmented.withColumn("as_of", instant(base.periods.end)))
-    return table.current()
+        table.append(0, with_segment(materialise(figures)), as_of=base.periods.end)
+    return table
 
 
-def _compare(
-    purchases: DataFrame, baseline: DataFrame, as_of: datetime | None, model: PurchaseModel
-) -> DataFrame:
-    """``purchases`` may list one several times, when its lines came in several micro-batches."""
-    week = period_number(instant(as_of), F.min("purchased_at"), WEEK_DAYS).alias("period_no")
-    actual = materialise(
-        purchases.groupBy(*PURCHASE_KEY)
-        .agg(week)
-        .groupBy("customer_id", "period_no")
-        .count()
-        .join(baseline, "customer_id")
-        .groupBy("strategic_segment", "period_no")
-        .agg(F.sum("count").alias("actual_purchases"), F.count("*").alias("buyers"))
-    )
-    weeks = actual.agg(F.max("period_no")).first()[0] or 0
+def _new_or_earlier(seen: DataFrame, purchases: BatchTable) -> DataFrame:
+    known = purchases.current(near=seen).selectExpr(*PURCHASE_KEY, "week_no AS previous_week")
+    return seen.join(known, PURCHASE_KEY, "left").where("(week_no < previous_week) IS NOT FALSE")
+
+
+def _changed_buyers(moves: DataFrame, buyers: BatchTable) -> DataFrame:
+    both_weeks = "stack(2, week_no, 1, previous_week, -1) AS (week_no, change)"
+    changes = moves.selectExpr("customer_id", both_weeks).dropna()
     return (
-        forecast_by_period(baseline, model, weeks, WEEK_DAYS, by=["strategic_segment"])
-        .join(actual, ["strategic_segment", "period_no"], "left")
-        .fillna(0, ["actual_purchases", "buyers"])
-        .withColumnRenamed("period_no", "week_no")
+        changes.unionByName(buyers.current(near=changes), allowMissingColumns=True)
+        .groupBy(*BUYER_KEY)
+        .agg(
+            (total("purchases") + total("change")).alias("purchases"),
+            total("purchases").alias("previous_purchases"),
+        )
     )
+
+
+def _changed_counts(buyers: DataFrame, baseline: BatchTable) -> DataFrame:
+    return buyers.join(baseline.current(near=buyers), "customer_id").selectExpr(
+        *CELL,
+        "purchases - previous_purchases AS actual_purchases",
+        "least(purchases, 1) - least(previous_purchases, 1) AS buyers",
+    )
+
+
+def _compare(
+    before: DataFrame, changes: DataFrame, baseline: BatchTable, model: PurchaseModel
+) -> DataFrame:
+    """The comparison with the changes added. The forecast is redone only when a week is added."""
+    sums = (F.sum(name).alias(name) for name in ("actual_purchases", "buyers"))
+    both = before.unionByName(changes, allowMissingColumns=True).groupBy(*CELL)
+    counts = materialise(both.agg(*sums, F.count("expected_purchases").alias("forecasts")))
+    last_weeks = (F.expr(f"max(if({name} > 0, week_no, 0))") for name in ("buyers", "forecasts"))
+    weeks, known_weeks = (week or 0 for week in counts.agg(*last_weeks).first())
+    if weeks <= known_weeks:
+        forecast = before.where(F.col("week_no") <= weeks).select(*CELL, "expected_purchases")
+    else:
+        by_period = forecast_by_period(baseline.current(), model, weeks, WEEK_DAYS, by=CELL[:1])
+        forecast = by_period.withColumnRenamed("period_no", "week_no")
+    return forecast.join(counts, CELL, "left").fillna(0, ["actual_purchases", "buyers"])

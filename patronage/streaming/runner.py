@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from patronage.kernels.batches import distinct_within_batches
 from patronage.runtime import shuffle_partitions
 from patronage.sources.output import Output
 from patronage.sources.readers import read_stream
@@ -37,18 +36,9 @@ def read_feed(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return read_stream(spark, source, "invoice_feed", pace.files_per_batch)
 
 
-def first_deliveries(stream: DataFrame, *ids: str) -> DataFrame:
-    """Drop the rows that repeat an earlier one, however late. Only the ``ids`` are kept as state.
-
-    A stream cannot combine rows before this shuffle, so tasks thin out copies first. One row that
-    is redelivered without end then does not swamp a single task.
-    """
-    return stream.mapInArrow(distinct_within_batches, stream.schema).dropDuplicates(list(ids))
-
-
 def each_line_once(lines: DataFrame, *columns: str) -> DataFrame:
-    """The ``line_id`` and the named columns of each line's first delivery."""
-    return first_deliveries(lines.select("line_id", *columns), "line_id")
+    """The named columns of each line's first delivery. Only the ``line_id`` is kept as state."""
+    return lines.select("line_id", *columns).dropDuplicates(["line_id"])
 
 
 def run_stream(writer: DataStreamWriter, output: Output, pace: Pace) -> None:
@@ -70,7 +60,7 @@ def for_each_batch(
     apply: Callable[[DataFrame, int], None],
     is_stored: Callable[[int], bool],
 ) -> None:
-    """Call ``apply`` with each micro-batch's new or changed rows, and the batch's number.
+    """Call ``apply`` with each micro-batch's rows, and the batch's number.
 
     After a stop the last batch may come again, with the same rows under the same number.
     ``is_stored`` tells whether ``apply`` has those rows already, and so will not read them.
@@ -82,7 +72,7 @@ def for_each_batch(
             rows.count()
         apply(rows, batch)
 
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(handle), output, pace)
+    run_stream(stream.writeStream.foreachBatch(handle), output, pace)
 
 
 @contextmanager

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.basics import is_one_of, total
+from patronage.functions.basics import total
 from patronage.functions.clock import date_of, days
 from patronage.operators.cleaning import clean_lines, invoiced, is_clean, line_outcome, line_revenue
 from patronage.operators.totals import ORDER_KEY, sum_to_orders
+from patronage.runtime import materialise
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
 from patronage.streaming.runner import (
     CATCH_UP,
     Pace,
     each_line_once,
-    first_deliveries,
     for_each_batch,
     read_feed,
     run_stream,
@@ -41,7 +41,8 @@ def stream_clean_feed(
 ) -> DataFrame:
     """Store each feed line once: priced if it is clean, else quarantined with a reason."""
     folder = Output(spark, output).reserved_for("stream_clean_feed")
-    lines = first_deliveries(read_feed(spark, source, pace), "line_id").withColumns(
+    first_deliveries = read_feed(spark, source, pace).dropDuplicates(["line_id"])
+    lines = first_deliveries.withColumns(
         {
             "order_revenue": line_revenue(),
             "outcome": line_outcome(),
@@ -61,9 +62,14 @@ def stream_order_values(
     folder = Output(spark, output).reserved_for("stream_order_values")
     feed = read_feed(spark, source, pace)
     lines = each_line_once(invoiced(clean_lines(feed)), *ORDER_KEY, "order_revenue", "posted_at")
-    orders = sum_to_orders(lines, F.max("posted_at").alias("last_posted_at"))
     table = BatchTable(folder, "orders", ORDERS, ORDER_KEY)
-    for_each_batch(orders, folder, pace, lambda rows, batch: table.upsert(batch, rows), table.has)
+
+    def amend(rows: DataFrame, batch: int) -> None:
+        if not table.has(batch):
+            added = materialise(sum_to_orders(rows, F.max("posted_at").alias("last_posted_at")))
+            table.upsert(batch, _order_totals(added.unionByName(table.current(near=added))))
+
+    for_each_batch(lines, folder, pace, amend, table.has)
     return table.current()
 
 
@@ -73,25 +79,28 @@ def stream_daily_revenue(
     """Keep lines, buyers and revenue by day and country, correcting past days for late lines.
 
     An exact count of buyers has to remember who came on which day. Each micro-batch adds to a table
-    of such visits, and only the dates that it touches are totalled again.
+    of such visits, and only the dates that it touches are read and totalled again.
     """
     folder = Output(spark, output).reserved_for("stream_daily_revenue")
     feed = read_feed(spark, source, pace)
     dated = feed.where("invoice_date IS NOT NULL")
     lines = each_line_once(dated, *LINE_COLUMNS, "country", "posted_at")
-    visits = BatchTable(folder, "visits", VISITS, VISIT_KEY)
+    visits = BatchTable(folder, "visits", VISITS, VISIT_KEY, slot="unix_date(sale_date)")
     table = BatchTable(folder, "days", DAYS, DAY_KEY)
 
     def update(rows: DataFrame, batch: int) -> None:
         visits.append(batch, _visits(rows))
-        dates = visits.rows(batch).select("sale_date").distinct().collect()
-        is_touched = is_one_of("sale_date", (f"DATE '{day}'" for (day,) in dates))
-        table.upsert(batch, _day_totals(visits.rows().where(is_touched)))
+        table.upsert(batch, _day_totals(visits.rows(near=visits.last_rows())))
 
     for_each_batch(lines, folder, pace, update, visits.has)
     return table.current()
 
 
+def _order_totals(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("order_value", "line_count"))
+    return parts.groupBy(*ORDER_KEY).agg(*sums, F.max("last_posted_at").alias("last_posted_at"))
+
+
 def _visits(lines: DataFrame) -> DataFrame:
     """Lines by day, country and customer. Those that are not clean count under no customer."""
     clean = F.isnotnull("customer_id")

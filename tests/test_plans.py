@@ -14,11 +14,11 @@ from patronage.kernels.objective import Problems
 from patronage.plans.base import CustomerBase
 from patronage.plans.preparation import customer_summary
 from patronage.plans.reports import dashboard_kpis, top_customers
-from patronage.runtime import small_table
 from patronage.settings import DEFAULTS
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
 from tests.comparison import plan_of
+from tests.work import measured
 
 
 def test_summary_scans_five_columns_once_and_combines_before_every_shuffle(spark, small):
@@ -48,15 +48,17 @@ def test_top_customers_need_no_full_sort(spark, small):
     assert "Exchange" not in plan
 
 
-def test_latest_rows_of_a_batch_table_need_no_shuffle(spark, tmp_path):
-    table = BatchTable(Output(spark, str(tmp_path)), "keys", "key int, value int", ["key"])
-    for batch in range(2):
-        table.upsert(batch, small_table(spark, [(1, batch)], "key int, value int"))
-    assert "Exchange" not in plan_of(table.current())
+def test_latest_rows_of_a_batch_table_need_no_shuffle_of_its_history(spark, tmp_path):
+    table = BatchTable(Output(spark, str(tmp_path)), "keys", "id bigint", ["id"])
+    table.upsert(0, spark.range(1000))
+    table.upsert(1, spark.range(5))
+    with measured(spark) as work:
+        assert len(table.current().collect()) == 1000
+    assert work.rows_shuffled == 0
 
 
 def test_tasks_carry_their_kernels_to_executors_without_the_package(tmp_path):
     problems = Problems(purchase_terms, np.ones((1, 4)), np.ones(4))
-    tasks = cloudpickle.dumps([problems.solve_sample, discounted_purchases, per_distinct_row])
+    tasks = cloudpickle.dumps([problems.sum_partition, discounted_purchases, per_distinct_row])
     script = "import pickle, sys; sys.modules['patronage'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=tasks, cwd=tmp_path, check=True)

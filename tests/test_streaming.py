@@ -56,10 +56,10 @@ def post(tmp_path, line_id: int, sale: dict) -> None:
 def test_stream_survives_a_stop_in_the_middle_of_a_batch_and_compaction(
     spark, awkward, tmp_path, deliver, monkeypatch, name
 ):
-    monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(batch_table, "PARTS_PER_MERGE", 2)
     deliver(0)
     deliver(1)
-    with outage_before_writing(f"{LAST_TABLES[name]}/_log/000000002", skip=1):
+    with outage_before_writing(f"{LAST_TABLES[name]}/_commit", skip=1):
         start(COMMANDS[name], spark, tmp_path)
     deliver(2)
     assert_same_rows(start(COMMANDS[name], spark, tmp_path), stated(awkward, name))
