@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from patronage.jobs import full_run, intake, refit, requests, rivals, single_stage, upkeep
+from patronage.jobs import full_run, handover, intake, refit, requests, rivals, single_stage, upkeep
 from patronage.plans import (
     marketing,
     modelling,
@@ -23,6 +23,7 @@ Command = Callable[..., DataFrame]
 MODULES = (
     full_run,
     single_stage,
+    handover,
     intake,
     upkeep,
     refit,

@@ -24,6 +24,10 @@ OWN_OPTIONS = {
     "through_batch": {"type": int, "help": "leave later batches for the next start"},
     "line_key": {"metavar": "TABLE.COLUMN", "help": "the line table and its order number"},
     "order_key": {"metavar": "TABLE.COLUMN", "help": "the order table and its key"},
+    "simple_valuation": {"metavar": "TABLE", "help": "a stored historical valuation to combine"},
+    "model_valuation": {"metavar": "TABLE", "help": "a stored model valuation to combine"},
+    "coverage": {"type": float, "help": "the chance that a value falls within its range"},
+    "draws": {"type": int, "help": "futures drawn for each frequency and age"},
 }
 
 
@@ -90,7 +94,8 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     add("--forecast-days", type=int, default=DEFAULTS.forecast_days)
     add("--penalizer", type=float, default=DEFAULTS.penalizer)
     add("--scaled-spend", action="store_true", help="fit spend unit-free and with q at least 1")
-    add("--models", metavar="FILE", help="score with the models.json that a fitting job wrote")
+    add("--models", metavar="PATH", help="a models.json, or the output folder of both fits")
+    add("--standard-playbook", action="store_true", help="use the built-in actions per segment")
     add("--format", choices=FORMATS, help="the input is invoice lines in this format")
     add("--map", nargs=2, action="append", default=[], metavar=("COLUMN", "SQL"))
     add("--cancelled", metavar="SQL", help="the condition that marks a cancelled line")
@@ -107,4 +112,5 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
         scaled_spend=options.scaled_spend,
         source_format=options.format,
         mapping=ColumnMapping(dict(options.map), options.cancelled) if is_mapped else None,
+        standard_playbook=options.standard_playbook,
     )

@@ -55,12 +55,6 @@ def nan_as_null(value: ColumnOrName) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
-def without_noise(name: str) -> Column:
-    """A positive value to about eleven digits, so that sums that are equal on paper tie."""
-    unit = f"pow(2, floor(log2({name})) - 36)"
-    return F.expr(f"rint({name} / {unit}) * {unit}")
-
-
 def holds(condition: Column) -> Column:
     """The condition, with unknown taken as false."""
     return F.equal_null(condition, F.lit(True))

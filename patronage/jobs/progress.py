@@ -1,12 +1,14 @@
 """Runs the stages of a valuation in order, and remembers which of them are finished."""
 
+import itertools
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from patronage.jobs import stages
-from patronage.operators.quantiles import exact_quantiles
-from patronage.operators.segments import MEDIANS, PREDICTION_COLUMNS, with_segment_at
+from patronage.operators.quantiles import KnownQuantiles
+from patronage.operators.segments import PREDICTION_COLUMNS, segment_totals, with_segment
 from patronage.plans.base import CustomerBase, read_playbook
 from patronage.settings import Settings
 from patronage.sources import storage
@@ -15,71 +17,99 @@ from patronage.sources.output import Output
 
 log = logging.getLogger(__name__)
 
-STAGES = ("preparation", "simple_value", "fitted_models", "segments", "reports")
-HANDED_ON = {*PREDICTION_COLUMNS, "n_orders", "actual_future_purchases"}
+# The stages in order, each with everything that it writes.
+RESULTS = {
+    "preparation": ("stages/totals", stages.SUMMARY_FILE, "preparation.txt"),
+    "simple_value": ("stages/simple_value", "stages/simple_quantiles.json", "simple_value.txt"),
+    "fitted_models": (
+        "stages/model_value",
+        "stages/model_quantiles.json",
+        stages.MODELS_FILE,
+        "fitted_models.txt",
+    ),
+    "segments": ("stages/segments", stages.PREDICTIONS_FILE, "executive_summary.txt"),
+    "reports": tuple(f"reports/{name}" for name in stages.REPORTS),
+}
+STAGES = tuple(RESULTS)
+HANDED_ON = {*PREDICTION_COLUMNS, "actual_future_purchases"}
 
 
 class ValuationRun:
     """One start of the valuation. Each stage works from what the ones before it stored.
 
-    A stage is recorded only once all its results are written, and a record of other input or
-    settings is withdrawn before anything is overwritten.
+    A finished stage is recorded with a digest of its results. It is run again if the input or the
+    settings have changed, or if any of those results is missing or was overwritten by another job.
     """
 
     def __init__(self, source: str, settings: Settings, output: Output) -> None:
-        self._settings, self._output = settings, output
-        self._base = CustomerBase.read(output.spark, source, settings)
-        self._playbook = read_playbook(output.spark, source)
-        self._fingerprint = input_fingerprint(output.spark, source, settings, "segment_playbook")
-        self._record_path = output.path("_progress.json")
-        self._medians_path = output.path("stages/medians.json")
+        self._settings, self._output, self._spark = settings, output, output.spark
+        self._base = CustomerBase.read(self._spark, source, settings)
+        self._playbook = read_playbook(self._spark, source, settings)
+        self._fingerprint = input_fingerprint(self._spark, source, settings, "segment_playbook")
+        self._tables: dict[str, DataFrame] = {}
 
     def advance(self, stop_after: str = STAGES[-1]) -> tuple[str, ...]:
         """Run the unfinished ``STAGES`` up to ``stop_after``, and return their names."""
         work = [self._prepare, self._value_by_history, self._fit, self._segment, self._publish]
-        record = storage.read_note(self._output.spark, self._record_path)
-        first = len(record["finished"]) if record.get("fingerprint") == self._fingerprint else 0
-        last = STAGES.index(stop_after)
-        self._record(first)
+        path = self._output.path("_progress.json")
+        recorded = storage.read_note(self._spark, path).get(self._fingerprint, {})
+        intact = itertools.takewhile(lambda name: recorded.get(name) == self._digest(name), STAGES)
+        finished = {name: recorded[name] for name in intact}
+        first, last = len(finished), STAGES.index(stop_after)
         for number in range(first, last + 1):
             log.info("stage %d of %d: %s", number + 1, len(STAGES), STAGES[number])
             work[number]()
-            self._record(number + 1)
+            finished[STAGES[number]] = self._digest(STAGES[number])
+            storage.write_note(self._spark, path, {self._fingerprint: finished})
         return STAGES[first : last + 1]
 
     def segmented(self) -> DataFrame:
-        """The valued customers with their segment, once the stage 'segments' has placed them."""
-        medians = storage.read_note(self._output.spark, self._medians_path)
-        valued = self._load("fitted_models")
-        return with_segment_at(valued, *medians["simple_clv_npv"], *medians["bgnbd_clv"])
+        """The valued customers with their segment, once the models are fitted."""
+        return with_segment(self._load("model_value"), self._quantiles())
 
-    def _record(self, finished: int) -> None:
-        record = {"fingerprint": self._fingerprint, "finished": STAGES[:finished]}
-        storage.write_note(self._output.spark, self._record_path, record)
+    def _digest(self, stage: str) -> str:
+        return storage.digest(self._spark, map(self._output.path, RESULTS[stage]))
 
-    def _store(self, stage: str, customers: DataFrame) -> None:
-        needed = [name for name in customers.columns if name in HANDED_ON]
-        self._output.write_table(f"stages/{stage}", customers.select(*needed))
+    def _store(self, name: str, table: DataFrame) -> DataFrame:
+        self._tables[name] = self._output.write_table(f"stages/{name}", table)
+        return self._tables[name]
 
-    def _load(self, stage: str) -> DataFrame:
-        return self._output.read_table(f"stages/{stage}")
+    def _hand_on(self, name: str, customers: DataFrame) -> DataFrame:
+        return self._store(name, customers.drop(*set(customers.columns) - HANDED_ON))
+
+    def _load(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._output.read_table(f"stages/{name}")
+        return self._tables[name]
+
+    def _quantiles(self) -> KnownQuantiles:
+        paths = (self._output.path(f"stages/{kind}_quantiles.json") for kind in ("simple", "model"))
+        simple, model = (storage.read_note(self._spark, path) for path in paths)
+        return KnownQuantiles(stages.LEVELS, simple | model)
+
+    def _note_quantiles(self, kind: str, quantiles: KnownQuantiles) -> None:
+        path = self._output.path(f"stages/{kind}_quantiles.json")
+        storage.write_note(self._spark, path, quantiles.found)
 
     def _prepare(self) -> None:
-        self._store("preparation", stages.prepare(self._base, self._output))
+        stages.prepare(self._base, self._output, partial(self._store, "totals"))
 
     def _value_by_history(self) -> None:
-        summary = self._load("preparation")
-        tiered = stages.value_by_history(summary, self._output, self._settings)
-        self._store("simple_value", tiered.withColumnRenamed("clv_segment", "simple_segment"))
+        summary, quantiles = stages.summary_of(self._load("totals")), KnownQuantiles(stages.LEVELS)
+        tiered = stages.value_by_history(summary, self._output, self._settings, quantiles)
+        self._hand_on("simple_value", tiered.withColumnRenamed("clv_segment", "simple_segment"))
+        self._note_quantiles("simple", quantiles)
 
     def _fit(self) -> None:
-        valued = self._load("simple_value")
-        self._store("fitted_models", stages.value_by_models(valued, self._output, self._settings))
+        valued, quantiles = self._load("simple_value"), KnownQuantiles(stages.LEVELS)
+        keep = partial(self._hand_on, "model_value")
+        stages.value_by_models(valued, self._output, self._settings, quantiles, keep)
+        self._note_quantiles("model", quantiles)
 
     def _segment(self) -> None:
-        medians = exact_quantiles(self._load("fitted_models"), MEDIANS)
-        storage.write_note(self._output.spark, self._medians_path, medians)
-        stages.publish_segments(self.segmented(), self._output, self._playbook)
+        totals = self._store("segments", segment_totals(segmented := self.segmented()))
+        stages.publish_segments(segmented, totals, self._output, self._playbook)
 
     def _publish(self) -> None:
-        stages.publish_reports(self.segmented(), self._output, self._playbook)
+        tables = self.segmented(), self._load("segments")
+        stages.publish_reports(*tables, self._output, self._playbook, self._quantiles())

@@ -15,7 +15,7 @@ from patronage.sources.readers import read_table
 log = logging.getLogger(__name__)
 
 REQUEST_COLUMNS = ("request_id", "model_id", "customer_ref", "status")
-MODELS_NAMED_IN_WARNING = 20
+WITHOUT_MEAN = "models_without_mean"
 
 
 def check_model_inputs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -37,16 +37,18 @@ def score_requests_job(
     tasks = [
         partial(folder.write_table, "scores", scored.select(*REQUEST_COLUMNS, *requests.SCORES)),
         partial(folder.write_table, "rejected", vetted.where(~accepted).drop(*PARAMETER_NAMES)),
-        partial(_warn_of_models_without_mean, models),
+        partial(_warn_of_models_without_mean, models, folder),
     ]
     scores, rejected, _ = concurrently(spark, tasks)
     return scores.unionByName(rejected.select(*REQUEST_COLUMNS), allowMissingColumns=True)
 
 
-def _warn_of_models_without_mean(models: DataFrame) -> None:
-    affected = requests.valid_models(models).where("q <= 1").orderBy("model_id")
-    if named := [row.model_id for row in affected.take(MODELS_NAMED_IN_WARNING)]:
+def _warn_of_models_without_mean(models: DataFrame, output: Output) -> None:
+    affected = output.write_table(WITHOUT_MEAN, requests.valid_models(models).where("q <= 1"))
+    if count := affected.count():
         log.warning(
-            "models with q at most 1 give one-time buyers negative or missing values, such as %s",
-            named,
+            "%d models have q at most 1, and give one-time buyers negative or missing values; "
+            "%s lists them",
+            count,
+            output.path(WITHOUT_MEAN),
         )

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import stages
 from patronage.operators import segments
+from patronage.operators.quantiles import KnownQuantiles
 from patronage.plans.base import CustomerBase, read_playbook
+from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.output import Output
 
@@ -33,7 +35,8 @@ def probabilistic_clv_job(
     """Fit and save both models, forecast and value every customer, and validate on the holdout."""
     figures = ["customer_id", *segments.RFM_COLUMNS]
     summary = CustomerBase.read(spark, source, settings).stored(*figures, "actual_future_purchases")
-    return stages.value_by_models(summary, Output(spark, output), settings).select(
+    folder, quantiles = Output(spark, output), KnownQuantiles(stages.LEVELS)
+    return stages.value_by_models(summary, folder, settings, quantiles).select(
         *figures,
         "predicted_purchases",
         "prob_alive",
@@ -48,12 +51,13 @@ def segment_customers_job(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Segment the base with the models in the settings, and write predictions and summary."""
-    folder, playbook = Output(spark, output), read_playbook(spark, source)
+    folder, playbook = Output(spark, output), read_playbook(spark, source, settings)
     stored = CustomerBase.read(spark, source, settings).stored(
         *(name for name in segments.PREDICTION_COLUMNS if not name.endswith("_segment"))
     )
     segmented = segments.with_tier_and_segment(stored)
-    stages.publish_segments(segmented, folder, playbook)
+    totals = materialise(segments.segment_totals(segmented))
+    stages.publish_segments(segmented, totals, folder, playbook)
     return stages.read_predictions(folder, segmented)
 
 
@@ -61,8 +65,11 @@ def publish_report_tables(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Write all report tables from one scoring of the base, and return the size of each."""
-    segmented = CustomerBase.read(spark, source, settings).segmented(
-        "customer_id", "prob_alive", "predicted_purchases", "actual_future_purchases"
-    )
-    reports = stages.publish_reports(segmented, Output(spark, output), read_playbook(spark, source))
+    folder, playbook = Output(spark, output), read_playbook(spark, source, settings)
+    figures = ["customer_id", "prob_alive", "predicted_purchases", "actual_future_purchases"]
+    stored = CustomerBase.read(spark, source, settings).stored(*figures, *segments.MEDIANS)
+    quantiles = KnownQuantiles(stages.LEVELS)
+    segmented = segments.with_segment(stored, quantiles)
+    totals = materialise(segments.segment_totals(segmented))
+    reports = stages.publish_reports(segmented, totals, folder, playbook, quantiles)
     return stages.measure_reports(reports)

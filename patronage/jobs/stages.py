@@ -1,5 +1,6 @@
 """The five stages of a valuation. Each writes its own results and hands on a table of customers."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,29 +11,53 @@ from patronage.functions.basics import total
 from patronage.functions.clock import date_of, instant
 from patronage.operators import charts, historical, scoring, segments
 from patronage.operators.periods import describe_periods
-from patronage.operators.quantiles import exact_quantiles
+from patronage.operators.quantiles import KnownQuantiles, QuantileMethod, exact_quantiles
 from patronage.operators.summary import base_profile, summarise_periods
-from patronage.operators.tiers import QUARTILES, tier_of, with_tier
+from patronage.operators.tiers import QUARTILES, with_tier
 from patronage.operators.totals import period_totals
 from patronage.operators.validation import validation_metrics
 from patronage.plans.base import CustomerBase
 from patronage.runtime import concurrently, materialise, small_table
-from patronage.settings import Settings
+from patronage.settings import OUTLIER_LEVEL, Settings
 from patronage.sources.model_files import save_models
 from patronage.sources.output import Output
 
 SUMMARY_FILE = "customer_summary.csv"
 PREDICTIONS_FILE = "clv_predictions.csv"
 MODELS_FILE = "models.json"
+REPORTS = (
+    "segment_scorecard",
+    "model_comparison",
+    "segment_distribution",
+    "campaign_list",
+    "segment_matrix",
+    "clv_histogram",
+    "prob_alive_histograms",
+    "holdout_predictions",
+    "purchase_count_histogram",
+    "top_customers",
+    "dashboard_kpis",
+)
 
+# Every quantile of a value that some stage or report needs.
+LEVELS = (*QUARTILES, OUTLIER_LEVEL)
 
-def prepare(base: CustomerBase, output: Output) -> DataFrame:
+# Stores a table, and returns the stored copy.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def summary_of(totals: DataFrame) -> DataFrame:
+    """The customer summary with holdout purchases, from the table that ``prepare`` keeps."""
+    return summarise_periods(totals, F.col("split")).drop("holdout_revenue")
+
+
+def prepare(base: CustomerBase, output: Output, keep: Keep = materialise) -> DataFrame:
     """Summarise the customers, write the summary file, and report on lines, periods and buyers."""
     span = base.periods
-    totals = materialise(period_totals(base.clean, span))
-    summary = summarise_periods(totals, instant(span.split)).drop("holdout_revenue")
+    totals = keep(period_totals(base.clean, span).withColumn("split", instant(span.split)))
+    summary = summary_of(totals)
     lines = totals.agg(
-        base.lines.agg(F.count("*")).scalar().alias("raw_lines"),
+        F.lit(base.extent.raw_lines).alias("raw_lines"),
         total("line_count").alias("clean_lines"),
         F.count("*").alias("customers"),
         date_of(instant(span.start)).alias("first_date"),
@@ -54,26 +79,38 @@ def prepare(base: CustomerBase, output: Output) -> DataFrame:
     return summary
 
 
-def value_by_history(stored: DataFrame, output: Output, settings: Settings) -> DataFrame:
+def value_by_history(
+    stored: DataFrame,
+    output: Output,
+    settings: Settings,
+    quantiles: QuantileMethod = exact_quantiles,
+) -> DataFrame:
     """Add the historical value and its tier, and report the tiers and the portfolio total."""
-    tiered = with_tier(historical.with_simple_clv(stored, settings.terms), "simple_clv_npv")
+    valued = historical.with_simple_clv(stored, settings.terms)
+    tiered = with_tier(valued, "simple_clv_npv", quantiles)
     report = {"Historical value by tier": historical.simple_tier_summary(tiered)}
     output.report("simple_value", report)
     return tiered
 
 
-def value_by_models(stored: DataFrame, output: Output, settings: Settings) -> DataFrame:
+def value_by_models(
+    stored: DataFrame,
+    output: Output,
+    settings: Settings,
+    quantiles: KnownQuantiles,
+    keep: Keep = materialise,
+) -> DataFrame:
     """Fit and save both models, add their scores and tier, and report how well they validate."""
     fits = fit_models(stored, settings.penalizer, settings.scaled_spend)
     save_models(output.spark, output.path(MODELS_FILE), fits.models)
     scores = scoring.with_model_clv(stored, fits.models, settings.terms, settings.forecast_days)
-    scored = materialise(scores)
-    edges = exact_quantiles(scored, {"bgnbd_clv": QUARTILES})["bgnbd_clv"]
-    tiered = scored.withColumn("clv_segment", tier_of("bgnbd_clv", edges))
+    scored = keep(scores)
+    tiered = with_tier(scored, "bgnbd_clv", quantiles)
+    (median,) = quantiles(scored, {"bgnbd_clv": [0.5]})["bgnbd_clv"]
     report = {
         "Fitted models": _describe(fits, output),
         f"Forecast of {settings.forecast_days} days": scoring.forecast_profile(scored),
-        "Model value": scoring.portfolio_stats(scored, edges[QUARTILES.index(0.5)]),
+        "Model value": scoring.portfolio_stats(scored, median),
         "Model value by tier": scoring.model_tier_summary(tiered),
         "Forecast against the holdout": validation_metrics(scored),
     }
@@ -81,13 +118,16 @@ def value_by_models(stored: DataFrame, output: Output, settings: Settings) -> Da
     return tiered
 
 
-def publish_segments(stored: DataFrame, output: Output, playbook: DataFrame) -> None:
-    """Write the segmented customers as the predictions file, and the executive summary."""
+def publish_segments(
+    stored: DataFrame, totals: DataFrame, output: Output, playbook: DataFrame
+) -> None:
+    """Write the segmented customers as the predictions file, and their totals as a summary."""
+    totals = totals.coalesce(1)
     summary = {
-        "Segment scorecard": segments.segment_scorecard(stored),
-        "Segment actions": segments.segment_actions(playbook),
-        "Model comparison": segments.model_comparison(stored),
-        "Segment distribution": segments.segment_distribution(stored),
+        "Segment scorecard": segments.segment_scorecard(totals),
+        "Segment actions": segments.segment_actions(playbook.coalesce(1)),
+        "Model comparison": segments.model_comparison(totals),
+        "Segment distribution": segments.segment_distribution(totals),
     }
     predictions = stored.select(*segments.PREDICTION_COLUMNS)
     concurrently(
@@ -99,27 +139,34 @@ def publish_segments(stored: DataFrame, output: Output, playbook: DataFrame) ->
     )
 
 
-def publish_reports(stored: DataFrame, output: Output, playbook: DataFrame) -> dict[str, DataFrame]:
-    """Write every report table to a folder of its own, and return what each now holds."""
+def publish_reports(
+    stored: DataFrame,
+    totals: DataFrame,
+    output: Output,
+    playbook: DataFrame,
+    quantiles: QuantileMethod,
+) -> dict[str, DataFrame]:
+    """Write each of ``REPORTS`` to a folder of its own, and return what each now holds."""
+    totals = totals.coalesce(1)
     builders = {
-        "segment_scorecard": segments.segment_scorecard,
-        "campaign_list": partial(segments.campaign_list, playbook=playbook),
-        "model_comparison": segments.model_comparison,
-        "segment_distribution": segments.segment_distribution,
-        "segment_matrix": charts.segment_matrix,
-        "clv_histogram": charts.clv_histogram,
-        "prob_alive_histograms": charts.prob_alive_histograms,
-        "holdout_predictions": charts.holdout_predictions,
-        "purchase_count_histogram": charts.purchase_count_histogram,
-        "top_customers": charts.top_customers,
-        "dashboard_kpis": charts.dashboard_kpis,
+        "segment_scorecard": partial(segments.segment_scorecard, totals),
+        "model_comparison": partial(segments.model_comparison, totals),
+        "segment_distribution": partial(segments.segment_distribution, totals),
+        "campaign_list": partial(segments.campaign_list, stored, playbook),
+        "segment_matrix": partial(charts.segment_matrix, stored, quantiles),
+        "clv_histogram": partial(charts.clv_histogram, stored, quantiles=quantiles),
+        "prob_alive_histograms": partial(charts.prob_alive_histograms, stored),
+        "holdout_predictions": partial(charts.holdout_predictions, stored),
+        "purchase_count_histogram": partial(charts.purchase_count_histogram, stored),
+        "top_customers": partial(charts.top_customers, stored),
+        "dashboard_kpis": partial(charts.dashboard_kpis, stored),
     }
 
     def publish(name: str) -> DataFrame:
-        return output.write_table(f"reports/{name}", builders[name](stored))
+        return output.write_table(f"reports/{name}", builders[name]())
 
-    written = concurrently(output.spark, [partial(publish, name) for name in builders])
-    return dict(zip(builders, written, strict=True))
+    written = concurrently(output.spark, [partial(publish, name) for name in REPORTS])
+    return dict(zip(REPORTS, written, strict=True))
 
 
 def measure_reports(reports: dict[str, DataFrame]) -> DataFrame:

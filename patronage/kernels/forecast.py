@@ -37,14 +37,20 @@ def purchases_by_horizon(r, alpha, a, b, x, age, days) -> np.ndarray:
         purchases = (a + b + x - 1)[:, None] * head - weight * series
         summed = np.abs(weight) * magnitude[:, None]
         reliable = np.isfinite(summed) & (summed <= MAX_CANCELLATION * purchases)
-    for row in np.flatnonzero(~reliable.all(axis=1)):
-        purchases[row] = _integrate(r[row] + x[row], a[row], b[row] + x[row], stretch[row])
+    hard, shapes = np.flatnonzero(~reliable.all(axis=1)), np.stack([r + x, a, b + x])
+    step = max(1, 16 * VALUES_PER_CHUNK // (stretch.shape[1] * len(QUADRATURE_GRID)))
+    for start in range(0, len(hard), step):
+        rows = hard[start : start + step]
+        purchases[rows] = _integrate(*shapes[:, rows, None, None], stretch[rows])
     return purchases
 
 
 def purchases_by_period(r, alpha, a, b, x, age, first, *, period_days, periods) -> np.ndarray:
-    """Expected purchases within each of ``periods`` periods, after each row's ``first`` ones."""
-    period_ends = period_days * (first[:, None] + np.arange(periods + 1))
+    """Expected purchases within each of ``periods`` periods, after each row's ``first`` ones.
+
+    ``first`` may be negative or fractional. Nothing is expected of time that has passed.
+    """
+    period_ends = period_days * (first[:, None] + np.arange(periods + 1)).clip(0)
     return np.diff(purchases_by_horizon(r, alpha, a, b, x, age, period_ends))
 
 
@@ -91,7 +97,7 @@ def _sum_series(first, second, lower, z):
 
 
 def _integrate(shape, a, b, stretch):
-    """The same expectation for one customer, as a mean over the dropout chance p ~ Beta(a, b).
+    """The same expectation, as a mean over the dropout chance p ~ Beta(a, b).
 
     The trapezoid rule on a stretched log-odds axis is slower than the series, but holds its
     accuracy where the series does not: horizons far beyond ``alpha + T``, and large parameters.
@@ -100,7 +106,8 @@ def _integrate(shape, a, b, stretch):
     log_odds = np.log((a + 1) / (b + 1)) + spread * np.sinh(QUADRATURE_GRID)
     log_p = -np.logaddexp(0, -log_odds)
     log_density = a * log_p - b * np.logaddexp(0, log_odds)
-    weights = np.exp(log_density - log_density.max()) * np.cosh(QUADRATURE_GRID)
+    peak = log_density.max(axis=2, keepdims=True)
+    weights = np.exp(log_density - peak) * np.cosh(QUADRATURE_GRID)
     p = np.exp(np.maximum(log_p, -400))
-    given_p = -np.expm1(-shape * np.log1p(stretch[:, None] * p)) / p
-    return (given_p * weights).sum(axis=1) / weights.sum()
+    given_p = -np.expm1(-shape * np.log1p(stretch[:, :, None] * p)) / p
+    return (given_p * weights).sum(axis=2) / weights.sum(axis=2)

@@ -1,40 +1,84 @@
 """How widely the value of a customer who buys again can vary.
 
 The models give no closed form for it, so it is drawn from their posteriors. Money enters only as a
-scale, which leaves a distribution that depends on nothing but frequency and age.
+scale, which leaves a distribution that depends on nothing but frequency and age. All customers
+transform the same random numbers, so they are drawn side by side and no result depends on its
+batch.
 """
 
 import numpy as np
 
+VALUES_PER_CHUNK = 65_536
+GAMMA_TRIES = 6
+LARGE_MEAN = 12
 
-def value_quantiles(r, alpha, a, b, p, q, x, age, *, discounts, days, levels, draws) -> np.ndarray:
+
+def value_quantiles(*customers: np.ndarray, discounts, days, levels, draws) -> np.ndarray:
     """Quantiles of discounted spend per unit of ``v + x * monetary``, given a further purchase.
 
-    ``discounts`` has one factor for each equal part of the ``days`` ahead. Each row is drawn from
-    the same seed, so a result never depends on its batch.
+    ``customers`` are vectors of r, alpha, a, b, p, q, frequency and age. ``discounts`` has one
+    factor for each equal part of the ``days`` ahead.
     """
-    elapsed = np.linspace(0, 1, len(discounts) + 1)
-    discount_so_far = np.append(0, np.cumsum(discounts)) / len(discounts)
-    quantiles = np.empty((len(x), len(levels)))
-    for row in range(len(x)):
-        random = np.random.default_rng(0)
-        shape, stretch = r[row] + x[row], days / (alpha[row] + age[row])
-
-        # Times are fractions of the horizon. The first purchase is known to fall inside it.
-        inside = random.random(draws) * np.expm1(-shape * np.log1p(stretch))
-        first = np.minimum(np.expm1(-np.log1p(inside) / shape) / stretch, 1)
-        rate = random.gamma(shape + 1, stretch / (1 + first * stretch))
-        chances = random.poisson(rate * (1 - first))
-        dropout = np.maximum(random.beta(a[row], b[row] + x[row], draws), 1e-12)
-        further = np.minimum(random.geometric(dropout) - 1, chances)
-
-        # The further purchases are spread evenly up to the first chance that is not taken.
-        reach = random.beta(further + 1, np.maximum(chances - further, 1e-9))
-        last = first + np.maximum(reach * (1 - first), 1e-9)
-        accrued = np.interp([first, last], elapsed, discount_so_far)
-        opening = discounts[np.minimum(first * len(discounts), len(discounts) - 1).astype(int)]
-        spend = opening * random.gamma(p[row], size=draws)
-        spend += (accrued[1] - accrued[0]) / (last - first) * random.gamma(p[row] * further)
-        outcomes = np.sort(spend / random.gamma(p[row] * x[row] + q[row], size=draws))
-        quantiles[row] = np.interp(levels * (draws - 1), np.arange(draws), outcomes)
+    columns, step = np.stack(customers)[:, :, None], max(VALUES_PER_CHUNK // draws, 1)
+    quantiles = np.empty((columns.shape[1], len(levels)))
+    ranks = np.rint(levels * (draws - 1)).astype(int)
+    for start in range(0, len(quantiles), step):
+        outcomes = _outcomes(*columns[:, start : start + step], discounts, days, _Draws(draws))
+        quantiles[start : start + step] = np.sort(outcomes)[:, ranks]
     return quantiles
+
+
+class _Draws:
+    """Random variates for a row of parameters per customer, all from the same random numbers."""
+
+    def __init__(self, draws: int) -> None:
+        self._random, self._draws = np.random.default_rng(0), draws
+
+    def uniform(self) -> np.ndarray:
+        """One value from each equal part of (0, 1), shuffled."""
+        return (self._random.permutation(self._draws) + 0.5) / self._draws
+
+    def gamma(self, shape: np.ndarray) -> np.ndarray:
+        """Marsaglia and Tsang (2000) at ``shape + 1``, scaled down, which suits any shape."""
+        centre = shape + np.full(self._draws, 2 / 3)
+        values, pending = centre.flatten(), np.arange(centre.size)
+        for _ in range(GAMMA_TRIES):
+            d, draw = values[pending], pending % self._draws
+            z, level = self._random.standard_normal(self._draws)[draw], np.log(self.uniform())[draw]
+            cube = np.maximum(1 + z / np.sqrt(9 * d), 1e-9) ** 3
+            accepted = level < z * z / 2 + d * (1 - cube + np.log(cube))
+            values[pending], pending = np.where(accepted, d * cube, d), pending[~accepted]
+        return values.reshape(centre.shape) * self.uniform() ** (1 / np.maximum(shape, 1e-300))
+
+    def beta(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """One gamma variate as a share of two."""
+        first = self.gamma(a) + 1e-300
+        return first / (first + self.gamma(b))
+
+    def poisson(self, mean: np.ndarray) -> np.ndarray:
+        """By counting arrivals, or for large means by a corrected normal (Giles 2016)."""
+        z, root = self._random.standard_normal(self._draws), np.sqrt(np.maximum(mean, LARGE_MEAN))
+        large = np.floor(mean + root * z + (2 + z * z) / 6 - (2 + z * z) * z / (72 * root))
+        arrivals = self._random.exponential(size=(3 * LARGE_MEAN, self._draws)).cumsum(axis=0)
+        return np.where(mean < LARGE_MEAN, sum(mean > time for time in arrivals), large.clip(0))
+
+
+def _outcomes(r, alpha, a, b, p, q, x, age, discounts, days, random: _Draws) -> np.ndarray:
+    shape, stretch = r + x, days / (alpha + age)
+
+    # Times are fractions of the horizon. The first purchase is known to fall inside it.
+    inside = random.uniform() * np.expm1(-shape * np.log1p(stretch))
+    first = np.minimum(np.expm1(-np.log1p(inside) / shape) / stretch, 1)
+    chances = random.poisson(
+        random.gamma(shape + 1) * stretch / (1 + first * stretch) * (1 - first)
+    )
+    dropout = random.beta(a, b + x).clip(1e-12, 1 - 1e-12)
+    further = np.minimum(np.floor(np.log(random.uniform()) / np.log1p(-dropout)), chances)
+
+    # The further purchases are spread evenly up to the first chance that is not taken.
+    last = first + np.maximum(random.beta(further + 1, chances - further) * (1 - first), 1e-9)
+    discount_so_far = np.append(0, np.cumsum(discounts)) / len(discounts)
+    accrued = np.interp([first, last], np.linspace(0, 1, len(discounts) + 1), discount_so_far)
+    opening = discounts[np.minimum(first * len(discounts), len(discounts) - 1).astype(int)]
+    later = (accrued[1] - accrued[0]) / (last - first) * random.gamma(p * further)
+    return (opening * random.gamma(p) + later) / random.gamma(p * x + q)

@@ -24,12 +24,17 @@ def recoverable_value() -> Column:
 
 
 def retention_budget(segmented: DataFrame) -> DataFrame:
-    """Each segment's recoverable value, which is the most that is worth spending to keep it."""
+    """The most that is worth spending on each segment, in all and per customer.
+
+    If a customer left today, the shop would lose their model value, so that is the ceiling for
+    keeping them. The ceiling for winning back those who have left already is the recoverable value.
+    """
     return segmented.groupBy("strategic_segment").agg(
         F.count("*").alias("customers"),
-        F.sum("bgnbd_clv").alias("total_clv"),
-        F.sum(recoverable_value()).alias("value_at_stake"),
-        F.avg(recoverable_value()).alias("ceiling_per_customer"),
+        F.sum("bgnbd_clv").alias("retention_ceiling"),
+        F.avg("bgnbd_clv").alias("retention_per_customer"),
+        F.sum(recoverable_value()).alias("win_back_ceiling"),
+        F.avg(recoverable_value()).alias("win_back_per_customer"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.basics import correlation, double, total
 from patronage.operators.histograms import equal_width_histogram
-from patronage.operators.quantiles import exact_quantiles
+from patronage.operators.quantiles import QuantileMethod, exact_quantiles
 from patronage.operators.segments import with_segment_at, with_segment_details
 from patronage.operators.summary import frequency_group
 from patronage.settings import DAYS_PER_MONTH, OUTLIER_LEVEL
@@ -19,9 +19,13 @@ VALUE_BINS = (50, 40)
 BASE_BINS, SEGMENT_BINS = 40, 30
 
 
-def clv_histogram(stored: DataFrame, bin_counts: Sequence[int] = VALUE_BINS) -> DataFrame:
+def clv_histogram(
+    stored: DataFrame,
+    bin_counts: Sequence[int] = VALUE_BINS,
+    quantiles: QuantileMethod = exact_quantiles,
+) -> DataFrame:
     """Model value without its upper tail, binned; the mean and median markers count everyone."""
-    median, cap = exact_quantiles(stored, {"bgnbd_clv": [0.5, OUTLIER_LEVEL]})["bgnbd_clv"]
+    median, cap = quantiles(stored, {"bgnbd_clv": [0.5, OUTLIER_LEVEL]})["bgnbd_clv"]
     shown = stored.where(F.col("bgnbd_clv") <= cap).select(
         "bgnbd_clv", F.explode(F.lit(list(bin_counts))).alias("bin_count")
     )
@@ -78,18 +82,18 @@ def purchase_count_histogram(stored: DataFrame) -> DataFrame:
     )
 
 
-def with_matrix_lines(stored: DataFrame) -> DataFrame:
+def with_matrix_lines(stored: DataFrame, quantiles: QuantileMethod = exact_quantiles) -> DataFrame:
     """Add the segment, both median lines, and the ``agreement_limit`` where the diagonal ends."""
     levels = [0.5, OUTLIER_LEVEL]
-    found = exact_quantiles(stored, {"simple_clv_npv": levels, "bgnbd_clv": levels})
+    found = quantiles(stored, {"simple_clv_npv": levels, "bgnbd_clv": levels})
     (simple_median, simple_cap), (model_median, model_cap) = found.values()
     limit = F.least(double(simple_cap), double(model_cap))
     return with_segment_at(stored, simple_median, model_median).withColumn("agreement_limit", limit)
 
 
-def segment_matrix(stored: DataFrame) -> DataFrame:
+def segment_matrix(stored: DataFrame, quantiles: QuantileMethod = exact_quantiles) -> DataFrame:
     """Every customer as a point of historical against model value, with the chart's lines."""
-    points = with_matrix_lines(stored)
+    points = with_matrix_lines(stored, quantiles)
     sizes = points.groupBy("strategic_segment").agg(F.count("*").alias("segment_size"))
     return with_segment_details(points, sizes).select(
         "customer_id",

@@ -1,35 +1,42 @@
 """A likely range for what each customer will really bring, around the model's mean."""
 
+import math
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.errors import SettingsError
 from patronage.functions.purchases import chance_if_alive, kernel_column, monthly_discounts
 from patronage.kernels.outcomes import value_quantiles
 from patronage.operators.skew import look_up
 from patronage.runtime import materialise, spread
 from patronage.settings import DAYS_PER_MONTH, Models, Terms
 
+COVERAGE = 0.9
 DRAWS = 2000
-GRID_STEPS = 100
 
 
 def value_intervals(
-    stored: DataFrame, models: Models, terms: Terms, coverage: float = 0.9
+    stored: DataFrame, models: Models, terms: Terms, coverage: float = COVERAGE, draws: int = DRAWS
 ) -> DataFrame:
     """Each scored customer's ``clv_low``, ``clv_median`` and ``clv_high``.
 
     The range allows for not knowing the customer's habits, and for chance given those habits. With
     the exact ``chance_of_nothing`` the value is 0. The rest of its distribution is tabulated once
-    for each frequency and age, so the drawing does not grow with the number of customers.
+    for each frequency and age, so the drawing does not grow with the number of customers. The
+    level that a bound really marks has a standard error of at most ``0.5 / sqrt(draws)``, and the
+    table's steps are about as wide as that.
     """
+    if not (0 < coverage < 1 and draws > 1):
+        raise SettingsError("the coverage must be between 0 and 1, with at least two draws")
+    steps = 2 * math.isqrt(draws)
     cell = ["frequency", "t_days"]
     discounts = monthly_discounts(terms)
     days = DAYS_PER_MONTH * len(discounts)
-    levels = np.linspace(0, 1, GRID_STEPS + 1)
-    kernel = partial(value_quantiles, discounts=discounts, days=days, levels=levels, draws=DRAWS)
+    levels = np.linspace(0, 1, steps + 1)
+    kernel = partial(value_quantiles, discounts=discounts, days=days, levels=levels, draws=draws)
     parameters = [*models.purchase, models.spend.p, models.spend.q]
     grids = spread(stored.select(*cell).distinct(), *cell).withColumn(
         "grid", kernel_column(kernel, "array<double>", *parameters, *cell)
@@ -37,7 +44,7 @@ def value_intervals(
     scale = (F.expr("frequency * monetary") + models.spend.v) * terms.margin
 
     def quantile(level: float) -> Column:
-        place = (1 - F.try_divide(F.lit(1 - level), "buys")) * GRID_STEPS
+        place = (1 - F.try_divide(F.lit(1 - level), "buys")) * steps
         below, above = (F.get("grid", edge(place).cast("int")) for edge in (F.floor, F.ceil))
         value = scale * (below + (above - below) * (place % 1))
         return F.when(F.col("buys") > 1 - level, value).otherwise(0.0)

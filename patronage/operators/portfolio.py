@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import as_sql, is_positive, nan_as_null, report_total, total
-from patronage.functions.clock import month_start
+from patronage.functions.clock import elapsed_days, month_start
 from patronage.functions.purchases import discounted_purchases_if_alive, prob_alive
 from patronage.functions.spend import expected_order_value
 from patronage.operators.frames import complete
@@ -16,6 +16,7 @@ from patronage.operators.quantiles import exact_quantiles
 from patronage.operators.ranking import aggregate_with_median, with_position
 from patronage.operators.scoring import forecast_by_period
 from patronage.operators.segments import AT_RISK
+from patronage.operators.skew import salted_join
 from patronage.runtime import in_chunks, materialise, small_table
 from patronage.settings import DAYS_PER_MONTH, Models, PurchaseModel, Terms
 
@@ -154,6 +155,36 @@ def value_by_country_and_cohort(stored: DataFrame) -> DataFrame:
     )
 
 
+def acquisition_payback(
+    stored: DataFrame, orders: DataFrame, model: PurchaseModel, terms: Terms
+) -> DataFrame:
+    """Each market's discounted margin per customer by the end of each month of a customer's life.
+
+    Months that a customer has lived count with their ``orders``, and the rest with the forecast.
+    """
+    months, cell = 12 * terms.horizon_years, ["home_country", "month_no"]
+    expected = forecast_by_period(
+        stored, model, months, DAYS_PER_MONTH, cell[:1], True, expected="predicted_avg_value"
+    ).withColumnRenamed("period_no", "month_no")
+    members = stored.select("customer_id", "home_country", "first_purchase")
+    month = (elapsed_days("first_purchase", "invoice_date") / DAYS_PER_MONTH).cast("int") + 1
+    realised = salted_join(materialise(orders), members, ["customer_id"], "inner")
+    realised = realised.select("home_country", month.alias("month_no"), "order_value")
+    arrivals = stored.selectExpr("home_country", "1 AS month_no", "1 AS arrival")
+    rows = reduce(lambda a, b: a.unionByName(b, True), [expected, realised, arrivals])
+    by_month = rows.where(F.col("month_no") <= months).groupBy(*cell)
+    by_month = by_month.agg(
+        F.count("arrival").alias("customers"),
+        total("order_value").alias("realised_revenue"),
+        total("expected").alias("expected_revenue"),
+    )
+    so_far = Window.partitionBy("home_country").orderBy("month_no")
+    margin = terms.margin * F.expr("realised_revenue + expected_revenue")
+    earned = F.sum(margin / F.pow(F.lit(1 + terms.discount_rate / 12), "month_no")).over(so_far)
+    customers = F.sum("customers").over(so_far)
+    return by_month.withColumns({"customers": customers, "break_even_cost": earned / customers})
+
+
 def value_concentration(stored: DataFrame) -> DataFrame:
     """The model value that the top 1 to 100 percent of customers hold, and the Gini coefficient.
 

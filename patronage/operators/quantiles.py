@@ -9,7 +9,7 @@ import bisect
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ SKETCH_ACCURACY = 10_000
 
 Levels = Mapping[str, Sequence[float]]
 Quantiles = dict[str, list[float | None]]
+QuantileMethod = Callable[[DataFrame, Levels], Quantiles]
 
 
 class _Bucket(NamedTuple):
@@ -97,6 +98,24 @@ def exact_quantiles_by(stored: DataFrame, group: Column, levels: Levels) -> dict
     return dict(result)
 
 
+class KnownQuantiles:
+    """``exact_quantiles`` for the steps of one job, which searches each column only once.
+
+    That search finds all ``levels`` that any of the steps may ask for.
+    """
+
+    def __init__(self, levels: Sequence[float], found: Quantiles | None = None) -> None:
+        self._levels, self.found = levels, found or {}
+
+    def __call__(self, stored: DataFrame, levels: Levels) -> Quantiles:
+        if unknown := [name for name in levels if name not in self.found]:
+            self.found |= exact_quantiles(stored, dict.fromkeys(unknown, self._levels))
+        return {
+            name: [self.found[name][self._levels.index(level)] for level in wanted]
+            for name, wanted in levels.items()
+        }
+
+
 def approximate_quantiles(df: DataFrame, levels: Levels) -> Quantiles:
     """One-pass estimates, each within ``n / SKETCH_ACCURACY`` ranks of the truth."""
     sketches = [

@@ -32,14 +32,22 @@ def with_position(stored: DataFrame, *order: ColumnOrName) -> tuple[DataFrame, i
     return in_order.withColumn("position", position).drop("row_id"), starts[-1]
 
 
-def mean_ranks(stored: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """A row per customer and ``measure`` with its ``rank`` from 1; ties share their mean rank."""
+def mean_ranks(
+    stored: DataFrame, measures: Sequence[str], keep: Sequence[str] = (), tolerance: float = 0.0
+) -> DataFrame:
+    """A row per customer and ``measure`` with its ``rank`` from 1; ties share their mean rank.
+
+    A value also ties with the one below it if it exceeds that by at most ``tolerance`` of it.
+    """
     kept = ["customer_id", *keep]
     values = stored.unpivot(kept, list(measures), "measure", "value")
     positioned, rows = with_position(values, "measure", "value", "customer_id")
+    positioned = positioned.withColumn("tie", F.col("value"))
+    if tolerance:
+        positioned = _chained(positioned, tolerance)
 
     # Ties are joined range by range, so even a value that most customers share is no hot key.
-    piece, tie = ["sort_range", "measure", "value"], Window.partitionBy("measure", "value")
+    piece, tie = ["sort_range", "measure", "tie"], Window.partitionBy("measure", "tie")
     middle = (F.min("first").over(tie) + F.max("last").over(tie)) / 2
     ranks = (
         positioned.groupBy(*piece)
@@ -49,10 +57,10 @@ def mean_ranks(stored: DataFrame, measures: Sequence[str], keep: Sequence[str] =
     return positioned.join(ranks, piece).select(*kept, "measure", "value", "rank")
 
 
-def correlations(stored: DataFrame, first: str, second: str) -> DataFrame:
+def correlations(stored: DataFrame, first: str, second: str, tolerance: float = 0.0) -> DataFrame:
     """One row: the number of ``customers``, and two measures' ``pearson`` and ``spearman``."""
     pairs = (
-        mean_ranks(stored, [first, second])
+        mean_ranks(stored, [first, second], tolerance=tolerance)
         .groupBy("customer_id")
         .agg(
             *(
@@ -62,10 +70,11 @@ def correlations(stored: DataFrame, first: str, second: str) -> DataFrame:
             )
         )
     )
+    spearman = correlation("first_rank", "second_rank")
     return pairs.agg(
         F.count("*").alias("customers"),
-        correlation("first_value", "second_value").alias("pearson"),
-        correlation("first_rank", "second_rank").alias("spearman"),
+        F.when(spearman.isNotNull(), correlation("first_value", "second_value")).alias("pearson"),
+        spearman.alias("spearman"),
     )
 
 
@@ -99,3 +108,27 @@ def aggregate_with_median(
         .groupBy(*keys)
         .agg(*figures, F.avg(value).alias(median))
     )
+
+
+def _chained(positioned: DataFrame, tolerance: float) -> DataFrame:
+    """Add ``tie``, the first position of the chain of nearly equal values that a row is in.
+
+    Chains are found within each sort range. One row per range then carries them over its border.
+    """
+
+    def opening(value: str, before: Column, position: str) -> Column:
+        continues = F.col(value) - before <= tolerance * F.abs(before)
+        return F.when(continues, None).otherwise(F.col(position))
+
+    part = ["sort_range", "measure"]
+    inside = Window.partitionBy(*part).orderBy("position")
+    before = F.coalesce(F.lag("value").over(inside), "value")
+    rows = positioned.withColumn("tie", opening("value", before, "position"))
+    rows = materialise(rows.withColumn("tie", F.max("tie").over(inside)))
+    ends = ("min(value) low", "max(value) high", "min(position) first", "max(tie) last_tie")
+    across = Window.partitionBy("measure").orderBy("sort_range")
+    opened = opening("low", F.lag("high").over(across), "first")
+    borders = rows.groupBy(*part).agg(*map(F.expr, ends))
+    borders = borders.select(*part, F.coalesce(opened, F.lag("last_tie").over(across)).alias("tie"))
+    carried = borders.select(*part, F.max("tie").over(across).alias("carried"))
+    return rows.join(carried, part).withColumn("tie", F.coalesce("tie", "carried"))

@@ -73,10 +73,12 @@ def forecast_by_period(
     periods: int,
     period_days: int,
     by: Sequence[str] = (),
+    since_first_purchase: bool = False,
     **per_purchase: str,
 ) -> DataFrame:
     """Total ``expected_purchases`` of each group in each future ``period_no``, from 1.
 
+    Periods count from now, or with ``since_first_purchase`` from each customer's own beginning.
     Each entry of ``per_purchase`` names a further total, of purchases times a customer's column.
     Active customers of equal frequency and age share a forecast, so it is evaluated once for each
     such cell and period, and the work stops growing with the number of customers.
@@ -89,7 +91,8 @@ def forecast_by_period(
     )
     per_call = min(max(periods, 1), PERIODS_PER_CALL)
     calls = F.sequence(F.lit(0), F.lit(max(periods - 1, 0)), F.lit(per_call))
-    purchases = period_purchases_if_alive(model, period_days, "skipped", per_call)
+    skipped = f"skipped - t_days / {period_days}" if since_first_purchase else "skipped"
+    purchases = period_purchases_if_alive(model, period_days, skipped, per_call)
     return (
         spread(cells, "frequency", "t_days")
         .withColumn("skipped", F.explode(calls))

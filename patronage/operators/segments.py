@@ -1,14 +1,12 @@
 """The four strategic segments, which cross past value with expected value, and their summaries."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import constant_array, double, ordinal, share_of_report, total
 from patronage.operators.frames import complete
 from patronage.operators.historical import with_simple_clv
-from patronage.operators.quantiles import Levels, Quantiles, exact_quantiles
+from patronage.operators.quantiles import QuantileMethod, exact_quantiles
 from patronage.operators.scoring import with_model_clv
 from patronage.operators.tiers import QUARTILES, tier_of
 from patronage.runtime import small_table
@@ -82,9 +80,7 @@ def with_segment_at(
     return with_segment_at_medians(valued.withColumns(medians))
 
 
-def with_segment(
-    stored: DataFrame, quantiles: Callable[[DataFrame, Levels], Quantiles] = exact_quantiles
-) -> DataFrame:
+def with_segment(stored: DataFrame, quantiles: QuantileMethod = exact_quantiles) -> DataFrame:
     """Split the base at the medians of both values, exact unless another method is given."""
     medians = quantiles(stored, MEDIANS)
     return with_segment_at(stored, *medians["simple_clv_npv"], *medians["bgnbd_clv"])
@@ -98,14 +94,23 @@ def with_tier_and_segment(stored: DataFrame) -> DataFrame:
     return with_segment_at(tiered, edges[QUARTILES.index(0.5)], model_median)
 
 
-def segment_scorecard(segmented: DataFrame) -> DataFrame:
-    """Size, value and chance of being active for all four segments, empty ones included."""
-    totals = segmented.groupBy("strategic_segment").agg(
-        F.count("*").alias("customers"),
+def segment_totals(segmented: DataFrame) -> DataFrame:
+    """A row per occupied segment, from which scorecard, distribution and comparison all follow."""
+    return segmented.groupBy("strategic_segment").agg(
+        *portfolio_totals(),
         F.avg("bgnbd_clv").alias("avg_clv"),
-        F.sum("bgnbd_clv").alias("total_clv"),
         F.avg("prob_alive").alias("avg_prob_alive"),
     )
+
+
+def portfolio_totals() -> list[Column]:
+    """The number of customers, and the sums of both their values."""
+    sums = F.sum("simple_clv_npv").alias("simple_total"), F.sum("bgnbd_clv").alias("total_clv")
+    return [F.count("*").alias("customers"), *sums]
+
+
+def segment_scorecard(totals: DataFrame) -> DataFrame:
+    """Size, value and chance of being active for all four segments, from ``segment_totals``."""
     all_four = complete(totals, "strategic_segment", SEGMENTS, zero=["customers", "total_clv"])
     return all_four.select(
         "strategic_segment",
@@ -119,11 +124,8 @@ def segment_scorecard(segmented: DataFrame) -> DataFrame:
     ).orderBy("segment_order")
 
 
-def segment_distribution(segmented: DataFrame) -> DataFrame:
-    """Each occupied segment's share of customers and of model value, largest segment first."""
-    totals = segmented.groupBy("strategic_segment").agg(
-        F.count("*").alias("customers"), F.sum("bgnbd_clv").alias("total_clv")
-    )
+def segment_distribution(totals: DataFrame) -> DataFrame:
+    """Each occupied segment's share of customers and of model value, from ``segment_totals``."""
     largest_first = Window.orderBy(F.desc("customers"), "strategic_segment")
     return totals.select(
         "strategic_segment",
@@ -164,11 +166,11 @@ def campaign_list(segmented: DataFrame, playbook: DataFrame) -> DataFrame:
     )
 
 
-def model_comparison(valued: DataFrame) -> DataFrame:
-    """One row: both portfolio totals, and their gap as a share of the historical one."""
-    simple_total, model_total = total("simple_clv_npv"), total("bgnbd_clv")
-    return valued.agg(
-        F.count("*").alias("customers"),
+def model_comparison(totals: DataFrame) -> DataFrame:
+    """One row: both ``portfolio_totals``, and their gap as a share of the historical one."""
+    simple_total, model_total = total("simple_total"), total("total_clv")
+    return totals.agg(
+        total("customers").alias("customers"),
         simple_total.alias("simple_total"),
         model_total.alias("model_total"),
         (simple_total - model_total).alias("difference"),

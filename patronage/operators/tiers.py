@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import as_sql, constant_array, double, ordinal
-from patronage.operators.quantiles import approximate_quantiles, exact_quantiles
+from patronage.operators.quantiles import QuantileMethod, approximate_quantiles, exact_quantiles
 
 # The tiers' labels in ascending order, and the quantile levels between them.
 TIERS = ("Low Value", "Mid Value", "High Value", "Top Value")
@@ -19,10 +19,12 @@ def tier_of(value: str, edges: Sequence[float | None]) -> Column:
     return F.get(constant_array(TIERS, "string"), F.expr(edges_below))
 
 
-def with_tier(stored: DataFrame, value: str, name: str = "clv_segment") -> DataFrame:
-    """Add the tier of ``value`` by its exact quartiles."""
-    edges = exact_quantiles(stored, {value: QUARTILES})[value]
-    return stored.withColumn(name, tier_of(value, edges))
+def with_tier(
+    stored: DataFrame, value: str, quantiles: QuantileMethod = exact_quantiles
+) -> DataFrame:
+    """Add ``clv_segment``, the tier of ``value`` by its quartiles."""
+    edges = quantiles(stored, {value: QUARTILES})[value]
+    return stored.withColumn("clv_segment", tier_of(value, edges))
 
 
 def with_approximate_tier(stored: DataFrame, value: str) -> DataFrame:

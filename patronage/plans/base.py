@@ -2,36 +2,63 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from patronage.operators.cleaning import clean_lines
+from patronage.operators.cleaning import clean_lines, is_clean
 from patronage.operators.historical import SIMPLE_VALUES, with_simple_clv
-from patronage.operators.periods import Periods, find_periods
+from patronage.operators.periods import Periods
 from patronage.operators.scoring import MODEL_VALUES, with_model_clv
 from patronage.operators.segments import MEDIANS, standard_playbook, with_segment
 from patronage.operators.summary import HOLDOUT_COLUMNS, customer_summary, summary_with_holdout
 from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, Settings
-from patronage.sources.readers import has_table, read_invoice_lines, read_table
+from patronage.sources.output import Output
+from patronage.sources.readers import locate_invoice_lines, read_invoice_lines, read_table
 
 
 class CustomerBase:
-    """Raw invoice ``lines`` under some ``settings``, and the customers that follow from them."""
+    """Raw invoice ``lines`` under some ``settings``, and the customers that follow from them.
 
-    def __init__(self, lines: DataFrame, settings: Settings = DEFAULTS) -> None:
-        self.lines = lines
-        self.clean = clean_lines(lines)
+    Lines that need parsing, such as those of CSV files, are stored on first use, so that later
+    passes neither parse them again nor wait for the few tasks that whole files allow.
+    """
+
+    def __init__(
+        self, lines: DataFrame, settings: Settings = DEFAULTS, needs_parsing: bool = False
+    ) -> None:
+        self._lines, self._needs_parsing = lines, needs_parsing
         self.settings = settings
 
     @classmethod
     def read(cls, spark: SparkSession, source: str, settings: Settings) -> "CustomerBase":
         """The base behind a source's invoice lines."""
-        return cls(read_invoice_lines(spark, source, settings), settings)
+        _, source_format = locate_invoice_lines(spark, source, settings.source_format)
+        return cls(read_invoice_lines(spark, source, settings), settings, "csv" in source_format)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """All lines, clean or not."""
+        if self._needs_parsing:
+            return Output(self._lines.sparkSession).write_table("parsed_lines", self._lines)
+        return self._lines
 
     @cached_property
+    def clean(self) -> DataFrame:
+        """The clean lines with their revenue."""
+        return clean_lines(self.lines)
+
+    @cached_property
+    def extent(self) -> Row:
+        """The number of ``raw_lines``, and the ``start`` and ``end`` of the clean ones."""
+        time = F.when(is_clean(), F.col("invoice_date"))
+        figures = self.lines.agg(F.count("*"), F.min(time), F.max(time))
+        return figures.toDF("raw_lines", "start", "end").first()
+
+    @property
     def periods(self) -> Periods:
         """The training and holdout periods, found on first use."""
-        return find_periods(self.clean, self.settings.train_fraction)
+        return Periods.spanning(self.extent.start, self.extent.end, self.settings.train_fraction)
 
     def summary(self) -> DataFrame:
         """The customer summary as of the split."""
@@ -60,8 +87,9 @@ class CustomerBase:
         return with_segment(self.stored(*columns, *MEDIANS))
 
 
-def read_playbook(spark: SparkSession, source: str) -> DataFrame:
-    """The source's ``segment_playbook``, or the standard one if it has none."""
-    if has_table(spark, source, "segment_playbook"):
-        return read_table(spark, source, "segment_playbook")
-    return standard_playbook(spark)
+def read_playbook(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A data folder's ``segment_playbook``. Bare invoice lines get the standard one."""
+    is_bare = locate_invoice_lines(spark, source, settings.source_format)[0] == source
+    if is_bare or settings.standard_playbook:
+        return standard_playbook(spark)
+    return read_table(spark, source, "segment_playbook")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import campaigns, segments
+from patronage.operators import campaigns, segments, suggestions
 from patronage.plans.base import CustomerBase, read_playbook
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.readers import read_table
@@ -11,7 +11,7 @@ from patronage.sources.readers import read_table
 def campaign_list(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every customer with their segment's action, strategy and budget priority."""
     segmented = CustomerBase.read(spark, source, settings).segmented("customer_id", "prob_alive")
-    return segments.campaign_list(segmented, read_playbook(spark, source))
+    return segments.campaign_list(segmented, read_playbook(spark, source, settings))
 
 
 def win_back_list(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -22,11 +22,20 @@ def win_back_list(spark: SparkSession, source: str, settings: Settings = DEFAULT
 
 
 def retention_budget(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The most that is worth spending to keep each segment, in all and per customer."""
+    """The most that is worth spending on each segment to keep it, and to win it back."""
     base = CustomerBase.read(spark, source, settings)
     return campaigns.retention_budget(base.segmented("prob_alive", "clv_if_alive"))
 
 
+def rising_star_suggestions(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For every Rising Star, the five new articles that go best with what they have bought."""
+    base = CustomerBase.read(spark, source, settings)
+    stars = base.segmented("customer_id").where(f"strategic_segment = '{segments.RISING_STARS}'")
+    return suggestions.suggest_articles(stars, base.clean.where(base.periods.in_training()))
+
+
 def lapse_deadlines(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many days are left to reach each active repeat buyer before they have probably gone."""
     scored = CustomerBase.read(spark, source, settings).customers(

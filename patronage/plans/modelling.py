@@ -9,17 +9,22 @@ from patronage.operators.portfolio import with_home_country
 from patronage.plans.base import CustomerBase
 from patronage.runtime import materialise, small_table
 from patronage.settings import DEFAULTS, Settings
+from patronage.sources.model_files import save_model
+from patronage.sources.output import Output
 
 SPEND_FIT = "p double, q double, v double, objective double, population_mean double"
 
 
-def fit_bgnbd(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fit_bgnbd(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """The BG/NBD purchase and dropout model that fits the whole base best.
 
-    To score with it, pass the row's first four values to ``PurchaseModel``.
+    It is stored in the output folder. With a spend model beside it, that folder serves as --models.
     """
     summary = CustomerBase.read(spark, source, settings).summary()
     fit = fit_purchase_model(summary, settings.penalizer)
+    save_model(spark, Output(spark, output).folder, fit.model)
     return small_table(
         spark,
         [(*fit.model, fit.objective, fit.customers, fit.iterations)],
@@ -27,13 +32,16 @@ def fit_bgnbd(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -
     )
 
 
-def fit_gamma_gamma(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fit_gamma_gamma(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """The Gamma-Gamma spend model that fits the repeat buyers best.
 
-    To score with it, pass the row's first three values to ``SpendModel``.
+    It is stored in the output folder. With a purchase model there, that folder serves as --models.
     """
     summary = CustomerBase.read(spark, source, settings).summary()
     model, objective, buyers, _, iterations = fit_spend_model(summary, settings.penalizer)
+    save_model(spark, Output(spark, output).folder, model)
     return small_table(
         spark,
         [(*model, objective, model.population_mean, model.q > 1, buyers, iterations)],
@@ -42,12 +50,13 @@ def fit_gamma_gamma(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 
 def fit_gamma_gamma_scaled(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """The spend model fitted free of the currency unit and with q at least 1."""
     summary = CustomerBase.read(spark, source, settings).summary()
     fit = fit_spend_model(summary, settings.penalizer, scaled=True)
     model, objective, buyers, mean_monetary, iterations = fit
+    save_model(spark, Output(spark, output).folder, model)
     return small_table(
         spark,
         [(*model, objective, model.population_mean, mean_monetary, buyers, iterations)],

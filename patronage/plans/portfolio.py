@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators import history, portfolio
 from patronage.operators.segments import with_both_values
+from patronage.operators.totals import order_values
 from patronage.plans.base import CustomerBase
+from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.readers import read_table
 
@@ -36,6 +38,19 @@ def clv_by_country_and_cohort(
     return portfolio.value_by_country_and_cohort(portfolio.with_home_country(segmented, base.clean))
 
 
+def acquisition_payback(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What may be spent to acquire a customer in each market, for every payback time in months."""
+    base = CustomerBase.read(spark, source, settings)
+    customers = base.customers(
+        "customer_id", "first_purchase", "frequency", "t_days", "prob_alive", "predicted_avg_value"
+    )
+    stored = materialise(portfolio.with_home_country(customers, base.clean))
+    orders = order_values(base.clean.where(base.periods.in_training()))
+    return portfolio.acquisition_payback(stored, orders, settings.models.purchase, settings.terms)
+
+
 def value_concentration(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -13,20 +13,22 @@ HOLDOUT_PAIR = ("actual_future_purchases", "predicted_purchases")
 def segment_scorecard(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Size, value and chance of being active for each of the four strategic segments."""
     base = CustomerBase.read(spark, source, settings)
-    return segments.segment_scorecard(base.segmented("prob_alive"))
+    return segments.segment_scorecard(segments.segment_totals(base.segmented("prob_alive")))
 
 
 def segment_distribution(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each segment's share of customers and of model value, largest segment first."""
-    return segments.segment_distribution(CustomerBase.read(spark, source, settings).segmented())
+    base = CustomerBase.read(spark, source, settings)
+    return segments.segment_distribution(segments.segment_totals(base.segmented("prob_alive")))
 
 
 def model_comparison(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far the historical formula overestimates the portfolio, compared with the model."""
     base = CustomerBase.read(spark, source, settings)
-    return segments.model_comparison(base.customers(*segments.MEDIANS))
+    totals = base.customers(*segments.MEDIANS).agg(*segments.portfolio_totals())
+    return segments.model_comparison(totals)
 
 
 def approx_strategic_segments(

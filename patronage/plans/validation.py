@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.functions.basics import without_noise
 from patronage.operators import validation
 from patronage.operators.ranking import correlations
 from patronage.operators.segments import MEDIANS
@@ -13,6 +12,9 @@ from patronage.sources.readers import read_table
 
 SPEND_FIGURES = ("frequency", "monetary")
 
+# Sums that are equal on paper can differ by this fraction, depending on the order of their terms.
+SUMMATION_NOISE = 1e-13
+
 
 def validation_metrics(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
@@ -69,8 +71,8 @@ def spend_independence_check(
 ) -> DataFrame:
     """The correlation of frequency and order value, which the spend model assumes to be 0."""
     customers = CustomerBase.read(spark, source, settings).stored("customer_id", *SPEND_FIGURES)
-    buyers = repeat_buyers(customers).withColumn("monetary", without_noise("monetary"))
-    return correlations(buyers, *SPEND_FIGURES).withColumnRenamed("customers", "repeat_buyers")
+    found = correlations(repeat_buyers(customers), *SPEND_FIGURES, tolerance=SUMMATION_NOISE)
+    return found.withColumnRenamed("customers", "repeat_buyers")
 
 
 def spend_validation(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

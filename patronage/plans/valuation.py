@@ -116,13 +116,17 @@ def model_tier_summary(
 
 
 def customer_clv_intervals(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    coverage: float = intervals.COVERAGE,
+    draws: int = intervals.DRAWS,
 ) -> DataFrame:
-    """The range in which each customer's real discounted value will lie, nine times in ten."""
+    """The range in which each customer's real discounted value is likely to lie."""
     valued = CustomerBase.read(spark, source, settings).stored(
         "customer_id", "frequency", "t_days", "monetary", "prob_alive", "bgnbd_clv"
     )
-    return intervals.value_intervals(valued, settings.models, settings.terms)
+    return intervals.value_intervals(valued, settings.models, settings.terms, coverage, draws)
 
 
 def _keyed(spark: SparkSession, source: str, table_and_key: str) -> DataFrame:

@@ -126,6 +126,7 @@ class Settings:
         source_format: Set when the source is the invoice lines themselves and its name does not
             tell their format: 'parquet', 'csv', 'flat_csv', 'orc' or 'table'.
         mapping: How the source's columns yield invoice lines, where their names differ.
+        standard_playbook: Use the built-in actions per segment instead of the data folder's.
     """
 
     terms: Terms = STANDARD_TERMS
@@ -136,6 +137,7 @@ class Settings:
     scaled_spend: bool = False
     source_format: str | None = None
     mapping: ColumnMapping | None = None
+    standard_playbook: bool = False
 
     def __post_init__(self) -> None:
         if not (0 < self.train_fraction <= 1 and self.forecast_days >= 0 and self.penalizer >= 0):

@@ -3,18 +3,30 @@
 from pyspark.sql import SparkSession
 
 from patronage.errors import InputError
-from patronage.settings import PARAMETER_NAMES, Models
+from patronage.settings import PARAMETER_NAMES, Models, PurchaseModel, SpendModel
 from patronage.sources import storage
 
+# Where a model that was fitted alone is kept within its folder.
+MODEL_FILES = {PurchaseModel: "purchase_model.json", SpendModel: "spend_model.json"}
+
 
 def save_models(spark: SparkSession, path: str, models: Models, **details: object) -> None:
     """Store the seven parameters, with any ``details`` of where they came from."""
     storage.write_note(spark, path, {**details, "parameters": models.parameters()})
 
 
+def save_model(spark: SparkSession, folder: str, model: PurchaseModel | SpendModel) -> None:
+    """Store one model in a folder, where the other one can join it."""
+    path = f"{folder}/{MODEL_FILES[type(model)]}"
+    storage.write_note(spark, path, {"parameters": model._asdict()})
+
+
 def load_models(spark: SparkSession, path: str) -> Models:
-    """The models that ``save_models`` stored."""
-    parameters = storage.read_note(spark, path).get("parameters", {})
+    """The models in a file of ``save_models``, or in a folder that ``save_model`` gave both to."""
+    is_folder = storage.exists(spark, path) and storage.is_folder(spark, path)
+    parameters = {}
+    for file in [f"{path}/{name}" for name in MODEL_FILES.values()] if is_folder else [path]:
+        parameters |= storage.read_note(spark, file).get("parameters", {})
     models = Models.of(*map(parameters.get, PARAMETER_NAMES))
     if not models.are_valid():
         raise InputError(f"{path} does not hold positive parameters {', '.join(PARAMETER_NAMES)}")

@@ -6,7 +6,7 @@ pointed straight at them.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,6 +79,14 @@ def read_as_stored(spark: SparkSession, source: str, name: str) -> DataFrame:
     return _open(spark, *locate_table(spark, source, name))
 
 
+def read_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The named columns of a Parquet table that some job has stored."""
+    found = _open(spark, path, "parquet")
+    if missing := [name for name in names if name not in found.columns]:
+        raise InputError(f"{path} lacks the columns {', '.join(missing)}")
+    return found.select(*names)
+
+
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
     """One Parquet table of a data folder as a stream of its files."""
     path, file_format = locate_table(spark, source, name)

@@ -1,6 +1,8 @@
 """Markers and small notes on whatever file system Spark writes to. Nothing here deletes."""
 
+import hashlib
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -48,14 +50,35 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file; empty if it is missing or its writer stopped halfway."""
-    file_system, target = _locate(spark, path)
-    if not file_system.exists(target):
-        return {}
-    stream = file_system.open(target)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(_content(spark, path)) if exists(spark, path) else {}
     except json.JSONDecodeError:
         return {}
+
+
+def digest(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of small files by their content, and of Spark's tables by the names of their parts.
+
+    Spark names the parts after the job that wrote them, so rewriting a table changes the digest.
+    """
+    found = hashlib.sha256()
+    for path in filter(lambda path: exists(spark, path), paths):
+        if is_folder(spark, path):
+            file_system, target = _locate(spark, path)
+            listing = file_system.listStatus(target)
+            parts = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(listing)
+            spark._jvm.java.util.Arrays.sort(parts)
+            found.update(spark._jvm.java.util.Arrays.toString(parts).encode())
+        else:
+            found.update(_content(spark, path))
+    return found.hexdigest()
+
+
+def _content(spark: SparkSession, path: str) -> bytes:
+    file_system, target = _locate(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

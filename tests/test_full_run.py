@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.errors import InputError
 from patronage.jobs import stages
 from patronage.jobs.full_run import full_valuation_run, resume_valuation_run
 from patronage.jobs.progress import ValuationRun
@@ -14,6 +15,7 @@ from patronage.jobs.single_stage import (
     publish_report_tables,
     segment_customers_job,
 )
+from patronage.plans.marketing import campaign_list
 from patronage.settings import DEFAULTS, Settings, Terms
 from patronage.sources.model_files import load_models
 from patronage.sources.output import Output
@@ -108,3 +110,22 @@ def test_only_finished_stages_of_the_same_input_and_settings_are_kept(spark, awk
 
     write_table(source, "invoice_lines", [line("9", "late", 3)], part=1)
     assert start() == ["preparation", "simple_value"]
+
+
+def test_results_that_another_job_overwrote_or_that_are_missing_are_made_again(
+    spark, awkward, uniform, finished, predictions
+):
+    first = predictions.toArrow()
+    segment_customers_job(spark, uniform, output=finished.folder)
+    assert_same_rows(full_valuation_run(spark, awkward, output=finished.folder), first)
+    Path(finished.path("executive_summary.txt")).unlink()
+    assert ValuationRun(awkward, DEFAULTS, finished).advance("segments") == ("segments",)
+
+
+def test_data_folder_needs_a_playbook_unless_the_standard_one_is_chosen(spark, tmp_path):
+    write_table(tmp_path, "invoice_lines", [line("1", "ann", 0), line("2", "ann", 8)])
+    with pytest.raises(InputError, match="has no table segment_playbook"):
+        full_valuation_run(spark, str(tmp_path))
+    chosen = campaign_list(spark, str(tmp_path), Settings(standard_playbook=True))
+    bare = campaign_list(spark, f"{tmp_path}/invoice_lines.parquet")
+    assert chosen.first().next_action == bare.first().next_action == "retain"

@@ -8,8 +8,9 @@ from datetime import date
 import pytest
 
 from patronage.errors import FitError
-from patronage.fitting import estimation, passes
+from patronage.fitting import estimation
 from patronage.jobs.intake import cleaning_audit, ingest_invoice_export, temporal_split
+from patronage.jobs.ledger import CustomerLedger
 from patronage.jobs.refit import refit_with_feed
 from patronage.jobs.requests import check_model_inputs, score_requests_job
 from patronage.jobs.single_stage import prepare_customer_data
@@ -18,13 +19,15 @@ from patronage.jobs.upkeep import (
     refresh_clv_predictions,
     upsert_customer_summary,
 )
+from patronage.plans.base import CustomerBase
 from patronage.settings import Settings, Terms
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
 from tests import by_hand
 from tests.comparison import assert_same_rows, stated
 from tests.outages import outage_before_writing
-from tests.shop import EXPORT_TEXTS, write_table
+from tests.shop import EXPORT_TEXTS, START, awkward_shop, line, write_table
+from tests.work import measured
 
 
 @pytest.fixture
@@ -49,7 +52,7 @@ def test_export_is_loaded_once_and_faults_keep_their_text(spark, source, output)
     write_table(source, "invoice_export", [(100, "later.csv", EXPORT_TEXTS[3])], part=1)
     records = ingest_invoice_export(spark, str(source), output)
     assert_same_rows(records, stated(source, "ingest_invoice_export"))
-    quarantine = spark.read.parquet(f"{output}/export_records/shelf=quarantine")
+    quarantine = BatchTable.open(Output(spark, output), "quarantine").rows()
     assert {row.raw_text for row in quarantine.collect()} == set(EXPORT_TEXTS[8:])
 
 
@@ -79,7 +82,9 @@ def test_faulty_requests_are_set_aside(spark, awkward, output, caplog):
         rejected = score_requests_job(spark, awkward, output=output).where("status <> 'ok'")
     quarantine = spark.read.parquet(f"{output}/rejected")
     assert_same_rows(*(table.select("request_id", "status") for table in (quarantine, rejected)))
-    assert "[2, 3]" in caplog.text
+    assert "2 models have q at most 1" in caplog.text
+    listed = spark.read.parquet(f"{output}/models_without_mean").collect()
+    assert sorted(model.model_id for model in listed) == [2, 3]
 
 
 def test_rebuilding_a_month_replaces_only_that_month(spark, awkward, output):
@@ -94,15 +99,41 @@ def test_upsert_survives_stops_and_repeats_without_the_history(spark, awkward, s
     early = upsert_customer_summary(spark, str(source), output=output, through_batch=1)
     assert {row.last_batch_no for row in early.collect()} == {None, 1}
     write_table(source, "invoice_lines", [])
-    with outage_before_writing("customers/_log/000000003_changes"):
+    with outage_before_writing("customers/_commit", skip=1):
         upsert_customer_summary(spark, str(source), output=output)
     for _ in range(2):
         summary = upsert_customer_summary(spark, str(source), output=output)
         assert_same_rows(summary, stated(awkward, "upsert_customer_summary"))
 
 
+def test_late_file_of_a_merged_batch_adds_just_its_new_lines(spark, source, output):
+    upsert_customer_summary(spark, str(source), output=output)
+    sales = [line("77", "100", 130), line("78", "newest", 131), line(None, "100", 170)]
+    posted = {"batch_no": 1, "posted_at": START}
+    late = [sale | posted | {"line_id": 5000 + number} for number, sale in enumerate(sales)]
+    write_table(source, "invoice_feed", late + awkward_shop()["invoice_feed"][:40], part=1)
+    summary = upsert_customer_summary(spark, str(source), output=output)
+    assert_same_rows(summary, stated(source, "upsert_customer_summary"))
+
+
+def test_small_batch_costs_the_same_after_a_long_history(spark, tmp_path):
+    def sales(count: int):
+        keys = "string(id) AS customer_id", "string(id) AS invoice_no"
+        others = "TIMESTAMP_NTZ '2024-01-01' AS invoice_date", "1D AS quantity", "2D AS unit_price"
+        return CustomerBase(spark.range(count).selectExpr(*keys, *others, "0 AS batch"))
+
+    costs = []
+    for history in (200_000, 1_000_000):
+        ledger = CustomerLedger(Output(spark, f"{tmp_path}/{history}"), sales(history))
+        with measured(spark) as work:
+            ledger.merge(sales(2).clean, [0])
+        assert [row.revenue for row in ledger.last_changed().collect()] == [4.0, 4.0]
+        costs.append(work)
+    assert all(work.rows_read < 150_000 and work.rows_shuffled < 100 for work in costs), costs
+
+
 def test_refresh_survives_a_stop_and_a_repeat(spark, awkward, output):
-    with outage_before_writing("_changes_", skip=1):
+    with outage_before_writing("_commit", skip=1):
         refresh_clv_predictions(spark, awkward, output=output)
     old = BatchTable.open(Output(spark, output), "predictions").current()
     previous = stated(awkward, "refresh_clv_predictions").select(["customer_id", "previous_clv"])
@@ -112,11 +143,14 @@ def test_refresh_survives_a_stop_and_a_repeat(spark, awkward, output):
         assert_same_rows(predictions, stated(awkward, "refresh_clv_predictions"))
 
 
-def test_refresh_can_return_to_earlier_settings(spark, uniform, output):
-    for margin in (0.4, 0.8, 0.4):
-        refreshed = refresh_clv_predictions(spark, uniform, Settings(terms=Terms(margin)), output)
-    frame = refreshed.toPandas()
-    assert frame.previous_clv.tolist() == pytest.approx((2 * frame.bgnbd_clv).tolist())
+def test_refresh_equals_a_rebuild_after_settings_or_history_change(spark, source, output):
+    refresh_clv_predictions(spark, str(source), Settings(terms=Terms(margin=0.8)), output)
+    history = awkward_shop()["invoice_lines"]
+    corrected = [one for one in history if one["customer_id"] != "103"] + [line("5", "found", 9)]
+    for lines in (history, corrected):
+        write_table(source, "invoice_lines", lines)
+        refreshed = refresh_clv_predictions(spark, str(source), output=output)
+        assert_same_rows(refreshed, stated(source, "refresh_clv_predictions"))
 
 
 def test_refit_keeps_the_models_in_use_until_it_converges_and_resumes(
@@ -133,12 +167,15 @@ def test_refit_keeps_the_models_in_use_until_it_converges_and_resumes(
 
     shutil.copy(f"{small}/invoice_feed.parquet", source / "invoice_feed.parquet")
     with monkeypatch.context() as patch, pytest.raises(FitError):
-        patch.setattr(passes, "PILOT_ROWS", 15)
         patch.setattr(estimation, "MAX_PASSES", 2)
         refit_with_feed(spark, str(source), output=output)
     assert in_use() == old
 
-    monkeypatch.setattr(estimation, "pilot_starts", lambda *_: pytest.fail("started from nothing"))
+    def resumed(self, starts, on_step, fit=estimation.Estimation.fit):
+        assert starts, "started from nothing"
+        return fit(self, starts, on_step)
+
+    monkeypatch.setattr(estimation.Estimation, "fit", resumed)
     moves = refit_with_feed(spark, str(source), output=output).toPandas()
     assert in_use()["as_of"] > old["as_of"]
     assert list(in_use()["parameters"].values()) == moves.new_value.tolist()

@@ -124,6 +124,13 @@ def test_rank_correlation_with_ties(tied):
     assert correlations(table, "first", "second").first() == pytest.approx(expected)
 
 
+def test_chains_of_nearly_equal_values_tie_across_sort_ranges(tied):
+    _, table = tied
+    nudged = table.withColumn("second", F.expr("(first + 1) * (1 + hash(customer_id) * 1e-15)"))
+    loose, strict = (correlations(nudged, "first", "second", gap).first() for gap in (1e-6, 1e-16))
+    assert loose.spearman == pytest.approx(1) and strict.spearman < 0.999
+
+
 def test_area_under_roc_counts_ties_as_half(tied):
     frame, table = tied
     label = frame.second > 4

@@ -5,6 +5,8 @@ from datetime import datetime
 import pytest
 
 from patronage.errors import InputError, PatronageError
+from patronage.operators import skew
+from patronage.plans.base import CustomerBase
 from patronage.plans.valuation import mapped_source_clv
 from patronage.runtime import in_chunks, shared_folder, small_table
 from patronage.settings import STANDARD_MODELS, ColumnMapping, Settings
@@ -15,7 +17,7 @@ from patronage.sources.model_files import load_models, save_models
 from patronage.sources.output import Output
 from patronage.sources.readers import read_invoice_lines
 from patronage.sources.schemas import INVOICE_LINES
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.outages import outage_before_writing
 
 HEADER = "InvoiceNo,Quantity,InvoiceDate,UnitPrice,Customer ID\n"
@@ -114,49 +116,65 @@ def test_models_come_back_exactly_and_a_torn_file_is_refused(spark, tmp_path):
         load_models(spark, str(tmp_path / "torn.json"))
 
 
-def test_batch_table_takes_each_batch_once_and_compacts(spark, output, monkeypatch):
-    monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 2)
+@pytest.mark.parametrize("broadcast_rows", [100, 0])
+def test_batch_table_takes_each_batch_once_and_compacts(spark, output, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(batch_table, "PARTS_PER_MERGE", 2)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     table = BatchTable(output, "it's a table", PAIRS, ["key"])
-    for label, rows in [
-        ("one", [("a", 1), (None, 1)]),
-        ("two", [("b", 2), (None, 2)]),
-        ("one", [("b", 9)]),
-        ("three_b", [("a", 3)]),
+    for batch, rows in [
+        (1, [("a", 1), (None, 1)]),
+        (2, [("b", 2), (None, 2)]),
+        (1, [("b", 9)]),
+        (5, [("a", 3), (None, 3)]),
     ]:
-        table.upsert(label, small_table(spark, rows, PAIRS))
-    reopened = BatchTable(output, "it's a table", PAIRS, ["key"])
-    assert reopened.labels() == ["one", "two", "three_b"]
-    assert_same_rows(reopened.current(), small_table(spark, [("a", 3), ("b", 2), (None, 2)], PAIRS))
-
-
-def test_appended_rows_all_survive_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(batch_table, "BATCHES_PER_SNAPSHOT", 2)
+        table.upsert(batch, small_table(spark, rows, PAIRS))
+    reopened = BatchTable.open(Output(spark.newSession(), output.folder), "it's a table")
+    assert reopened.next_batch == 6
+    assert_same_rows(reopened.current(), small_table(spark, [("a", 3), ("b", 2), (None, 3)], PAIRS))
+    assert not [known for known in spark.catalog.listTables() if not known.isTemporary]
+
+
+def test_compaction_keeps_all_rows_writes_about_linearly_and_spares_the_history(
+    spark, output, monkeypatch
+):
+    monkeypatch.setattr(batch_table, "PARTS_PER_MERGE", 5)
+    table = BatchTable(output, "numbers", "id bigint")
+    table.append(0, spark.range(-10_000, 0))
+    for batch in range(30):
+        table.append(batch + 1, spark.range(10 * batch, 10 * batch + 10, numPartitions=1))
+    assert sorted(row.id for row in table.rows().collect()) == list(range(-10_000, 300))
+    assert table.last_rows().count() == 10
+    on_disk = spark.read.parquet(output.path("numbers"), recursiveFileLookup=True)
+    assert on_disk.where("id < 0").count() == 10_000
+    assert on_disk.where("id >= 0").count() < 3 * 300
+    assert len({file.rpartition("/")[0] for file in table.rows().inputFiles()}) < 10
+
+
+@pytest.mark.parametrize("listed_slots", [10, 0])
+def test_look_up_gives_the_latest_rows_of_just_those_keys(spark, output, monkeypatch, listed_slots):
+    monkeypatch.setattr(batch_table, "MAX_LISTED_SLOTS", listed_slots)
     table = BatchTable(output, "pairs", PAIRS, ["key"])
-    for batch in range(4):
-        table.append(batch, small_table(spark, [("a", batch)], PAIRS))
-    assert sorted(row.value for row in table.rows().collect()) == [0, 1, 2, 3]
-    assert table.rows(0).collect() == [("a", 0)]
+    for batch, keys in enumerate([["a", "b", "c", None], ["a", "c"]]):
+        table.upsert(batch, small_table(spark, [(key, batch) for key in keys], PAIRS))
+    wanted = small_table(spark, zip(["a", "a", "z", None]), "key string")
+    assert_same_rows(table.current(near=wanted), small_table(spark, [("a", 1), (None, 0)], PAIRS))
 
 
-def test_batch_that_was_written_but_not_committed_is_never_seen(spark, output):
-    with outage_before_writing("changes_one"):
-        BatchTable(output, "pairs", PAIRS).append("one", small_table(spark, [("a", 1)], PAIRS))
+def test_batch_that_was_written_but_not_committed_is_never_seen(spark, output, tmp_path):
+    with outage_before_writing("_commit"):
+        BatchTable(output, "pairs", PAIRS).append(0, small_table(spark, [("a", 1)], PAIRS))
     table = BatchTable(output, "pairs", PAIRS)
     assert table.rows().collect() == []
-    table.append("one", small_table(spark, [("a", 2)], PAIRS))
-    assert table.rows().collect() == [("a", 2)]
-
-
-def test_batch_table_is_found_again_by_a_session_with_another_catalog_and_width(spark, output):
-    first_rows = small_table(spark, [("a", 1), ("b", 1)], PAIRS)
-    BatchTable(output, "pairs", PAIRS, ["key"]).upsert("one", first_rows)
-    for known in spark.sql("SHOW TABLES LIKE 'patronage_*'").collect():
-        spark.sql(f"DROP TABLE {known.tableName}")
-    other = spark.newSession()
-    other.conf.set("spark.sql.shuffle.partitions", "3")
-    table = BatchTable(Output(other, output.folder), "pairs", PAIRS, ["key"])
-    table.upsert("two", small_table(other, [("b", 2)], PAIRS))
-    assert sorted(table.current().collect()) == [("a", 1), ("b", 2)]
+    table.append(0, small_table(spark, [("a", 2)], PAIRS))
+    # This note is torn on purpose, for the test.
+    (tmp_path / "pairs" / "_commit_0.json").write_text('{"commit": 2, "ba')
+    assert BatchTable.open(output, "pairs").rows().collect() == [("a", 2)]
+
+
+def test_csv_lines_are_parsed_only_once(spark, lines, output):
+    output.write_csv("invoice_lines.csv", lines)
+    summary = CustomerBase.read(spark, output.folder, Settings()).summary()
+    assert "FileScan parquet" in plan_of(summary) and "FileScan csv" not in plan_of(summary)
 
 
 def test_long_table_of_settings_comes_in_chunks(spark):
