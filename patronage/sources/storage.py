@@ -63,14 +63,8 @@ def digest(spark: SparkSession, paths: Iterable[str]) -> str:
     """
     found = hashlib.sha256()
     for path in filter(lambda path: exists(spark, path), paths):
-        if is_folder(spark, path):
-            file_system, target = _locate(spark, path)
-            listing = file_system.listStatus(target)
-            parts = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(listing)
-            spark._jvm.java.util.Arrays.sort(parts)
-            found.update(spark._jvm.java.util.Arrays.toString(parts).encode())
-        else:
-            found.update(_content(spark, path))
+        is_table = is_folder(spark, path)
+        found.update(repr(list_names(spark, path) if is_table else _content(spark, path)).encode())
     return found.hexdigest()
 
 
