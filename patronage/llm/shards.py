@@ -14,7 +14,7 @@ from patronage.llm.kernels.tallies import ANSWER, TALLY, answer, tally
 
 SHARD_BYTES = 4 << 20
 SMALLEST_SHARD_BYTES = 256 << 10
-SHARDS_PER_TASK = 8
+MAX_BYTES_PER_TASK = 1 << 30
 
 
 class Shards:
@@ -22,13 +22,17 @@ class Shards:
 
     Rows are dealt by a hash of id and text, so copies and hot sources spread evenly. The texts are
     shuffled once, however many steps of one query visit them.
+
+    A counting bucket may hear from every shard. Shards therefore grow with the square root of a
+    very large corpus, to 28 MB at 100 TB, which keeps their number below the words in each.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
         size = total_bytes(docs)
+        shard_bytes = max(shard_bytes, math.isqrt(8 * size))
         width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(math.ceil(size / shard_bytes), min(width, size // SMALLEST_SHARD_BYTES), 1)
-        self._tasks = max(width, self.count // SHARDS_PER_TASK)
+        self._tasks = max(width, size // MAX_BYTES_PER_TASK)
         rows = docs.select(
             F.col("doc_id").cast("long"), row_key().alias("key"), text_bytes().alias("text")
         )
