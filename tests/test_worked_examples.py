@@ -187,6 +187,11 @@ def test_spend_validation_compares_the_model_with_past_means(rows_of):
     assert found[1][-2:] == pytest.approx((modelled - 50, 80 - 50))
 
 
+def test_silence_grid_counts_whole_months_and_caps_the_frequency(rows_of):
+    found = [(*row[:3], row.avg_actual_purchases) for row in rows_of("frequency_silence_grid")]
+    assert found == [(1, 0, 1, 1), (1, 2, 1, 0), (5, 2, 1, 0), (7, 0, 1, 2)]
+
+
 def test_payback_follows_each_customers_own_months(rows_of):
     found = {row.month_no: row for row in rows_of("acquisition_payback")}
     assert [found[month].realised_revenue for month in range(1, 6)] == [1000, 380, 300, 100, 0]
