@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from patronage.functions.basics import is_one_of
 from patronage.kernels.objective import Problems
 
+# More rows of sums than this are added up in a shuffle before they are fetched.
+MAX_PARTIAL_SUMS = 10_000
+
 
 def memberships(rows: DataFrame) -> DataFrame:
     """A row for each ``fit`` that a row counts in, with its ``weight`` there."""
@@ -37,12 +40,13 @@ def sum_terms(
     """
     size = parameters.shape[1]
     width = 2 + size + size * (size + 1) // 2
-    totals = F.expr(f"array({', '.join(f'sum(sums[{at}])' for at in range(width))})")
     task = partial(problems.sum_partition, fits, parameters)
-    sums = (
-        rows.where(is_one_of("fit", fits) | (F.size("weights") > 1))
-        .mapInArrow(task, "place long, sums array<double>")
-        .groupBy("place")
-        .agg(totals)
-    )
-    return np.array([found for _, found in sorted(sums.collect())])
+    wanted = rows.where(is_one_of("fit", fits) | (F.size("weights") > 1))
+    sums = wanted.mapInArrow(task, "place long, sums array<double>")
+    if rows.rdd.getNumPartitions() * len(fits) > MAX_PARTIAL_SUMS:
+        totals = f"array({', '.join(f'sum(sums[{at}])' for at in range(width))})"
+        sums = sums.groupBy("place").agg(F.expr(totals))
+    found = np.zeros((len(fits), width))
+    for place, part in sums.collect():
+        found[place] += part
+    return found

@@ -74,8 +74,10 @@ def test_scaled_spend_fit_stops_at_its_bound(spark, customers):
     assert_is_minimum(lambda free: objective([free[0], 1.0, free[1]]), [model.p, model.v])
 
 
-def test_fit_does_not_depend_on_the_partitioning(summary):
-    whole, divided = fit_models(summary), fit_models(summary.repartition(13))
+def test_fit_does_not_depend_on_the_partitioning(summary, monkeypatch):
+    whole = fit_models(summary)
+    monkeypatch.setattr(passes, "MAX_PARTIAL_SUMS", 0)
+    divided = fit_models(summary.repartition(13))
     assert divided.models.parameters() == pytest.approx(whole.models.parameters(), rel=1e-6)
 
 
