@@ -22,15 +22,22 @@ def results(request, spark, folder):
     """The selected queries' results. They run side by side, as each alone leaves cores idle."""
     selected = {item.name for item in request.session.items}
     names = [name for name in STATED if any(test.endswith(f"-{name}]") for test in selected)]
-    with ThreadPoolExecutor(6) as pool:
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(frame, "checkpoint", lambda df, store=frame.checkpoint: store(_scalable(df)))
         yield {name: pool.submit(_run, spark, name, folder) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
+def _scalable(df):
+    """Inspects the plan of a result, and of every intermediate table on the way to it."""
+    plan = plan_of(df)
+    assert not any(operator in plan for operator in UNSCALABLE), plan
+    return df
+
+
 def _run(spark, name, folder):
-    result = COMMANDS[name](spark, folder)
-    assert not any(operator in plan_of(result) for operator in UNSCALABLE)
-    return result.toArrow()
+    return _scalable(COMMANDS[name](spark, folder)).toArrow()
 
 
 @pytest.mark.parametrize("name", STATED)
