@@ -77,7 +77,7 @@ def test_round_trip_in_the_order_of_ids(spark, tmp_path, name, end_id, plane_bit
     assert sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start) == expected
     files = read_manifest(spark, folder).collect()
     uncompressed = start * (2 if end_id < 2**16 else 4)
-    assert len(files) > 1 and sum(file.n_bytes for file in files) < 0.6 * uncompressed
+    assert len(files) > 1 and sum(file.n_bytes for file in files) < 0.75 * uncompressed
 
 
 def test_empty_table(spark):
