@@ -37,16 +37,21 @@ class Contrast:
 
     def __init__(self, toxic: bytes, ordinary: bytes) -> None:
         self._toxic, self._ordinary = _compressor(toxic).compress, _compressor(ordinary).compress
+        self._unmatched = len(self._toxic(PRIMER + bytes(range(128, 128 + WINDOW)) + PADDING))
 
     def savings(self, text: bytes) -> np.ndarray:
         """For each s, the number of windows that the toxic dictionary shortens by s bytes or more.
 
-        ``text`` must be plain. Entry 0 counts all windows.
+        ``text`` must be plain. Entry 0 counts all windows. A window in which the toxic compressor
+        matches nothing cannot be shorter for it, and is not compressed again.
         """
-        toxic, ordinary = self._toxic, self._ordinary
+        toxic, ordinary, unmatched = self._toxic, self._ordinary, self._unmatched
         windows = (PRIMER + text[at : at + WINDOW] + PADDING for at in range(0, len(text), STRIDE))
-        saved = np.array([len(ordinary(window)) - len(toxic(window)) for window in windows])
-        counts = np.bincount(saved.clip(0, MAX_SAVING), minlength=MAX_SAVING + 1)
+        saved = [
+            len(ordinary(window)) - size if (size := len(toxic(window))) < unmatched else 0
+            for window in windows
+        ]
+        counts = np.bincount(np.clip(saved, 0, MAX_SAVING), minlength=MAX_SAVING + 1)
         return counts[::-1].cumsum()[::-1]
 
 
