@@ -17,7 +17,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     """
     stars = materialise(_downhill(edges).distinct())
     while not _is_settled(stars):
-        stars = materialise(_small_star(_large_star(stars)).distinct())
+        stars = materialise(_small_star(materialise(_large_star(stars))).distinct())
     return stars
 
 
@@ -27,7 +27,8 @@ def _downhill(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    """Stored, as adaptive execution cannot split a join that reads straight from an aggregate."""
+    return materialise(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
