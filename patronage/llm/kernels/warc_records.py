@@ -14,7 +14,9 @@ RECORD = pa.schema(
     | {"payload": "binary", "file": "string", "offset": "int64", "length": "int64"}
 )
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 GZIP = 31
 READ_BYTES = 1 << 16
 
