@@ -2,7 +2,7 @@
 
 Steps hand each other rows of ``RUN``. A row holds either a sorted run for a merge cell, or windows
 that are known to be repeats, on the way back to their shard. A run is a list of pieces with their
-bytes, and the suffix order of the windows in them.
+bytes, and the suffix order of the windows in them, all compressed.
 """
 
 import itertools
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from zstandard import compress, decompress
 
 from patronage.llm.kernels.anchors import Anchors
 from patronage.llm.kernels.arrays import (
@@ -103,9 +104,9 @@ class Windows:
         extents = list(map(slice, at.tolist(), (at + counts + self.length - 1).tolist()))
         for cell, part in slices_by_key(cells[by_cell]):
             order = np.argsort(ranks[bounds[part.start] : bounds[part.stop]])
-            order = order.astype(np.min_scalar_type(len(order)))
+            order = _packed(order.astype(np.min_scalar_type(len(order))))
             text = b"".join(map(self.text.__getitem__, extents[part]))
-            yield cell, text, pieces[part].tobytes(), order.tobytes(), None
+            yield cell, compress(text, 1), _packed(pieces[part]), order, None
 
     def _places(self, windows: np.ndarray) -> np.ndarray:
         piece = self.piece[windows]
@@ -152,8 +153,8 @@ def merge_cell(rows: pa.Table, length: int, following: Level | None) -> pa.Table
     settled, rows = rows.filter(rows["text"].is_null()), rows.filter(rows["text"].is_valid())
     if not len(rows):
         return settled.cast(RUN)
-    by_run = [np.frombuffer(pieces, PIECE) for pieces in rows["pieces"].to_pylist()]
-    text, pieces = b"".join(rows["text"].to_pylist()), joined(rows["pieces"], PIECE)
+    by_run = [_unpacked(pieces, PIECE) for pieces in rows["pieces"].to_pylist()]
+    text, pieces = b"".join(map(decompress, rows["text"].to_pylist())), np.concatenate(by_run)
     offsets = offsets_of(pieces["count"] + length - 1)
     windows = Windows(text, pieces, offsets[:-1], length)
 
@@ -169,7 +170,7 @@ def merge_cell(rows: pa.Table, length: int, following: Level | None) -> pa.Table
     sorted_runs, base = [], 0
     for run_pieces, order in zip(by_run, rows["order"].to_pylist(), strict=True):
         size = int(run_pieces["count"].sum())
-        run = np.frombuffer(order, np.min_scalar_type(size)).astype(np.int64) + base
+        run = _unpacked(order, np.min_scalar_type(size)).astype(np.int64) + base
         sorted_runs.append(run[company[run] == 2])
         base += size
     ordered = _merge_all(windows, sorted_runs, np.argsort(by_age))
@@ -196,6 +197,16 @@ def cut_shard(docs: pa.Table, rows: pa.Table, length: int) -> pa.Table:
     return pa.table([docs["doc_id"], sizes, spans, kept], schema=CUT)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compress the first bytes of all values, then the second ones, and so on."""
+    return compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes, dtype: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(decompress(packed), np.uint8).reshape(dtype.itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), dtype)
+
+
 def _in_order(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("doc", "ascending"), ("tie", "ascending")])
 
