@@ -2,13 +2,19 @@
 
 import json
 import re
+import string
 from array import array
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from patronage.llm.kernels.arrays import offsets_of
+
 # The steps before the model in a lower-casing BPE with word ends. They treat each word between
-# white space by itself, and turn a run of letters or of punctuation into one piece.
+# white space by itself, and cut it into pieces by this pattern.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_NORMALIZERS = [
     {"type": "NFC"},
@@ -20,51 +26,84 @@ WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Characters that those steps map one by one. A dotted capital I becomes a letter and a mark.
+# Characters that those steps map one by one, and the same pattern for words made of them. A dotted
+# capital I is not among them, as it becomes a letter and a mark.
 LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
-PUNCTUATION = ".,;:!?"
-REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED = 64
+PLAIN = LETTERS + string.digits + string.punctuation
+PLAIN_WORD = re.compile(f"[{re.escape(PLAIN)}]+")
+PLAIN_PIECE = re.compile(f"[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\\s0-9{LETTERS}]+")
+
+# 1 for ASCII letters and 3 for ASCII digits and punctuation, so that a step of 2 ends a piece.
+KINDS = bytes(1 if bytes([n]).isalpha() else 3 * (32 < n < 127) for n in range(256))
+# The first bytes of the combining marks, which compose differently with capitals.
+MARKS = (b"\xcc", b"\xcd")
 
+REMEMBERED_BYTES = 48 << 20
 
-class Encoder(dict):
-    """The library's ids for a text, without special tokens, truncation or padding.
 
-    As a dictionary it holds the packed ids of recent words.
-    """
+class Encoder:
+    """The library's ids for texts, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode() for token in added]
         self._is_wordwise = _is_wordwise(json.loads(definition))
         if self._is_wordwise:
-            normal = map(tokenizer.normalizer.normalize_str, LETTERS + PUNCTUATION)
-            pieces = (tokenizer.pre_tokenizer.pre_tokenize_str(one)[0][0] for one in normal)
-            self._spelling = dict(zip(map(ord, LETTERS + PUNCTUATION), pieces, strict=True))
-            self._plain = re.compile(f"([{LETTERS}]*)([{PUNCTUATION}]*)").fullmatch
+            pieces = (tokenizer.pre_tokenizer.pre_tokenize_str(one)[0][0] for one in PLAIN)
+            self._spelling = dict(zip(map(ord, PLAIN), pieces, strict=True))
             self._tokenize = tokenizer.model.tokenize
+            self._words = self._ids = pa.array([], pa.binary())
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of one whole text."""
-        if self._is_wordwise:
-            return np.frombuffer(b"".join(map(self.__getitem__, text.split())), np.uint32)
-        return np.frombuffer(self._by_library(text), np.uint32)
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = self._plain(word.decode(errors="replace"))
-        if not plain:
-            ids = self._by_library(word)
-        elif plain[1] and (marks := len(plain[2])):
-            ids = self[word[:-marks]] + self[word[-marks:]]
-        else:
-            tokens = self._tokenize(plain[0].translate(self._spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each whole UTF-8 text, packed as unsigned 32-bit numbers."""
+        if not self._is_wordwise:
+            return list(map(self._by_library, texts))
+        words = pc.ascii_split_whitespace(self._with_fewer_forms(texts))
+        numbered = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _with_fewer_forms(self, texts: Sequence[bytes]) -> pa.StringArray:
+        """Texts with the same ids, where possible in lower case and with punctuation set apart."""
+        contents, kinds = [], []
+        for text in texts:
+            is_delicate = any(map(text.__contains__, (*MARKS, *self._added)))
+            contents.append(text if is_delicate else text.lower())
+            kinds.append(bytes(len(text)) if is_delicate else text.translate(KINDS))
+        content, kinds = (np.frombuffer(b"".join(parts), np.uint8) for parts in (contents, kinds))
+        cuts, offsets = np.flatnonzero(np.diff(kinds) == 2) + 1, offsets_of(list(map(len, texts)))
+        offsets = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
+        buffers = map(pa.py_buffer, (offsets, np.insert(content, cuts, ord(" "))))
+        return pa.StringArray.from_buffers(len(texts), *buffers)
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words. Only those that are not remembered are encoded."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(self._words, words).fill_null(-1).to_numpy()] = np.arange(len(self._ids))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new], words = len(self._ids) + np.arange(len(new)), words.take(new)
+        ids = pa.array(map(self._by_word, words.to_numpy(zero_copy_only=False)), pa.binary())
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        return self._ids.take(places[:-1])
+
+    def _by_word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if word.isalpha() and word.islower():
+            return self._by_model(text)
+        if not PLAIN_WORD.fullmatch(text) or any(map(word.__contains__, self._added)):
+            return self._by_library(word)
+        pieces = PLAIN_PIECE.findall(text.lower())
+        return b"".join([self._by_model(piece.translate(self._spelling)) for piece in pieces])
+
+    def _by_model(self, piece: str) -> bytes:
+        return array("I", [token.id for token in self._tokenize(piece)]).tobytes()
 
     def _by_library(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
@@ -72,9 +111,10 @@ class Encoder(dict):
 
 
 def _is_wordwise(definition: dict) -> bool:
-    """Whether the steps are those above, and no added token spans words or hides in a plain one."""
+    """Whether the steps are those above, and added tokens are tags that match as written."""
+    added = definition["added_tokens"]
     return (
         (definition["normalizer"] or {}).get("normalizers") == WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == WORD_SPLITTERS
-        and all(re.fullmatch(r"[<\[]\S*", added["content"]) for added in definition["added_tokens"])
+        and all(re.fullmatch(r"<\S+", one["content"]) and not one["normalized"] for one in added)
     )

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,13 +28,14 @@ from patronage.llm.corpus import (
     text_bytes,
     total_bytes,
 )
-from patronage.llm.kernels.arrays import batches_of, each_row
+from patronage.llm.kernels.arrays import batches_of, each_row, slices_by_key
 from patronage.llm.kernels.files import open_file, write_file
 from patronage.llm.kernels.planes import Layout, TokenFile, write_tokens
 from patronage.llm.kernels.word_encoder import Encoder
 from patronage.runtime import shuffle_partitions
 from patronage.sources import storage
 
+BYTES_AT_ONCE = 4 << 20
 MANIFEST = pa.schema({"name": "string"} | dict.fromkeys(["n_docs", "n_tokens", "n_bytes"], "int64"))
 DOCUMENT = pa.schema({"doc_id": "int64", "start": "int64", "n_tokens": "int64", "ids": "binary"})
 
@@ -62,14 +64,20 @@ def write_token_files(
     layout = Layout(2 if largest < 2**16 else 4, plane_bits, block_ids)
     folder, encoder = new_folder(spark, folder), once_per_worker(spark, Encoder, definition)
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+        end = np.uint32(end_id).tobytes()
+        for batch in batches:
+            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+            for _, part in slices_by_key(sizes // BYTES_AT_ONCE):
+                doc_ids, texts = (column[part].to_pylist() for column in batch.columns)
+                for doc_id, ids in zip(doc_ids, encoder().encode(texts), strict=True):
+                    yield doc_id, np.frombuffer(ids + end, np.uint32)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(rows := each_row(batches), None)) is None:
+        if (first := next(documents := encoded(batches), None)) is None:
             return
-        name, encode = f"part-{TaskContext.get().partitionId():08d}.tokens", encoder().encode
-        documents = (
-            (row["doc_id"], np.append(encode(row["text"]), np.uint32(end_id)))
-            for row in itertools.chain([first], rows)
-        )
+        name = f"part-{TaskContext.get().partitionId():08d}.tokens"
+        documents = itertools.chain([first], documents)
         sizes = write_file(f"{folder}/{name}", lambda out: write_tokens(out, documents, layout))
         yield from batches_of([(name, *sizes)], MANIFEST, 1)
 

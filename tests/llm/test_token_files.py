@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from patronage.llm.kernels import word_encoder
 from patronage.llm.kernels.planes import Layout, TokenFile, write_tokens
 from patronage.llm.kernels.word_encoder import LETTERS, Encoder
 from patronage.llm.token_files import read_manifest, read_token_files, write_token_files
@@ -30,9 +31,18 @@ def encoders(name: str) -> tuple[Encoder, Tokenizer]:
 )
 def test_remembering_words_changes_no_id(parts):
     encoder, library = encoders("word_bpe_49k.json")
-    for text in ("".join(parts), " ".join(parts), LETTERS):
+    texts = ["".join(parts), "", " ".join(parts), LETTERS, *parts[:5]]
+    for text, ids in zip(texts, encoder.encode([text.encode() for text in texts]), strict=True):
         expected = library.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text.encode()).tolist() == expected
+        assert np.frombuffer(ids, np.uint32).tolist() == expected
+
+
+def test_forgetting_words_changes_no_id(monkeypatch):
+    encoder, _ = encoders("word_bpe_49k.json")
+    texts = [prose(seed, 200).encode() for seed in range(4)]
+    expected = encoder.encode(texts)
+    monkeypatch.setattr(word_encoder, "REMEMBERED_BYTES", 0)
+    assert [encoder.encode([text])[0] for text in texts] == expected
 
 
 @settings(deadline=None)
