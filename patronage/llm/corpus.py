@@ -11,6 +11,7 @@ from patronage.runtime import shared_folder
 from patronage.sources import storage
 
 LAST_ID = 2**63 - 1
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,6 +32,15 @@ def total_bytes(df: DataFrame, name: str = "text") -> int:
     return df.agg(F.sum(F.length(text_bytes(name)) + 64)).first()[0] or 0
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has chosen a size itself.
+
+    Spark's default suits narrow rows. Both sides hold on to the memory of their largest batch.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(8 << 20))
+
+
 def new_folder(spark: SparkSession, folder: str | None = None) -> str:
     """The caller's folder, which must hold nothing yet, or else a new one in the shared folder."""
     if folder and storage.list_names(spark, folder):

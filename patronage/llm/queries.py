@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from patronage.errors import SettingsError
 from patronage.llm.capture_index import index_archives
 from patronage.llm.chat import chat_windows, loss_texts, parse_turns
+from patronage.llm.corpus import use_small_batches
 from patronage.llm.decontamination import with_contamination
 from patronage.llm.jaccard_join import similar_groups
 from patronage.llm.mixing import Mixture, Recipe
@@ -42,7 +43,7 @@ TRAINING_MIX = Recipe(
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document repeats earlier text, with a digest of what remains."""
     removed = F.col("n_bytes") - F.length("kept")
-    return remove_repeats(read_as_stored(spark, source, "documents")).select(
+    return remove_repeats(_documents(spark, source)).select(
         "doc_id",
         "n_bytes",
         removed.alias("n_removed"),
@@ -58,7 +59,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, source: str) -> Toxicit
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out of the fit."""
-    docs = read_as_stored(spark, source, "documents")
+    docs = _documents(spark, source)
     score = toxicity_score(toxicity_model(spark, docs, source)).alias("score")
     scored = docs.select("doc_id", _is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -66,7 +67,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many of each document's words come from the benchmark, and from which items."""
-    tables = (read_as_stored(spark, source, name) for name in ("documents", "benchmark"))
+    tables = _documents(spark, source), read_as_stored(spark, source, "benchmark")
     found = with_contamination(*tables).select("doc_id", "contamination.*")
     return found.selectExpr(
         "doc_id",
@@ -86,7 +87,7 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
-    return similar_groups(read_as_stored(spark, source, "documents"))
+    return similar_groups(_documents(spark, source))
 
 
 def export_tokens(
@@ -100,12 +101,12 @@ def export_tokens(
 
 def stored_token_ids(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """``export_tokens`` for all documents."""
-    return export_tokens(read_as_stored(spark, source, "documents"), tokenizers)
+    return export_tokens(_documents(spark, source), tokenizers)
 
 
 def training_mixture(spark: SparkSession, source: str, recipe: Recipe = TRAINING_MIX) -> DataFrame:
     """The documents of a mixture, once for each epoch in which they are read."""
-    return Mixture(read_as_stored(spark, source, "documents"), recipe).documents()
+    return Mixture(_documents(spark, source), recipe).documents()
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def document_token_counts(
     spark: SparkSession, source: str, tokenizers: str | None = None
 ) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it overflows a context of 4,096."""
-    docs = read_as_stored(spark, source, "documents")
+    docs = _documents(spark, source)
     counted = with_token_counts(docs, _tokenizer(tokenizers, COUNT_TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
@@ -151,11 +152,16 @@ def document_token_counts(
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's counts, and whether the quality rules keep it."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = judge_quality(read_as_stored(spark, source, "documents"))
+    judged = judge_quality(_documents(spark, source))
     broken = F.array_join("broken", ",").alias("broken_rules")
     return judged.select("doc_id", *counts, "base_failed", "kept", broken)
 
 
+def _documents(spark: SparkSession, source: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_as_stored(spark, source, "documents")
+
+
 def _is_held_out() -> Column:
     return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(0))
 
