@@ -12,7 +12,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.llm import queries
-from patronage.llm.corpus import new_folder, store
+from patronage.llm.corpus import new_folder, store, use_small_batches
 from patronage.llm.decontamination import drop_contaminated
 from patronage.llm.jaccard_join import drop_near_duplicates
 from patronage.llm.mixing import Mixture
@@ -23,6 +23,7 @@ from patronage.sources.readers import read_as_stored
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted to the folder's labels finds toxic."""
+    use_small_batches(spark)
     return drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
