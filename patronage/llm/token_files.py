@@ -35,7 +35,7 @@ from patronage.llm.kernels.word_encoder import Encoder
 from patronage.runtime import shuffle_partitions
 from patronage.sources import storage
 
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 1 << 20
 MANIFEST = pa.schema({"name": "string"} | dict.fromkeys(["n_docs", "n_tokens", "n_bytes"], "int64"))
 DOCUMENT = pa.schema({"doc_id": "int64", "start": "int64", "n_tokens": "int64", "ids": "binary"})
 
@@ -72,6 +72,7 @@ def write_token_files(
                 doc_ids, texts = (column[part].to_pylist() for column in batch.columns)
                 for doc_id, ids in zip(doc_ids, encoder().encode(texts), strict=True):
                     yield doc_id, np.frombuffer(ids + end, np.uint32)
+                pa.default_memory_pool().release_unused()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(documents := encoded(batches), None)) is None:
