@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -91,6 +91,7 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     add("--discount-rate", type=float, default=terms.discount_rate, help="yearly, as a fraction")
     add("--horizon-years", type=int, default=terms.horizon_years)
     add("--train-fraction", type=float, default=DEFAULTS.train_fraction, help="of the time span")
+    add("--split-at", type=datetime.fromisoformat, metavar="TIME", help="end training here instead")
     add("--forecast-days", type=int, default=DEFAULTS.forecast_days)
     add("--penalizer", type=float, default=DEFAULTS.penalizer)
     add("--scaled-spend", action="store_true", help="fit spend unit-free and with q at least 1")
@@ -113,4 +114,5 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
         source_format=options.format,
         mapping=ColumnMapping(dict(options.map), options.cancelled) if is_mapped else None,
         standard_playbook=options.standard_playbook,
+        split_at=options.split_at,
     )

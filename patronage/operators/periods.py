@@ -35,6 +35,12 @@ class Periods:
         train_days = math.floor(Fraction(str(train_fraction)) * (end - start).days)
         return cls(start, start + timedelta(days=train_days), end)
 
+    def with_split_at(self, split: datetime | None) -> "Periods":
+        """Move the split to a chosen time, if there is one. The span grows to take it in."""
+        if split is None or self.start is None:
+            return self
+        return Periods(min(self.start, split), split, max(self.end, split))
+
     def with_holdout_of(self, days: int) -> "Periods":
         """The same split, with the holdout cut to at most that many whole days."""
         return replace(self, end=self.split + timedelta(days=min(days, self.holdout_days)))

@@ -58,11 +58,12 @@ class CustomerBase:
     @property
     def periods(self) -> Periods:
         """The training and holdout periods, found on first use."""
-        return Periods.spanning(self.extent.start, self.extent.end, self.settings.train_fraction)
+        found = Periods.spanning(self.extent.start, self.extent.end, self.settings.train_fraction)
+        return found.with_split_at(self.settings.split_at)
 
     def summary(self) -> DataFrame:
-        """The customer summary as of the split."""
-        return customer_summary(self.clean, self.periods.split)
+        """The customer summary as of the split. A chosen split saves the pass that finds one."""
+        return customer_summary(self.clean, self.settings.split_at or self.periods.split)
 
     def summary_with_holdout(self) -> DataFrame:
         """The customer summary with what each customer went on to buy."""

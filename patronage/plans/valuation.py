@@ -56,7 +56,7 @@ def mapped_source_clv(
 
     # The split has to be known before the summary. Storing the orders spares a second join.
     orders = materialise(sum_to_orders(clean_lines(lines)))
-    periods = find_periods(orders, settings.train_fraction)
+    periods = find_periods(orders, settings.train_fraction).with_split_at(settings.split_at)
     summary = summarise_orders(invoiced(orders), periods.split)
     valued = historical.with_simple_clv(summary, settings.terms).select(
         "customer_id", "n_orders", "recency", "t_days", "monetary", "simple_clv_npv"

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from numbers import Real
 from typing import NamedTuple
 
@@ -127,6 +128,8 @@ class Settings:
             tell their format: 'parquet', 'csv', 'flat_csv', 'orc' or 'table'.
         mapping: How the source's columns yield invoice lines, where their names differ.
         standard_playbook: Use the built-in actions per segment instead of the data folder's.
+        split_at: A wall-clock time at which training ends, in place of ``train_fraction``. Queries
+            that need no holdout then read the lines once instead of twice.
     """
 
     terms: Terms = STANDARD_TERMS
@@ -138,6 +141,7 @@ class Settings:
     source_format: str | None = None
     mapping: ColumnMapping | None = None
     standard_playbook: bool = False
+    split_at: datetime | None = None
 
     def __post_init__(self) -> None:
         if not (0 < self.train_fraction <= 1 and self.forecast_days >= 0 and self.penalizer >= 0):
@@ -145,6 +149,8 @@ class Settings:
                 "the training fraction must be in (0, 1], and neither the forecast days nor the "
                 "penalizer may be negative"
             )
+        if self.split_at and self.split_at.tzinfo:
+            raise SettingsError("the split is a wall-clock time, and takes no time zone")
         if not self.models.are_valid():
             raise SettingsError(f"every parameter must be above 0 in {self.models}")
 
