@@ -6,6 +6,9 @@ then spell a marker, and taking the backslash away restores it.
 
 Prefix sums of the turns' tokens choose spans of whole turns. A later window repeats the system turn
 and a little history, which are context only: each assistant text is under the loss mask once.
+
+The texts of an ordinary conversation are shuffled once. A very long one is first ranked by a range
+sort and cut into segments of equally many turns, whatever their numbers are.
 """
 
 from dataclasses import dataclass
@@ -14,19 +17,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.errors import SettingsError
+from patronage.operators.ranking import with_position
+from patronage.operators.skew import MAX_BROADCAST_KEYS, look_up
+from patronage.runtime import materialise
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 MARKER_TOKENS = 5
 BYTES_PER_TOKEN = 4
-SEGMENT = ("conv_id", "segment")
+SORTED_CHARS = 64
+SEGMENT = ("conv_id", "is_split", "segment")
 
 
 @dataclass(frozen=True)
 class Budget:
     """The tokens of a window, and how much history it may repeat.
 
-    A conversation is windowed ``segment_turns`` turn numbers at a time, so that no task holds all
-    of an endless one. A new window starts at each such boundary, with its usual context.
+    A conversation is windowed ``segment_turns`` turns at a time, so that no task holds all of an
+    endless one. A new window starts at each such boundary, with its usual context.
     """
 
     tokens: int = 2048
@@ -50,11 +57,14 @@ def chat_windows(
     Each has its ``formatted`` text, ``n_tokens``, the number of leading turns that are repeated as
     ``n_context``, and ``loss_spans`` as starts (from 0) and lengths in characters. ``tokens`` is
     the length of a turn's text; by default it is estimated from its bytes. No turn is ever cut: one
-    that does not fit gets a window of its own, marked ``over_budget``.
-
-    Null roles and texts are empty. Repeated rows all count. Turns with the same number are ordered
-    by role and text, and null numbers come last. Null ids form one conversation. The system turn is
-    a conversation's first with that role. Other columns are ignored.
+    that does not fit gets a window of its own, marked ``over_budget``. ``is_split`` marks the
+    conversations with several segments.
+
+    Null roles and texts are empty. Repeated rows all count. Numbers only order the turns, so they
+    may have gaps, and null ones come last. Ties go by role and text; in a split conversation, texts
+    that agree in their first ``SORTED_CHARS`` go by a hash. Null ids form one conversation. The
+    system turn is a conversation's first with that role. Other columns are ignored, and an empty
+    table has no windows.
     """
     estimate = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN) if tokens is None else tokens
     turn = F.struct(
@@ -63,8 +73,8 @@ def chat_windows(
         F.coalesce("text", F.lit("")).alias("text"),
         (F.greatest(estimate.cast("long"), F.lit(0)) + MARKER_TOKENS).alias("tokens"),
     )
-    segments = _segments(turns.select("conv_id", turn.alias("turn")), budget)
-    windows = _spans(segments, budget)
+    keyed = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
+    windows = _spans(_segments(keyed, budget), budget)
     formatted = F.array_join(F.transform("turns", _written), "")
     return windows.select(
         *SEGMENT,
@@ -104,25 +114,55 @@ def unescape(text: Column) -> Column:
 
 
 def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """The turns of each segment in order, behind the earlier ones that it may repeat."""
-    size = budget.segment_turns
-    place = F.pmod("turn.number", F.lit(size))
-    segment = F.expr(f"turn.number DIV {size} - int(turn.number % {size} < 0)")
-    own = turns.select("conv_id", segment.alias("segment"), F.lit(True).alias("is_new"), "turn")
-    history = own.where((place >= size - budget.history_turns) & (F.col("turn.role") != "system"))
-    history = history.selectExpr("conv_id", "segment + 1", "false", "turn")
-
-    systems = own.where("turn.role = 'system'").groupBy(F.struct("conv_id").alias("key"))
-    systems = systems.agg(F.min("segment").alias("home"), F.min("turn").alias("turn"))
-    later = own.select(F.struct("conv_id").alias("key"), "segment").distinct().join(systems, "key")
-    retained = later.where("segment > home").selectExpr("key.conv_id", "segment", "false", "turn")
-
-    in_order = Window.partitionBy(*SEGMENT).orderBy("turn")
+    """One row for each segment. Finding the long conversations reads nothing but their ids."""
+    sizes = turns.groupBy("key").count()
+    long = materialise(sizes.where(F.col("count") > budget.segment_turns).select("key"))
+    if (n_long := long.count()) <= MAX_BROADCAST_KEYS:
+        long = F.broadcast(long)
+    whole = turns.join(long, "key", "left_anti").selectExpr(
+        "key.conv_id", "false AS is_split", "0L AS segment", "true AS is_new", "0L AS place", "turn"
+    )
+    segments = _gathered(whole.repartition("conv_id"))
+    if n_long:
+        segments = segments.union(_gathered(_split(turns.join(long, "key", "left_semi"), budget)))
+    return segments
+
+
+def _split(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Turns in the segments of their ranks, and again in those that may repeat them as context.
+
+    The sort key is short, since Spark samples it, and even identical rows differ in it.
+    """
+    size, text = budget.segment_turns, F.col("turn.text")
+    order = "key", "turn.number", "turn.role", text.substr(1, SORTED_CHARS), F.xxhash64(text)
+    ranked, _ = with_position(turns.withColumn("origin", F.spark_partition_id()), *order, "origin")
+    is_system = F.col("turn.role") == "system"
+    starts = ranked.groupBy("key").agg(
+        F.min("position").alias("first"), F.min(F.when(is_system, ranked.position)).alias("system")
+    )
+    rows = look_up(ranked, materialise(starts), ["key"]).selectExpr(
+        "*", f"(position - first) DIV {size} AS segment", f"(position - first) % {size} AS inside"
+    )
+    history = rows.where(f"inside >= {size - budget.history_turns} AND NOT position <=> system")
+    later = rows.where("inside = 0 AND position > system").selectExpr("segment", "system position")
+    retained = later.join(ranked.where(is_system), "position")
+
+    def placed(some: DataFrame, segment: str, is_new: bool) -> DataFrame:
+        keys = "key.conv_id", "true AS is_split", f"{segment} AS segment"
+        return some.selectExpr(*keys, f"{is_new} AS is_new", "position AS place", "turn")
+
+    context = placed(history, "segment + 1", False).union(placed(retained, "segment", False))
+    return placed(rows, "segment", True).union(context)
+
+
+def _gathered(placed: DataFrame) -> DataFrame:
+    """The turns of each segment in order, each with the sum of the tokens ``before`` it."""
+    in_order = Window.partitionBy(*SEGMENT).orderBy("place", "turn")
     through = F.sum("turn.tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     numbered = {"at": F.row_number().over(in_order), "before": through - F.col("turn.tokens")}
-    rows = own.union(history).union(retained).withColumns(numbered)
     item = F.struct("at", "before", "is_new", "turn.role", "turn.text", "turn.tokens")
-    return rows.groupBy(*SEGMENT).agg(
+    segments = placed.withColumns(numbered).groupBy(*SEGMENT)
+    return segments.agg(
         F.sort_array(F.collect_list(item)).alias("turns"),
         F.min(F.when(F.col("turn.role") == "system", F.col("at"))).alias("system"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.errors import SettingsError
 from patronage.llm.capture_index import index_archives
-from patronage.llm.chat import chat_windows, loss_texts, parse_turns
+from patronage.llm.chat import SEGMENT, chat_windows, loss_texts, parse_turns
 from patronage.llm.corpus import use_small_batches
 from patronage.llm.decontamination import with_contamination
 from patronage.llm.jaccard_join import similar_groups
@@ -117,7 +117,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def digest_windows(windows: DataFrame) -> DataFrame:
     """For each conversation, checksums of what can be read from its windows.
 
-    SHA-256 cannot be computed in parts, so this check brings a conversation's text together.
+    SHA-256 cannot be computed in parts, so this check brings a conversation's text together. Only
+    a split conversation needs a shuffle for that.
     """
     turns = F.slice("turns", F.col("n_context") + 1, F.size("turns"))
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -130,7 +131,7 @@ def digest_windows(windows: DataFrame) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct("segment", "window", name)))
         return F.sha2(F.array_join(in_order[name], ""), 256)
 
-    return parts.groupBy("conv_id").agg(
+    figures = (
         F.sum("n_turns").alias("n_turns"),
         digest("lines").alias("turns_sha256"),
         F.sum(F.length("targets")).alias("loss_chars"),
@@ -138,6 +139,8 @@ def digest_windows(windows: DataFrame) -> DataFrame:
         F.sum(F.length("formatted")).alias("formatted_chars"),
         F.count("*").alias("n_windows"),
     )
+    whole = parts.where("NOT is_split").groupBy(*SEGMENT).agg(*figures).drop(*SEGMENT[1:])
+    return whole.union(parts.where("is_split").groupBy("conv_id").agg(*figures))
 
 
 def document_token_counts(

@@ -12,6 +12,7 @@ from patronage.llm.queries import digest_windows
 from patronage.runtime import small_table
 from tests.comparison import plan_of
 from tests.llm.corpora import bag, prose, with_clashing_columns
+from tests.work import measured
 
 TURNS = "conv_id long, turn long, role string, text string"
 HOSTILE = [
@@ -23,10 +24,10 @@ def turns_table(spark, rows):
     return with_clashing_columns(small_table(spark, rows, TURNS).repartition(3))
 
 
-def shown(spark, roles: str, budget: Budget, tokens: str = "5") -> list[tuple]:
+def shown(spark, roles: str, budget: Budget, tokens: str = "5", step: int = 1) -> list[tuple]:
     """The windows of a conversation whose texts are a, b, c and so on, and whose turns cost 10."""
     names = {"s": "system", "u": "user", "a": "assistant"}
-    rows = [(1, n, names[role], chr(ord("a") + n)) for n, role in enumerate(roles)]
+    rows = [(1, n * step, names[role], chr(ord("a") + n)) for n, role in enumerate(roles)]
     windows = chat_windows(turns_table(spark, rows), budget, F.expr(tokens))
     windows = windows.orderBy("segment", "window")
     texts = F.array_join(parse_turns(F.col("formatted")).text, "")
@@ -65,6 +66,31 @@ def test_context_crosses_the_segments_of_a_long_conversation(spark):
     assert [row[:2] for row in found] == [("abc", "c"), ("acdef", "e"), ("afgh", "g")]
 
 
+@pytest.mark.parametrize("segment_turns", [3, 8])
+def test_gaps_between_turn_numbers_change_no_window(spark, segment_turns):
+    budget = Budget(tokens=99, history_turns=1, segment_turns=segment_turns)
+    expected = {3: ["abc", "cdef", "cfgh"], 8: ["abcdefgh"]}[segment_turns]
+    assert [row[0] for row in shown(spark, "uasuauau", budget, step=1000)] == expected
+
+
+@pytest.mark.parametrize("number", [7, None])
+def test_segments_stay_bounded_when_all_turns_share_a_number(spark, number):
+    rows = [(None, number, "assistant", "again")] * 100 + [(2, 0, "user", "hello")]
+    windows = chat_windows(turns_table(spark, rows), Budget(10**6, 2, 10**6, segment_turns=10))
+    found = windows.select("conv_id", "is_split", "segment", "n_context", F.size("loss_spans"))
+    later = [(None, True, segment, 2, 10) for segment in range(1, 10)]
+    assert bag(found) == bag([(2, False, 0, 0, 0), (None, True, 0, 0, 10), *later])
+
+
+def test_turns_of_ordinary_conversations_are_shuffled_once(spark, tmp_path):
+    rows = [(n % 5, n, "user", "hello") for n in range(30)]
+    turns_table(spark, rows).write.parquet(f"{tmp_path}/turns")
+    digests = digest_windows(chat_windows(spark.read.parquet(f"{tmp_path}/turns")))
+    with measured(spark) as work:
+        assert len(digests.collect()) == 5
+    assert work.rows_shuffled == len(rows)
+
+
 def test_escaping_hides_every_marker_and_can_be_undone(spark):
     texts = [
         ("".join(text),) for size in range(7) for text in itertools.product("<\\|a", repeat=size)
