@@ -43,6 +43,7 @@ def test_job_reports_and_writes(spark, awkward, tmp_path, caplog):
         ("--input {folder}/prices.csv", "missing or unmapped: quantity, invoice_date, customer_id"),
         ("--input {folder}/prices.csv --margin 0", "margin above 0"),
         ("--input {folder}/prices.csv --train-fraction 2", "training fraction"),
+        ("--input {folder}/prices.csv --split-at 2024-06-01T00:00Z", "no time zone"),
     ],
 )
 def test_failure_ends_with_a_message_and_no_output(spark, tmp_path, capsys, arguments, message):

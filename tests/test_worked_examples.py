@@ -101,7 +101,9 @@ def test_retention_budget_sets_what_leaving_costs_beside_what_returning_brings(r
 
 def test_chance_is_one_half_at_each_lapse_deadline(rows_of):
     found = rows_of("lapse_deadlines")
-    assert [(row.customer_id, row.days_silent) for row in found] == [("ann", 0), ("cy", 2)]
+    assert alive(*FIGURES["bob"]) < 0.5 < alive(*FIGURES["dee"])
+    silences = [(row.customer_id, row.days_silent) for row in found]
+    assert silences == [("ann", 0), ("cy", 2), ("dee", 69)]
     for row in found:
         frequency, recency, age, _ = FIGURES[row.customer_id]
         assert alive(frequency, recency, age + row.days_left) == pytest.approx(0.5)
