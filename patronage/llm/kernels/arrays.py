@@ -5,8 +5,12 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+ROW_BYTES = 64
+
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -88,3 +92,33 @@ def batches_of(rows: Iterable[Sequence], schema: pa.Schema, size: int) -> Iterat
     """A stream of tuples as Arrow batches of ``size`` rows."""
     for some in itertools.batched(rows, size):
         yield from table_of(some, schema).to_batches()
+
+
+def by_bytes(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Slices of a column that each hold about ``size`` bytes, or start with a longer text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES, dtype=np.int64)
+    return (part for _, part in slices_by_key(ends // size))
+
+
+def counted(keys: np.ndarray) -> Counts:
+    """The distinct keys in order, and how often each occurs."""
+    keys = np.sort(keys)
+    starts, counts = runs(is_run_start(keys))
+    return keys[starts], counts
+
+
+def added_up(parts: Iterable[Counts]) -> Counts:
+    """The sum of several results of ``counted``, in about twice the memory of that sum."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(len(keys) for keys, _ in held) > 2 * len(held[0][0]):
+            held = [_merged(held)]
+    return held[0] if len(held) == 1 else _merged([*held, counted(np.empty(0, np.int64))])
+
+
+def _merged(parts: Sequence[Counts]) -> Counts:
+    keys, counts = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(is_run_start(keys := keys[order]))
+    return keys[starts], np.add.reduceat(counts[order], starts)
