@@ -5,7 +5,7 @@ the sizes of the partitions before it, and only those sizes leave the executors.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +19,15 @@ def with_position(stored: DataFrame, *order: ColumnOrName) -> tuple[DataFrame, i
 
     End ``order`` with a unique column, so that a value shared by many rows is split over ranges.
     """
-    in_order = materialise(
-        stored.orderBy(*order).withColumns(
+    return number_sorted_rows(stored.orderBy(*order))
+
+
+def number_sorted_rows(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialise
+) -> tuple[DataFrame, int]:
+    """``with_position`` for rows already sorted across partitions. ``keep`` stores them."""
+    in_order = keep(
+        rows.withColumns(
             {"sort_range": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
         )
     )
