@@ -37,7 +37,7 @@ BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M} ]+")
 
 
 def gram_counts(texts: Sequence[bytes], apart: bool) -> Counts:
-    """The n-grams of whole texts. Counted ``apart``, each has its text's number in its high bits."""
+    """The n-grams of whole texts. Counted ``apart``, their high bits number their text."""
     spelled = list(map(_spelled, texts))
     stream, bounds = b"".join(spelled), offsets_of(list(map(len, spelled)))
     labels = (np.arange(len(texts)) << GRAM_BITS) * apart

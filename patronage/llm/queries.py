@@ -16,8 +16,10 @@ from patronage.llm.chat import SEGMENT, chat_windows, loss_texts, parse_turns
 from patronage.llm.corpus import use_small_batches
 from patronage.llm.decontamination import with_contamination
 from patronage.llm.jaccard_join import similar_groups
+from patronage.llm.language_id import language_of, learn_profiles
 from patronage.llm.mixing import Mixture, Recipe
 from patronage.llm.quality import judge_quality
+from patronage.llm.resampling import Resampling, importance_ranks
 from patronage.llm.substring_dedup import remove_repeats
 from patronage.llm.token_counts import with_token_counts
 from patronage.llm.token_files import read_token_files, write_token_files
@@ -38,6 +40,10 @@ TRAINING_MIX = Recipe(
     share=1.0,
     max_epochs=2,
 )
+TOWARDS_BENCHMARK = Resampling(longest=1, buckets=10_000, min_words=20, share=0.1, seed=2024)
+
+# A document is held out of a fit if the checksum of its id leaves this remainder by this divisor.
+TOXICITY_FOLD, LANGUAGE_FOLD = (0, 5), (2, 4)
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
@@ -54,14 +60,15 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, source: str) -> ToxicityModel:
     """A model fitted to the folder's labels, except for the fifth that is held out to test it."""
-    return fit_toxicity(docs, read_as_stored(spark, source, "labels").where(~_is_held_out()))
+    labels = read_as_stored(spark, source, "labels")
+    return fit_toxicity(docs, labels.where(~_is_held_out(*TOXICITY_FOLD)))
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's toxicity, and whether its label was held out of the fit."""
     docs = _documents(spark, source)
     score = toxicity_score(toxicity_model(spark, docs, source)).alias("score")
-    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score)
+    scored = docs.select("doc_id", _is_held_out(*TOXICITY_FOLD).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -160,13 +167,27 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", broken)
 
 
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's language, by profiles learned from the three quarters not held out."""
+    docs, is_held_out = _documents(spark, source), _is_held_out(*LANGUAGE_FOLD)
+    language = language_of(learn_profiles(docs.where(~is_held_out)))
+    found = docs.select("doc_id", is_held_out.alias("held_out"), language.alias("it"))
+    return found.selectExpr("doc_id", "held_out", "it.lang AS lang_pred", "it.score", "it.margin")
+
+
+def importance_sample(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is in the tenth drawn."""
+    target = read_as_stored(spark, source, "benchmark")
+    return importance_ranks(_documents(spark, source), target, TOWARDS_BENCHMARK)
+
+
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     use_small_batches(spark)
     return read_as_stored(spark, source, "documents")
 
 
-def _is_held_out() -> Column:
-    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(0))
+def _is_held_out(remainder: int, divisor: int) -> Column:
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(remainder))
 
 
 def _tokenizer(folder: str | None, name: str) -> str:

@@ -93,7 +93,7 @@ def resample(
 
 
 def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The log ratio of each bucket's share of the target and of the corpus, with one added to each."""
+    """The log ratio of each bucket's shares of target and corpus, with all counts one higher."""
     s, t, buckets = corpus + 1.0, target + 1.0, len(corpus)
     ratios = t * float(corpus.sum() + buckets) / (s * float(target.sum() + buckets))
     return np.array([math.floor(SCALE * math.log(ratio)) for ratio in ratios.tolist()])

@@ -14,13 +14,14 @@ from xxhash import xxh64_digest
 from patronage.runtime import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
+TURNS = "conv_id long, turn long, role string, text string"
 SYLLABLES = "ba de ki lo mu na pe ri so tu va we ßö né 語".split()
 
 # Names that the operators use for their own columns.
 CLASHING = (
     "shard task key doc tie node root row stays count counts contamination n_bytes n_tokens tokens "
     "identity draw epochs reads weight domain kept fences n_words payload digest capture original "
-    "segment turns before size toxic score a.b"
+    "segment turns before size toxic score a.b at number length block position origin found rank"
 ).split()
 
 
@@ -62,6 +63,22 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return with_clashing_columns(small_table(spark, padded, DOCUMENTS).repartition(3))
 
 
+def turns_table(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows as a table of turns in several partitions."""
+    return with_clashing_columns(small_table(spark, rows, TURNS).repartition(3))
+
+
+def write_corpus(
+    spark: SparkSession, folder: Path, rows: Iterable, labels: Iterable = (), items: Iterable = ()
+) -> str:
+    """A data folder with these documents, toxicity labels and benchmark items."""
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    small_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     """A table with extra columns that no operator may mistake for its own."""
     return df.select("*", *(F.lit("extra").alias(name) for name in CLASHING))

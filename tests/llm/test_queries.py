@@ -16,7 +16,9 @@ from tests.comparison import assert_same_rows, stated
 from tests.llm.corpora import bag, tokenizer_file
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "near_copy_groups", "archived_pages"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_overlap", "near_copy_groups", "archived_pages", "importance_sample"]
+)
 def test_result_matches_statement(spark, medium, name):
     assert_same_rows(getattr(queries, name)(spark, medium), stated(medium, name))
 
