@@ -21,6 +21,11 @@ def input_fingerprint(spark: SparkSession, source: str, settings: Settings, *tab
         return uuid.uuid4().hex
     present = [name for name in tables if has_table(spark, source, name)]
     paths = [lines, *(locate_table(spark, source, name)[0] for name in present)]
+    return files_fingerprint(spark, paths, settings)
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str], settings: object) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``, and of any settings."""
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     count, combined = files.agg(F.count("*"), digest).first()
