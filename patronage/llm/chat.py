@@ -7,33 +7,39 @@ then spell a marker, and taking the backslash away restores it.
 Prefix sums of the turns' tokens choose spans of whole turns. A later window repeats the system turn
 and a little history, which are context only: each assistant text is under the loss mask once.
 
-The texts of an ordinary conversation are shuffled once. A very long one is first ranked by a range
-sort and cut into segments of equally many turns, whatever their numbers are.
+The texts of an ordinary conversation are shuffled once. A very long one is cut into segments, and a
+scan over a tree of those segments carries the open window into each. Only the budget ever ends a
+window, so the windows are the same wherever the segments are cut.
 """
 
+import functools
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.errors import SettingsError
-from patronage.operators.ranking import with_position
-from patronage.operators.skew import MAX_BROADCAST_KEYS, look_up
+from patronage.llm.conversations import Conversations, in_order
+from patronage.llm.corpus import or_empty
+from patronage.llm.token_estimates import Measure, byte_bound
+from patronage.operators.skew import look_up
 from patronage.runtime import materialise
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
-MARKER_TOKENS = 5
-BYTES_PER_TOKEN = 4
-SORTED_CHARS = 64
-SEGMENT = ("conv_id", "is_split", "segment")
+SEGMENT = ["key", "segment"]
+SCAN_FAN_IN = 32
+
+# A window is known by its first new turn, ``fresh``. It takes all turns that end within ``reach``.
+NO_WINDOW = "named_struct('reach', -1L, 'fresh', -1L)"
 
 
 @dataclass(frozen=True)
 class Budget:
     """The tokens of a window, and how much history it may repeat.
 
-    A conversation is windowed ``segment_turns`` turns at a time, so that no task holds all of an
-    endless one. A new window starts at each such boundary, with its usual context.
+    A task holds ``segment_turns`` turns of a conversation at a time. That does not affect the
+    result.
     """
 
     tokens: int = 2048
@@ -42,49 +48,53 @@ class Budget:
     segment_turns: int = 512
 
     def __post_init__(self) -> None:
-        if self.tokens < 1 or not 0 <= self.history_turns < self.segment_turns:
-            raise SettingsError("the budget must be positive, and the history less than a segment")
+        if min(self.tokens, self.segment_turns) < 1 or self.history_turns < 0:
+            raise SettingsError("budget and segments must be positive, and history not negative")
 
 
 DEFAULT_BUDGET = Budget()
 
 
 def chat_windows(
-    turns: DataFrame, budget: Budget = DEFAULT_BUDGET, tokens: Column | None = None
+    turns: DataFrame, budget: Budget = DEFAULT_BUDGET, tokens: Measure = byte_bound
 ) -> DataFrame:
-    """The windows of ``turns`` (conv_id, turn, role, text), ordered by ``segment``, ``window``.
-
-    Each has its ``formatted`` text, ``n_tokens``, the number of leading turns that are repeated as
-    ``n_context``, and ``loss_spans`` as starts (from 0) and lengths in characters. ``tokens`` is
-    the length of a turn's text; by default it is estimated from its bytes. No turn is ever cut: one
-    that does not fit gets a window of its own, marked ``over_budget``. ``is_split`` marks the
-    conversations with several segments.
-
-    Null roles and texts are empty. Repeated rows all count. Numbers only order the turns, so they
-    may have gaps, and null ones come last. Ties go by role and text; in a split conversation, texts
-    that agree in their first ``SORTED_CHARS`` go by a hash. Null ids form one conversation. The
-    system turn is a conversation's first with that role. Other columns are ignored, and an empty
-    table has no windows.
+    """The windows of ``turns`` (conv_id, turn, role, text).
+
+    Each has the place of its ``first_turn`` that is new (from 0), its ``formatted`` text,
+    ``n_tokens``, the number of leading turns that are repeated as ``n_context``, and ``loss_spans``
+    as starts (from 0) and lengths in characters. ``tokens`` measures a turn as it is written; see
+    ``token_estimates``. It may also return a column of exact counts.
+
+    No turn is ever cut: one that is too long gets a window of its own, marked ``over_budget``. Null
+    roles and texts are empty. Repeated rows all count. Numbers only order the turns, so they may
+    have gaps, and null ones come last. Ties go by role and whole text. Null ids form one
+    conversation. The system turn is a conversation's first with that role. Other columns are
+    ignored, and an empty table has no windows.
+    """
+    return functools.reduce(DataFrame.union, window_tables(turns, budget, tokens))
+
+
+def window_tables(
+    turns: DataFrame, budget: Budget = DEFAULT_BUDGET, tokens: Measure = byte_bound
+) -> list[DataFrame]:
+    """The ``chat_windows`` of ordinary conversations, and then of long ones if there are any.
+
+    The first table is partitioned by conversation, which a union with the second would forget.
     """
-    estimate = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN) if tokens is None else tokens
-    turn = F.struct(
+    role, text = or_empty("role"), or_empty("text")
+    rows = turns.select(
+        F.struct("conv_id").alias("key"),
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("number"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        (F.greatest(estimate.cast("long"), F.lit(0)) + MARKER_TOKENS).alias("tokens"),
-    )
-    keyed = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
-    windows = _spans(_segments(keyed, budget), budget)
-    formatted = F.array_join(F.transform("turns", _written), "")
-    return windows.select(
-        *SEGMENT,
-        "window",
-        formatted.alias("formatted"),
-        "n_tokens",
-        (F.col("n_tokens") > budget.tokens).alias("over_budget"),
-        "n_context",
-        _loss_spans(F.col("turns"), F.col("n_context")).alias("loss_spans"),
+        role,
+        text,
+        F.greatest(tokens(_written(role, text)).cast("long"), F.lit(1)).alias("tokens"),
     )
+    ordered = in_order(rows, budget.segment_turns)
+    whole = _gathered(ordered.ordinary.withColumn("is_new", F.lit(True)), ["conv_id"], budget)
+    tables = [_pieces(whole.withColumn("open", F.expr(NO_WINDOW)))]
+    if ordered.long:
+        tables.append(_long_windows(ordered, budget))
+    return [_formatted(table, budget) for table in tables]
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -113,112 +123,164 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
+def _long_windows(ordered: Conversations, budget: Budget) -> DataFrame:
+    """Scan the segments without their texts, then cut them with their texts and join the pieces."""
+    turns, most = ordered.long, math.ceil(ordered.longest / budget.segment_turns)
+    system = turns.where("role = 'system'").groupBy("key").agg(F.min("at").alias("system"))
+    turns = look_up(turns, materialise(system), ["key"])
+    light = _segments(turns.withColumn("text", F.lit("")), budget)
+    open_windows = _scan(materialise(light.drop("turns")), most, budget.tokens)
+    pieces = _pieces(_segments(turns, budget).join(open_windows, SEGMENT))
+    in_order_of_place = F.flatten(F.sort_array(F.collect_list("turns"))).alias("turns")
+    return pieces.groupBy("key.conv_id", "fresh").agg(in_order_of_place)
+
+
 def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """One row for each segment. Finding the long conversations reads nothing but their ids."""
-    sizes = turns.groupBy("key").count()
-    long = materialise(sizes.where(F.col("count") > budget.segment_turns).select("key"))
-    if (n_long := long.count()) <= MAX_BROADCAST_KEYS:
-        long = F.broadcast(long)
-    whole = turns.join(long, "key", "left_anti").selectExpr(
-        "key.conv_id", "false AS is_split", "0L AS segment", "true AS is_new", "0L AS place", "turn"
-    )
-    segments = _gathered(whole.repartition("conv_id"))
-    if n_long:
-        segments = segments.union(_gathered(_split(turns.join(long, "key", "left_semi"), budget)))
-    return segments
+    """Turns in the segments of their places, and again in those that may repeat them as context."""
+    size, history = budget.segment_turns, f"if(at = system, 0, {budget.history_turns})"
+    nearby = F.expr(f"explode(sequence(at DIV {size}, (at + {history}) DIV {size}))")
+    own = F.expr(f"at DIV {size}")
+    later = turns.where(f"at % {size} = 0 AND at > system").select("key", own.alias("segment"))
+    retained = look_up(later, materialise(turns.where("at = system")), ["key"])
+    placed = turns.withColumn("segment", nearby).unionByName(retained)
+    return _gathered(placed.withColumn("is_new", own == F.col("segment")), SEGMENT, budget)
 
 
-def _split(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Turns in the segments of their ranks, and again in those that may repeat them as context.
+def _gathered(placed: DataFrame, keys: list[str], budget: Budget) -> DataFrame:
+    """One row for each segment: its ``turns``, their new ``tokens``, and a step for each new turn.
 
-    The sort key is short, since Spark samples it, and even identical rows differ in it.
+    A step says at which prefix sums the turn starts and ends, and which window it would open.
     """
-    size, text = budget.segment_turns, F.col("turn.text")
-    order = "key", "turn.number", "turn.role", text.substr(1, SORTED_CHARS), F.xxhash64(text)
-    ranked, _ = with_position(turns.withColumn("origin", F.spark_partition_id()), *order, "origin")
-    is_system = F.col("turn.role") == "system"
-    starts = ranked.groupBy("key").agg(
-        F.min("position").alias("first"), F.min(F.when(is_system, ranked.position)).alias("system")
-    )
-    rows = look_up(ranked, materialise(starts), ["key"]).selectExpr(
-        "*", f"(position - first) DIV {size} AS segment", f"(position - first) % {size} AS inside"
+    segment = Window.partitionBy(*keys).orderBy("at")
+    so_far = segment.rowsBetween(Window.unboundedPreceding, 0)
+    sums = {
+        "end": F.sum("tokens").over(so_far),
+        "context": F.sum(F.expr("if(is_new, 0, tokens)")).over(so_far),
+        "system": F.min(F.expr("if(role = 'system', struct(at, tokens), NULL)")).over(so_far),
+    }
+    recent = F.collect_list(F.expr("struct(at, end - tokens AS start)"))
+    rows = placed.withColumns(sums).withColumn(
+        "recent", recent.over(segment.rowsBetween(-budget.history_turns, 0))
     )
-    history = rows.where(f"inside >= {size - budget.history_turns} AND NOT position <=> system")
-    later = rows.where("inside = 0 AND position > system").selectExpr("segment", "system position")
-    retained = later.join(ranked.where(is_system), "position")
-
-    def placed(some: DataFrame, segment: str, is_new: bool) -> DataFrame:
-        keys = "key.conv_id", "true AS is_split", f"{segment} AS segment"
-        return some.selectExpr(*keys, f"{is_new} AS is_new", "position AS place", "turn")
-
-    context = placed(history, "segment + 1", False).union(placed(retained, "segment", False))
-    return placed(rows, "segment", True).union(context)
-
-
-def _gathered(placed: DataFrame) -> DataFrame:
-    """The turns of each segment in order, each with the sum of the tokens ``before`` it."""
-    in_order = Window.partitionBy(*SEGMENT).orderBy("place", "turn")
-    through = F.sum("turn.tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = {"at": F.row_number().over(in_order), "before": through - F.col("turn.tokens")}
-    item = F.struct("at", "before", "is_new", "turn.role", "turn.text", "turn.tokens")
-    segments = placed.withColumns(numbered).groupBy(*SEGMENT)
-    return segments.agg(
-        F.sort_array(F.collect_list(item)).alias("turns"),
-        F.min(F.when(F.col("turn.role") == "system", F.col("at"))).alias("system"),
+
+    def reach_from(first: Column) -> Column:
+        retained = F.when(F.col("system.at") < first.at, F.col("system.tokens")).otherwise(0)
+        return first.start + budget.tokens - retained
+
+    def may_lead(turn: Column) -> Column:
+        fits = (start - turn.start <= budget.history_tokens) & (end <= reach_from(turn))
+        return fits | (turn.at == F.col("at"))
+
+    end, start = F.col("end"), F.col("end") - F.col("tokens")
+    first = F.array_min(F.filter("recent", may_lead))
+    offsets = {"start": start, "end": end, "reach": F.greatest(reach_from(first), end)}
+    from_segment = ((value - F.col("context")).alias(name) for name, value in offsets.items())
+    step = F.struct(*from_segment, F.col("at").alias("fresh"), first.at.alias("lead"))
+    turn = F.expr("struct(at, role, text, tokens, at <=> system.at AS is_retained)")
+    return rows.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"),
+        F.sort_array(F.collect_list(F.when(F.col("is_new"), step))).alias("steps"),
+        F.expr("sum(if(is_new, tokens, 0)) AS tokens"),
     )
 
 
-def _spans(segments: DataFrame, budget: Budget) -> DataFrame:
-    """One row for each window, with its turns. Each window takes as many new turns as fit."""
-    turns, system = F.col("turns"), F.col("system")
+def _scan(segments: DataFrame, most: int, budget: int) -> DataFrame:
+    """The window that is ``open`` where each segment starts. No conversation has over ``most``.
+
+    Whichever that window is, it ends within one budget. A segment is therefore summed up by the
+    steps that start so early, each with the window that is open at the end if it opens one. Such
+    summaries laid end to end are again steps, so the level above is scanned in the same way.
+    """
+    if most <= 1:
+        return segments.select(*SEGMENT, F.expr(NO_WINDOW).alias("open"))
 
-    def cost(first: Column, last: Column) -> Column:
-        """The tokens from one turn through another, with the system turn if that lies before."""
-        retained = F.when(system < first, F.element_at(turns, system).tokens).otherwise(0)
-        return last.before + last.tokens - F.element_at(turns, first).before + retained
+    def summed_up(step: Column) -> Column:
+        last, shift = _after(F.col("steps"), _window(step.reach, step.fresh)), F.col("shift")
+        offsets = {"start": step.start, "end": step.end, "reach": last.reach}
+        shifted = ((value + shift).alias(name) for name, value in offsets.items())
+        return F.struct(*shifted, last.fresh.alias("fresh"))
 
-    def opened_at(turn: Column) -> Column:
-        """A span whose first new turn is this one, with the history that is allowed and fits."""
-        first = F.array_min(
-            F.filter(
-                F.sequence(F.greatest(turn.at - budget.history_turns, F.lit(1)), turn.at),
-                lambda at: (turn.before - F.element_at(turns, at).before <= budget.history_tokens)
-                & (cost(at, turn) <= budget.tokens),
-            )
-        )
-        return F.struct(F.coalesce(first, turn.at).alias("first"), turn.at.alias("fresh"))
+    def entered(child: Column, index: Column) -> Column:
+        found = _after(F.flatten(F.slice("children.steps", 1, index)), F.col("open"))
+        window = _window(found.reach - child["shift"], found.fresh)
+        return F.struct(child.segment.alias("segment"), window.alias("open"))
 
-    def extended(spans: Column, turn: Column) -> Column:
-        fits = cost(F.try_element_at(spans, F.lit(-1))["first"], turn) <= budget.tokens
-        return F.when(fits | ~turn.is_new, spans).otherwise(F.array_append(spans, opened_at(turn)))
+    siblings = Window.partitionBy("key", "parent").orderBy("segment")
+    segments = segments.withColumn("parent", F.expr(f"segment DIV {SCAN_FAN_IN}"))
+    segments = segments.withColumn("shift", F.sum("tokens").over(siblings) - F.col("tokens"))
+    summary = F.transform(F.filter("steps", lambda step: step.start <= budget), summed_up)
+    children = F.sort_array(F.collect_list(F.struct("segment", "shift", summary.alias("steps"))))
+    parents = segments.groupBy("key", F.col("parent").alias("segment"))
+    parents = materialise(parents.agg(children.alias("children"), F.sum("tokens").alias("tokens")))
+    above = parents.select(*SEGMENT, F.flatten("children.steps").alias("steps"), "tokens")
+    known = parents.join(_scan(above, math.ceil(most / SCAN_FAN_IN), budget), SEGMENT)
+    return materialise(known.select("key", F.inline(F.transform("children", entered))))
 
-    def filled(span: Column, index: Column) -> Column:
-        last = F.coalesce(F.get("spans", index + 1).fresh - 1, F.size(turns))
-        retained = F.slice(turns, F.coalesce(system, F.lit(1)), _one_if(system < span["first"]))
-        taken = F.concat(retained, F.slice(turns, span["first"], last - span["first"] + 1))
-        return F.struct(
-            index.alias("window"),
-            taken.alias("turns"),
-            cost(span["first"], F.element_at(turns, last)).alias("n_tokens"),
-            (F.size(retained) + span.fresh - span["first"]).alias("n_context"),
-        )
 
-    none = F.array().cast("array<struct<first: int, fresh: int>>")
-    planned = segments.withColumn("spans", F.aggregate(turns, none, extended))
-    return planned.select(*SEGMENT, F.inline(F.transform("spans", filled)))
+def _window(reach: Column, fresh: Column) -> Column:
+    return F.struct(reach.alias("reach"), fresh.alias("fresh"))
+
+
+def _after(steps: Column, window: Column) -> Column:
+    """The window that is open after these steps, if ``window`` is open before them."""
+
+    def advance(current: Column, step: Column) -> Column:
+        return F.when(step.end > current.reach, _window(step.reach, step.fresh)).otherwise(current)
+
+    return F.aggregate(steps, window, advance)
+
+
+def _pieces(segments: DataFrame) -> DataFrame:
+    """A row for each window with new turns in a segment, and the ``turns`` that it takes there.
+
+    The window that was ``open`` before has no ``lead``, as an earlier piece holds its context.
+    """
+
+    def extended(spans: Column, step: Column) -> Column:
+        fits = step.end <= F.element_at(spans, -1).reach
+        return F.when(fits, spans).otherwise(F.array_append(spans, step.dropFields("start", "end")))
+
+    def filled(span: Column, index: Column) -> Column:
+        def belongs(turn: Column) -> Column:
+            is_new = turn.at >= F.col("steps")[0].fresh
+            is_context = span.lead.isNotNull() & (turn.is_retained | (turn.at >= span.lead))
+            is_later = F.equal_null(turn.at >= F.get("spans", index + 1).fresh, F.lit(True))
+            return (is_new | is_context) & ~is_later
+
+        return F.struct(span.fresh.alias("fresh"), F.filter("turns", belongs).alias("taken"))
+
+    carried = F.array(F.col("open").withField("lead", F.lit(None).cast("long")))
+    planned = segments.withColumn("spans", F.aggregate("steps", carried, extended))
+    pieces = planned.select("*", F.inline(F.transform("spans", filled))).where("size(taken) > 0")
+    return pieces.withColumn("turns", F.col("taken"))
+
+
+def _formatted(windows: DataFrame, budget: Budget) -> DataFrame:
+    counts = {
+        "n_tokens": F.expr("aggregate(turns.tokens, 0L, (total, tokens) -> total + tokens)"),
+        "n_context": F.expr("size(filter(turns.at, at -> at < fresh))"),
+    }
+    written = F.transform("turns", lambda turn: _written(turn.role, turn.text))
+    return windows.withColumns(counts | {"written": written}).select(
+        "conv_id",
+        F.col("fresh").alias("first_turn"),
+        F.array_join("written", "").alias("formatted"),
+        "n_tokens",
+        (F.col("n_tokens") > budget.tokens).alias("over_budget"),
+        "n_context",
+        _loss_spans(F.col("turns"), F.col("written"), F.col("n_context")).alias("loss_spans"),
+    )
 
 
 def _one_if(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def _written(turn: Column) -> Column:
-    return F.concat(
-        F.lit(START), escape(turn.role), F.lit(SEPARATOR), escape(turn.text), F.lit(END)
-    )
+def _written(role: Column, text: Column) -> Column:
+    return F.concat(F.lit(START), escape(role), F.lit(SEPARATOR), escape(text), F.lit(END))
 
 
-def _loss_spans(turns: Column, n_context: Column) -> Column:
+def _loss_spans(turns: Column, written: Column, n_context: Column) -> Column:
     head = len(START + "assistant" + SEPARATOR)
 
     def advance(state: Column, turn: Column) -> Column:
@@ -228,7 +290,7 @@ def _loss_spans(turns: Column, n_context: Column) -> Column:
 
     def measured(turn: Column, index: Column) -> Column:
         is_target = (turn.role == "assistant") & (index >= n_context)
-        return F.struct(F.length(_written(turn)).alias("chars"), is_target.alias("is_target"))
+        return F.struct(F.length(written[index]).alias("chars"), is_target.alias("is_target"))
 
     kind = "array<struct<start: int, length: int>>"
     empty = F.struct(F.lit(0).alias("offset"), F.array().cast(kind).alias("spans"))

@@ -23,8 +23,8 @@ RANGE_CHARS = 256
 class Conversations:
     """Turns with their place ``at`` in their conversation, from 0.
 
-    The ``ordinary`` ones are partitioned by ``key``. The ``long`` ones are stored, have their
-    conversation's ``length``, and are None if there are none; the ``longest`` has so many turns.
+    The ``ordinary`` ones are partitioned by ``conv_id``. The ``long`` ones are stored with their
+    conversation's ``key`` and ``length``, or are None; the ``longest`` has so many turns.
     """
 
     ordinary: DataFrame
@@ -35,7 +35,8 @@ class Conversations:
 def in_order(turns: DataFrame, most_turns: int) -> Conversations:
     """Order ``turns`` (key, number, role, text). A conversation is long beyond ``most_turns``.
 
-    Keys, roles and texts must not be null. Finding the long conversations reads only the keys.
+    A key is a struct of the ``conv_id``, so that a null id joins like any other. Roles and texts
+    must not be null. Finding the long conversations reads only the keys.
     """
     lengths = turns.groupBy("key").agg(F.count("*").alias("length"))
     lengths = materialise(lengths.where(F.col("length") > most_turns))
@@ -45,8 +46,9 @@ def in_order(turns: DataFrame, most_turns: int) -> Conversations:
         keys = F.broadcast(lengths) if n_long <= MAX_BROADCAST_KEYS else lengths
         long = _range_sorted(turns.join(keys, "key", "left_semi"))
         turns = turns.join(keys, "key", "left_anti")
-    at = F.row_number().over(Window.partitionBy("key").orderBy(*ORDER)).cast("long") - 1
-    return Conversations(turns.withColumn("at", at), long, longest or 0)
+    at = F.row_number().over(Window.partitionBy("conv_id").orderBy(*ORDER)).cast("long") - 1
+    ordinary = turns.select("*", "key.conv_id").drop("key").withColumn("at", at)
+    return Conversations(ordinary, long, longest or 0)
 
 
 def _range_sorted(turns: DataFrame) -> DataFrame:

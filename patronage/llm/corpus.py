@@ -3,17 +3,19 @@
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.errors import SettingsError
-from patronage.runtime import shared_folder
+from patronage.llm.kernels.arrays import BATCH_BYTES, ROW_BYTES
+from patronage.llm.kernels.files import locate
+from patronage.runtime import session_builder, shared_folder
 from patronage.sources import storage
 
 LAST_ID = 2**63 - 1
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_bytes(name: str = "text") -> Column:
@@ -21,6 +23,11 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
+def or_empty(name: str) -> Column:
+    """A column as text under its own name. Null is empty."""
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+
+
 def row_key() -> Column:
     """The order of documents: by id with nulls last, then by the hash of the text."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
@@ -29,7 +36,13 @@ def row_key() -> Column:
 
 def total_bytes(df: DataFrame, name: str = "text") -> int:
     """The size of a text column, with an allowance for each row."""
-    return df.agg(F.sum(F.length(text_bytes(name)) + 64)).first()[0] or 0
+    return df.agg(F.sum(F.length(text_bytes(name)) + ROW_BYTES)).first()[0] or 0
+
+
+def corpus_session(app_name: str) -> SparkSession.Builder:
+    """A builder for a session that works on texts. Its settings are never changed here."""
+    builder = session_builder(app_name).config(ARROW_BATCH_BYTES, str(BATCH_BYTES))
+    return builder.config(SHUFFLE_CLEANUP, "true")
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -38,7 +51,7 @@ def use_small_batches(spark: SparkSession) -> None:
     Spark's default suits narrow rows. Both sides hold on to the memory of their largest batch.
     """
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, str(8 << 20))
+        spark.conf.set(ARROW_BATCH_BYTES, str(BATCH_BYTES))
 
 
 def new_folder(spark: SparkSession, folder: str | None = None) -> str:
@@ -49,19 +62,31 @@ def new_folder(spark: SparkSession, folder: str | None = None) -> str:
     return storage.qualified(spark, fresh)
 
 
+def folder_for_tasks(spark: SparkSession, folder: str | None = None) -> str:
+    """A ``new_folder`` in which tasks write files themselves. It is refused if they could not."""
+    folder = new_folder(spark, folder)
+    try:
+        locate(folder)
+    except (pa.ArrowException, OSError) as error:
+        raise SettingsError(f"pyarrow cannot write to {folder}: {error}") from error
+    return folder
+
+
 def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet table and read it back.
 
-    Later steps then survive the loss of executors and read only the columns that they need. Spark
-    is asked to release the shuffle files behind the table as soon as it is written.
+    Later steps then survive the loss of executors and read only the columns that they need. Unless
+    the session has decided that itself, it releases the table's shuffle files once it is written.
     """
     spark = df.sparkSession
-    folder, setting = new_folder(spark, folder), spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    folder, is_open = new_folder(spark, folder), spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    if is_open:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         df.write.parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, setting)
+        if is_open:
+            spark.conf.unset(SHUFFLE_CLEANUP)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -1,6 +1,5 @@
 """Runs, ranges and hashes on numpy arrays, and their way into and out of Arrow."""
 
-import itertools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -9,6 +8,7 @@ import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 ROW_BYTES = 64
+BATCH_BYTES = 8 << 20
 
 Counts = tuple[np.ndarray, np.ndarray]
 
@@ -89,9 +89,15 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def batches_of(rows: Iterable[Sequence], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
-    """A stream of tuples as Arrow batches of ``size`` rows."""
-    for some in itertools.batched(rows, size):
-        yield from table_of(some, schema).to_batches()
+    """A stream of tuples as Arrow batches of ``size`` rows, or fewer if they are long."""
+    held, weight = [], 0
+    for row in rows:
+        held.append(row)
+        weight += sum(len(value) for value in row if isinstance(value, (bytes, str)))
+        if len(held) == size or weight >= BATCH_BYTES:
+            yield from table_of(held, schema).to_batches()
+            held, weight = [], 0
+    yield from table_of(held, schema).to_batches() if held else ()
 
 
 def by_bytes(texts: pa.Array, size: int) -> Iterator[slice]:

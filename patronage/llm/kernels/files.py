@@ -14,7 +14,7 @@ def write_file[T](uri: str, write: Callable[[pa.NativeFile], T]) -> T:
     A task that is lost leaves no partial file under that name. All attempts of a task must write
     the same bytes, as the first to finish wins.
     """
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     file_system.create_dir(folder)
@@ -29,11 +29,11 @@ def write_file[T](uri: str, write: Callable[[pa.NativeFile], T]) -> T:
 
 def open_file(uri: str) -> pa.NativeFile:
     """A file for reading at any offset."""
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     return file_system.open_input_file(path)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop leaves paths unescaped, and has its own name for the S3 scheme."""
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """A file system and a path. Hadoop leaves paths unescaped, and has its own name for S3."""
     scheme, _, rest = uri.partition(":")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")

@@ -10,12 +10,13 @@ import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.errors import SettingsError
-from patronage.llm.corpus import WORD
+from patronage.llm.corpus import or_empty
 from patronage.operators.skew import look_up
 from patronage.runtime import materialise
 
@@ -53,16 +54,18 @@ class Recipe:
 class Mixture:
     """A recipe applied to ``docs`` (doc_id, text, lang, source).
 
-    ``tokens`` is each row's length, by default in words; null or negative counts as 0. A null
-    language or source is the empty name. Rows that agree in id and text are drawn together.
+    ``tokens`` is each row's length, such as ``token_files.id_count``. It is worked out once, and
+    all later steps read the stored counts. A null or negative length is 0; such a row costs nothing
+    and is read and repeated with its neighbours. Texts, whether null, empty or very long, are
+    passed on whole. A null language or source is the empty name. Rows that agree in id and text are
+    drawn together. Other columns are kept, and a table without rows or tokens gives an empty
+    mixture.
     """
 
-    def __init__(self, docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> None:
-        length = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
-        names = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in LEAF]
-        keys = [*names, F.xxhash64("doc_id", "text").alias("identity")]
+    def __init__(self, docs: DataFrame, recipe: Recipe, tokens: Column) -> None:
+        keys = [*map(or_empty, LEAF), F.xxhash64("doc_id", "text").alias("identity")]
         self._recipe, self._rows = recipe, docs.select(*keys, F.struct("*").alias("row"))
-        length = F.greatest(length.cast("long"), F.lit(0)).alias("tokens")
+        length = F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens")
         self._lengths = materialise(docs.select(*keys, length))
         self._leaves = materialise(_allocate(self._lengths, recipe))
 
@@ -70,25 +73,34 @@ class Mixture:
         """For each leaf: its path, its ``n_docs``, and its ``supply`` and ``quota`` of tokens."""
         return self._leaves
 
+    def outcome(self) -> DataFrame:
+        """The ``budget`` with the tokens that each leaf really ``supplied``."""
+        supplied = F.sum(F.col("reads") * F.col("tokens")).alias("supplied")
+        totals = self._with_reads(self._lengths).groupBy(*LEAF).agg(supplied)
+        return self._leaves.join(totals, LEAF).select(*self._leaves.columns, "supplied")
+
     def documents(self, epoch_column: str | None = "epoch") -> DataFrame:
         """The chosen rows with all their columns, once for each epoch in which they are read.
 
         A row is read if it starts within the quota, so a leaf overshoots by less than its last
         draw. ``epoch_column`` counts from 0 and replaces a column of that name; None adds none.
         """
-        rows = look_up(self._rows, materialise(self._cuts()), LEAF)
-        is_in_last_epoch = F.coalesce(self._draw() <= F.col("last_draw"), F.lit(False))
-        rows = rows.select("row", (F.col("epochs") + is_in_last_epoch.cast("int")).alias("reads"))
         epoch = F.explode(F.sequence(F.lit(0), F.col("reads").cast("int") - 1)).alias("epoch")
-        read = rows.where("reads > 0").select("row", epoch)
+        read = self._with_reads(self._rows).where("reads > 0").select("row", epoch)
         if epoch_column:
             read = read.withColumn("row", F.col("row").withField(epoch_column, F.col("epoch")))
         return read.select("row.*")
 
+    def _with_reads(self, rows: DataFrame) -> DataFrame:
+        is_in_last_epoch = F.coalesce(self._draw() <= F.col("last_draw"), F.lit(False))
+        reads = F.zeroifnull("epochs") + is_in_last_epoch.cast("int")
+        return look_up(rows, self._cuts, LEAF).withColumn("reads", reads)
+
     def _draw(self) -> Column:
         """A row's place in the order of the epoch after the whole ones."""
         return F.shiftrightunsigned(F.xxhash64(F.lit(self._recipe.seed), "epochs", "identity"), 2)
 
+    @cached_property
     def _cuts(self) -> DataFrame:
         """Each leaf's whole ``epochs``, and the ``last_draw`` that it takes from the next one.
 
@@ -106,7 +118,7 @@ class Mixture:
         slices = materialise(_where_it_runs_out(rows, "slice"))
         inside = look_up(rows.drop("wanted"), slices, [*LEAF, "slice"]).where("wanted > 0")
         last = _where_it_runs_out(inside, "draw").select(*LEAF, F.col("draw").alias("last_draw"))
-        return leaves.join(last, LEAF, "left").select(*LEAF, "epochs", "last_draw")
+        return materialise(leaves.join(last, LEAF, "left").select(*LEAF, "epochs", "last_draw"))
 
 
 def _where_it_runs_out(rows: DataFrame, step: str) -> DataFrame:

@@ -4,6 +4,8 @@ The tables are ``documents``, ``labels``, ``benchmark`` and ``pages``. Tokenizer
 in ``tokenizers``, which defaults to the folder that the variable TOKENIZER_DIR names.
 """
 
+import functools
+import hashlib
 import os
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.errors import SettingsError
 from patronage.llm.capture_index import index_archives
-from patronage.llm.chat import SEGMENT, chat_windows, loss_texts, parse_turns
+from patronage.llm.chat import loss_texts, parse_turns, window_tables
 from patronage.llm.corpus import use_small_batches
 from patronage.llm.decontamination import with_contamination
 from patronage.llm.jaccard_join import similar_groups
@@ -22,7 +24,8 @@ from patronage.llm.quality import judge_quality
 from patronage.llm.resampling import Resampling, importance_ranks
 from patronage.llm.substring_dedup import remove_repeats
 from patronage.llm.token_counts import with_token_counts
-from patronage.llm.token_files import read_token_files, write_token_files
+from patronage.llm.token_estimates import vocabulary_estimate
+from patronage.llm.token_files import id_count, read_token_files, write_token_files
 from patronage.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from patronage.llm.warc import write_archives
 from patronage.sources.readers import read_as_stored
@@ -106,26 +109,42 @@ def export_tokens(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def id_tokenizer_digest(tokenizers: str | None = None) -> str:
+    """Tells whether ids were counted and written with the same tokenizer file."""
+    return hashlib.sha256(Path(_tokenizer(tokenizers, ID_TOKENIZER)).read_bytes()).hexdigest()
+
+
 def stored_token_ids(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """``export_tokens`` for all documents."""
     return export_tokens(_documents(spark, source), tokenizers)
 
 
-def training_mixture(spark: SparkSession, source: str, recipe: Recipe = TRAINING_MIX) -> DataFrame:
+def mixture_by_ids(
+    docs: DataFrame, recipe: Recipe = TRAINING_MIX, tokenizers: str | None = None
+) -> Mixture:
+    """A mixture whose budget is in the very ids that ``export_tokens`` writes."""
+    return Mixture(docs, recipe, id_count(docs.sparkSession, _tokenizer(tokenizers, ID_TOKENIZER)))
+
+
+def training_mixture(
+    spark: SparkSession, source: str, recipe: Recipe = TRAINING_MIX, tokenizers: str | None = None
+) -> DataFrame:
     """The documents of a mixture, once for each epoch in which they are read."""
-    return Mixture(_documents(spark, source), recipe).documents()
+    return mixture_by_ids(_documents(spark, source), recipe, tokenizers).documents()
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Format conversations, and digest the turns and loss text that their windows give back."""
-    return digest_windows(chat_windows(turns))
+    tokens = vocabulary_estimate(_tokenizer(tokenizers, COUNT_TOKENIZER))
+    digests = map(digest_windows, window_tables(turns, tokens=tokens))
+    return functools.reduce(DataFrame.union, digests)
 
 
 def digest_windows(windows: DataFrame) -> DataFrame:
     """For each conversation, checksums of what can be read from its windows.
 
     SHA-256 cannot be computed in parts, so this check brings a conversation's text together. Only
-    a split conversation needs a shuffle for that.
+    long conversations need a shuffle for that.
     """
     turns = F.slice("turns", F.col("n_context") + 1, F.size("turns"))
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -135,10 +154,10 @@ def digest_windows(windows: DataFrame) -> DataFrame:
     )
 
     def digest(name: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("segment", "window", name)))
+        in_order = F.sort_array(F.collect_list(F.struct("first_turn", name)))
         return F.sha2(F.array_join(in_order[name], ""), 256)
 
-    figures = (
+    return parts.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
         digest("lines").alias("turns_sha256"),
         F.sum(F.length("targets")).alias("loss_chars"),
@@ -146,8 +165,6 @@ def digest_windows(windows: DataFrame) -> DataFrame:
         F.sum(F.length("formatted")).alias("formatted_chars"),
         F.count("*").alias("n_windows"),
     )
-    whole = parts.where("NOT is_split").groupBy(*SEGMENT).agg(*figures).drop(*SEGMENT[1:])
-    return whole.union(parts.where("is_split").groupBy("conv_id").agg(*figures))
 
 
 def document_token_counts(

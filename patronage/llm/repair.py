@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from patronage.errors import SettingsError
 from patronage.llm.conversations import ORDER, in_order
+from patronage.llm.corpus import or_empty
 from patronage.llm.kernels import edits
 from patronage.llm.kernels.arrays import batches_of, each_value
 from patronage.llm.kernels.edits import FIGURES, INITIALS, REPAIR, SOUND, Costs, Editor, reports
@@ -52,7 +53,8 @@ class Repair:
         rows = turns.select(
             F.struct("conv_id").alias("key"),
             F.col("turn").cast("long").alias("number"),
-            *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ORDER[1:]),
+            or_empty("role"),
+            or_empty("text"),
         )
         editor, ordered = Editor(costs), in_order(rows, block_rows)
         self._whole = _repaired(_whole_conversations(ordered.ordinary), editor)
@@ -83,9 +85,10 @@ class Repair:
 
 
 def _whole_conversations(rows: DataFrame) -> DataFrame:
-    first = F.min("at").over(Window.partitionBy("key", "role", "text"))
+    first = F.min("at").over(Window.partitionBy("conv_id", "role", "text"))
     marked = rows.withColumn("symbol", _symbol(_last_character(), F.col("at") > first))
-    blocks = marked.groupBy("key").agg(_listed(*ORDER), _listed("symbol").symbol.alias("symbols"))
+    symbols = _listed("symbol").symbol.alias("symbols")
+    blocks = marked.groupBy("conv_id").agg(_listed(*ORDER), symbols)
     no_setting = F.lit(None).cast("struct<state: long>")
     return blocks.withColumns({"block": F.lit(0).cast("long"), "setting": no_setting})
 
@@ -112,7 +115,7 @@ def _blocks(rows: DataFrame, editor: Editor, block_rows: int) -> DataFrame:
     previous, is_last = F.lag("last").over(in_turn), F.lead("block").over(in_turn).isNull()
     borders = plan.select(*BLOCK, previous.alias("previous"), is_last.alias("is_last"))
     setting = F.struct("state", "after", "first_turn", "previous", "is_last").alias("setting")
-    settings = plan.join(borders, BLOCK).select(*BLOCK, "symbols", setting)
+    settings = plan.join(borders, BLOCK).select(*BLOCK, "key.conv_id", "symbols", setting)
     return rows.groupBy(*BLOCK).agg(_listed(*ORDER)).join(settings, BLOCK)
 
 
@@ -130,7 +133,7 @@ def _symbols_by_block(rows: DataFrame) -> DataFrame:
 
 def _repaired(blocks: DataFrame, editor: Editor) -> DataFrame:
     repair = _each(editor.repair, REPAIR, F.struct("rows", "symbols", "setting"))
-    return blocks.withColumn("repair", repair).select("key.conv_id", "block", "repair.*")
+    return blocks.withColumn("repair", repair).select("conv_id", "block", "repair.*")
 
 
 def _last_character() -> Column:

@@ -12,23 +12,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from patronage.errors import SettingsError
 from patronage.llm.corpus import (
-    new_folder,
+    folder_for_tasks,
     once_per_worker,
     row_key,
     store,
     text_bytes,
     total_bytes,
 )
-from patronage.llm.kernels.arrays import batches_of, each_row, slices_by_key
+from patronage.llm.kernels.arrays import batches_of, by_bytes, each_row
 from patronage.llm.kernels.files import open_file, write_file
 from patronage.llm.kernels.planes import Layout, TokenFile, write_tokens
 from patronage.llm.kernels.word_encoder import Encoder
@@ -54,21 +53,21 @@ def write_token_files(
     ``tokenizer_path`` is a local JSON file of the tokenizers library. Returns the folder, which
     must have been empty; by default it is a new one in the shared folder.
 
-    A null text is empty, and so is only the end id. Repeated rows are all written. Null ids come
-    last, and rows that share an id are ordered by a hash of their text. Other columns are ignored.
+    A null or empty text is only the end id. A very long one is encoded whole, in about ten times
+    its size. Repeated rows are all written. Null ids come last, and rows that share an id are
+    ordered by a hash of their text. Other columns are ignored, and an empty table gives no file.
     """
     if plane_bits not in (1, 8) or block_ids < 1 or not 0 <= end_id < 2**32:
         raise SettingsError("planes have 1 or 8 bits, blocks hold an id, and ids fit in 32 bits")
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     layout = Layout(2 if largest < 2**16 else 4, plane_bits, block_ids)
-    folder, encoder = new_folder(spark, folder), once_per_worker(spark, Encoder, definition)
+    folder, encoder = folder_for_tasks(spark, folder), once_per_worker(spark, Encoder, definition)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         end = np.uint32(end_id).tobytes()
         for batch in batches:
-            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-            for _, part in slices_by_key(sizes // BYTES_AT_ONCE):
+            for part in by_bytes(batch["text"], BYTES_AT_ONCE):
                 doc_ids, texts = (column[part].to_pylist() for column in batch.columns)
                 for doc_id, ids in zip(doc_ids, encoder().encode(texts), strict=True):
                     yield doc_id, np.frombuffer(ids + end, np.uint32)
@@ -92,6 +91,21 @@ def write_token_files(
     return folder
 
 
+def id_count(spark: SparkSession, tokenizer_path: str, text: str = "text") -> Column:
+    """How many ids ``write_token_files`` stores for a whole text, the end id included."""
+    encoder = once_per_worker(spark, Encoder, Path(tokenizer_path).read_text(encoding="utf-8"))
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        counts = []
+        for part in by_bytes(texts, BYTES_AT_ONCE):
+            counts += [len(ids) // 4 + 1 for ids in encoder().encode(texts[part].to_pylist())]
+            pa.default_memory_pool().release_unused()
+        return pa.array(counts, pa.int64())
+
+    return count(text_bytes(text))
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, with its place in the order and the ``start`` of its ids in the corpus."""
     in_order = Window.orderBy("name")

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from patronage.llm.corpus import new_folder, store, text_bytes
+from patronage.llm.corpus import folder_for_tasks, store, text_bytes
 from patronage.llm.kernels.arrays import batches_of, each_row
 from patronage.llm.kernels.files import open_file, write_file
 from patronage.llm.kernels.warc_records import GZIP, RECORD, members, parse_record, write_records
+from patronage.operators.skew import salted_join
 from patronage.runtime import materialise, shuffle_partitions
 
 MANIFEST = pa.schema({"name": "string", "n_records": "int64", "n_bytes": "int64"})
@@ -37,10 +38,12 @@ def write_archives(
     shared folder. Its table ``manifest`` is committed last.
 
     A null page is empty, and a null URL is about:blank. Null ids rank last. Repeated rows each get
-    a record with its own id, and revisit the first. Other columns are ignored.
+    a record with its own id, and revisit the first. A very long page is one record, which a task
+    holds whole. Other columns are ignored, and an empty table gives no archive.
     """
     spark = pages.sparkSession
-    folder, captures = new_folder(spark, folder), _captures(pages, crawled_at or datetime.now(UTC))
+    folder = folder_for_tasks(spark, folder)
+    captures = _captures(pages, crawled_at or datetime.now(UTC))
     facts = materialise(captures.withColumn("size", F.length("payload")).drop("payload"))
     size = facts.agg(F.sum("size")).first()[0] or 0
     files = max(shuffle_partitions(spark), math.ceil(size / payload_bytes_per_file))
@@ -121,5 +124,5 @@ def _originals(facts: DataFrame) -> DataFrame:
     """For each capture whose payload recurs, the first capture of it. No payload is shuffled."""
     rank = F.struct(F.isnull("page_id").alias("is_last"), "page_id", "warc_date", "url", "capture")
     firsts = facts.groupBy("digest").agg(F.min(rank).alias("original"), F.count("*").alias("n"))
-    recurring = facts.select("digest", "capture").join(materialise(firsts.where("n > 1")), "digest")
+    recurring = salted_join(facts, firsts.where("n > 1"), ["digest"], "inner")
     return recurring.select("capture", "original").distinct()

@@ -4,13 +4,16 @@ import itertools
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from patronage.errors import SettingsError
+from patronage.llm import queries
 from patronage.llm.mixing import Mixture, Recipe
 from patronage.operators import skew
-from tests.llm.corpora import bag, documents, odd_texts
+from tests.llm.corpora import bag, documents, odd_texts, prose, tokenizer_file, write_corpus
 
 DOMAINS = {"blog": "web", "forum": "web", "novel": "books"}
+WORDS = "length(text) DIV 2"
 SUPPLY = {("en", "blog"): 1000, ("en", "forum"): 20, ("de", "blog"): 150, ("en", "novel"): 3000}
 
 
@@ -25,6 +28,19 @@ def corpus(spark):
     return documents(spark, [(number, *row) for number, row in enumerate(texts)])
 
 
+def read_by_hand(docs, budget, seed: int, length) -> list[tuple]:
+    """The id and epoch of each row that starts within its leaf's quota."""
+    draw = f"shiftrightunsigned(xxhash64({seed}, e, xxhash64(doc_id, text)), 2)"
+    rows = docs.withColumn("draws", F.expr(f"transform(sequence(0L, 2L), e -> {draw})"))
+    rows, read = rows.fillna("", ["lang", "source"]).collect(), []
+    for leaf in budget.collect():
+        own = [row for row in rows if (row.lang, row.source) == (leaf.lang, leaf.source)]
+        stream = sorted((e, r.draws[e], r.doc_id, length(r.text)) for r in own for e in range(3))
+        starts = itertools.accumulate((item[3] for item in stream), initial=0)
+        read += [(item[2], item[0]) for item, start in zip(stream, starts) if start < leaf.quota]
+    return read
+
+
 @pytest.mark.parametrize(
     ("settings", "quotas"),
     [
@@ -42,7 +58,8 @@ def corpus(spark):
     ],
 )
 def test_budget(corpus, settings, quotas):
-    budget = Mixture(corpus, Recipe(DOMAINS, **{"max_epochs": 1} | settings)).budget()
+    recipe = Recipe(DOMAINS, **{"max_epochs": 1} | settings)
+    budget = Mixture(corpus, recipe, F.expr(WORDS)).budget()
     found = {(leaf.lang, leaf.source): leaf.quota for leaf in budget.collect()}
     assert found == dict(zip(SUPPLY, quotas))
 
@@ -50,22 +67,34 @@ def test_budget(corpus, settings, quotas):
 @pytest.mark.parametrize("broadcast_rows", [100, 0])
 def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(corpus, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
-    mixture = Mixture(corpus, Recipe(DOMAINS, tokens=1501, max_epochs=3, seed=broadcast_rows))
-    draw = f"shiftrightunsigned(xxhash64({broadcast_rows}, e, xxhash64(doc_id, text)), 2)"
-    rows = corpus.withColumn("draws", F.expr(f"transform(sequence(0L, 2L), e -> {draw})")).collect()
-    expected = []
-    for leaf in mixture.budget().collect():
-        own = [row for row in rows if (row.lang, row.source) == (leaf.lang, leaf.source)]
-        stream = sorted(
-            (e, row.draws[e], row.doc_id, len(row.text) // 2) for row in own for e in range(3)
-        )
-        starts = itertools.accumulate((item[3] for item in stream), initial=0)
-        expected += [
-            (item[2], item[0]) for item, start in zip(stream, starts) if start < leaf.quota
-        ]
+    recipe = Recipe(DOMAINS, tokens=1501, max_epochs=3, seed=broadcast_rows)
+    mixture = Mixture(corpus, recipe, F.expr(WORDS))
+    expected = read_by_hand(corpus, mixture.budget(), recipe.seed, lambda text: len(text) // 2)
     assert bag(mixture.documents().select("doc_id", "epoch")) == bag(expected)
 
 
+def test_query_budgets_in_the_ids_that_token_files_hold(spark, tmp_path):
+    def length(text: str | None) -> int:
+        return len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.ID_TOKENIZER))
+    rows = [(n, prose(n, 30), "en", f"src{n % 3 * 9}") for n in range(150)]
+    rows += [(n, f"{n} of the " * 10, "de", "src0") for n in range(150, 250)]
+    rows += [(-n, text, None, None) for n, (_, text) in enumerate(odd_texts(), 1)]
+    mixture = queries.mixture_by_ids(docs := documents(spark, rows))
+    mixed = queries.training_mixture(spark, write_corpus(spark, tmp_path, rows))
+    expected = read_by_hand(docs, mixture.budget(), queries.TRAINING_MIX.seed, length)
+    assert bag(mixed.select("doc_id", "epoch")) == bag(expected)
+
+    stored = queries.export_tokens(mixed).join(docs.select("doc_id", "lang", "source"), "doc_id")
+    leaves = stored.fillna("").groupBy("lang", "source")
+    leaves = leaves.agg(F.sum("n_tokens").alias("written"), F.max("n_tokens").alias("longest"))
+    outcome = mixture.outcome().join(leaves, ["lang", "source"]).collect()
+    assert sum(leaf.quota for leaf in outcome) == sum(length(row[1]) for row in rows)
+    for leaf in outcome:
+        assert leaf.quota <= leaf.written == leaf.supplied < leaf.quota + leaf.longest
+
+
 def test_odd_rows_come_through_whole_epochs_unchanged(spark):
     docs = documents(spark, odd_texts()).withColumn("epoch", F.lit("own"))
     mixed = Mixture(docs, Recipe(share=2), tokens=F.length("text")).documents(epoch_column=None)
@@ -74,7 +103,8 @@ def test_odd_rows_come_through_whole_epochs_unchanged(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no tokens"])
 def test_nothing_to_mix(spark, rows):
-    assert Mixture(documents(spark, rows), Recipe(tokens=10)).documents().collect() == []
+    mixture = Mixture(documents(spark, rows), Recipe(tokens=10), F.expr(WORDS))
+    assert mixture.documents().collect() == []
 
 
 @pytest.mark.parametrize(

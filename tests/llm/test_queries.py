@@ -1,5 +1,6 @@
 """The queries agree with their SQL, and their tasks need no copy of the package."""
 
+import hashlib
 import importlib
 import pkgutil
 import subprocess
@@ -9,11 +10,13 @@ import zlib
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from patronage.llm import kernels, queries
+from patronage.runtime import small_table
 from tests.comparison import assert_same_rows, stated
-from tests.llm.corpora import bag, tokenizer_file
+from tests.llm.corpora import bag, odd_texts, tokenizer_file, write_corpus
 
 
 @pytest.mark.parametrize(
@@ -32,6 +35,27 @@ def test_checksums_are_those_of_the_library_ids(spark, small):
     assert bag(queries.stored_token_ids(spark, small)) == bag(expected)
 
 
+def test_token_counts_are_those_of_the_library(spark, tmp_path):
+    model = SentencePieceProcessor(model_file=tokenizer_file(queries.COUNT_TOKENIZER))
+    rows = [*odd_texts(), (1, " ".join(["the"] * 4096)), (2, " ".join(["the"] * 4097))]
+    counts = [(n, len((text or "").encode()), len(model.encode(text or ""))) for n, text in rows]
+    found = queries.document_token_counts(spark, write_corpus(spark, tmp_path, rows))
+    assert bag(found) == bag((*row, row[2] > 4096) for row in counts)
+
+
+def test_archived_pages_revisit_the_first_of_their_payload(spark, tmp_path):
+    pages = [html for _, html in odd_texts()] + ["x" * 99, "x" * 100] * 2
+    rows = [(n, f"http://example.org/{n % 3}" if n % 4 else None, h) for n, h in enumerate(pages)]
+    table = small_table(spark, rows, "page_id long, url string, html string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    payloads, expected = [(html or "").encode() for html in pages], []
+    for n, payload in enumerate(payloads):
+        first = payloads.index(payload) if len(payload) >= 100 else n
+        kind = ("response", None) if first == n else ("revisit", first)
+        expected.append((n, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert bag(queries.archived_pages(spark, str(tmp_path))) == bag(expected)
+
+
 def test_kernels_travel_without_the_package(tmp_path):
     names = (found.name for found in pkgutil.iter_modules(kernels.__path__, f"{kernels.__name__}."))
     own = [

@@ -4,6 +4,7 @@ import pytest
 
 from patronage.llm import queries
 from patronage.llm.chat import Budget, chat_windows
+from patronage.llm.repair import Repair
 from patronage.runtime import materialise
 from patronage.sources.readers import read_as_stored
 from tests.llm.corpora import bag, tokenizer_file
@@ -14,6 +15,15 @@ def split_conversations(spark, source):
     return queries.digest_windows(chat_windows(turns, Budget(segment_turns=3)))
 
 
+def repaired_conversations(spark, source):
+    return Repair(read_as_stored(spark, source, "conversations"), block_rows=3).report()
+
+
+def mixture(spark, source):
+    tokenizer_file(queries.ID_TOKENIZER)
+    return queries.training_mixture(spark, source)
+
+
 def token_ids(spark, source):
     tokenizer_file(queries.ID_TOKENIZER)
     return queries.stored_token_ids(spark, source)
@@ -41,7 +51,10 @@ def lose_shuffle_output(df) -> int:
         queries.repeated_passages,
         queries.archived_pages,
         queries.near_copy_groups,
-        queries.training_mixture,
+        queries.document_languages,
+        queries.importance_sample,
+        mixture,
+        repaired_conversations,
         split_conversations,
         token_ids,
     ],
