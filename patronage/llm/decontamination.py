@@ -1,10 +1,9 @@
 """Finds benchmark questions and answers in training documents.
 
 The word windows of all items go into one Aho-Corasick automaton, which each worker builds once and
-runs over every text once. The corpus is never shuffled.
+runs over every text once. The corpus is never shuffled or stored.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,64 +12,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from patronage.llm.corpus import once_per_worker, store, text_bytes, total_bytes
-from patronage.llm.kernels.arrays import each_value
+from patronage.errors import InputError, SettingsError
+from patronage.llm.corpus import once_per_worker, text_bytes, total_bytes
 from patronage.llm.kernels.automaton import FINDINGS, Matcher
 
+MAX_WINDOW_WORDS = 1000
+
 
 @dataclass(frozen=True)
 class Search:
     """Looks for windows of ``words`` words from each of the benchmark's text ``fields``.
 
-    An automaton takes about 400 times the memory of its items. A benchmark of more than
-    ``automaton_bytes`` is therefore split, and the corpus is scanned once for each part.
+    The benchmark is broadcast, and building its automaton takes about 15 times its size in every
+    worker. One of more than ``max_bytes`` is refused rather than left to exhaust their memory:
+    raise the bound if the workers have room, or search for one suite of items after the other.
     """
 
     words: int = 10
     fields: Sequence[str] = ("text",)
-    automaton_bytes: int = 2 << 20
+    max_bytes: int = 128 << 20
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.words <= MAX_WINDOW_WORDS:
+            raise SettingsError(f"a window has 1 to {MAX_WINDOW_WORDS:,} words")
 
 
 DEFAULT_SEARCH = Search()
 
 
+def contamination_of(
+    benchmark: DataFrame, search: Search = DEFAULT_SEARCH, text: str = "text"
+) -> Column:
+    """A struct of a whole text's ``n_words``, its ``hits``, and the ``items`` that they come from.
+
+    Hits are the maximal runs of hit words, as half-open ranges of words and of characters of the
+    original text. The ids of the items are sorted as strings.
+
+    A-Z is lower-cased, and words end at ASCII characters other than letters and digits. Null and
+    empty texts and items have no words. A very long text takes a few times its own size in memory.
+    Items that share an id or are repeated count once, and an item without an id hits words but is
+    not listed. An empty benchmark hits nothing.
+    """
+    fields = F.explode(F.array(*search.fields)).alias("text")
+    items = benchmark.select(F.col("item_id").cast("string"), fields)
+    items = items.withColumn("text", text_bytes()).distinct()
+    if (size := total_bytes(items)) > search.max_bytes:
+        raise InputError(f"the benchmark has {size:,} bytes, and max_bytes is {search.max_bytes:,}")
+    matcher = once_per_worker(benchmark.sparkSession, Matcher, items.toArrow(), search.words)
+
+    @F.arrow_udf(from_arrow_type(FINDINGS))
+    def scan(texts: pa.Array) -> pa.Array:
+        return matcher().scan(texts)
+
+    return scan(text_bytes(text))
+
+
 def with_contamination(
     docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH
 ) -> DataFrame:
-    """Every row of ``docs`` with a struct ``contamination``, which replaces a column of that name.
+    """Every row with its ``contamination_of`` as ``contamination``, in place of a column so named.
 
-    It holds ``n_words``, the sorted ids of the ``items`` found, as strings, and the ``hits``: the
-    maximal runs of hit words, as half-open ranges of words and of characters of the original text.
-
-    A-Z is lower-cased, and words end at ASCII characters other than letters and digits. Null texts
-    and null items have no words. Items that share an id count once, and an item without an id hits
-    words but is not listed. Each row is judged by itself.
+    Each row is judged by its text alone, repeated or not. An empty table stays empty.
     """
-    items = benchmark.select(
-        F.col("item_id").cast("string"), F.explode(F.array(*search.fields)).alias("text")
-    ).withColumn("text", text_bytes())
-    parts = max(math.ceil(total_bytes(items.distinct()) / search.automaton_bytes), 1)
-    found = docs.withColumn("contamination", F.lit(None).cast(from_arrow_type(FINDINGS)))
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
-        found = (store(found) if part else found).withColumn("contamination", _scan(own, search))
-    return found
+    return docs.withColumn("contamination", contamination_of(benchmark, search))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH
 ) -> DataFrame:
     """The rows in which no window occurs, with all their columns."""
-    found = with_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, search)
-    return found.where("size(contamination.hits) = 0").select("row.*")
-
-
-def _scan(items: DataFrame, search: Search) -> Column:
-    listed = [(item_id, bytes(text)) for item_id, text in items.collect()]
-    matcher = once_per_worker(items.sparkSession, Matcher, listed, search.words)
-
-    @F.arrow_udf(from_arrow_type(FINDINGS))
-    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        return pa.array(list(map(matcher().scan, each_value(texts), each_value(earlier))), FINDINGS)
-
-    return scan(text_bytes(), "contamination")
+    return docs.where(F.size(contamination_of(benchmark, search).hits) == 0)

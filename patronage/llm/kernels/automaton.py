@@ -1,56 +1,183 @@
-"""One Aho-Corasick automaton over the word windows of benchmark items."""
+"""One Aho-Corasick automaton over the word windows of benchmark items, in flat arrays.
 
+The alphabet is the items' words, by number. Every path in the trie spells a stretch of the items,
+so nodes need not be stored: a state is the first ``place`` at which its words occur, and their
+count, its ``depth``. One edge of a state simply reads on from that place, and only the edges that
+branch off are listed. The failure link drops the first word. A word of the benchmark thus takes
+about 40 bytes, however wide the windows are.
+
+No state is deeper than a window. Texts are therefore cut into lanes that overlap by one window, and
+all lanes step through the automaton side by side.
+"""
+
+import itertools
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 
-from patronage.llm.kernels.arrays import merged_intervals
+from patronage.llm.kernels.arrays import (
+    by_bytes,
+    counted,
+    each_value,
+    merged_intervals,
+    offsets_of,
+    ranges,
+    slices_by_key,
+)
+from patronage.llm.kernels.words import NORMAL_FORM, word_values
 
 HIT = pa.struct(dict.fromkeys(["first_word", "end_word", "start", "end"], pa.int64()))
 FINDINGS = pa.struct({"n_words": pa.int64(), "hits": pa.list_(HIT), "items": pa.list_(pa.string())})
 
-# Lower-cases A-Z, and turns every other ASCII character that is no letter or digit into a space.
-NORMAL_FORM = bytes(n if n > 127 or chr(n).isalnum() else 32 for n in range(256)).lower()
+BYTES_AT_ONCE = 2 << 20
+WORDS_AT_ONCE = 1 << 19
+LANE = 128
+# The number of the end of a text, and of every word that no item has. No edge reads it.
+BREAK = 0
 
 
 class Matcher:
     """Finds the windows of ``width`` words of some items. A shorter item is one window."""
 
-    def __init__(self, items: Iterable[tuple[str | None, bytes]], width: int) -> None:
-        owners = defaultdict(set)
-        for item_id, text in items:
-            words = text.translate(NORMAL_FORM).split()
-            for first in range(max(len(words) - width + 1, bool(words))):
-                owners[_spelled(words[first : first + width])].update({item_id} - {None})
-        self._automaton = ahocorasick.Automaton()
-        for window, item_ids in owners.items():
-            self._automaton.add_word(window, (window.count(" ") - 1, tuple(item_ids)))
-        self._automaton.make_automaton()
-
-    def scan(self, text: bytes, earlier: dict | None) -> tuple:
-        """The ``FINDINGS`` in a text, merged with those that other items gave."""
-        words = text.translate(NORMAL_FORM).split()
-        normal, earlier = _spelled(words), earlier or {"hits": [], "items": []}
-        hits = [(hit["first_word"], hit["end_word"]) for hit in earlier["hits"]]
-        items, passed, position = set(earlier["items"]), 0, 0
-        for last, (size, item_ids) in self._automaton.iter(normal) if len(self._automaton) else ():
-            passed, position = passed + normal.count(" ", position, last), last
-            hits.append((passed - size, passed))
-            items.update(item_ids)
-        return len(words), _located(text, hits) if hits else [], sorted(items)
-
-
-def _spelled(words: list[bytes]) -> str:
-    """Words between spaces, one character to the byte, so that only whole words match."""
-    return (b" %b " % b" ".join(words)).decode("latin-1")
-
-
-def _located(text: bytes, hits: list[tuple[int, int]]) -> list[tuple]:
+    def __init__(self, items: pa.Table, width: int) -> None:
+        numbers = defaultdict(itertools.count(BREAK + 1).__next__)
+        self._words, starts = _numbered(each_value(items["text"]), numbers.__getitem__)
+        self._numbers, self._width, self._ids = dict(numbers), width, items["item_id"].to_pylist()
+        lengths, places = np.diff(starts) - 1, np.arange(len(self._words), dtype=np.int32)
+        owners = np.arange(len(lengths), dtype=np.int32).repeat(lengths + 1)
+        room = np.minimum(starts[1:].astype(np.int32)[owners] - 1 - places, width).astype(np.int16)
+
+        self._earlier, self._shared = self._earlier_occurrences(room)
+        new = places[self._shared < room]
+        forks = self._earlier[new], self._shared[new], self._words[new + self._shared[new]]
+        self._edges, self._targets = _sorted_by(self._edge(*forks), new)
+
+        is_window = room == width
+        is_window[starts[:-1][lengths > 0]] = True
+        ends = self._state(self._first(places[is_window], room[is_window]), room[is_window])
+        self._windows, self._owners = _sorted_by(ends, owners[is_window])
+
+        # The depth from which a state that reads up to each place has a window to report.
+        self._reports_from = np.full(len(places) + 1, width + 1, np.int16)
+        self._reports_from[places[room == width] + width] = width
+        self._sizes = np.unique(room[is_window])[::-1].tolist()
+        for size in filter(width.__gt__, self._sizes):
+            some = places[room >= size]
+            _, is_item = _look_up(self._windows, self._state(self._first(some, size), size))
+            self._reports_from[some[is_item] + size] = size
+
+    def scan(self, texts: pa.Array) -> pa.StructArray:
+        """The ``FINDINGS`` in each text."""
+        parts = (texts[part].to_pylist() for part in by_bytes(texts, BYTES_AT_ONCE))
+        return pa.array([found for part in parts for found in self._findings(part)], FINDINGS)
+
+    def _findings(self, texts: Sequence[bytes]) -> Iterator[tuple]:
+        words, starts = _numbered(texts, self._numbers.get, itertools.repeat(BREAK))
+        hits, items = defaultdict(list), defaultdict(set)
+        for firsts, size, lows, highs in self._matches(words):
+            for text, part in slices_by_key(np.searchsorted(starts, firsts, "right") - 1):
+                own = firsts[part] - starts[text]
+                hits[text].append(merged_intervals(own, own + size))
+                low, high = merged_intervals(lows[part], highs[part])
+                items[text].update(counted(self._owners[ranges(low, high - low)])[0].tolist())
+        for number, (text, n_words) in enumerate(zip(texts, (np.diff(starts) - 1).tolist())):
+            names = {self._ids[item] for item in items.get(number, ())} - {None}
+            yield n_words, _located(text, hits[number]) if number in hits else [], sorted(names)
+
+    def _matches(self, words: np.ndarray) -> Iterator[tuple]:
+        """Windows of one size at a time: their first words in order, and their range of owners."""
+        for start in range(0, len(words) if self._sizes else 0, WORDS_AT_ONCE):
+            places, depths = self._run(words, start)
+            lasts = np.flatnonzero(self._reports_from[places + depths] <= depths)
+            for size in self._sizes:
+                deep = lasts[depths[lasts] >= size]
+                states = self._state(self._first(places[deep] + depths[deep] - size, size), size)
+                lows, is_window = _look_up(self._windows, states)
+                highs = np.searchsorted(self._windows, states[is_window], "right")
+                yield start + deep[is_window] + 1 - size, size, lows[is_window], highs
+
+    def _run(self, words: np.ndarray, start: int) -> np.ndarray:
+        """The place and the depth of the state after each of the words from ``start`` on."""
+        end = min(start + WORDS_AT_ONCE, len(words))
+        lanes = np.arange(start, end, LANE)
+        places, depths = state = np.zeros((2, len(lanes)), np.int64)
+        visited = np.empty((LANE, 2, len(lanes)), np.int64)
+        for step in range(1 - self._width, LANE):
+            # Before the first word and after the last, a lane reads the last one, which is a break.
+            self._step(places, depths, words[(lanes + step).clip(-1, len(words) - 1)])
+            visited[max(step, 0)] = state
+        return visited.transpose(1, 2, 0).reshape(2, -1)[:, : end - start]
+
+    def _step(self, places: np.ndarray, depths: np.ndarray, words: np.ndarray) -> None:
+        """Move each lane over its word, following failure links until an edge or the root."""
+        places[words == BREAK] = depths[words == BREAK] = 0
+        lanes = np.flatnonzero(words)
+        while len(lanes):
+            place, depth, word = places[lanes], depths[lanes], words[lanes]
+            edges, branches = _look_up(self._edges, self._edge(place, depth, word))
+            places[lanes[branches]] = self._targets[edges[branches]]
+            moves = branches | (self._words[place + depth] == word)
+            depths[lanes[moves]] += 1
+            lanes = lanes[~moves & (depth > 0)]
+            depths[lanes] -= 1
+            places[lanes] = self._first(places[lanes] + 1, depths[lanes])
+
+    def _first(self, places: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
+        """Where the so many words at each of these places occur first."""
+        places, depths = places * (depths > 0), np.broadcast_to(depths, len(places))
+        moving = np.flatnonzero(depths)
+        while len(moving := moving[self._shared[places[moving]] >= depths[moving]]):
+            places[moving] = self._earlier[places[moving]]
+        return places
+
+    def _earlier_occurrences(self, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each place, the first earlier one that agrees with it longest, and for how long."""
+        earlier, shared = np.zeros(len(room), np.int32), np.zeros(len(room), np.int16)
+        tied = np.arange(len(room), dtype=np.int32)
+        for depth in range(self._width):
+            tied = tied[room[tied] > depth]
+            kinds = np.where(shared[tied] == depth, earlier[tied], tied)
+            keys, tied = _sorted_by(self._edge(kinds, depth, self._words[tied + depth]), tied)
+            first = tied[np.searchsorted(keys, keys[:-1])]
+            is_later = first != tied
+            earlier[tied[is_later]], shared[tied[is_later]] = first[is_later], depth + 1
+            tied = tied[is_later | np.roll(is_later, -1)]
+        return earlier, shared
+
+    def _state(self, places: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
+        return places.astype(np.int64) * (self._width + 1) + depths
+
+    def _edge(self, places: np.ndarray, depths: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+        return self._state(places, depths) * (len(self._numbers) + 1) + words
+
+
+def _numbered(texts, number_of, *more) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the words of all texts with a break after each, and where each starts."""
+    ending = np.full(1, BREAK, np.int32)
+    each = [
+        word_values(text.translate(NORMAL_FORM), lambda some: map(number_of, some, *more), np.int32)
+        for text in texts
+    ]
+    words = np.concatenate([ending[:0], *(part for own in each for part in (own, ending))])
+    return words, offsets_of([len(own) + 1 for own in each])
+
+
+def _sorted_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and their values. The keys end in one more that is greater than any."""
+    order = np.argsort(keys, kind="stable")
+    return np.append(keys[order], np.iinfo(np.int64).max), values[order]
+
+
+def _look_up(keys: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    places = np.searchsorted(keys, sought)
+    return places, keys[places] == sought
+
+
+def _located(text: bytes, hits: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
     """Maximal runs of hit words, with the characters that they span in the original text."""
-    firsts, ends = merged_intervals(*np.array(hits).T)
+    firsts, ends = merged_intervals(*map(np.concatenate, zip(*hits, strict=True)))
     is_letter = np.frombuffer(b" %b " % text.translate(NORMAL_FORM), np.uint8) != 32
     word_bounds = np.flatnonzero(is_letter[1:] != is_letter[:-1])
     bounds = np.stack([word_bounds[2 * firsts], word_bounds[2 * ends - 1]])

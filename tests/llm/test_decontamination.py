@@ -1,13 +1,22 @@
 """The automaton finds what a search for every window finds. The test items are made up."""
 
+import hashlib
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from patronage.errors import InputError
 from patronage.llm.decontamination import Search, drop_contaminated, with_contamination
+from patronage.llm.kernels import automaton
+from patronage.llm.queries import benchmark_overlap
 from patronage.runtime import small_table
 from tests.comparison import plan_of
-from tests.llm.corpora import bag, documents, odd_texts, prose
+from tests.llm.corpora import bag, documents, odd_texts, prose, write_corpus
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEMS = [
@@ -27,17 +36,22 @@ TEXTS = [
     "What is 語語",
     prose(8, 20_000) + " " + prose(1, 11),
 ]
+PHRASES = st.lists(st.sampled_from("aaabbc"), max_size=25).map(" ".join)
 
 
-def by_searching(text):
+def as_binary(texts: list[str]) -> pa.Array:
+    return pa.array([text.encode() for text in texts], pa.binary())
+
+
+def by_searching(text, benchmark=ITEMS, width=10):
     def words_of(one):
         return list(re.finditer(WORD, (one or "").encode().lower().decode()))
 
     found = words_of(text)
     words, is_hit, items = [word[0] for word in found], ["."] * len(found), set()
-    for item_id, item in ITEMS:
+    for item_id, item in benchmark:
         own = [word[0] for word in words_of(item)]
-        size = min(len(own), 10)
+        size = min(len(own), width)
         windows = {tuple(own[at : at + size]) for at in range(len(own) - size + 1)} - {()}
         for at in range(len(words)):
             if tuple(words[at : at + size]) in windows:
@@ -53,10 +67,51 @@ def items(spark):
     return small_table(spark, ITEMS * 2, "item_id long, text string")
 
 
-@pytest.mark.parametrize("search", [Search(), Search(automaton_bytes=300)], ids=["one", "in parts"])
-def test_hits_items_and_offsets_in_the_original(spark, items, search):
+@settings(deadline=None, max_examples=500)
+@given(*[st.lists(PHRASES, max_size=6)] * 2, *(st.integers(1, most) for most in (6, 5, 20)))
+def test_automaton_on_items_that_overlap_in_every_way(items, texts, width, lane, words_at_once):
+    table = pa.table({"item_id": list(map(str, range(len(items)))), "text": as_binary(items)})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(automaton, "LANE", lane)
+        patch.setattr(automaton, "WORDS_AT_ONCE", words_at_once)
+        found = automaton.Matcher(table, width).scan(as_binary(texts)).to_pylist()
+    found = [(f["n_words"], [tuple(hit.values()) for hit in f["hits"]], f["items"]) for f in found]
+    assert found == [by_searching(text, list(enumerate(items)), width) for text in texts]
+
+
+def test_benchmark_of_twenty_megabytes_makes_one_small_automaton():
+    words = np.random.default_rng(0).integers(10_000, 99_999, (34_000, 100)).astype("S5")
+    texts = list(map(b" ".join, words.tolist()))
+    table = pa.table({"item_id": list(map(str, range(len(texts)))), "text": texts})
+    tracemalloc.start()
+    matcher = automaton.Matcher(table, 10)
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    print(held, peak)
+    assert table.nbytes > 20e6 and held < 150e6 and peak < 400e6
+    found = matcher.scan(pa.array([b" ".join(words[777, 5:end]) for end in (14, 15)]))
+    assert found.field("items").to_pylist() == [[], ["777"]]
+
+
+def test_benchmark_beyond_the_bound_is_not_broadcast(spark, items):
+    with pytest.raises(InputError, match="max_bytes"):
+        drop_contaminated(documents(spark, []), items, Search(max_bytes=300))
+
+
+def test_query(spark, tmp_path):
+    rows, expected = [*enumerate(TEXTS), *odd_texts()], []
+    for doc_id, text in rows:
+        n_words, hits, names = by_searching(text)
+        n_hit = sum(end - first for first, end, *_ in hits)
+        digest = hashlib.sha256(",".join(names).encode())
+        expected.append((doc_id, n_words, n_hit, len(names), digest.hexdigest(), n_hit > 0))
+    found = benchmark_overlap(spark, write_corpus(spark, tmp_path, rows, items=ITEMS))
+    assert bag(found) == bag(expected)
+
+
+def test_hits_items_and_offsets_in_the_original(spark, items):
     rows = [*enumerate(TEXTS), *odd_texts()]
-    found = with_contamination(documents(spark, rows), items, search).collect()
+    found = with_contamination(documents(spark, rows), items).collect()
     assert bag(row[:2] for row in found) == bag(rows)
     assert [row.contamination for row in found] == [by_searching(row.text) for row in found]
 
