@@ -1,29 +1,67 @@
-"""The counts behind the quality rules, for one text at a time."""
-
-from collections import Counter
+"""The counts behind the quality rules. Words and lines are held as numbers, not as objects."""
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from patronage.llm.kernels.arrays import by_bytes, counted, each_value
 
 NAMES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 COUNTS = pa.struct(dict.fromkeys(NAMES, pa.int64()))
 
+BYTES_AT_ONCE = 1 << 18
+WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
 SPACES_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 
-def count_text(text: bytes) -> tuple[int, ...]:
-    """The ``COUNTS`` of a UTF-8 text."""
-    words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
-    characters = len(text.translate(None, SPACES_AND_CONTINUATIONS))
-    symbols = len(text) - len(text.translate(None, SYMBOLS))
-    duplicates = len(lines) - len(set(lines))
-    return len(words), characters, symbols, len(lines), duplicates, _repeated(words)
+def count_texts(texts: pa.Array) -> pa.StructArray:
+    """The ``COUNTS`` of each UTF-8 text."""
+    found = [_count(texts[part]) for part in by_bytes(texts, BYTES_AT_ONCE)]
+    return pa.chunked_array(found, COUNTS).combine_chunks()
+
+
+def _count(texts: pa.Array) -> pa.StructArray:
+    def per_text(owners: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(owners, np.arange(len(texts) + 1, dtype=owners.dtype)))
+
+    def without(dropped: bytes) -> np.ndarray:
+        return np.array([len(text.translate(None, dropped)) for text in each_value(texts)])
+
+    strings = texts.cast(pa.binary()).view(pa.string())
+    lines, holders = _numbered(pc.split_pattern(strings, "\n"))
+    n_lines, (distinct, _) = per_text(holders), counted(holders.astype(np.int64) << 32 | lines)
+    words, owners = _numbered(pc.ascii_split_whitespace(strings))
+    counts = (
+        per_text(owners),
+        without(SPACES_AND_CONTINUATIONS),
+        pc.binary_length(texts).to_numpy() - without(SYMBOLS),
+        n_lines,
+        n_lines - per_text(distinct >> 32),
+        per_text(owners[_is_repeated(words, owners)]),
+    )
+    return pa.StructArray.from_arrays(counts, type=COUNTS)
+
+
+def _numbered(pieces: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece that is not blank, a number that equal pieces share, and that of its text."""
+    encoded = pieces.flatten().dictionary_encode()
+    is_filled = pc.binary_length(pc.ascii_ltrim_whitespace(encoded.dictionary)).to_numpy() > 0
+    owners = np.arange(len(pieces), dtype=np.int32).repeat(pieces.value_lengths())
+    is_filled = is_filled[numbers := encoded.indices.to_numpy()]
+    return numbers[is_filled], owners[is_filled]
 
 
-def _repeated(words: list[bytes]) -> int:
-    """The words inside any three-word window that occurs more than once."""
-    windows = list(zip(words[:-2], words[1:-1], words[2:], strict=True))
-    if len(times := Counter(windows)) == len(windows):
-        return 0
-    starts = [start for start, window in enumerate(windows) if times[window] > 1]
-    return len({start + inside for start in starts for inside in range(3)})
+def _is_repeated(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each word lies in a window that occurs more than once in its text."""
+    count = max(len(words) - WINDOW + 1, 0)
+    columns = [words[skip : skip + count] for skip in range(WINDOW)]
+    # The sort is stable, so the equal windows of one text become neighbours.
+    order = np.lexsort(columns).astype(np.int32)
+    is_twin = (owners[:count] == owners[WINDOW - 1 :])[order[1:]]
+    for column in (*columns, owners):
+        is_twin &= np.diff(column[order]) == 0
+    is_repeated = np.zeros(len(words), bool)
+    for skip in range(WINDOW):
+        is_repeated[order[1:][is_twin] + skip] = is_repeated[order[:-1][is_twin] + skip] = True
+    return is_repeated

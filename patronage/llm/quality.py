@@ -1,9 +1,12 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-Each measure is sketched for every language and source over all documents. A document passes if its
-measures lie within fences around its group's quartiles. A small group borrows the merged sketch of
-its language, or else of the corpus. Fences reject outliers rather than a fixed share, so a source
-that is all clean loses nothing.
+Each rule is a ratio of two counts, sketched for every language and source. A document passes if its
+ratios lie within Tukey's outer fences around its group's quartiles, on a logarithmic scale. Fences
+reject outliers rather than a fixed share, so a source that is all clean loses next to nothing.
+
+Most texts have no symbols or repeats at all, and quartiles of 0 give no scale. As is usual for such
+counts (Haldane 1956), both get one half more. A text without symbols then says that its rate is
+below what its length could show, and the group's lengths set the scale until its rates take over.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,44 +18,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from patronage.llm import quantile_sketch
-from patronage.llm.corpus import store, text_bytes
-from patronage.llm.kernels.arrays import each_value
-from patronage.llm.kernels.text_counts import COUNTS, count_text
+from patronage.llm.corpus import or_empty, store, text_bytes
+from patronage.llm.kernels.text_counts import COUNTS, count_texts
 from patronage.operators.skew import look_up
 from patronage.runtime import materialise
 
 GROUP = ["lang", "source"]
+QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure in SQL over a text's counts, and its fences' least distance from the quartiles.
-
-    That distance matters where most texts score alike, as with no symbols at all.
-    """
+    """A ``count`` ``per`` another one, both in SQL over a text's counts. 0 is never too many."""
 
     name: str
-    measure: str
-    least_margin: float
+    count: str
+    per: str
     is_two_sided: bool = False
 
+    def ratio(self) -> Column:
+        """The measure that is sketched and judged. It is always positive."""
+        return F.expr(f"({self.count} + 0.5D) / ({self.per} + 0.5D)")
+
 
 @dataclass(frozen=True)
 class Standards:
-    """Fences lie ``spreads`` interquartile ranges out, in groups of ``min_group`` texts or more.
+    """Fences lie ``spreads`` interquartile ranges beyond the quartiles.
+
+    The quartiles of a group of n texts are blended with those of its language, n to
+    ``prior_texts``, and those of a language likewise with the corpus's. So a group gains its say
+    text by text.
 
     Whatever its group, a text fails with fewer than ``min_words`` words, or with more than
-    ``max_repeat_percent`` of them in repeated windows.
+    ``max_repeat_percent`` of them in repeated windows. Such a text does not widen any fence.
     """
 
     rules: Sequence[Rule] = (
-        Rule("word_length", "word_chars / n_words", 1.0, is_two_sided=True),
-        Rule("symbols", "n_symbols / n_words", 0.1),
-        Rule("duplicate_lines", "n_dup_lines / n_lines", 0.35),
-        Rule("repeated_words", "n_repeat_words / n_words", 0.4),
+        Rule("word_length", "word_chars", "n_words", is_two_sided=True),
+        Rule("symbols", "n_symbols", "n_words"),
+        Rule("duplicate_lines", "n_dup_lines", "n_lines - n_dup_lines"),
+        Rule("repeated_words", "n_repeat_words", "n_words - n_repeat_words"),
     )
-    spreads: float = 5.0
-    min_group: int = 100
+    spreads: float = 3.0
+    prior_texts: float = 100
     min_words: int = 50
     max_repeat_percent: int = 50
 
@@ -64,66 +72,78 @@ def judge_quality(docs: DataFrame, standards: Standards = DEFAULT_STANDARDS) ->
     """For each row of ``docs`` (doc_id, text, lang, source): its id, counts and verdict.
 
     The verdict is ``base_failed``, the names of the adaptive rules that are ``broken``, and
-    ``kept``. Words are split at ASCII white space. A null text has none, and fails. A null language
-    or source is a group with the empty name. Repeated rows all count, and other columns are
-    ignored.
+    ``kept``. Words are split at ASCII white space. A null or empty text has none, and fails. A very
+    long one takes about eight times its size in memory. A null language or source is a group with
+    the empty name. A ratio on a fence passes. Repeated rows all count, other columns are ignored,
+    and an empty table gives no rows.
     """
-    judged = _judged(_counted(docs, F.col("doc_id")), standards)
+    counted = store(_counted(docs, standards, F.col("doc_id")))
+    judged = _judged(counted, fences(_sketches(counted, standards), standards), standards)
     return judged.select("doc_id", *COUNTS.names, "base_failed", "broken", "kept")
 
 
 def drop_low_quality(docs: DataFrame, standards: Standards = DEFAULT_STANDARDS) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    judged = _judged(_counted(docs, F.struct("*").alias("row")), standards)
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    The texts are counted twice, so that they need not be stored.
+    """
+    limits = fences(sketch_measures(docs, standards), standards)
+    judged = _judged(_counted(docs, standards, F.struct("*").alias("row")), limits, standards)
     return judged.where("kept").select("row.*")
 
 
-def sketch_measures(counted: DataFrame, standards: Standards = DEFAULT_STANDARDS) -> DataFrame:
-    """A sketch of each ``rule``'s measure for each group, over all texts that have words."""
-    measures = F.explode(_by_rule(standards, lambda rule: F.expr(rule.measure)))
-    rows = counted.where("n_words > 0").select(*GROUP, measures.alias("rule", "value"))
-    return quantile_sketch.sketch(rows, [*GROUP, "rule"], "value")
+def sketch_measures(docs: DataFrame, standards: Standards = DEFAULT_STANDARDS) -> DataFrame:
+    """A sketch of each ``rule``'s ratio for each group. Those of several tables can be united."""
+    return _sketches(_counted(docs, standards), standards)
 
 
 def fences(sketches: DataFrame, standards: Standards = DEFAULT_STANDARDS) -> DataFrame:
     """One row per group, whose ``fences`` map each rule to its ``low`` and ``high`` bound."""
-    scopes = F.explode(F.array(*(F.slice(F.array(*GROUP), 1, depth) for depth in range(3))))
-    merged = quantile_sketch.merge(sketches.withColumn("scope", scopes), ["scope", "rule"])
-    quartiles = quantile_sketch.quantiles(merged, ["scope", "rule"], {"q1": 0.25, "q3": 0.75})
-    least = _by_rule(standards, lambda rule: F.lit(float(rule.least_margin)))[F.col("rule")]
-    margin = F.greatest(standards.spreads * (F.col("q3") - F.col("q1")), least)
-    bounds = F.struct((F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high"))
-    usable = quartiles.where((F.col("n") >= standards.min_group) | (F.size("scope") == 0))
-    by_rule = F.map_from_entries(F.collect_list(F.struct("rule", bounds))).alias("fences")
-    offered = materialise(usable.groupBy("scope").agg(by_rule))
-    groups = sketches.select(*GROUP).distinct().withColumn("scope", scopes).join(offered, "scope")
-    return groups.groupBy(*GROUP).agg(F.max_by("fences", F.size("scope")).alias("fences"))
-
-
-def _counted(docs: DataFrame, carried: Column) -> DataFrame:
+    blended = None
+    for depth in range(len(GROUP) + 1):
+        keys = ["rule", *GROUP[:depth]]
+        own = quantile_sketch.quantiles(quantile_sketch.merge(sketches, keys), keys, QUARTILES)
+        if blended:
+            parents = blended.select(*keys[:-1], F.struct(*QUARTILES).alias("parent"))
+            say = F.col("n") / (F.col("n") + standards.prior_texts)
+            means = {q: F.col(q) ** say * F.col("parent")[q] ** (1 - say) for q in QUARTILES}
+            own = look_up(own, parents, keys[:-1]).withColumns(means)
+        blended = materialise(own)
+
+    # The quartiles are moved apart by the sketch's error, so that no text between them can fail.
+    q1 = F.col("q1") / (1 + quantile_sketch.ACCURACY)
+    q3 = F.col("q3") / (1 - quantile_sketch.ACCURACY)
+    reach = (q3 / q1) ** standards.spreads
+    entry = F.struct("rule", F.struct((q1 / reach).alias("low"), (q3 * reach).alias("high")))
+    by_rule = F.map_from_entries(F.collect_list(entry)).alias("fences")
+    return materialise(blended.groupBy(*GROUP).agg(by_rule))
+
+
+def _counted(docs: DataFrame, standards: Standards, *carried: Column) -> DataFrame:
     @F.arrow_udf(from_arrow_type(COUNTS))
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(count_text, each_value(texts))), COUNTS)
+        return count_texts(texts)
+
+    rows = docs.select(*carried, *map(or_empty, GROUP), count(text_bytes()).alias("counts"))
+    too_repetitive = 100 * F.col("n_repeat_words") > standards.max_repeat_percent * F.col("n_words")
+    base_failed = (F.col("n_words") < standards.min_words) | too_repetitive
+    return rows.select("*", "counts.*").drop("counts").withColumn("base_failed", base_failed)
 
-    names = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in GROUP]
-    rows = docs.select(carried, *names, count(text_bytes()).alias("counts"))
-    return store(rows.select("*", "counts.*").drop("counts"))
 
+def _sketches(counted: DataFrame, standards: Standards) -> DataFrame:
+    ratios = F.explode(_by_rule(standards, Rule.ratio)).alias("rule", "value")
+    rows = counted.where("NOT base_failed").select(*GROUP, ratios)
+    return materialise(quantile_sketch.sketch(rows, [*GROUP, "rule"], "value"))
 
-def _judged(counted: DataFrame, standards: Standards) -> DataFrame:
+
+def _judged(counted: DataFrame, limits: DataFrame, standards: Standards) -> DataFrame:
     def is_broken(rule: Rule) -> Column:
-        value = F.when(F.col("n_words") > 0, F.expr(rule.measure))
         fence = F.col("fences")[rule.name]
-        return (value > fence.high) | (F.lit(rule.is_two_sided) & (value < fence.low))
+        is_too_high = (rule.ratio() > fence.high) & (F.expr(rule.count) > 0)
+        return is_too_high | (F.lit(rule.is_two_sided) & (rule.ratio() < fence.low))
 
-    limits = materialise(fences(materialise(sketch_measures(counted, standards)), standards))
-    too_repetitive = 100 * F.col("n_repeat_words") > standards.max_repeat_percent * F.col("n_words")
     broken = F.array(*(F.when(is_broken(rule), rule.name) for rule in standards.rules))
-    verdicts = {
-        "base_failed": (F.col("n_words") < standards.min_words) | too_repetitive,
-        "broken": F.array_compact(broken),
-    }
-    judged = look_up(counted, limits, GROUP).withColumns(verdicts)
+    judged = look_up(counted, limits, GROUP).withColumn("broken", F.array_compact(broken))
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(broken) = 0"))
 
 

@@ -3,7 +3,7 @@
 Masson, Rim and Lee (2019), "DDSketch". Sketches merge by adding their counts, so the result does
 not depend on how the data was divided, and those of different days or groups can be stored and
 combined. A quantile is off by at most ``ACCURACY`` of its value. Twelve orders of magnitude take
-1,400 rows.
+7,000 rows.
 """
 
 import math
@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 0.01
+ACCURACY = 0.002
 GROWTH = (1 + ACCURACY) / (1 - ACCURACY)
 
 # Far enough down that the value of this bucket is exactly 0.

@@ -2,33 +2,92 @@
 
 import math
 import random
+import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from patronage.llm import quantile_sketch
-from patronage.llm.kernels.text_counts import count_text
-from patronage.llm.quality import Standards, drop_low_quality, judge_quality
+from patronage.llm.kernels.text_counts import count_texts
+from patronage.llm.quality import (
+    Standards,
+    drop_low_quality,
+    fences,
+    judge_quality,
+    sketch_measures,
+)
 from patronage.llm.queries import quality_verdicts
 from patronage.operators import skew
 from patronage.runtime import small_table
-from tests.llm.corpora import bag, documents, odd_texts, prose
+from tests.llm.corpora import bag, documents, odd_texts, prose, write_corpus
+
+RULES = ("word_length", "symbols", "duplicate_lines", "repeated_words")
 
 
 def with_symbols(seed: int) -> str:
     return prose(seed, 80).replace(" ", "# ", 40 + seed % 5)
 
 
+def counts_of(*texts: str) -> list[tuple]:
+    found = count_texts(pa.array([text.encode() for text in texts], pa.binary()))
+    return [tuple(counts.values()) for counts in found.to_pylist()]
+
+
+def counted_by_hand(text: str) -> tuple:
+    words = re.findall(word := r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(word, line)]
+    times = Counter(windows := list(zip(words, words[1:], words[2:])))
+    repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(3)}
+    symbols, duplicates = len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), symbols, len(lines), duplicates, len(repeated)
+
+
+def judged_by_hand(rows) -> dict[int, tuple]:
+    """Each id's counts and base verdict, and how far its logarithms lie outside its fences."""
+    found, ratios = {}, {}
+    for doc_id, text, lang, source in rows:
+        words, chars, symbols, lines, dups, repeated = counted_by_hand(text or "")
+        fails = words < 50 or 100 * repeated > 50 * words
+        found[doc_id] = (words, chars, symbols, dups, repeated, fails), math.inf
+        pairs = (chars, words), (symbols, words), (dups, lines - dups), (repeated, words - repeated)
+        if not fails:
+            own = [(math.log((a + 0.5) / (b + 0.5)), a) for a, b in pairs]
+            ratios[doc_id] = (lang or "", source or ""), own
+
+    def quartile(scope: tuple, rule: int, level: float) -> float:
+        values = sorted(own[rule][0] for g, own in ratios.values() if g[: len(scope)] == scope)
+        exact, say = values[math.ceil(level * len(values)) - 1], len(values) / (len(values) + 100)
+        return say * exact + (1 - say) * quartile(scope[:-1], rule, level) if scope else exact
+
+    groups = {group for group, _ in ratios.values()}
+    known = {g: [[quartile(g, rule, q) for q in (0.25, 0.75)] for rule in range(4)] for g in groups}
+    for doc_id, (group, own) in ratios.items():
+        above = [x - q3 - 3 * (q3 - q1) for (x, n), (q1, q3) in zip(own, known[group]) if n]
+        q1, q3 = known[group][0]
+        found[doc_id] = found[doc_id][0], max(*above, q1 - 3 * (q3 - q1) - own[0][0])
+    return found
+
+
 @pytest.mark.parametrize(
     ("text", "counts"),
     [
         ("", (0, 0, 0, 0, 0, 0)),
-        ("é 😀 <a|b>\x0b#*$%&\x1c", (3, 14, 8, 1, 0, 0)),
+        ("é\xa0😀 <a|b>\x0b#*$%&\x1c", (3, 14, 8, 1, 0, 0)),
         ("a\n \n \na\na\r\na", (4, 4, 0, 4, 2, 4)),
         ("a b c d a b c e A b c", (11, 11, 0, 1, 0, 6)),
     ],
 )
 def test_counts(text, counts):
-    assert count_text(text.encode()) == counts
+    assert counts_of(text) == [counts]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aaaé#    \n\n\r\x1c\x85", max_size=30), max_size=5))
+def test_counts_of_a_batch_are_those_of_each_text(texts):
+    assert counts_of(*texts) == list(map(counted_by_hand, texts))
 
 
 def test_sketches_merge_exactly_and_keep_their_accuracy(spark):
@@ -47,17 +106,49 @@ def test_sketches_merge_exactly_and_keep_their_accuracy(spark):
 @pytest.mark.parametrize("broadcast_rows", [100, 0])
 def test_same_text_is_judged_by_its_source_or_else_its_language(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
-    rows = [(n, prose(n, 80), "en", "news") for n in range(200)]
-    rows += [(n, with_symbols(n), "en", "code") for n in range(200, 220)]
-    rows += [(n, with_symbols(n), "de", "code") for n in range(220, 240)]
+    code = [prose(n, 80).replace(" ", "# ", 20 + n % 40) for n in range(100)]
+    rows = [(n, prose(n, 80), "en", "news") for n in range(800)]
+    rows += [(1000, text, lang, "code") for text in code for lang in ("en", "de")]
     groups = [("en", "news"), ("en", "code"), ("en", "rare"), ("de", "rare"), (None, None)]
     rows += [(-n, with_symbols(0), *group) for n, group in enumerate(groups, 1)]
     rows += [(-6, " ".join(f"{n:030}" for n in range(80)), "en", "news")]
-    rejected = judge_quality(documents(spark, rows), Standards(min_group=20)).where("NOT kept")
+    rejected = judge_quality(documents(spark, rows), Standards(prior_texts=20)).where("NOT kept")
     found = dict(rejected.select("doc_id", "broken").collect())
     assert found == {-1: ["symbols"], -3: ["symbols"], -5: ["symbols"], -6: ["word_length"]}
 
 
+def test_every_fence_follows_its_source_and_does_so_gradually(spark):
+    habits = {
+        "plain": lambda text: text,
+        "word_length": lambda text: text.replace(" ", "ish "),
+        "symbols": lambda text: text.replace(" ", "# ", 9),
+        "duplicate_lines": lambda text: text.replace("\n", "\nnext\n"),
+        "repeated_words": lambda text: f"{text} {' '.join(text.split()[:9])}",
+    }
+    texts = [prose(n, 60 + n % 40).replace(" ", "\n", 6 + n % 4) for n in range(150)]
+    rows = [(0, habit(text), "en", name) for name, habit in habits.items() for text in texts]
+    rows += [(0, with_symbols(0), "en", f"{size}") for size in (1, 99, 100) for _ in range(size)]
+    rows += [(0, text, "en", "bulk") for text in texts * 6]
+    found = fences(sketch_measures(documents(spark, rows))).collect()
+    highs = {row.source: {rule: fence.high for rule, fence in row.fences.items()} for row in found}
+    assert all(highs[rule][rule] > 1.2 * highs["plain"][rule] for rule in RULES), highs
+    few, almost, hundred = (highs[size]["symbols"] for size in ("1", "99", "100"))
+    assert abs(math.log(hundred / almost)) < abs(math.log(hundred / few)) / 100
+
+
+def test_query_equals_fences_from_exact_quartiles(spark, medium, tmp_path):
+    given_rows = spark.read.parquet(f"{medium}/documents.parquet").collect()
+    rows = [row[:4] for row in given_rows]
+    rows += [(-n, text, None, None) for n, (_, text) in enumerate(odd_texts(), 1)]
+    found = quality_verdicts(spark, write_corpus(spark, tmp_path, rows)).collect()
+    expected = judged_by_hand(rows)
+    assert {row.doc_id: row[1:7] for row in found} == {n: own for n, (own, _) in expected.items()}
+    # A fence multiplies the error of the quartiles by seven, and they are moved by as much again.
+    clear = [row for row in found if abs(expected[row.doc_id][1]) > 14 * quantile_sketch.ACCURACY]
+    assert len(clear) > 0.98 * len(rows) and any(row.broken_rules for row in clear)
+    assert [row.kept for row in clear] == [expected[row.doc_id][1] < 0 for row in clear]
+
+
 def test_base_rules_at_their_bounds(spark):
     def text(repeated: int, others: int) -> str:
         return " ".join(f"w{n:03}" for n in [*range(repeated + others), *range(repeated)])
@@ -69,9 +160,9 @@ def test_base_rules_at_their_bounds(spark):
 
 def test_odd_rows_stay_or_go_with_all_their_columns(spark):
     kept = drop_low_quality(documents(spark, odd_texts()))
-    assert bag(kept) == bag(
-        documents(spark, [r for r in odd_texts() if (r[1] or "").count(" ") > 50])
-    )
+    verdicts = judged_by_hand([(n, text, None, None) for n, (_, text) in enumerate(odd_texts())])
+    expected = [row for n, row in enumerate(odd_texts()) if verdicts[n][1] <= 0]
+    assert len(expected) == 5 and bag(kept) == bag(documents(spark, expected))
 
 
 def test_empty_table(spark):
