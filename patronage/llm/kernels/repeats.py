@@ -32,9 +32,12 @@ from patronage.llm.kernels.tallies import corpus_levels, level_of
 RUN = pa.schema({"cell": "int64"} | dict.fromkeys(["text", "pieces", "order", "repeats"], "binary"))
 SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 CUT = pa.schema({"doc_id": "int64", "n_bytes": "int64", "spans": pa.list_(SPAN), "kept": "binary"})
+# A part of a long text is not cut yet. ``copy`` tells the parts of identical rows apart.
+PART = pa.schema([*CUT, ("doc", "int64"), ("tie", "int64"), ("copy", "int64"), ("part", "int32")])
 
 # A place is a shard's number in the high half and an offset into its texts in the low half.
-PIECE = np.dtype([("doc", "i8"), ("tie", "i8"), ("place", "i8"), ("route", "u8"), ("count", "i4")])
+AGE = ("doc", "tie", "part")
+PIECE = np.dtype([*((name, "i8") for name in (*AGE, "place")), ("route", "u8"), ("count", "i4")])
 REPEAT = np.dtype([("start", "u4"), ("end", "u4")])
 
 
@@ -125,7 +128,8 @@ def search_shard(
     starts = anchors.starts[is_shared]
     rows = np.searchsorted(anchors.text_starts, starts, "right") - 1
     pieces = np.empty(len(starts), PIECE)
-    pieces["doc"], pieces["tie"] = docs["doc"].to_numpy()[rows], docs["tie"].to_numpy()[rows]
+    for name in AGE:
+        pieces[name] = docs[name].fill_null(0).to_numpy()[rows]
     pieces["place"] = (docs["shard"][0].as_py() << 32) + starts
     pieces["route"], pieces["count"] = anchors.values[is_shared], anchors.counts[is_shared]
 
@@ -158,7 +162,7 @@ def merge_cell(rows: pa.Table, length: int, following: Level | None) -> pa.Table
     offsets = offsets_of(pieces["count"] + length - 1)
     windows = Windows(text, pieces, offsets[:-1], length)
 
-    by_age = np.lexsort((pieces["place"], pieces["tie"], pieces["doc"]))
+    by_age = np.lexsort([pieces[name] for name in ("place", *reversed(AGE))])
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
     kinds = pa.Array.from_buffers(pa.large_binary(), len(pieces), buffers).dictionary_encode()
     distinct = by_age[np.unique(kinds.indices.to_numpy()[by_age], return_index=True)[1]]
@@ -182,7 +186,7 @@ def merge_cell(rows: pa.Table, length: int, following: Level | None) -> pa.Table
 
 
 def cut_shard(docs: pa.Table, rows: pa.Table, length: int) -> pa.Table:
-    """Each document of a shard with its removed spans and the bytes that remain."""
+    """Each document of a shard with its removed spans and the bytes that remain, as ``PART``."""
     docs, repeats = _in_order(docs), joined(rows["repeats"], REPEAT)
     kept = docs["text"].to_pylist()
     sizes = list(map(len, kept))
@@ -191,10 +195,34 @@ def cut_shard(docs: pa.Table, rows: pa.Table, length: int) -> pa.Table:
     spans = [[] for _ in kept]
     for row, part in slices_by_key(np.searchsorted(bases, starts, "right") - 1):
         lows, highs = merged_intervals(starts[part], ends[part] + length - 1)
-        lows, highs = (lows - bases[row]).tolist(), (highs - bases[row]).tolist()
-        spans[row] = list(zip(lows, highs, strict=True))
-        kept[row] = b"".join(map(kept[row].__getitem__, map(slice, [0, *highs], [*lows, None])))
-    return pa.table([docs["doc_id"], sizes, spans, kept], schema=CUT)
+        spans[row] = _spans(lows - bases[row], highs - bases[row])
+        if not docs["part"][row].is_valid:
+            kept[row] = _without(kept[row], spans[row])
+    is_new = [is_run_start(docs[name].fill_null(0).to_numpy()) for name in AGE]
+    copies = np.arange(len(docs)) - np.repeat(*runs(np.any(is_new, axis=0)))
+    names = docs["doc"], docs["tie"], copies, docs["part"]
+    return pa.table([docs["doc_id"], sizes, spans, kept, *names], schema=PART)
+
+
+def cut_long_text(parts: pa.Table, part_bytes: int) -> pa.Table:
+    """Put one text together from its parts, and cut out the spans found in any of them."""
+    order = np.argsort(parts["part"].to_numpy()).tolist()
+    texts = [parts["kept"][row].as_buffer() for row in order]
+    text = b"".join([*(text[:part_bytes] for text in texts[:-1]), texts[-1]])
+    found = parts["spans"].combine_chunks()
+    shifts = (parts["part"].to_numpy().astype(np.int64) * part_bytes).repeat(found.value_lengths())
+    lows, highs = (bound.to_numpy() + shifts for bound in found.flatten().flatten())
+    spans = _spans(*merged_intervals(lows, highs))
+    return table_of([(parts["doc_id"][0].as_py(), len(text), spans, _without(text, spans))], CUT)
+
+
+def _spans(lows: np.ndarray, highs: np.ndarray) -> list[tuple[int, int]]:
+    return list(zip(lows.tolist(), highs.tolist(), strict=True))
+
+
+def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    between = itertools.batched([0, *itertools.chain.from_iterable(spans), len(text)], 2)
+    return b"".join(text[start:end] for start, end in between)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -208,7 +236,7 @@ def _unpacked(packed: bytes, dtype: np.dtype) -> np.ndarray:
 
 
 def _in_order(docs: pa.Table) -> pa.Table:
-    return docs.sort_by([("doc", "ascending"), ("tie", "ascending")])
+    return docs.sort_by([(name, "ascending") for name in AGE])
 
 
 def _merge_all(windows: Windows, sorted_runs: list[np.ndarray], age: np.ndarray) -> np.ndarray:

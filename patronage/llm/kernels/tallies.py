@@ -1,58 +1,87 @@
-"""Counts 64-bit fingerprints over all shards, at about five bytes of shuffle apiece.
+"""Counts 64-bit fingerprints over all shards, at a few bytes of shuffle apiece.
 
-A shard sends its distinct fingerprints, in order, to the buckets that own them. A bucket answers
-with one byte for each, in the same order, so no positions travel. The high half of a fingerprint
-picks the bucket and only the low half is sent; a rare clash makes a count too high, never too low.
+A shard sends its distinct fingerprints, in order, to the cells that own them. A cell answers with
+one byte for each, in the same order, so no positions travel. With more shards than one of them
+should write to, cells first add up the tallies of some neighbouring shards and pass the sums on in
+the same way, and the answers come back along that route.
+
+The high half of a fingerprint picks the cell, so the last hop sends only the low half. A rare clash
+there makes a count too high, never too low.
 """
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 
-from patronage.llm.kernels.arrays import (
-    is_run_start,
-    joined,
-    offsets_of,
-    runs,
-    slices_by_key,
-    table_of,
-)
-
-TALLY = pa.schema({"bucket": "int64", "shard": "int64", "marks": "binary", "counts": "binary"})
-ANSWER = pa.schema({"shard": "int64", "bucket": "int64", "levels": "binary"})
+from patronage.llm.kernels.arrays import Counts, joined, offsets_of, slices_by_key, table_of
+
+TALLY = pa.schema({"cell": "int64", "sender": "int64", "marks": "binary", "counts": "binary"})
+ANSWER = pa.schema({"sender": "int64", "cell": "int64", "levels": "binary"})
 LEVELS_PER_DOUBLING = 8
 
 
-def level_of(count: np.ndarray | int) -> np.ndarray:
-    """A count on a logarithmic scale of one byte. Only a count of 1 has level 0."""
-    return np.minimum(np.ceil(LEVELS_PER_DOUBLING * np.log2(count)), 255).astype(np.uint8)
+@dataclass(frozen=True)
+class Hop:
+    """Brings the fingerprints of ``span`` neighbouring shards together in as many cells.
+
+    A fingerprint's first occurrence with a sender is counted for no more than ``most_senders``.
+    """
 
+    span: int
+    most_senders: int
+    mark_type: type
+    count_type: type
 
-def tally(shard: int, fingerprints: np.ndarray, buckets: int) -> pa.Table:
-    """One shard's fingerprints with their counts up to 255, as a row for each bucket."""
-    ordered = np.sort(fingerprints)
-    starts, counts = runs(is_run_start(ordered))
-    distinct = ordered[starts]
-    marks, counts = distinct.astype(np.uint32), np.minimum(counts, 255).astype(np.uint8)
-    parts = slices_by_key((distinct >> 32) * buckets >> 32)
-    rows = ((to, shard, marks[part].tobytes(), counts[part].tobytes()) for to, part in parts)
-    return table_of(rows, TALLY)
+    def send(self, sender: int, found: Counts) -> pa.Table:
+        """A sender's fingerprints with their counts, as a row for each cell that owns any."""
+        marks, first_cell = found[0].astype(self.mark_type), sender // self.span * self.span
+        counts = np.minimum(found[1], np.iinfo(self.count_type).max).astype(self.count_type)
+        rows = (
+            (first_cell + lane, sender, marks[part].tobytes(), counts[part].tobytes())
+            for lane, part in slices_by_key((found[0] >> 32) * self.span >> 32)
+        )
+        return table_of(rows, TALLY)
 
+    def relay(self, tallies: pa.Table, following: "Hop") -> pa.Table:
+        """The sums of one cell's tallies, sent on over the next hop."""
+        marks, totals, _ = self._totals(tallies)
+        return following.send(tallies["cell"][0].as_py(), (marks, totals))
 
-def answer(tallies: pa.Table, most_shards: int) -> pa.Table:
-    """The level of each fingerprint's total in one bucket, addressed to the shards that sent it.
+    def answer(self, tallies: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+        """The level of each fingerprint in a cell, by the cell's own totals or its ``answers``."""
+        _, totals, which = self._totals(tallies)
+        levels = (level_of(totals) if answers is None else _levels(answers))[which]
+        sizes = [len(marks) // self.mark_type().itemsize for marks in tallies["marks"].to_pylist()]
+        parts = [part.tobytes() for part in np.split(levels, offsets_of(sizes)[1:-1])]
+        return pa.table([tallies["sender"], tallies["cell"], parts], schema=ANSWER)
 
-    Its first occurrence in a shard is counted for no more than ``most_shards`` shards.
-    """
-    _, which = np.unique(joined(tallies["marks"], np.uint32), return_inverse=True)
-    counts = tallies["counts"].to_pylist()
-    further = np.bincount(which, np.frombuffer(b"".join(counts), np.uint8) - 1)
-    levels = level_of(np.minimum(np.bincount(which), most_shards) + further)[which]
-    parts = np.split(levels, offsets_of(list(map(len, counts)))[1:-1])
-    columns = [tallies["shard"], tallies["bucket"], [part.tobytes() for part in parts]]
-    return pa.table(columns, schema=ANSWER)
+    def _totals(self, tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        marks, which = np.unique(joined(tallies["marks"], self.mark_type), return_inverse=True)
+        further = np.bincount(which, joined(tallies["counts"], self.count_type) - 1)
+        return marks, np.minimum(np.bincount(which), self.most_senders) + further, which
+
+
+def route(shards: int, fan_out: int, most_senders: int) -> list[Hop]:
+    """The fewest hops that bring all shards together while nobody sends over ``fan_out`` rows."""
+    count = next(hops for hops in range(1, 64) if fan_out**hops >= shards)
+    widths = range(math.floor(shards ** (1 / count)), fan_out + 1)
+    width = next(width for width in widths if width**count >= shards)
+    marks, counts = [*[np.uint64] * (count - 1), np.uint32], [np.uint8, *[np.uint32] * count]
+    return [Hop(width ** (hop + 1), most_senders, marks[hop], counts[hop]) for hop in range(count)]
+
+
+def level_of(count: np.ndarray | int) -> np.ndarray:
+    """A count on a logarithmic scale of one byte. Only a count of 1 has level 0."""
+    return np.minimum(np.ceil(LEVELS_PER_DOUBLING * np.log2(count)), 255).astype(np.uint8)
 
 
 def corpus_levels(fingerprints: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The corpus-wide level of each of the fingerprints that a shard tallied."""
     _, which = np.unique(fingerprints, return_inverse=True)
-    return joined(answers.sort_by("bucket")["levels"], np.uint8)[which]
+    return _levels(answers)[which]
+
+
+def _levels(answers: pa.Table) -> np.ndarray:
+    return joined(answers.sort_by("cell")["levels"], np.uint8)

@@ -1,7 +1,7 @@
 """Documents dealt into shards of bounded size, and corpus-wide counts for work on those shards."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,35 +9,47 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from patronage.llm.corpus import row_key, text_bytes, total_bytes
-from patronage.llm.kernels.tallies import ANSWER, TALLY, answer, tally
+from patronage.llm.corpus import row_key, text_bytes
+from patronage.llm.kernels.arrays import ROW_BYTES, counted
+from patronage.llm.kernels.tallies import ANSWER, TALLY, Hop, route
 
 SHARD_BYTES = 4 << 20
 SMALLEST_SHARD_BYTES = 256 << 10
 MAX_BYTES_PER_TASK = 1 << 30
+PARTS_PER_SHARD = 8
+FAN_OUT = 1024
 
 
 class Shards:
-    """The texts of ``docs`` in shards of about ``shard_bytes``, or of one text that is longer.
+    """The texts of ``docs`` in shards of about ``shard_bytes``.
 
     Rows are dealt by a hash of id and text, so copies and hot sources spread evenly. The texts are
     shuffled once, however many steps of one query visit them.
 
-    A counting bucket may hear from every shard. Shards therefore grow with the square root of a
-    very large corpus, to 28 MB at 100 TB, which keeps their number below the words in each.
+    With an ``overlap``, a long text is dealt in numbered parts of ``part_bytes``, each followed by
+    so many bytes of the next. Without one it stays whole, and its shard grows with it.
     """
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
-        size = total_bytes(docs)
-        shard_bytes = max(shard_bytes, math.isqrt(8 * size))
+    def __init__(
+        self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, overlap: int | None = None
+    ) -> None:
+        length = F.length(text_bytes())
+        size, longest = (n or 0 for n in docs.agg(F.sum(length + ROW_BYTES), F.max(length)).first())
         width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.count = max(math.ceil(size / shard_bytes), min(width, size // SMALLEST_SHARD_BYTES), 1)
+        self.part_bytes = math.ceil(shard_bytes / PARTS_PER_SHARD)
+        self.has_parts = overlap is not None and longest > self.part_bytes + overlap
         self._tasks = max(width, size // MAX_BYTES_PER_TASK)
         rows = docs.select(
-            F.col("doc_id").cast("long"), row_key().alias("key"), text_bytes().alias("text")
+            F.col("doc_id").cast("long"),
+            row_key().alias("key"),
+            F.expr("int(NULL) AS part"),
+            text_bytes().alias("text"),
         )
-        shard = F.pmod(F.xxhash64("key"), F.lit(self.count)).alias("shard")
-        self._texts = self.grouped(rows.select(shard, "doc_id", "key.*", "text"), "shard")
+        rows = self._in_parts(rows, overlap) if self.has_parts else rows
+        shard = F.expr(f"(shiftrightunsigned(xxhash64(key), 2) + zeroifnull(part)) % {self.count}")
+        rows = rows.select(shard.alias("shard"), "doc_id", "key.*", "part", "text")
+        self._texts = self.grouped(rows, "shard")
 
     def grouped(self, df: DataFrame, number: str) -> GroupedData:
         """Rows grouped by a running number, with as many groups in each task."""
@@ -50,18 +62,16 @@ class Shards:
     ) -> DataFrame:
         """For each shard, how often its fingerprints occur in the whole corpus.
 
-        With ``most_shards``, being in more shards than that counts only through repeats in them.
+        With ``most_shards``, being in more neighbouring shards counts only through repeats in them.
         """
-        buckets = self.count
+        hops = route(self.count, FAN_OUT, most_shards or self.count)
 
         def send(docs: pa.Table) -> pa.Table:
-            return tally(docs["shard"][0].as_py(), fingerprints(docs["text"].to_pylist()), buckets)
-
-        def reply(tallies: pa.Table) -> pa.Table:
-            return answer(tallies, most_shards or buckets)
+            found = counted(fingerprints(docs["text"].to_pylist()))
+            return hops[0].send(docs["shard"][0].as_py(), found)
 
         sent = self._texts.applyInArrow(send, from_arrow_schema(TALLY))
-        return self.grouped(sent, "bucket").applyInArrow(reply, from_arrow_schema(ANSWER))
+        return self._answers(sent, hops).withColumnRenamed("sender", "shard")
 
     def visit(
         self, notes: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema
@@ -69,3 +79,30 @@ class Shards:
         """Call ``step`` with each shard's texts and the rows of ``notes`` for that shard."""
         together = self._texts.cogroup(self.grouped(notes, "shard"))
         return together.applyInArrow(step, from_arrow_schema(schema))
+
+    def _answers(self, sent: DataFrame, hops: Sequence[Hop]) -> DataFrame:
+        (hop, *further), cells, schema = hops, self.grouped(sent, "cell"), from_arrow_schema(ANSWER)
+
+        def reply(tallies: pa.Table) -> pa.Table:
+            return hop.answer(tallies)
+
+        def relay(tallies: pa.Table) -> pa.Table:
+            return hop.relay(tallies, further[0])
+
+        if not further:
+            return cells.applyInArrow(reply, schema)
+        answers = self._answers(cells.applyInArrow(relay, from_arrow_schema(TALLY)), further)
+        together = cells.cogroup(self.grouped(answers, "sender"))
+        return together.applyInArrow(lambda tallies, theirs: hop.answer(tallies, theirs), schema)
+
+    def _in_parts(self, rows: DataFrame, overlap: int) -> DataFrame:
+        """The key comes out of the generator, or Spark would hash the whole text for every part."""
+        size, whole = self.part_bytes, f"length(text) <= {self.part_bytes + overlap}"
+        count = f"int(if({whole}, 1, ceil((length(text) - {overlap}) / {size})))"
+        parts = f"posexplode(array_repeat(key, {count})) AS (part, key)"
+        return rows.selectExpr("doc_id", "text", parts).selectExpr(
+            "doc_id",
+            "key",
+            f"if({whole}, NULL, part) AS part",
+            f"substring(text, part * {size} + 1, {size + overlap}) AS text",
+        )

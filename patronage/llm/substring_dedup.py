@@ -10,6 +10,9 @@ Lee et al. (2022), "Deduplicating training data makes language models better". T
    An anchor with very many different surroundings is split by the windows' own bytes.
 4. Send the repeats back to their shards and cut them out.
 
+A long text is spread over shards in parts that overlap by a window less one byte, so each window
+lies in just one part. The parts meet again only to be cut.
+
 Hashes only choose where to look. Every removal rests on a comparison of bytes.
 """
 
@@ -19,7 +22,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from patronage.errors import SettingsError
 from patronage.llm.kernels.anchors import Anchors
-from patronage.llm.kernels.repeats import CUT, RUN, Level, cut_shard, merge_cell, search_shard
+from patronage.llm.kernels.repeats import (
+    CUT,
+    PART,
+    RUN,
+    Level,
+    cut_long_text,
+    cut_shard,
+    merge_cell,
+    search_shard,
+)
 from patronage.llm.shards import SHARD_BYTES, Shards
 
 
@@ -40,11 +52,12 @@ def remove_repeats(
     byte ranges, and the ``kept`` bytes. A cut may fall inside a character, so these are binary.
 
     A null text is empty. Null ids come last, and rows that share an id are ordered by a hash of
-    their text; of identical rows one is the original. Other columns are ignored.
+    their text; of identical rows one is the original. A very long text takes about five times its
+    size in one task at the end. Other columns are ignored, and an empty table gives no rows.
     """
     if length < 8 or fan_in < 2:
         raise SettingsError("length must be at least 8 bytes, and fan_in at least 2")
-    shards = Shards(docs, shard_bytes)
+    shards = Shards(docs, shard_bytes, overlap=length - 1)
     levels = [Level(min(fan_in, shards.count))]
     while levels[-1].span < shards.count:
         levels.append(Level(min(levels[-1].span * fan_in, shards.count)))
@@ -56,7 +69,17 @@ def remove_repeats(
     for following in [*levels[1:], None]:
         runs = _merged(shards, runs, length, following)
     repeats = runs.selectExpr("cell AS shard", "repeats")
-    return shards.visit(repeats, lambda rows, notes: cut_shard(rows, notes, length), CUT)
+    cut = shards.visit(repeats, lambda rows, notes: cut_shard(rows, notes, length), PART)
+    return _with_parts_joined(cut, shards.part_bytes) if shards.has_parts else cut.select(CUT.names)
+
+
+def _with_parts_joined(cut: DataFrame, part_bytes: int) -> DataFrame:
+    def join(parts: pa.Table) -> pa.Table:
+        return cut_long_text(parts, part_bytes)
+
+    texts = cut.where("part IS NOT NULL").groupBy("doc", "tie", "copy")
+    whole = cut.where("part IS NULL").select(CUT.names)
+    return whole.union(texts.applyInArrow(join, from_arrow_schema(CUT)))
 
 
 def _merged(shards: Shards, runs: DataFrame, length: int, following: Level | None) -> DataFrame:

@@ -1,19 +1,33 @@
 """Suffix-array deduplication removes exactly what a scan with a set of all windows removes."""
 
+import hashlib
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patronage.errors import SettingsError
+from patronage.llm import shards
 from patronage.llm.kernels.anchors import Anchors
+from patronage.llm.kernels.arrays import counted
 from patronage.llm.kernels.suffix_array import common_prefixes, suffix_array
+from patronage.llm.kernels.tallies import route
+from patronage.llm.queries import repeated_passages
 from patronage.llm.substring_dedup import remove_repeats
 from tests.comparison import plan_of
-from tests.llm.corpora import bag, documents, edited, in_corpus_order, odd_texts, prose
+from tests.llm.corpora import (
+    bag,
+    documents,
+    edited,
+    in_corpus_order,
+    odd_texts,
+    prose,
+    write_corpus,
+)
 
 REPETITIVE = st.lists(
     st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9, b"a" * 40]), max_size=40
@@ -85,6 +99,35 @@ def test_short_windows_over_two_letters(spark):
     assert_exact(spark, list(enumerate(texts)), 14, shard_bytes=1500, fan_in=4, hot_contexts=8)
 
 
+def test_long_texts_in_parts_and_counts_over_several_hops(spark, monkeypatch):
+    monkeypatch.setattr(shards, "FAN_OUT", 4)
+    dice = random.Random(2)
+    texts = ["".join(dice.choices("ab", k=size)) for size in (113, 114, 213, 214, 2500, 50)]
+    rows = [*enumerate(texts), (4, texts[4]), (9, "c" * 700), (None, prose(1, 99) * 2)]
+    assert_exact(spark, rows + [(4, texts[4])] * 4, 14, shard_bytes=800)
+
+
+@pytest.mark.parametrize("count", [1, 1024, 1025, 250_000, 25_000_000])
+def test_a_shard_sends_few_rows_however_many_shards_there_are(count):
+    found = counted(np.random.default_rng(0).integers(0, 2**64, 300_000, np.uint64))
+    hops = route(count, shards.FAN_OUT, count)
+    assert len(hops) <= 3 and count <= hops[-1].span < 1.1 * count
+    sent = hops[0].send(count - 1, found)
+    for hop, following in zip(hops, hops[1:]):
+        assert len(sent) <= shards.FAN_OUT
+        sent = hop.relay(sent.slice(0, 1), following)
+    assert len(sent) <= shards.FAN_OUT
+
+
+def test_query(spark, tmp_path):
+    rows = [(1, prose(1, 90_000) + prose(1, 500)), (2, prose(1, 30)), *odd_texts()]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in by_scanning(rows, 100)
+    ]
+    assert bag(repeated_passages(spark, write_corpus(spark, tmp_path, rows))) == bag(expected)
+
+
 def test_empty_table(spark):
     assert_exact(spark, [])
 
