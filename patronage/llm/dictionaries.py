@@ -16,24 +16,23 @@ from patronage.llm.kernels.arrays import (
     runs,
     scrambled,
 )
-from patronage.llm.kernels.compression import DICTIONARY_BYTES, MIN_MATCH
+from patronage.llm.kernels.compression import MIN_MATCH
 
 CONTEXT_BITS = 64 - 8 * MIN_MATCH
 MIN_TEXTS = 2
 MIN_RATIO = 15
 REACH = 8
-SIGNATURE = 8
 
 
 def without_near_copies(texts: Sequence[bytes]) -> list[bytes]:
-    """Drop texts whose least hashes have mostly been seen, lest one text count as many."""
-    kept, seen = [], set()
-    for text in texts:
-        signature = _distinct(_contexts(text))[:SIGNATURE].tolist()
-        if 2 * len(seen.intersection(signature)) < len(signature):
-            kept.append(text)
-        seen.update(signature)
-    return kept
+    """Drop the texts of which earlier ones have half the strings, lest one text count as many."""
+    bits = len(texts).bit_length()
+    owned = [_distinct(_contexts(text) << bits) | number for number, text in enumerate(texts)]
+    sizes = list(map(len, owned))
+    (owned := np.concatenate([np.empty(0, np.uint64), *owned])).sort()
+    firsts = owned[is_run_start(owned >> bits)] % 2**bits
+    new = np.bincount(firsts.view(np.int64), minlength=len(texts))
+    return [text for text, fresh, size in zip(texts, new, sizes, strict=True) if 2 * fresh > size]
 
 
 class Grams:
@@ -77,8 +76,7 @@ def train_dictionary(own: Grams, other: Grams) -> bytes:
         stretches.update(sorted({text[part] for part in map(slice, lows, highs + MIN_MATCH - 1)}))
     content = b""
     for stretch, texts in stretches.most_common():
-        has_room = len(content) + len(stretch) < DICTIONARY_BYTES
-        if texts >= MIN_TEXTS and has_room and stretch not in content:
+        if texts >= MIN_TEXTS and stretch not in content:
             content = b"%b\0%b" % (stretch, content)
     return content
 

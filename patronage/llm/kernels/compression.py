@@ -1,5 +1,7 @@
 """How much better the windows of a text compress with one zstandard dictionary than another."""
 
+import re
+
 import numpy as np
 from zstandard import (
     DICT_TYPE_RAWCONTENT,
@@ -10,8 +12,7 @@ from zstandard import (
 )
 
 MIN_MATCH = 6
-MAX_SAVING = 8
-DICTIONARY_BYTES = 8 << 10
+LEAST_DICTIONARY_BYTES = 8 << 10
 
 # Windows overlap so that each shortest match lies in just one of them. They stay below the 64
 # literals from which zstandard codes letters, so their length reflects nothing but their matches.
@@ -22,21 +23,25 @@ WINDOW = STRIDE + MIN_MATCH - 1
 PRIMER = bytes(32)
 # The match finder stops short of the end of its input.
 PADDING = bytes(range(1, 10))
+# No dictionary can save more than all that is compressed.
+INPUT_BYTES = len(PRIMER) + WINDOW + len(PADDING)
 
+SIZES = ("hash_log", "chain_log", "window_log")
 WITHOUT_PUNCTUATION = bytes(n if n > 127 or chr(n).isalnum() else 32 for n in range(256))
 
 
 def plain(text: bytes) -> bytes:
     """A text in lower case, with single spaces around its words and no ASCII punctuation."""
     lowered = text.lower() if text.isascii() else text.decode(errors="replace").lower().encode()
-    return b" %b " % b" ".join(lowered.translate(WITHOUT_PUNCTUATION).split())
+    return re.sub(b"  +", b" ", b" %b " % lowered.translate(WITHOUT_PUNCTUATION))
 
 
 class Contrast:
     """Two compressors that differ in nothing but their dictionary."""
 
     def __init__(self, toxic: bytes, ordinary: bytes) -> None:
-        self._toxic, self._ordinary = _compressor(toxic).compress, _compressor(ordinary).compress
+        size = max(len(toxic), len(ordinary), LEAST_DICTIONARY_BYTES)
+        self._toxic, self._ordinary = (_compressor(own, size).compress for own in (toxic, ordinary))
         self._unmatched = len(self._toxic(PRIMER + bytes(range(128, 128 + WINDOW)) + PADDING))
 
     def savings(self, text: bytes) -> np.ndarray:
@@ -51,7 +56,7 @@ class Contrast:
             len(ordinary(window)) - size if (size := len(toxic(window))) < unmatched else 0
             for window in windows
         ]
-        counts = np.bincount(np.clip(saved, 0, MAX_SAVING), minlength=MAX_SAVING + 1)
+        counts = np.bincount(np.maximum(saved, 0), minlength=INPUT_BYTES + 1)
         return counts[::-1].cumsum()[::-1]
 
 
@@ -72,12 +77,13 @@ def logistic(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 
 
-def _compressor(content: bytes) -> ZstdCompressor:
+def _compressor(content: bytes, size: int) -> ZstdCompressor:
+    bits = (size + len(PRIMER) + INPUT_BYTES).bit_length()
     parameters = ZstdCompressionParameters(
-        strategy=STRATEGY_GREEDY, min_match=MIN_MATCH, hash_log=14, chain_log=14, window_log=14
+        strategy=STRATEGY_GREEDY, min_match=MIN_MATCH, **dict.fromkeys(SIZES, bits)
     )
     # zstandard sizes its tables by the dictionary, so all dictionaries are padded to one size.
-    padded = (content + PRIMER).rjust(DICTIONARY_BYTES + len(PRIMER), b"\0")
+    padded = (content + PRIMER).rjust(size + len(PRIMER), b"\0")
     dictionary = ZstdCompressionDict(padded, dict_type=DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return ZstdCompressor(dict_data=dictionary, compression_params=parameters)

@@ -18,7 +18,7 @@ from patronage.functions.basics import is_one_of
 from patronage.llm.corpus import text_bytes
 from patronage.llm.dictionaries import Grams, train_dictionary, without_near_copies
 from patronage.llm.kernels.arrays import each_value
-from patronage.llm.kernels.compression import MAX_SAVING, Contrast, evidence, logistic, plain
+from patronage.llm.kernels.compression import INPUT_BYTES, Contrast, evidence, logistic, plain
 from patronage.runtime import materialise
 
 RIDGE = 0.1
@@ -30,7 +30,8 @@ class TrainingSample:
     """The bound on what a model is fitted to, for each of the two classes.
 
     Up to ``rows`` labelled ids are drawn by a seeded hash, and their texts are taken in that order
-    as long as they fit in ``total_bytes``.
+    as long as they fit in ``total_bytes``. Of near copies among them only the first is used. These
+    bounds are the only ones on the dictionaries.
     """
 
     rows: int = 4000
@@ -96,14 +97,18 @@ def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
     def score(texts: pa.Array) -> pa.Array:
         contrast = Contrast(toxic, ordinary)
         savings = np.array([contrast.savings(plain(one)) for one in each_value(texts)])
-        found = evidence(savings.reshape(-1, MAX_SAVING + 1), threshold, chance)
+        found = evidence(savings.reshape(-1, INPUT_BYTES + 1), threshold, chance)
         return pa.array(logistic((found * weights).sum(axis=1)))
 
     return score(text_bytes(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """The rows that score below ``limit``, with all their columns. Each row is judged by itself."""
+    """The rows that score below ``limit``, with all their columns.
+
+    Each row is judged by itself, repeated or not. Every window of a very long text is compressed,
+    one after the other. An empty table stays empty.
+    """
     return docs.where(toxicity_score(model) < limit)
 
 
@@ -129,7 +134,7 @@ def _draw(docs: DataFrame, known: DataFrame, sample: TrainingSample) -> list[lis
 def _calibrate(savings: np.ndarray, is_toxic: np.ndarray) -> tuple[int, float, tuple]:
     """The threshold whose logistic fit has the least loss, its chance rate, and that fit."""
     ordinary, fits = savings[~is_toxic].sum(axis=0), []
-    for threshold in range(1, MAX_SAVING + 1):
+    for threshold in range(1, max(np.count_nonzero(savings.any(axis=0)), 2)):
         chance = float((ordinary[threshold] + 1) / (ordinary[0] + 1))
         loss, weights = _regress(evidence(savings, threshold, chance), is_toxic)
         fits.append((loss, threshold, chance, weights))

@@ -1,8 +1,12 @@
 """The compression classifier, on labels that it has not seen. The insults here are made up."""
 
+import math
 import random
+import re
+import zlib
 
 import pytest
+import zstandard
 
 from patronage.llm import toxicity
 from patronage.llm.dictionaries import Grams, train_dictionary, without_near_copies
@@ -10,7 +14,7 @@ from patronage.llm.kernels.compression import Contrast, plain
 from patronage.llm.queries import toxicity_model, toxicity_scores
 from patronage.llm.toxicity import TrainingSample, drop_toxic, fit_toxicity, toxicity_score
 from patronage.runtime import small_table
-from tests.llm.corpora import bag, documents, edited, odd_texts, prose
+from tests.llm.corpora import bag, documents, edited, odd_texts, prose, write_corpus
 
 INSULTS = ("Grumbleworth", "snarfhog!", "QUIBBLEJACK")
 LABELS = "doc_id long, toxic int"
@@ -44,6 +48,54 @@ def test_each_dictionary_shortens_its_own_kind_of_text():
     assert [Contrast(*dictionaries[::-1]).savings(text)[1] for text in texts] == [0, 1, 0]
 
 
+def test_all_of_a_large_dictionary_is_used_and_savings_are_not_clipped():
+    phrases = [random.Random(n).randbytes(20).hex().encode() for n in range(400)]
+    dictionary = b"\0".join(phrases)
+    assert len(dictionary) > 16_000
+    assert all(Contrast(dictionary, b"").savings(plain(phrase))[30] == 1 for phrase in phrases)
+
+
+def scored_by_hand(text: str | None, model) -> float:
+    """Compresses every window with both dictionaries."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+    spelled = " ".join(["", *words, ""]).encode()
+    windows = [spelled[at : at + 53] for at in range(0, len(spelled), 48)]
+    how = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, hash_log=14, chain_log=14, window_log=14
+    )
+
+    def sizes(content: bytes) -> list[int]:
+        padded = content.rjust(8192, b"\0") + bytes(32)
+        dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=how)
+        compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=how).compress
+        return [len(compress(bytes(32) + window + bytes(range(1, 10)))) for window in windows]
+
+    pairs = zip(sizes(model.toxic), sizes(model.ordinary))
+    flagged = sum(ordinary - toxic >= model.threshold for toxic, ordinary in pairs)
+    usual = len(windows) * model.chance
+    excess = flagged * math.log(flagged / usual) - flagged + usual if flagged > usual else 0
+    odds = math.sumprod(model.weights, map(math.sqrt, [1, excess, flagged / len(windows)]))
+    return 1 / (1 + math.exp(-odds))
+
+
+def test_query(spark, labelled, tmp_path):
+    rows = labelled[0].select("doc_id", "text").collect()
+    source = write_corpus(spark, tmp_path, rows, labelled[1].collect())
+    model, expected = toxicity_model(spark, labelled[0], source), []
+    for doc_id, text in rows:
+        is_held_out = doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 0
+        score = scored_by_hand(text, model)
+        expected.append((doc_id, is_held_out, round(score, 9), int(score >= 0.5)))
+    found = toxicity_scores(spark, source).collect()
+    assert bag((*row[:2], round(row.score, 9), row.predicted) for row in found) == bag(expected)
+    assert sum(row.predicted for row in found) == 60
+
+
+def test_empty_table(spark, tmp_path):
+    assert toxicity_scores(spark, write_corpus(spark, tmp_path, [], [(1, 1)])).collect() == []
+
+
 def test_near_copies_count_once_in_training():
     texts = [edited(prose(1, 300), n, 2) for n in range(20)] + [prose(2, 300)]
     assert len(without_near_copies([text.encode() for text in texts])) == 2
