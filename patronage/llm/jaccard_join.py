@@ -11,6 +11,8 @@ of that product has to be computed:
 * Each block is first multiplied by itself and by the largest block that it meets in each column.
   After that, only products that could join two components remain. A huge group of near copies thus
   costs work in proportion to its size.
+* Where very many blocks still meet, as pages from one template do, pigeonhole signatures take the
+  place of their columns; see ``crowds``.
 
 None of this loses a link. Shingles are compared by 64-bit hashes.
 """
@@ -25,11 +27,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from patronage.errors import SettingsError
 from patronage.llm.components import smallest_reachable
 from patronage.llm.corpus import LAST_ID, row_key, store
+from patronage.llm.crowds import Regrouping, regroup
 from patronage.llm.kernels.shingles import LINK, ROW, all_shingles, block_links, incidence_rows
 from patronage.llm.shards import SHARD_BYTES, Shards
-from patronage.operators.skew import MAX_BROADCAST_KEYS, likely_partners, look_up
+from patronage.operators.skew import MAX_BROADCAST_KEYS, likely_partners, look_up, salted_join
 from patronage.runtime import materialise, spread
 
+# The blocks of a column are paired off in square tiles with sides of about this many.
+TILE_BLOCKS = 256
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -68,8 +74,9 @@ def similar_groups(
 
     Words are split at ASCII white space and A-Z is lower-cased. A text with fewer words than a
     shingle is one shingle; a null or blank text has none and links to nothing. Rows that share an
-    id are judged each by its own text. A null id never names a component that has another. Other
-    columns are ignored.
+    id are judged each by its own text. A null id never names a component that has another. A
+    very long text is one row of the matrix, and takes about ten times its size in one task. Other
+    columns are ignored, and an empty table gives no rows.
     """
     rows = _rooted_rows(docs, similarity, count_links)
     component = F.coalesce(F.nullif(F.col("root.doc"), F.lit(LAST_ID)), "doc_id")
@@ -101,7 +108,7 @@ def _rooted_rows(docs: DataFrame, similarity: Similarity, count_links: bool) ->
     blocks = store(_blocks(rows, similarity))
     sets = blocks.select(F.inline("members")).select("set_id", "node", "copies")
     if count_links:
-        pairs = materialise(_unsettled_pairs(_prefixes(blocks, similarity, None)))
+        pairs = materialise(_unsettled_pairs(_sides(_prefixes(blocks, similarity, None))))
         links = _multiply(blocks, pairs, similarity, with_diagonal=True)
         roots = smallest_reachable(links.select("node", "root"))
         sets = sets.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -112,7 +119,7 @@ def _rooted_rows(docs: DataFrame, similarity: Similarity, count_links: bool) ->
         "set_id", "coalesce(root, node) AS root", "coalesce(links, 0) + copies - 1 AS n_links"
     )
     rows = rows.drop("columns")
-    linkable = rows.where("set_id IS NOT NULL").join(materialise(sets), "set_id")
+    linkable = salted_join(rows.where("set_id IS NOT NULL"), materialise(sets), ["set_id"], "inner")
     alone = rows.where("set_id IS NULL").withColumns({"root": F.col("node"), "n_links": F.lit(0)})
     return linkable.unionByName(alone)
 
@@ -150,8 +157,16 @@ def _roots(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     leading = materialise(_leading_pairs(_prefixes(blocks, similarity, None)))
     links = _multiply(blocks, leading, similarity, with_diagonal=True)
     roots = smallest_reachable(links.select("node", "root"))
-    remaining = _unsettled_pairs(_prefixes(blocks, similarity, roots))
-    remaining = materialise(remaining.join(leading, ["block", "larger"], "left_anti"))
+    sides = _sides(_prefixes(blocks, similarity, roots))
+    by_entries = F.size("member.columns") / similarity.block_entries
+    share = F.greatest(by_entries, F.lit(1 / similarity.block_rows))
+    if regrouped := regroup(blocks, sides, similarity.ratio, share):
+        added = regrouped.strays.union(regrouped.buckets.drop("group"))
+        links = _multiply(added, leading.limit(0), similarity, with_diagonal=True)
+        roots = smallest_reachable(roots.union(links.select("node", "root")))
+        blocks = regrouped.kept.union(added)
+        sides = _sides(_prefixes_and_signatures(regrouped, similarity, roots))
+    remaining = materialise(_unsettled_pairs(sides).join(leading, ["block", "larger"], "left_anti"))
     if not remaining.count():
         return roots
     links = _multiply(blocks, remaining, similarity, with_diagonal=False)
@@ -181,6 +196,21 @@ def _prefixes(blocks: DataFrame, similarity: Similarity, roots: DataFrame | None
     )
 
 
+def _prefixes_and_signatures(
+    regrouped: Regrouping, similarity: Similarity, roots: DataFrame
+) -> DataFrame:
+    """A crowd's signed rows count as one component in their columns, and meet by signature."""
+    as_one = F.expr(f"named_struct('doc', {LAST_ID}, 'tie', crowd) AS root")
+    labels = roots.join(regrouped.signed, "node", "left_anti")
+    labels = labels.union(regrouped.signed.select("node", as_one))
+    rank = F.struct(F.size("members").alias("rows"), "block").alias("rank")
+    split = regrouped.buckets.where("group IS NOT NULL").select("group", rank, F.inline("members"))
+    signatures = split.join(roots, "node", "left").selectExpr(
+        "group", "rank", "coalesce(root, node)", "n_shingles", str(LAST_ID)
+    )
+    return _prefixes(regrouped.kept.union(regrouped.strays), similarity, labels).union(signatures)
+
+
 def _by_block(prefixes: DataFrame, *keys: str) -> DataFrame:
     bounds = F.min("size").alias("size"), F.max("reach").alias("reach")
     return prefixes.groupBy("column", "rank", *keys).agg(*bounds)
@@ -189,28 +219,40 @@ def _by_block(prefixes: DataFrame, *keys: str) -> DataFrame:
 def _leading_pairs(prefixes: DataFrame) -> DataFrame:
     """Each block with the largest block of each of its columns."""
     entries = materialise(_by_block(prefixes))
-    leaders = entries.groupBy("column").agg(F.max(F.struct("rank", "size", "reach")).alias("top"))
-    return _meetings(entries, leaders.select("column", "top.*"))
+    leader = F.max(F.struct("rank", "size", "reach")).alias("other")
+    leaders = entries.groupBy("column").agg(leader)
+    return _meetings(salted_join(entries, leaders, ["column"], "inner"))
 
 
-def _unsettled_pairs(prefixes: DataFrame) -> DataFrame:
-    """The blocks that meet in a column, unless both do so within its most common component."""
+def _sides(prefixes: DataFrame) -> DataFrame:
+    """The blocks in each column with several components, inside and outside the most common one."""
     entries = materialise(_by_block(prefixes, "root"))
     shares = entries.groupBy("column", "root").count().groupBy("column")
-    mixed = shares.agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("n"))
-    marked = entries.join(mixed.where("n > 1"), "column").withColumn(
-        "is_outside", F.col("root") != F.col("most.root")
-    )
-    sides = materialise(_by_block(marked, "is_outside"))
-    return _meetings(sides, sides.where("is_outside"))
+    mixed = shares.agg(F.max(F.struct("count", "root")).alias("most"), F.sum("count").alias("n"))
+    figures = {
+        "is_outside": F.col("root") != F.col("most.root"),
+        "n_outside": F.col("n") - F.col("most.count"),
+        "tiles": F.ceil(F.col("n") / TILE_BLOCKS),
+    }
+    marked = salted_join(entries, mixed.where("n > most.count"), ["column"], "inner")
+    return materialise(_by_block(marked.withColumns(figures), *figures))
+
+
+def _unsettled_pairs(sides: DataFrame) -> DataFrame:
+    """The blocks that meet in a column, unless both do so within its most common component."""
+    own, every = F.expr("pmod(xxhash64(rank), tiles)"), F.expr("explode(sequence(0, tiles - 1))")
+    ones = sides.select("*", own.alias("down"), every.alias("across"))
+    other = F.struct("rank", "size", "reach").alias("other")
+    outside = sides.where("is_outside")
+    others = outside.select("column", every.alias("down"), own.alias("across"), other)
+    tile = ["column", "down", "across"]
+    return _meetings(spread(ones, *tile).join(others, tile))
 
 
-def _meetings(ones: DataFrame, others: DataFrame) -> DataFrame:
-    """The distinct pairs of blocks that share a column within both size bounds."""
-    partners = others.select("column", F.struct("rank", "size", "reach").alias("other"))
+def _meetings(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs of a block and an ``other`` in its column, within both size bounds."""
     return (
-        ones.join(partners, "column")
-        .where("rank != other.rank AND size <= other.reach AND other.size <= reach")
+        pairs.where("rank != other.rank AND size <= other.reach AND other.size <= reach")
         .selectExpr(
             "least(rank, other.rank).block AS block", "greatest(rank, other.rank).block AS larger"
         )

@@ -1,5 +1,6 @@
 """Rows of the document by shingle incidence matrix, and products of blocks of such rows."""
 
+import functools
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
@@ -9,6 +10,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from patronage.llm.kernels.arrays import GOLDEN, is_run_start, offsets_of, ranges, table_of
 from patronage.llm.kernels.tallies import corpus_levels
+from patronage.llm.kernels.words import word_values
 
 NODE = pa.struct({"doc": pa.int64(), "tie": pa.int64()})
 ROW = pa.schema(
@@ -29,11 +31,10 @@ PANEL_COLUMNS = 1024
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct shingles. A shorter text is one shingle."""
-    words = text.lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(len(words) - width + 1, 1)
+    hashes = word_values(text.lower(), functools.partial(map, xxh3_64_intdigest), np.uint64)
+    count = max(len(hashes) - width + 1, 1)
     shingles = hashes[:count]
-    for skip in range(1, min(width, len(words))):
+    for skip in range(1, min(width, len(hashes))):
         shingles = shingles * GOLDEN + hashes[skip : skip + count]
     shingles = np.sort(shingles)
     return shingles[is_run_start(shingles)]

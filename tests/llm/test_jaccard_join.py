@@ -1,17 +1,23 @@
 """The blocked product finds the links and components that comparing all pairs finds."""
 
+import itertools
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from patronage.llm import jaccard_join
+from patronage.llm import jaccard_join, shards
 from patronage.llm.components import smallest_reachable
 from patronage.llm.jaccard_join import Similarity, drop_near_duplicates, similar_groups
 from patronage.llm.kernels.shingles import overlaps
+from patronage.llm.kernels.templates import sign
+from patronage.llm.queries import near_copy_groups
 from patronage.runtime import small_table
-from tests.llm.corpora import bag, documents, edited, odd_texts, prose
+from tests.llm.corpora import bag, documents, edited, odd_texts, prose, write_corpus
 
 TINY_BLOCKS = {"shard_bytes": 30_000, "block_rows": 3, "block_entries": 300}
 
@@ -82,14 +88,83 @@ def test_every_link_is_counted_on_request(spark):
     assert bag(found) == bag(by_all_pairs(tangled_rows(), similarity))
 
 
-def test_large_group_needs_about_one_product_for_each_block(spark, monkeypatch):
+@pytest.fixture
+def sizes(monkeypatch) -> list[tuple[int, int]]:
+    """For each multiplication, the blocks that meet themselves and the pairs that meet."""
     multiply, sizes = jaccard_join._multiply, []
 
-    def counted(blocks, pairs, *others, **named):
-        sizes.append((blocks.count(), pairs.count()))
-        return multiply(blocks, pairs, *others, **named)
+    def counted(blocks, pairs, similarity, with_diagonal):
+        sizes.append((blocks.count() * with_diagonal, pairs.count()))
+        return multiply(blocks, pairs, similarity, with_diagonal)
 
     monkeypatch.setattr(jaccard_join, "_multiply", counted)
+    return sizes
+
+
+def filled_in(choices) -> str:
+    """A page of 200 words that has one of four words in each of 20 places."""
+    words = [f"w{n}" for n in range(200)]
+    words[5::10] = [f"slot{slot}is{choice}" for slot, choice in enumerate(choices)]
+    return " ".join(words)
+
+
+def template_choices(count: int) -> np.ndarray:
+    """Random choices, where every tenth row varies the one before in three to eight places."""
+    dice = np.random.default_rng(count)
+    choices = dice.integers(0, 4, (count, 20))
+    for row in range(1, count, 10):
+        choices[row] = (choices[row - 1] + (dice.permutation(20) < dice.integers(3, 9))) % 4
+    return choices
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.randoms(), st.integers(0, 3), st.integers(1, 2), st.fractions(0.5, 1, max_denominator=9))
+def test_signed_rows_that_link_share_a_signature_whatever_the_slots(dice, tolerance, more, ratio):
+    slots = np.arange(36).reshape(6, 3, 2).tolist()
+    chosen = ({one for slot in slots for one in slot[dice.choice([0, 0, 1])]} for _ in range(9))
+    sets = [columns ^ set(dice.sample(range(40), dice.randrange(3))) for columns in chosen]
+    rows = pa.array([{"columns": list(own), "n_shingles": len(own)} for own in sets])
+    template = {"slots": slots, "tolerance": tolerance, "parts": tolerance + more}
+    signed = [row for row in zip(sets, sign(rows, template, ratio)) if row[1] is not None]
+    for (a, first), (b, second) in itertools.combinations(signed, 2):
+        assert set(first) & set(second) or Fraction(len(a & b), len(a | b)) < ratio
+
+
+def test_twice_the_templated_pages_need_far_less_than_four_times_the_products(spark, sizes):
+    products = []
+    for count in (4000, 8000):
+        choices = template_choices(count)
+        pages = small_table(spark, enumerate(map(filled_in, choices)), "doc_id long, text string")
+        found = similar_groups(pages, Similarity(block_rows=256)).select("doc_id", "component_id")
+        # Each differing choice costs 5 of 196 shingles, so pages link with up to five of those.
+        links = [np.flatnonzero((choices != own).sum(axis=1) <= 5) for own in choices]
+        roots = np.arange(count)
+        while ((lower := np.array([roots[own].min() for own in links])) < roots).any():
+            roots = lower
+        assert bag(found) == bag(enumerate(roots.tolist()))
+        products.append(sum(map(sum, sizes)))
+        sizes.clear()
+    assert products[1] < 3 * products[0], products
+
+
+def test_templated_pages_with_typos_copies_and_strangers(spark, monkeypatch, sizes):
+    monkeypatch.setattr(jaccard_join, "TILE_BLOCKS", 50)
+    monkeypatch.setattr(shards, "FAN_OUT", 4)
+    texts = list(map(filled_in, template_choices(500)))
+    texts += [edited(text, n, n % 7) for n, text in enumerate(texts[:60])]
+    texts += [f"{texts[0]} {n}" for n in range(30)] + [texts[n][: 800 + 9 * n] for n in range(40)]
+    rows, similarity = list(enumerate(texts)), Similarity(shard_bytes=80_000, block_rows=6)
+    found = similar_groups(documents(spark, rows), similarity)
+    assert bag(found) == bag(row[:3] for row in by_all_pairs(rows, similarity))
+    assert len(sizes) == 3
+
+
+def test_query(spark, tmp_path):
+    found = near_copy_groups(spark, write_corpus(spark, tmp_path, tangled_rows()))
+    assert bag(found) == bag(row[:3] for row in by_all_pairs(tangled_rows(), Similarity()))
+
+
+def test_large_group_needs_about_one_product_for_each_block(spark, sizes):
     copies = documents(spark, [(n, f"{prose(1, 80)} {n}") for n in range(600)])
     groups = similar_groups(copies, Similarity(block_rows=10)).select("component_id").distinct()
     assert groups.collect() == [(0,)]
