@@ -137,8 +137,9 @@ def _long_windows(ordered: Conversations, budget: Budget) -> DataFrame:
 
 def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     """Turns in the segments of their places, and again in those that may repeat them as context."""
-    size, history = budget.segment_turns, f"if(at = system, 0, {budget.history_turns})"
-    nearby = F.expr(f"explode(sequence(at DIV {size}, (at + {history}) DIV {size}))")
+    size = budget.segment_turns
+    last_use = f"if(at = system, at, least(at + {budget.history_turns}, length - 1))"
+    nearby = F.expr(f"explode(sequence(at DIV {size}, {last_use} DIV {size}))")
     own = F.expr(f"at DIV {size}")
     later = turns.where(f"at % {size} = 0 AND at > system").select("key", own.alias("segment"))
     retained = look_up(later, materialise(turns.where("at = system")), ["key"])
@@ -243,9 +244,9 @@ def _pieces(segments: DataFrame) -> DataFrame:
     def filled(span: Column, index: Column) -> Column:
         def belongs(turn: Column) -> Column:
             is_new = turn.at >= F.col("steps")[0].fresh
-            is_context = span.lead.isNotNull() & (turn.is_retained | (turn.at >= span.lead))
+            is_led = turn.is_retained | (turn.at >= span.lead)
             is_later = F.equal_null(turn.at >= F.get("spans", index + 1).fresh, F.lit(True))
-            return (is_new | is_context) & ~is_later
+            return F.when(span.lead.isNull(), is_new).otherwise(is_led) & ~is_later
 
         return F.struct(span.fresh.alias("fresh"), F.filter("turns", belongs).alias("taken"))
 

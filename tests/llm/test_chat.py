@@ -120,7 +120,6 @@ def test_windows_hold_their_budget_in_real_tokens(spark, data_root, is_estimated
     tokens = vocabulary_estimate(path) if is_estimated else byte_bound
     windows = chat_windows(turns, tokens=tokens).toPandas()
     real = windows.formatted.map(SentencePieceProcessor(model_file=path).encode).map(len)
-    print((windows.n_tokens / real).describe(), real.max(), windows.over_budget.sum())
     assert (real <= windows.n_tokens).all() and (real[~windows.over_budget] <= 2048).all()
     assert len(windows) > windows.conv_id.nunique()
     assert windows.n_tokens.sum() < (1.2 if is_estimated else 3) * real.sum()
