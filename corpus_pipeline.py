@@ -3,7 +3,7 @@
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 Every stage's result is written as Parquet and read again by the next, so the loss of an executor
-costs at most part of one stage.
+costs at most part of one stage, and a stopped run goes on with the stage that it was in.
 """
 
 import argparse
@@ -12,40 +12,66 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.llm import queries
-from patronage.llm.corpus import new_folder, store, use_small_batches
-from patronage.llm.decontamination import drop_contaminated
-from patronage.llm.jaccard_join import drop_near_duplicates
-from patronage.llm.mixing import Mixture
-from patronage.llm.toxicity import drop_toxic
-from patronage.runtime import session_builder
-from patronage.sources.readers import read_as_stored
+from patronage.llm.corpus import corpus_session, use_small_batches
+from patronage.llm.decontamination import DEFAULT_SEARCH, drop_contaminated
+from patronage.llm.jaccard_join import NEAR_COPIES, drop_near_duplicates
+from patronage.llm.runs import StagedRun, finished_folder
+from patronage.llm.toxicity import DEFAULT_SAMPLE, drop_toxic
+from patronage.sources.fingerprint import files_fingerprint
+from patronage.sources.output import Output
+from patronage.sources.readers import locate_table, read_as_stored
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted to the folder's labels finds toxic."""
+    """Drop the documents that a model fitted to the folder's labels finds toxic.
+
+    Each row is judged by its whole text, so repeated rows share their fate, and a null text scores
+    as an empty one. A score of exactly one half goes. Other columns, null or not, are kept, and an
+    empty table stays empty.
+    """
     use_small_batches(spark)
     return drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, compared over their whole texts.
+
+    The smallest id stays, with nulls last and ties by a hash of the text, and a repeated row stays
+    once. Null and blank texts are copies of nothing. Other columns are kept, and an empty table
+    stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark."""
+    """Drop the documents that quote the folder's benchmark anywhere in their text.
+
+    Each row is judged by itself, repeated or not, and null or empty texts stay. Other columns are
+    kept, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_as_stored(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents to the target weights. A repeated one keeps its id."""
-    return Mixture(docs, queries.TRAINING_MIX).documents(epoch_column=None)
+    """Thin out and repeat documents to the target weights, in the ids that the next stage writes.
+
+    A repeated document keeps its id and all its columns, and none is ever cut. A null or empty text
+    costs its end id, and a null language or source is the empty name. Rows that agree in id and
+    text are drawn together. An empty table stays empty.
+    """
+    return queries.mixture_by_ids(docs).documents(epoch_column=None)
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the token files, and return where each document lies in them."""
+    """Write the token files, and return where each document lies in them.
+
+    Every row is written whole, by id with nulls last and ties by a hash of the text. A null or
+    empty text is just the end id. Other columns are ignored, and an empty table gives no file.
+    """
     return queries.export_tokens(docs, output=output)
 
 
@@ -61,25 +87,40 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to a data folder's ``documents``, and return the last one's result.
 
-    ``output`` gets a table for each stage, and the token files under ``tokens``. It must be empty;
-    by default it is a new folder in the shared one. Null, blank and repeated rows and extra columns
-    are treated as each stage's operator says, and an empty table gives an empty result.
+    ``output`` gets a table for each stage, and the ``token_folder``; by default it is a new folder
+    in the shared one. Started again on the same output, the run skips its finished stages, unless
+    the input files or the settings have changed or a stage's results are missing.
     """
-    folder, docs = new_folder(spark, output), read_as_stored(spark, sf_dir, "documents")
+    use_small_batches(spark)
+    inputs = [locate_table(spark, sf_dir, name)[0] for name in INPUTS]
+    settings = DEFAULT_SAMPLE, NEAR_COPIES, DEFAULT_SEARCH, queries.TRAINING_MIX
+    basis = files_fingerprint(spark, inputs, (*settings, queries.id_tokenizer_digest()))
+    staged = StagedRun(Output(spark, output).reserved_for("corpus_pipeline"), basis)
+
+    def apply(stage, docs: DataFrame) -> DataFrame:
+        files = {"output": staged.new_folder("tokens")} if stage is write_tokens else {}
+        return stage(spark, docs, sf_dir, **files)
+
+    docs = read_as_stored(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if stage is write_tokens:
-            stage = functools.partial(write_tokens, output=f"{folder}/tokens")
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = staged.stage(name, functools.partial(apply, stage, docs))
     return docs
 
 
+def token_folder(spark: SparkSession, output: str) -> str | None:
+    """Where a finished run's token files are: ``tokens``, numbered after a further attempt."""
+    return finished_folder(Output(spark, output), STAGES[-1][0], "tokens")
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("source", help="a folder with documents, labels and benchmark")
-    parser.add_argument("output", help="an empty folder for the results")
+    parser.add_argument("output", help="a folder for the results, or that of a stopped run")
     options = parser.parse_args()
-    run(session_builder("corpus pipeline").getOrCreate(), options.source, options.output).show()
+    spark = corpus_session("corpus pipeline").getOrCreate()
+    written = run(spark, options.source, options.output).count()
+    print(f"{written:,} documents in {token_folder(spark, options.output)}")
 
 
 if __name__ == "__main__":
