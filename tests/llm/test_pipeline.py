@@ -1,9 +1,13 @@
 """Each stage of the pipeline takes effect on what the one before it kept. The corpus is made up."""
 
+import pytest
+
 import corpus_pipeline
+from patronage.llm.runs import StagedRun
 from patronage.llm.token_files import read_token_files
-from patronage.runtime import small_table
-from tests.llm.corpora import bag, documents, edited, odd_texts, prose, tokenizer_file
+from patronage.sources.output import Output
+from tests.llm.corpora import bag, edited, odd_texts, prose, tokenizer_file, write_corpus
+from tests.outages import outage_before_writing
 
 CLEAN = [(n, prose(n, 80), "en", f"src{n % 20}") for n in range(120)]
 TOXIC = [(n, prose(n, 80).replace(" ", " snarfhog ", 4), "en", "src0") for n in range(200, 240)]
@@ -11,13 +15,9 @@ COPIES = [(300 + n, edited(prose(n, 80), n, n % 2), "de", "src1") for n in range
 LEAKED = [(400, f"{prose(400, 70)} {prose(500, 12)}", "en", "src2")]
 
 
-def write_corpus(spark, folder, rows, labels, items) -> str:
+@pytest.fixture(autouse=True)
+def needs_tokenizer():
     tokenizer_file("word_bpe_49k.json")
-    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    benchmark = small_table(spark, items, "item_id long, text string")
-    benchmark.write.parquet(f"{folder}/benchmark.parquet")
-    return str(folder)
 
 
 def test_every_stage_acts_and_clean_documents_get_through(spark, tmp_path):
@@ -38,5 +38,33 @@ def test_every_stage_acts_and_clean_documents_get_through(spark, tmp_path):
     assert bag(result.select("doc_id")) == bag(stored.select("doc_id")) == mixed
 
 
+def test_run_that_stops_in_every_stage_repeats_only_that_stage(spark, tmp_path):
+    source = write_corpus(spark, tmp_path / "in", CLEAN + COPIES + LEAKED)
+    unbroken, output = bag(corpus_pipeline.run(spark, source)), str(tmp_path / "out")
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    for name in names:
+        with outage_before_writing(f"_finished/{name}"):
+            corpus_pipeline.run(spark, source, output)
+    assert corpus_pipeline.token_folder(spark, output) is None
+    for _ in range(2):
+        assert bag(corpus_pipeline.run(spark, source, output)) == unbroken
+    written = {path.name for path in (tmp_path / "out").glob("[a-z]*")}
+    assert written == {name + attempt for name in (*names, "tokens") for attempt in ("", "-2")}
+    stored = read_token_files(spark, corpus_pipeline.token_folder(spark, output))
+    assert bag(stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids)")) == unbroken
+
+
+def test_stages_run_again_from_where_input_or_results_have_changed(spark, tmp_path):
+    def stages_run(basis: str) -> str:
+        staged, ran = StagedRun(Output(spark, str(tmp_path)), basis), []
+        for name in "abc":
+            staged.stage(name, lambda: ran.append(name) or spark.range(1))
+        return "".join(ran)
+
+    assert [stages_run(basis) for basis in ("first", "first")] == ["abc", ""]
+    spark.range(5).write.parquet(f"{tmp_path}/b", mode="append")
+    assert [stages_run(basis) for basis in ("first", "second")] == ["bc", "abc"]
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
