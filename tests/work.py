@@ -28,6 +28,10 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     work.jobs = len(jobs)
-    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        work.rows_read += store.lastStageAttempt(stage).inputRecords()
-        work.rows_shuffled += store.lastStageAttempt(stage).shuffleWriteRecords()
+    # In a long session Spark forgets skipped stages first. Every stage that ran must be known.
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    ran = [stage for stage in known if stage.status().name() == "COMPLETE"]
+    assert len(ran) >= sum(store.job(job).numCompletedStages() for job in jobs)
+    work.rows_read = sum(stage.inputRecords() for stage in ran)
+    work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in ran)
