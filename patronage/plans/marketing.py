@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import campaigns, segments, suggestions
+from patronage.operators import campaigns, segments, suggestions, waits
 from patronage.plans.base import CustomerBase, read_playbook
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.readers import read_table
@@ -44,6 +44,14 @@ def lapse_deadlines(spark: SparkSession, source: str, settings: Settings = DEFAU
     return campaigns.lapse_deadlines(scored, settings.models.purchase)
 
 
+def time_to_next_purchase(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How soon customers buy again, and how the chance of a return fades with their silence."""
+    base = CustomerBase.read(spark, source, settings)
+    return waits.return_curves(base.clean, base.extent.end)
+
+
 def dormant_suppression(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
