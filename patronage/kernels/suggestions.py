@@ -1,10 +1,15 @@
-"""The best new articles for one block of customers, among one block of candidates."""
+"""The best new articles for one band of customers, among one strip of candidates.
+
+The product is taken row by row (Gustavson 1978), so its cost follows the affinities that exist.
+"""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-VALUES_PER_CHUNK = 1 << 21
+TERMS_PER_CHUNK = 1 << 20
+# Terms are summed in a full grid of customers and candidates once they would fill this share of it.
+DENSE_SHARE = 1 / 8
 SUGGESTION = pa.schema({"customer_id": "string", "stock_code": "string", "score": "float64"})
 
 
@@ -13,25 +18,53 @@ def best_candidates(owned: pa.Table, affinities: pa.Table, count: int) -> pa.Tab
     owned = owned.sort_by([("customer_id", "ascending"), ("stock_code", "ascending")])
     customers, articles = owned["customer_id"].unique(), affinities["stock_code"].unique()
     candidates = affinities["candidate"].unique().sort()
-    matrix = np.zeros((len(articles) + 1, len(candidates) + 1))
-    article = _places(affinities["stock_code"], articles)
-    matrix[article, _places(affinities["candidate"], candidates)] = affinities["affinity"]
-    owner = _places(owned["customer_id"], customers)
-    rows, columns = (_places(owned["stock_code"], known) for known in (articles, candidates))
+    by_article = np.argsort(article := _places(affinities["stock_code"], articles))
+    candidate = _places(affinities["candidate"], candidates)[by_article]
+    affinity = affinities["affinity"].to_numpy()[by_article]
+    degrees = np.bincount(article, minlength=len(articles) + 1)
 
-    firsts, found = np.flatnonzero(np.diff(owner, prepend=-1)), [SUGGESTION.empty_table()]
-    cuts = firsts[np.flatnonzero(np.diff(firsts * matrix.shape[1] // VALUES_PER_CHUNK, prepend=-1))]
+    owner, width = _places(owned["customer_id"], customers), len(candidates) + 1
+    rows, columns = (_places(owned["stock_code"], known) for known in (articles, candidates))
+    terms, starts = degrees[rows], (degrees.cumsum() - degrees)[rows]
+    passed, firsts = terms.cumsum() - terms, _changes(owner)
+    cuts, found = firsts[_changes(passed[firsts] // TERMS_PER_CHUNK)], [SUGGESTION.empty_table()]
     for part in map(slice, cuts, [*cuts[1:], len(owner)]):
-        local = owner[part] - owner[part.start]
-        scores = np.add.reduceat(matrix[rows[part]], np.flatnonzero(np.diff(local, prepend=-1)))
-        scores[local, columns[part]] = 0
-        best = np.argsort(-scores, kind="stable")[:, :count]
-        who, rank = np.nonzero(np.take_along_axis(scores, best, axis=1) > 0)
-        names = customers.take(who + owner[part.start]), candidates.take(best[who, rank])
-        found.append(pa.table([*names, scores[who, best[who, rank]]], schema=SUGGESTION))
+        lines, sizes = (owner[part] - owner[part.start]) * width, terms[part]
+        entries = (starts[part] - passed[part]).repeat(sizes)
+        entries += np.arange(passed[part.start], passed[part.start] + len(entries))
+        cells, scores = _sums(lines.repeat(sizes) + candidate[entries], affinity[entries])
+        scores[np.isin(cells, lines + columns[part])] = 0
+        best = _best_of_each(cells // width, scores, count)
+        who, what = np.divmod(cells[best], width)
+        names = customers.take(who + owner[part.start]), candidates.take(what)
+        found.append(pa.table([*names, scores[best]], schema=SUGGESTION))
     return pa.concat_tables(found)
 
 
+def _sums(cells: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, and the sum of each one's positive terms."""
+    if len(cells) >= DENSE_SHARE * cells.max(initial=0):
+        grid = np.bincount(cells, terms)
+        return (filled := np.flatnonzero(grid)), grid[filled]
+    filled, places = np.unique(cells, return_inverse=True)
+    return filled, np.bincount(places, terms)
+
+
+def _best_of_each(groups: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Where each sorted group has its highest positive scores. Ties go to the earlier place."""
+    firsts, scores, best = _changes(groups), scores.copy(), [np.empty(0, np.int64)]
+    for _ in range(count if len(groups) else 0):
+        highest = np.maximum.reduceat(scores, firsts).repeat(np.diff(firsts, append=len(groups)))
+        leaders = np.flatnonzero((scores == highest) & (highest > 0))
+        best.append(leaders[_changes(groups[leaders])])
+        scores[best[-1]] = 0
+    return np.concatenate(best)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(values, prepend=-1))
+
+
 def _places(values: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     """Each value's place among the known ones; unknown values share the place after the last."""
-    return pc.index_in(values, known).fill_null(len(known)).to_numpy()
+    return pc.index_in(values, known).fill_null(len(known)).to_numpy().astype(np.int64)

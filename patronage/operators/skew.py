@@ -25,10 +25,10 @@ def has_hot_key(stored: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def salted_join(stored: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An 'inner' or 'left' join to a table with one row per key, which divides the hot keys.
+    """An 'inner' or 'left' join to a table with few rows per key, which divides the hot keys.
 
     The rows of a hot key are salted with the number of the partition that they come from, which
-    divides even identical rows. That key's row of the table is repeated for each of its salts.
+    divides even identical rows. That key's rows of the table are repeated for each of its salts.
     """
     salts = salts_per_key(stored, keys)
     same_types = {key: F.col(key).try_cast(stored.schema[key].dataType) for key in keys}
@@ -51,7 +51,7 @@ def salts_per_key(stored: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def look_up(stored: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per key: broadcast up to a counted limit, else salted."""
+    """Left-join a table with few rows per key: broadcast up to a counted limit, else salted."""
     if table.count() <= MAX_BROADCAST_ROWS:
         return stored.join(F.broadcast(table), list(keys), "left")
     return salted_join(stored, table, keys, "left")

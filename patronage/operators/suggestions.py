@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from patronage.kernels.suggestions import best_candidates
-from patronage.operators.skew import likely_partners, look_up
+from patronage.operators.skew import MAX_BROADCAST_KEYS, likely_partners, look_up, salted_join
 from patronage.runtime import materialise, spread
 
 SUGGESTIONS = 5
@@ -37,27 +37,24 @@ def affinities(stored: DataFrame) -> DataFrame:
 def suggest_articles(customers: DataFrame, clean: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
     """For each of ``customers``, the articles new to them that go best with what they have bought.
 
-    The scores are the product of a customer by article matrix and the affinities. Both are cut into
-    blocks, and each pair of blocks passes on only its best few candidates for each customer.
+    The scores are the sparse product of a customer by article matrix and the affinities. Customers
+    are cut into bands and candidates into strips, by the entries that they really have. An entry
+    goes only to the blocks in which its article meets one from the other side, and each block
+    passes on only its best few candidates for each customer.
     """
     items = materialise(clean.select(*BASKET, "stock_code").dropna().distinct())
     owned = likely_partners(items, customers, ["customer_id"]).drop("invoice_no").distinct()
     owned = materialise(owned.join(customers, "customer_id", "left_semi"))
-    articles = items.select("stock_code").distinct().count()
-    bands = math.ceil(max(owned.count(), 1) / OWNED_PER_BLOCK)
-    strips = math.ceil(max(articles, 1) ** 2 / AFFINITIES_PER_BLOCK)
-
-    def blocks(df: DataFrame, block: str, copies: int) -> GroupedData:
-        copied = df.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return spread(copied.withColumn("block", F.expr(block)), "block").groupBy("block")
+    related = materialise(affinities(items))
+    owned, bands = _dealt(owned, "customer_id", OWNED_PER_BLOCK, "band")
+    related, strips = _dealt(related, "candidate", AFFINITIES_PER_BLOCK, "strip")
 
     def best(theirs: pa.Table, related: pa.Table) -> pa.Table:
         return best_candidates(theirs, related, count)
 
-    left = blocks(owned, f"pmod(xxhash64(customer_id), {bands}) * {strips} + copy", strips)
-    right = blocks(
-        affinities(items), f"copy * {strips}L + pmod(xxhash64(candidate), {strips})", bands
-    )
+    # An article's affinity with itself takes it to the strip in which it must not be suggested.
+    left = _in_blocks(owned, related, "strip", strips)
+    right = _in_blocks(related, owned, "band", bands)
     found = left.cogroup(right).applyInArrow(
         best, "customer_id string, stock_code string, score double"
     )
@@ -65,3 +62,20 @@ def suggest_articles(customers: DataFrame, clean: DataFrame, count: int = SUGGES
     rank = F.row_number().over(best_first)
     ranked = found.select("customer_id", rank.alias("suggestion_rank"), "stock_code", "score")
     return ranked.where(F.col("suggestion_rank") <= count)
+
+
+def _dealt(stored: DataFrame, key: str, rows_per_part: int, part: str) -> tuple[DataFrame, int]:
+    parts = math.ceil(max(stored.count(), 1) / rows_per_part)
+    return stored.withColumn(part, F.pmod(F.xxhash64(key), F.lit(parts))), parts
+
+
+def _in_blocks(entries: DataFrame, others: DataFrame, their_part: str, parts: int) -> GroupedData:
+    """Each entry once for every part of the other side that has its article."""
+    wanted = others.groupBy("stock_code").agg(F.collect_set(their_part).alias(their_part))
+    if (wanted := materialise(wanted)).count() * parts <= MAX_BROADCAST_KEYS:
+        copied = entries.join(F.broadcast(wanted), "stock_code")
+    else:
+        copied = salted_join(entries, wanted, ["stock_code"], "inner")
+    copied = copied.withColumn(their_part, F.explode(their_part))
+    block = F.shiftleft("band", 32) + F.col("strip")
+    return spread(copied.withColumn("block", block).drop("band", "strip"), "block").groupBy("block")

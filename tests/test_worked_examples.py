@@ -201,14 +201,30 @@ def test_payback_follows_each_customers_own_months(rows_of):
     assert found[2].expected_revenue > 0 and len(found) == 36
 
 
+def test_return_curve_counts_open_waits_only_while_they_last(spark, tmp_path):
+    days = {"ann": [0, 2, 2], "bob": [0, 1], "cy": [99], "dee": [100], "eve": [5]}
+    lines = [sale(f"{n}", who, time, 1) for who in days for n, time in enumerate(days[who])]
+    shop = write_shop(tmp_path, {"invoice_lines": lines})
+    found = {row[:2]: row[2:] for row in COMMANDS["time_to_next_purchase"](spark, shop).collect()}
+    assert found[0, 0] == pytest.approx((5, 0, 0, 1 - 3 / 4 * 1 / 2))
+    assert found[0, 1] == pytest.approx((4, 1, 1 / 4, 1 / 2))
+    assert (found[0, 5], found[0, 6]) == ((1, 0, 5 / 8, 0), (1, 0, 5 / 8, None))
+    assert found[1, 0] == (2, 1, 1 / 2, 0)
+    assert len(found) == 96 + 100 + 99
+
+
 def test_suggestion_scores_are_cosines_of_baskets(rows_of):
     (found,) = rows_of("rising_star_suggestions")
     assert found == pytest.approx(("cy", 1, "Washer", 6 / math.sqrt(17 * 6)))
 
 
-def test_suggestions_are_the_best_candidates_however_the_work_is_cut(spark, small, monkeypatch):
+@pytest.mark.parametrize("broadcast_keys", [10**6, 0])
+def test_suggestions_are_the_best_candidates_however_the_work_is_cut(
+    spark, small, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(suggestions, "MAX_BROADCAST_KEYS", broadcast_keys)
     monkeypatch.setattr(suggestions, "OWNED_PER_BLOCK", 50)
-    monkeypatch.setattr(suggestions, "AFFINITIES_PER_BLOCK", 500_000)
+    monkeypatch.setattr(suggestions, "AFFINITIES_PER_BLOCK", 5_000)
     found = COMMANDS["rising_star_suggestions"](spark, small).toPandas()
     candidates = stated(small, "rising_star_candidates").to_pandas()
     scores = candidates.set_index(["customer_id", "candidate"]).score
