@@ -67,3 +67,8 @@ def time_block(time: ColumnOrName, length_days: int) -> Column:
 def hour_number(time: ColumnOrName) -> Column:
     """Wall-clock hours since 1970."""
     return F.unix_date(date_of(time)) * 24 + F.hour(time)
+
+
+def minute_number(time: ColumnOrName) -> Column:
+    """Wall-clock minutes since 1970."""
+    return hour_number(time).cast("bigint") * 60 + F.minute(time)

@@ -2,19 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.errors import InputError
 from patronage.operators.totals import ORDER_KEY, TOTALS, totals_to_date
 from patronage.plans.base import CustomerBase
 from patronage.runtime import materialise
+from patronage.settings import Settings
 from patronage.sources.batch_table import BatchTable
+from patronage.sources.fingerprint import input_fingerprint
 from patronage.sources.output import Output
+from patronage.sources.readers import has_table
+from patronage.sources.slots import in_order_of, serial_number
 
 # Feeds and streams number their batches from 0.
 HISTORY = -1
 
 INVOICE_KEY = ["customer_id", "invoice_no"]
+
+# Keys with their slots. Numbers are issued in rising order, so recent ones are stored together.
+BY_INVOICE = INVOICE_KEY, in_order_of(serial_number("invoice_no"), *INVOICE_KEY)
+BY_CUSTOMER = ["customer_id"], in_order_of(serial_number("customer_id"), "customer_id")
+
 ORDERS = (
     "customer_id string, invoice_no string, invoice_date timestamp_ntz, order_value double, "
     "batch bigint, batch_no int"
@@ -26,6 +36,29 @@ CUSTOMERS = (
 )
 
 
+def on_history(
+    job: str, spark: SparkSession, source: str, settings: Settings, output: str | None
+) -> tuple[Output, CustomerBase | None]:
+    """The folder of a job whose state starts from the source's history, and that history.
+
+    If the history's files or the settings differ from the last start, the job builds its state
+    again from them and from the feed as it stands. If the history has been moved away, it is None,
+    and the job goes on from what it has stored.
+    """
+    if not has_table(spark, source, "invoice_lines"):
+        return Output(spark, output).reserved_for(job), None
+    history = CustomerBase.read(spark, source, settings)
+    basis = input_fingerprint(spark, source, settings)
+    return Output(spark, output).reserved_for(job, basis), history
+
+
+def required(history: CustomerBase | None) -> CustomerBase:
+    """The history, for a job that has no state to go on from."""
+    if history is None:
+        raise InputError("the first start needs the table invoice_lines")
+    return history
+
+
 class CustomerLedger:
     """A table of customer totals, and one of the orders behind them.
 
@@ -33,12 +66,13 @@ class CustomerLedger:
     customer table is committed last, so it alone decides which batches count as merged.
     """
 
-    def __init__(self, output: Output, history: CustomerBase) -> None:
+    def __init__(self, output: Output, history: CustomerBase | None) -> None:
         """Open the ledger in ``output``. The ``history`` is read only to start a new one."""
-        self._orders = BatchTable(output, "orders", ORDERS, INVOICE_KEY)
-        self._customers = BatchTable(output, "customers", CUSTOMERS, ["customer_id"])
+        self._orders = BatchTable(output, "orders", ORDERS, *BY_INVOICE)
+        self._customers = BatchTable(output, "customers", CUSTOMERS, *BY_CUSTOMER)
         if not self.has(HISTORY):
-            self._orders.append(HISTORY, _orders(history.clean.withColumn("batch", F.lit(HISTORY))))
+            lines = required(history).clean.withColumn("batch", F.lit(HISTORY))
+            self._orders.append(HISTORY, _orders(lines))
             totals = totals_to_date(self._orders.last_rows(), "order_value")
             first_rows = totals.selectExpr(
                 "customer_id", "order_value.*", "int(NULL) last_batch_no"
@@ -53,7 +87,7 @@ class CustomerLedger:
         """Add lines, each of which has one of these rising ``batch`` numbers, batch by batch.
 
         After a stop, call again with the same lines and batches. Only the stored orders and
-        customers that the lines touch are looked up.
+        customers that the lines touch are looked up, once for all the batches.
         """
         if self.has(batches[-1]):
             return
@@ -61,14 +95,18 @@ class CustomerLedger:
         orders = self._orders.last_rows()
         earlier = self._orders.rows(near=orders.where("invoice_no IS NOT NULL"))
         added = materialise(_added_totals(orders, earlier.where(F.col("batch") < batches[0])))
-        for batch in batches:
-            if not self.has(batch):
-                own = added.where(F.col("batch") == batch).drop("batch")
-                self._customers.upsert(batch, _combined(own, self._customers.current(near=own)))
+        pending = [batch for batch in batches if not self.has(batch)]
+        added = added.where(F.col("batch") >= pending[0])
+        totals = materialise(_running_totals(added, self._customers.current(near=added)))
+        for batch in pending:
+            self._customers.upsert(batch, totals.where(F.col("batch") == batch))
 
-    def totals(self) -> DataFrame:
-        """Every customer's present totals, with the feed's ``last_batch_no`` among their orders."""
-        return self._customers.current()
+    def totals(self, near: DataFrame | None = None) -> DataFrame:
+        """The present totals, with the feed's ``last_batch_no`` among each customer's orders.
+
+        With ``near``, only the customers that it names are sure to be among them.
+        """
+        return self._customers.current(near)
 
     def last_changed(self) -> DataFrame:
         """The totals of the customers with a line in the last batch."""
@@ -117,7 +155,10 @@ def _added_totals(orders: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _combined(added: DataFrame, known: DataFrame) -> DataFrame:
+def _running_totals(added: DataFrame, known: DataFrame) -> DataFrame:
+    """Each customer's totals after each batch. The known ones have no batch, so they sort first."""
     ways = TOTALS | {"latest_line": "max", "last_batch_no": "max"}
-    figures = (F.expr(f"{how}({name}) AS {name}") for name, how in ways.items())
-    return added.unionByName(known).groupBy("customer_id").agg(*figures)
+    so_far = Window.partitionBy("customer_id").orderBy("batch")
+    figures = {name: F.expr(f"{how}({name})").over(so_far) for name, how in ways.items()}
+    both = added.unionByName(known, allowMissingColumns=True)
+    return both.withColumns(figures).where("batch IS NOT NULL")

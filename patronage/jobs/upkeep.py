@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import constant_array, is_one_of
-from patronage.jobs.ledger import CustomerLedger
+from patronage.jobs.ledger import CustomerLedger, on_history
 from patronage.operators.cleaning import without_redeliveries
 from patronage.operators.historical import with_simple_clv
 from patronage.operators.history import monthly_summaries
@@ -41,15 +41,15 @@ def upsert_customer_summary(
 ) -> DataFrame:
     """Merge the feed's batches into a stored customer table, and return its summary to date.
 
-    The history is read on the first start only. Batches are merged in ascending order, and
-    ``through_batch`` leaves later ones for next time. When more lines of a merged batch turn up,
-    just those are added.
+    The history is read on the first start, and again only if its files have changed. Batches are
+    merged in ascending order, and ``through_batch`` leaves later ones for next time. When more
+    lines of a merged batch turn up, just those are added.
     """
-    folder = Output(spark, output).reserved_for("upsert_customer_summary")
+    folder, history = on_history("upsert_customer_summary", spark, source, settings, output)
     feed = read_table(spark, source, "invoice_feed")
     if through_batch is not None:
         feed = feed.where(F.col("batch_no") <= through_batch)
-    ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings))
+    ledger = CustomerLedger(folder, history)
     journal = BatchTable(folder, "lines", JOURNAL, ["line_id"], slot="batch_no")
 
     def catch_up() -> None:

@@ -4,36 +4,37 @@ A batch is written to a folder of its own, and becomes visible when the table's
 that stops halfway therefore leaves the table as it was. Recent folders of similar size are merged
 now and then, so a row is rewritten only when its neighbours have grown fourfold.
 
-Every folder is sorted by a *slot*, such as a hash of the key or a date. Looking up a few slots then
-reads only their Parquet pages, however long the table is.
+Every folder is sorted by a slot, so a look-up reads only the Parquet pages around the slots that it
+wants, however long the table is; see ``slots``.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.errors import InputError
-from patronage.functions.basics import is_one_of
 from patronage.operators import skew
 from patronage.sources import storage
 from patronage.sources.output import Output
+from patronage.sources.slots import PAGE_ROWS, milestones, rows_in_slots
 
 PARTS_PER_MERGE = 8
-MAX_LISTED_SLOTS = 256
 
 # Commits alternate between two notes, so one that is torn leaves the one before it in force.
 NOTES = ("_commit_0.json", "_commit_1.json")
 
-Parts = list[tuple[str, int]]
+# Each folder's name, its number of rows, and the milestones of its slots.
+Parts = list[Sequence]
 
 
 class BatchTable:
     """Open or create the table ``name`` in an output folder. It expects one writer at a time.
 
     ``key`` identifies a row for ``upsert`` and ``current``. ``slot`` is a whole number in SQL, by
-    default a hash of the key. Batch numbers must rise, as only the highest is remembered.
+    default a hash of the key; a table keeps the one that it was created with. Batch numbers must
+    rise, as only the highest is remembered. In a new generation of the folder it starts empty.
     """
 
     def __init__(
@@ -41,8 +42,12 @@ class BatchTable:
     ) -> None:
         self._spark, self._path = output.spark, output.path(name)
         self._ddl, self._key = ddl, list(key)
-        self._slot = slot or (f"xxhash64({', '.join(key)})" if key else "0")
-        self._state = _last_commit(output, name) or {"commit": 0, "batch": None, "parts": []}
+        self._state = state = _last_commit(output, name)
+        if not state or state.get("generation", "") != output.generation:
+            slot = slot or (f"xxhash64({', '.join(key)})" if key else "0")
+            self._state = {"commit": state.get("commit", 0), "batch": None, "parts": []}
+            self._state |= {"generation": output.generation, "definition": [ddl, self._key, slot]}
+        self._slot = self._state["definition"][2]
 
     @classmethod
     def open(cls, output: Output, name: str) -> "BatchTable":
@@ -88,7 +93,7 @@ class BatchTable:
     def current(self, near: DataFrame | None = None) -> DataFrame:
         """The latest row of each key, or only of those that share a slot with a row of ``near``."""
         oldest, later = self._state["parts"][:1], self._state["parts"][1:]
-        if near is not None or not 0 < sum(size for _, size in later) <= skew.MAX_BROADCAST_ROWS:
+        if near is not None or not 0 < sum(part[1] for part in later) <= skew.MAX_BROADCAST_ROWS:
             return _bare(self._newest(oldest + later, near))
         changed = F.broadcast(self._read(later).select(F.struct(*self._key).alias("changed")))
         same = self._read(oldest).join(changed, F.struct(*self._key) == F.col("changed"), "anti")
@@ -96,14 +101,11 @@ class BatchTable:
 
     def _read(self, parts: Parts, near: DataFrame | None = None) -> DataFrame:
         reader = self._spark.read.schema(f"{self._ddl}, _slot bigint, _batch bigint")
-        rows = reader.parquet(*(f"{self._path}/{name}" for name, _ in parts))
+        rows = reader.parquet(*(f"{self._path}/{name}" for name, *_ in parts))
         if near is None or not parts:
             return rows
-        slots = near.selectExpr(f"bigint({self._slot}) AS _slot").distinct()
-        if (count := slots.count()) <= MAX_LISTED_SLOTS:
-            return rows.where(_is_among([slot for (slot,) in slots.collect()]))
-        is_small = count <= skew.MAX_BROADCAST_KEYS
-        return rows.join(F.broadcast(slots) if is_small else slots, "_slot", "left_semi")
+        slots = near.selectExpr(f"bigint({self._slot}) AS _slot")
+        return rows_in_slots(rows, slots, [figures for _, *figures in parts])
 
     def _newest(self, parts: Parts, near: DataFrame | None = None) -> DataFrame:
         rows = self._read(parts, near)
@@ -116,26 +118,26 @@ class BatchTable:
         if self.has(batch):
             return
         for first in range(len(parts) - PARTS_PER_MERGE + 1):
-            sizes = [size for _, size in parts[first:]]
+            sizes = [size for _, size, *_ in parts[first:]]
             if min(4, PARTS_PER_MERGE / 2) * max(sizes) <= sum(sizes):
                 parts = [*parts[:first], self._write(merge(parts[first:]))]
                 break
         stamped = rows.withColumns({"_slot": F.expr(self._slot), "_batch": F.lit(batch)})
-        state = {
+        state = self._state | {
             "commit": self._state["commit"] + 1,
             "batch": batch,
             "parts": [*parts, self._write(stamped.to(self._read([]).schema))],
             "details": details,
-            "definition": [self._ddl, self._key, self._slot],
         }
         storage.write_note(self._spark, f"{self._path}/{NOTES[state['commit'] % 2]}", state)
         self._state = state
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, rows: DataFrame) -> Sequence:
         name = uuid.uuid4().hex
         rows = rows.orderBy("_slot", *self._key) if self._key else rows
-        rows.write.parquet(f"{self._path}/{name}")
-        return name, self._read([(name, 0)]).count()
+        rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{self._path}/{name}")
+        size, marks = self._read([[name]]).agg(F.count("*"), milestones()).first()
+        return name, size, *(marks or ())
 
 
 def _last_commit(output: Output, name: str) -> dict:
@@ -145,13 +147,3 @@ def _last_commit(output: Output, name: str) -> dict:
 
 def _bare(rows: DataFrame) -> DataFrame:
     return rows.drop("_slot", "_batch")
-
-
-def _is_among(slots: Sequence[int]) -> Column:
-    """Parquet skips pages for a tree of comparisons, but sees only the range of a long IN list."""
-
-    def tree(some: Sequence[int]) -> str:
-        half = len(some) // 2
-        return f"({tree(some[:half])} OR {tree(some[half:])})" if half else f"_slot = {some[0]}"
-
-    return is_one_of("_slot", slots) & F.expr(tree(slots) if slots else "false")

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,8 @@ from patronage.sources.csv_files import read_written_csv, write_csv
 
 log = logging.getLogger(__name__)
 
+JOB_NOTE = "_job.json"
+
 
 class Output:
     """The caller's ``folder``, or else a new one inside the cluster's shared folder."""
@@ -22,13 +25,27 @@ class Output:
         self.spark = spark
         self.folder = folder or f"{shared_folder(spark).rstrip('/')}/patronage-{uuid.uuid4().hex}"
 
-    def reserved_for(self, job: str) -> "Output":
-        """This folder, for a job that keeps state in it and must not pick up another job's."""
-        path = self.path("_job.json")
-        if (owner := storage.read_note(self.spark, path).get("job")) is None:
-            storage.write_note(self.spark, path, {"job": job})
-        elif owner != job:
+    @cached_property
+    def generation(self) -> str:
+        """Names the state that is in force here. State of other generations is ignored."""
+        return storage.read_note(self.spark, self.path(JOB_NOTE)).get("generation", "")
+
+    def reserved_for(self, job: str, basis: str | None = None) -> "Output":
+        """This folder, for a job that keeps state in it and must not pick up another job's.
+
+        ``basis`` is a fingerprint of what that state starts from. A new one begins a new
+        generation.
+        """
+        path = self.path(JOB_NOTE)
+        note = storage.read_note(self.spark, path)
+        if (owner := note.get("job", job)) != job:
             raise SettingsError(f"{self.folder} holds the state of {owner}; choose another output")
+        if not note or basis not in (None, note.get("basis")):
+            if note:
+                log.warning("the input or settings of %s have changed; it starts again", job)
+            self.generation = uuid.uuid4().hex if basis else ""
+            note = {"job": job, "basis": basis, "generation": self.generation}
+            storage.write_note(self.spark, path, note)
         return self
 
     def path(self, name: str) -> str:

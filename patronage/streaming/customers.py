@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.clock import instant
-from patronage.functions.purchases import prob_alive
-from patronage.jobs.ledger import CUSTOMERS, HISTORY, CustomerLedger
+from patronage.jobs.ledger import BY_CUSTOMER, CustomerLedger, on_history
 from patronage.operators.cleaning import clean_lines, invoiced
 from patronage.operators.scoring import with_model_clv
 from patronage.operators.summary import with_rfm
 from patronage.operators.totals import ORDER_KEY
-from patronage.plans.base import CustomerBase
-from patronage.settings import DEFAULTS, LIKELY_ALIVE, Settings
+from patronage.settings import DEFAULTS, Settings
 from patronage.sources.batch_table import BatchTable
-from patronage.sources.output import Output
+from patronage.streaming.alerts import ChurnWatch
 from patronage.streaming.runner import CATCH_UP, Pace, each_line_once, for_each_batch, read_feed
 
 SCORES = (
@@ -21,10 +18,6 @@ SCORES = (
     "frequency bigint, recency bigint, monetary double, predicted_purchases double, "
     "bgnbd_clv double"
 )
-ALERTS = (
-    "customer_id string, last_purchase timestamp_ntz, frequency bigint, prob_before double, "
-    "prob_now double"
-)
 
 
 def stream_customer_clv(
@@ -35,11 +28,11 @@ def stream_customer_clv(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Rescore whoever buys in the feed, on top of their history and as of their last purchase."""
-    folder = Output(spark, output).reserved_for("stream_customer_clv")
+    folder, history = on_history("stream_customer_clv", spark, source, settings, output)
     feed = read_feed(spark, source, pace)
     lines = each_line_once(invoiced(clean_lines(feed)), *ORDER_KEY, "order_revenue")
-    ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings))
-    table = BatchTable(folder, "scores", SCORES, ["customer_id"])
+    ledger = CustomerLedger(folder, history)
+    table = BatchTable(folder, "scores", SCORES, *BY_CUSTOMER)
 
     def rescore(rows: DataFrame, batch: int) -> None:
         ledger.merge(rows.withColumn("batch", F.lit(batch)), [batch])
@@ -60,32 +53,18 @@ def stream_churn_alerts(
 ) -> DataFrame:
     """Keep the customers who were likely active at the end of the history, and no longer are.
 
-    The clock is the latest clean line of any customer. Every micro-batch can move it, which ages
-    everyone and changes every open alert. Each one therefore scans the watched customers, without a
-    join, and writes the open alerts anew: that both raises and withdraws them.
+    The clock is the latest clean line of any customer, so customers who buy nothing age too. A new
+    or late purchase can withdraw an alert. See ``alerts`` for how a micro-batch finds both.
     """
-    folder = Output(spark, output).reserved_for("stream_churn_alerts")
+    folder, history = on_history("stream_churn_alerts", spark, source, settings, output)
     feed = read_feed(spark, source, pace)
     lines = each_line_once(clean_lines(feed), *ORDER_KEY, "order_revenue")
-    ledger = CustomerLedger(folder, CustomerBase.read(spark, source, settings))
-    table = BatchTable(folder, "alerts", ALERTS)
-    chance = prob_alive(settings.models.purchase)
-    watched = BatchTable(folder, "watched", f"{CUSTOMERS}, prob_before double", ["customer_id"])
-    if not watched.has(HISTORY):
-        (clock,) = ledger.totals().agg(F.max("latest_line")).first()
-        before = with_rfm(ledger.totals(), instant(clock)).withColumn("prob_before", chance)
-        likely_active = before.where((F.col("t_days") > 0) & (chance > LIKELY_ALIVE))
-        watched.upsert(HISTORY, likely_active, clock=clock)
+    ledger = CustomerLedger(folder, history)
+    watch = ChurnWatch(folder, ledger, settings.models.purchase)
 
     def update(rows: DataFrame, batch: int) -> None:
         ledger.merge(rows.withColumn("batch", F.lit(batch)), [batch])
-        changed = ledger.last_changed()
-        latest = F.greatest(F.max("latest_line"), instant(watched.details["clock"]))
-        known = watched.current(near=changed).select("customer_id", "prob_before")
-        (clock,) = changed.agg(latest).first()
-        watched.upsert(batch, changed.join(known, "customer_id"), clock=clock)
-        present = with_rfm(watched.current(), instant(clock)).withColumn("prob_now", chance)
-        table.replace(batch, present.where(chance <= LIKELY_ALIVE))
+        watch.advance(batch)
 
     for_each_batch(lines, folder, pace, update, ledger.has)
-    return table.current()
+    return watch.open_alerts()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.basics import total
 from patronage.functions.clock import instant, period_number
+from patronage.jobs.ledger import BY_CUSTOMER, BY_INVOICE, INVOICE_KEY, on_history, required
 from patronage.operators.cleaning import clean_lines, invoiced
 from patronage.operators.occasions import purchase_times
 from patronage.operators.scoring import forecast_by_period
@@ -16,6 +17,7 @@ from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, PurchaseModel, Settings
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
+from patronage.sources.slots import in_order_of
 from patronage.streaming.runner import CATCH_UP, Pace, for_each_batch, read_feed
 
 WEEK_DAYS = 7
@@ -23,7 +25,6 @@ BASELINE = (
     "customer_id string, strategic_segment string, frequency bigint, t_days bigint, "
     "prob_alive double"
 )
-PURCHASE_KEY = ["customer_id", "invoice_no"]
 PURCHASES = "customer_id string, invoice_no string, week_no int, previous_week int"
 BUYER_KEY = ["customer_id", "week_no"]
 BUYERS = "customer_id string, week_no int, purchases bigint, previous_purchases bigint"
@@ -47,13 +48,13 @@ def stream_forecast_monitor(
     the time of its earliest line, so redeliveries do no harm and need no state. A micro-batch works
     out which purchases it adds or moves, then which buyers, and applies only those differences.
     """
-    folder = Output(spark, output).reserved_for("stream_forecast_monitor")
+    folder, history = on_history("stream_forecast_monitor", spark, source, settings, output)
     feed = read_feed(spark, source, pace)
-    baseline = _baseline(CustomerBase.read(spark, source, settings), folder)
+    baseline = _baseline(history, folder)
     as_of = instant(baseline.details["as_of"])
     lines = invoiced(clean_lines(feed)).where(F.col("invoice_date") > as_of)
-    purchases = BatchTable(folder, "purchases", PURCHASES, PURCHASE_KEY)
-    buyers = BatchTable(folder, "buyers", BUYERS, BUYER_KEY)
+    purchases = BatchTable(folder, "purchases", PURCHASES, *BY_INVOICE)
+    buyers = BatchTable(folder, "buyers", BUYERS, BUYER_KEY, in_order_of("week_no", "customer_id"))
     table = BatchTable(folder, "comparison", COMPARISON)
 
     def update(rows: DataFrame, batch: int) -> None:
@@ -69,9 +70,10 @@ def stream_forecast_monitor(
     return table.current()
 
 
-def _baseline(base: CustomerBase, output: Output) -> BatchTable:
-    table = BatchTable(output, "baseline", BASELINE, ["customer_id"])
+def _baseline(history: CustomerBase | None, output: Output) -> BatchTable:
+    table = BatchTable(output, "baseline", BASELINE, *BY_CUSTOMER)
     if not table.has(0):
+        base = required(history)
         summary = customer_summary(base.clean, base.periods.end)
         valued = with_both_values(summary, base.settings.models, base.settings.terms)
         figures = valued.select("customer_id", "frequency", "t_days", "prob_alive", *MEDIANS)
@@ -80,8 +82,8 @@ def _baseline(base: CustomerBase, output: Output) -> BatchTable:
 
 
 def _new_or_earlier(seen: DataFrame, purchases: BatchTable) -> DataFrame:
-    known = purchases.current(near=seen).selectExpr(*PURCHASE_KEY, "week_no AS previous_week")
-    return seen.join(known, PURCHASE_KEY, "left").where("(week_no < previous_week) IS NOT FALSE")
+    known = purchases.current(near=seen).selectExpr(*INVOICE_KEY, "week_no AS previous_week")
+    return seen.join(known, INVOICE_KEY, "left").where("(week_no < previous_week) IS NOT FALSE")
 
 
 def _changed_buyers(moves: DataFrame, buyers: BatchTable) -> DataFrame:

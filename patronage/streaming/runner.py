@@ -44,7 +44,8 @@ def each_line_once(lines: DataFrame, *columns: str) -> DataFrame:
 def run_stream(writer: DataStreamWriter, output: Output, pace: Pace) -> None:
     """Run a stream from the progress saved in ``output``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", output.path("_stream")).trigger(**trigger)
+    progress = output.path(f"_stream{output.generation}")
+    writer = writer.option("checkpointLocation", progress).trigger(**trigger)
     with _stream_defaults(output.spark):
         query = writer.start()
     try:

@@ -10,6 +10,7 @@ from patronage.operators.totals import ORDER_KEY, sum_to_orders
 from patronage.runtime import materialise
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
+from patronage.sources.slots import in_order_of
 from patronage.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -24,6 +25,7 @@ ORDERS = (
     "customer_id string, invoice_no string, invoice_date timestamp_ntz, order_value double, "
     "line_count bigint, last_posted_at timestamp_ntz"
 )
+MINUTE = "(unix_date(date(invoice_date)) * 24L + hour(invoice_date)) * 60 + minute(invoice_date)"
 DAY_KEY = ("sale_date", "country")
 VISIT_KEY = (*DAY_KEY, "customer_id")
 VISITS = (
@@ -58,11 +60,14 @@ def stream_clean_feed(
 def stream_order_values(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Assemble orders from lines as they arrive, amending an order when more of it turns up."""
+    """Assemble orders from lines as they arrive, amending an order when more of it turns up.
+
+    Orders are stored by their time, so a micro-batch reads those around its own and no others.
+    """
     folder = Output(spark, output).reserved_for("stream_order_values")
     feed = read_feed(spark, source, pace)
     lines = each_line_once(invoiced(clean_lines(feed)), *ORDER_KEY, "order_revenue", "posted_at")
-    table = BatchTable(folder, "orders", ORDERS, ORDER_KEY)
+    table = BatchTable(folder, "orders", ORDERS, ORDER_KEY, in_order_of(MINUTE, *ORDER_KEY))
 
     def amend(rows: DataFrame, batch: int) -> None:
         if not table.has(batch):

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from patronage.errors import FitError
+from patronage.errors import FitError, InputError
 from patronage.fitting import estimation
 from patronage.jobs.intake import cleaning_audit, ingest_invoice_export, temporal_split
 from patronage.jobs.ledger import CustomerLedger
@@ -98,7 +98,7 @@ def test_rebuilding_a_month_replaces_only_that_month(spark, awkward, output):
 def test_upsert_survives_stops_and_repeats_without_the_history(spark, awkward, source, output):
     early = upsert_customer_summary(spark, str(source), output=output, through_batch=1)
     assert {row.last_batch_no for row in early.collect()} == {None, 1}
-    write_table(source, "invoice_lines", [])
+    source = shutil.copytree(source, f"{source}-later", ignore=lambda *_: ["invoice_lines.parquet"])
     with outage_before_writing("customers/_commit", skip=1):
         upsert_customer_summary(spark, str(source), output=output)
     for _ in range(2):
@@ -106,6 +106,21 @@ def test_upsert_survives_stops_and_repeats_without_the_history(spark, awkward, s
         assert_same_rows(summary, stated(awkward, "upsert_customer_summary"))
 
 
+def test_upsert_needs_the_history_on_its_first_start(spark, tmp_path):
+    write_table(tmp_path, "invoice_feed", [])
+    with pytest.raises(InputError, match="invoice_lines"):
+        upsert_customer_summary(spark, str(tmp_path))
+
+
+def test_upsert_equals_a_rebuild_after_a_correction_and_a_stop(spark, source, output):
+    upsert_customer_summary(spark, str(source), output=output)
+    write_table(source, "invoice_lines", awkward_shop()["invoice_lines"][::2])
+    with outage_before_writing("customers/_commit"):
+        upsert_customer_summary(spark, str(source), output=output)
+    summary = upsert_customer_summary(spark, str(source), output=output)
+    assert_same_rows(summary, stated(source, "upsert_customer_summary"))
+
+
 def test_late_file_of_a_merged_batch_adds_just_its_new_lines(spark, source, output):
     upsert_customer_summary(spark, str(source), output=output)
     sales = [line("77", "100", 130), line("78", "newest", 131), line(None, "100", 170)]

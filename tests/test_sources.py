@@ -10,7 +10,7 @@ from patronage.plans.base import CustomerBase
 from patronage.plans.valuation import mapped_source_clv
 from patronage.runtime import in_chunks, shared_folder, small_table
 from patronage.settings import STANDARD_MODELS, ColumnMapping, Settings
-from patronage.sources import batch_table
+from patronage.sources import batch_table, slots
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.export_records import parse_records
 from patronage.sources.model_files import load_models, save_models
@@ -150,9 +150,9 @@ def test_compaction_keeps_all_rows_writes_about_linearly_and_spares_the_history(
     assert len({file.rpartition("/")[0] for file in table.rows().inputFiles()}) < 10
 
 
-@pytest.mark.parametrize("listed_slots", [10, 0])
+@pytest.mark.parametrize("listed_slots", [10, 2])
 def test_look_up_gives_the_latest_rows_of_just_those_keys(spark, output, monkeypatch, listed_slots):
-    monkeypatch.setattr(batch_table, "MAX_LISTED_SLOTS", listed_slots)
+    monkeypatch.setattr(slots, "MAX_LISTED_SLOTS", listed_slots)
     table = BatchTable(output, "pairs", PAIRS, ["key"])
     for batch, keys in enumerate([["a", "b", "c", None], ["a", "c"]]):
         table.upsert(batch, small_table(spark, [(key, batch) for key in keys], PAIRS))

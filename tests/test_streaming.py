@@ -65,6 +65,20 @@ def test_stream_survives_a_stop_in_the_middle_of_a_batch_and_compaction(
     assert_same_rows(start(COMMANDS[name], spark, tmp_path), stated(awkward, name))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_customer_clv", "stream_churn_alerts", "stream_forecast_monitor"]
+)
+def test_stream_equals_a_rebuild_after_the_history_is_corrected(spark, tmp_path, deliver, name):
+    deliver(0)
+    before = start(COMMANDS[name], spark, tmp_path).collect()
+    daily_purchases = [line(f"d{day}", "ann", day) for day in range(100, 121)]
+    corrected = awkward_shop()["invoice_lines"][::2] + daily_purchases
+    write_table(tmp_path / "in", "invoice_lines", corrected)
+    after = start(COMMANDS[name], spark, tmp_path)
+    assert set(after.collect()) != set(before)
+    assert_same_rows(after, stated(tmp_path / "in", name))
+
+
 def test_clean_feed_stores_each_line_once_across_restarts(spark, awkward, tmp_path, deliver):
     for part in range(PARTS):
         deliver(part)
