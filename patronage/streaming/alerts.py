@@ -7,7 +7,7 @@ A batch looks again at its own buyers and at those whose timers it passes, and a
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.clock import instant, minute_number
@@ -41,7 +41,7 @@ class ChurnWatch:
             (clock,) = ledger.totals().agg(F.max("latest_line")).first()
             active = self._judged(ledger.totals(), clock).where("t_days > 0 AND NOT is_open")
             self._watched.append(HISTORY, active.withColumnRenamed("prob_now", "prob_before"))
-            self._timers.append(HISTORY, active.withColumn("due", self._due()))
+            self._timers.append(HISTORY, self._with_timers(active))
             self._alerts.upsert(HISTORY, self._alerts.rows(), clock=clock)
 
     def advance(self, batch: int) -> None:
@@ -56,7 +56,7 @@ class ChurnWatch:
         known = self._ledger.totals(affected).join(self._watched.current(affected), "customer_id")
         judged = materialise(self._judged(known, clock))
         active, lapsed = judged.where("NOT is_open"), judged.where("is_open")
-        self._timers.append(batch, active.withColumn("due", self._due()))
+        self._timers.append(batch, self._with_timers(active))
         raised = self._alerts.current(buyers).where("is_open")
         withdrawn = active.join(raised, "customer_id", "left_semi")
         self._alerts.upsert(batch, lapsed.unionByName(withdrawn), clock=clock)
@@ -72,8 +72,9 @@ class ChurnWatch:
         verdicts = {"prob_now": chance, "is_open": chance <= LIKELY_ALIVE}
         return with_rfm(totals, instant(clock)).withColumns(verdicts)
 
-    def _due(self) -> Column:
-        """A minute that may be a day early but is never late. An early timer is set again."""
+    def _with_timers(self, active: DataFrame) -> DataFrame:
+        """A timer may be a day early, and is then set again. One-time buyers never lapse."""
         lapse_day = F.col("recency") + silence_until(self._model, LIKELY_ALIVE)
         day = F.greatest(F.floor(F.least(lapse_day, F.lit(NEVER_DAYS))), F.col("t_days") + 1)
-        return minute_number("first_purchase") + day * DAY_MINUTES
+        due = minute_number("first_purchase") + day * DAY_MINUTES
+        return active.where("frequency > 0").withColumn("due", due)
