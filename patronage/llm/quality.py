@@ -24,7 +24,7 @@ from patronage.operators.skew import look_up
 from patronage.runtime import materialise
 
 GROUP = ["lang", "source"]
-QUARTILES = {"q1": 0.25, "q3": 0.75}
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def judge_quality(docs: DataFrame, standards: Standards = DEFAULT_STANDARDS) ->
 
     The verdict is ``base_failed``, the names of the adaptive rules that are ``broken``, and
     ``kept``. Words are split at ASCII white space. A null or empty text has none, and fails. A very
-    long one takes about eight times its size in memory. A null language or source is a group with
+    long one takes about five times its size in memory. A null language or source is a group with
     the empty name. A ratio on a fence passes. Repeated rows all count, other columns are ignored,
     and an empty table gives no rows.
     """
@@ -105,9 +105,7 @@ def fences(sketches: DataFrame, standards: Standards = DEFAULT_STANDARDS) -> Dat
         own = quantile_sketch.quantiles(quantile_sketch.merge(sketches, keys), keys, QUARTILES)
         if blended:
             parents = blended.select(*keys[:-1], F.struct(*QUARTILES).alias("parent"))
-            say = F.col("n") / (F.col("n") + standards.prior_texts)
-            means = {q: F.col(q) ** say * F.col("parent")[q] ** (1 - say) for q in QUARTILES}
-            own = look_up(own, parents, keys[:-1]).withColumns(means)
+            own = look_up(own, parents, keys[:-1]).withColumns(_blend(standards.prior_texts))
         blended = materialise(own)
 
     # The quartiles are moved apart by the sketch's error, so that no text between them can fail.
@@ -119,6 +117,18 @@ def fences(sketches: DataFrame, standards: Standards = DEFAULT_STANDARDS) -> Dat
     return materialise(blended.groupBy(*GROUP).agg(by_rule))
 
 
+def _blend(prior_texts: float) -> dict[str, Column]:
+    """Weighted geometric means of a scope's quartiles and its ``parent``'s.
+
+    Like a mix of both, the blend is the wider the more their medians differ. Otherwise a group that
+    is unlike its parent could lie wholly outside fences that are halfway between the two.
+    """
+    say, parent = F.col("n") / (F.col("n") + prior_texts), F.col("parent")
+    q1, median, q3 = (F.col(name) ** say * parent[name] ** (1 - say) for name in QUARTILES)
+    doubt = F.exp(say * (1 - say) * F.abs(F.ln(F.col("median") / parent["median"])) / 2)
+    return {"q1": q1 / doubt, "median": median, "q3": q3 * doubt}
+
+
 def _counted(docs: DataFrame, standards: Standards, *carried: Column) -> DataFrame:
     @F.arrow_udf(from_arrow_type(COUNTS))
     def count(texts: pa.Array) -> pa.Array:

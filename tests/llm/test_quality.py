@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -57,13 +58,16 @@ def judged_by_hand(rows) -> dict[int, tuple]:
             own = [(math.log((a + 0.5) / (b + 0.5)), a) for a, b in pairs]
             ratios[doc_id] = (lang or "", source or ""), own
 
-    def quartile(scope: tuple, rule: int, level: float) -> float:
-        values = sorted(own[rule][0] for g, own in ratios.values() if g[: len(scope)] == scope)
-        exact, say = values[math.ceil(level * len(values)) - 1], len(values) / (len(values) + 100)
-        return say * exact + (1 - say) * quartile(scope[:-1], rule, level) if scope else exact
+    def quartiles(scope: tuple, rule: int) -> np.ndarray:
+        values = [own[rule][0] for group, own in ratios.values() if group[: len(scope)] == scope]
+        exact = np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf")
+        parent = quartiles(scope[:-1], rule) if scope else exact
+        say = len(values) / (len(values) + 100)
+        wider = say * (1 - say) * abs(exact[1] - parent[1]) * np.array([-0.5, 0, 0.5])
+        return say * exact + (1 - say) * parent + wider
 
     groups = {group for group, _ in ratios.values()}
-    known = {g: [[quartile(g, rule, q) for q in (0.25, 0.75)] for rule in range(4)] for g in groups}
+    known = {group: [quartiles(group, rule)[::2] for rule in range(4)] for group in groups}
     for doc_id, (group, own) in ratios.items():
         above = [x - q3 - 3 * (q3 - q1) for (x, n), (q1, q3) in zip(own, known[group]) if n]
         q1, q3 = known[group][0]
@@ -136,6 +140,14 @@ def test_every_fence_follows_its_source_and_does_so_gradually(spark):
     assert abs(math.log(hundred / almost)) < abs(math.log(hundred / few)) / 100
 
 
+def test_language_unlike_all_others_is_accepted_once_it_has_a_few_dozen_texts(spark):
+    long_words = " ".join(f"{n:030}" for n in range(80))
+    rows = [(0, prose(n % 50, 80), "en", "web") for n in range(2000)]
+    rows += [(size, long_words, f"x{size}", "web") for size in (2, 40, 300) for _ in range(size)]
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept").select("doc_id")
+    assert rejected.collect() == [(2,), (2,)]
+
+
 def test_query_equals_fences_from_exact_quartiles(spark, medium, tmp_path):
     given_rows = spark.read.parquet(f"{medium}/documents.parquet").collect()
     rows = [row[:4] for row in given_rows]
