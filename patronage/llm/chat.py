@@ -23,7 +23,7 @@ from patronage.errors import SettingsError
 from patronage.llm.conversations import Conversations, in_order
 from patronage.llm.corpus import or_empty
 from patronage.llm.token_estimates import Measure, byte_bound
-from patronage.operators.skew import look_up
+from patronage.operators.skew import look_up, salted_join
 from patronage.runtime import materialise
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
@@ -142,7 +142,7 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     nearby = F.expr(f"explode(sequence(at DIV {size}, {last_use} DIV {size}))")
     own = F.expr(f"at DIV {size}")
     later = turns.where(f"at % {size} = 0 AND at > system").select("key", own.alias("segment"))
-    retained = look_up(later, materialise(turns.where("at = system")), ["key"])
+    retained = salted_join(later, materialise(turns.where("at = system")), ["key"], "inner")
     placed = turns.withColumn("segment", nearby).unionByName(retained)
     return _gathered(placed.withColumn("is_new", own == F.col("segment")), SEGMENT, budget)
 

@@ -15,8 +15,6 @@ from patronage.operators.skew import MAX_BROADCAST_KEYS, look_up
 from patronage.runtime import materialise
 
 ORDER = ("number", "role", "text")
-# Spark samples the keys of a range sort, so the ranges are cut on this much of a text.
-RANGE_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -52,10 +50,16 @@ def in_order(turns: DataFrame, most_turns: int) -> Conversations:
 
 
 def _range_sorted(turns: DataFrame) -> DataFrame:
-    # Identical rows may lie in any order, so where they come from can spread them over ranges.
-    origin = F.when(F.length("text") < RANGE_CHARS, F.spark_partition_id())
-    ranges = "key", "number", "role", F.left("text", F.lit(RANGE_CHARS)), "origin"
-    dealt = turns.withColumn("origin", origin).repartitionByRange(*ranges)
+    """Spark samples the keys of a range sort, so a text is among them only if it breaks a tie.
+
+    Identical rows may lie in any order, and are spread over ranges by where they come from.
+    """
+    tied = turns.withColumn("tie", F.xxhash64("key", "number", "role"))
+    is_contested = F.expr("min(xxhash64(text)) < max(xxhash64(text)) AS is_contested")
+    contested = materialise(tied.groupBy("tie").agg(is_contested).where("is_contested"))
+    marked = look_up(tied.withColumn("origin", F.spark_partition_id()), contested, ["tie"])
+    decider = F.when(F.col("is_contested"), F.col("text"))
+    dealt = marked.repartitionByRange("key", "number", "role", decider, "origin")
     placed, _ = number_sorted_rows(dealt.sortWithinPartitions("key", *ORDER), store)
     extents = placed.groupBy("key").agg(F.expr("min(position) first"), F.expr("count(*) length"))
     placed = look_up(placed, materialise(extents), ["key"])
