@@ -23,7 +23,7 @@ from patronage.runtime import materialise, spread
 
 # Fewer blocks are cheaper to multiply pair by pair than to gather again.
 LEAST_BLOCKS = 8
-SAMPLE_ROWS = 1024
+SAMPLE_ROWS, SAMPLE_ENTRIES = 1024, 1 << 21
 # Groups that fill less than this share of a block are pooled with others.
 POOLED_SHARE = 0.5
 LEARNED = pa.schema({"crowd": "int64", "template": TEMPLATE})
@@ -99,7 +99,8 @@ def _templates(crowded: DataFrame, threshold: Fraction, share: Column) -> DataFr
         return table_of([(crowd, template)] if template else [], LEARNED)
 
     rows = crowded.select("crowd", F.explode("members").alias("member"))
-    every = F.ceil(F.count("*") / SAMPLE_ROWS).alias("every")
+    by_entries = F.sum(F.size("member.columns")) / SAMPLE_ENTRIES
+    every = F.ceil(F.greatest(F.count("*") / SAMPLE_ROWS, by_entries)).alias("every")
     sizes = materialise(rows.groupBy("crowd").agg(every, F.ceil(F.sum(share)).alias("blocks")))
     rows = look_up(rows, sizes, ["crowd"]).withColumn("draw", F.xxhash64("member.set_id"))
     sample = rows.where(f"blocks >= {LEAST_BLOCKS} AND draw % every = 0")
