@@ -49,7 +49,7 @@ def contamination_of(
     original text. The ids of the items are sorted as strings.
 
     A-Z is lower-cased, and words end at ASCII characters other than letters and digits. Null and
-    empty texts and items have no words. A very long text takes a few times its own size in memory.
+    empty texts and items have no words. A very long text takes about six times its size in memory.
     Items that share an id or are repeated count once, and an item without an id hits words but is
     not listed. An empty benchmark hits nothing.
     """

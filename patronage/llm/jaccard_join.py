@@ -75,7 +75,7 @@ def similar_groups(
     Words are split at ASCII white space and A-Z is lower-cased. A text with fewer words than a
     shingle is one shingle; a null or blank text has none and links to nothing. Rows that share an
     id are judged each by its own text. A null id never names a component that has another. A
-    very long text is one row of the matrix, and takes about ten times its size in one task. Other
+    very long text is one row of the matrix, and takes about five times its size in one task. Other
     columns are ignored, and an empty table gives no rows.
     """
     rows = _rooted_rows(docs, similarity, count_links)

@@ -67,7 +67,8 @@ def language_of(
 
     The score is 1 less the distance as a share of the greatest possible one. Of equally near
     languages the first by name wins. A text that is null or has no letter is 'und' with score 0,
-    and so is every text when there are no profiles. A very long text is counted 64 KB at a time.
+    and so is every text when there are no profiles. A very long text takes about six times its size
+    in memory.
     """
     entries = profiles.where(F.col("rank") < sizes.language)
     if entries.count() > MAX_PROFILE_ENTRIES:

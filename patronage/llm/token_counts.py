@@ -51,7 +51,7 @@ def with_token_counts(docs: DataFrame, model_path: str, limit: int = 4096) -> Da
     """Every row with ``n_bytes``, ``n_tokens`` and ``over_limit``, in place of columns so named.
 
     Each row is counted by its whole text, repeated or not, and a text of exactly ``limit`` tokens
-    fits. A very long one is scanned in one task. An empty table stays empty.
+    fits. A very long one takes about eight times its size in one task. An empty table stays empty.
     """
     counts = {"n_bytes": F.length(text_bytes()).cast("long")}
     counts["n_tokens"] = token_count(docs.sparkSession, model_path)

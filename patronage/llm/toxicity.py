@@ -107,7 +107,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> Dat
     """The rows that score below ``limit``, with all their columns.
 
     Each row is judged by itself, repeated or not. Every window of a very long text is compressed,
-    one after the other. An empty table stays empty.
+    which takes about ten times its size in memory. An empty table stays empty.
     """
     return docs.where(toxicity_score(model) < limit)
 

@@ -87,7 +87,6 @@ def test_benchmark_of_twenty_megabytes_makes_one_small_automaton():
     matcher = automaton.Matcher(table, 10)
     held, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    print(held, peak)
     assert table.nbytes > 20e6 and held < 150e6 and peak < 400e6
     found = matcher.scan(pa.array([b" ".join(words[777, 5:end]) for end in (14, 15)]))
     assert found.field("items").to_pylist() == [[], ["777"]]
