@@ -46,7 +46,7 @@ def milestones() -> Column:
 def rows_in_slots(rows: DataFrame, slots: DataFrame, folders: Sequence[Sequence[int]]) -> DataFrame:
     """The rows whose ``_slot`` is among ``slots``, from ``folders`` given by size and milestones.
 
-    However many slots there are, the driver sees a bounded number of cells with their extremes.
+    However many slots there are, only a bounded number of cells and their extremes is fetched.
     """
     slots, shift = slots.distinct(), 0
     while len(cells := _cells(slots, shift)) > MAX_LISTED_SLOTS:
