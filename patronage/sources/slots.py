@@ -20,7 +20,9 @@ PAGE_ROWS = 500
 MAX_RANGES = 4096
 # More comparisons than these would not fit into one compiled method.
 RANGES_PER_SCAN = 128
-MILESTONES = np.linspace(0, 1, 33)
+# Quantiles lie closer at both ends, where one stray number could hide how dense the others are.
+TAILS = 0.5 ** np.arange(6, 13)
+MILESTONES = np.sort([*np.linspace(0, 1, 33), *TAILS, *(1 - TAILS)])
 MAX_LISTED_SLOTS = 20_000
 HASH_BITS = 24
 
@@ -39,8 +41,8 @@ def serial_number(name: str) -> str:
 
 
 def milestones() -> Column:
-    """An aggregate of evenly spaced quantiles of ``_slot``, which tell where stored rows lie."""
-    return F.percentile_approx("_slot", MILESTONES.tolist(), 1000)
+    """An aggregate of quantiles of ``_slot``, which tell where stored rows lie."""
+    return F.percentile_approx("_slot", MILESTONES.tolist())
 
 
 def rows_in_slots(rows: DataFrame, slots: DataFrame, folders: Sequence[Sequence[int]]) -> DataFrame:

@@ -49,7 +49,7 @@ def test_ranges_leave_out_the_fullest_gaps(monkeypatch, most, ranges):
 def test_more_keys_than_are_listed_still_cost_only_their_pages(spark, tmp_path):
     slot = slots.in_order_of("id", "id")
     table = BatchTable(Output(spark, str(tmp_path)), "ids", "id bigint", ["id"], slot)
-    table.upsert(0, spark.range(2_000_000))
+    table.upsert(0, spark.range(2_000_000).union(spark.range(10**11, 10**11 + 1)))
     found = table.current(near=spark.range(50_000).union(spark.range(50_000, 2_000_000, 5000)))
     with measured(spark) as work:
         assert len(found.toArrow()) == 50_000 + 390
