@@ -134,7 +134,9 @@ def _counted(docs: DataFrame, standards: Standards, *carried: Column) -> DataFra
     def count(texts: pa.Array) -> pa.Array:
         return count_texts(texts)
 
-    rows = docs.select(*carried, *map(or_empty, GROUP), count(text_bytes()).alias("counts"))
+    # Marked so that Spark does not copy the counting into a later filter and do it twice.
+    counts = count.asNondeterministic()(text_bytes()).alias("counts")
+    rows = docs.select(*carried, *map(or_empty, GROUP), counts)
     too_repetitive = 100 * F.col("n_repeat_words") > standards.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < standards.min_words) | too_repetitive
     return rows.select("*", "counts.*").drop("counts").withColumn("base_failed", base_failed)

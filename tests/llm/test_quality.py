@@ -23,6 +23,7 @@ from patronage.llm.quality import (
 from patronage.llm.queries import quality_verdicts
 from patronage.operators import skew
 from patronage.runtime import small_table
+from tests.comparison import plan_of
 from tests.llm.corpora import bag, documents, odd_texts, prose, write_corpus
 
 RULES = ("word_length", "symbols", "duplicate_lines", "repeated_words")
@@ -174,6 +175,7 @@ def test_odd_rows_stay_or_go_with_all_their_columns(spark):
     kept = drop_low_quality(documents(spark, odd_texts()))
     verdicts = judged_by_hand([(n, text, None, None) for n, (_, text) in enumerate(odd_texts())])
     expected = [row for n, row in enumerate(odd_texts()) if verdicts[n][1] <= 0]
+    assert plan_of(kept).count("ArrowEvalPython") == 1
     assert len(expected) == 5 and bag(kept) == bag(documents(spark, expected))
 
 
