@@ -1,5 +1,6 @@
 """Stored running totals per customer, which take new lines without a second look at old ones."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,17 +44,20 @@ def on_history(
 
     If the history's files or the settings differ from the last start, the job builds its state
     again from them and from the feed as it stands. If the history has been moved away, it is None,
-    and the job goes on from what it has stored.
+    and the job goes on from what it has stored, which it can do only under the same settings.
     """
-    if not has_table(spark, source, "invoice_lines"):
-        return Output(spark, output).reserved_for(job), None
-    history = CustomerBase.read(spark, source, settings)
-    basis = input_fingerprint(spark, source, settings)
-    return Output(spark, output).reserved_for(job, basis), history
+    folder, terms = Output(spark, output), hashlib.sha256(str(settings).encode()).hexdigest()
+    if has_table(spark, source, "invoice_lines"):
+        history = CustomerBase.read(spark, source, settings)
+        basis = f"{terms} {input_fingerprint(spark, source, settings)}"
+        return folder.reserved_for(job, basis), history
+    if not folder.reserved_for(job).basis.startswith(terms):
+        raise InputError(f"{job} needs the table invoice_lines to start under these settings")
+    return folder, None
 
 
 def required(history: CustomerBase | None) -> CustomerBase:
-    """The history, for a job that has no state to go on from."""
+    """The history, for a job that has not finished storing what it needs of it."""
     if history is None:
         raise InputError("the first start needs the table invoice_lines")
     return history

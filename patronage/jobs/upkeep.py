@@ -45,7 +45,8 @@ def upsert_customer_summary(
     merged in ascending order, and ``through_batch`` leaves later ones for next time. When more
     lines of a merged batch turn up, just those are added.
     """
-    folder, history = on_history("upsert_customer_summary", spark, source, settings, output)
+    reading = Settings(source_format=settings.source_format, mapping=settings.mapping)
+    folder, history = on_history("upsert_customer_summary", spark, source, reading, output)
     feed = read_table(spark, source, "invoice_feed")
     if through_batch is not None:
         feed = feed.where(F.col("batch_no") <= through_batch)

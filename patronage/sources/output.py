@@ -25,27 +25,28 @@ class Output:
         self.spark = spark
         self.folder = folder or f"{shared_folder(spark).rstrip('/')}/patronage-{uuid.uuid4().hex}"
 
-    @cached_property
+    @property
+    def basis(self) -> str:
+        """A fingerprint of what the state in this folder started from, if its job gave one."""
+        return self._note.get("basis", "")
+
+    @property
     def generation(self) -> str:
         """Names the state that is in force here. State of other generations is ignored."""
-        return storage.read_note(self.spark, self.path(JOB_NOTE)).get("generation", "")
+        return self._note.get("generation", "")
 
-    def reserved_for(self, job: str, basis: str | None = None) -> "Output":
+    def reserved_for(self, job: str, basis: str = "") -> "Output":
         """This folder, for a job that keeps state in it and must not pick up another job's.
 
-        ``basis`` is a fingerprint of what that state starts from. A new one begins a new
-        generation.
+        A ``basis`` other than the last one begins a new generation.
         """
-        path = self.path(JOB_NOTE)
-        note = storage.read_note(self.spark, path)
-        if (owner := note.get("job", job)) != job:
+        if (owner := self._note.get("job", job)) != job:
             raise SettingsError(f"{self.folder} holds the state of {owner}; choose another output")
-        if not note or basis not in (None, note.get("basis")):
-            if note:
+        if not self._note or basis not in ("", self.basis):
+            if self._note:
                 log.warning("the input or settings of %s have changed; it starts again", job)
-            self.generation = uuid.uuid4().hex if basis else ""
-            note = {"job": job, "basis": basis, "generation": self.generation}
-            storage.write_note(self.spark, path, note)
+            self._note = {"job": job, "basis": basis, "generation": basis and uuid.uuid4().hex}
+            storage.write_note(self.spark, self.path(JOB_NOTE), self._note)
         return self
 
     def path(self, name: str) -> str:
@@ -79,3 +80,7 @@ class Output:
         )
         log.info("%s", text)
         storage.write_text(self.spark, self.path(f"{name}.txt"), text)
+
+    @cached_property
+    def _note(self) -> dict:
+        return storage.read_note(self.spark, self.path(JOB_NOTE))

@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from patronage.catalog import COMMANDS
-from patronage.errors import SettingsError
+from patronage.errors import InputError, SettingsError
+from patronage.settings import Settings, Terms
 from patronage.sources import batch_table
-from patronage.streaming.customers import stream_churn_alerts
+from patronage.streaming.customers import stream_churn_alerts, stream_customer_clv
 from patronage.streaming.forecast import stream_forecast_monitor
 from patronage.streaming.runner import Pace
 from patronage.streaming.sales import stream_clean_feed, stream_order_values
@@ -79,6 +80,19 @@ def test_stream_equals_a_rebuild_after_the_history_is_corrected(spark, tmp_path,
     assert_same_rows(after, stated(tmp_path / "in", name))
 
 
+def test_new_settings_rescore_a_stream_and_are_refused_without_its_history(spark, tmp_path):
+    def value(source: str, margin: float) -> float:
+        options = Settings(terms=Terms(margin=margin)), str(tmp_path / "out")
+        return stream_customer_clv(spark, f"{tmp_path}/{source}", *options).first().bgnbd_clv
+
+    write_table(tmp_path / "in", "invoice_lines", [line("1", "ann", 0)])
+    for folder in (tmp_path, tmp_path / "later"):
+        post(folder, 1, line("2", "ann", 9))
+    assert value("in", 0.2) == pytest.approx(value("in", 0.4) / 2)
+    with pytest.raises(InputError, match="invoice_lines"):
+        value("later/in", 0.2)
+
+
 def test_clean_feed_stores_each_line_once_across_restarts(spark, awkward, tmp_path, deliver):
     for part in range(PARTS):
         deliver(part)
