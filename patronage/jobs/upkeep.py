@@ -18,9 +18,9 @@ from patronage.plans.base import CustomerBase
 from patronage.runtime import concurrently, materialise, small_table
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.batch_table import BatchTable
-from patronage.sources.fingerprint import input_fingerprint
+from patronage.sources.fingerprint import files_since, input_fingerprint
 from patronage.sources.output import Output
-from patronage.sources.readers import read_table
+from patronage.sources.readers import locate_table, read_table
 
 JOURNAL = (
     "line_id bigint, batch_no int, batch bigint, customer_id string, invoice_no string, "
@@ -43,22 +43,25 @@ def upsert_customer_summary(
 
     The history is read on the first start, and again only if its files have changed. Batches are
     merged in ascending order, and ``through_batch`` leaves later ones for next time. When more
-    lines of a merged batch turn up, just those are added.
+    lines of a merged batch turn up, just those are added. Files of the feed that were merged whole
+    are not opened again.
     """
     reading = Settings(source_format=settings.source_format, mapping=settings.mapping)
     folder, history = on_history("upsert_customer_summary", spark, source, reading, output)
-    feed = read_table(spark, source, "invoice_feed")
+    journal = BatchTable(folder, "lines", JOURNAL, ["line_id"], slot="batch_no")
+    merged_files = journal.details.get("files")
+    is_new, files = files_since(spark, locate_table(spark, source, "invoice_feed")[0], merged_files)
+    feed = read_table(spark, source, "invoice_feed").where(is_new)
     if through_batch is not None:
-        feed = feed.where(F.col("batch_no") <= through_batch)
+        feed, files = feed.where(F.col("batch_no") <= through_batch), merged_files
     ledger = CustomerLedger(folder, history)
-    journal = BatchTable(folder, "lines", JOURNAL, ["line_id"], slot="batch_no")
 
     def catch_up() -> None:
         if journal.details:
             ledger.merge(journal.last_rows(), journal.details["batches"])
 
     catch_up()
-    _note_unseen_lines(feed, journal)
+    _note_unseen_lines(feed, journal, files)
     catch_up()
     summary, _ = latest_summary(ledger.totals(), "last_batch_no")
     return summary
@@ -113,7 +116,7 @@ def monthly_customer_snapshots(
     return folder.read_table("snapshots").select(*snapshots.columns)
 
 
-def _note_unseen_lines(feed: DataFrame, journal: BatchTable) -> None:
+def _note_unseen_lines(feed: DataFrame, journal: BatchTable, files: list | None) -> None:
     """Store the new lines of each ``batch_no`` whose digest has changed, as one batch apiece."""
     digest = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64("line_id").cast("decimal(38)")))
     digests = dict(feed.groupBy(F.col("batch_no").cast("string")).agg(digest).collect())
@@ -125,7 +128,7 @@ def _note_unseen_lines(feed: DataFrame, journal: BatchTable) -> None:
     stored = journal.rows(near=small_table(feed.sparkSession, zip(changed), "batch_no int"))
     place = F.array_position(constant_array(changed, "int"), F.col("batch_no")) - 1
     unseen = lines.join(stored, "line_id", "left_anti").withColumn("batch", place + batches[0])
-    journal.append(batches[-1], unseen, batches=batches, digests=digests)
+    journal.append(batches[-1], unseen, batches=batches, digests=known | digests, files=files)
 
 
 def _predict(totals: DataFrame, settings: Settings) -> DataFrame:

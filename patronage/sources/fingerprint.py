@@ -3,7 +3,7 @@
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.settings import Settings
@@ -26,7 +26,27 @@ def input_fingerprint(spark: SparkSession, source: str, settings: Settings, *tab
 
 def files_fingerprint(spark: SparkSession, paths: list[str], settings: object) -> str:
     """A digest of the names, sizes and times of all files under ``paths``, and of any settings."""
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    count, combined = files.agg(F.count("*"), digest).first()
+    count, combined = _files(spark, paths).agg(F.count("*"), F.bit_xor("identity")).first()
     return hashlib.sha256(f"{count} {combined} {settings}".encode()).hexdigest()[:32]
+
+
+def files_since(spark: SparkSession, path: str, mark: list | None) -> tuple[Column, list]:
+    """A condition that skips a table's files from before ``mark``, and the mark of all its files.
+
+    If those earlier files are not exactly what they were, none is skipped. Open the table after
+    this call, so that it has every file that the new mark stands for.
+    """
+    latest, known = mark or (None, None)
+    earlier = F.bit_xor(F.when(F.col("time") <= latest, F.col("identity")))
+    figures = earlier, F.max("time"), F.bit_xor("identity")
+    found, *present = _files(spark, [path]).agg(*figures).first()
+    if known is None or found != known:
+        return F.lit(True), present
+    return F.unix_micros("_metadata.file_modification_time") > latest, present
+
+
+def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select(
+        F.unix_micros("modificationTime").alias("time"),
+        F.xxhash64("path", "length", "modificationTime").alias("identity"),
+    )

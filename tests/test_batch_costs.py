@@ -1,11 +1,14 @@
 """A batch of thousands of invoices costs about the same however much was stored before it."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from patronage.catalog import COMMANDS
 from patronage.jobs.ledger import CustomerLedger
+from patronage.jobs.upkeep import upsert_customer_summary
 from patronage.plans.base import CustomerBase
 from patronage.settings import STANDARD_MODELS
 from patronage.sources import slots
@@ -27,6 +30,7 @@ def invoices(numbers, customer: str = "pmod(xxhash64(id), 20000)"):
         "1D AS quantity",
         "2D AS unit_price",
         "id AS line_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS posted_at",
     )
 
 
@@ -70,6 +74,30 @@ def test_ledger_reads_as_much_after_five_million_orders_as_after_one(spark, tmp_
     assert costs[1].rows_shuffled < 1.1 * costs[0].rows_shuffled, costs
 
 
+def test_upsert_opens_only_new_files_of_the_feed_unless_older_ones_change(spark, tmp_path):
+    def deliver(numbers, batch_no: int) -> None:
+        lines = invoices(numbers, "id % 10").withColumn("batch_no", F.lit(batch_no))
+        lines.write.parquet(f"{tmp_path}/invoice_feed.parquet", mode="append")
+
+    def merged_orders() -> int:
+        summary = upsert_customer_summary(spark, str(tmp_path), output=f"{tmp_path}/out")
+        return summary.agg(F.sum("n_orders")).first()[0]
+
+    invoices(spark.range(10), "id").write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    deliver(spark.range(10, 200_000), 1)
+    assert merged_orders() == 200_000
+    deliver(spark.range(200_000, 200_100), 2)
+    with measured(spark) as work:
+        assert merged_orders() == 200_100
+    assert work.rows_read < 10_000, work
+
+    known = set(tmp_path.glob("invoice_feed.parquet/part-*"))
+    deliver(spark.range(200_100, 200_200), 1)
+    for file in set(tmp_path.glob("invoice_feed.parquet/part-*")) - known:
+        os.utime(file, (0, 10**9))
+    assert merged_orders() == 200_200
+
+
 @pytest.mark.parametrize(
     ("module", "name", "counted"),
     [
