@@ -11,17 +11,18 @@ shuffled, so a language may hold any share of the corpus.
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from patronage.errors import InputError, SettingsError
 from patronage.llm.corpus import once_per_worker, text_bytes
 from patronage.llm.kernels.profiles import LONGEST, TALLY, VERDICT, Profiles, tally_grams
+from patronage.operators.ranking import with_position
+from patronage.operators.skew import look_up
 from patronage.runtime import materialise
 
 MAX_PROFILE_ENTRIES = 8_000_000
-HEATS = 256
 
 
 @dataclass(frozen=True)
@@ -51,13 +52,12 @@ def learn_profiles(docs: DataFrame, sizes: ProfileSizes = DEFAULT_SIZES) -> Data
     """
     texts = docs.select(F.col("lang").cast("string"), text_bytes().alias("text")).dropna()
     tallies = texts.mapInArrow(tally_grams, from_arrow_schema(TALLY))
-    ranked = tallies.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    # Only the winners of each heat meet in the one task that ranks a language.
-    for rivals in (["lang", F.pmod(F.xxhash64("gram"), F.lit(HEATS))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*rivals).orderBy(F.desc("n"), "gram")) - 1
-        ranked = ranked.withColumn("rank", rank).where(F.col("rank") < sizes.language)
+    counts = tallies.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    placed, _ = with_position(counts, "lang", F.desc("n"), "gram")
+    firsts = materialise(placed.groupBy("lang").agg(F.min("position").alias("first")))
+    ranked = look_up(placed, firsts, ["lang"]).where(f"position - first < {sizes.language}")
     spelled = f"unhex(regexp_replace(lpad(hex(gram), {2 * LONGEST}, '0'), '(00)+$', '')) AS gram"
-    return materialise(ranked.selectExpr("lang", "rank", spelled))
+    return materialise(ranked.selectExpr("lang", "int(position - first) AS rank", spelled))
 
 
 def language_of(
