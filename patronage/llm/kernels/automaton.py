@@ -118,7 +118,7 @@ class Matcher:
             place, depth, word = places[lanes], depths[lanes], words[lanes]
             edges, branches = _look_up(self._edges, self._edge(place, depth, word))
             places[lanes[branches]] = self._targets[edges[branches]]
-            moves = branches | (self._words[place + depth] == word)
+            moves = branches | (self._words[place + depth] == word) & (depth < self._width)
             depths[lanes[moves]] += 1
             lanes = lanes[~moves & (depth > 0)]
             depths[lanes] -= 1

@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from patronage.errors import InputError
@@ -69,8 +69,10 @@ def items(spark):
 
 @settings(deadline=None, max_examples=500)
 @given(*[st.lists(PHRASES, max_size=6)] * 2, *(st.integers(1, most) for most in (6, 5, 20)))
+@example(["a b b a"], ["a b b a a a"], 2, 5, 1)
 def test_automaton_on_items_that_overlap_in_every_way(items, texts, width, lane, words_at_once):
     table = pa.table({"item_id": list(map(str, range(len(items)))), "text": as_binary(items)})
+    texts = [*texts, " ".join(items + texts)]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(automaton, "LANE", lane)
         patch.setattr(automaton, "WORDS_AT_ONCE", words_at_once)
