@@ -10,6 +10,7 @@ import itertools
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,18 +49,23 @@ def milestones() -> Column:
 def rows_in_slots(rows: DataFrame, slots: DataFrame, folders: Sequence[Sequence[int]]) -> DataFrame:
     """The rows whose ``_slot`` is among ``slots``, from ``folders`` given by size and milestones.
 
-    However many slots there are, only a bounded number of cells and their extremes is fetched.
+    However many slots there are, only a bounded number of cells and their extremes is fetched. A
+    cell is one slot, or else a stretch of stored rows. Slots beyond all stored ones thus share one
+    cell, and a flood of new keys leaves the late ones beside it as sharply located as before.
     """
-    slots, shift = slots.distinct(), 0
-    while len(cells := _cells(slots, shift)) > MAX_LISTED_SLOTS:
-        shift = min(max(shift + 8, HASH_BITS), 63)
+    slots, cell, cell_rows = slots.distinct(), F.col("_slot"), 0
+    while len(cells := _cells(slots, cell)) > MAX_LISTED_SLOTS:
+        cell_rows = max(16 * cell_rows, PAGE_ROWS)
+        cell = F.floor(_stored_place(folders) / cell_rows)
     if not len(cells):
         return rows.limit(0)
     lows, highs, counts = cells[np.argsort(cells[:, 0])].T
+    # Places are rounded, so neighbouring cells may overlap.
+    highs = np.maximum.accumulate(highs)
     pages = (_rows_below(lows[1:], folders) - _rows_below(highs[:-1], folders)) / PAGE_ROWS
     scans = itertools.batched(covering_ranges(lows, highs, pages), RANGES_PER_SCAN)
     rows = functools.reduce(DataFrame.union, (rows.where(_search_tree(some)) for some in scans))
-    if not shift:
+    if not cell_rows:
         return rows.where(is_one_of("_slot", lows.tolist()))
     # On the slot itself, Spark would copy each scan's ranges to this side and read it for each.
     wanted = slots.select(F.bitwise_not("_slot").alias("inverse"))
@@ -83,9 +89,21 @@ def _rows_below(slots: np.ndarray, folders: Sequence[Sequence[int]]) -> np.ndarr
     return sum(shares, np.zeros(len(slots)))
 
 
-def _cells(slots: DataFrame, shift: int) -> np.ndarray:
+def _stored_place(folders: Sequence[Sequence[int]]) -> Column:
+    """About how many stored rows lie below ``_slot``."""
+    knots = np.unique([0, *(mark for _, *marks in folders for mark in marks)])
+    heights = _rows_below(knots, folders)
+
+    @F.arrow_udf("double")
+    def place(slots: pa.Array) -> pa.Array:
+        return pa.array(np.interp(slots.to_numpy(), knots, heights))
+
+    return place("_slot")
+
+
+def _cells(slots: DataFrame, cell: Column) -> np.ndarray:
     figures = F.min("_slot"), F.max("_slot"), F.count("*")
-    cells = slots.groupBy(F.shiftright("_slot", shift)).agg(*figures)
+    cells = slots.withColumn("cell", cell).groupBy("cell").agg(*figures)
     return np.column_stack(cells.limit(MAX_LISTED_SLOTS + 1).toArrow().columns[1:])
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from patronage.functions.clock import time_block
 from patronage.operators.cleaning import clean_lines, invoiced
-from patronage.operators.skew import likely_partners
 from patronage.operators.timeline import sales_within
+from patronage.runtime import materialise
 from patronage.settings import RESPONSE_DAYS
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
 from patronage.sources.readers import read_stream
+from patronage.sources.slots import in_order_of
 from patronage.streaming.runner import CATCH_UP, Pace, for_each_batch, read_feed
 
 # A contact has a ``contact_id``. A customer's sales at one instant have ``revenue`` instead.
@@ -40,7 +41,8 @@ def stream_campaign_conversions(
     )
     both = contacts.dropna().unionByName(sales, allowMissingColumns=True)
     arrivals = both.dropDuplicates(["contact_id", "line_id"])
-    events = BatchTable(folder, "events", EVENTS, ["customer_id", "time"], slot="block")
+    by_block = in_order_of("block", "customer_id")
+    events = BatchTable(folder, "events", EVENTS, ["customer_id", "time"], by_block)
     table = BatchTable(folder, "conversions", CONVERSIONS, ["contact_id"])
 
     def update(rows: DataFrame, batch: int) -> None:
@@ -57,15 +59,17 @@ def _conversions_around_last(events: BatchTable) -> DataFrame:
     """The conversions that the last batch of events can have changed.
 
     Time is cut into blocks of two weeks. An event affects its customer's contacts in the same block
-    and the one before, and those contacts are followed by sales up to the block after it.
+    and the one before, and those contacts are followed by sales up to the block after it. A
+    customer's events lie together in each block, so a late event costs three pages of the table.
     """
 
     def around(*shifts: int) -> DataFrame:
         blocks = F.explode(F.array(*(F.col("block") + shift for shift in shifts)))
-        wanted = events.last_rows().select("customer_id", blocks.alias("block"))
-        nearby = likely_partners(events.rows(near=wanted), wanted, NEIGHBOURHOOD)
-        return nearby.join(wanted.distinct(), NEIGHBOURHOOD, "left_semi")
+        return events.last_rows().select("customer_id", blocks.alias("block"))
 
-    contacts = around(-1, 0).selectExpr("contact_id", "customer_id", "time AS sent_at").dropna()
-    sales = around(-1, 0, 1).selectExpr("customer_id", "time AS invoice_date", "revenue").dropna()
+    nearby = materialise(events.rows(near=around(-1, 0, 1)))
+    sent = nearby.where("contact_id IS NOT NULL")
+    affected = sent.join(around(-1, 0).distinct(), NEIGHBOURHOOD, "left_semi")
+    contacts = affected.selectExpr("contact_id", "customer_id", "time AS sent_at")
+    sales = nearby.selectExpr("customer_id", "time AS invoice_date", "revenue").dropna()
     return sales_within(contacts, sales, "sent_at", RESPONSE_DAYS)

@@ -30,8 +30,9 @@ DAY_KEY = ("sale_date", "country")
 VISIT_KEY = (*DAY_KEY, "customer_id")
 VISITS = (
     "sale_date date, country string, customer_id string, raw_lines bigint, clean_lines bigint, "
-    "revenue double, late_lines bigint"
+    "customers bigint, revenue double, late_lines bigint"
 )
+DAY_FIGURES = ("raw_lines", "clean_lines", "customers", "revenue", "late_lines")
 DAYS = (
     "sale_date date, country string, raw_lines bigint, clean_lines bigint, customers bigint, "
     "revenue double, late_lines bigint"
@@ -83,19 +84,22 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Keep lines, buyers and revenue by day and country, correcting past days for late lines.
 
-    An exact count of buyers has to remember who came on which day. Each micro-batch adds to a table
-    of such visits, and only the dates that it touches are read and totalled again.
+    An exact count of buyers has to remember who came on which day. A micro-batch looks up only its
+    own visits, and adds what is new to the stored totals, so a late line never reopens a whole day.
     """
     folder = Output(spark, output).reserved_for("stream_daily_revenue")
     feed = read_feed(spark, source, pace)
     dated = feed.where("invoice_date IS NOT NULL")
     lines = each_line_once(dated, *LINE_COLUMNS, "country", "posted_at")
-    visits = BatchTable(folder, "visits", VISITS, VISIT_KEY, slot="unix_date(sale_date)")
+    by_day = in_order_of("unix_date(sale_date)", *VISIT_KEY)
+    visits = BatchTable(folder, "visits", VISITS, VISIT_KEY, by_day)
     table = BatchTable(folder, "days", DAYS, DAY_KEY)
 
     def update(rows: DataFrame, batch: int) -> None:
-        visits.append(batch, _visits(rows))
-        table.upsert(batch, _day_totals(visits.rows(near=visits.last_rows())))
+        if not visits.has(batch):
+            visits.append(batch, _with_new_buyers(materialise(_visits(rows)), visits))
+        added = visits.last_rows().drop("customer_id")
+        table.upsert(batch, _day_totals(added.unionByName(table.current(near=added))))
 
     for_each_batch(lines, folder, pace, update, visits.has)
     return table.current()
@@ -122,6 +126,14 @@ def _visits(lines: DataFrame) -> DataFrame:
     )
 
 
-def _day_totals(visits: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in visits.columns if name not in VISIT_KEY]
-    return visits.groupBy(*DAY_KEY).agg(*sums, F.count_distinct("customer_id").alias("customers"))
+def _with_new_buyers(seen: DataFrame, visits: BatchTable) -> DataFrame:
+    """A visit adds one to its day's ``customers``, unless it is stored already or has no buyer."""
+    stored = visits.rows(near=seen.where("customer_id IS NOT NULL"))
+    known = stored.select(F.struct(*VISIT_KEY).alias("known")).distinct()
+    is_new = F.isnotnull("customer_id") & F.isnull("known")
+    matched = seen.join(known, F.struct(*VISIT_KEY) == F.col("known"), "left")
+    return matched.withColumn("customers", is_new.cast("long"))
+
+
+def _day_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*DAY_KEY).agg(*(F.sum(name).alias(name) for name in DAY_FIGURES))

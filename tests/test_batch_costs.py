@@ -14,7 +14,7 @@ from patronage.settings import STANDARD_MODELS
 from patronage.sources import slots
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
-from patronage.streaming import forecast, runner, sales
+from patronage.streaming import campaigns, forecast, runner, sales
 from patronage.streaming.alerts import ChurnWatch
 from tests.work import measured
 
@@ -40,6 +40,24 @@ def batch_after(spark, stored: int):
     return invoices(numbers).withColumns({"batch": F.lit(0), "line_id": -F.col("line_id")})
 
 
+@pytest.fixture
+def costs(spark, monkeypatch) -> list[int]:
+    """The rows that each micro-batch of the test's streams reads."""
+
+    def for_each_measured_batch(stream, output, pace, apply, is_stored):
+        def measure(rows, batch):
+            with measured(spark) as work:
+                apply(rows, batch)
+            rows_read.append(work.rows_read)
+
+        runner.for_each_batch(stream, output, pace, measure, is_stored)
+
+    rows_read = []
+    for module in (campaigns, forecast, sales):
+        monkeypatch.setattr(module, "for_each_batch", for_each_measured_batch)
+    return rows_read
+
+
 @pytest.mark.parametrize(
     ("most", "ranges"),
     [(1, [(0, 41)]), (2, [(0, 21), (30, 41)]), (9, [(0, 1), (10, 21), (30, 31), (40, 41)])],
@@ -60,6 +78,28 @@ def test_more_keys_than_are_listed_still_cost_only_their_pages(spark, tmp_path):
     assert work.rows_read < 400_000, work
 
 
+def test_flood_of_new_keys_leaves_late_ones_their_own_pages(spark, tmp_path):
+    slot = slots.in_order_of("id DIV 100000", "id")
+    table = BatchTable(Output(spark, str(tmp_path)), "ids", "id bigint", ["id"], slot)
+    table.upsert(0, spark.range(1_000_000))
+    late = range(7, 1_000_000, 10_000)
+    wanted = spark.range(1_000_000, 1_300_000).union(spark.range(late.start, late.stop, late.step))
+    found = table.current(near=wanted)
+    with measured(spark) as work:
+        assert set(late) <= set(found.toArrow()["id"].to_pylist())
+    assert work.rows_read - wanted.count() < 100_000, work
+
+
+@pytest.mark.parametrize("stored", [0, 30_000])
+def test_look_up_is_exact_however_coarse_its_cells_are(spark, tmp_path, monkeypatch, stored):
+    monkeypatch.setattr(slots, "MAX_LISTED_SLOTS", 3)
+    table = BatchTable(Output(spark, str(tmp_path)), "ids", "id bigint", ["id"])
+    table.append(0, spark.range(stored))
+    table.append(1, spark.range(0))
+    found = table.rows(near=spark.range(-70, 40_000, 7)).toArrow()["id"].to_pylist()
+    assert sorted(found) == list(range(0, stored, 7))
+
+
 def test_ledger_reads_as_much_after_five_million_orders_as_after_one(spark, tmp_path):
     costs = []
     for stored in (1_000_000, 5_000_000):
@@ -99,25 +139,10 @@ def test_upsert_opens_only_new_files_of_the_feed_unless_older_ones_change(spark,
 
 
 @pytest.mark.parametrize(
-    ("module", "name", "counted"),
-    [
-        (sales, "stream_order_values", "count(*)"),
-        (forecast, "stream_forecast_monitor", "sum(actual_purchases)"),
-    ],
+    ("name", "counted"),
+    [("stream_order_values", "count(*)"), ("stream_forecast_monitor", "sum(actual_purchases)")],
 )
-def test_micro_batch_reads_as_much_after_a_longer_stream(
-    spark, tmp_path, monkeypatch, module, name, counted
-):
-    def for_each_measured_batch(stream, output, pace, apply, is_stored):
-        def measure(rows, batch):
-            with measured(spark) as work:
-                apply(rows, batch)
-            costs.append(work.rows_read)
-
-        runner.for_each_batch(stream, output, pace, measure, is_stored)
-
-    costs = []
-    monkeypatch.setattr(module, "for_each_batch", for_each_measured_batch)
+def test_micro_batch_reads_as_much_after_a_longer_stream(spark, tmp_path, costs, name, counted):
     history = invoices(spark.range(-200_000, -1), "pmod(id, 20000)")
     for stored in (200_000, 800_000):
         source, output = f"{tmp_path}/in{stored}", f"{tmp_path}/out{stored}"
@@ -129,6 +154,29 @@ def test_micro_batch_reads_as_much_after_a_longer_stream(
     assert costs[3] < 1.1 * costs[1], costs
 
 
+@pytest.mark.parametrize(
+    ("name", "figures", "expected", "most_rows"),
+    [
+        ("stream_daily_revenue", ["sum(customers)", "sum(raw_lines)"], (600_100, 600_130), 50_000),
+        ("stream_campaign_conversions", ["count(*)", "sum(revenue)"], (30, 120), 200_000),
+    ],
+)
+def test_late_lines_do_not_reopen_their_whole_periods(
+    spark, tmp_path, costs, name, figures, expected, most_rows
+):
+    def lines(*numbers: int):
+        return invoices(spark.range(*numbers), "id")
+
+    late = lines(70, 6_000_000, 200_000).withColumn("line_id", -F.col("line_id"))
+    contacts = late.selectExpr("line_id AS contact_id", "customer_id", "invoice_date AS sent_at")
+    contacts.write.parquet(f"{tmp_path}/campaign_contacts.parquet")
+    for part in (lines(0, 6_000_000, 10), lines(6_000_000, 6_001_000, 10).union(late)):
+        part.write.parquet(f"{tmp_path}/invoice_feed.parquet", mode="append")
+        result = COMMANDS[name](spark, str(tmp_path), output=f"{tmp_path}/out")
+    assert result.selectExpr(*figures).first() == expected
+    assert costs[1] < most_rows, costs
+
+
 def test_moving_clock_visits_only_the_customers_whose_timers_it_passes(spark, tmp_path):
     steady = invoices(spark.range(0, 40 * 86_400, 86_400), "'steady'")
     history = invoices(spark.range(400_000), "id").union(steady)
