@@ -1,4 +1,4 @@
-"""Which articles are bought together, and which new ones suit a customer."""
+"""Which articles are bought together, which new ones suit a customer, and whether they did."""
 
 import math
 
@@ -6,26 +6,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from patronage.functions.basics import total
 from patronage.kernels.suggestions import best_candidates
+from patronage.operators.periods import Periods
 from patronage.operators.skew import MAX_BROADCAST_KEYS, likely_partners, look_up, salted_join
 from patronage.runtime import materialise, spread
 
 SUGGESTIONS = 5
 AFFINITIES_PER_BLOCK = 1_000_000
 OWNED_PER_BLOCK = 1_000_000
+TILE_ARTICLES = 512
 BASKET = ["customer_id", "invoice_no"]
 
 
+def basket_tiles(stored: DataFrame) -> DataFrame:
+    """Lists of ``articles`` and ``candidates`` that give every ordered pair of every basket once.
+
+    An ordinary basket is one tile. A wide one, such as an order of the whole catalogue, is cut into
+    pieces of about ``TILE_ARTICLES``, and each pair of pieces goes to a task as a tile of its own.
+    """
+    sizes = stored.groupBy(*BASKET).agg(F.ceil(F.count("*") / TILE_ARTICLES).alias("pieces"))
+    items = look_up(stored, materialise(sizes.where("pieces > 1")), BASKET).fillna(1, "pieces")
+    others = "sequence(0, pieces - 1)"
+    tiles = (
+        f"if(pieces = 1, array(0L), array_union(transform({others}, n -> piece * pieces + n), "
+        f"transform({others}, n -> n * pieces + piece)))"
+    )
+    copies = items.withColumn("piece", F.expr("pmod(xxhash64(stock_code), pieces)"))
+    copies = copies.withColumn("tile", F.explode(F.expr(tiles)))
+    sides = (
+        F.expr("collect_list(stock_code) FILTER (WHERE piece = tile DIV pieces) AS articles"),
+        F.expr("collect_list(stock_code) FILTER (WHERE piece = tile % pieces) AS candidates"),
+    )
+    return spread(copies, *BASKET, "tile").groupBy(*BASKET, "tile").agg(*sides)
+
+
 def affinities(stored: DataFrame) -> DataFrame:
     """For each ``stock_code`` and ``candidate``, the cosine of the baskets that hold them.
 
-    ``stored`` has each article of each basket once, so no basket is longer than the catalogue. Its
-    pairs are counted in the task that holds it, and only those counts are shuffled.
+    ``stored`` has each article of each basket once. Pairs are counted in the task that holds their
+    tile, and only those counts are shuffled.
     """
-    articles = F.collect_list("stock_code").alias("all")
-    baskets = spread(stored, *BASKET).groupBy(*BASKET).agg(articles)
-    pairs = baskets.selectExpr("explode(all) AS stock_code", "all")
-    pairs = pairs.selectExpr("stock_code", "explode(all) AS candidate")
+    pairs = basket_tiles(stored).selectExpr("explode(articles) AS stock_code", "candidates")
+    pairs = pairs.selectExpr("stock_code", "explode(candidates) AS candidate")
     together = materialise(pairs.groupBy("stock_code", "candidate").count())
     alone = together.where("stock_code = candidate").drop("candidate")
     for side in ("stock_code", "candidate"):
@@ -64,6 +87,42 @@ def suggest_articles(customers: DataFrame, clean: DataFrame, count: int = SUGGES
     return ranked.where(F.col("suggestion_rank") <= count)
 
 
+def holdout_uptake(suggested: DataFrame, clean: DataFrame, periods: Periods) -> DataFrame:
+    """For each rank, how many of the articles ``suggested`` at the split were bought after it.
+
+    A suggestion is ``testable`` if its customer bought anything in the holdout, and ``taken`` if
+    they bought that article. ``usually_taken`` is what the same articles would reach at their rates
+    among all returning customers to whom they were new. A ``lift`` above 1 thus shows that the
+    suggestions suit their customers, and are not merely popular.
+    """
+    lines = clean.dropna(subset=[*BASKET, "stock_code", "invoice_date"])
+    later = F.sum(F.when(periods.in_holdout(), F.col("order_revenue"))).alias("revenue")
+    owned = F.bool_or(periods.in_training()).alias("owned")
+    bought = materialise(lines.groupBy("customer_id", "stock_code").agg(owned, later))
+    came_back = F.expr("bool_or(owned) AND count(revenue) > 0 AS came_back")
+    returning = materialise(bought.groupBy("customer_id").agg(came_back).where("came_back"))
+    rate = F.expr(f"try_divide(count_if(NOT owned), {returning.count()} - count_if(owned)) AS rate")
+    rates = bought.join(returning, "customer_id").groupBy("stock_code").agg(rate)
+
+    # A best seller is suggested to many, so outcomes are added up before they meet its rate.
+    counted = {"suggestions": "*", "testable": "came_back", "taken": "revenue"}
+    counts = (F.count(column).alias(name) for name, column in counted.items())
+    outcomes = (
+        suggested.join(returning, "customer_id", "left")
+        .join(bought, ["customer_id", "stock_code"], "left")
+        .groupBy("suggestion_rank", "stock_code")
+        .agg(*counts, F.sum("revenue").alias("sold"))
+    )
+    figures = (
+        *(F.sum(name).alias(name) for name in counted),
+        total(F.col("testable") * F.col("rate")).alias("usually_taken"),
+        total("sold").alias("revenue"),
+    )
+    ranks = outcomes.join(rates, "stock_code", "left").groupBy("suggestion_rank").agg(*figures)
+    ratios = {"hit_rate": "testable", "lift": "usually_taken"}
+    return ranks.withColumns({name: F.try_divide("taken", base) for name, base in ratios.items()})
+
+
 def _dealt(stored: DataFrame, key: str, rows_per_part: int, part: str) -> tuple[DataFrame, int]:
     parts = math.ceil(max(stored.count(), 1) / rows_per_part)
     return stored.withColumn(part, F.pmod(F.xxhash64(key), F.lit(parts))), parts

@@ -31,9 +31,15 @@ def rising_star_suggestions(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For every Rising Star, the five new articles that go best with what they have bought."""
+    return _suggested_to_stars(CustomerBase.read(spark, source, settings))
+
+
+def suggestion_validation(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How often Rising Stars went on to buy their suggestions, and how often anyone would have."""
     base = CustomerBase.read(spark, source, settings)
-    stars = base.segmented("customer_id").where(f"strategic_segment = '{segments.RISING_STARS}'")
-    return suggestions.suggest_articles(stars, base.clean.where(base.periods.in_training()))
+    return suggestions.holdout_uptake(_suggested_to_stars(base), base.clean, base.periods)
 
 
 def lapse_deadlines(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,3 +76,8 @@ def campaign_attribution(
     contacts = read_table(spark, source, "campaign_contacts")
     segmented = base.segmented("customer_id")
     return campaigns.campaign_attribution(segmented, base.clean, contacts, base.periods)
+
+
+def _suggested_to_stars(base: CustomerBase) -> DataFrame:
+    stars = base.segmented("customer_id").where(f"strategic_segment = '{segments.RISING_STARS}'")
+    return suggestions.suggest_articles(stars, base.clean.where(base.periods.in_training()))

@@ -1,4 +1,8 @@
-"""The sparse product behind the suggestions: its sums, and how its shuffle grows."""
+"""The sparse product behind the suggestions: its sums, its division of work and its hit rate."""
+
+import itertools
+from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +10,9 @@ import pytest
 
 from patronage.kernels import suggestions as kernel
 from patronage.operators import suggestions
+from patronage.operators.periods import Periods
+from patronage.plans.marketing import suggestion_validation
+from tests.comparison import assert_same_rows, stated
 from tests.work import measured
 
 
@@ -42,3 +49,45 @@ def test_shuffle_grows_in_proportion_to_a_sparse_catalogue(spark, monkeypatch):
             assert len(suggestions.suggest_articles(customers, lines).toArrow()) == articles
         shuffled.append(work.rows_shuffled)
     assert shuffled[1] < 13 * shuffled[0], shuffled
+
+
+def test_wide_basket_is_shared_among_tasks_and_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "TILE_ARTICLES", 20)
+    baskets = {"whole": range(200), "full": range(20), "over": range(10, 31), "lone": [7]}
+    rows = [("ann", name, str(n)) for name, articles in baskets.items() for n in articles]
+    items = spark.createDataFrame(rows, "customer_id string, invoice_no string, stock_code string")
+    pairs = Counter(p for own in baskets.values() for p in itertools.product(own, repeat=2))
+    cosines = {(a, b): n / (pairs[a, a] * pairs[b, b]) ** 0.5 for (a, b), n in pairs.items()}
+    found = {(int(a), int(b)): value for a, b, value in suggestions.affinities(items).collect()}
+    assert found == pytest.approx(cosines)
+
+    sizes = "spark_partition_id() AS task", "size(articles) * size(candidates) AS pairs"
+    tiles = suggestions.basket_tiles(items).selectExpr(*sizes).toPandas()
+    assert tiles.pairs.sum() == pairs.total() and tiles.pairs.max() <= 40**2
+    assert tiles.groupby("task").pairs.sum().max() < pairs.total() / 4
+
+
+def test_uptake_by_hand(spark):
+    before, after = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    owned = {"ann": "a", "bob": "a", "cy": "a", "dee": "ab", "eve": "a"}
+    later = {"ann": "bb", "bob": "a", "dee": "b", "eve": "c", "newcomer": "b"}
+    lines = [
+        (who, "1", article, time, 2.0)
+        for time, baskets in ((before, owned), (after, later))
+        for who, articles in baskets.items()
+        for article in [*articles, None]
+    ]
+    columns = "customer_id string, invoice_no string, stock_code string, invoice_date timestamp_ntz"
+    clean = spark.createDataFrame(lines, f"{columns}, order_revenue double")
+    advice = [("ann", 1, "b"), ("bob", 1, "b"), ("cy", 1, "b"), ("cy", 2, "z")]
+    suggested = spark.createDataFrame(advice, ["customer_id", "suggestion_rank", "stock_code"])
+    found = suggestions.holdout_uptake(suggested, clean, Periods(before, before, after))
+    first, second = sorted(found.collect())
+    assert first == pytest.approx((1, 3, 2, 1, 2 / 3, 4.0, 1 / 2, 3 / 2))
+    assert second == (2, 1, 0, 0, 0.0, 0.0, None, None)
+
+
+@pytest.mark.parametrize("shop", ["small", "awkward", "empty"])
+def test_validation_matches_its_statement(spark, request, shop):
+    folder = request.getfixturevalue(shop)
+    assert_same_rows(suggestion_validation(spark, folder), stated(folder, "suggestion_uptake"))
