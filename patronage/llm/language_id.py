@@ -8,6 +8,7 @@ Profiles are counted over all labelled texts. Tasks add up their own counts firs
 shuffled, so a language may hold any share of the corpus.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -92,3 +93,38 @@ def with_language(
     Each row is judged by its text alone, repeated or not. An empty table stays empty.
     """
     return docs.withColumn("language", language_of(profiles, sizes))
+
+
+def keep_languages(
+    docs: DataFrame,
+    profiles: DataFrame,
+    wanted: Collection[str],
+    min_score: float = 0.0,
+    sizes: ProfileSizes = DEFAULT_SIZES,
+) -> DataFrame:
+    """The rows that are nearest to a ``wanted`` language and reach ``min_score``, as they are.
+
+    A text in a language without a profile is still nearest to some other, and only its low score
+    gives it away. Null texts and those without a letter stay only if 'und' is wanted at score 0.
+    Repeated rows share their fate, and an empty table stays empty.
+    """
+    found = language_of(profiles, sizes)
+    return docs.where(found.lang.isin(list(wanted)) & (found.score >= min_score))
+
+
+def confusion(
+    docs: DataFrame, profiles: DataFrame, sizes: ProfileSizes = DEFAULT_SIZES
+) -> DataFrame:
+    """For each ``lang`` of labelled rows and what it is ``taken_for``, the ``documents``.
+
+    Their ``least_score``, ``mean_score`` and ``greatest_score`` help to choose a ``min_score``.
+    Give rows that the profiles have not learned from. A null language is a group of its own,
+    repeated rows all count, other columns are ignored, and an empty table gives no rows.
+    """
+    judged = docs.select(F.col("lang").cast("string"), language_of(profiles, sizes).alias("it"))
+    return judged.groupBy("lang", F.col("it.lang").alias("taken_for")).agg(
+        F.count("*").alias("documents"),
+        F.min("it.score").alias("least_score"),
+        F.avg("it.score").alias("mean_score"),
+        F.max("it.score").alias("greatest_score"),
+    )

@@ -97,9 +97,28 @@ def test_accuracy_on_held_out_documents(spark, medium):
     assert (found.lang_pred == found.lang).mean() > 0.99
 
 
+def test_language_without_a_profile_shows_in_the_confusion_and_is_left_out_by_its_score(spark):
+    docs, taught, sizes = documents(spark, ROWS), ROWS[:24], ProfileSizes()
+    learned, known = learn_profiles(documents(spark, taught)), learned_by_hand(taught, sizes)
+    scores, kept = defaultdict(list), []
+    for row in docs.collect():
+        lang, score, _ = nearest_by_hand(row.text, known, sizes)
+        scores[row.lang, lang].append(score := getattr(score, "expected", score))
+        kept += [row] * (lang == "xa" and score >= 0.1)
+    found = {row[:2]: row[2:] for row in language_id.confusion(docs, learned).collect()}
+    assert found == {
+        pair: pytest.approx((len(own), min(own), sum(own) / len(own), max(own)))
+        for pair, own in scores.items()
+    }
+    assert max(greatest for (lang, _), (*_, greatest) in found.items() if lang == "xc") < 0.1
+    assert kept and bag(language_id.keep_languages(docs, learned, {"xa"}, 0.1)) == bag(kept)
+
+
 def test_empty_tables(spark):
     nothing = learn_profiles(documents(spark, []))
     assert with_language(documents(spark, []), nothing).collect() == []
+    assert language_id.confusion(documents(spark, []), nothing).collect() == []
+    assert language_id.keep_languages(documents(spark, []), nothing, ["und"]).collect() == []
     verdicts = with_language(documents(spark, ROWS), nothing).select("language.*").distinct()
     assert verdicts.collect() == [("und", 0.0, 0.0)]
 
