@@ -6,7 +6,8 @@ models over its features, and the highest weights after Gumbel noise are a sampl
 replacement. All figures are whole thousandths, so no result depends on the order of a sum.
 
 Each text is scanned once, by the dictionary in ``kernels.word_features``, and is never shuffled.
-Counting and scoring both read the stored histograms.
+Counting and scoring both read the stored histograms. To weigh texts that arrive later, keep the
+table of ``learn_gains`` and apply ``weight_of``.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from patronage.errors import SettingsError
+from patronage.errors import InputError, SettingsError
 from patronage.llm.corpus import row_key, store, text_bytes
 from patronage.llm.kernels.word_features import (
     HISTOGRAM,
@@ -92,6 +93,42 @@ def resample(
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
 
 
+def learn_gains(
+    docs: DataFrame, target: DataFrame, resampling: Resampling = DEFAULT_RESAMPLING
+) -> DataFrame:
+    """The model behind ``importance_ranks`` as a table, counted over the same rows.
+
+    Each ``bucket`` has its features ``in_corpus`` and ``in_target``, its ``gain``, and the
+    ``longest`` run of words that is a feature. Empty tables count as no features at all.
+    """
+    found, buckets = _histogram(resampling), resampling.buckets
+    corpus, wanted = (_totals(table.select(found), buckets) for table in (docs, target))
+    counts = {"bucket": np.arange(buckets), "in_corpus": corpus, "in_target": wanted}
+    model = pa.table(counts | {"gain": bucket_gains(corpus, wanted)})
+    return docs.sparkSession.createDataFrame(model).withColumn("longest", F.lit(resampling.longest))
+
+
+def weight_of(model: DataFrame, text: str = "text") -> Column:
+    """A struct of a whole text's ``n_features`` and ``weight`` under a table of ``learn_gains``.
+
+    Each row is weighed by itself, so this also works on a stream. A null or empty text weighs 0,
+    and a very long one is scanned a megabyte at a time. A model that lacks a bucket below its last
+    one, or has one twice, is refused.
+    """
+    learned = model.select("bucket", "gain", "longest").dropna().limit(MAX_BUCKETS + 1)
+    buckets, gains, lengths = (c.to_numpy() for c in learned.toArrow().sort_by("bucket").columns)
+    if not 0 < len(buckets) <= MAX_BUCKETS or (buckets != np.arange(len(buckets))).any():
+        raise InputError("the model must have each bucket once, as learn_gains returns it")
+    longest = int(lengths.max())
+
+    @F.arrow_udf(from_arrow_type(SUMS))
+    def weigh(texts: pa.Array) -> pa.Array:
+        found = histograms(texts, longest, len(gains))
+        return mean_gains(found.field("buckets"), found.field("counts"), gains)
+
+    return weigh(text_bytes(text))
+
+
 def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The log ratio of each bucket's shares of target and corpus, with all counts one higher."""
     s, t, buckets = corpus + 1.0, target + 1.0, len(corpus)
@@ -109,14 +146,18 @@ def _ranked(docs: DataFrame, target: DataFrame, resampling: Resampling) -> DataF
     return drawn.unionByName(scored.where(~is_contender), allowMissingColumns=True)
 
 
-def _scored(docs: DataFrame, target: DataFrame, resampling: Resampling) -> DataFrame:
+def _histogram(resampling: Resampling) -> Column:
     longest, buckets = resampling.longest, resampling.buckets
 
     @F.arrow_udf(from_arrow_type(HISTOGRAM))
     def scan(texts: pa.Array) -> pa.Array:
         return histograms(texts, longest, buckets)
 
-    found = scan(text_bytes()).alias("found")
+    return scan(text_bytes()).alias("found")
+
+
+def _scored(docs: DataFrame, target: DataFrame, resampling: Resampling) -> DataFrame:
+    found, buckets = _histogram(resampling), resampling.buckets
     features = store(docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), found))
     gains = bucket_gains(_totals(features, buckets), _totals(target.select(found), buckets))
 

@@ -11,10 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.errors import SettingsError
+from patronage.errors import InputError, SettingsError
 from patronage.llm.kernels import word_features
 from patronage.llm.queries import TOWARDS_BENCHMARK, importance_sample
-from patronage.llm.resampling import Resampling, importance_ranks, resample
+from patronage.llm.resampling import Resampling, importance_ranks, learn_gains, resample, weight_of
 from tests.llm.corpora import bag, documents, in_corpus_order, odd_texts, prose, write_corpus
 
 ROWS = [*((n, prose(n, n) + ", IT'S so" * (n % 7)) for n in range(90)), *odd_texts()]
@@ -95,6 +95,27 @@ def test_texts_like_the_target_are_drawn_with_all_their_columns(spark):
     assert bag(resample(documents(spark, alike + others), target)) == bag(documents(spark, alike))
 
 
+def test_stored_model_weighs_a_stream_as_it_does_the_corpus(spark, tmp_path):
+    docs, how = documents(spark, ROWS).select("doc_id", "text"), Resampling(3, 97)
+    learn_gains(docs, documents(spark, TARGET), how).write.parquet(f"{tmp_path}/model")
+    docs.write.parquet(f"{tmp_path}/arrivals")
+    weight = weight_of(spark.read.parquet(f"{tmp_path}/model"))
+    arrivals = spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/arrivals")
+    writer = arrivals.withColumn("it", weight).select("doc_id", "it.*").writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/weights").awaitTermination()
+    expected = (row[:3] for row in by_hand(ROWS, TARGET, how))
+    assert bag(spark.read.parquet(f"{tmp_path}/weights")) == bag(expected)
+
+
+def test_model_of_empty_tables_is_neutral_and_a_broken_one_is_refused(spark):
+    model = learn_gains(documents(spark, []), documents(spark, []), Resampling(buckets=3))
+    assert bag(model) == bag((bucket, 0, 0, 0, 2) for bucket in range(3))
+    for broken in (model.limit(0), model.where("bucket != 1"), model.union(model)):
+        with pytest.raises(InputError):
+            weight_of(broken)
+
+
 def test_empty_table(spark):
     assert importance_ranks(documents(spark, []), documents(spark, TARGET)).collect() == []
 
