@@ -10,6 +10,7 @@ import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -24,6 +25,7 @@ LEGAL_PAIRS = ("su", "ua", "au")
 # A row's symbol is its role's initial, or ? for any other than these, and its fault's initial.
 INITIALS = "sua"
 FAULTS = ("blank", "duplicate", "truncated")
+FAULT_NAMES = {fault[0]: fault for fault in FAULTS}
 SOUND = "-"
 
 FIGURES = ("gaps", *FAULTS, "illegal", "cost")
@@ -31,6 +33,10 @@ TURN = pa.struct({"turn": pa.int64()} | dict.fromkeys(["role", "text", "edit"],
 REPAIR = pa.struct(
     dict.fromkeys(FIGURES, pa.int64()) | {"audit": pa.string(), "turns": pa.list_(TURN)}
 )
+CHANGE = pa.struct(
+    {"edit": pa.string(), "fault": pa.string(), "old_turn": pa.int64(), "old_role": pa.string()}
+    | {"turn": pa.int64(), "role": pa.string(), "cost": pa.int64()}
+)
 LARGEST = 2**63 - 1
 
 Vector = Sequence[float]
@@ -46,12 +52,25 @@ class Costs:
     truncated: int = 3
 
 
+class Step(NamedTuple):
+    """One edit: the row that it is made to, unless it inserts, and its turn, unless it deletes."""
+
+    edit: str
+    fault: str | None
+    old_turn: int | None
+    old_role: str | None
+    turn: int | None
+    role: str | None
+    cost: int
+    text: str
+
+
 class Editor:
     """The dynamic programme under some costs."""
 
     def __init__(self, costs: Costs) -> None:
         self._insert = costs.insert
-        faults = SOUND + "".join(fault[0] for fault in FAULTS)
+        faults = SOUND + "".join(FAULT_NAMES)
         self._moves = {
             initial + fault: [_moves(state, initial, fault, costs) for state in STATES]
             for initial, fault in itertools.product(f"{INITIALS}?", faults)
@@ -78,19 +97,34 @@ class Editor:
 
         Its ``setting`` tells where it lies in a long conversation, and is null for a whole one.
         """
-        rows, symbols, setting = block["rows"], block["symbols"], block["setting"] or {}
+        rows, steps = block["rows"], list(self._steps(block))
+        previous, faults = (block["setting"] or {}).get("previous"), [one.fault for one in steps]
+        return {
+            **{fault: faults.count(fault) for fault in FAULTS},
+            **_breaks([previous, *rows] if previous else rows),
+            "cost": sum(one.cost for one in steps),
+            "audit": "".join(one.edit for one in steps),
+            "turns": [(one.turn, one.role, one.text, one.edit) for one in steps if one.edit != "D"],
+        }
+
+    def changes(self, block: dict) -> list[tuple]:
+        """The ``CHANGE`` of each edit of a block that does more than keep a sound row."""
+        return [step[:-1] for step in self._steps(block) if step.edit != "K" or step.fault]
+
+    def _steps(self, block: dict) -> Iterator[Step]:
+        symbols, setting = block["symbols"], block["setting"] or {}
         state, after = setting.get("state", START), setting.get("after", self.ending)
-        pending, audit, turns, cost = iter(rows), [], [], 0
+        pending = zip(block["rows"], symbols, strict=True)
+        numbers = itertools.count(setting.get("first_turn", 0))
         for edit, role, _, price in self._walk(symbols, state, after, setting.get("is_last", True)):
-            row = {"text": ""} if edit == "I" else next(pending)
-            audit.append(edit)
-            cost += price
-            if edit != "D":
-                number = setting.get("first_turn", 0) + len(turns)
-                turns.append((number, row["role"] if edit == "K" else role, row["text"], edit))
-        found = {fault: sum(symbol[1] == fault[0] for symbol in symbols) for fault in FAULTS}
-        found |= _breaks([setting["previous"], *rows] if setting.get("previous") else rows)
-        return found | {"cost": cost, "audit": "".join(audit), "turns": turns}
+            if edit == "I":
+                yield Step(edit, None, None, None, next(numbers), role, price, "")
+                continue
+            row, symbol = next(pending)
+            old = FAULT_NAMES.get(symbol[1]), row["number"], row["role"]
+            role = row["role"] if edit == "K" else role
+            new = (None, None) if edit == "D" else (next(numbers), role)
+            yield Step(edit, *old, *new, price, row["text"])
 
     def _walk(
         self, symbols: Sequence[str], state: int, after: Vector, is_last: bool = False

@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from patronage.errors import SettingsError
 from patronage.llm.capture_index import index_archives
@@ -18,9 +19,12 @@ from patronage.llm.chat import loss_texts, parse_turns, window_tables
 from patronage.llm.corpus import use_small_batches
 from patronage.llm.decontamination import with_contamination
 from patronage.llm.jaccard_join import similar_groups
+from patronage.llm.kernels.arrays import batches_of
+from patronage.llm.kernels.edits import FIGURES, reports
 from patronage.llm.language_id import language_of, learn_profiles
 from patronage.llm.mixing import Mixture, Recipe
 from patronage.llm.quality import judge_quality
+from patronage.llm.repair import Repair
 from patronage.llm.resampling import Resampling, importance_ranks
 from patronage.llm.substring_dedup import remove_repeats
 from patronage.llm.token_counts import with_token_counts
@@ -198,6 +202,22 @@ def importance_sample(spark: SparkSession, source: str) -> DataFrame:
     return importance_ranks(_documents(spark, source), target, TOWARDS_BENCHMARK)
 
 
+def repair_digests(repair: Repair) -> DataFrame:
+    """Each conversation's figures, its edits as one ``audit``, and a digest of its repaired turns.
+
+    The digest is of the lines ``role:text``. SHA-256 cannot be computed in parts, so for this check
+    the blocks of a long conversation stream through one task.
+    """
+    lines = F.expr("array_join(transform(turns, t -> t.role || ':' || t.text), '\\n')")
+    wanted = "conv_id", "block", *FIGURES, "audit", lines.cast("binary").alias("lines")
+    whole, *split = (blocks.select(*wanted) for blocks in repair.block_tables())
+    in_turn = (some.repartition("conv_id").sortWithinPartitions(*wanted[:2]) for some in split)
+    blocks = functools.reduce(DataFrame.union, in_turn, whole)
+    schema = blocks.selectExpr("conv_id", *FIGURES, "audit", "audit AS repaired_sha256").schema
+    columns = to_arrow_schema(schema)
+    return blocks.mapInArrow(lambda rows: batches_of(reports(rows), columns, 1024), schema)
+
+
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     use_small_batches(spark)
     return read_as_stored(spark, source, "documents")

@@ -10,20 +10,21 @@ than a few numbers for each block: backward to set the checkpoints, and forward
 which each block is entered. The edits are the same wherever the blocks are cut.
 """
 
+import functools
 from collections.abc import Callable
 from dataclasses import astuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from patronage.errors import SettingsError
 from patronage.llm.conversations import ORDER, in_order
 from patronage.llm.corpus import or_empty
 from patronage.llm.kernels import edits
-from patronage.llm.kernels.arrays import batches_of, each_value
-from patronage.llm.kernels.edits import FIGURES, INITIALS, REPAIR, SOUND, Costs, Editor, reports
+from patronage.llm.kernels.arrays import each_value
+from patronage.llm.kernels.edits import CHANGE, FIGURES, INITIALS, REPAIR, SOUND, Costs, Editor
 from patronage.operators.skew import salted_join
 from patronage.runtime import materialise
 
@@ -56,32 +57,49 @@ class Repair:
             or_empty("role"),
             or_empty("text"),
         )
-        editor, ordered = Editor(costs), in_order(rows, block_rows)
-        self._whole = _repaired(_whole_conversations(ordered.ordinary), editor)
-        self._split = ordered.long and _repaired(_blocks(ordered.long, editor, block_rows), editor)
+        self._editor, ordered = Editor(costs), in_order(rows, block_rows)
+        self._tables = [_whole_conversations(ordered.ordinary)]
+        if ordered.long:
+            self._tables.append(_blocks(ordered.long, self._editor, block_rows))
 
     def turns(self) -> DataFrame:
         """The repaired table: ``conv_id``, ``turn`` from 0, ``role``, ``text`` and its ``edit``."""
-        blocks = self._whole.union(self._split) if self._split else self._whole
+        blocks = functools.reduce(DataFrame.union, self.block_tables())
         return blocks.select("conv_id", F.inline("turns"))
 
+    def changes(self) -> DataFrame:
+        """A row for each edit that does more than keep a sound row, for review.
+
+        It has the ``conv_id``, the ``edit`` and the row's ``fault``, then ``old_turn`` and
+        ``old_role`` (null for an insert), the ``turn`` and ``role`` in the repaired table (null for
+        a deletion), and the ``cost``.
+        """
+        listed = self._applied(self._editor.changes, pa.list_(CHANGE))
+        return functools.reduce(DataFrame.union, listed).select("conv_id", F.inline("result"))
+
     def report(self) -> DataFrame:
-        """For each conversation, what was wrong with it and what was done.
+        """For each conversation, what was wrong with it and the ``cost`` of its edits.
 
         ``gaps`` counts the missing turn numbers, ``blank``, ``duplicate`` and ``truncated`` the
-        faults, and ``illegal`` the neighbours whose roles cannot follow each other. ``audit``
-        spells the edits, which have that ``cost``. ``repaired_sha256`` digests the lines
-        ``role:text``. A SHA-256 has no parts, so a long conversation streams through one task here.
+        faults, and ``illegal`` the neighbours whose roles cannot follow each other. Of a long
+        conversation, only these figures of each block are brought together.
         """
-        lines = F.expr("array_join(transform(turns, t -> t.role || ':' || t.text), '\\n')")
-        wanted = "conv_id", "block", *FIGURES, "audit", lines.cast("binary").alias("lines")
-        blocks = self._whole.select(*wanted)
-        if self._split:
-            split = self._split.select(*wanted).repartition("conv_id")
-            blocks = blocks.union(split.sortWithinPartitions("conv_id", "block"))
-        schema = blocks.selectExpr("conv_id", *FIGURES, "audit", "audit AS repaired_sha256").schema
-        columns = to_arrow_schema(schema)
-        return blocks.mapInArrow(lambda rows: batches_of(reports(rows), columns, 1024), schema)
+        whole, *split = (blocks.select("conv_id", *FIGURES) for blocks in self.block_tables())
+        sums = (blocks.groupBy("conv_id").agg(*map(_sum_over_blocks, FIGURES)) for blocks in split)
+        return functools.reduce(DataFrame.union, sums, whole)
+
+    def block_tables(self) -> list[DataFrame]:
+        """Each ``block`` with its figures, the ``audit`` that spells its edits, and its ``turns``.
+
+        The first table has one block for each ordinary conversation. A second follows if there are
+        long ones.
+        """
+        repaired = self._applied(self._editor.repair, REPAIR)
+        return [blocks.select("conv_id", "block", "result.*") for blocks in repaired]
+
+    def _applied(self, step: Callable, result: pa.DataType) -> list[DataFrame]:
+        found = _each(step, result, F.struct("rows", "symbols", "setting")).alias("result")
+        return [blocks.select("conv_id", "block", found) for blocks in self._tables]
 
 
 def _whole_conversations(rows: DataFrame) -> DataFrame:
@@ -131,9 +149,10 @@ def _symbols_by_block(rows: DataFrame) -> DataFrame:
     return marked.groupBy(*BLOCK).agg(_listed("symbol").symbol.alias("symbols"), last)
 
 
-def _repaired(blocks: DataFrame, editor: Editor) -> DataFrame:
-    repair = _each(editor.repair, REPAIR, F.struct("rows", "symbols", "setting"))
-    return blocks.withColumn("repair", repair).select("conv_id", "block", "repair.*")
+def _sum_over_blocks(name: str) -> Column:
+    """Turn numbers can leave more gaps than a long holds, so the sum stops at the largest one."""
+    exact = F.sum(F.col(name).cast("decimal(38)"))
+    return F.least(exact, F.lit(edits.LARGEST)).cast("long").alias(name)
 
 
 def _last_character() -> Column:

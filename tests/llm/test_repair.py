@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from patronage.errors import SettingsError
 from patronage.llm.kernels.edits import Costs, Editor
+from patronage.llm.queries import repair_digests
 from patronage.llm.repair import Repair
 from tests.llm.corpora import bag, prose, turns_table
 
@@ -73,6 +74,20 @@ def by_hand(rows) -> tuple[list, list]:
     return report, repaired
 
 
+def changes_by_hand(rows):
+    for conv_id in {row[0] for row in rows}:
+        own = sorted((n is not None, n, r or "", t or "") for c, n, r, t in rows if c == conv_id)
+        _, audit, turns = by_search(spoken := [row[2:] for row in own])
+        old = ((fault, *row[1:3]) for fault, row in zip(faults_of(spoken), own))
+        new = ((number, role) for number, (role, _, _) in enumerate(turns))
+        for edit in audit:
+            fault, *before = [None] * 3 if edit == "I" else next(old)
+            after = [None] * 2 if edit == "D" else next(new)
+            cost = 4 if edit == "D" else 3 * (edit != "K") + 3 * (fault == "truncated")
+            if cost:
+                yield conv_id, edit, fault, *before, *after, cost
+
+
 def tangled_rows() -> list[tuple]:
     dice, rows = random.Random(0), [(-1, 0, "user", prose(1, 50_000)), (-2, None, None, None)]
     for conv_id, length in [*((n, n % 9 + 1) for n in range(40)), (None, 12), (99, 70)]:
@@ -107,7 +122,12 @@ def test_only_checkpoints_and_one_stretch_of_vectors_are_held():
 def test_worked_example(spark):
     texts = [("assistant", "Hello."), ("user", "Why?"), ("user", "Why?"), ("user", "Because")]
     repair = Repair(turns_table(spark, [(1, 2 * n, *row) for n, row in enumerate(texts)]))
-    assert repair.report().first()[:8] == (1, 3, 0, 1, 1, 2, 13, "IKKDR")
+    assert repair_digests(repair).first()[:8] == (1, 3, 0, 1, 1, 2, 13, "IKKDR")
+    assert repair.changes().collect() == [
+        (1, "I", None, None, None, 0, "user", 3),
+        (1, "D", "duplicate", 4, "user", None, None, 4),
+        (1, "R", "truncated", 6, "user", 3, "assistant", 6),
+    ]
     assert sorted(repair.turns().select("turn", "role", "text").collect()) == [
         (0, "user", ""),
         (1, "assistant", "Hello."),
@@ -120,13 +140,23 @@ def test_worked_example(spark):
 def test_report_and_turns_do_not_depend_on_the_blocks(spark, block_rows):
     repair = Repair(turns_table(spark, tangled_rows()), block_rows=block_rows)
     report, turns = by_hand(tangled_rows())
-    assert bag(repair.report()) == bag(report)
+    assert bag(repair_digests(repair)) == bag(report)
+    assert bag(repair.report()) == bag(row[:-2] for row in report)
     assert bag(repair.turns()) == bag(turns)
+    assert bag(repair.changes()) == bag(changes_by_hand(tangled_rows()))
+
+
+@pytest.mark.parametrize("block_rows", [2048, 1])
+def test_more_gaps_than_a_long_holds(spark, block_rows):
+    rows = [(1, number, "user", "Hi.") for number in (-(2**63), -1, 0, 2**63 - 1)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert Repair(turns, block_rows=block_rows).report().first().gaps == 2**63 - 1
 
 
 def test_empty_table(spark):
     repair = Repair(turns_table(spark, []))
     assert repair.report().collect() == repair.turns().collect() == []
+    assert repair.changes().collect() == repair_digests(repair).collect() == []
 
 
 def test_free_inserts_are_refused(spark):
