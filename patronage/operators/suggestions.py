@@ -92,8 +92,8 @@ def holdout_uptake(suggested: DataFrame, clean: DataFrame, periods: Periods) ->
 
     A suggestion is ``testable`` if its customer bought anything in the holdout, and ``taken`` if
     they bought that article. ``usually_taken`` is what the same articles would reach at their rates
-    among all returning customers to whom they were new. A ``lift`` above 1 thus shows that the
-    suggestions suit their customers, and are not merely popular.
+    among all returning customers to whom they were new. The ``lift`` over it thus allows for an
+    article's popularity, but not for some customers trying more articles than others.
     """
     lines = clean.dropna(subset=[*BASKET, "stock_code", "invoice_date"])
     later = F.sum(F.when(periods.in_holdout(), F.col("order_revenue"))).alias("revenue")
