@@ -87,6 +87,10 @@ class CustomerLedger:
         """Whether the batch is merged."""
         return self._customers.has(batch)
 
+    def has_lines_of(self, batch: int) -> bool:
+        """Whether the batch's orders are stored, so that ``merge`` will not read its lines."""
+        return self._orders.has(batch)
+
     def merge(self, clean: DataFrame, batches: Sequence[int]) -> None:
         """Add lines, each of which has one of these rising ``batch`` numbers, batch by batch.
 

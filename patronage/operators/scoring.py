@@ -74,11 +74,13 @@ def forecast_by_period(
     period_days: int,
     by: Sequence[str] = (),
     since_first_purchase: bool = False,
+    after: int = 0,
     **per_purchase: str,
 ) -> DataFrame:
     """Total ``expected_purchases`` of each group in each future ``period_no``, from 1.
 
     Periods count from now, or with ``since_first_purchase`` from each customer's own beginning.
+    A forecast that is being extended asks only for those ``after`` the ones that it has.
     Each entry of ``per_purchase`` names a further total, of purchases times a customer's column.
     Active customers of equal frequency and age share a forecast, so it is evaluated once for each
     such cell and period, and the work stops growing with the number of customers.
@@ -89,8 +91,8 @@ def forecast_by_period(
     cells = forecast.groupBy(*by, "frequency", "t_days").agg(
         *(F.sum(weight).alias(name) for name, weight in weights.items())
     )
-    per_call = min(max(periods, 1), PERIODS_PER_CALL)
-    calls = F.sequence(F.lit(0), F.lit(max(periods - 1, 0)), F.lit(per_call))
+    per_call = min(max(periods - after, 1), PERIODS_PER_CALL)
+    calls = F.sequence(F.lit(after), F.lit(max(periods - 1, after)), F.lit(per_call))
     skipped = f"skipped - t_days / {period_days}" if since_first_purchase else "skipped"
     purchases = period_purchases_if_alive(model, period_days, skipped, per_call)
     return (

@@ -40,7 +40,7 @@ def stream_customer_clv(
         scores = with_model_clv(changed, settings.models, settings.terms, settings.forecast_days)
         table.upsert(batch, scores)
 
-    for_each_batch(lines, folder, pace, rescore, ledger.has)
+    for_each_batch(lines, folder, pace, rescore, ledger.has_lines_of)
     return table.current()
 
 
@@ -66,5 +66,5 @@ def stream_churn_alerts(
         ledger.merge(rows.withColumn("batch", F.lit(batch)), [batch])
         watch.advance(batch)
 
-    for_each_batch(lines, folder, pace, update, ledger.has)
+    for_each_batch(lines, folder, pace, update, ledger.has_lines_of)
     return watch.open_alerts()

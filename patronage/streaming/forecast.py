@@ -110,15 +110,16 @@ def _changed_counts(buyers: DataFrame, baseline: BatchTable) -> DataFrame:
 def _compare(
     before: DataFrame, changes: DataFrame, baseline: BatchTable, model: PurchaseModel
 ) -> DataFrame:
-    """The comparison with the changes added. The forecast is redone only when a week is added."""
+    """The comparison with the changes added. Only weeks that it lacks are forecast."""
     sums = (F.sum(name).alias(name) for name in ("actual_purchases", "buyers"))
     both = before.unionByName(changes, allowMissingColumns=True).groupBy(*CELL)
     counts = materialise(both.agg(*sums, F.count("expected_purchases").alias("forecasts")))
     last_weeks = (F.expr(f"max(if({name} > 0, week_no, 0))") for name in ("buyers", "forecasts"))
     weeks, known_weeks = (week or 0 for week in counts.agg(*last_weeks).first())
-    if weeks <= known_weeks:
-        forecast = before.where(F.col("week_no") <= weeks).select(*CELL, "expected_purchases")
-    else:
-        by_period = forecast_by_period(baseline.current(), model, weeks, WEEK_DAYS, by=CELL[:1])
-        forecast = by_period.withColumnRenamed("period_no", "week_no")
+    forecast = before.where(F.col("week_no") <= weeks).select(*CELL, "expected_purchases")
+    if weeks > known_weeks:
+        added = forecast_by_period(
+            baseline.current(), model, weeks, WEEK_DAYS, by=CELL[:1], after=known_weeks
+        )
+        forecast = forecast.unionByName(added.withColumnRenamed("period_no", "week_no"))
     return forecast.join(counts, CELL, "left").fillna(0, ["actual_purchases", "buyers"])

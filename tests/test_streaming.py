@@ -7,6 +7,7 @@ import pytest
 
 from patronage.catalog import COMMANDS
 from patronage.errors import InputError, SettingsError
+from patronage.operators.scoring import forecast_by_period
 from patronage.settings import Settings, Terms
 from patronage.sources import batch_table
 from patronage.streaming.customers import stream_churn_alerts, stream_customer_clv
@@ -66,6 +67,24 @@ def test_stream_survives_a_stop_in_the_middle_of_a_batch_and_compaction(
     assert_same_rows(start(COMMANDS[name], spark, tmp_path), stated(awkward, name))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_customer_clv", "customers"),
+        ("stream_churn_alerts", "customers"),
+        ("stream_forecast_monitor", "buyers"),
+    ],
+)
+def test_stream_survives_a_stop_after_the_first_table_of_a_batch(
+    spark, tmp_path, deliver, name, table
+):
+    deliver(0)
+    deliver(1)
+    with outage_before_writing(f"{table}/_commit", skip=1):
+        start(COMMANDS[name], spark, tmp_path)
+    assert_same_rows(start(COMMANDS[name], spark, tmp_path), stated(tmp_path / "in", name))
+
+
 @pytest.mark.parametrize(
     "name", ["stream_customer_clv", "stream_churn_alerts", "stream_forecast_monitor"]
 )
@@ -124,6 +143,22 @@ def test_earlier_line_moves_its_purchase_to_an_earlier_week(spark, tmp_path):
     assert weeks() == [(1, 1)]
 
 
+def test_monitor_forecasts_each_week_once(spark, tmp_path, monkeypatch):
+    def noting_weeks(*arguments, **options):
+        added = forecast_by_period(*arguments, **options)
+        forecast_weeks.extend(row.period_no for row in added.collect())
+        return added
+
+    forecast_weeks = []
+    monkeypatch.setattr("patronage.streaming.forecast.forecast_by_period", noting_weeks)
+    write_table(tmp_path / "in", "invoice_lines", [line("1", "ann", 0), line("2", "ann", 10)])
+    for week in (2, 60):
+        post(tmp_path, week, line(f"w{week}", "ann", 10 + 7 * week))
+        comparison = start(stream_forecast_monitor, spark, tmp_path)
+    assert sorted(forecast_weeks) == list(range(1, 61))
+    assert_same_rows(comparison, stated(tmp_path / "in", "stream_forecast_monitor"))
+
+
 def test_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
     post(tmp_path, 1, line("1", "ann", 0))
     arguments = str(tmp_path / "in"), str(tmp_path / "out"), Pace(interval="1 second")
