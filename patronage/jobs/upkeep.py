@@ -15,7 +15,7 @@ from patronage.operators.segments import RFM_COLUMNS, with_both_values, with_seg
 from patronage.operators.summary import latest_summary
 from patronage.operators.totals import totals_before_and_after
 from patronage.plans.base import CustomerBase
-from patronage.runtime import concurrently, materialise, small_table
+from patronage.runtime import concurrently, materialise
 from patronage.settings import DEFAULTS, Settings
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.fingerprint import files_since, input_fingerprint
@@ -26,6 +26,8 @@ JOURNAL = (
     "line_id bigint, batch_no int, batch bigint, customer_id string, invoice_no string, "
     "invoice_date timestamp_ntz, order_revenue double"
 )
+# A batch's lines lie together, in the order of their ids.
+BY_BATCH_AND_LINE = f"shiftleft(bigint(batch_no), 32) + pmod(line_id, {1 << 32})"
 PREDICTIONS = (
     "customer_id string, simple_clv_npv double, bgnbd_clv double, prob_alive double, "
     "strategic_segment string, previous_clv double, previous_segment string, change_kind string"
@@ -48,7 +50,7 @@ def upsert_customer_summary(
     """
     reading = Settings(source_format=settings.source_format, mapping=settings.mapping)
     folder, history = on_history("upsert_customer_summary", spark, source, reading, output)
-    journal = BatchTable(folder, "lines", JOURNAL, ["line_id"], slot="batch_no")
+    journal = BatchTable(folder, "lines", JOURNAL, ["line_id"], BY_BATCH_AND_LINE)
     merged_files = journal.details.get("files")
     is_new, files = files_since(spark, locate_table(spark, source, "invoice_feed")[0], merged_files)
     feed = read_table(spark, source, "invoice_feed").where(is_new)
@@ -117,7 +119,10 @@ def monthly_customer_snapshots(
 
 
 def _note_unseen_lines(feed: DataFrame, journal: BatchTable, files: list | None) -> None:
-    """Store the new lines of each ``batch_no`` whose digest has changed, as one batch apiece."""
+    """Store the new lines of each ``batch_no`` whose digest has changed, as one batch apiece.
+
+    Only lines of a batch that was seen before are looked up, and each costs the page that holds it.
+    """
     digest = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64("line_id").cast("decimal(38)")))
     digests = dict(feed.groupBy(F.col("batch_no").cast("string")).agg(digest).collect())
     known = journal.details.get("digests", {})
@@ -125,7 +130,8 @@ def _note_unseen_lines(feed: DataFrame, journal: BatchTable, files: list | None)
         return
     batches = [journal.next_batch + place for place in range(len(changed))]
     lines = without_redeliveries(feed.where(is_one_of("batch_no", changed)))
-    stored = journal.rows(near=small_table(feed.sparkSession, zip(changed), "batch_no int"))
+    reopened = is_one_of("batch_no", (number for number in changed if str(number) in known))
+    stored = journal.rows(near=feed.where(reopened))
     place = F.array_position(constant_array(changed, "int"), F.col("batch_no")) - 1
     unseen = lines.join(stored, "line_id", "left_anti").withColumn("batch", place + batches[0])
     journal.append(batches[-1], unseen, batches=batches, digests=known | digests, files=files)

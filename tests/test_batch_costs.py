@@ -138,6 +138,21 @@ def test_upsert_opens_only_new_files_of_the_feed_unless_older_ones_change(spark,
     assert merged_orders() == 200_200
 
 
+def test_redelivered_lines_do_not_reopen_their_whole_batch(spark, tmp_path):
+    def orders_after(numbers) -> int:
+        lines = invoices(numbers, "id % 10").withColumn("batch_no", F.lit(1))
+        lines.write.parquet(f"{tmp_path}/invoice_feed.parquet", mode="append")
+        summary = upsert_customer_summary(spark, str(tmp_path), output=f"{tmp_path}/out")
+        assert {row.monetary for row in summary.collect()} == {2}
+        return summary.agg(F.sum("n_orders")).first()[0]
+
+    invoices(spark.range(10), "id").write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    assert orders_after(spark.range(10, 400_000)) == 400_000
+    with measured(spark) as work:
+        assert orders_after(spark.range(10, 440_000, 20_000)) == 400_002
+    assert work.rows_read < 30_000 and work.rows_shuffled < 1_000, work
+
+
 @pytest.mark.parametrize(
     ("name", "counted"),
     [("stream_order_values", "count(*)"), ("stream_forecast_monitor", "sum(actual_purchases)")],
