@@ -106,10 +106,19 @@ def totals_to_date(orders: DataFrame, *values: str) -> DataFrame:
     return totals.select("customer_id", *completed)
 
 
-def totals_before_and_after(history: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored totals to date of a clean history, without and with ``added`` lines, from one pass."""
+def totals_side_by_side(history: DataFrame, added: DataFrame) -> DataFrame:
+    """Stored totals to date of a clean history ``before`` and ``after`` some ``added`` lines.
+
+    Both come from one pass. A customer whom only the added lines know has no orders before.
+    """
     old_lines = history.withColumn("old_revenue", F.col("order_revenue"))
     lines = old_lines.unionByName(added, allowMissingColumns=True).where("invoice_date IS NOT NULL")
     orders = sum_to_orders(lines, F.expr("sum(old_revenue) AS old_value"))
-    both = materialise(totals_to_date(orders, "old_value", "order_value"))
-    return both.select("customer_id", "old_value.*"), both.select("customer_id", "order_value.*")
+    both = totals_to_date(orders, "old_value", "order_value")
+    return materialise(both.toDF("customer_id", "before", "after"))
+
+
+def totals_before_and_after(history: DataFrame, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``totals_side_by_side`` as two tables."""
+    both = totals_side_by_side(history, added)
+    return both.select("customer_id", "before.*"), both.select("customer_id", "after.*")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators import history, portfolio
+from patronage.operators import history, movements, portfolio
+from patronage.operators.cleaning import without_redeliveries
 from patronage.operators.segments import with_both_values
-from patronage.operators.totals import order_values
+from patronage.operators.totals import order_values, totals_side_by_side
 from patronage.plans.base import CustomerBase
 from patronage.runtime import materialise
 from patronage.settings import DEFAULTS, Settings
@@ -59,6 +60,19 @@ def value_concentration(
     return portfolio.value_concentration(base.stored("customer_id", "bgnbd_clv"))
 
 
+def value_movements(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each customer's change of model value with the feed: from time, purchases and order size."""
+    base = CustomerBase.read(spark, source, settings)
+    added = without_redeliveries(read_table(spark, source, "invoice_feed"))
+    totals = totals_side_by_side(base.clean, added)
+    return movements.value_movements(totals, settings.models, settings.terms)
+
+
+def value_bridge(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """From the portfolio's value before the feed to its value now, step by step and by segment."""
+    return movements.value_bridge(value_movements(spark, source, settings))
+
+
 def segment_migration(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How customers and their value move between strategic segments from month to month."""
     base = CustomerBase.read(spark, source, settings)
