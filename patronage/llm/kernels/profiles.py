@@ -4,6 +4,7 @@ An n-gram is one to five UTF-8 bytes of a lower-cased word with a space on eithe
 as a number whose order is that of its bytes, so counting needs no hash and ties have one order.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,17 +17,19 @@ from patronage.llm.kernels.arrays import (
     added_up,
     by_bytes,
     counted,
+    each_value,
     eight_bytes_at,
     is_run_start,
     offsets_of,
     ranges,
     runs,
+    slices_by_key,
 )
 
 LONGEST = 5
 GRAM_BITS = 8 * LONGEST
 BYTES_AT_ONCE = 1 << 16
-BYTES_PER_TALLY = 32 << 20
+BYTES_PER_TALLY = 16 << 20
 
 TALLY = pa.schema({"lang": "string", "gram": "int64", "n": "int64"})
 VERDICT = pa.struct({"lang": pa.string(), "score": pa.float64(), "margin": pa.float64()})
@@ -36,32 +39,20 @@ LETTER = regex.compile(r"\p{L}")
 BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M} ]+")
 
 
-def gram_counts(texts: Sequence[bytes], apart: bool) -> Counts:
-    """The n-grams of whole texts. Counted ``apart``, their high bits number their text."""
-    spelled = list(map(_spelled, texts))
-    stream, bounds = b"".join(spelled), offsets_of(list(map(len, spelled)))
-    labels = (np.arange(len(texts)) << GRAM_BITS) * apart
-
-    def count_from(start: int) -> Counts:
-        owners = labels.repeat(np.diff(bounds.clip(start, start + BYTES_AT_ONCE)))
-        piece = stream[start : start + len(owners) + 7].ljust(len(owners) + 7)
-        return counted(_grams(piece, owners))
-
-    return added_up(map(count_from, range(0, len(stream), BYTES_AT_ONCE)))
+def gram_counts(texts: Sequence[bytes]) -> Counts:
+    """The n-grams of whole texts. Their high bits number their text."""
+    return _counted_apart(list(map(_spelled, texts)))
 
 
 def tally_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The n-gram counts of each ``lang`` in a stream of texts, sent on every few megabytes."""
-    held, size = {}, 0
+    held, size = defaultdict(list), 0
     for batch in batches:
-        for lang in batch["lang"].unique().to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            parts = (texts[part].to_pylist() for part in by_bytes(texts, 16 * BYTES_AT_ONCE))
-            found = added_up(gram_counts(part, apart=False) for part in parts)
-            held[lang] = added_up([held[lang], found]) if lang in held else found
+        for lang, text in zip(batch["lang"].to_pylist(), each_value(batch["text"]), strict=True):
+            held[lang].append(_spelled(text))
         if (size := size + batch.nbytes) >= BYTES_PER_TALLY:
             yield from _tallies(held)
-            held, size = {}, 0
+            held, size = defaultdict(list), 0
     yield from _tallies(held)
 
 
@@ -81,7 +72,7 @@ class Profiles:
         return pa.chunked_array(list(map(self._verdicts, parts)), VERDICT).combine_chunks()
 
     def _verdicts(self, texts: Sequence[bytes]) -> pa.StructArray:
-        owners, grams, ranks = _most_frequent(gram_counts(texts, apart=True), self._document_size)
+        owners, grams, ranks = _most_frequent(gram_counts(texts), self._document_size)
         firsts = np.searchsorted(self._grams, grams)
         holders = np.searchsorted(self._grams, grams, "right") - firsts
         entries, width = ranges(firsts, holders), len(self._names)
@@ -106,6 +97,33 @@ def _spelled(text: bytes) -> bytes:
     return b"".join([b" ", *pieces, b" "])
 
 
+def _counted_apart(spelled: Sequence[bytes]) -> Counts:
+    stream, bounds = b"".join(spelled), offsets_of(list(map(len, spelled)))
+    labels = np.arange(len(spelled)) << GRAM_BITS
+
+    def count_from(start: int) -> Counts:
+        owners = labels.repeat(np.diff(bounds.clip(start, start + BYTES_AT_ONCE)))
+        piece = stream[start : start + len(owners) + 7].ljust(len(owners) + 7)
+        return counted(_grams(piece, owners))
+
+    return added_up(map(count_from, range(0, len(stream), BYTES_AT_ONCE)))
+
+
+def _counted_together(spelled: Sequence[bytes]) -> Counts:
+    """No n-gram spans two words, so each distinct word is cut only once.
+
+    Equally frequent words are counted as one text, and its counts multiplied by that frequency.
+    """
+    words = pc.ascii_split_whitespace(pa.array(spelled, pa.large_string())).flatten()
+    words, uses = words.cast(pa.large_binary()).value_counts().sort(by="counts").flatten()
+    alike = dict(slices_by_key(uses.to_numpy()))
+    texts = [b" ".join([b"", *words[part].to_pylist(), b""]) for part in alike.values()]
+    keys, counts = _counted_apart(texts)
+    grams, places = np.unique(keys % (1 << GRAM_BITS), return_inverse=True)
+    weighted = counts * np.fromiter(alike, np.int64)[keys >> GRAM_BITS]
+    return grams, np.bincount(places, weighted).astype(np.int64)
+
+
 def _grams(piece: bytes, owners: np.ndarray) -> np.ndarray:
     """The n-grams that start at each byte of ``piece`` but the last seven."""
     size, is_letter = len(owners), np.frombuffer(piece, np.uint8) != ord(" ")
@@ -127,6 +145,7 @@ def _most_frequent(found: Counts, size: int) -> tuple[np.ndarray, np.ndarray, np
     return owners, grams, places - starts.repeat(lengths)
 
 
-def _tallies(held: dict[str, Counts]) -> Iterator[pa.RecordBatch]:
-    for lang, (grams, counts) in held.items():
+def _tallies(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
+    for lang, spelled in held.items():
+        grams, counts = _counted_together(spelled)
         yield pa.record_batch([pa.repeat(lang, len(grams)), grams, counts], schema=TALLY)

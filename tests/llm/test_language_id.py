@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given, settings
@@ -62,13 +63,30 @@ def nearest_by_hand(text: str | None, known: dict[str, dict], sizes: ProfileSize
 def test_counts_do_not_depend_on_where_texts_are_cut(texts, bytes_at_once):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(profiles, "BYTES_AT_ONCE", bytes_at_once)
-        keys, counts = profiles.gram_counts([text.encode() for text in texts], apart=True)
+        keys, counts = profiles.gram_counts([text.encode() for text in texts])
     found = [Counter() for _ in texts]
     for key, count in zip(keys.tolist(), counts.tolist()):
         found[key >> 40][(key % 2**40).to_bytes(5).rstrip(b"\0")] = count
     assert found == list(map(grams_of, texts))
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from("xy"), st.text("aAbİ語\u0301 .\n", max_size=30))),
+    st.integers(1, 400),
+)
+def test_tallies_over_distinct_words_count_every_use(rows, bytes_per_tally):
+    batches = (pa.record_batch({"lang": [lang], "text": [text.encode()]}) for lang, text in rows)
+    found, expected = Counter(), Counter()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(profiles, "BYTES_PER_TALLY", bytes_per_tally)
+        for row in pa.Table.from_batches(profiles.tally_grams(batches), profiles.TALLY).to_pylist():
+            found[row["lang"], row["gram"].to_bytes(5).rstrip(b"\0")] += row["n"]
+    for lang, text in rows:
+        expected.update({(lang, gram): count for gram, count in grams_of(text).items()})
+    assert found == expected
+
+
 def test_profiles_and_verdicts_with_odd_rows(spark):
     docs, sizes = documents(spark, ROWS), ProfileSizes(document=30, language=50)
     learned, known = learn_profiles(docs, sizes), learned_by_hand(ROWS, sizes)
