@@ -1,16 +1,47 @@
-"""The best new articles for one band of customers, among one strip of candidates.
+"""One task's part of the suggestions: the pairs in its baskets, or the best articles of its block.
 
-The product is taken row by row (Gustavson 1978), so its cost follows the affinities that exist.
+Both products are taken row by row (Gustavson 1978), so their cost follows the entries that exist.
 """
 
+import zlib
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 TERMS_PER_CHUNK = 1 << 20
-# Terms are summed in a full grid of customers and candidates once they would fill this share of it.
+# Terms are summed in a full grid of rows and candidates once they would fill this share of it.
 DENSE_SHARE = 1 / 8
+ENTRIES_PER_TALLY = 4_000_000
+# An article's candidates are dealt into lots, so that no one task adds up those of a best seller.
+LOTS = 16
 SUGGESTION = pa.schema({"customer_id": "string", "stock_code": "string", "score": "float64"})
+TALLY = pa.schema(
+    {
+        "stock_code": "string",
+        "lot": "int32",
+        "candidates": pa.list_(pa.string()),
+        "counts": pa.list_(pa.int32()),
+    }
+)
+
+
+def tally_pairs(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial ``counts`` of the tiles that pair each article with its ``candidates`` of one lot.
+
+    Every task lists a pair under the same one of its two articles, and in the same lot. Only about
+    ``ENTRIES_PER_TALLY`` entries of the tiles are held at a time.
+    """
+    held, entries = [], 0
+    for batch in tiles:
+        held.append(batch)
+        entries += sum(len(side.flatten()) for side in batch.columns)
+        if entries >= ENTRIES_PER_TALLY:
+            yield from _tally(pa.Table.from_batches(held))
+            held, entries = [], 0
+    if entries:
+        yield from _tally(pa.Table.from_batches(held))
 
 
 def best_candidates(owned: pa.Table, affinities: pa.Table, count: int) -> pa.Table:
@@ -26,12 +57,10 @@ def best_candidates(owned: pa.Table, affinities: pa.Table, count: int) -> pa.Tab
     owner, width = _places(owned["customer_id"], customers), len(candidates) + 1
     rows, columns = (_places(owned["stock_code"], known) for known in (articles, candidates))
     terms, starts = degrees[rows], (degrees.cumsum() - degrees)[rows]
-    passed, firsts = terms.cumsum() - terms, _changes(owner)
-    cuts, found = firsts[_changes(passed[firsts] // TERMS_PER_CHUNK)], [SUGGESTION.empty_table()]
-    for part in map(slice, cuts, [*cuts[1:], len(owner)]):
+    found = [SUGGESTION.empty_table()]
+    for part in _chunks(owner, terms):
         lines, sizes = (owner[part] - owner[part.start]) * width, terms[part]
-        entries = (starts[part] - passed[part]).repeat(sizes)
-        entries += np.arange(passed[part.start], passed[part.start] + len(entries))
+        entries = _ranges(starts[part], sizes)
         cells, scores = _sums(lines.repeat(sizes) + candidate[entries], affinity[entries])
         scores[np.isin(cells, lines + columns[part])] = 0
         best = _best_of_each(cells // width, scores, count)
@@ -41,8 +70,51 @@ def best_candidates(owned: pa.Table, affinities: pa.Table, count: int) -> pa.Tab
     return pa.concat_tables(found)
 
 
-def _sums(cells: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cells in order, and the sum of each one's positive terms."""
+def _tally(tiles: pa.Table) -> Iterator[pa.RecordBatch]:
+    sides = [pc.list_flatten(tiles[side]) for side in ("articles", "candidates")]
+    names, lots = _by_lot(pa.concat_arrays([side.unique() for side in sides]).unique())
+    article, candidate = (_places(side, names) for side in sides)
+    by_article, width = np.argsort(article), len(names)
+    tile = pc.list_parent_indices(tiles["articles"]).to_numpy()[by_article]
+    lengths = pc.list_value_length(tiles["candidates"]).to_numpy().astype(np.int64)
+    article, terms, starts = article[by_article], lengths[tile], (lengths.cumsum() - lengths)[tile]
+    for part in _chunks(article, terms):
+        lines, sizes = (article[part] - article[part.start]) * width, terms[part]
+        cells, counts = _sums(lines.repeat(sizes) + candidate[_ranges(starts[part], sizes)])
+        rows, columns = np.divmod(cells + article[part.start] * width, width)
+        once = rows <= columns
+        rows, columns, counts = rows[once], columns[once], counts[once]
+        firsts = _changes(rows * LOTS + lots[columns])
+        bounds = np.append(firsts, len(rows))
+        lists = (pa.ListArray.from_arrays(bounds, flat) for flat in (names.take(columns), counts))
+        keys = names.take(rows[firsts]), lots[columns[firsts]]
+        yield pa.record_batch([*keys, *lists], schema=TALLY)
+
+
+def _by_lot(names: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The names in order of lot and name, and the lot of each."""
+    names = names.sort()
+    lots = np.array([zlib.crc32(name.encode()) % LOTS for name in names.to_pylist()])
+    order = np.argsort(lots, kind="stable")
+    return names.take(order), lots[order]
+
+
+def _chunks(groups: np.ndarray, terms: np.ndarray) -> Iterator[slice]:
+    """Runs of whole sorted groups with about ``TERMS_PER_CHUNK`` terms."""
+    passed, firsts = terms.cumsum() - terms, _changes(groups)
+    cuts = firsts[_changes(passed[firsts] // TERMS_PER_CHUNK)]
+    return map(slice, cuts, [*cuts[1:], len(groups)])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all the ranges, one range after another."""
+    places = (starts + sizes - sizes.cumsum()).repeat(sizes)
+    places += np.arange(len(places))
+    return places
+
+
+def _sums(cells: np.ndarray, terms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, and the sum of each one's positive terms, or else its count."""
     if len(cells) >= DENSE_SHARE * cells.max(initial=0):
         grid = np.bincount(cells, terms)
         return (filled := np.flatnonzero(grid)), grid[filled]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import total
-from patronage.kernels.suggestions import best_candidates
+from patronage.kernels.suggestions import best_candidates, tally_pairs
 from patronage.operators.periods import Periods
 from patronage.operators.skew import MAX_BROADCAST_KEYS, likely_partners, look_up, salted_join
 from patronage.runtime import materialise, spread
@@ -19,38 +19,42 @@ TILE_ARTICLES = 512
 BASKET = ["customer_id", "invoice_no"]
 
 
-def basket_tiles(stored: DataFrame) -> DataFrame:
+def basket_tiles(items: DataFrame) -> DataFrame:
     """Lists of ``articles`` and ``candidates`` that give every ordered pair of every basket once.
 
     An ordinary basket is one tile. A wide one, such as an order of the whole catalogue, is cut into
-    pieces of about ``TILE_ARTICLES``, and each pair of pieces goes to a task as a tile of its own.
+    pieces of ``TILE_ARTICLES``, and each pair of pieces goes to a task as a tile of its own.
     """
-    sizes = stored.groupBy(*BASKET).agg(F.ceil(F.count("*") / TILE_ARTICLES).alias("pieces"))
-    items = look_up(stored, materialise(sizes.where("pieces > 1")), BASKET).fillna(1, "pieces")
-    others = "sequence(0, pieces - 1)"
-    tiles = (
-        f"if(pieces = 1, array(0L), array_union(transform({others}, n -> piece * pieces + n), "
-        f"transform({others}, n -> n * pieces + piece)))"
+    # Sorted, so that a task that runs again cuts the same pieces.
+    held = F.sort_array(F.collect_set("stock_code")).alias("held")
+    baskets = items.dropna(subset="stock_code").groupBy(*BASKET).agg(held)
+    starts = F.sequence(F.lit(1), F.size("held"), F.lit(TILE_ARTICLES))
+    tiles = baskets.withColumn("row", F.explode(starts)).withColumn("column", F.explode(starts))
+    tiles = tiles.select(
+        F.xxhash64(*BASKET, "row", "column").alias("tile"),
+        F.slice("held", "row", TILE_ARTICLES).alias("articles"),
+        F.slice("held", "column", TILE_ARTICLES).alias("candidates"),
     )
-    copies = items.withColumn("piece", F.expr("pmod(xxhash64(stock_code), pieces)"))
-    copies = copies.withColumn("tile", F.explode(F.expr(tiles)))
-    sides = (
-        F.expr("collect_list(stock_code) FILTER (WHERE piece = tile DIV pieces) AS articles"),
-        F.expr("collect_list(stock_code) FILTER (WHERE piece = tile % pieces) AS candidates"),
-    )
-    return spread(copies, *BASKET, "tile").groupBy(*BASKET, "tile").agg(*sides)
+    return spread(tiles, "tile").drop("tile")
 
 
-def affinities(stored: DataFrame) -> DataFrame:
+def affinities(items: DataFrame) -> DataFrame:
     """For each ``stock_code`` and ``candidate``, the cosine of the baskets that hold them.
 
-    ``stored`` has each article of each basket once. Pairs are counted in the task that holds their
-    tile, and only those counts are shuffled.
+    An article counts once in a basket, however often ``items`` has it there. Pairs are counted in
+    the task that holds their tile, and only lists of those counts are shuffled, for one direction.
     """
-    pairs = basket_tiles(stored).selectExpr("explode(articles) AS stock_code", "candidates")
-    pairs = pairs.selectExpr("stock_code", "explode(candidates) AS candidate")
-    together = materialise(pairs.groupBy("stock_code", "candidate").count())
-    alone = together.where("stock_code = candidate").drop("candidate")
+    tallies = basket_tiles(items).mapInArrow(
+        tally_pairs, "stock_code string, lot int, candidates array<string>, counts array<int>"
+    )
+    pairs = spread(tallies, "stock_code", "lot").selectExpr(
+        "stock_code", "lot", "counts", "posexplode(candidates) AS (place, candidate)"
+    )
+    summed = pairs.groupBy("stock_code", "lot", "candidate").agg(F.expr("sum(counts[place]) count"))
+    one_way = materialise(summed.drop("lot"))
+    mirrored = one_way.where("stock_code != candidate").toDF("candidate", "stock_code", "count")
+    together = one_way.unionByName(mirrored)
+    alone = materialise(one_way.where("stock_code = candidate").drop("candidate"))
     for side in ("stock_code", "candidate"):
         together = look_up(together, alone.toDF(side, f"with_{side}"), [side])
     cosine = "count / sqrt(double(with_stock_code) * with_candidate) AS affinity"
@@ -65,7 +69,7 @@ def suggest_articles(customers: DataFrame, clean: DataFrame, count: int = SUGGES
     goes only to the blocks in which its article meets one from the other side, and each block
     passes on only its best few candidates for each customer.
     """
-    items = materialise(clean.select(*BASKET, "stock_code").dropna().distinct())
+    items = clean.select(*BASKET, "stock_code").dropna()
     owned = likely_partners(items, customers, ["customer_id"]).drop("invoice_no").distinct()
     owned = materialise(owned.join(customers, "customer_id", "left_semi"))
     related = materialise(affinities(items))
@@ -98,9 +102,15 @@ def holdout_uptake(suggested: DataFrame, clean: DataFrame, periods: Periods) ->
     lines = clean.dropna(subset=[*BASKET, "stock_code", "invoice_date"])
     later = F.sum(F.when(periods.in_holdout(), F.col("order_revenue"))).alias("revenue")
     owned = F.bool_or(periods.in_training()).alias("owned")
-    bought = materialise(lines.groupBy("customer_id", "stock_code").agg(owned, later))
-    came_back = F.expr("bool_or(owned) AND count(revenue) > 0 AS came_back")
-    returning = materialise(bought.groupBy("customer_id").agg(came_back).where("came_back"))
+    came_back = F.expr("owned AND revenue IS NOT NULL AS came_back")
+    buyers = lines.groupBy("customer_id").agg(owned, later).select("customer_id", came_back)
+    returning = materialise(buyers.where("came_back"))
+
+    # Any article brings a customer back, but only a suggested one needs its buyers and its rate.
+    suggested = materialise(suggested)
+    articles = materialise(suggested.select("stock_code").distinct())
+    relevant = likely_partners(lines, articles, ["stock_code"])
+    bought = materialise(relevant.groupBy("customer_id", "stock_code").agg(owned, later))
     rate = F.expr(f"try_divide(count_if(NOT owned), {returning.count()} - count_if(owned)) AS rate")
     rates = bought.join(returning, "customer_id").groupBy("stock_code").agg(rate)
 
@@ -109,7 +119,7 @@ def holdout_uptake(suggested: DataFrame, clean: DataFrame, periods: Periods) ->
     counts = (F.count(column).alias(name) for name, column in counted.items())
     outcomes = (
         suggested.join(returning, "customer_id", "left")
-        .join(bought, ["customer_id", "stock_code"], "left")
+        .join(bought.where("revenue IS NOT NULL"), ["customer_id", "stock_code"], "left")
         .groupBy("suggestion_rank", "stock_code")
         .agg(*counts, F.sum("revenue").alias("sold"))
     )

@@ -67,6 +67,51 @@ def test_wide_basket_is_shared_among_tasks_and_loses_no_pair(spark, monkeypatch)
     assert tiles.groupby("task").pairs.sum().max() < pairs.total() / 4
 
 
+@pytest.mark.parametrize("catalogue", [12, 2_000])
+@pytest.mark.parametrize("entries", [1, 300, 10**6])
+def test_tallies_add_up_to_each_pair_in_one_direction(monkeypatch, catalogue, entries):
+    monkeypatch.setattr(kernel, "ENTRIES_PER_TALLY", entries)
+    monkeypatch.setattr(kernel, "TERMS_PER_CHUNK", 60)
+    dice, names = np.random.default_rng(0), ["", *(f"é{n}" for n in range(catalogue))]
+    baskets = [dice.choice(names, size, False).tolist() for size in dice.integers(1, 9, 200)]
+    tiles = pa.table({"articles": baskets, "candidates": baskets}).to_batches(7)
+    found = Counter()
+    for tally in pa.Table.from_batches(kernel.tally_pairs(tiles)).to_pylist():
+        for candidate, count in zip(tally["candidates"], tally["counts"], strict=True):
+            found[tally["stock_code"], tally["lot"], candidate] += count
+    pairs = (itertools.combinations_with_replacement(sorted(own), 2) for own in baskets)
+    expected = sorted(Counter(itertools.chain(*pairs)).items())
+    assert sorted(((min(a, b), max(a, b)), n) for (a, _, b), n in found.items()) == expected
+
+
+def test_pairs_are_not_shuffled_one_by_one(spark):
+    items = spark.range(200 * 100).selectExpr(
+        "'ann' AS customer_id",
+        "string(id DIV 100) AS invoice_no",
+        "string(pmod(xxhash64(id), 300)) AS stock_code",
+    )
+    with measured(spark) as work:
+        assert suggestions.affinities(items).count() == 300**2
+    assert work.rows_shuffled < 300**2 / 2
+
+
+def test_uptake_does_not_shuffle_articles_that_nobody_was_offered(spark):
+    before, after = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    clean = spark.range(100 * 1_000).selectExpr(
+        "string(id DIV 1000) AS customer_id",
+        "'1' AS invoice_no",
+        "string(id % 1000) AS stock_code",
+        "make_timestamp_ntz(2024, 1, 1 + int(id + id DIV 1000) % 2, 0, 0, 0) AS invoice_date",
+        "2D AS order_revenue",
+    )
+    columns = ["customer_id", "suggestion_rank", "stock_code"]
+    suggested = spark.createDataFrame([("0", 1, "1")], columns)
+    with measured(spark) as work:
+        uptake = suggestions.holdout_uptake(suggested, clean, Periods(before, before, after))
+        assert uptake.collect() == [(1, 1, 1, 1, 1.0, 2.0, 1.0, 1.0)]
+    assert work.rows_shuffled < 5_000
+
+
 def test_uptake_by_hand(spark):
     before, after = datetime(2024, 1, 1), datetime(2024, 1, 2)
     owned = {"ann": "a", "bob": "a", "cy": "a", "dee": "ab", "eve": "a"}
