@@ -5,6 +5,7 @@ Both products are taken row by row (Gustavson 1978), so their cost follows the e
 
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,18 +47,45 @@ def tally_pairs(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def best_candidates(owned: pa.Table, affinities: pa.Table, count: int) -> pa.Table:
     """Sum the affinities of each customer's articles, and keep the best few new candidates."""
-    owned = owned.sort_by([("customer_id", "ascending"), ("stock_code", "ascending")])
-    customers, articles = owned["customer_id"].unique(), affinities["stock_code"].unique()
-    candidates = affinities["candidate"].unique().sort()
-    by_article = np.argsort(article := _places(affinities["stock_code"], articles))
-    candidate = _places(affinities["candidate"], candidates)[by_article]
-    affinity = affinities["affinity"].to_numpy()[by_article]
-    degrees = np.bincount(article, minlength=len(articles) + 1)
-
-    owner, width = _places(owned["customer_id"], customers), len(candidates) + 1
+    customers = owned["customer_id"].unique()
+    articles, candidates = (affinities[key].unique().sort() for key in ("stock_code", "candidate"))
+    matrix = _Matrix(
+        _places(affinities["stock_code"], articles),
+        _places(affinities["candidate"], candidates),
+        affinities["affinity"].to_numpy(),
+        height=len(articles) + 1,
+        width=len(candidates) + 1,
+    )
+    owner = _places(owned["customer_id"], customers)
     rows, columns = (_places(owned["stock_code"], known) for known in (articles, candidates))
+    # Terms are added in the order of their articles, so that a score is always rounded alike.
+    order = np.argsort(owner * matrix.height + rows)
+    is_dense = len(affinities) >= DENSE_SHARE * matrix.height * matrix.width
+    search, found = _best_in_grid if is_dense else _best_by_terms, [SUGGESTION.empty_table()]
+    for who, what, scores in search(matrix, owner[order], rows[order], columns[order], count):
+        names = customers.take(who), candidates.take(what)
+        found.append(pa.table([*names, scores], schema=SUGGESTION))
+    return pa.concat_tables(found)
+
+
+class _Matrix(NamedTuple):
+    """A block's affinities. The last row and column are empty, and stand for unknown articles."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    height: int
+    width: int
+
+
+def _best_by_terms(
+    matrix: _Matrix, owner: np.ndarray, rows: np.ndarray, columns: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Owners with their best new columns and scores, from a list of the terms that exist."""
+    by_row, width = np.argsort(matrix.rows), matrix.width
+    candidate, affinity = matrix.columns[by_row], matrix.values[by_row]
+    degrees = np.bincount(matrix.rows, minlength=matrix.height)
     terms, starts = degrees[rows], (degrees.cumsum() - degrees)[rows]
-    found = [SUGGESTION.empty_table()]
     for part in _chunks(owner, terms):
         lines, sizes = (owner[part] - owner[part.start]) * width, terms[part]
         entries = _ranges(starts[part], sizes)
@@ -65,9 +93,28 @@ def best_candidates(owned: pa.Table, affinities: pa.Table, count: int) -> pa.Tab
         scores[np.isin(cells, lines + columns[part])] = 0
         best = _best_of_each(cells // width, scores, count)
         who, what = np.divmod(cells[best], width)
-        names = customers.take(who + owner[part.start]), candidates.take(what)
-        found.append(pa.table([*names, scores[best]], schema=SUGGESTION))
-    return pa.concat_tables(found)
+        yield who + owner[part.start], what, scores[best]
+
+
+def _best_in_grid(
+    matrix: _Matrix, owner: np.ndarray, rows: np.ndarray, columns: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same as ``_best_by_terms`` for a well filled matrix, whose rows are added whole."""
+    grid = np.zeros((matrix.height, matrix.width))
+    np.add.at(grid, (matrix.rows, matrix.columns), matrix.values)
+    for part in _chunks(owner, np.full(len(owner), matrix.width)):
+        lines = owner[part] - owner[part.start]
+        firsts, sizes = _changes(lines) + part.start, np.bincount(lines)
+        scores = np.empty((len(sizes), matrix.width))
+        for size in np.unique(sizes):
+            alike = sizes == size
+            scores[alike] = grid[rows[firsts[alike, None] + np.arange(size)]].sum(axis=1)
+        scores[lines, columns[part]] = 0
+        for _ in range(count):
+            leaders = scores.argmax(axis=1)
+            who = np.flatnonzero(scores[np.arange(len(sizes)), leaders] > 0)
+            yield who + owner[part.start], leaders[who], scores[who, leaders[who]]
+            scores[who, leaders[who]] = 0
 
 
 def _tally(tiles: pa.Table) -> Iterator[pa.RecordBatch]:

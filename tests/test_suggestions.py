@@ -1,6 +1,7 @@
 """The sparse product behind the suggestions: its sums, its division of work and its hit rate."""
 
 import itertools
+import tracemalloc
 from collections import Counter
 from datetime import datetime
 
@@ -35,6 +36,27 @@ def test_block_gives_the_best_of_the_dense_product(monkeypatch, density):
     assert sorted(zip(*found.to_pydict().values())) == sorted(expected)
 
 
+def test_well_filled_block_gives_the_same_scores_without_listing_its_terms(monkeypatch):
+    dice, names = np.random.default_rng(0), np.array([f"{n:03}" for n in range(200)])
+    owned = dice.random((200, 200)) < np.linspace(0, 1, 200)[:, None]
+    affinity = dice.integers(0, 4, (190, 180)) / 7
+    shuffled = dice.permutation(np.argwhere(owned))
+    theirs = pa.table(list(names[shuffled.T]), ["customer_id", "stock_code"])
+    pairs = *names[np.argwhere(affinity).T], affinity[affinity > 0]
+    related = pa.table([*pairs], ["stock_code", "candidate", "affinity"])
+    with monkeypatch.context() as sparse:
+        sparse.setattr(kernel, "DENSE_SHARE", 2)
+        expected = sorted(zip(*kernel.best_candidates(theirs, related, 5).to_pydict().values()))
+    tracemalloc.start()
+    try:
+        found = kernel.best_candidates(theirs, related, 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(expected) > 900 and sorted(zip(*found.to_pydict().values())) == expected
+    assert peak < 8_000_000
+
+
 def test_shuffle_grows_in_proportion_to_a_sparse_catalogue(spark, monkeypatch):
     monkeypatch.setattr(suggestions, "AFFINITIES_PER_BLOCK", 100_000)
     shuffled = []
