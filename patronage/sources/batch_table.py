Rework only changed contacts in stream_campaign_conversions

Symptom: stream_campaign_conversions wrote 117 MB of shuffle and read 133 MB for 14 MB of input.
Evidence: A batch looked up its own rows (21 MB of shuffle, 101 MB broadcast), matched its contacts with themselves (14 MB) and sent them all through the running sums (27 MB), though 25,168 of 398,400 convert.
Fix: Take the batch's rows as they are, look up earlier batches only, and keep a contact only where it meets a sale and one of the two is new.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 976 -> 637 s, shuffle 1.40 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.33 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 268 -> 122 MB; at 6 GB of input CPU 4182 -> 2566 s, shuffle 8.71 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.01 GB, longest task 141 -> 132 s, peak JVM execution memory of a task 1577 -> 638 MB; with hot keys, at 1 GB of input CPU 949 -> 642 s, shuffle 1.39 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.33 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 268 -> 122 MB.

@@ -86,9 +86,13 @@ class BatchTable:
         """The rows of the last batch."""
         return _bare(self._read(self._state["parts"][-1:]))
 
-    def rows(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows of all batches, or only those that share a slot with a row of ``near``."""
-        return _bare(self._read(self._state["parts"], near))
+    def rows(self, near: DataFrame | None = None, include_last: bool = True) -> DataFrame:
+        """The rows of all batches, or only those that share a slot with a row of ``near``.
+
+        A caller that has the ``last_rows`` already can leave that batch out.
+        """
+        parts = self._state["parts"]
+        return _bare(self._read(parts if include_last else parts[:-1], near))
 
     def current(self, near: DataFrame | None = None) -> DataFrame:
         """The latest row of each key, or only of those that share a slot with a row of ``near``."""

@@ -58,18 +58,25 @@ def stream_campaign_conversions(
 def _conversions_around_last(events: BatchTable) -> DataFrame:
     """The conversions that the last batch of events can have changed.
 
-    Time is cut into blocks of two weeks. An event affects its customer's contacts in the same block
-    and the one before, and those contacts are followed by sales up to the block after it. A
+    Time is cut into blocks of two weeks. A sale can follow its customer's contacts in the same
+    block and the one before, and those contacts are followed by sales up to the block after it. A
     customer's events lie together in each block, so a late event costs three pages of the table.
-    """
-
-    def around(*shifts: int) -> DataFrame:
-        blocks = F.explode(F.array(*(F.col("block") + shift for shift in shifts)))
-        return events.last_rows().select("customer_id", blocks.alias("block"))
 
-    nearby = materialise(events.rows(near=around(-1, 0, 1)))
-    sent = nearby.where("contact_id IS NOT NULL")
-    affected = sent.join(around(-1, 0).distinct(), NEIGHBOURHOOD, "left_semi")
+    A conversion changes only where a contact meets a sale and one of the two is new. The other
+    contacts are left out before the running sums, which shuffle two rows for each.
+    """
+    new = events.last_rows().withColumn("is_new", F.lit(True))
+    earlier = materialise(events.rows(near=_in_blocks(new, -1, 0, 1), include_last=False))
+    nearby = new.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    sent, sold = nearby.where("contact_id IS NOT NULL"), nearby.where("revenue IS NOT NULL")
+    reach = _in_blocks(sold, -1, 0).groupBy(NEIGHBOURHOOD).agg(F.max("is_new").alias("new_sale"))
+    affected = sent.join(reach, NEIGHBOURHOOD).where("is_new OR new_sale")
     contacts = affected.selectExpr("contact_id", "customer_id", "time AS sent_at")
-    sales = nearby.selectExpr("customer_id", "time AS invoice_date", "revenue").dropna()
+    sales = sold.selectExpr("customer_id", "time AS invoice_date", "revenue")
     return sales_within(contacts, sales, "sent_at", RESPONSE_DAYS)
+
+
+def _in_blocks(events: DataFrame, *shifts: int) -> DataFrame:
+    """Each event once for every shift, with its ``block`` moved by that much."""
+    blocks = F.array(*(F.col("block") + shift for shift in shifts))
+    return events.withColumn("block", F.explode(blocks))
