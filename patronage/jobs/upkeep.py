@@ -81,7 +81,7 @@ def refresh_clv_predictions(
     folder = Output(spark, output).reserved_for("refresh_clv_predictions")
     base = CustomerBase.read(spark, source, settings)
     added = without_redeliveries(read_table(spark, source, "invoice_feed"))
-    table = BatchTable(folder, "predictions", PREDICTIONS, ["customer_id"])
+    table = BatchTable(folder, "predictions", PREDICTIONS, ["customer_id"], read_whole=True)
     history = input_fingerprint(spark, source, settings)
     with_feed = input_fingerprint(spark, source, settings, "invoice_feed")
     if table.details.get("with_feed") != with_feed:

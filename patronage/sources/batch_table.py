@@ -4,7 +4,7 @@ A batch is written to a folder of its own, and becomes visible when the table's
 that stops halfway therefore leaves the table as it was. Recent folders of similar size are merged
 now and then, so a row is rewritten only when its neighbours have grown fourfold.
 
-Every folder is sorted by a slot, so a look-up reads only the Parquet pages around the slots that it
+Folders are sorted by a slot, so a look-up reads only the Parquet pages around the slots that it
 wants, however long the table is; see ``slots``.
 """
 
@@ -35,13 +35,22 @@ class BatchTable:
     ``key`` identifies a row for ``upsert`` and ``current``. ``slot`` is a whole number in SQL, by
     default a hash of the key; a table keeps the one that it was created with. Batch numbers must
     rise, as only the highest is remembered. In a new generation of the folder it starts empty.
+
+    A table that is ``read_whole`` is written without the sort and its shuffle. A look-up in it
+    finds the same rows, but has to scan the table.
     """
 
     def __init__(
-        self, output: Output, name: str, ddl: str, key: Sequence[str] = (), slot: str | None = None
+        self,
+        output: Output,
+        name: str,
+        ddl: str,
+        key: Sequence[str] = (),
+        slot: str | None = None,
+        read_whole: bool = False,
     ) -> None:
         self._spark, self._path = output.spark, output.path(name)
-        self._ddl, self._key = ddl, list(key)
+        self._ddl, self._key, self._read_whole = ddl, list(key), read_whole
         self._state = state = _last_commit(output, name)
         if not state or state.get("generation", "") != output.generation:
             slot = slot or (f"xxhash64({', '.join(key)})" if key else "0")
@@ -138,8 +147,11 @@ class BatchTable:
 
     def _write(self, rows: DataFrame) -> Sequence:
         name = uuid.uuid4().hex
-        rows = rows.orderBy("_slot", *self._key) if self._key else rows
+        rows = rows.orderBy("_slot", *self._key) if self._key and not self._read_whole else rows
         rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{self._path}/{name}")
+        if self._read_whole:
+            # Milestones would split a look-up into several scans, none of which could skip a page.
+            return name, self._read([[name]]).count()
         size, marks = self._read([[name]]).agg(F.count("*"), milestones()).first()
         return name, size, *(marks or ())
 
