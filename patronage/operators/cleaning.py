@@ -4,11 +4,13 @@ Text is compared exactly as it is, repeated lines count every time, and cancella
 rather than netted against the purchases that they reverse.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.basics import holds, is_positive, nan_as_null, share_of_report
 from patronage.operators.frames import complete
+from patronage.operators.skew import has_hot_key
+from patronage.runtime import spread
 from patronage.sources.schemas import CANCELLATION_PREFIX
 
 OUTCOMES = (
@@ -63,11 +65,18 @@ def invoiced(clean: DataFrame) -> DataFrame:
 def without_redeliveries(feed: DataFrame) -> DataFrame:
     """The feed's clean lines, each once.
 
-    A redelivery repeats its whole row, so a plain ``distinct`` over the narrow columns removes it
-    with a hash aggregate that already combines copies before the shuffle.
+    A redelivery repeats its whole row, so copies can be found within their order. That keeps an
+    order's lines in one task, where they can be summed before the next shuffle. Only a hot order
+    goes through ``distinct``, which scatters its lines and combines copies before it shuffles.
     """
-    columns = ["line_id", "batch_no", "customer_id", "invoice_no", "invoice_date", "order_revenue"]
-    return clean_lines(feed).select(*columns).distinct()
+    line, order = ["line_id", "batch_no"], ["customer_id", "invoice_no", "invoice_date"]
+    lines = clean_lines(feed).select(*line, *order, "order_revenue")
+    is_hot = has_hot_key(lines, order)
+    in_order = Window.partitionBy(*order).orderBy(*line, "order_revenue")
+    # Copies share the rank of the first of them.
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    usual = spread(lines.where(~is_hot), *order).withColumn("is_first", is_first)
+    return usual.where("is_first").drop("is_first").union(lines.where(is_hot).distinct())
 
 
 def outcome_totals(lines: DataFrame) -> DataFrame:

@@ -1,14 +1,43 @@
 """What a refresh of the predictions shuffles, and how it takes odd lines, which are all made up."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from patronage.jobs.upkeep import refresh_clv_predictions
+from patronage.operators import skew
+from patronage.operators.cleaning import clean_lines, without_redeliveries
+from patronage.operators.totals import totals_before_and_after
 from patronage.sources.batch_table import BatchTable
 from patronage.sources.output import Output
+from patronage.sources.readers import read_table
 from tests.comparison import assert_same_rows, stated
-from tests.shop import NAN, START, line, write_shop
+from tests.shop import NAN, START, line, lines_table, write_shop, write_table
 from tests.work import measured
 
 
-def test_storing_predictions_shuffles_only_for_the_merge(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps small shuffles in several partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def feed_lines(spark, folder, count: int, invoice: str):
+    """Lines of one customer at one time, whose ``invoice`` follows from their ``id``."""
+    lines = spark.range(count).selectExpr(
+        "xxhash64(id) AS line_id",
+        "1 AS batch_no",
+        "'ann' AS customer_id",
+        f"string({invoice}) AS invoice_no",
+        "TIMESTAMP_NTZ '2024-02-01' AS invoice_date",
+        "1D AS quantity",
+        "2D AS unit_price",
+    )
+    return Output(spark, str(folder)).write_table("feed", lines)
+
+
+def test_storing_predictions_does_not_shuffle_them(spark, tmp_path, monkeypatch, many_tasks):
     def measure(table, batch, rows, replace=BatchTable.replace, **details):
         with measured(spark) as work:
             replace(table, batch, rows, **details)
@@ -23,7 +52,8 @@ def test_storing_predictions_shuffles_only_for_the_merge(spark, tmp_path, monkey
     source = write_shop(tmp_path, {"invoice_lines": history + odd * 2, "invoice_feed": feed * 2})
     refreshed = refresh_clv_predictions(spark, source)
     assert_same_rows(refreshed, stated(source, "refresh_clv_predictions"))
-    assert sum(shuffled) < 2.1 * customers, shuffled
+    # Spark broadcasts so small a merge, which leaves only the tasks' row counts to shuffle.
+    assert len(shuffled) == 2 and max(shuffled) < customers / 10, shuffled
 
 
 def test_look_up_in_a_table_that_is_read_whole_is_exact_and_scans_once(spark, tmp_path):
@@ -36,3 +66,34 @@ def test_look_up_in_a_table_that_is_read_whole_is_exact_and_scans_once(spark, tm
     with measured(spark) as work:
         assert sorted(row.id for row in found.collect()) == list(range(0, 1_000_000, 2000))
     assert work.rows_read <= 1_000_000, work
+
+
+def test_feed_lines_are_shuffled_once_and_go_on_as_orders(spark, tmp_path, many_tasks):
+    feed = feed_lines(spark, tmp_path, 20_000, "id DIV 20")
+    history = clean_lines(lines_table(spark, [line("first", "ann", 0)]))
+    with measured(spark) as work:
+        _, after = totals_before_and_after(history, without_redeliveries(feed))
+    assert after.select("n_orders", "revenue").collect() == [(1001, 40_010)]
+    assert work.rows_shuffled < 20_000 + 3 * 1000, work
+
+
+def test_lines_of_a_hot_order_are_divided_over_tasks(spark, tmp_path, many_tasks):
+    feed = feed_lines(spark, tmp_path, 600_000, "if(id % 2 = 0, 0, id DIV 20)")
+    tasks = without_redeliveries(feed).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 100_000, sizes
+
+
+@pytest.mark.parametrize("hot_key_rows", [1, 4, 1000])
+def test_only_exact_copies_are_redeliveries(spark, tmp_path, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
+    first = line("1", "ann", 0, line_id=1, batch_no=1)
+    changes = [{"line_id": 2}, {"batch_no": 2}, {"quantity": 2.0}, {"customer_id": ""}]
+    changes += [{}, {"unit_price": NAN}, *({name: None} for name in first)]
+    for rows, kept in (([first | change for change in changes] * 2, 9), ([], 0)):
+        write_table(tmp_path, "invoice_feed", rows)
+        feed = read_table(spark, str(tmp_path), "invoice_feed")
+        found = without_redeliveries(feed).toArrow()
+        assert len(found) == kept
+        assert_same_rows(found, clean_lines(feed).select(found.column_names).distinct())
